@@ -16,7 +16,7 @@ from pointscope.operators.grid import approx_outlier_counts, classify_cells, tal
 from pointscope.operators.kcenter import kcenter_radius_by
 from pointscope.operators.outliers import exact_outliers
 from pointscope.plans.frames import add_up_counts, aggregate, derive, union_all
-from pointscope.plans.lineage import materialize, materialize_counting
+from pointscope.plans.lineage import materialize
 from pointscope.plans.skew import salted_join, top_per_group
 from pointscope.sources.store import Store, Table
 from pointscope.sources.text import parse_lines
@@ -70,8 +70,8 @@ def _open_runs(
                       ELSE 'ok' END"""
     first_alike = f"min(run_id) OVER (PARTITION BY status, input_name, {_SAME_WORK[job]})"
     runs = derive(asked.join(inputs, "input_name", "left"), status=status).drop("n_bad")
-    runs, n_runs = materialize_counting(derive(runs, task=f"IF(status = 'ok', {first_alike}, NULL)"))
-    return (runs, parsed) if n_runs else None
+    runs = materialize(derive(runs, task=f"IF(status = 'ok', {first_alike}, NULL)"))
+    return None if runs.isEmpty() else (runs, parsed)
 
 
 def _listings(runs: DataFrame, outliers: DataFrame, cells: DataFrame) -> DataFrame:

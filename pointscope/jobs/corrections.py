@@ -14,7 +14,7 @@ from pointscope.operators.changes import latest_changes
 from pointscope.operators.grid import assign_cells, cell_counts
 from pointscope.operators.points import valid_points
 from pointscope.plans.frames import aggregate, as_other, derive
-from pointscope.plans.lineage import materialize, materialize_counting
+from pointscope.plans.lineage import materialize
 from pointscope.sources.store import Commit, Store, Table
 
 POINTS = Table("points", keys=("point_id",))
@@ -72,8 +72,8 @@ def merge_changes(changes: DataFrame, store: Store) -> None:
     touched = stored.join(latest, "point_id", "semi")
     is_newer = "changed_at IS NULL OR (other_changed_at, other_change_id) > (changed_at, change_id)"
     paired = as_other(latest, ["point_id"]).join(touched, "point_id", "left").where(is_newer)
-    before, n_changed = materialize_counting(paired)
-    if not n_changed:
+    before = materialize(paired)
+    if before.isEmpty():
         return
     overwritten = [name for name in stored.columns if f"other_{name}" in before.columns]
     after = derive(before, **{name: f"`other_{name}`" for name in overwritten})

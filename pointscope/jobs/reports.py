@@ -15,9 +15,9 @@ from pointscope.arguments import check_count, check_radius
 from pointscope.operators import grid, kcenter
 from pointscope.operators.centers import clustering_radius
 from pointscope.operators.outliers import exact_outliers
-from pointscope.operators.points import valid_points
+from pointscope.operators.points import count_points, valid_points
 from pointscope.plans.frames import derive, union_all
-from pointscope.plans.lineage import materialize, materialize_counting
+from pointscope.plans.lineage import materialize
 from pointscope.plans.skew import top_overall, widen
 from pointscope.sources.text import parse_lines, read_lines
 
@@ -48,7 +48,8 @@ def _load_text(spark: SparkSession, path: str, parts: int, strict: bool) -> tupl
     """Parse the input once. Returns its points and the number of bad lines."""
     lines = widen(read_lines(spark, path), parts)
     parsed = derive(parse_lines(lines, strict), point_id="monotonically_increasing_id()")
-    parsed, n_bad = materialize_counting(parsed.drop("line"), "problem IS NOT NULL")
+    parsed = materialize(parsed.drop("line"))
+    n_bad = parsed.where("problem IS NOT NULL").count()
     return parsed.where("problem IS NULL").drop("problem"), n_bad
 
 
@@ -106,12 +107,12 @@ def outlier_report(
     with report.timing("load"):
         points, n_bad = _load_text(spark, path, parts, strict)
     with report.timing("exact outliers"):
-        outliers, n_exact = materialize_counting(exact_outliers(points.select("x", "y"), d, m))
+        outliers = materialize(exact_outliers(points.select("x", "y"), d, m))
     with report.timing("grid outliers"):
         estimated = materialize(_grid_items(points, d, m, top))
     loneliest = top_overall(outliers, "neighbors, x, y", top, "item_rank")
     items = [
-        _count_items(spark.range(1), bad=str(n_bad), exact=str(n_exact)),
+        _count_items(count_points(outliers), bad=str(n_bad), exact="n_points"),
         loneliest.selectExpr("'outlier' AS item", "item_rank", "neighbors AS n", "x", "y"),
         estimated,
     ]

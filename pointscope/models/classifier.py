@@ -6,11 +6,12 @@ import logging
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pointscope.arguments import check_radius
+from pointscope.functions.geometry import operand
 from pointscope.operators.calibration import settle_verdicts
 from pointscope.operators.neighbors import count_within
 from pointscope.operators.points import count_positions
@@ -53,8 +54,9 @@ def _fit(examples: DataFrame) -> LogisticRegressionModel:
 
 
 def _with_scores(rows: DataFrame, model: LogisticRegressionModel) -> DataFrame:
-    predicted = model.transform(rows.withColumn("features", array_to_vector("density")))
-    return predicted.select(*rows.columns, vector_to_array("probability")[1].alias("score"))
+    """The model's probability as a plain expression, which needs no vectors and no UDF."""
+    terms = (f"{operand(w)} * density[{place}]" for place, w in enumerate(model.coefficients))
+    return derive(rows, score=f"1 / (1 + exp(-({operand(model.intercept)} + {' + '.join(terms)})))")
 
 
 def _quality(tested: DataFrame, d: float) -> DataFrame:

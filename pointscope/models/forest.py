@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pointscope.arguments import check_count
 from pointscope.kernels.batches import coordinates
 from pointscope.plans.frames import derive
-from pointscope.plans.lineage import materialize_counting
+from pointscope.plans.lineage import materialize
 from pointscope.plans.skew import top_overall
 
 # A tree is complete and stored level by level: node n has the children 2n + 1 and 2n + 2. A leaf's
@@ -53,7 +53,8 @@ def train_forest(
     check_count("sample_size", sample_size, minimum=2)
     shuffled = f"xxhash64(point_id, {seed}), point_id"
     drawn = top_overall(points.select("point_id", "x", "y"), shuffled, n_trees * sample_size, "_draw")
-    drawn, n_drawn = materialize_counting(drawn)
+    drawn = materialize(drawn)
+    n_drawn = drawn.count()
     per_tree = min(sample_size, n_drawn)
     # Trees take the draws in turn, starting over if a small table runs out.
     turns = derive(drawn, _turn=f"explode(sequence(_draw - 1, {n_trees * per_tree - 1}, {n_drawn}))")

@@ -17,7 +17,7 @@ from pointscope.operators.neighbors import count_within, pairs_within
 from pointscope.operators.outliers import split_outliers
 from pointscope.operators.points import distinct_points
 from pointscope.plans.frames import aggregate, derive, union_all
-from pointscope.plans.lineage import materialize, materialize_counting
+from pointscope.plans.lineage import materialize
 from pointscope.plans.skew import salted_join, top_per_group
 
 # Positions that a cell carries into the comparison with the cells around it. Pairs of fuller
@@ -66,14 +66,10 @@ def _link_cells(cells: DataFrame, cores: DataFrame, d: float) -> DataFrame:
     close = f"{distance('p.x', 'p.y', 'q.x', 'q.y')} <= {operand(d)}"
     pairs = derive(pairs, _linked=f"exists(carried, p -> exists(other_carried, q -> {close}))")
     partial = f"greatest(n_positions, other_n_positions) > {CARRIED_POSITIONS}"
-    pairs, n_doubtful = materialize_counting(
-        pairs.selectExpr(*LINK_COLUMNS, "_linked", f"{partial} AND NOT _linked AS _doubtful"),
-        "_doubtful",
-    )
+    pairs = materialize(pairs.selectExpr(*LINK_COLUMNS, "_linked", f"{partial} AS _partial"))
     links = pairs.where("_linked").select(LINK_COLUMNS)
-    if not n_doubtful:
-        return links
-    return links.union(_confirm_links(pairs.where("_doubtful").select(LINK_COLUMNS), cores, d))
+    doubtful = pairs.where("_partial AND NOT _linked").select(LINK_COLUMNS)
+    return links if doubtful.isEmpty() else links.union(_confirm_links(doubtful, cores, d))
 
 
 def density_clusters(points: DataFrame, d: float, m: int) -> DataFrame:

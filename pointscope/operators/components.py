@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pointscope.kernels.graphs import lowest_reachable
 from pointscope.operators.grid import block_pairs
 from pointscope.plans.frames import derive
-from pointscope.plans.lineage import materialize, materialize_counting
+from pointscope.plans.lineage import materialize
 from pointscope.plans.skew import salted_join
 
 # A tile is 2**TILE_BITS cells (or tiles of the step before) on a side.
@@ -46,12 +46,10 @@ def merge_linked(links: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         for name in ("i", "j", "other_i", "other_j")
     }
     crosses = "(i != other_i OR j != other_j)"
-    links, n_crossing = materialize_counting(
-        derive(links.select(*by, *LINK_COLUMNS), **tiles), crosses
-    )
+    links = materialize(derive(links.select(*by, *LINK_COLUMNS), **tiles))
     inner = links.where(f"NOT {crosses}").drop("other_i", "other_j").groupBy(*by, "i", "j")
     merges = materialize(inner.applyInArrow(_merge_tile, "_member BIGINT, _root BIGINT"))
-    if not n_crossing:
+    if links.where(crosses).isEmpty():
         return merges
     bridges = to_roots(to_roots(links.where(crosses), "node", merges), "other_node", merges)
     wider = merge_linked(bridges.distinct(), by)

@@ -26,7 +26,7 @@ from pointscope.functions.geometry import (
 )
 from pointscope.operators.points import count_positions
 from pointscope.plans.frames import aggregate, as_other, derive, explode_tiles, union_all
-from pointscope.plans.lineage import materialize, materialize_counting
+from pointscope.plans.lineage import materialize
 from pointscope.plans.skew import LOAD_SAMPLE, salted_join, spread_hot_keys
 
 # A tile is crowded if both its probes and its targets outnumber this.
@@ -157,9 +157,7 @@ def _match_by_boxes(
         settled.append(
             (inside.select(*probe_columns, "other_copies", "dist"), members.select(target_columns))
         )
-        visits, n_deeper = materialize_counting(
-            hits.where(crossed).select(*probe_columns, "_positions"), is_large
-        )
+        visits = materialize(hits.where(crossed).select(*probe_columns, "_positions"))
         pairs.append(
             _measure(
                 visits.where(f"NOT {is_large}").select(probe_columns),
@@ -169,9 +167,9 @@ def _match_by_boxes(
                 sparse_probes=False,
             )
         )
-        if not n_deeper:
-            return Matches(union_all(pairs), settled)
         probes = visits.where(is_large).select(probe_columns)
+        if probes.isEmpty():
+            return Matches(union_all(pairs), settled)
         targets = members.where(is_large).select(*target_columns, "_piece")
 
 

@@ -19,7 +19,7 @@ from pointscope.kernels.graphs import peel
 from pointscope.operators.neighbors import pairs_within
 from pointscope.operators.outliers import count_around_candidates, outlier_candidates
 from pointscope.plans.frames import aggregate, derive, union_all
-from pointscope.plans.lineage import materialize, materialize_counting
+from pointscope.plans.lineage import materialize
 
 # An area is this many clique cells wide, divided by m + 1, which bounds the links inside it.
 AREA_WIDTH = 1_024
@@ -58,8 +58,8 @@ def peel_outliers(points: DataFrame, d: float, m: int) -> DataFrame:
         removed = areas.applyInArrow(play, "point_id BIGINT, peel_round INT, neighbors BIGINT")
         outcomes.append(derive(materialize(removed), _turn=str(turn)))
         told = watched.join(outcomes[-1], "point_id").select(heard.columns)
-        news, n_news = materialize_counting(told.subtract(heard))
-        if not n_news:
+        news = materialize(told.subtract(heard))
+        if news.isEmpty():
             break
         heard = heard.union(news)
         playing, departures = (rows.join(news, "area", "semi") for rows in (links, heard))

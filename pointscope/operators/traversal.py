@@ -26,7 +26,7 @@ from pointscope.kernels.batches import regroup
 from pointscope.kernels.traversal import challenge, scout, traverse, weigh
 from pointscope.operators.centers import nearest_center
 from pointscope.plans.frames import aggregate, derive, explode_values, extend_schema
-from pointscope.plans.lineage import materialize, materialize_counting
+from pointscope.plans.lineage import materialize
 from pointscope.plans.skew import is_small, salted_join, shuffle_partitions, top_per_group
 
 # The most points that a task holds at a time.
@@ -75,7 +75,8 @@ def _traverse_table(points: DataFrame, k: float, shrink: float = math.inf) -> Da
 
 def as_centers(points: DataFrame, traversed: pa.Table) -> DataFrame:
     """The result of the ``traverse`` kernel on some of ``points``, as a DataFrame."""
-    return points.sparkSession.createDataFrame(traversed, extend_schema(points, CENTER_FIELDS))
+    centers = points.sparkSession.createDataFrame(traversed, extend_schema(points, CENTER_FIELDS))
+    return centers.selectExpr("center_rank", "* EXCEPT (center_rank)")
 
 
 def farthest_first(points: DataFrame, k: int) -> DataFrame:
@@ -144,8 +145,8 @@ def _traverse_large_groups(points: DataFrame, k: Setting, by: Sequence[str]) ->
                 pool, lambda piece, c: challenge(piece, c, NOMINEES_PER_STEP), NOMINEE_FIELDS
             )
             fresh = _shortlist(nominees, by, NOMINEES_PER_STEP).join(pool, [*by, "point_id"], "anti")
-            fresh, n_upsets = materialize_counting(fresh, "_wins")
-            if not n_upsets:
+            fresh = materialize(fresh)
+            if fresh.where("_wins").isEmpty():
                 break
             pool = pool.unionByName(fresh.drop("_wins"))
         shares = meet_proposals(
