@@ -4,7 +4,5 @@ import sys
 
 from pyspark import cloudpickle
 
-__version__ = "0.1.0"
-
 # Task functions travel with the job, so the package need not be installed on the executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -58,13 +58,14 @@ def cell_index(coordinate: str, d: Setting) -> str:
     With this side, the 3x3 block around a point lies inside its radius-``d`` disc, and the disc
     lies inside the 7x7 block.
     """
-    scaled = f"{coordinate} / ({operand(d)} / {operand(2 * math.sqrt(2))})"
     if not is_column(d):
         check_radius("d", d)
-        if d < MIN_RADIUS:  # floor() would clamp an overflowing index silently
-            failure = "raise_error('d is too small for coordinates of this size')"
-            return f"IF(abs({scaled}) < {operand(2.0**62)}, floor({scaled}), {failure})"
-    return f"floor({scaled})"
+    scaled = f"{coordinate} / ({operand(d)} / {operand(2 * math.sqrt(2))})"
+    if is_column(d) or d >= MIN_RADIUS:
+        return f"floor({scaled})"
+    # floor() would clamp an overflowing index silently.
+    failure = "raise_error('d is too small for coordinates of this size')"
+    return f"IF(abs({scaled}) < {operand(2.0**62)}, floor({scaled}), {failure})"
 
 
 def clique_side(d: float) -> float:

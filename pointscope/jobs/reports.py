@@ -18,7 +18,8 @@ from pointscope.operators.outliers import exact_outliers
 from pointscope.operators.points import count_points, valid_points
 from pointscope.plans.frames import derive, union_all
 from pointscope.plans.lineage import materialize
-from pointscope.plans.skew import top_overall, widen
+from pointscope.plans.sizing import widen
+from pointscope.plans.skew import top_overall
 from pointscope.sources.text import parse_lines, read_lines
 
 log = logging.getLogger(__name__)

@@ -41,4 +41,7 @@ def as_lists(owner: np.ndarray, values: pa.Array, n_owners: int) -> pa.ListArray
 
 def rank_in_run(keys: np.ndarray) -> np.ndarray:
     """For sorted keys, each entry's place from 0 among those with its key."""
-    return np.arange(len(keys)) - np.searchsorted(keys, keys)
+    place = np.arange(len(keys))
+    run_start = place.copy()
+    run_start[1:] *= keys[1:] != keys[:-1]
+    return place - np.maximum.accumulate(run_start)

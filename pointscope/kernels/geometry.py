@@ -2,22 +2,43 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 
+# Long arrays are worked through in blocks whose temporaries stay in the processor's cache.
+BLOCK = 1 << 13
+
+
+def blocks(n: int, size: int = BLOCK) -> Iterator[slice]:
+    """Consecutive slices that cover ``n`` entries."""
+    return (slice(start, start + size) for start in range(0, n, size))
+
 
 def length(dx: np.ndarray, dy: np.ndarray) -> np.ndarray:
     """Euclidean length. Not ``np.hypot``, which rounds differently from Spark's formula."""
-    return np.sqrt(dx * dx + dy * dy)
+    total = dx * dx
+    total += dy * dy
+    return np.sqrt(total, out=total)
+
+
+def claim(
+    gap: np.ndarray, owner: np.ndarray, x: np.ndarray, y: np.ndarray, center: tuple[int, float, float]
+) -> None:
+    """Where a center ``(index, x, y)`` is nearer than ``gap``, update ``gap`` and ``owner``."""
+    index, center_x, center_y = center
+    for part in blocks(len(x)):
+        dist = length(x[part] - center_x, y[part] - center_y)
+        nearer = np.flatnonzero(dist < gap[part])
+        gap[part][nearer] = dist[nearer]
+        owner[part][nearer] = index
 
 
 def closest(
     x: np.ndarray, y: np.ndarray, center_x: np.ndarray, center_y: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """For each point, the index of the first nearest center and the distance to it."""
-    index = np.zeros(len(x), np.intp)
-    best = np.full(len(x), np.inf)
-    for center, (cx, cy) in enumerate(zip(center_x, center_y)):
-        dist = length(x - cx, y - cy)
-        np.putmask(index, dist < best, center)
-        np.minimum(best, dist, out=best)
-    return index, best
+    owner, gap = np.zeros(len(x), np.intp), np.full(len(x), np.inf)
+    for center in zip(range(len(center_x)), center_x, center_y):
+        claim(gap, owner, x, y, center)
+    return owner, gap

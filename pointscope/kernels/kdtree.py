@@ -7,18 +7,20 @@ from collections.abc import Callable, Iterator
 import numpy as np
 
 from pointscope.kernels.batches import rank_in_run
-from pointscope.kernels.geometry import closest, length
+from pointscope.kernels.geometry import blocks, closest, length
 
 # (probe, node) pairs handled at once. It bounds memory; larger searches are split, not cut short.
 FRONTIER = 1 << 13
 
-# Leaves hold this many points more than the number of neighbors sought.
-SPARE_LEAF_POINTS = 8
-
 # Up to this many points, trying them all is faster than searching a tree.
 MAX_SCANNED_POINTS = 256
 
 
+def leaf_size_for(k: int) -> int:
+    """A leaf size at which a probe's own leaf gives a tight first bound on its ``k`` nearest."""
+    return 8 + 2 * k
+
+
 def _split_key(along_x: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.ndarray:
     """Complex numbers sort by real part, then imaginary, so even points on one line split evenly."""
     key = np.where(along_x, x, y).astype(complex)
@@ -106,17 +108,20 @@ class KDTree:
         They are sorted by probe, distance and point index, so ties go to the lowest index.
         """
         bound = np.minimum(np.full(len(x), np.finfo(float).max), bound)
-        if self.entry.shape[1] >= k:
-            for start in range(0, len(x), FRONTIER):
-                part = slice(start, start + FRONTIER)
+        width = self.entry.shape[1]
+        if width >= k:
+            for part in blocks(len(x), FRONTIER):
                 dist = self._leaf_distances(x[part], y[part], self.locate(x[part], y[part]))
                 bound[part] = np.minimum(bound[part], np.partition(dist, k - 1)[:, k - 1])
         found = [(np.empty(0, np.intp), np.empty(0, np.intp), np.empty(0))]
         for probe, leaf in self.leaves_in_reach(x, y, bound, k):
             dist = self._leaf_distances(x[probe], y[probe], leaf)
-            row, column = np.nonzero(dist <= bound[probe, None])
-            probe, point, dist = probe[row], self.entry[leaf[row], column], dist[row, column]
-            best = np.lexsort((point, dist, probe))[rank_in_run(probe) < k]
+            hit = np.flatnonzero(dist <= bound[probe, None])
+            probe, point, dist = probe[hit // width], self.entry[leaf].ravel()[hit], dist.ravel()[hit]
+            # One integer key sorts by probe, distance and point several times faster than lexsort.
+            place, n_hits = rank_in_run(probe), len(hit)
+            keys = np.arange(n_hits) - place, np.unique(dist, return_inverse=True)[1], point
+            best = np.argsort(np.ravel_multi_index(keys, (n_hits, n_hits, self.size)))[place < k]
             found.append((probe[best], point[best], dist[best]))
         return tuple(np.concatenate(column) for column in zip(*found))
 
@@ -128,5 +133,5 @@ def closest_finder(center_x: np.ndarray, center_y: np.ndarray) -> Callable:
     """A function like ``geometry.closest`` for fixed centers, indexed if there are many."""
     if len(center_x) <= MAX_SCANNED_POINTS:
         return lambda x, y: closest(x, y, center_x, center_y)
-    tree = KDTree(center_x, center_y, SPARE_LEAF_POINTS + 1)
+    tree = KDTree(center_x, center_y, leaf_size_for(1))
     return lambda x, y: tree.nearest(x, y, 1)[1:]

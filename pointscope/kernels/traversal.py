@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from pointscope.kernels.batches import coordinates, rank_in_run, with_columns
-from pointscope.kernels.geometry import closest, length
+from pointscope.kernels.geometry import blocks, claim, closest, length
 
 # Points whose gap comes this close to the covering radius may be chosen once earlier centers move.
 CONTENDER_SHARE = 0.8
@@ -30,11 +30,12 @@ def _starting_gaps(points: pa.Table) -> np.ndarray:
 def traverse(points: pa.Table, k: float, shrink: float = np.inf) -> pa.Table:
     """Choose up to ``k`` rows, stopping once the radius is ``1 / shrink`` of the first one.
 
-    Adds ``center_rank``, the center's gap when it was chosen as ``dist``, and the largest gap
-    right afterwards as ``radius``.
+    Adds ``center_rank``, the center's gap when it was chosen as ``dist``, the largest gap right
+    afterwards as ``radius``, and the number of points that end up nearest to it as ``weight``.
     """
     points = _in_id_order(points)
     (x, y), gap = coordinates(points), _starting_gaps(points)
+    owner = np.full(len(gap), -1)
     chosen, largest, enough = [], [], 0.0
     while len(gap):
         farthest = gap.argmax()
@@ -43,19 +44,20 @@ def traverse(points: pa.Table, k: float, shrink: float = np.inf) -> pa.Table:
             enough = largest[1] / shrink
         if len(chosen) >= k or largest[-1] <= enough:
             break
+        claim(gap, owner, x, y, (len(chosen), x[farthest], y[farthest]))
         chosen.append(farthest)
-        np.minimum(gap, length(x - x[farthest], y - y[farthest]), out=gap)
     return with_columns(
         points.take(np.array(chosen, np.intp)),
         center_rank=np.arange(1, len(chosen) + 1, dtype=np.int32),
         dist=np.array(largest[:-1], float),
         radius=np.array(largest[1:], float),
+        weight=np.bincount(owner + 1, minlength=len(chosen) + 1)[1:],
     )
 
 
 def weigh(centers: pa.Table, points: pa.Table) -> pa.Table:
-    """Add ``weight`` to the centers: how many of the points are nearest to each."""
-    centers = centers.sort_by("center_rank")
+    """The result of ``traverse``, with the ``weight`` that it has among other points."""
+    centers = centers.sort_by("center_rank").drop_columns("weight")
     owner, _ = closest(*coordinates(points), *coordinates(centers))
     return with_columns(centers, weight=np.bincount(owner, minlength=centers.num_rows))
 
@@ -91,7 +93,8 @@ def challenge(points: pa.Table, proposal: pa.Table, per_slot: int) -> pa.Table:
     bars = proposal["radius"].to_numpy() * CONTENDER_SHARE
     found = [(row[:0], row[:0], gap[:0])]
     for step, (cx, cy, bar) in enumerate(zip(*coordinates(proposal), bars)):
-        np.minimum(gap, length(x - cx, y - cy), out=gap)
+        for part in blocks(len(gap)):
+            np.minimum(gap[part], length(x[part] - cx, y[part] - cy), out=gap[part])
         best = np.flatnonzero(gap > bar)
         if len(best) > per_slot:
             best = best[gap[best] >= np.partition(gap[best], -per_slot)[-per_slot]]

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +14,6 @@ from pointscope.arguments import check_radius
 from pointscope.functions.geometry import operand
 from pointscope.operators.calibration import settle_verdicts
 from pointscope.operators.neighbors import count_within
-from pointscope.operators.points import count_positions
 from pointscope.plans.frames import aggregate, derive
 from pointscope.plans.lineage import materialize
 from pointscope.plans.skew import salted_join
@@ -23,7 +22,7 @@ from pointscope.sources.store import Store, Table
 log = logging.getLogger(__name__)
 
 # The features are the logarithms of the neighbor counts at these multiples of d.
-RADIUS_FACTORS = (0.25, 0.5, 1.0, 2.0)
+RADIUS_FACTORS = (0.25, 0.5, 1.0)
 
 # Labels of points whose id is a multiple of this are kept out of training, to measure quality.
 TEST_EVERY = 5
@@ -36,24 +35,27 @@ QUALITY = Table("quality", "d DOUBLE, n_anomalous BIGINT, n_normal BIGINT, area_
 def _with_density(probes: DataFrame, points: DataFrame, d: float) -> DataFrame:
     """Add the array ``density``. Probes other than the points themselves count as one more."""
     radii = {f"_within{place}": d * factor for place, factor in enumerate(RADIUS_FACTORS)}
-    positions = materialize(count_positions(points))
-    spots, itself = (positions, 0) if probes is points else (count_positions(probes), 1)
-    counted = salted_join(probes, count_within(spots.drop("copies"), positions, radii), ["x", "y"], "left")
+    if probes is points:
+        counted, itself = count_within(points, points, radii), 0
+    else:
+        counts = count_within(probes.select("x", "y").distinct(), points, radii)
+        counted, itself = salted_join(probes, counts, ["x", "y"], "left"), 1
     logs = ", ".join(f"ln(coalesce({name}, 0) + {itself})" for name in radii)
     return derive(counted, density=f"array({logs})").drop(*radii)
 
 
-def _fit(examples: DataFrame) -> LogisticRegressionModel:
+def _fit(examples: DataFrame) -> GeneralizedLinearRegressionModel:
     # One neutral example of each class is a weak prior that keeps any set of labels fittable.
     prior = examples.sparkSession.range(2, numPartitions=1).selectExpr(
         f"array_repeat(0D, {len(RADIUS_FACTORS)}) AS density", "double(id) AS label"
     )
     rows = examples.selectExpr("density", "double(is_anomaly) AS label").union(prior)
-    learner = LogisticRegression(regParam=1e-3, tol=1e-4)
+    # Logistic regression by reweighted least squares, which needs only a handful of passes.
+    learner = GeneralizedLinearRegression(family="binomial", regParam=1e-3, tol=1e-3)
     return learner.fit(rows.withColumn("features", array_to_vector("density")))
 
 
-def _with_scores(rows: DataFrame, model: LogisticRegressionModel) -> DataFrame:
+def _with_scores(rows: DataFrame, model: GeneralizedLinearRegressionModel) -> DataFrame:
     """The model's probability as a plain expression, which needs no vectors and no UDF."""
     terms = (f"{operand(w)} * density[{place}]" for place, w in enumerate(model.coefficients))
     return derive(rows, score=f"1 / (1 + exp(-({operand(model.intercept)} + {' + '.join(terms)})))")
@@ -90,6 +92,6 @@ def train_classifier(points: DataFrame, labels: DataFrame, d: float, store: Stor
 
 def score_new_points(probes: DataFrame, points: DataFrame, store: Store) -> DataFrame:
     """Add the saved model's ``score`` to probes, each taken as a single addition to the points."""
-    model = LogisticRegressionModel.load(store.location(MODEL))
+    model = GeneralizedLinearRegressionModel.load(store.location(MODEL))
     described = _with_density(probes, points, store.read(QUALITY).first().d)
     return _with_scores(described, model).drop("density")

@@ -11,6 +11,7 @@ from pointscope.arguments import check_count
 from pointscope.kernels.batches import coordinates
 from pointscope.plans.frames import derive
 from pointscope.plans.lineage import materialize
+from pointscope.plans.sizing import use_all_cores
 from pointscope.plans.skew import top_overall
 
 # A tree is complete and stored level by level: node n has the children 2n + 1 and 2n + 2. A leaf's
@@ -81,4 +82,4 @@ def isolation_scores(points: DataFrame, forest: DataFrame) -> DataFrame:
             total += length[node - len(cut)]
         return pa.array(2.0 ** (-total / len(trees)))
 
-    return points.withColumn("score", score("x", "y"))
+    return use_all_cores(points).withColumn("score", score("x", "y"))

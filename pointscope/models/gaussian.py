@@ -16,6 +16,7 @@ from pointscope.operators.centers import nearest_center
 from pointscope.operators.traversal import farthest_first
 from pointscope.plans.frames import aggregate, derive
 from pointscope.plans.lineage import materialize
+from pointscope.plans.sizing import use_all_cores
 from pointscope.plans.skew import salted_join
 from pointscope.sources.store import Store, Table
 
@@ -129,7 +130,7 @@ def fit_mixture(
     check_radius("tolerance", tolerance)
     if not 1 <= centers.count() <= max_components:
         centers = farthest_first(points, max_components)
-    points = points.select("x", "y")
+    points = use_all_cores(points.select("x", "y"), reused=True)
     start = load_mixture(
         aggregate(
             nearest_center(points, centers).withColumnRenamed("center_rank", "component"),

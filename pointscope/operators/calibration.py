@@ -11,7 +11,6 @@ from pointscope.functions.geometry import MIN_RADIUS, operand
 from pointscope.operators.grid import cell_counts, cell_neighborhoods, cell_status, tally_cells
 from pointscope.operators.neighbors import count_within
 from pointscope.operators.outliers import exact_outliers
-from pointscope.operators.points import count_positions
 from pointscope.operators.scores import critical_radius
 from pointscope.plans.frames import add_up_counts, aggregate, derive, explode_values
 from pointscope.plans.lineage import materialize
@@ -78,7 +77,7 @@ def tune_settings(
         normal="count_if(NOT is_anomaly)",
     )
     named = {f"_within{place}": d for place, d in enumerate(sorted(radii))}
-    counted = count_within(materialize(judged), materialize(count_positions(points)), named)
+    counted = count_within(materialize(judged), points, named)
     per_radius = ", ".join(f"{operand(d)}, {name}" for name, d in named.items())
     trials = counted.selectExpr("*", f"stack({len(named)}, {per_radius}) AS (d, neighbors)")
     outcomes = derive(

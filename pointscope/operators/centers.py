@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pointscope.kernels.batches import coordinates, with_columns
-from pointscope.kernels.kdtree import closest_finder
+from pointscope.kernels.kdtree import MAX_SCANNED_POINTS, closest_finder
 from pointscope.operators.nearest import NeighborIndex
 from pointscope.operators.points import count_positions
-from pointscope.plans.frames import aggregate, derive, extend_schema, union_all
-from pointscope.plans.skew import collect_if_few, salted_join, spread_hot_keys
+from pointscope.plans.frames import aggregate, cogroup, derive, extend_schema, union_all
+from pointscope.plans.sizing import collect_if_few, use_all_cores
+from pointscope.plans.skew import salted_join, spread_hot_keys
 
 # Up to this many centers are sent to every task. More are joined by region instead.
 MAX_BROADCAST_CENTERS = 100_000
@@ -29,6 +30,8 @@ def _assign_by_broadcast(points: DataFrame, centers: pa.Table, hit_type: str) ->
         index, dist = find_closest(x.to_numpy(), y.to_numpy())
         return pa.StructArray.from_arrays([dist, keys.take(index)], ["dist", "key"])
 
+    if len(keys) > MAX_SCANNED_POINTS:
+        points = use_all_cores(points)
     # Marked so that filters on the result do not evaluate it a second time.
     return points.withColumn("_hit", nearest.asNondeterministic()("x", "y"))
 
@@ -92,7 +95,7 @@ def compare_center_sets(points: DataFrame, centers: DataFrame) -> DataFrame:
     sets = aggregate(centers, ["center_set"], n_centers="count(*)")
     few = collect_if_few(centers, MAX_BROADCAST_CENTERS)
     if few is not None:
-        contenders = _farthest_per_batch(points, few)
+        contenders = _farthest_per_batch(use_all_cores(points), few)
     else:
         contenders = union_all(
             farthest_point(points, centers.where(F.col("center_set") == name)).withColumn(
@@ -116,8 +119,7 @@ def clustering_radius_by(points: DataFrame, centers: DataFrame, by: Sequence[str
         _, dist = closest_finder(*coordinates(own_centers))(*coordinates(piece))
         return with_columns(piece[:1], dist=np.sort(dist)[-1:])
 
-    pieces = left.groupBy(*keys).cogroup(right.toDF(*right.columns).groupBy(*keys))
-    measured = pieces.applyInArrow(measure, extend_schema(left, "dist DOUBLE"))
+    measured = cogroup(left, right, keys).applyInArrow(measure, extend_schema(left, "dist DOUBLE"))
     return aggregate(measured, by, radius="max(dist)")
 
 

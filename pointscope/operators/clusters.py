@@ -16,7 +16,7 @@ from pointscope.operators.grid import block_aggregate, block_pairs, cell_counts
 from pointscope.operators.neighbors import count_within, pairs_within
 from pointscope.operators.outliers import split_outliers
 from pointscope.operators.points import distinct_points
-from pointscope.plans.frames import aggregate, derive, union_all
+from pointscope.plans.frames import aggregate, derive
 from pointscope.plans.lineage import materialize
 from pointscope.plans.skew import salted_join, top_per_group
 
@@ -49,8 +49,8 @@ def _in_cliques(points: DataFrame, d: float) -> DataFrame:
 
 def _confirm_links(doubtful: DataFrame, cores: DataFrame, d: float) -> DataFrame:
     """The doubtful cell pairs in which some position of one cell has a neighbor in the other."""
-    positions = cores.select("i", "j", "x", "y", "copies")
-    probes = materialize(salted_join(positions.drop("copies"), doubtful, ["i", "j"]))
+    positions = cores.select("i", "j", "x", "y")
+    probes = materialize(salted_join(positions, doubtful, ["i", "j"]))
     targets = positions.withColumnsRenamed({"i": "other_i", "j": "other_j"})
     reached = count_within(probes, targets, {"_found": d}, ["other_i", "other_j"])
     return reached.select(LINK_COLUMNS).distinct()
@@ -82,7 +82,7 @@ def density_clusters(points: DataFrame, d: float, m: int) -> DataFrame:
     """
     check_radius("d", d, minimum=MIN_RADIUS)
     outliers, inliers = split_outliers(points.select("point_id", "x", "y"), d, m)
-    cores = materialize(_in_cliques(distinct_points(inliers), d))
+    cores = materialize(_in_cliques(distinct_points(inliers).drop("copies"), d))
     lowest = top_per_group(cores, ["i", "j"], "point_id", CARRIED_POSITIONS + 1, "_place")
     cells = aggregate(
         lowest,
@@ -102,16 +102,12 @@ def density_clusters(points: DataFrame, d: float, m: int) -> DataFrame:
     labels = to_roots(cells.selectExpr("i", "j", "node AS cluster_id"), "cluster_id", merges)
 
     nearest_core = aggregate(
-        pairs_within(outliers, cores.drop("copies"), d, sparse_probes=True),
+        pairs_within(outliers, cores, d, sparse_probes=True),
         ["point_id"],
         _core="min(struct(dist, other_point_id, other_i AS i, other_j AS j))",
     )
-    placed = union_all(
-        [
-            _in_cliques(inliers, d).selectExpr("point_id", "'core' AS role", "i", "j"),
-            outliers.join(nearest_core, "point_id", "left").selectExpr(
-                "point_id", "IF(_core IS NULL, 'noise', 'border') AS role", "_core.i", "_core.j"
-            ),
-        ]
+    fringe = outliers.join(nearest_core, "point_id", "left").selectExpr(
+        "point_id", "IF(_core IS NULL, 'noise', 'border') AS role", "_core.i", "_core.j"
     )
-    return salted_join(materialize(placed), labels, ["i", "j"], "left").drop("i", "j")
+    placed = _in_cliques(inliers, d).selectExpr("point_id", "'core' AS role", "i", "j").union(fringe)
+    return salted_join(placed, labels, ["i", "j"], "left", like=_in_cliques(points, d)).drop("i", "j")

@@ -8,8 +8,8 @@ from pointscope.arguments import check_radius
 from pointscope.functions.geometry import COORDINATE_LIMIT, MIN_RADIUS, clique_reach, operand
 from pointscope.operators.neighbors import count_matches, match_within, out_of_reach, pairs_within
 from pointscope.operators.outliers import CLIQUE, assign_cliques
-from pointscope.operators.points import count_positions, distinct_points
-from pointscope.plans.frames import add_up_counts, aggregate, derive, explode_values, union_all
+from pointscope.operators.points import distinct_points
+from pointscope.plans.frames import add_up_counts, aggregate, derive, union_all
 from pointscope.plans.lineage import materialize
 from pointscope.plans.skew import salted_join
 
@@ -33,12 +33,8 @@ def site_coverage(sites: DataFrame, points: DataFrame) -> DataFrame:
     """
     sites = sites.where(f"reach >= 0 AND reach <= {operand(COORDINATE_LIMIT)}")
     disc = ["x", "y", "reach"]
-    bounds = _reach_classes(sites)
-    classes = " ".join(f"WHEN reach <= {operand(b)} THEN {operand(b)}" for b in bounds)
     discs = aggregate(sites, disc, site_id="min(site_id)", n_sites="count(*)")
-    discs = derive(discs, _scale=f"CASE {classes} END")
-    positions = explode_values(materialize(count_positions(points)), "_scale", bounds)
-    matches = match_within(discs, positions, ["reach"], ["_scale"], scale="_scale")
+    matches = match_within(discs, points, ["reach"], scales=_reach_classes(sites))
 
     owners = {"site_id": "min(site_id)", "n_sites": "sum(n_sites)"}
     claims = [

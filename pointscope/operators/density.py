@@ -13,7 +13,6 @@ from pointscope.arguments import check_count, check_radius
 from pointscope.functions.geometry import MIN_RADIUS, cell_index, clique_side, operand
 from pointscope.operators.grid import assign_cells, block_aggregate, cell_counts
 from pointscope.operators.neighbors import count_within
-from pointscope.operators.points import count_positions
 from pointscope.plans.frames import aggregate, derive, explode_values
 from pointscope.plans.lineage import materialize
 from pointscope.plans.skew import salted_join, top_per_group
@@ -114,12 +113,12 @@ def pair_distance_profile(points: DataFrame, radii: Sequence[float]) -> DataFram
     named = {f"_within{place}": radius for place, radius in enumerate(sorted(radii))}
     for radius in radii:
         check_radius("radius", radius, minimum=0)
-    positions = materialize(count_positions(points))
+    points = points.select("point_id", "x", "y")
     totals = {}
     for name in named:
-        ordered_pairs = f"sum(CAST(copies AS DECIMAL(18)) * ({name} - 1))"
+        ordered_pairs = f"sum(CAST({name} - 1 AS DECIMAL(18)))"
         totals[f"{name}_pairs"] = f"coalesce({ordered_pairs} DIV 2, 0)"
         totals[f"{name}_alone"] = f"count_if({name} = 1)"
     rows = ", ".join(f"{operand(r)}, {name}_pairs, {name}_alone" for name, r in named.items())
-    profile = aggregate(count_within(positions, positions, named), [], **totals)
+    profile = aggregate(count_within(points, points, named), [], **totals)
     return profile.selectExpr(f"stack({len(named)}, {rows}) AS (radius, n_pairs, n_alone)")

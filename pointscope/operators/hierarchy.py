@@ -1,9 +1,10 @@
 """Density clusters over all radii at once, of which the most stable are kept.
 
 This follows HDBSCAN (Campello et al., 2013) on a ladder of doubling radii. At each *level*, the
-points whose critical radius has been reached occupy cells of half the radius, and touching cells
-form a cluster. The grids nest, so the clusters of all levels form a tree, and no pair of points
-is ever listed.
+points whose critical radius has been reached occupy cells as wide as the radius, and touching
+cells form a cluster; so points within the radius are always joined, and points over 2.83 radii
+apart never directly. The grids nest, so the clusters of all levels form a tree, and no pair of
+points is ever listed.
 """
 
 from __future__ import annotations
@@ -21,13 +22,13 @@ from pointscope.plans.lineage import materialize
 from pointscope.plans.skew import salted_join
 
 # The ladder starts at the radius that makes about this share of the unpiled points inliers.
-FINEST_SHARE = 0.1
+FINEST_SHARE = 0.5
 
 CELL = ["level", "i", "j"]
 
 
 def _ladder(scored: DataFrame) -> tuple[float, int]:
-    """The finest radius, a power of two, and the level whose cells are as wide as the data."""
+    """The finest radius, a power of two, and the level whose radius spans all the data."""
     finest, extent = scored.selectExpr(
         f"percentile(floor(log2(critical_radius)), {FINEST_SHARE})",
         "greatest(max(x) - min(x), max(y) - min(y))",
@@ -100,8 +101,8 @@ def density_cluster_hierarchy(points: DataFrame, m: int, min_cluster_size: int)
     entry_level = f"int(least(greatest(ceil(log2(critical_radius / {operand(base)})), 0), {top}))"
     entered = derive(
         derive(scored, _level=entry_level),
-        _i=f"shiftright(floor(x / {operand(base / 2)}), _level)",
-        _j=f"shiftright(floor(y / {operand(base / 2)}), _level)",
+        _i=f"shiftright(floor(x / {operand(base)}), _level)",
+        _j=f"shiftright(floor(y / {operand(base)}), _level)",
     ).drop("x", "y")
     entry = ["_level", "_i", "_j"]
     dense = entered.where("critical_radius IS NOT NULL")

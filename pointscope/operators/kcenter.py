@@ -71,14 +71,15 @@ def kcenter_radius_by(points: DataFrame, k: Setting, by: Sequence[str]) -> DataF
 
 def compare_splits(points: DataFrame, k: int, group_counts: Sequence[int]) -> DataFrame:
     """For each number of groups: ``n_groups, coreset_size, radius``."""
+    for parts in group_counts:
+        check_count("n_groups", parts, minimum=1)
+    # The split into one group needs no shuffle, and all others share one.
+    coresets = [derive(farthest_first(points, k), n_groups="1")] if 1 in group_counts else []
+    if others := [parts for parts in group_counts if parts != 1]:
+        split = partition_points(explode_values(points, "n_groups", others), "n_groups")
+        coresets.append(farthest_first_by(split, k, ["n_groups", "part"]))
     coresets = materialize(
-        union_all(
-            derive(
-                farthest_first(points, k) if parts == 1 else kcenter_coreset(points, k, parts),
-                center_set=f"'{parts}'",
-            ).select("center_set", "point_id", "x", "y")
-            for parts in group_counts
-        )
+        union_all(coresets).selectExpr("string(n_groups) AS center_set", "point_id", "x", "y")
     )
     measures = union_all(
         [

@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from pointscope.arguments import check_count
 from pointscope.functions.geometry import BOX_AGGREGATES
 from pointscope.kernels.batches import as_lists, coordinates, with_columns
-from pointscope.kernels.kdtree import SPARE_LEAF_POINTS, KDTree
-from pointscope.plans.frames import aggregate, derive, extend_schema
+from pointscope.kernels.kdtree import KDTree, leaf_size_for
+from pointscope.plans.frames import aggregate, cogroup, derive, extend_schema
 from pointscope.plans.lineage import materialize
+from pointscope.plans.sizing import shuffle_partitions
 from pointscope.plans.skew import spread_hot_keys, top_per_group
 
 # Targets per region, which one task indexes in memory.
@@ -64,11 +65,15 @@ class NeighborIndex:
 
     def search(self, probes: DataFrame) -> DataFrame:
         """Add ``nearest`` to distinct rows that have an ``x`` and a ``y``."""
-        return self._search(self._locate(probes))
+        return self._finish(self._visit(derive(self._locate(probes), _bound="double('inf')")))
 
-    def search_own_positions(self) -> DataFrame:
-        """``point_id, x, y, nearest`` for the lowest id of each indexed position."""
-        return self._search(self._targets.where("_copy = 1").drop("_copy"))
+    def search_own_positions(self, answer: str = "nearest") -> DataFrame:
+        """``point_id, x, y, nearest`` for the lowest id of each indexed position.
+
+        A SQL expression given as ``answer`` takes the place of the lists as early as possible.
+        """
+        probes = derive(self._targets.where("_copy = 1").drop("_copy"), _bound="double('inf')")
+        return self._finish(self._visit(probes, balanced=True), answer)
 
     def _locate(self, rows: DataFrame) -> DataFrame:
         regions = self._regions
@@ -87,16 +92,32 @@ class NeighborIndex:
         boxes[:, measured["_region"].to_numpy()] = [c.to_numpy() for c in measured.columns[1:]]
         self._regions.set_leaf_boxes(*boxes)
 
-    def _search(self, probes: DataFrame) -> DataFrame:
-        regions, k = self._regions, self.k
-        columns = [name for name in probes.columns if name != "_region"]
-
-        def search_region(probes: pa.Table, targets: pa.Table) -> pa.Table:
-            x, y = coordinates(probes)
-            bound = probes["_bound"].to_numpy().copy()
-            probe, dist, ids = _nearest_in_table(x, y, targets, k, bound)
+    def _visit(self, probes: DataFrame, balanced: bool = False) -> DataFrame:
+        """Add the ``nearest`` targets of each probe's ``_region`` that are within its ``_bound``."""
+        k, targets, keys = self.k, self._targets.drop("_copy"), ["_region"]
+        if not balanced:
+            probes, targets, keys = spread_hot_keys(probes, targets, keys, REGION_ROWS)
+        # Hashing so few, equally large groups would leave some tasks idle and overload others.
+        n_tasks = max(self._regions.n_leaves, shuffle_partitions(probes) if keys[1:] else 1)
+        task = " + ".join(["_region", *(f"{salt} * {n_tasks + 1}" for salt in keys[1:])])
+        probes, targets = (
+            derive(side, _task=f"int(pmod({task}, {n_tasks}))").repartitionById(n_tasks, "_task")
+            for side in (probes, targets)
+        )
+
+        def search_region(visitors: pa.Table, residents: pa.Table) -> pa.Table:
+            probe, dist, ids = _nearest_in_table(visitors, residents, k)
             nearest = pa.StructArray.from_arrays([dist, ids], ["dist", "point_id"])
-            return with_columns(probes, nearest=as_lists(probe, nearest, len(x)))
+            return with_columns(visitors, nearest=as_lists(probe, nearest, visitors.num_rows))
+
+        schema = extend_schema(probes, f"nearest {NEAREST_TYPE}")
+        found = cogroup(probes, targets, ["_task", *keys]).applyInArrow(search_region, schema)
+        return found.drop("_task", *keys[1:])
+
+    def _finish(self, at_home: DataFrame, answer: str = "nearest") -> DataFrame:
+        """Complete the answers from the probes' own regions with those from others in reach."""
+        regions, k = self._regions, self.k
+        columns = [name for name in at_home.columns if name not in ("_region", "_bound", "nearest")]
 
         @F.arrow_udf("array<long>")
         def regions_in_reach(x: pa.Array, y: pa.Array, bound: pa.Array) -> pa.Array:
@@ -104,36 +125,31 @@ class NeighborIndex:
             probe, region = (np.concatenate(column) for column in zip(*reach))
             return as_lists(probe, pa.array(region), len(x))
 
-        def visit(visitors: DataFrame) -> DataFrame:
-            left, right, keys = spread_hot_keys(
-                visitors, self._targets.drop("_copy"), ["_region"], REGION_ROWS
-            )
-            groups = left.groupBy(*keys).cogroup(right.toDF(*right.columns).groupBy(*keys))
-            schema = extend_schema(left, f"nearest {NEAREST_TYPE}")
-            return groups.applyInArrow(search_region, schema).drop(*keys[1:])
-
-        at_home = visit(derive(probes, _bound="double('inf')"))
-        at_home = derive(at_home, _bound=f"coalesce(get(nearest, {k - 1}).dist, _bound)")
+        bounded = derive(at_home, _bound=f"coalesce(get(nearest, {k - 1}).dist, _bound)")
         abroad = F.array_remove(regions_in_reach("x", "y", "_bound"), F.col("_region"))
-        at_home = materialize(at_home.withColumn("_abroad", abroad))
-
-        travellers = at_home.where("size(_abroad) > 0")
-        visits = visit(travellers.select(*columns, "_bound", F.explode("_abroad").alias("_region")))
-        answers = travellers.select(*columns, "nearest").union(visits.select(*columns, "nearest"))
-        best = f"slice(sort_array(flatten(collect_list(nearest))), 1, {k})"
-        settled = at_home.where("size(_abroad) = 0").select(*columns, "nearest")
-        return settled.union(aggregate(answers, columns, nearest=best))
-
-
-def _nearest_in_table(
-    x: np.ndarray, y: np.ndarray, targets: pa.Table, k: int, bound: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        routed = derive(
+            bounded.withColumn("_abroad", abroad),
+            _travels="size(_abroad) > 0",
+            _answer=f"IF(size(_abroad) = 0, {answer}, NULL)",
+            nearest="IF(size(_abroad) > 0, nearest, NULL)",
+        )
+        routed = materialize(routed)
+
+        travellers = routed.where("_travels")
+        visits = self._visit(travellers.select(*columns, "_bound", F.explode("_abroad").alias("_region")))
+        found = travellers.select(*columns, "nearest").union(visits.select(*columns, "nearest"))
+        merged = aggregate(found, columns, nearest=f"slice(sort_array(flatten(collect_list(nearest))), 1, {k})")
+        settled = routed.where("NOT _travels").select(*columns, "_answer")
+        return derive(merged, nearest=answer).union(settled)
+
+
+def _nearest_in_table(probes: pa.Table, targets: pa.Table, k: int) -> tuple[np.ndarray, ...]:
     """(probe, dist, point_id) arrays for the probes of one region."""
-    if not len(x) or not targets.num_rows:
+    if not probes.num_rows or not targets.num_rows:
         return np.empty(0, np.intp), np.empty(0), np.empty(0, np.int64)
     targets = targets.sort_by("point_id")
-    tree = KDTree(*coordinates(targets), SPARE_LEAF_POINTS + k)
-    probe, point, dist = tree.nearest(x, y, k, bound)
+    tree = KDTree(*coordinates(targets), leaf_size_for(k))
+    probe, point, dist = tree.nearest(*coordinates(probes), k, probes["_bound"].to_numpy())
     return probe, dist, targets["point_id"].to_numpy()[point]
 
 

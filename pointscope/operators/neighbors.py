@@ -1,9 +1,9 @@
 """Exact fixed-radius searches, as equi-joins on square tiles.
 
-A tile is a little wider than the search disc, so each *probe* visits at most four, while each
-*target* sits in one. Two things keep the work from growing with the square of a hot spot:
-counting runs on distinct positions, and tiles that are still crowded are split into boxes, most
-of which lie wholly inside or outside a disc and are counted without measuring their members.
+*Probes* look for *targets*. Rows of the larger side sit in one tile, and rows of the other visit
+the up to four tiles that their disc touches. Two things keep counts from growing with the square
+of a hot spot: the targets are distinct positions, and tiles that are still crowded are cut into
+boxes, most of which lie wholly inside or outside a disc and need no measuring.
 """
 
 from __future__ import annotations
@@ -25,17 +25,31 @@ from pointscope.functions.geometry import (
     tile_key,
 )
 from pointscope.operators.points import count_positions
-from pointscope.plans.frames import aggregate, as_other, derive, explode_tiles, union_all
+from pointscope.plans.frames import (
+    aggregate,
+    as_other,
+    derive,
+    explode_tiles,
+    explode_values,
+    union_all,
+)
 from pointscope.plans.lineage import materialize
-from pointscope.plans.skew import LOAD_SAMPLE, salted_join, spread_hot_keys
+from pointscope.plans.sizing import collect_if_few, is_small
+from pointscope.plans.skew import LOAD_SAMPLE, MAX_HOT_KEYS, salted_join, spread_hot_keys
+
+# In radii. Wider tiles mean fewer visits to shuffle but more distances to compute.
+TILE_WIDTH = 3
 
 # A tile is crowded if both its probes and its targets outnumber this.
-CROWDED_TILE = 4_000
+CROWDED_TILE = 8_000
 
 # Boxes are cut into BOX_CUTS x BOX_CUTS pieces until they hold at most BOX_POSITIONS positions.
 BOX_POSITIONS = 128
 BOX_CUTS = 4
 
+# Bound on the broadcast list of tiles in ``in_vicinity``.
+MAX_VICINITY_TILES = 500_000
+
 
 class Matches(NamedTuple):
     """Every (probe, position) pair within the radius, each accounted for exactly once."""
@@ -44,19 +58,22 @@ class Matches(NamedTuple):
     pairs: DataFrame
     # Pairs settled a box at a time, as (hits, members) that match on ``_tile``. A hit has the
     # probe's columns, the box's ``other_copies``, and its farthest corner's ``dist``.
-    boxes: list[tuple[DataFrame, DataFrame]]
+    boxes: Sequence[tuple[DataFrame, DataFrame]] = ()
+    # Columns that are constant per probe and that ``pairs`` is already partitioned by.
+    layout: Sequence[str] = ()
 
 
 def _tile_index(coordinate: str, scale: Setting) -> str:
-    return f"floor(({coordinate}) / greatest({operand(scale)} * 2.001D, {operand(MIN_RADIUS)}))"
+    side = f"greatest(double({operand(scale)}) * {TILE_WIDTH}, {operand(MIN_RADIUS)})"
+    return f"floor(({coordinate}) / {side})"
 
 
-def home_tiles(targets: DataFrame, scale: Setting) -> DataFrame:
+def _home_tiles(rows: DataFrame, scale: Setting) -> DataFrame:
     """Add ``_tile``, the tile that holds the row, for searches with radii up to ``scale``."""
-    return derive(targets, _tile=tile_key(_tile_index("x", scale), _tile_index("y", scale)))
+    return derive(rows, _tile=tile_key(_tile_index("x", scale), _tile_index("y", scale)))
 
 
-def visited_tiles(probes: DataFrame, radius: Setting, scale: Setting) -> DataFrame:
+def _visited_tiles(rows: DataFrame, radius: Setting, scale: Setting) -> DataFrame:
     """Repeat each row for every ``_tile`` that its disc may touch."""
     # A computed distance can fall short of the true one, by rounding or by underflow.
     margin = f"({operand(radius)} * 1.000000001D + 1e-150D)"
@@ -64,17 +81,28 @@ def visited_tiles(probes: DataFrame, radius: Setting, scale: Setting) -> DataFra
     def span(coordinate: str) -> list[str]:
         return [_tile_index(f"{coordinate} {sign} {margin}", scale) for sign in "-+"]
 
-    return explode_tiles(probes, span("x"), span("y"))
+    return explode_tiles(rows, span("x"), span("y"))
+
+
+def _join_tiles(probes: DataFrame, targets: DataFrame, keys: list[str], radius: Setting) -> DataFrame:
+    # Spark's size estimates ignore that visits multiply rows, so it must not choose to broadcast.
+    pairs = probes.join(as_other(targets, keys).hint("merge"), keys)
+    return derive(pairs, dist=distance()).where(f"dist <= {operand(radius)}")
 
 
 def _measure(
-    probes: DataFrame, targets: DataFrame, radius: Setting, keys: list[str], sparse_probes: bool
+    probes: DataFrame,
+    targets: DataFrame,
+    radius: Setting,
+    keys: list[str],
+    sparse_probes: bool = False,
+    loads: tuple[DataFrame, DataFrame] | tuple[None, None] = (None, None),
 ) -> DataFrame:
-    targets, probes, keys = spread_hot_keys(as_other(targets, keys), probes, keys)
+    """The pairs within the radius, with tiles that are hot on either side spread over tasks."""
+    targets, probes, keys = spread_hot_keys(targets, probes, keys, load=loads[1])
     if not sparse_probes:
-        probes, targets, keys = spread_hot_keys(probes, targets, keys)
-    pairs = derive(probes.join(targets.hint("merge"), keys), dist=distance())
-    return pairs.where(f"dist <= {operand(radius)}").drop(*keys[keys.index("_tile") :])
+        probes, targets, keys = spread_hot_keys(probes, targets, keys, load=loads[0])
+    return _join_tiles(probes, targets, keys, radius).drop(*keys[keys.index("_tile") :])
 
 
 def pairs_within(
@@ -89,14 +117,29 @@ def pairs_within(
     The work is proportional to the pairs found. Set ``sparse_probes`` if few probes can lie close
     together, which saves looking for hot spots among them.
     """
-    visits = visited_tiles(probes, radius, radius)
-    return _measure(visits, home_tiles(targets, radius), radius, [*by, "_tile"], sparse_probes)
+    visits = _visited_tiles(probes, radius, radius)
+    return _measure(visits, _home_tiles(targets, radius), radius, [*by, "_tile"], sparse_probes)
+
+
+def in_vicinity(rows: DataFrame, probes: DataFrame, radius: float) -> DataFrame:
+    """A superset of the rows within ``radius`` of a probe, found without shuffling them.
+
+    It pays where a few probes meet a large table. For many probes, all rows are returned.
+    """
+    if is_small(rows):
+        return rows
+    visited = _visited_tiles(probes, radius, radius).select("_tile").distinct()
+    tiles = collect_if_few(materialize(visited), MAX_VICINITY_TILES)
+    if tiles is None:
+        return rows
+    wanted = F.broadcast(rows.sparkSession.createDataFrame(tiles, visited.schema))
+    return _home_tiles(rows, radius).join(wanted, "_tile", "semi").drop("_tile")
 
 
 def out_of_reach(points: DataFrame, sparse: DataFrame, radius: float) -> DataFrame:
     """The points with no row of a ``sparse`` table within ``radius``, their own row aside."""
-    visits = visited_tiles(sparse.select("point_id", "x", "y"), radius, radius)
-    left, right, keys = spread_hot_keys(home_tiles(points, radius), visits, ["_tile"])
+    visits = _visited_tiles(sparse.select("point_id", "x", "y"), radius, radius)
+    left, right, keys = spread_hot_keys(_home_tiles(points, radius), visits, ["_tile"])
     reached = [f"{key} = other_{key}" for key in keys]
     reached += ["point_id != other_point_id", f"{distance()} <= {operand(radius)}"]
     return left.join(as_other(right), F.expr(" AND ".join(reached)), "anti").select(points.columns)
@@ -113,13 +156,22 @@ def radius_join(points: DataFrame, d: float) -> DataFrame:
     return pairs.selectExpr("point_id", "other_point_id AS neighbor_id", "dist")
 
 
-def _has_crowded_tile(probes: DataFrame, targets: DataFrame, keys: list[str]) -> bool:
-    sides = union_all(
-        side.sample(LOAD_SAMPLE, seed=0).selectExpr(*keys, f"{side is probes} AS _is_probe")
-        for side in (probes, targets)
+def _heavy_tiles(
+    probe_sample: DataFrame, target_sample: DataFrame, keys: list[str]
+) -> DataFrame | None:
+    """The tiles with many ``_probes`` or ``_targets``, or None if they are too many to list."""
+    sides = union_all([derive(probe_sample.select(keys), _is_probe="true"), target_sample.select(keys)])
+    load = aggregate(
+        sides,
+        keys,
+        _probes=f"count(_is_probe) / {operand(LOAD_SAMPLE)}",
+        _targets=f"count_if(_is_probe IS NULL) / {operand(LOAD_SAMPLE)}",
     )
-    load = aggregate(sides, keys, _fewer="least(count_if(_is_probe), count_if(NOT _is_probe))")
-    return not load.where(f"_fewer > {CROWDED_TILE * LOAD_SAMPLE}").isEmpty()
+    heavy = load.where(f"greatest(_probes, _targets) > {CROWDED_TILE}")
+    listed = heavy.limit(MAX_HOT_KEYS + 1).toArrow()
+    if listed.num_rows > MAX_HOT_KEYS:
+        return None
+    return load.sparkSession.createDataFrame(listed, load.schema)
 
 
 def _piece_of_box() -> str:
@@ -138,35 +190,25 @@ def _match_by_boxes(
     probe_columns, target_columns = probes.columns, targets.columns
     crossed = " OR ".join(f"({BOX_NEAR} <= {r} AND {BOX_FAR} > {r})" for r in map(operand, radii))
     is_large = f"_positions > {BOX_POSITIONS}"
+    sizes = {"_positions": "count(*)", "other_copies": "sum(copies)"}
     pairs, settled = [], []
     targets = derive(targets, _piece="0")
     while True:
-        boxes = aggregate(
-            targets,
-            [*keys, "_piece"],
-            _positions="count(*)",
-            other_copies="sum(copies)",
-            **BOX_AGGREGATES,
-        )
+        boxes = aggregate(targets, [*keys, "_piece"], **sizes, **BOX_AGGREGATES)
         boxes = materialize(derive(boxes, _box="monotonically_increasing_id()"))
         members = derive(salted_join(targets, boxes, [*keys, "_piece"]), _tile="_box")
         members = materialize(derive(members, _piece=_piece_of_box()))
         hits = derive(salted_join(probes, boxes, keys), _tile="_box", dist=BOX_FAR)
 
         inside = hits.where(f"NOT ({crossed}) AND dist <= {operand(radii[-1])}")
-        settled.append(
-            (inside.select(*probe_columns, "other_copies", "dist"), members.select(target_columns))
-        )
+        inside = inside.select(*probe_columns, "other_copies", "dist")
+        settled.append((inside, members.select(target_columns)))
+
         visits = materialize(hits.where(crossed).select(*probe_columns, "_positions"))
-        pairs.append(
-            _measure(
-                visits.where(f"NOT {is_large}").select(probe_columns),
-                members.where(f"NOT {is_large}").select(target_columns),
-                radii[-1],
-                keys,
-                sparse_probes=False,
-            )
-        )
+        small_visits = visits.where(f"NOT {is_large}").select(probe_columns)
+        small_members = members.where(f"NOT {is_large}").select(target_columns)
+        pairs.append(_measure(small_visits, small_members, radii[-1], keys))
+
         probes = visits.where(is_large).select(probe_columns)
         if probes.isEmpty():
             return Matches(union_all(pairs), settled)
@@ -175,21 +217,50 @@ def _match_by_boxes(
 
 def match_within(
     probes: DataFrame,
-    positions: DataFrame,
+    points: DataFrame,
     radii: Sequence[Setting],
     by: Sequence[str] = (),
-    scale: Setting | None = None,
+    scales: Sequence[float] = (),
 ) -> Matches:
-    """Match probes with a position table, precisely enough to count at each ascending radius.
+    """Match probes with the points' positions, precisely enough to count at each ascending radius.
 
-    A radius may be a column of the probes alone if ``scale`` bounds it within each group.
+    A radius may be a column of the probes alone if ``scales`` gives ascending bounds on it. Each
+    probe then searches the tiles of the first bound that fits.
     """
-    scale = radii[-1] if scale is None else scale
+    radius = scale = radii[-1]
     keys = [*by, "_tile"]
-    visits, targets = visited_tiles(probes, radii[-1], scale), home_tiles(positions, scale)
-    if _has_crowded_tile(visits, targets, keys):
-        return _match_by_boxes(visits, targets, radii, keys)
-    return Matches(_measure(visits, targets, radii[-1], keys, sparse_probes=False), [])
+    if scales:
+        scale, keys = "_scale", ["_scale", *keys]
+        fits = " ".join(f"WHEN {operand(radius)} <= {b} THEN {b}" for b in map(operand, scales))
+        probes = derive(probes, _scale=f"CASE {fits} END")
+    # In a self-join the probes stay at home, so that their counts add up without another shuffle.
+    at_home = probes is points
+
+    def tiled_positions(rows: DataFrame) -> DataFrame:
+        positions = count_positions(rows, by)
+        if scales:
+            positions = explode_values(positions, "_scale", scales)
+        return _visited_tiles(positions, radius, scale) if at_home else _home_tiles(positions, scale)
+
+    probes = _home_tiles(probes, scale) if at_home else _visited_tiles(probes, radius, scale)
+    targets = tiled_positions(points)
+    samples = probes.sample(LOAD_SAMPLE, seed=0), tiled_positions(points.sample(LOAD_SAMPLE, seed=0))
+    heavy = _heavy_tiles(*samples, keys)
+    if heavy is None:
+        return _match_by_boxes(probes, materialize(targets), radii, keys)
+    loads = derive(heavy, _rows="_probes"), derive(heavy, _rows="_targets")
+    crowded = heavy.where(f"least(_probes, _targets) > {CROWDED_TILE}").select(keys)
+    if not crowded.isEmpty():
+        sides = probes, materialize(targets)
+        roomy = (side.join(F.broadcast(crowded), keys, "anti") for side in sides)
+        packed = (materialize(side.join(F.broadcast(crowded), keys, "semi")) for side in sides)
+        by_boxes = _match_by_boxes(*packed, radii, keys)
+        direct = _measure(*roomy, radius, keys, loads=loads)
+        return by_boxes._replace(pairs=direct.unionByName(by_boxes.pairs))
+    if at_home:  # without a crowded tile, only piles of probes can be hot
+        probes, targets, keys = spread_hot_keys(probes, targets, keys, load=loads[0])
+        return Matches(_join_tiles(probes, targets, keys, radius), layout=keys[len(by) :])
+    return Matches(_measure(probes, targets, radius, keys, loads=loads))
 
 
 def count_matches(
@@ -198,23 +269,22 @@ def count_matches(
     """Per probe with a match, the number of points within each named radius."""
     found = union_all([matches.pairs, *(hits for hits, _ in matches.boxes)])
     counts = {name: f"sum(IF(dist <= {operand(r)}, other_copies, 0))" for name, r in radii.items()}
-    return aggregate(found, probe_columns, **counts)
+    return aggregate(found, [*probe_columns, *matches.layout], **counts).drop(*matches.layout)
 
 
 def count_within(
-    probes: DataFrame, positions: DataFrame, radii: Mapping[str, Setting], by: Sequence[str] = ()
+    probes: DataFrame, points: DataFrame, radii: Mapping[str, Setting], by: Sequence[str] = ()
 ) -> DataFrame:
-    """Add to distinct probes one count of points per radius; ``radii`` ascend and name them.
+    """Add to distinct probe rows one count of points per radius; ``radii`` ascend and name them.
 
     Probes with no point within the largest radius are left out.
     """
-    matches = match_within(probes, positions, list(radii.values()), by)
+    matches = match_within(probes, points, list(radii.values()), by)
     return count_matches(matches, probes.columns, radii)
 
 
 def neighbor_counts(points: DataFrame, d: float) -> DataFrame:
-    """Add ``neighbors``: the number of points within ``d``, the point itself included."""
+    """``point_id, x, y`` and ``neighbors``: the points within ``d``, the point itself included."""
     check_radius("d", d)
-    positions = materialize(count_positions(points))
-    counts = count_within(positions.drop("copies"), positions, {"neighbors": d})
-    return salted_join(points, counts, ["x", "y"])
+    points = points.select("point_id", "x", "y")
+    return count_within(points, points, {"neighbors": d})

@@ -54,11 +54,10 @@ def _outliers_by_position(
     points: DataFrame, d: Setting, m: Setting, by: Sequence[str]
 ) -> DataFrame:
     """For a large ``m``, candidates can crowd together, so count once per distinct position."""
-    positions = materialize(count_positions(points, by))
-    cell, in_cliques = [*by, *CLIQUE], assign_cliques(positions, d)
+    cell, in_cliques = [*by, *CLIQUE], assign_cliques(materialize(count_positions(points, by)), d)
     sparse = aggregate(in_cliques, cell, size="sum(copies)").where(f"size <= {operand(m)}")
     candidates = materialize(salted_join(in_cliques, sparse, cell).select(*by, "x", "y"))
-    counts = count_within(candidates, positions, {"neighbors": d}, by)
+    counts = count_within(candidates, points, {"neighbors": d}, by)
     return salted_join(points, counts.where(f"neighbors <= {operand(m)}"), [*by, "x", "y"])
 
 
@@ -132,8 +131,7 @@ def screen_probes(probes: DataFrame, points: DataFrame, d: float, m: int) -> Dat
     """Judge each probe as if it alone were added to the points: ``neighbors, is_outlier``."""
     check_radius("d", d)
     check_count("m", m)
-    spots = count_positions(probes).drop("copies")
-    counts = count_within(spots, materialize(count_positions(points)), {"neighbors": d})
+    counts = count_within(probes.select("x", "y").distinct(), points, {"neighbors": d})
     counted = salted_join(probes, counts, ["x", "y"], "left")
     counted = derive(counted, neighbors="coalesce(neighbors, 0) + 1")
     return derive(counted, is_outlier=f"neighbors <= {m}")

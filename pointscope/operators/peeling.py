@@ -18,7 +18,7 @@ from pointscope.functions.geometry import MIN_RADIUS, tile_key
 from pointscope.kernels.graphs import peel
 from pointscope.operators.neighbors import pairs_within
 from pointscope.operators.outliers import count_around_candidates, outlier_candidates
-from pointscope.plans.frames import aggregate, derive, union_all
+from pointscope.plans.frames import aggregate, cogroup, derive, union_all
 from pointscope.plans.lineage import materialize
 
 # An area is this many clique cells wide, divided by m + 1, which bounds the links inside it.
@@ -54,7 +54,7 @@ def peel_outliers(points: DataFrame, d: float, m: int) -> DataFrame:
     playing, departures, outcomes = links, heard, []
     for turn in itertools.count():
         departures = aggregate(departures, ["area", "point_id"], peel_round="min(peel_round)")
-        areas = playing.groupBy("area").cogroup(departures.toDF(*departures.columns).groupBy("area"))
+        areas = cogroup(playing, departures, ["area"])
         removed = areas.applyInArrow(play, "point_id BIGINT, peel_round INT, neighbors BIGINT")
         outcomes.append(derive(materialize(removed), _turn=str(turn)))
         told = watched.join(outcomes[-1], "point_id").select(heard.columns)

@@ -16,6 +16,7 @@ from pointscope.operators.centers import MAX_BROADCAST_CENTERS, nearest_center
 from pointscope.operators.kcenter import CENTER_COLUMNS, kcenter_centers, with_radius
 from pointscope.plans.frames import aggregate, as_other, derive, union_all
 from pointscope.plans.lineage import materialize
+from pointscope.plans.sizing import use_all_cores
 from pointscope.plans.skew import salted_join, top_overall
 
 # A circle around a cluster's outermost points in this many directions holds the whole cluster
@@ -33,7 +34,8 @@ def refine_by_averaging(points: DataFrame, centers: DataFrame, iterations: int)
     A center without points stays where it is.
     """
     check_count("iterations", iterations)
-    points, centers = points.select("x", "y"), centers.select("center_rank", "x", "y")
+    points = use_all_cores(points.select("x", "y"), reused=True)
+    centers = centers.select("center_rank", "x", "y")
     are_few = centers.count() <= MAX_BROADCAST_CENTERS
 
     def per_cluster(current: DataFrame, **columns: str) -> DataFrame:

@@ -18,8 +18,8 @@ MIN_REACH = "1e-9D"
 def _kth_distance(points: DataFrame, k: int, name: str) -> DataFrame:
     """Per position, the distance to the ``k``-th other point; null if there are too few."""
     check_count("k", k)
-    found = NeighborIndex(points, k + 1).search_own_positions()
-    return derive(found, **{name: f"get(nearest, {k}).dist"}).drop("nearest")
+    found = NeighborIndex(points, k + 1).search_own_positions(f"get(nearest, {k}).dist")
+    return found.withColumnRenamed("nearest", name)
 
 
 def critical_radius(points: DataFrame, m: int) -> DataFrame:

@@ -27,18 +27,19 @@ from pointscope.kernels.traversal import challenge, scout, traverse, weigh
 from pointscope.operators.centers import nearest_center
 from pointscope.plans.frames import aggregate, derive, explode_values, extend_schema
 from pointscope.plans.lineage import materialize
-from pointscope.plans.skew import is_small, salted_join, shuffle_partitions, top_per_group
+from pointscope.plans.sizing import is_small, shuffle_partitions, use_all_cores
+from pointscope.plans.skew import salted_join, top_per_group
 
 # The most points that a task holds at a time.
 SLICE_POINTS = 500_000
 
 # A pool is seeded with a few points from each cell of a coarse grid, and then grows by at most
 # NOMINEES_PER_STEP points per center and pass. Its size does not depend on the table's.
-SCOUT_GRID = 128
+SCOUT_GRID = 256
 SCOUTS_PER_CELL = 2
 NOMINEES_PER_STEP = 128
 
-CENTER_FIELDS = "center_rank INT, dist DOUBLE, radius DOUBLE"
+CENTER_FIELDS = "center_rank INT, dist DOUBLE, radius DOUBLE, weight BIGINT"
 NOMINEE_FIELDS = "_slot INT, _merit DOUBLE"
 
 
@@ -60,6 +61,7 @@ def _poll(points: DataFrame, nominate: Callable[[pa.Table], pa.Table], per_slot:
 
 
 def _traverse_table(points: DataFrame, k: float, shrink: float = math.inf) -> DataFrame:
+    points = use_all_cores(points, reused=True)
     scouts = _poll(points, lambda p: scout(p, SCOUT_GRID, SCOUTS_PER_CELL), SCOUTS_PER_CELL)
     pool = scouts.drop_columns("_wins")
     while True:
@@ -76,7 +78,7 @@ def _traverse_table(points: DataFrame, k: float, shrink: float = math.inf) -> Da
 def as_centers(points: DataFrame, traversed: pa.Table) -> DataFrame:
     """The result of the ``traverse`` kernel on some of ``points``, as a DataFrame."""
     centers = points.sparkSession.createDataFrame(traversed, extend_schema(points, CENTER_FIELDS))
-    return centers.selectExpr("center_rank", "* EXCEPT (center_rank)")
+    return centers.selectExpr("center_rank", "* EXCEPT (center_rank, weight)")
 
 
 def farthest_first(points: DataFrame, k: int) -> DataFrame:
@@ -113,9 +115,10 @@ def _k_of(group: pa.Table, k: Setting) -> int:
 
 
 def _traverse_small_groups(points: DataFrame, k: Setting, by: Sequence[str]) -> DataFrame:
-    return points.groupBy(*by).applyInArrow(
-        lambda group: weigh(traverse(group, _k_of(group, k)), group),
-        extend_schema(points, f"{CENTER_FIELDS}, weight BIGINT"),
+    # A fixed number of partitions keeps Spark from merging them: they are small but costly.
+    groups = points.repartition(shuffle_partitions(points), *by).groupBy(*by)
+    return groups.applyInArrow(
+        lambda group: traverse(group, _k_of(group, k)), extend_schema(points, CENTER_FIELDS)
     )
 
 
@@ -128,9 +131,9 @@ def _traverse_large_groups(points: DataFrame, k: Setting, by: Sequence[str]) ->
     slices = sliced.persist(StorageLevel.MEMORY_AND_DISK).groupBy(*keys)
 
     def meet_proposals(pool: DataFrame, kernel: Callable, fields: str) -> DataFrame:
-        proposals = _traverse_small_groups(pool, k, by).drop("weight")
+        proposals = _traverse_small_groups(pool, k, by)
         copies = derive(proposals, _slice="explode(sequence(0, _slices - 1))")
-        copies = copies.select(*sliced.columns, "center_rank", "dist", "radius")
+        copies = copies.select(*sliced.columns, "center_rank", "dist", "radius", "weight")
         met = slices.cogroup(copies.groupBy(*keys))
         return met.applyInArrow(kernel, extend_schema(sliced, fields)).drop("_slice")
 
@@ -149,9 +152,7 @@ def _traverse_large_groups(points: DataFrame, k: Setting, by: Sequence[str]) ->
             if fresh.where("_wins").isEmpty():
                 break
             pool = pool.unionByName(fresh.drop("_wins"))
-        shares = meet_proposals(
-            pool, lambda piece, centers: weigh(centers, piece), f"{CENTER_FIELDS}, weight BIGINT"
-        )
+        shares = meet_proposals(pool, lambda piece, centers: weigh(centers, piece), CENTER_FIELDS)
         center = [name for name in shares.columns if name not in (*by, "center_rank", "weight")]
         totals = {name: f"first(`{name}`)" for name in center} | {"weight": "sum(weight)"}
         return materialize(aggregate(shares, [*by, "center_rank"], **totals).drop("_slices"))

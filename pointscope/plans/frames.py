@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -37,6 +37,11 @@ def as_other(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return rows.toDF(*(name if name in keep else f"other_{name}" for name in rows.columns))
 
 
+def cogroup(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> PandasCogroupedOps:
+    """Group two frames by the same keys, even if they derive from the same source."""
+    return left.groupBy(*keys).cogroup(right.toDF(*right.columns).groupBy(*keys))
+
+
 def explode_tiles(rows: DataFrame, i_range: Sequence[str], j_range: Sequence[str]) -> DataFrame:
     """Repeat each row for every tile in two inclusive index ranges, with its key in ``_tile``."""
     rows = rows.selectExpr("*", f"explode(sequence({', '.join(i_range)})) AS _ti")

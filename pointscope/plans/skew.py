@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pointscope.arguments import Setting, is_column
 from pointscope.functions.geometry import operand
 from pointscope.plans.frames import aggregate, derive, quoted
+from pointscope.plans.sizing import is_small, shuffle_partitions
 
 # Share of the rows looked at to spot heavy keys. It only steers rows to tasks, never the result.
 LOAD_SAMPLE = 0.01
@@ -21,56 +21,43 @@ SLICE_ROWS = 25_000
 # Bound on the broadcast list of hot keys. Any other key holds at most 1/100,000 of the rows.
 MAX_HOT_KEYS = 100_000
 
-# Inputs below this size cannot overload a task, and are not worth a job to look for hot keys.
-SMALL_INPUT_BYTES = 4 << 20
 
-
-def is_small(rows: DataFrame) -> bool:
-    """Whether Spark estimates ``rows`` at no more than ``SMALL_INPUT_BYTES``. Runs no job."""
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= SMALL_INPUT_BYTES
-
-
-def collect_if_few(rows: DataFrame, limit: int) -> pa.Table | None:
-    """All the rows if there are at most ``limit``, else None."""
-    if not is_small(rows) and rows.count() > limit:
-        return None
-    head = rows.limit(limit + 1).toArrow()
-    return head if head.num_rows <= limit else None
-
-
-def shuffle_partitions(rows: DataFrame) -> int:
-    """The number of partitions that the session gives a shuffle."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
-def widen(rows: DataFrame, partitions: int) -> DataFrame:
-    """Spread a scan over ``partitions`` if it has fewer; a wider one is not shuffled."""
-    return rows.repartition(partitions) if rows.rdd.getNumPartitions() < partitions else rows
+def _sampled_load(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    sample = rows.sample(LOAD_SAMPLE, seed=0)
+    return aggregate(sample, keys, _rows=f"count(*) / {operand(LOAD_SAMPLE)}")
 
 
 def spread_hot_keys(
-    rows: DataFrame, other: DataFrame, keys: Sequence[str], slice_rows: int | None = None
+    rows: DataFrame,
+    other: DataFrame,
+    keys: Sequence[str],
+    slice_rows: int | None = None,
+    load: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame, list[str]]:
     """Salt the keys that are hot in ``rows``, and repeat their ``other`` rows for every salt.
 
     Returns both frames and the keys to match them on, unchanged if no key is hot. Each row of
-    ``rows`` still meets each of its partners exactly once.
+    ``rows`` still meets each of its partners exactly once. A caller that has already estimated the
+    ``_rows`` of the heavy keys passes them as ``load``.
     """
-    if is_small(rows):
-        return rows, other, list(keys)
-    slices = f"ceil(count(*) / {operand((slice_rows or SLICE_ROWS) * LOAD_SAMPLE)})"
-    load = aggregate(rows.sample(LOAD_SAMPLE, seed=0), keys, _slices=slices).where("_slices > 2")
-    hot = load.orderBy(F.desc("_slices")).limit(MAX_HOT_KEYS).toArrow()
+    if load is None:
+        if is_small(rows):
+            return rows, other, list(keys)
+        load = _sampled_load(rows, keys)
+    slices = derive(load, _n_salts=f"bigint(ceil(_rows / {slice_rows or SLICE_ROWS}))")
+    on = [key for key in keys if key in load.columns]
+    slices = slices.where("_n_salts > 2").select(*on, "_n_salts")
+    hot = slices.orderBy(F.desc("_n_salts")).limit(MAX_HOT_KEYS).toArrow()
     if not hot.num_rows:
         return rows, other, list(keys)
 
-    hot = F.broadcast(rows.sparkSession.createDataFrame(hot, load.schema))
-    fan_out = f"least(coalesce(_slices, 1), {4 * shuffle_partitions(rows)})"
+    hot = F.broadcast(rows.sparkSession.createDataFrame(hot, slices.schema))
+    fan_out = f"least(coalesce(_n_salts, 1), {4 * shuffle_partitions(rows)})"
     salt = f"_salt{len(keys)}"
 
     def salted(side: DataFrame, value: str) -> DataFrame:
-        side = derive(side.join(hot, list(keys), "left"), **{salt: value})
-        return side.drop("_slices")
+        side = derive(side.join(hot, on, "left"), **{salt: value})
+        return side.drop("_n_salts")
 
     # The partition id parts identical rows, and a retried task draws the same salts again.
     mixed = f"xxhash64(spark_partition_id(), {quoted(rows.columns)})"
@@ -82,13 +69,21 @@ def spread_hot_keys(
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    like: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows``, whose keys may be hot, to a table with few rows per key.
 
-    ``how`` is inner or any left join. The columns of ``rows`` come first, in their order.
+    ``how`` is inner or any left join. The columns of ``rows`` come first, in their order. If ``rows``
+    is costly to compute, ``like`` may name a cheap table with about the same hot keys.
     """
-    left, right, salted_keys = spread_hot_keys(rows, lookup, keys)
+    left, right, salted_keys = rows, lookup, list(keys)
+    like = rows if like is None else like
+    if not is_small(like):
+        left, right, salted_keys = spread_hot_keys(rows, lookup, keys, load=_sampled_load(like, keys))
     joined = left.join(right, salted_keys, how)
     return joined.select(*rows.columns, *(c for c in joined.columns if c not in left.columns))
 

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pointscope.arguments import check_count, check_radius
 from pointscope.functions.time import micros, micros_between, period_number
-from pointscope.operators.neighbors import pairs_within
+from pointscope.operators.neighbors import in_vicinity, pairs_within
 from pointscope.operators.outliers import CLIQUE, assign_cliques
 from pointscope.plans.frames import aggregate, derive
 from pointscope.plans.lineage import materialize
@@ -63,7 +63,8 @@ def start_live_outliers(
         disturbed = met.where("cleared_at IS NULL OR other_arrived_at < cleared_at")
         suspects = _suspects(newcomers, disturbed, readings.columns)
 
-        pairs = pairs_within(suspects, commit.read(ARRIVALS), d, sparse_probes=True)
+        history = in_vicinity(store.read(ARRIVALS), suspects, d).unionByName(readings)
+        pairs = pairs_within(suspects, history, d, sparse_probes=True)
         earliest = top_per_group(pairs, ["reading_id"], "other_arrived_at", m + 1, "_place")
         clearing = f"max(other_arrived_at) FILTER (WHERE _place = {m + 1})"
         judged = aggregate(earliest, suspects.columns, cleared_at=clearing)
@@ -106,7 +107,8 @@ def start_sliding_outliers(
         disturbed = recent_pairs(store.read(FLAGS).where(f"flagged AND {in_range}"), readings)
         suspects = _suspects(newcomers, disturbed, readings.columns)
 
-        pairs = recent_pairs(suspects, commit.read(OBSERVATIONS).where(in_range))
+        history = in_vicinity(store.read(OBSERVATIONS).where(in_range), suspects, d)
+        pairs = recent_pairs(suspects, history.unionByName(readings))
         judged = aggregate(pairs, suspects.columns, neighbors="count(*)")
         _record(commit, FLAGS, judged, f"neighbors <= {m}")
 
