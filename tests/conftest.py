@@ -10,19 +10,27 @@ from pointscope.plans import sizing, skew
 from pointscope.sources.store import Store
 from tests.samples import Bag, awkward_bag
 
+SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.driver.memory": "4g",
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    # An offset of 5:45 exposes any result that depends on the session's time zone.
+    "spark.sql.session.timeZone": "Asia/Kathmandu",
+    # The rest only trims the fixed cost of thousands of tiny jobs.
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m "
+    "-XX:+UseParallelGC",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.leafNodeDefaultParallelism": "2",
+    "spark.sql.ui.explainMode": "simple",
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
-    session = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.driver.memory", "4g")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        # An offset of 5:45 exposes any result that depends on the session's time zone.
-        .config("spark.sql.session.timeZone", "Asia/Kathmandu")
-        .getOrCreate()
-    )
+    session = SparkSession.builder.master("local[*]").config(map=SETTINGS).getOrCreate()
     session.sparkContext.setLogLevel("OFF")
     return session
 
