@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from pointscope.jobs import reports
+from pointscope.operators.points import as_points
 from pointscope.sources.text import read_points
 
 
@@ -40,8 +41,11 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> reports.Report:
     if args.job == "outliers":
         return reports.outlier_report(spark, args.path, *settings, args.strict)
     reports.check_outlier_arguments(*settings)
-    rows = spark.read.parquet(args.path) if args.parquet else read_points(spark, args.path, args.strict)
-    return reports.grid_report(rows, *settings)
+    if args.parquet:
+        points = as_points(spark.read.parquet(args.path), "x", "y", strict=args.strict)
+    else:
+        points = read_points(spark, args.path, args.strict)
+    return reports.grid_report(points, *settings)
 
 
 def main(argv: Sequence[str] | None = None) -> None:

@@ -22,7 +22,11 @@ GRID_SETTINGS = Table("grid_settings", "d DOUBLE")
 CELLS = Table("cells", "i BIGINT, j BIGINT, size BIGINT", keys=("i", "j"))
 CELL_CHANGES = Table("cell_changes", "i BIGINT, j BIGINT, old_size BIGINT, new_size BIGINT")
 
-_NEVER_CHANGED = {"change_id": "bigint(NULL)", "changed_at": "timestamp(NULL)", "is_delete": "false"}
+_NEVER_CHANGED = {
+    "change_id": "bigint(NULL)",
+    "changed_at": "timestamp(NULL)",
+    "is_delete": "false",
+}
 _INITIAL_LOAD = "initial-load"
 
 

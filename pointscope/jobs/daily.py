@@ -53,8 +53,9 @@ def backfill(
     """
     check_count("days_per_commit", days_per_commit, minimum=1)
     observed = points.selectExpr(f"{utc_date('observed_at')} AS observed_day").dropna().distinct()
+    undone = observed.join(store.read(DAYS), "observed_day", "anti")
     # One row per calendar day, however many points there are.
-    missing = sorted(day for (day,) in observed.join(store.read(DAYS), "observed_day", "anti").collect())
+    missing = sorted(row.observed_day for row in undone.collect())
     for first in range(0, len(missing), days_per_commit):
         refresh_days(points, missing[first : first + days_per_commit], d, m, store)
     return read_daily_outliers(store)

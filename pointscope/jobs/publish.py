@@ -59,7 +59,7 @@ def publish_clusters(points: DataFrame, k: int, parts: int, store: Store) -> Dat
     with store.commit() as commit:
         commit.replace(CENTERS, centers)
         members = commit.replace(MEMBERSHIPS, assigned)
-    return centers.select("center_rank", "point_id").join(summarize_clusters(members), "center_rank")
+    return centers.drop("x", "y").join(summarize_clusters(members), "center_rank")
 
 
 def publish_pyramid(points: DataFrame, d: float, levels: int, store: Store) -> DataFrame:

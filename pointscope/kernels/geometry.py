@@ -22,9 +22,7 @@ def length(dx: np.ndarray, dy: np.ndarray) -> np.ndarray:
     return np.sqrt(total, out=total)
 
 
-def claim(
-    gap: np.ndarray, owner: np.ndarray, x: np.ndarray, y: np.ndarray, center: tuple[int, float, float]
-) -> None:
+def claim(gap: np.ndarray, owner: np.ndarray, x: np.ndarray, y: np.ndarray, center: tuple) -> None:
     """Where a center ``(index, x, y)`` is nearer than ``gap``, update ``gap`` and ``owner``."""
     index, center_x, center_y = center
     for part in blocks(len(x)):

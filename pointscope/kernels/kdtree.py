@@ -22,7 +22,7 @@ def leaf_size_for(k: int) -> int:
 
 
 def _split_key(along_x: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.ndarray:
-    """Complex numbers sort by real part, then imaginary, so even points on one line split evenly."""
+    """Complex numbers sort by one part and then the other, so points on a line split evenly too."""
     key = np.where(along_x, x, y).astype(complex)
     key.imag = np.where(along_x, y, x)
     return key
@@ -117,7 +117,8 @@ class KDTree:
         for probe, leaf in self.leaves_in_reach(x, y, bound, k):
             dist = self._leaf_distances(x[probe], y[probe], leaf)
             hit = np.flatnonzero(dist <= bound[probe, None])
-            probe, point, dist = probe[hit // width], self.entry[leaf].ravel()[hit], dist.ravel()[hit]
+            probe = probe[hit // width]
+            point, dist = self.entry[leaf].ravel()[hit], dist.ravel()[hit]
             # One integer key sorts by probe, distance and point several times faster than lexsort.
             place, n_hits = rank_in_run(probe), len(hit)
             keys = np.arange(n_hits) - place, np.unique(dist, return_inverse=True)[1], point

@@ -55,8 +55,8 @@ def traverse(points: pa.Table, k: float, shrink: float = np.inf) -> pa.Table:
     )
 
 
-def weigh(centers: pa.Table, points: pa.Table) -> pa.Table:
-    """The result of ``traverse``, with the ``weight`` that it has among other points."""
+def weigh(points: pa.Table, centers: pa.Table) -> pa.Table:
+    """Centers from ``traverse``, with the ``weight`` that they have among these points."""
     centers = centers.sort_by("center_rank").drop_columns("weight")
     owner, _ = closest(*coordinates(points), *coordinates(centers))
     return with_columns(centers, weight=np.bincount(owner, minlength=centers.num_rows))

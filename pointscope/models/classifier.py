@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pointscope.arguments import check_radius
 from pointscope.functions.geometry import operand
 from pointscope.operators.calibration import settle_verdicts
-from pointscope.operators.neighbors import count_within
+from pointscope.operators.neighbors import count_neighbors, count_within
 from pointscope.plans.frames import aggregate, derive
 from pointscope.plans.lineage import materialize
 from pointscope.plans.skew import salted_join
@@ -32,16 +32,14 @@ SCORES = Table("scores", "point_id BIGINT, label_use STRING, score DOUBLE")
 QUALITY = Table("quality", "d DOUBLE, n_anomalous BIGINT, n_normal BIGINT, area_under_roc DOUBLE")
 
 
-def _with_density(probes: DataFrame, points: DataFrame, d: float) -> DataFrame:
-    """Add the array ``density``. Probes other than the points themselves count as one more."""
-    radii = {f"_within{place}": d * factor for place, factor in enumerate(RADIUS_FACTORS)}
-    if probes is points:
-        counted, itself = count_within(points, points, radii), 0
-    else:
-        counts = count_within(probes.select("x", "y").distinct(), points, radii)
-        counted, itself = salted_join(probes, counts, ["x", "y"], "left"), 1
-    logs = ", ".join(f"ln(coalesce({name}, 0) + {itself})" for name in radii)
-    return derive(counted, density=f"array({logs})").drop(*radii)
+def _radii(d: float) -> dict[str, float]:
+    return {f"_within{place}": d * factor for place, factor in enumerate(RADIUS_FACTORS)}
+
+
+def _with_density(counted: DataFrame, d: float, uncounted_self: int) -> DataFrame:
+    """Replace the counts at ``_radii`` by the feature array ``density``."""
+    logs = ", ".join(f"ln(coalesce({name}, 0) + {uncounted_self})" for name in _radii(d))
+    return derive(counted, density=f"array({logs})").drop(*_radii(d))
 
 
 def _fit(examples: DataFrame) -> GeneralizedLinearRegressionModel:
@@ -62,7 +60,9 @@ def _with_scores(rows: DataFrame, model: GeneralizedLinearRegressionModel) -> Da
 
 
 def _quality(tested: DataFrame, d: float) -> DataFrame:
-    classes = aggregate(tested, [], n_anomalous="count_if(is_anomaly)", n_normal="count_if(NOT is_anomaly)")
+    classes = aggregate(
+        tested, [], n_anomalous="count_if(is_anomaly)", n_normal="count_if(NOT is_anomaly)"
+    )
     area = None
     if min(classes.first()):
         evaluator = BinaryClassificationEvaluator(rawPredictionCol="score")
@@ -78,10 +78,10 @@ def train_classifier(points: DataFrame, labels: DataFrame, d: float, store: Stor
     point's label went to 'train' or 'test', or is 'none'.
     """
     check_radius("d", d)
-    points = points.select("point_id", "x", "y")
     use = f"IF(is_anomaly IS NULL, 'none', IF(point_id % {TEST_EVERY} = 0, 'test', 'train'))"
-    described = _with_density(points, points, d).join(settle_verdicts(labels), "point_id", "left")
-    described = materialize(derive(described, label_use=use).drop("x", "y"))
+    described = _with_density(count_neighbors(points, _radii(d)), d, uncounted_self=0)
+    described = described.join(settle_verdicts(labels), "point_id", "left")
+    described = materialize(derive(described, label_use=use))
     model = _fit(described.where("label_use = 'train'"))
     scored = _with_scores(described, model)
     with store.commit() as commit:
@@ -93,5 +93,7 @@ def train_classifier(points: DataFrame, labels: DataFrame, d: float, store: Stor
 def score_new_points(probes: DataFrame, points: DataFrame, store: Store) -> DataFrame:
     """Add the saved model's ``score`` to probes, each taken as a single addition to the points."""
     model = GeneralizedLinearRegressionModel.load(store.location(MODEL))
-    described = _with_density(probes, points, store.read(QUALITY).first().d)
+    d = store.read(QUALITY).first().d
+    counts = count_within(probes.select("x", "y").distinct(), points, _radii(d))
+    described = _with_density(salted_join(probes, counts, ["x", "y"], "left"), d, uncounted_self=1)
     return _with_scores(described, model).drop("density")

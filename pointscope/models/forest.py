@@ -49,16 +49,19 @@ def _grow_tree(sample: pa.Table, depth: int, seed: int) -> pa.Table:
 def train_forest(
     points: DataFrame, n_trees: int = 100, sample_size: int = 256, seed: int = 0
 ) -> DataFrame:
-    """One row per tree, each grown on its own sample. The same ids and seed give the same forest."""
+    """One row per tree, each grown on its own sample. The same ids and seed give the same trees."""
     check_count("n_trees", n_trees, minimum=1)
     check_count("sample_size", sample_size, minimum=2)
-    shuffled = f"xxhash64(point_id, {seed}), point_id"
-    drawn = top_overall(points.select("point_id", "x", "y"), shuffled, n_trees * sample_size, "_draw")
-    drawn = materialize(drawn)
+    wanted = n_trees * sample_size
+    # Tickets run from 0 to the number of points, so the low ones amply hold the draws wanted.
+    ticketed = derive(points, _ticket=f"pmod(xxhash64(point_id, {seed}), {points.count() or 1})")
+    likely = ticketed.where(f"_ticket < {2 * wanted + 100}").select("point_id", "x", "y", "_ticket")
+    drawn = materialize(top_overall(likely, "_ticket, point_id", wanted, "_draw"))
     n_drawn = drawn.count()
     per_tree = min(sample_size, n_drawn)
     # Trees take the draws in turn, starting over if a small table runs out.
-    turns = derive(drawn, _turn=f"explode(sequence(_draw - 1, {n_trees * per_tree - 1}, {n_drawn}))")
+    last_turn = n_trees * per_tree - 1
+    turns = derive(drawn, _turn=f"explode(sequence(_draw - 1, {last_turn}, {n_drawn}))")
     depth = (sample_size - 1).bit_length()
     samples = derive(turns, tree=f"_turn DIV {max(per_tree, 1)}").groupBy("tree")
     return samples.applyInArrow(lambda sample: _grow_tree(sample, depth, seed), TREE_SCHEMA)

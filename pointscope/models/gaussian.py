@@ -99,7 +99,8 @@ def _improve(points: DataFrame, mixture: Mixture) -> tuple[float, Mixture]:
             x, y = coordinates(batch)
             log_density, share = _evaluate(mixture, x, y)
             dx, dy = x - mixture.mean_x[:, None], y - mixture.mean_y[:, None]
-            sums += [(share * v).sum(1) for v in (1, dx, dy, dx * dx, dy * dy, dx * dy, log_density)]
+            terms = 1, dx, dy, dx * dx, dy * dy, dx * dy, log_density
+            sums += [(share * term).sum(1) for term in terms]
         yield pa.record_batch([np.arange(sums.shape[1]), *sums], ["component", *_MOMENTS])
 
     fields = ", ".join(f"{name} DOUBLE" for name in _MOMENTS)
@@ -170,9 +171,8 @@ def publish_mixture(
     """Fit a mixture and write ``MIXTURE``, which is returned, and ``LOG_DENSITIES``."""
     mixture, likelihood = fit_mixture(points, centers, max_components)
     numbers = np.arange(1, len(mixture.weight) + 1, dtype=np.int32)
-    components = pa.table(
-        {"component": numbers, **mixture._asdict(), "log_likelihood": np.full(len(numbers), likelihood)}
-    )
+    components = store.spark.createDataFrame(pa.table({"component": numbers, **mixture._asdict()}))
+    scored = log_densities(points, mixture).select("point_id", "log_density")
     with store.commit() as commit:
-        commit.replace(LOG_DENSITIES, log_densities(points, mixture).select("point_id", "log_density"))
-        return commit.replace(MIXTURE, store.spark.createDataFrame(components))
+        commit.replace(LOG_DENSITIES, scored)
+        return commit.replace(MIXTURE, components.withColumn("log_likelihood", F.lit(likelihood)))

@@ -35,8 +35,9 @@ def sweep_settings(points: DataFrame, radii: Sequence[float], limits: Sequence[i
     """
     settings = _settings(points, radii, limits)
     stacked = explode_values(points.select("x", "y"), "d", radii)
-    blocks = explode_values(cell_neighborhoods(cell_counts(stacked, "d", ["d"]), ["d"]), "m", limits)
-    estimated = tally_cells(derive(blocks, status=cell_status("m")), ["d", "m"])
+    blocks = cell_neighborhoods(cell_counts(stacked, "d", ["d"]), ["d"])
+    classified = derive(explode_values(blocks, "m", limits), status=cell_status("m"))
+    estimated = tally_cells(classified, ["d", "m"])
     outliers = explode_values(exact_outliers(stacked, "d", max(limits), ["d"]), "m", limits)
     exact = aggregate(outliers, ["d", "m"], n_exact="count_if(neighbors <= m)")
     return add_up_counts(

@@ -20,6 +20,9 @@ from pointscope.plans.skew import salted_join, spread_hot_keys
 # Up to this many centers are sent to every task. More are joined by region instead.
 MAX_BROADCAST_CENTERS = 100_000
 
+# Groups that have their own centers are measured in pieces of about this many points.
+GROUP_POINTS = 100_000
+
 
 def _assign_by_broadcast(points: DataFrame, centers: pa.Table, hit_type: str) -> DataFrame:
     centers = centers.sort_by("_key")
@@ -113,7 +116,8 @@ def compare_center_sets(points: DataFrame, centers: DataFrame) -> DataFrame:
 
 def clustering_radius_by(points: DataFrame, centers: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per group, the ``radius`` of its points around its own centers."""
-    left, right, keys = spread_hot_keys(points.select(*by, "x", "y"), centers, by)
+    points = points.select(*by, "x", "y")
+    left, right, keys = spread_hot_keys(points, centers, by, group_rows=GROUP_POINTS)
 
     def measure(piece: pa.Table, own_centers: pa.Table) -> pa.Table:
         _, dist = closest_finder(*coordinates(own_centers))(*coordinates(piece))

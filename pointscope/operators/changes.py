@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from pointscope.operators.outliers import exact_outliers
+from pointscope.operators.pairs import in_vicinity
 from pointscope.operators.points import valid_points
 from pointscope.plans.frames import aggregate, derive, union_all
 from pointscope.plans.lineage import materialize
@@ -26,16 +27,12 @@ def outlier_status_changes(points: DataFrame, changes: DataFrame, d: float, m: i
     latest = materialize(latest_changes(changes))
     old = points.select("point_id", "x", "y")
     placed = valid_points(latest.where("NOT is_delete")).select(old.columns)
-    states = materialize(
-        union_all(
-            [
-                old.join(latest.select("point_id", "change_id"), "point_id", "left").selectExpr(
-                    *old.columns, "true AS in_old", "change_id IS NULL AS in_new"
-                ),
-                derive(placed, in_old="false", in_new="true"),
-            ]
-        )
-    )
+    vacated = old.join(latest, "point_id", "semi")
+    # Only points within d of a change can switch, and all their neighbors lie within twice that.
+    nearby = in_vicinity(old, vacated.union(placed), 2 * d)
+    before = nearby.join(latest.select("point_id", "change_id"), "point_id", "left")
+    before = derive(before, in_old="true", in_new="change_id IS NULL").drop("change_id")
+    states = materialize(before.union(derive(placed, in_old="false", in_new="true")))
     outliers = [
         exact_outliers(states.where(f"in_{state}").select(old.columns), d, m).selectExpr(
             "point_id", f"true AS out_{state}"

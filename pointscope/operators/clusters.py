@@ -13,8 +13,9 @@ from pointscope.operators.components import (
     to_roots,
 )
 from pointscope.operators.grid import block_aggregate, block_pairs, cell_counts
-from pointscope.operators.neighbors import count_within, pairs_within
+from pointscope.operators.neighbors import count_within
 from pointscope.operators.outliers import split_outliers
+from pointscope.operators.pairs import pairs_around
 from pointscope.operators.points import distinct_points
 from pointscope.plans.frames import aggregate, derive
 from pointscope.plans.lineage import materialize
@@ -102,12 +103,13 @@ def density_clusters(points: DataFrame, d: float, m: int) -> DataFrame:
     labels = to_roots(cells.selectExpr("i", "j", "node AS cluster_id"), "cluster_id", merges)
 
     nearest_core = aggregate(
-        pairs_within(outliers, cores, d, sparse_probes=True),
+        pairs_around(outliers, cores, d),
         ["point_id"],
         _core="min(struct(dist, other_point_id, other_i AS i, other_j AS j))",
     )
     fringe = outliers.join(nearest_core, "point_id", "left").selectExpr(
         "point_id", "IF(_core IS NULL, 'noise', 'border') AS role", "_core.i", "_core.j"
     )
-    placed = _in_cliques(inliers, d).selectExpr("point_id", "'core' AS role", "i", "j").union(fringe)
-    return salted_join(placed, labels, ["i", "j"], "left", like=_in_cliques(points, d)).drop("i", "j")
+    placed = _in_cliques(inliers, d).selectExpr("point_id", "'core' AS role", "i", "j")
+    labeled = salted_join(placed.union(fringe), labels, ["i", "j"], "left", _in_cliques(points, d))
+    return labeled.drop("i", "j")

@@ -6,35 +6,43 @@ from pyspark.sql import DataFrame
 
 from pointscope.arguments import check_radius
 from pointscope.functions.geometry import COORDINATE_LIMIT, MIN_RADIUS, clique_reach, operand
-from pointscope.operators.neighbors import count_matches, match_within, out_of_reach, pairs_within
+from pointscope.operators.neighbors import count_matches, match_discs
 from pointscope.operators.outliers import CLIQUE, assign_cliques
+from pointscope.operators.pairs import out_of_reach, pairs_around
 from pointscope.operators.points import distinct_points
 from pointscope.plans.frames import add_up_counts, aggregate, derive, union_all
 from pointscope.plans.lineage import materialize
 from pointscope.plans.skew import salted_join
 
-# Sites are searched in classes whose largest reaches grow by this factor.
+# Sites whose reaches differ by less than this factor are searched on the same tiles.
 REACH_CLASS_RATIO = 8
 
 
 def _reach_classes(sites: DataFrame) -> list[float]:
-    """Ascending bounds on the reach, from one that suits most sites up to the largest; at most 18."""
-    usual, largest = sites.selectExpr("percentile_approx(reach, 0.5)", "max(reach)").first()
-    bounds = [max(largest or 0.0, MIN_RADIUS)]
-    while bounds[0] / REACH_CLASS_RATIO >= max(usual or 0.0, MIN_RADIUS):
-        bounds.insert(0, bounds[0] / REACH_CLASS_RATIO)
+    """Ascending bounds on the reach. Each costs a copy of the positions, so there are few."""
+    floor = f"greatest(reach, {operand(MIN_RADIUS)})"
+    by_octave = derive(sites, octave=f"ceil(log2({floor}))")
+    # At most 51 rows: one per power of two between the smallest radius and the largest reach.
+    octaves = aggregate(by_octave, ["octave"], widest=f"max({floor})", n="count(*)").collect()
+    n_sites = n_left = sum(octave.n for octave in octaves)
+    bounds = [max((octave.widest for octave in octaves), default=MIN_RADIUS)]
+    for octave in sorted(octaves, reverse=True):
+        # A few small sites cost less on wide tiles than a class of their own would.
+        if octave.widest * REACH_CLASS_RATIO <= bounds[0] and n_left > n_sites / 10:
+            bounds.insert(0, octave.widest)
+        n_left -= octave.n
     return bounds
 
 
 def site_coverage(sites: DataFrame, points: DataFrame) -> DataFrame:
-    """Per site: the points within its own ``reach``, ``n_covered``, and within no other's, ``n_only``.
+    """Per site, the points within its ``reach`` (``n_covered``) and in no other's (``n_only``).
 
     Sites whose reach is not a number from 0 to 1e9 are left out.
     """
     sites = sites.where(f"reach >= 0 AND reach <= {operand(COORDINATE_LIMIT)}")
     disc = ["x", "y", "reach"]
     discs = aggregate(sites, disc, site_id="min(site_id)", n_sites="count(*)")
-    matches = match_within(discs, points, ["reach"], scales=_reach_classes(sites))
+    matches = match_discs(discs, points, _reach_classes(sites))
 
     owners = {"site_id": "min(site_id)", "n_sites": "sum(n_sites)"}
     claims = [
@@ -73,7 +81,7 @@ def choose_representatives(points: DataFrame, d: float) -> DataFrame:
 def radius_net(points: DataFrame, d: float) -> DataFrame:
     """Each point's nearest of ``choose_representatives``: ``point_id, representative_id, dist``."""
     points = points.select("point_id", "x", "y")
-    pairs = pairs_within(choose_representatives(points, d), points, d, sparse_probes=True)
+    pairs = pairs_around(choose_representatives(points, d), points, d)
     nearest = aggregate(pairs, ["other_point_id"], _best="min(struct(dist, point_id))")
     return nearest.selectExpr(
         "other_point_id AS point_id", "_best.point_id AS representative_id", "_best.dist AS dist"

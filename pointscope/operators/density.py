@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pointscope.arguments import check_count, check_radius
 from pointscope.functions.geometry import MIN_RADIUS, cell_index, clique_side, operand
 from pointscope.operators.grid import assign_cells, block_aggregate, cell_counts
-from pointscope.operators.neighbors import count_within
+from pointscope.operators.neighbors import count_neighbors
 from pointscope.plans.frames import aggregate, derive, explode_values
 from pointscope.plans.lineage import materialize
 from pointscope.plans.skew import salted_join, top_per_group
@@ -49,7 +49,9 @@ def density_shift(points: DataFrame, d: float, m: int, boundary: datetime) -> Da
         early="count_if(_early)",
         late="count_if(NOT _early)",
     )
-    blocks = block_aggregate(cells, cells, 1, n3_before="sum(other_early)", n3_after="sum(other_late)")
+    blocks = block_aggregate(
+        cells, cells, 1, n3_before="sum(other_early)", n3_after="sum(other_late)"
+    )
     changed = blocks.where(f"(n3_before > {m}) != (n3_after > {m})").drop("early", "late")
     return derive(changed, shift=f"IF(n3_after > {m}, 'appeared', 'vanished')")
 
@@ -89,7 +91,8 @@ def approx_neighbor_counts(points: DataFrame, d: float, slack: float) -> DataFra
     side = clique_side(slack)
     placed = derive(points, i=f"floor(x / {operand(side)})", j=f"floor(y / {operand(side)})")
     cells = aggregate(placed, ["i", "j"], size="count(*)")
-    in_disc = f"(i - other_i) * (i - other_i) + (j - other_j) * (j - other_j) <= {int((d / side) ** 2)}"
+    apart_squared = "(i - other_i) * (i - other_i) + (j - other_j) * (j - other_j)"
+    in_disc = f"{apart_squared} <= {math.floor((d / side) ** 2)}"
     counts = block_aggregate(
         cells, cells, math.floor(d / side), neighbors=f"sum(IF({in_disc}, other_size, 0))"
     )
@@ -109,16 +112,15 @@ def approx_grid_sizes(points: DataFrame, radii: Sequence[float]) -> DataFrame:
 
 
 def pair_distance_profile(points: DataFrame, radii: Sequence[float]) -> DataFrame:
-    """Per ``radius``: the unordered pairs within it, ``n_pairs``, and points in none, ``n_alone``."""
+    """Per ``radius``, the unordered pairs within it (``n_pairs``) and lone points (``n_alone``)."""
     named = {f"_within{place}": radius for place, radius in enumerate(sorted(radii))}
     for radius in radii:
         check_radius("radius", radius, minimum=0)
-    points = points.select("point_id", "x", "y")
     totals = {}
     for name in named:
         ordered_pairs = f"sum(CAST({name} - 1 AS DECIMAL(18)))"
         totals[f"{name}_pairs"] = f"coalesce({ordered_pairs} DIV 2, 0)"
         totals[f"{name}_alone"] = f"count_if({name} = 1)"
     rows = ", ".join(f"{operand(r)}, {name}_pairs, {name}_alone" for name, r in named.items())
-    profile = aggregate(count_within(points, points, named), [], **totals)
+    profile = aggregate(count_neighbors(points, named), [], **totals)
     return profile.selectExpr(f"stack({len(named)}, {rows}) AS (radius, n_pairs, n_alone)")

@@ -79,8 +79,7 @@ def cell_status(m: Setting) -> str:
     """SQL: 'sure', 'uncertain' or 'inlier', from the columns ``n3`` and ``n7``."""
     if not is_column(m):
         check_count("m", m)
-    limit = operand(m)
-    return f"CASE WHEN n7 <= {limit} THEN 'sure' WHEN n3 <= {limit} THEN 'uncertain' ELSE 'inlier' END"
+    return f"IF(n7 <= {operand(m)}, 'sure', IF(n3 <= {operand(m)}, 'uncertain', 'inlier'))"
 
 
 def classify_cells(points: DataFrame, d: Setting, m: Setting, by: Sequence[str] = ()) -> DataFrame:

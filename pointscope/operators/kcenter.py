@@ -35,7 +35,7 @@ CENTER_COLUMNS = ["center_rank", "point_id", "x", "y"]
 
 
 def kcenter_coreset(points: DataFrame, k: int, parts: int) -> DataFrame:
-    """Each group's centers: ``part, center_rank, point_id, x, y`` and the ``weight`` they stand for."""
+    """Each group's centers as ``part, center_rank, point_id, x, y``, and each one's ``weight``."""
     coreset = farthest_first_by(partition_points(points, parts), k, ["part"])
     return coreset.select("part", *CENTER_COLUMNS, "weight")
 
@@ -81,12 +81,9 @@ def compare_splits(points: DataFrame, k: int, group_counts: Sequence[int]) -> Da
     coresets = materialize(
         union_all(coresets).selectExpr("string(n_groups) AS center_set", "point_id", "x", "y")
     )
-    measures = union_all(
-        [
-            aggregate(coresets, ["center_set"], coreset_size="count(*)"),
-            compare_center_sets(points, materialize(farthest_first_by(coresets, k, ["center_set"]))),
-        ]
-    )
+    sizes = aggregate(coresets, ["center_set"], coreset_size="count(*)")
+    centers = materialize(farthest_first_by(coresets, k, ["center_set"]))
+    measures = union_all([sizes, compare_center_sets(points, centers)])
     every_split = explode_values(points.sparkSession.range(1), "n_groups", group_counts)
     return aggregate(
         union_all([every_split, derive(measures, n_groups="CAST(center_set AS INT)")]),

@@ -16,17 +16,18 @@ from pointscope.arguments import check_count
 from pointscope.functions.geometry import BOX_AGGREGATES
 from pointscope.kernels.batches import as_lists, coordinates, with_columns
 from pointscope.kernels.kdtree import KDTree, leaf_size_for
-from pointscope.plans.frames import aggregate, cogroup, derive, extend_schema
+from pointscope.plans.frames import aggregate, cogroup, derive, extend_schema, union_all
 from pointscope.plans.lineage import materialize
 from pointscope.plans.sizing import shuffle_partitions
 from pointscope.plans.skew import spread_hot_keys, top_per_group
 
 # Targets per region, which one task indexes in memory.
 REGION_ROWS = 200_000
+SAMPLES_PER_REGION = 256
 
-# Together these bound the sample and the region directory, whatever the size of the table.
+# Bounds on the region directory and on the sample, whatever the size of the table.
 MAX_REGIONS = 1 << 19
-SAMPLES_PER_REGION = 64
+MAX_SAMPLES = 16 * MAX_REGIONS
 
 NEAREST_TYPE = "ARRAY<STRUCT<dist: DOUBLE, point_id: BIGINT>>"
 
@@ -37,7 +38,7 @@ def _plan_regions(targets: DataFrame) -> KDTree:
     cores = targets.sparkSession.sparkContext.defaultParallelism
     wanted = max(n_targets // REGION_ROWS + 1, min(cores, n_targets // 2_000))
     n_regions = min(1 << (wanted - 1).bit_length(), MAX_REGIONS)
-    n_samples = n_regions * SAMPLES_PER_REGION
+    n_samples = min(n_regions * SAMPLES_PER_REGION, MAX_SAMPLES)
     drawn = targets.select("x", "y").sample(min(1.0, n_samples / max(n_targets, 1)), seed=0)
     x, y = coordinates(drawn.toArrow())
     sample = np.unique(np.append(x + 1j * y, 0))  # distinct positions, and never empty
@@ -93,10 +94,10 @@ class NeighborIndex:
         self._regions.set_leaf_boxes(*boxes)
 
     def _visit(self, probes: DataFrame, balanced: bool = False) -> DataFrame:
-        """Add the ``nearest`` targets of each probe's ``_region`` that are within its ``_bound``."""
+        """Add the ``nearest`` targets in each probe's ``_region`` and within its ``_bound``."""
         k, targets, keys = self.k, self._targets.drop("_copy"), ["_region"]
         if not balanced:
-            probes, targets, keys = spread_hot_keys(probes, targets, keys, REGION_ROWS)
+            probes, targets, keys = spread_hot_keys(probes, targets, keys, group_rows=REGION_ROWS)
         # Hashing so few, equally large groups would leave some tasks idle and overload others.
         n_tasks = max(self._regions.n_leaves, shuffle_partitions(probes) if keys[1:] else 1)
         task = " + ".join(["_region", *(f"{salt} * {n_tasks + 1}" for salt in keys[1:])])
@@ -136,9 +137,10 @@ class NeighborIndex:
         routed = materialize(routed)
 
         travellers = routed.where("_travels")
-        visits = self._visit(travellers.select(*columns, "_bound", F.explode("_abroad").alias("_region")))
-        found = travellers.select(*columns, "nearest").union(visits.select(*columns, "nearest"))
-        merged = aggregate(found, columns, nearest=f"slice(sort_array(flatten(collect_list(nearest))), 1, {k})")
+        trips = travellers.select(*columns, "_bound", F.explode("_abroad").alias("_region"))
+        found = union_all([travellers, self._visit(trips)])
+        best = f"slice(sort_array(flatten(collect_list(nearest))), 1, {k})"
+        merged = aggregate(found, columns, nearest=best)
         settled = routed.where("NOT _travels").select(*columns, "_answer")
         return derive(merged, nearest=answer).union(settled)
 
@@ -154,8 +156,8 @@ def _nearest_in_table(probes: pa.Table, targets: pa.Table, k: int) -> tuple[np.n
 
 
 def nearest_neighbors(probes: DataFrame, points: DataFrame, k: int) -> DataFrame:
-    """For each distinct probe row, its ``k`` nearest points: ``neighbor_rank, neighbor_id, dist``."""
+    """Each distinct probe row with its ``k`` nearest: ``neighbor_rank, neighbor_id, dist``."""
     found = NeighborIndex(points, k).search(probes)
     ranked = found.select(*probes.columns, F.posexplode("nearest").alias("_place", "_hit"))
-    ranked = derive(ranked, neighbor_rank="_place + 1", neighbor_id="_hit.point_id", dist="_hit.dist")
-    return ranked.drop("_place", "_hit")
+    hit = {"neighbor_rank": "_place + 1", "neighbor_id": "_hit.point_id", "dist": "_hit.dist"}
+    return derive(ranked, **hit).drop("_place", "_hit")

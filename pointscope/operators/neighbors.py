@@ -1,55 +1,35 @@
-"""Exact fixed-radius searches, as equi-joins on square tiles.
+"""Counting the points within a radius, exactly, without listing the pairs of a hot spot.
 
-*Probes* look for *targets*. Rows of the larger side sit in one tile, and rows of the other visit
-the up to four tiles that their disc touches. Two things keep counts from growing with the square
-of a hot spot: the targets are distinct positions, and tiles that are still crowded are cut into
-boxes, most of which lie wholly inside or outside a disc and need no measuring.
+Piles of copies are one weighted position. Tiles that are crowded even with distinct positions are
+cut into boxes, most of which lie wholly inside or outside a disc and need no measuring.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pointscope.arguments import Setting, check_radius
-from pointscope.functions.geometry import (
-    BOX_AGGREGATES,
-    BOX_FAR,
-    BOX_NEAR,
-    MIN_RADIUS,
-    distance,
-    operand,
-    tile_key,
-)
+from pointscope.functions.geometry import BOX_AGGREGATES, BOX_FAR, BOX_NEAR, operand
+from pointscope.operators.pairs import home_tiles, join_hot_tiles, join_tiles, visited_tiles
 from pointscope.operators.points import count_positions
-from pointscope.plans.frames import (
-    aggregate,
-    as_other,
-    derive,
-    explode_tiles,
-    explode_values,
-    union_all,
-)
+from pointscope.plans import skew
+from pointscope.plans.frames import aggregate, derive, explode_values, union_all
 from pointscope.plans.lineage import materialize
-from pointscope.plans.sizing import collect_if_few, is_small
-from pointscope.plans.skew import LOAD_SAMPLE, MAX_HOT_KEYS, salted_join, spread_hot_keys
+from pointscope.plans.sizing import shuffle_partitions
 
-# In radii. Wider tiles mean fewer visits to shuffle but more distances to compute.
-TILE_WIDTH = 3
-
-# A tile is crowded if both its probes and its targets outnumber this.
-CROWDED_TILE = 8_000
+# A tile is crowded if it has more pairs than this, and more rows than that on both sides. In any
+# other tile, the pairs per row are bounded.
+CROWDED_PAIRS = 64_000_000
+CROWDED_SIDE = 1_000
 
 # Boxes are cut into BOX_CUTS x BOX_CUTS pieces until they hold at most BOX_POSITIONS positions.
 BOX_POSITIONS = 128
 BOX_CUTS = 4
 
-# Bound on the broadcast list of tiles in ``in_vicinity``.
-MAX_VICINITY_TILES = 500_000
-
 
 class Matches(NamedTuple):
     """Every (probe, position) pair within the radius, each accounted for exactly once."""
@@ -63,117 +43,6 @@ class Matches(NamedTuple):
     layout: Sequence[str] = ()
 
 
-def _tile_index(coordinate: str, scale: Setting) -> str:
-    side = f"greatest(double({operand(scale)}) * {TILE_WIDTH}, {operand(MIN_RADIUS)})"
-    return f"floor(({coordinate}) / {side})"
-
-
-def _home_tiles(rows: DataFrame, scale: Setting) -> DataFrame:
-    """Add ``_tile``, the tile that holds the row, for searches with radii up to ``scale``."""
-    return derive(rows, _tile=tile_key(_tile_index("x", scale), _tile_index("y", scale)))
-
-
-def _visited_tiles(rows: DataFrame, radius: Setting, scale: Setting) -> DataFrame:
-    """Repeat each row for every ``_tile`` that its disc may touch."""
-    # A computed distance can fall short of the true one, by rounding or by underflow.
-    margin = f"({operand(radius)} * 1.000000001D + 1e-150D)"
-
-    def span(coordinate: str) -> list[str]:
-        return [_tile_index(f"{coordinate} {sign} {margin}", scale) for sign in "-+"]
-
-    return explode_tiles(rows, span("x"), span("y"))
-
-
-def _join_tiles(probes: DataFrame, targets: DataFrame, keys: list[str], radius: Setting) -> DataFrame:
-    # Spark's size estimates ignore that visits multiply rows, so it must not choose to broadcast.
-    pairs = probes.join(as_other(targets, keys).hint("merge"), keys)
-    return derive(pairs, dist=distance()).where(f"dist <= {operand(radius)}")
-
-
-def _measure(
-    probes: DataFrame,
-    targets: DataFrame,
-    radius: Setting,
-    keys: list[str],
-    sparse_probes: bool = False,
-    loads: tuple[DataFrame, DataFrame] | tuple[None, None] = (None, None),
-) -> DataFrame:
-    """The pairs within the radius, with tiles that are hot on either side spread over tasks."""
-    targets, probes, keys = spread_hot_keys(targets, probes, keys, load=loads[1])
-    if not sparse_probes:
-        probes, targets, keys = spread_hot_keys(probes, targets, keys, load=loads[0])
-    return _join_tiles(probes, targets, keys, radius).drop(*keys[keys.index("_tile") :])
-
-
-def pairs_within(
-    probes: DataFrame,
-    targets: DataFrame,
-    radius: Setting,
-    by: Sequence[str] = (),
-    sparse_probes: bool = False,
-) -> DataFrame:
-    """Pair each probe with the targets within ``radius``; adds their ``other_*`` and ``dist``.
-
-    The work is proportional to the pairs found. Set ``sparse_probes`` if few probes can lie close
-    together, which saves looking for hot spots among them.
-    """
-    visits = _visited_tiles(probes, radius, radius)
-    return _measure(visits, _home_tiles(targets, radius), radius, [*by, "_tile"], sparse_probes)
-
-
-def in_vicinity(rows: DataFrame, probes: DataFrame, radius: float) -> DataFrame:
-    """A superset of the rows within ``radius`` of a probe, found without shuffling them.
-
-    It pays where a few probes meet a large table. For many probes, all rows are returned.
-    """
-    if is_small(rows):
-        return rows
-    visited = _visited_tiles(probes, radius, radius).select("_tile").distinct()
-    tiles = collect_if_few(materialize(visited), MAX_VICINITY_TILES)
-    if tiles is None:
-        return rows
-    wanted = F.broadcast(rows.sparkSession.createDataFrame(tiles, visited.schema))
-    return _home_tiles(rows, radius).join(wanted, "_tile", "semi").drop("_tile")
-
-
-def out_of_reach(points: DataFrame, sparse: DataFrame, radius: float) -> DataFrame:
-    """The points with no row of a ``sparse`` table within ``radius``, their own row aside."""
-    visits = _visited_tiles(sparse.select("point_id", "x", "y"), radius, radius)
-    left, right, keys = spread_hot_keys(_home_tiles(points, radius), visits, ["_tile"])
-    reached = [f"{key} = other_{key}" for key in keys]
-    reached += ["point_id != other_point_id", f"{distance()} <= {operand(radius)}"]
-    return left.join(as_other(right), F.expr(" AND ".join(reached)), "anti").select(points.columns)
-
-
-def radius_join(points: DataFrame, d: float) -> DataFrame:
-    """All ordered pairs within ``d``, self-pairs included: ``point_id, neighbor_id, dist``.
-
-    The result itself is quadratic in the size of a pile; to count, use ``neighbor_counts``.
-    """
-    check_radius("d", d)
-    points = points.select("point_id", "x", "y")
-    pairs = pairs_within(points, points, d)
-    return pairs.selectExpr("point_id", "other_point_id AS neighbor_id", "dist")
-
-
-def _heavy_tiles(
-    probe_sample: DataFrame, target_sample: DataFrame, keys: list[str]
-) -> DataFrame | None:
-    """The tiles with many ``_probes`` or ``_targets``, or None if they are too many to list."""
-    sides = union_all([derive(probe_sample.select(keys), _is_probe="true"), target_sample.select(keys)])
-    load = aggregate(
-        sides,
-        keys,
-        _probes=f"count(_is_probe) / {operand(LOAD_SAMPLE)}",
-        _targets=f"count_if(_is_probe IS NULL) / {operand(LOAD_SAMPLE)}",
-    )
-    heavy = load.where(f"greatest(_probes, _targets) > {CROWDED_TILE}")
-    listed = heavy.limit(MAX_HOT_KEYS + 1).toArrow()
-    if listed.num_rows > MAX_HOT_KEYS:
-        return None
-    return load.sparkSession.createDataFrame(listed, load.schema)
-
-
 def _piece_of_box() -> str:
     """SQL: which piece of its box a position falls in."""
     column, row = (
@@ -184,11 +53,14 @@ def _piece_of_box() -> str:
 
 
 def _match_by_boxes(
-    probes: DataFrame, targets: DataFrame, radii: Sequence[Setting], keys: list[str]
+    probes: DataFrame, targets: DataFrame, keys: list[str], radii: Sequence[Setting]
 ) -> Matches:
     """Cut tiles into ever smaller boxes, following only the boxes that a disc's edge crosses."""
     probe_columns, target_columns = probes.columns, targets.columns
-    crossed = " OR ".join(f"({BOX_NEAR} <= {r} AND {BOX_FAR} > {r})" for r in map(operand, radii))
+    # Behind a generator, the two formulas are not copied into the filter once per radius, which
+    # would make the generated method too long for the JVM to compile.
+    bounds = f"inline(array(struct({BOX_NEAR} AS _near, {BOX_FAR} AS dist)))"
+    crossed = " OR ".join(f"(_near <= {r} AND dist > {r})" for r in map(operand, radii))
     is_large = f"_positions > {BOX_POSITIONS}"
     sizes = {"_positions": "count(*)", "other_copies": "sum(copies)"}
     pairs, settled = [], []
@@ -196,9 +68,11 @@ def _match_by_boxes(
     while True:
         boxes = aggregate(targets, [*keys, "_piece"], **sizes, **BOX_AGGREGATES)
         boxes = materialize(derive(boxes, _box="monotonically_increasing_id()"))
-        members = derive(salted_join(targets, boxes, [*keys, "_piece"]), _tile="_box")
-        members = materialize(derive(members, _piece=_piece_of_box()))
-        hits = derive(salted_join(probes, boxes, keys), _tile="_box", dist=BOX_FAR)
+        members = skew.salted_join(targets, boxes, [*keys, "_piece"])
+        members = materialize(derive(members, _tile="_box", _piece=_piece_of_box()))
+        spread = probes.repartition(shuffle_partitions(probes))  # each probe meets many boxes
+        hits = skew.salted_join(spread, boxes, keys, like=probes)
+        hits = derive(hits, _tile="_box").selectExpr("*", bounds)
 
         inside = hits.where(f"NOT ({crossed}) AND dist <= {operand(radii[-1])}")
         inside = inside.select(*probe_columns, "other_copies", "dist")
@@ -207,7 +81,7 @@ def _match_by_boxes(
         visits = materialize(hits.where(crossed).select(*probe_columns, "_positions"))
         small_visits = visits.where(f"NOT {is_large}").select(probe_columns)
         small_members = members.where(f"NOT {is_large}").select(target_columns)
-        pairs.append(_measure(small_visits, small_members, radii[-1], keys))
+        pairs.append(join_hot_tiles(small_visits, small_members, keys, radii[-1]))
 
         probes = visits.where(is_large).select(probe_columns)
         if probes.isEmpty():
@@ -215,52 +89,80 @@ def _match_by_boxes(
         targets = members.where(is_large).select(*target_columns, "_piece")
 
 
-def match_within(
+def _heavy_tiles(
+    probe_sample: DataFrame, target_sample: DataFrame, keys: list[str]
+) -> DataFrame | None:
+    """The hot or ``_crowded`` tiles with their ``_probes`` and ``_targets``; None if too many."""
+    sides = [derive(probe_sample, _is_probe="true"), derive(target_sample, _is_probe="false")]
+    load = aggregate(
+        union_all(side.select(*keys, "_is_probe") for side in sides),
+        keys,
+        _probes=skew.scaled_up("count_if(_is_probe)"),
+        _targets=skew.scaled_up("count_if(NOT _is_probe)"),
+    )
+    crowded = f"_probes * _targets > {CROWDED_PAIRS} AND least(_probes, _targets) > {CROWDED_SIDE}"
+    heavy = derive(load, _crowded=crowded).where(
+        f"_crowded OR greatest(_probes, _targets) > {skew.SLICE_ROWS}"
+    )
+    listed = heavy.limit(skew.MAX_HOT_KEYS + 1).toArrow()
+    if listed.num_rows > skew.MAX_HOT_KEYS:
+        return None
+    return heavy.sparkSession.createDataFrame(listed, heavy.schema)
+
+
+def _match(
     probes: DataFrame,
     points: DataFrame,
+    as_targets: Callable[[DataFrame], DataFrame],
+    keys: list[str],
     radii: Sequence[Setting],
-    by: Sequence[str] = (),
-    scales: Sequence[float] = (),
+    probes_at_home: bool,
 ) -> Matches:
-    """Match probes with the points' positions, precisely enough to count at each ascending radius.
-
-    A radius may be a column of the probes alone if ``scales`` gives ascending bounds on it. Each
-    probe then searches the tiles of the first bound that fits.
-    """
-    radius = scale = radii[-1]
-    keys = [*by, "_tile"]
-    if scales:
-        scale, keys = "_scale", ["_scale", *keys]
-        fits = " ".join(f"WHEN {operand(radius)} <= {b} THEN {b}" for b in map(operand, scales))
-        probes = derive(probes, _scale=f"CASE {fits} END")
-    # In a self-join the probes stay at home, so that their counts add up without another shuffle.
-    at_home = probes is points
-
-    def tiled_positions(rows: DataFrame) -> DataFrame:
-        positions = count_positions(rows, by)
-        if scales:
-            positions = explode_values(positions, "_scale", scales)
-        return _visited_tiles(positions, radius, scale) if at_home else _home_tiles(positions, scale)
-
-    probes = _home_tiles(probes, scale) if at_home else _visited_tiles(probes, radius, scale)
-    targets = tiled_positions(points)
-    samples = probes.sample(LOAD_SAMPLE, seed=0), tiled_positions(points.sample(LOAD_SAMPLE, seed=0))
-    heavy = _heavy_tiles(*samples, keys)
+    """Match tiled probes with ``as_targets(points)``, by the method that each tile calls for."""
+    targets, radius = as_targets(points), radii[-1]
+    heavy = _heavy_tiles(skew.load_sample(probes), as_targets(skew.load_sample(points)), keys)
     if heavy is None:
-        return _match_by_boxes(probes, materialize(targets), radii, keys)
+        return _match_by_boxes(probes, materialize(targets), keys, radii)
     loads = derive(heavy, _rows="_probes"), derive(heavy, _rows="_targets")
-    crowded = heavy.where(f"least(_probes, _targets) > {CROWDED_TILE}").select(keys)
+    crowded = heavy.where("_crowded").select(keys)
     if not crowded.isEmpty():
         sides = probes, materialize(targets)
         roomy = (side.join(F.broadcast(crowded), keys, "anti") for side in sides)
         packed = (materialize(side.join(F.broadcast(crowded), keys, "semi")) for side in sides)
-        by_boxes = _match_by_boxes(*packed, radii, keys)
-        direct = _measure(*roomy, radius, keys, loads=loads)
-        return by_boxes._replace(pairs=direct.unionByName(by_boxes.pairs))
-    if at_home:  # without a crowded tile, only piles of probes can be hot
-        probes, targets, keys = spread_hot_keys(probes, targets, keys, load=loads[0])
-        return Matches(_join_tiles(probes, targets, keys, radius), layout=keys[len(by) :])
-    return Matches(_measure(probes, targets, radius, keys, loads=loads))
+        pairs, boxes, _ = _match_by_boxes(*packed, keys, radii)
+        return Matches(pairs.unionByName(join_hot_tiles(*roomy, keys, radius, *loads)), boxes)
+    if probes_at_home:  # in a self-join without a crowded tile, only piles of probes can be hot
+        probes, targets, salted = skew.spread_hot_keys(probes, targets, keys, load=loads[0])
+        return Matches(join_tiles(probes, targets, salted, radius), layout=salted)
+    return Matches(join_hot_tiles(probes, targets, keys, radius, *loads))
+
+
+def match_discs(discs: DataFrame, points: DataFrame, scales: Sequence[float]) -> Matches:
+    """Match rows that each have their own ``reach`` with the positions of the points.
+
+    ``scales`` are ascending bounds on the reach. A disc visits the tiles of the first that fits.
+    """
+    fits = " ".join(f"WHEN reach <= {bound} THEN {bound}" for bound in map(operand, scales))
+    visits = visited_tiles(derive(discs, _scale=f"CASE {fits} END"), "reach", "_scale")
+
+    def as_targets(rows: DataFrame) -> DataFrame:
+        return home_tiles(explode_values(count_positions(rows), "_scale", scales), "_scale")
+
+    keys = ["_scale", "_tile"]
+    return _match(visits, points, as_targets, keys, ["reach"], probes_at_home=False)
+
+
+def match_self(points: DataFrame, radii: Sequence[float]) -> Matches:
+    """Match the points with their own positions, finely enough to count at each ascending radius.
+
+    Here the positions do the visiting, so that a point's counts add up without another shuffle.
+    """
+
+    def as_targets(rows: DataFrame) -> DataFrame:
+        return visited_tiles(count_positions(rows), radii[-1])
+
+    probes = home_tiles(points, radii[-1])
+    return _match(probes, points, as_targets, ["_tile"], radii, probes_at_home=True)
 
 
 def count_matches(
@@ -279,12 +181,23 @@ def count_within(
 
     Probes with no point within the largest radius are left out.
     """
-    matches = match_within(probes, points, list(radii.values()), by)
+    ascending = list(radii.values())
+
+    def as_targets(rows: DataFrame) -> DataFrame:
+        return home_tiles(count_positions(rows, by), ascending[-1])
+
+    visits = visited_tiles(probes, ascending[-1])
+    matches = _match(visits, points, as_targets, [*by, "_tile"], ascending, probes_at_home=False)
     return count_matches(matches, probes.columns, radii)
 
 
+def count_neighbors(points: DataFrame, radii: Mapping[str, float]) -> DataFrame:
+    """Per ``point_id``, one count per radius, itself included; ``radii`` ascend and name them."""
+    matches = match_self(points.select("point_id", "x", "y"), list(radii.values()))
+    return count_matches(matches, ["point_id"], radii)
+
+
 def neighbor_counts(points: DataFrame, d: float) -> DataFrame:
-    """``point_id, x, y`` and ``neighbors``: the points within ``d``, the point itself included."""
+    """``point_id`` and ``neighbors``: the number of points within ``d``, itself included."""
     check_radius("d", d)
-    points = points.select("point_id", "x", "y")
-    return count_within(points, points, {"neighbors": d})
+    return count_neighbors(points, {"neighbors": d})

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from pointscope.arguments import Setting, check_count, check_radius, is_column
 from pointscope.functions.geometry import MIN_RADIUS, clique_index, operand
 from pointscope.operators.grid import approx_outlier_counts, assign_cells, classify_cells
-from pointscope.operators.neighbors import count_within, pairs_within
+from pointscope.operators.neighbors import count_within
+from pointscope.operators.pairs import pairs_around
 from pointscope.operators.points import count_positions
 from pointscope.plans.frames import add_up_counts, aggregate, derive, quoted
 from pointscope.plans.lineage import materialize
@@ -45,7 +46,7 @@ def count_around_candidates(
     candidates: DataFrame, points: DataFrame, d: Setting, by: Sequence[str] = ()
 ) -> DataFrame:
     """Add the exact ``neighbors`` to sparse rows that differ in a column other than ``x, y``."""
-    pairs = pairs_within(candidates, points.select(*by, "x", "y"), d, by, sparse_probes=True)
+    pairs = pairs_around(candidates, points.select(*by, "x", "y"), d, by)
     identity = [name for name in candidates.columns if name not in ("x", "y")]
     return aggregate(pairs, identity, x="min(x)", y="min(y)", neighbors="count(*)")
 
@@ -64,7 +65,7 @@ def _outliers_by_position(
 def exact_outliers(points: DataFrame, d: Setting, m: Setting, by: Sequence[str] = ()) -> DataFrame:
     """The rows with at most ``m`` points within ``d``, with that number in ``neighbors``.
 
-    Rows need no id, and identical rows all stay. With ``d = 0``, only equal positions are neighbors.
+    Rows need no id, and identical rows all stay. With ``d = 0``, only copies are neighbors.
     """
     if not is_column(d):
         check_radius("d", d, minimum=0)
@@ -114,17 +115,15 @@ def resolve_uncertain(points: DataFrame, d: float, m: int) -> DataFrame:
 
 
 def tolerant_outliers(points: DataFrame, d: float, m: int, slack: float) -> DataFrame:
-    """All outliers for the radius ``d + slack``, and only outliers for ``d - slack``.
+    """All outliers for the radius ``d + slack``, and only outliers for ``d``.
 
-    Points are snapped to a lattice first. However dense the data, a neighborhood then holds a
-    bounded number of distinct positions.
+    The slack widens the clique cells, so that fewer points are left to be measured.
     """
-    check_radius("slack", slack, minimum=MIN_RADIUS)
-    step = operand(slack / 2)
-    snapped = derive(
-        points, _x="x", _y="y", x=f"rint(x / {step}) * {step}", y=f"rint(y / {step}) * {step}"
-    )
-    return derive(exact_outliers(snapped, d, m), x="_x", y="_y").select(points.columns)
+    check_radius("d", d)
+    check_count("m", m)
+    check_radius("slack", slack, minimum=0)
+    counted = count_around_candidates(outlier_candidates(points, d + slack, m), points, d)
+    return counted.where(f"neighbors <= {m}").select(points.columns)
 
 
 def screen_probes(probes: DataFrame, points: DataFrame, d: float, m: int) -> DataFrame:

@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame
 from pointscope.arguments import check_count, check_radius
 from pointscope.functions.geometry import MIN_RADIUS, tile_key
 from pointscope.kernels.graphs import peel
-from pointscope.operators.neighbors import pairs_within
 from pointscope.operators.outliers import count_around_candidates, outlier_candidates
+from pointscope.operators.pairs import pairs_around
 from pointscope.plans.frames import aggregate, cogroup, derive, union_all
 from pointscope.plans.lineage import materialize
 
@@ -31,12 +31,12 @@ def _links_at_risk(points: DataFrame, d: float, m: int) -> DataFrame:
     counted = count_around_candidates(outlier_candidates(points, d, m), points, d)
     area = tile_key(f"floor(_ci / {width})", f"floor(_cj / {width})")
     at_risk = materialize(counted.selectExpr("point_id", "x", "y", "neighbors", f"{area} AS area"))
-    pairs = pairs_within(at_risk, at_risk.drop("neighbors"), d, sparse_probes=True)
+    pairs = pairs_around(at_risk, at_risk.drop("neighbors"), d)
     return pairs.select("area", "point_id", "neighbors", "other_area", "other_point_id")
 
 
 def peel_outliers(points: DataFrame, d: float, m: int) -> DataFrame:
-    """The removed points: ``point_id``, ``peel_round`` from 1, and the ``neighbors`` left by then."""
+    """The removed points: ``point_id``, ``peel_round`` from 1, and the ``neighbors`` left then."""
     check_radius("d", d, minimum=MIN_RADIUS)
     check_count("m", m)
 

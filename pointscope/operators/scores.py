@@ -23,7 +23,7 @@ def _kth_distance(points: DataFrame, k: int, name: str) -> DataFrame:
 
 
 def critical_radius(points: DataFrame, m: int) -> DataFrame:
-    """Add ``critical_radius``: the point is an outlier for every smaller ``d``, or always if null."""
+    """Add ``critical_radius``: the point is an outlier for any smaller ``d``, or always if null."""
     radii = _kth_distance(points, m, "critical_radius").drop("point_id")
     return salted_join(points, radii, ["x", "y"])
 
@@ -51,7 +51,8 @@ def local_outlier_factor(points: DataFrame, k: int) -> DataFrame:
     others = f"slice(filter(nearest, hit -> hit.point_id != point_id), 1, {k})"
     found = found.selectExpr("point_id", f"{others} AS nearest")
     found = materialize(derive(found, k_dist=f"get(nearest, {k - 1}).dist"))
-    edges = found.selectExpr("point_id", "k_dist", "inline_outer(nearest) AS (dist, other_point_id)")
+    each_neighbor = "inline_outer(nearest) AS (dist, other_point_id)"
+    edges = found.selectExpr("point_id", "k_dist", each_neighbor)
 
     def over_neighbors(values: DataFrame, **columns: str) -> DataFrame:
         joined = edges.join(as_other(values), "other_point_id", "left")

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -25,7 +26,14 @@ from pointscope.arguments import Setting, check_count, is_column
 from pointscope.kernels.batches import regroup
 from pointscope.kernels.traversal import challenge, scout, traverse, weigh
 from pointscope.operators.centers import nearest_center
-from pointscope.plans.frames import aggregate, derive, explode_values, extend_schema
+from pointscope.plans.frames import (
+    aggregate,
+    cogroup,
+    derive,
+    explode_values,
+    extend_schema,
+    quoted,
+)
 from pointscope.plans.lineage import materialize
 from pointscope.plans.sizing import is_small, shuffle_partitions, use_all_cores
 from pointscope.plans.skew import salted_join, top_per_group
@@ -38,6 +46,7 @@ SLICE_POINTS = 500_000
 SCOUT_GRID = 256
 SCOUTS_PER_CELL = 2
 NOMINEES_PER_STEP = 128
+FULL_QUOTA_SLICES = 64
 
 CENTER_FIELDS = "center_rank INT, dist DOUBLE, radius DOUBLE, weight BIGINT"
 NOMINEE_FIELDS = "_slot INT, _merit DOUBLE"
@@ -49,6 +58,11 @@ def _shortlist(nominees: DataFrame, by: Sequence[str], per_slot: int) -> DataFra
     return derive(best, _wins="_place = 1").drop("_slot", "_merit", "_place")
 
 
+def _quota(n_slices: int) -> int:
+    """Nominees per slice and step. The more slices there are, the fewer each has to name."""
+    return min(NOMINEES_PER_STEP, math.ceil(FULL_QUOTA_SLICES * NOMINEES_PER_STEP / n_slices))
+
+
 def _poll(points: DataFrame, nominate: Callable[[pa.Table], pa.Table], per_slot: int) -> pa.Table:
     """One pass over the points where they lie, returning the shortlist."""
 
@@ -62,13 +76,13 @@ def _poll(points: DataFrame, nominate: Callable[[pa.Table], pa.Table], per_slot:
 
 def _traverse_table(points: DataFrame, k: float, shrink: float = math.inf) -> DataFrame:
     points = use_all_cores(points, reused=True)
-    scouts = _poll(points, lambda p: scout(p, SCOUT_GRID, SCOUTS_PER_CELL), SCOUTS_PER_CELL)
+    quota = _quota(points.rdd.getNumPartitions() or 1)
+    scouts = _poll(points, lambda piece: scout(piece, SCOUT_GRID, SCOUTS_PER_CELL), SCOUTS_PER_CELL)
     pool = scouts.drop_columns("_wins")
     while True:
         proposal = traverse(pool, k, shrink)
-        nominees = _poll(
-            points, lambda p: challenge(p, proposal, NOMINEES_PER_STEP), NOMINEES_PER_STEP
-        )
+        contest = partial(challenge, proposal=proposal, per_slot=quota)
+        nominees = _poll(points, contest, NOMINEES_PER_STEP)
         fresh = nominees.filter(pc.invert(pc.is_in(nominees["point_id"], pool["point_id"])))
         if not pc.any(fresh["_wins"]).as_py():
             return as_centers(points, proposal)
@@ -122,40 +136,49 @@ def _traverse_small_groups(points: DataFrame, k: Setting, by: Sequence[str]) ->
     )
 
 
+def _settle_groups(sliced: DataFrame, k: Setting, by: list[str]) -> DataFrame:
+    """Propose and challenge for all groups at once. A group drops out as soon as it is exact."""
+    keys, columns = [*by, "_slice"], sliced.drop("_slice").columns
+
+    def meet_proposals(
+        pieces: DataFrame, pool: DataFrame, kernel: Callable, fields: str
+    ) -> DataFrame:
+        proposals = _traverse_small_groups(pool, k, by)
+        every_slice = "explode(sequence(0, _slices - 1)) AS _slice"
+        copies = proposals.selectExpr(*columns, every_slice, f"* EXCEPT ({quoted(columns)})")
+        return cogroup(pieces, copies, keys).applyInArrow(kernel, extend_schema(sliced, fields))
+
+    def contest(piece: pa.Table, proposal: pa.Table) -> pa.Table:
+        return challenge(piece, proposal, _quota(proposal["_slices"][0].as_py()))
+
+    scouts = sliced.groupBy(*keys).applyInArrow(
+        lambda piece: scout(piece, SCOUT_GRID // 2, SCOUTS_PER_CELL),
+        extend_schema(sliced, NOMINEE_FIELDS),
+    )
+    pool = materialize(_shortlist(scouts, by, SCOUTS_PER_CELL).select(columns))
+    contested = sliced, pool
+    while True:
+        nominees = meet_proposals(*contested, contest, NOMINEE_FIELDS)
+        shortlist = _shortlist(nominees, by, NOMINEES_PER_STEP)
+        fresh = materialize(shortlist.join(pool, [*by, "point_id"], "anti"))
+        upset = materialize(fresh.where("_wins").select(by).distinct())
+        if upset.isEmpty():
+            break
+        pool = pool.union(fresh.select(columns))
+        contested = [rows.join(upset, by, "semi").select(rows.columns) for rows in (sliced, pool)]
+    shares = meet_proposals(sliced, pool, weigh, CENTER_FIELDS)
+    center = {name: f"first({name})" for name in ("point_id", "x", "y", "dist", "radius")}
+    return materialize(aggregate(shares, [*by, "center_rank"], **center, weight="sum(weight)"))
+
+
 def _traverse_large_groups(points: DataFrame, k: Setting, by: Sequence[str]) -> DataFrame:
-    """Propose and challenge for all groups at once; ``_slices`` says how to cut each group."""
+    """Cut each group into as many slices as its column ``_slices`` says, and settle them."""
     by, keys = [*by, "_slices"], [*by, "_slices", "_slice"]
     sliced = derive(points, _slice="pmod(xxhash64(point_id), _slices)")
     # Cached in this layout, the points take part in every pass without being shuffled again.
     sliced = sliced.repartition(shuffle_partitions(points), *keys).sortWithinPartitions(*keys)
-    slices = sliced.persist(StorageLevel.MEMORY_AND_DISK).groupBy(*keys)
-
-    def meet_proposals(pool: DataFrame, kernel: Callable, fields: str) -> DataFrame:
-        proposals = _traverse_small_groups(pool, k, by)
-        copies = derive(proposals, _slice="explode(sequence(0, _slices - 1))")
-        copies = copies.select(*sliced.columns, "center_rank", "dist", "radius", "weight")
-        met = slices.cogroup(copies.groupBy(*keys))
-        return met.applyInArrow(kernel, extend_schema(sliced, fields)).drop("_slice")
-
     try:
-        scouts = slices.applyInArrow(
-            lambda piece: scout(piece, SCOUT_GRID, SCOUTS_PER_CELL),
-            extend_schema(sliced, NOMINEE_FIELDS),
-        )
-        pool = materialize(_shortlist(scouts, by, SCOUTS_PER_CELL).select(points.columns))
-        while True:
-            nominees = meet_proposals(
-                pool, lambda piece, c: challenge(piece, c, NOMINEES_PER_STEP), NOMINEE_FIELDS
-            )
-            fresh = _shortlist(nominees, by, NOMINEES_PER_STEP).join(pool, [*by, "point_id"], "anti")
-            fresh = materialize(fresh)
-            if fresh.where("_wins").isEmpty():
-                break
-            pool = pool.unionByName(fresh.drop("_wins"))
-        shares = meet_proposals(pool, lambda piece, centers: weigh(centers, piece), CENTER_FIELDS)
-        center = [name for name in shares.columns if name not in (*by, "center_rank", "weight")]
-        totals = {name: f"first(`{name}`)" for name in center} | {"weight": "sum(weight)"}
-        return materialize(aggregate(shares, [*by, "center_rank"], **totals).drop("_slices"))
+        return _settle_groups(sliced.persist(StorageLevel.MEMORY_AND_DISK), k, by).drop("_slices")
     finally:
         sliced.unpersist()
 

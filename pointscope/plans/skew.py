@@ -1,4 +1,8 @@
-"""Joins and rankings that stay parallel when one key holds a large share of the rows."""
+"""Joins and rankings that stay parallel when one key holds a large share of the rows.
+
+Adaptive execution's own skew handling is not relied on: it does not apply when a join reuses the
+partitioning of an aggregation, which most joins here do, nor to cogroups.
+"""
 
 from __future__ import annotations
 
@@ -22,48 +26,61 @@ SLICE_ROWS = 25_000
 MAX_HOT_KEYS = 100_000
 
 
-def _sampled_load(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    sample = rows.sample(LOAD_SAMPLE, seed=0)
-    return aggregate(sample, keys, _rows=f"count(*) / {operand(LOAD_SAMPLE)}")
+def load_sample(rows: DataFrame) -> DataFrame:
+    """The rows from which the load of each key is estimated."""
+    return rows.sample(LOAD_SAMPLE, seed=0)
+
+
+def scaled_up(count: str) -> str:
+    """SQL: the estimate for the whole table, from a count over ``load_sample``."""
+    return f"{count} / {operand(LOAD_SAMPLE)}"
+
+
+def _estimate_load(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return aggregate(load_sample(rows), keys, _rows=scaled_up("count(*)"))
 
 
 def spread_hot_keys(
     rows: DataFrame,
     other: DataFrame,
     keys: Sequence[str],
-    slice_rows: int | None = None,
+    group_rows: int | None = None,
     load: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame, list[str]]:
     """Salt the keys that are hot in ``rows``, and repeat their ``other`` rows for every salt.
 
     Returns both frames and the keys to match them on, unchanged if no key is hot. Each row of
-    ``rows`` still meets each of its partners exactly once. A caller that has already estimated the
-    ``_rows`` of the heavy keys passes them as ``load``.
+    ``rows`` still meets each of its partners exactly once.
+
+    For a join, a key needs no more salts than reach every partition. Where each group is held in
+    memory, ``group_rows`` asks for as many as keep it at that size. A caller that has already
+    estimated the ``_rows`` of the heavy keys passes them as ``load``.
     """
     if load is None:
         if is_small(rows):
             return rows, other, list(keys)
-        load = _sampled_load(rows, keys)
-    slices = derive(load, _n_salts=f"bigint(ceil(_rows / {slice_rows or SLICE_ROWS}))")
+        load = _estimate_load(rows, keys)
     on = [key for key in keys if key in load.columns]
-    slices = slices.where("_n_salts > 2").select(*on, "_n_salts")
-    hot = slices.orderBy(F.desc("_n_salts")).limit(MAX_HOT_KEYS).toArrow()
-    if not hot.num_rows:
+    needed = derive(load, _n_salts=f"bigint(ceil(_rows / {group_rows or SLICE_ROWS}))")
+    needed = needed.where("_n_salts > 2").select(*on, "_n_salts")
+    listed = needed.orderBy(F.desc("_n_salts")).limit(MAX_HOT_KEYS).toArrow()
+    if not listed.num_rows:
         return rows, other, list(keys)
 
-    hot = F.broadcast(rows.sparkSession.createDataFrame(hot, slices.schema))
-    fan_out = f"least(coalesce(_n_salts, 1), {4 * shuffle_partitions(rows)})"
+    hot = F.broadcast(rows.sparkSession.createDataFrame(listed, needed.schema))
+    n_salts = "coalesce(_n_salts, 1)"
+    if not group_rows:
+        n_salts = f"least({n_salts}, {4 * shuffle_partitions(rows)})"
     salt = f"_salt{len(keys)}"
 
     def salted(side: DataFrame, value: str) -> DataFrame:
-        side = derive(side.join(hot, on, "left"), **{salt: value})
-        return side.drop("_n_salts")
+        return derive(side.join(hot, on, "left"), **{salt: value}).drop("_n_salts")
 
     # The partition id parts identical rows, and a retried task draws the same salts again.
     mixed = f"xxhash64(spark_partition_id(), {quoted(rows.columns)})"
     return (
-        salted(rows, f"pmod({mixed}, {fan_out})"),
-        salted(other, f"explode(sequence(0, {fan_out} - 1))"),
+        salted(rows, f"pmod({mixed}, {n_salts})"),
+        salted(other, f"explode(sequence(0, {n_salts} - 1))"),
         [*keys, salt],
     )
 
@@ -77,14 +94,14 @@ def salted_join(
 ) -> DataFrame:
     """Join ``rows``, whose keys may be hot, to a table with few rows per key.
 
-    ``how`` is inner or any left join. The columns of ``rows`` come first, in their order. If ``rows``
-    is costly to compute, ``like`` may name a cheap table with about the same hot keys.
+    ``how`` is inner or any left join. The columns of ``rows`` come first, in their order. If
+    ``rows`` is costly to compute, ``like`` may name a cheap table with about the same hot keys.
     """
-    left, right, salted_keys = rows, lookup, list(keys)
+    left, right, on = rows, lookup, list(keys)
     like = rows if like is None else like
     if not is_small(like):
-        left, right, salted_keys = spread_hot_keys(rows, lookup, keys, load=_sampled_load(like, keys))
-    joined = left.join(right, salted_keys, how)
+        left, right, on = spread_hot_keys(rows, lookup, keys, load=_estimate_load(like, keys))
+    joined = left.join(right, on, how)
     return joined.select(*rows.columns, *(c for c in joined.columns if c not in left.columns))
 
 
@@ -99,12 +116,11 @@ def top_per_group(
 
     def trim(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
         place = f"row_number() OVER (PARTITION BY {quoted(keys)} ORDER BY {order})"
-        ranked = derive(frame, **{rank: place})
-        return ranked.where(f"`{rank}` <= {operand(limit)}")
+        return derive(frame, **{rank: place}).where(f"`{rank}` <= {operand(limit)}")
 
     threshold = int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
     if is_column(limit) or limit > threshold:
-        rows = trim(derive(rows, _slice="spark_partition_id()"), [*by, "_slice"]).drop("_slice")
+        rows = trim(derive(rows, _split="spark_partition_id()"), [*by, "_split"]).drop("_split")
     return trim(rows, by)
 
 

@@ -78,7 +78,8 @@ _AVERAGING_STEPS_SQL = "".join(
     for n in range(AVERAGING_STEPS)
 )
 KMEANS_REFINEMENT_SQL = f"""
-WITH step0 AS {sql.centers("regional")} {_AVERAGING_STEPS_SQL}, final AS (FROM step{AVERAGING_STEPS})
+WITH step0 AS {sql.centers("regional")} {_AVERAGING_STEPS_SQL},
+     final AS (FROM step{AVERAGING_STEPS})
 SELECT center_rank, c.x, c.y, count(dist) AS n_points, coalesce(sum(dist * dist), 0) AS sum_squares
 FROM final c LEFT JOIN {sql.assigned(sql.POINTS, "final")} p USING (center_rank) GROUP BY ALL"""
 

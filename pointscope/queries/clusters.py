@@ -11,7 +11,7 @@ from pointscope.sources.tables import load_points
 
 
 def density_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The inliers grouped into clusters of any shape, and the outliers split into border and noise."""
+    """The inliers in clusters of any shape, and the outliers split into border and noise."""
     return clusters.density_clusters(load_points(spark, data_dir), D, M)
 
 

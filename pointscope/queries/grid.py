@@ -102,7 +102,8 @@ WHERE a.n3 > {M} GROUP BY ALL HAVING min(a.place) = min(b.place)"""
 
 def weekly_density_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Places that turned from sparse to dense, or the reverse, between the two weeks."""
-    return density.density_shift(load_points(spark, data_dir, "observed_at"), SLICE_D, M, SECOND_WEEK)
+    points = load_points(spark, data_dir, "observed_at")
+    return density.density_shift(points, SLICE_D, M, SECOND_WEEK)
 
 
 WEEKLY_DENSITY_SHIFT_SQL = f"""

@@ -33,7 +33,7 @@ def _requests_and_lines(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
 
 def _runs_sql(job: str, accepted: str) -> str:
     counts = ", ".join(
-        f"if(regexp_full_match(arg_{name}, '[0-9]{{1,9}}'), try_cast(arg_{name} AS INT), NULL) AS {name}"
+        f"try_cast(regexp_extract(arg_{name}, '^[0-9]{{1,9}}$') AS INT) AS {name}"
         for name in "mkl"
     )
     return f"""(
@@ -85,23 +85,26 @@ LEFT JOIN {sql.grid_counts("scaled", "radius", "m", ["run_id", "m"])} USING (run
 
 def clean_point_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row's verdict, after publishing a cleaned copy of the points."""
-    return publish.export_clean_points(read_table(spark, data_dir, "points"), D, M, scratch_store(spark))
+    rows = read_table(spark, data_dir, "points")
+    return publish.export_clean_points(rows, D, M, scratch_store(spark))
 
 
 CLEAN_POINT_EXPORT_SQL = f"""
 SELECT point_id,
-       CASE WHEN neighbors > {M} THEN 'kept' WHEN neighbors > 0 THEN 'outlier' ELSE 'invalid' END AS verdict
+       if(neighbors IS NULL, 'invalid', if(neighbors <= {M}, 'outlier', 'kept')) AS verdict
 FROM points LEFT JOIN {sql.with_neighbors(sql.POINTS, D)} USING (point_id)"""
 
 
 def kcenter_cluster_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size and spread of each k-center cluster, after storing every point's membership."""
-    return publish.publish_clusters(load_points(spark, data_dir), AUTO_K, PARTS, scratch_store(spark))
+    points = load_points(spark, data_dir)
+    return publish.publish_clusters(points, AUTO_K, PARTS, scratch_store(spark))
 
 
 KCENTER_CLUSTER_SUMMARY_SQL = f"""
 WITH chosen AS {sql.two_round_centers(AUTO_K, PARTS)}
-SELECT center_rank, c.point_id, count(*) AS n_points, max(p.dist) AS radius, avg(p.dist) AS mean_dist
+SELECT center_rank, c.point_id, count(*) AS n_points, max(p.dist) AS radius,
+       avg(p.dist) AS mean_dist
 FROM chosen c JOIN {sql.assigned(sql.POINTS, "chosen")} p USING (center_rank) GROUP BY ALL"""
 
 

@@ -40,7 +40,8 @@ KCENTER_TARGET_RADIUS_SQL = f"""
 WITH widest AS (SELECT radius AS r1 FROM {sql.traversal(sql.POINTS, "step <= 1")}),
      scaled AS (FROM {sql.POINTS}, widest)
 SELECT divisor, r1 / divisor AS target, min(center_rank) AS n_centers, max(radius) AS radius
-FROM {sql.traversal("scaled", f"c.gap > r1 / {max(DIVISORS)}", ["r1"])}, unnest({DIVISORS}) u(divisor)
+FROM {sql.traversal("scaled", f"c.gap > r1 / {max(DIVISORS)}", ["r1"])},
+     unnest({DIVISORS}) u(divisor)
 WHERE radius <= r1 / divisor GROUP BY ALL"""
 
 
@@ -52,7 +53,8 @@ def kcenter_coreset(spark: SparkSession, data_dir: str) -> DataFrame:
 KCENTER_CORESET_SQL = f"""
 WITH split AS ({PARTITION_POINTS_SQL}), chosen AS {sql.traversal("split", f"step <= {K}", ["part"])}
 SELECT part, center_rank, c.point_id, c.x, c.y, count(*) AS weight
-FROM chosen c JOIN {sql.assigned("split", "chosen", ["part"])} USING (part, center_rank) GROUP BY ALL"""
+FROM chosen c JOIN {sql.assigned("split", "chosen", ["part"])} USING (part, center_rank)
+GROUP BY ALL"""
 
 
 def kcenter_centers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +84,8 @@ def kcenter_split_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 KCENTER_SPLIT_COMPARISON_SQL = f"""
 WITH splits AS (SELECT unnest({GROUP_COUNTS}) AS n_groups),
-     split AS (SELECT *, (point_id % n_groups + n_groups) % n_groups AS part FROM {sql.POINTS}, splits),
+     split AS (SELECT *, (point_id % n_groups + n_groups) % n_groups AS part
+               FROM {sql.POINTS}, splits),
      coreset AS {sql.traversal("split", f"step <= {K}", ["n_groups", "part"])},
      chosen AS {sql.traversal("coreset", f"step <= {K}", ["n_groups"])}
 SELECT n_groups, (SELECT count(*) FROM coreset c WHERE c.n_groups = s.n_groups) AS coreset_size,

@@ -88,7 +88,8 @@ WITH reaches AS (
     SELECT probe_id, a.x, a.y, list_max(min({sql.dist()}, {NEIGHBORS})) AS reach
     FROM {sql.PROBES} a, {sql.POINTS} b GROUP BY ALL)
 SELECT probe_id,
-       row_number() OVER (PARTITION BY probe_id ORDER BY {sql.dist()}, point_id)::INT AS neighbor_rank,
+       row_number() OVER (PARTITION BY probe_id ORDER BY {sql.dist()}, point_id)::INT
+           AS neighbor_rank,
        point_id, {sql.dist()} AS dist
 FROM reaches a JOIN {sql.POINTS} b ON {sql.near("a.reach")}
 QUALIFY neighbor_rank <= {NEIGHBORS}"""
@@ -109,7 +110,8 @@ FROM (SELECT point_id, min({{dist: {sql.dist()}, id: site_id}}) AS best
 
 def site_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many points each site covers, and how many of them no other site does."""
-    return coverage.site_coverage(read_valid(spark, data_dir, "sites"), load_points(spark, data_dir))
+    points, sites = load_points(spark, data_dir), read_valid(spark, data_dir, "sites")
+    return coverage.site_coverage(sites, points)
 
 
 SITE_COVERAGE_SQL = f"""

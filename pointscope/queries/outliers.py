@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pointscope.functions.geometry import COORDINATE_LIMIT, MIN_RADIUS, operand
-from pointscope.operators import calibration, density, neighbors, outliers
+from pointscope.operators import calibration, density, neighbors, outliers, pairs
 from pointscope.plans.frames import add_up_counts
 from pointscope.plans.lineage import materialize
 from pointscope.plans.skew import salted_join
@@ -24,7 +24,7 @@ TUNING_RADII, TUNING_LIMITS = [5, 10, 20, 40], [2, 5, 10]
 def radius_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """All ordered pairs of probes that are neighbors."""
     probes = read_valid(spark, data_dir, "probe_points").withColumnRenamed("probe_id", "point_id")
-    return neighbors.radius_join(probes, D).withColumnRenamed("point_id", "probe_id")
+    return pairs.radius_join(probes, D).withColumnRenamed("point_id", "probe_id")
 
 
 RADIUS_JOIN_SQL = f"""
@@ -34,7 +34,7 @@ FROM {sql.PROBES} a JOIN {sql.PROBES} b ON {sql.near(D)}"""
 
 def neighbor_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact local density at every point."""
-    return neighbors.neighbor_counts(load_points(spark, data_dir), CLOSE_D).drop("x", "y")
+    return neighbors.neighbor_counts(load_points(spark, data_dir), CLOSE_D)
 
 
 NEIGHBOR_COUNTS_SQL = f"SELECT point_id, neighbors FROM {sql.with_neighbors(sql.POINTS, CLOSE_D)}"
@@ -105,7 +105,8 @@ def top_outliers_by_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 TOP_OUTLIERS_BY_DATASET_SQL = f"""
 SELECT dataset_id,
-       row_number() OVER (PARTITION BY dataset_id ORDER BY neighbors, point_id)::INT AS outlier_rank,
+       row_number() OVER (PARTITION BY dataset_id ORDER BY neighbors, point_id)::INT
+           AS outlier_rank,
        point_id, x, y, neighbors
 FROM {sql.with_neighbors(sql.POINTS, D, ["dataset_id"])}
 WHERE dataset_id IS NOT NULL AND neighbors <= {M}
@@ -138,11 +139,11 @@ def scaled_event_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 SCALED_EVENT_OUTLIERS_SQL = f"""
 WITH scaled AS (
     SELECT event_id, event_type,
-           coalesce((t - min(t) OVER kind) / nullif(max(t) OVER kind - min(t) OVER kind, 0), 0) AS x,
-           coalesce((v - min(v) OVER kind) / nullif(max(v) OVER kind - min(v) OVER kind, 0), 0) AS y
+           coalesce((t - min(t) OVER w) / nullif(max(t) OVER w - min(t) OVER w, 0), 0) AS x,
+           coalesce((v - min(v) OVER w) / nullif(max(v) OVER w - min(v) OVER w, 0), 0) AS y
     FROM (SELECT *, epoch_us(ts) AS t, value AS v FROM events)
     WHERE t IS NOT NULL AND abs(v) <= 1e9
-    WINDOW kind AS (PARTITION BY event_type))
+    WINDOW w AS (PARTITION BY event_type))
 SELECT * FROM {sql.with_neighbors("scaled", SCALED_D, ["event_type"])} WHERE neighbors <= {M}"""
 
 

@@ -29,7 +29,8 @@ def events_as_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 EVENTS_AS_POINTS_SQL = """
-SELECT event_id, (epoch_us(ts) - epoch_us(TIMESTAMP '2024-01-01'))::DOUBLE / 3600000000 AS x, value AS y
+SELECT event_id, (epoch_us(ts) - epoch_us(TIMESTAMP '2024-01-01'))::DOUBLE / 3600000000 AS x,
+       value AS y
 FROM events WHERE ts IS NOT NULL AND abs(value) <= 1e9"""
 
 

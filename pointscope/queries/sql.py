@@ -13,7 +13,8 @@ VALID = "abs(x) <= 1e9 AND abs(y) <= 1e9"
 POINTS = f"(SELECT * EXCLUDE (note) FROM points WHERE {VALID})"
 PROBES = f"(SELECT * FROM probe_points WHERE {VALID})"
 READINGS = f"(SELECT DISTINCT * FROM point_feed WHERE {VALID})"
-POSITIONS = f"(SELECT min(point_id) AS point_id, x, y, count(*) AS copies FROM {POINTS} GROUP BY x, y)"
+POSITIONS = f"""(
+    SELECT min(point_id) AS point_id, x, y, count(*) AS copies FROM {POINTS} GROUP BY x, y)"""
 
 NUMBER = r"[ \t]*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[ \t]*"
 
@@ -68,7 +69,8 @@ def with_neighbors(source: str, d: float | str, by: Sequence[str] = ()) -> str:
 def with_cells(source: str, d: float | str) -> str:
     """The rows with their cell ``i, j``."""
     side = f"({d}::DOUBLE / (2 * sqrt(2)))"
-    return f"(SELECT *, floor(x / {side})::BIGINT AS i, floor(y / {side})::BIGINT AS j FROM {source})"
+    return f"""(
+    SELECT *, floor(x / {side})::BIGINT AS i, floor(y / {side})::BIGINT AS j FROM {source})"""
 
 
 def cells(source: str, d: float | str, by: Sequence[str] = ()) -> str:
@@ -88,7 +90,7 @@ def classified(source: str, d: float | str, m: int | str, by: Sequence[str] = ()
     """The non-empty cells with ``size, n3, n7, status``."""
     return f"""(
     WITH grid AS {cells(source, d, by)}
-    SELECT *, CASE WHEN n7 <= {m} THEN 'sure' WHEN n3 <= {m} THEN 'uncertain' ELSE 'inlier' END AS status
+    SELECT *, if(n7 <= {m}, 'sure', if(n3 <= {m}, 'uncertain', 'inlier')) AS status
     FROM (SELECT {_keys(by, "a.")}a.i, a.j, a.size,
                  (sum(b.size) FILTER (ring <= 1))::BIGINT AS n3, sum(b.size)::BIGINT AS n7
           FROM {around("grid", 3)} a JOIN grid b ON {_same(by)}b.i = ni AND b.j = nj

@@ -26,7 +26,8 @@ def scaled_event_points(events: DataFrame) -> DataFrame:
     ``type_key`` names the type and is never null, so that untyped events form a group too.
     """
     usable = events.where(f"ts IS NOT NULL AND {is_valid_position('0D', 'value')}")
-    raw = derive(usable, type_key="coalesce('=' || event_type, '')", x=MICROS_SINCE_ORIGIN, y="value")
+    type_key = "coalesce('=' || event_type, '')"
+    raw = derive(usable, type_key=type_key, x=MICROS_SINCE_ORIGIN, y="value")
     ranges = aggregate(
         raw, ["type_key"], x0="min(x)", y0="min(y)", dx="max(x) - min(x)", dy="max(y) - min(y)"
     )

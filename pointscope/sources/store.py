@@ -23,6 +23,9 @@ from pointscope.sources.files import Folder, escape_glob
 # A keyed table is rewritten as a whole once readers would have to merge this many commits.
 COMPACT_AFTER = 32
 
+# Markers are kept in numbered subfolders, so that an endless job only ever lists the latest.
+COMMITS_PER_PAGE = 20
+
 
 @dataclass(frozen=True)
 class Table:
@@ -38,7 +41,11 @@ class Table:
 
 
 class _Marker(NamedTuple):
-    """The file ``<number>.<kind>.<subject>``: 'begun' or 'done' a label, 'all' or 'more' of a table."""
+    """A file ``<number>.<kind>.<subject>``.
+
+    The commit with the subject as its label is 'begun' or 'done', or it writes 'all' or 'more' of
+    the table that the subject names.
+    """
 
     number: int
     kind: str
@@ -52,6 +59,7 @@ class Store:
         self.spark = spark
         self.path = str(path).rstrip("/")
         self._log = Folder(spark, f"{self.path}/_commits")
+        self._pages: list[list[_Marker]] = []
 
     @contextmanager
     def commit(self, label: str = "update") -> Iterator[Commit]:
@@ -79,15 +87,21 @@ class Store:
     def superseded(self, table: Table) -> list[str]:
         """The table's folders that new readers no longer need."""
         live = self._live_commits(table)
-        written = (m.number for m in self._markers() if _is_write(m, table))
-        return [self._folder(table.name, n) for n in written if live and n < live[-1] and n not in live]
+        written = {marker.number for marker in self._markers() if _is_write(marker, table)}
+        stale = (number for number in sorted(written - set(live)) if number < max(live, default=0))
+        return [self._folder(table.name, number) for number in stale]
 
     def _markers(self) -> list[_Marker]:
-        names = (name.split(".", 2) for name in self._log.glob("[0-9]*"))
-        return [_Marker(int(number), kind, subject) for number, kind, subject in names]
+        """All markers in commit order. A page that has a successor is final, and is read once."""
+        pages = self._pages[:-1]
+        while names := self._log.glob(f"{len(pages)}/[0-9]*"):
+            parts = (name.split("/")[1].split(".", 2) for name in names)
+            pages.append([_Marker(int(number), kind, subject) for number, kind, subject in parts])
+        self._pages = pages
+        return [marker for page in pages for marker in page]
 
     def _mark(self, number: int, kind: str, subject: str) -> None:
-        self._log.touch(f"{number:010d}.{kind}.{subject}")
+        self._log.touch(f"{number // COMMITS_PER_PAGE}/{number:010d}.{kind}.{subject}")
 
     def _folder(self, name: str, number: int) -> str:
         return f"{self.path}/{name}/store_commit={number}"

@@ -55,7 +55,7 @@ def write_points(points: DataFrame, path: str) -> None:
 
 
 def validate_files(lines: DataFrame) -> DataFrame:
-    """Per file of a table ``input_name, file_name, line_no, line``: its problems and its verdict."""
+    """Per file of a table ``input_name, file_name, line_no, line``: its problems and verdict."""
     return aggregate(
         parse_lines(lines),
         ["input_name", "file_name"],

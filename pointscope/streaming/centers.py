@@ -34,7 +34,7 @@ SKETCH_CELL_SHARE = 1 / 16
 def start_center_load(
     feed: DataFrame, centers: DataFrame, store: Store, every: str | None = None
 ) -> StreamingQuery:
-    """Keep ``CENTER_LOAD``: per UTC hour and center, its readings and the farthest one's distance."""
+    """Keep ``CENTER_LOAD``: per UTC hour and center, the number of readings and their radius."""
 
     def apply(readings: DataFrame, commit: Commit) -> None:
         assigned = nearest_center(readings, centers)
@@ -62,7 +62,9 @@ def _thin(points: DataFrame, spacing: float | None) -> DataFrame:
     return aggregate(cells, ["_i", "_j"], **lowest).drop("_i", "_j")
 
 
-def start_kcenter(feed: DataFrame, k: int, store: Store, every: str | None = None) -> StreamingQuery:
+def start_kcenter(
+    feed: DataFrame, k: int, store: Store, every: str | None = None
+) -> StreamingQuery:
     """Keep ``k`` readings in ``LIVE_CENTERS`` whose radius is within 2.5x of the best.
 
     No reading is farther from them than 1.25 times their *spacing*, the smallest distance between
@@ -76,6 +78,8 @@ def start_kcenter(feed: DataFrame, k: int, store: Store, every: str | None = Non
         centers = farthest_first(known, k)
         last = centers.where(f"center_rank = {k}").first()
         commit.replace(SKETCH, _thin(known, last.dist if last else None))
-        commit.replace(LIVE_CENTERS, centers.selectExpr("center_rank", "point_id AS reading_id", "x", "y"))
+        published = centers.selectExpr("center_rank", "point_id AS reading_id", "x", "y")
+        commit.replace(LIVE_CENTERS, published)
 
-    return start_job(valid_points(feed).selectExpr("reading_id AS point_id", "x", "y"), store, apply, every)
+    points = valid_points(feed).selectExpr("reading_id AS point_id", "x", "y")
+    return start_job(points, store, apply, every)

@@ -35,7 +35,8 @@ _TOTALS = {
 def _store_lines(lines: DataFrame, commit: Commit) -> None:
     first_id = commit.read(TOTALS).selectExpr("coalesce(max(last_id) + 1, 0)").first()[0]
     good = lines.where("problem IS NULL").drop("line", "problem")
-    points = commit.add(POINTS, derive(good, point_id=f"{first_id} + monotonically_increasing_id()"))
+    numbered = derive(good, point_id=f"{first_id} + monotonically_increasing_id()")
+    points = commit.add(POINTS, numbered)
     bad = commit.add(QUARANTINE, lines.where("problem IS NOT NULL").drop("x", "y"))
     written = points.unionByName(bad, allowMissingColumns=True)
     partial = aggregate(written, TOTALS.keys, **{name: sql for name, (sql, _) in _TOTALS.items()})

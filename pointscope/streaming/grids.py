@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pointscope.arguments import check_radius
 from pointscope.functions.time import micros, micros_between
 from pointscope.operators import grid
+from pointscope.operators.pairs import in_vicinity
 from pointscope.plans.frames import add_up_counts, aggregate, derive
 from pointscope.plans.lineage import materialize
 from pointscope.plans.skew import salted_join
@@ -77,9 +78,8 @@ def start_window_counts(
 
     def apply(readings: DataFrame, commit: Commit) -> None:
         placed = grid.assign_cells(readings.withColumn("window_start", window["start"]), d)
-        partial = aggregate(
-            placed, WINDOW_CELLS.keys, size=f"count_if(NOT {is_late})", n_late=f"count_if({is_late})"
-        )
+        sizes = {"size": f"count_if(NOT {is_late})", "n_late": f"count_if({is_late})"}
+        partial = aggregate(placed, WINDOW_CELLS.keys, **sizes)
         accumulate(commit, WINDOW_CELLS, partial, size="sum", n_late="sum")
         cells = commit.read(WINDOW_CELLS).join(placed.select(by).distinct(), by, "semi")
         classified = derive(grid.cell_neighborhoods(cells.drop("n_late"), by), status=status)
@@ -99,11 +99,12 @@ def start_novelty_alerts(
     A reading counts itself, but no other reading. The points' grid is built once, at the start.
     """
     status = grid.cell_status(m)
-    stored = materialize(grid.cell_counts(points, d))
+    stored = derive(materialize(grid.cell_counts(points, d)), x="i", y="j")
 
     def apply(readings: DataFrame, commit: Commit) -> None:
         visited = readings.select("i", "j").distinct()
-        blocks = grid.cell_neighborhoods(stored, centers=visited)
+        nearby = in_vicinity(stored, derive(visited, x="i", y="j"), 3).drop("x", "y")
+        blocks = grid.cell_neighborhoods(nearby, centers=visited)
         totals = salted_join(readings, blocks, ["i", "j"], "left").selectExpr(
             "reading_id", "coalesce(n3, 0) + 1 AS n3", "coalesce(n7, 0) + 1 AS n7"
         )

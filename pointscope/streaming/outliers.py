@@ -16,8 +16,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pointscope.arguments import check_count, check_radius
 from pointscope.functions.time import micros, micros_between, period_number
-from pointscope.operators.neighbors import in_vicinity, pairs_within
 from pointscope.operators.outliers import CLIQUE, assign_cliques
+from pointscope.operators.pairs import in_vicinity, pairs_around
 from pointscope.plans.frames import aggregate, derive
 from pointscope.plans.lineage import materialize
 from pointscope.plans.skew import top_per_group
@@ -45,7 +45,8 @@ def _suspects(newcomers: DataFrame, disturbed: DataFrame, columns: list[str]) ->
 
 
 def _record(commit: Commit, table: Table, judged: DataFrame, flagged: str) -> None:
-    commit.upsert(table, derive(judged, flagged=flagged).where("flagged OR _stored").drop("_stored"))
+    news = derive(judged, flagged=flagged).where("flagged OR _stored")
+    commit.upsert(table, news.drop("_stored"))
 
 
 def start_live_outliers(
@@ -59,12 +60,12 @@ def start_live_outliers(
         commit.add(ARRIVALS, readings)
         order = "arrived_at, reading_id"
         newcomers = top_per_group(assign_cliques(readings, d), CLIQUE, order, m, "_place")
-        met = pairs_within(store.read(ALERTS).where("flagged"), readings, d, sparse_probes=True)
+        met = pairs_around(store.read(ALERTS).where("flagged"), readings, d)
         disturbed = met.where("cleared_at IS NULL OR other_arrived_at < cleared_at")
         suspects = _suspects(newcomers, disturbed, readings.columns)
 
         history = in_vicinity(store.read(ARRIVALS), suspects, d).unionByName(readings)
-        pairs = pairs_within(suspects, history, d, sparse_probes=True)
+        pairs = pairs_around(suspects, history, d)
         earliest = top_per_group(pairs, ["reading_id"], "other_arrived_at", m + 1, "_place")
         clearing = f"max(other_arrived_at) FILTER (WHERE _place = {m + 1})"
         judged = aggregate(earliest, suspects.columns, cleared_at=clearing)
@@ -85,7 +86,7 @@ def read_alerts(store: Store) -> DataFrame:
 def start_sliding_outliers(
     feed: DataFrame, d: float, m: int, store: Store, look_back: timedelta, every: str | None = None
 ) -> StreamingQuery:
-    """Flag readings that are outliers among those of the ``look_back`` before; see ``read_flags``."""
+    """Flag readings that are outliers within the ``look_back`` before them; see ``read_flags``."""
     check_radius("d", d)
     check_count("m", m)
     age = micros_between("other_observed_at", "observed_at")
@@ -93,7 +94,7 @@ def start_sliding_outliers(
     def recent_pairs(probes: DataFrame, targets: DataFrame) -> DataFrame:
         both = derive(probes, _period="explode(array(period - 1, period))")
         targets = targets.selectExpr("x", "y", "observed_at", "period AS _period")
-        pairs = pairs_within(both, targets, d, ["_period"], sparse_probes=True)
+        pairs = pairs_around(both, targets, d, ["_period"])
         return pairs.where(f"{age} BETWEEN 0 AND {micros(look_back)}")
 
     def apply(readings: DataFrame, commit: Commit) -> None:
@@ -102,8 +103,8 @@ def start_sliding_outliers(
             return
         commit.add(OBSERVATIONS, readings)
         in_range = f"period BETWEEN {first - 1} AND {last + 1}"  # lets scans skip older files
-        cliques = assign_cliques(readings, d)
-        newcomers = top_per_group(cliques, ["period", *CLIQUE], "observed_at, reading_id", m, "_place")
+        cliques, order = assign_cliques(readings, d), "observed_at, reading_id"
+        newcomers = top_per_group(cliques, ["period", *CLIQUE], order, m, "_place")
         disturbed = recent_pairs(store.read(FLAGS).where(f"flagged AND {in_range}"), readings)
         suspects = _suspects(newcomers, disturbed, readings.columns)
 
@@ -113,7 +114,8 @@ def start_sliding_outliers(
         _record(commit, FLAGS, judged, f"neighbors <= {m}")
 
     timed = first_deliveries(feed.where("observed_at IS NOT NULL"), "observed_at")
-    return start_job(derive(timed, period=period_number("observed_at", look_back)), store, apply, every)
+    in_periods = derive(timed, period=period_number("observed_at", look_back))
+    return start_job(in_periods, store, apply, every)
 
 
 def read_flags(store: Store) -> DataFrame:

@@ -18,8 +18,14 @@ from pointscope.plans.lineage import materialize, scratch_scope
 from pointscope.sources.store import Commit, Store, Table
 from pointscope.sources.tables import SCHEMAS
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Unless the session says otherwise, state is kept on disk, and only its changes are uploaded.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def read_feed(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
@@ -33,7 +39,7 @@ def read_feed(spark: SparkSession, path: str, files_per_batch: int | None = None
 def first_deliveries(feed: DataFrame, *extra: str) -> DataFrame:
     """Each valid reading once, as ``reading_id, x, y`` and the ``extra`` columns.
 
-    A copy may come arbitrarily late, so there is no watermark, and the state holds one id per reading.
+    A copy may come arbitrarily late, so there is no watermark: the state has an id per reading.
     """
     return valid_points(feed).select("reading_id", "x", "y", *extra).dropDuplicates(["reading_id"])
 
@@ -59,14 +65,14 @@ def start_job(
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(apply_once)
     writer = writer.option("checkpointLocation", f"{store.path}/_stream")
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    if spark.conf.get(_STATE_STORE, None):
-        return writer.start()
-    # Unless the session chose otherwise, keep state on disk. The query copies this as it starts.
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
+    unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
     try:
-        return writer.start()
+        for name in unset:
+            spark.conf.set(name, STATE_SETTINGS[name])
+        return writer.start()  # the query takes its own copy of the settings
     finally:
-        spark.conf.unset(_STATE_STORE)
+        for name in unset:
+            spark.conf.unset(name)
 
 
 def accumulate(commit: Commit, table: Table, partial: DataFrame, /, **merges: str) -> None:

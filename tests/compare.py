@@ -46,7 +46,8 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table, tolerance: float = 0.
         got, wanted = actual[name], expected[name]
         if pa.types.is_floating(got.type):
             assert got.is_null().equals(wanted.is_null()), name
-            np.testing.assert_allclose(got.to_numpy(), wanted.to_numpy(), tolerance, tolerance, err_msg=name)
+            values = got.to_numpy(), wanted.to_numpy()
+            np.testing.assert_allclose(*values, rtol=tolerance, atol=tolerance, err_msg=name)
         else:
             assert got.equals(wanted), name
 

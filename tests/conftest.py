@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
-from pointscope.operators import neighbors
+from pointscope.operators import centers, neighbors
 from pointscope.plans import sizing, skew
 from pointscope.sources.store import Store
 from tests.samples import Bag, awkward_bag
@@ -60,12 +60,13 @@ def salting(monkeypatch):
     """Treat every input as large, and every key of more than 40 rows as hot."""
     monkeypatch.setattr(sizing, "SMALL_INPUT_BYTES", -1)
     monkeypatch.setattr(skew, "SLICE_ROWS", 20)
-    for module in (skew, neighbors):
-        monkeypatch.setattr(module, "LOAD_SAMPLE", 1.0)
+    monkeypatch.setattr(skew, "LOAD_SAMPLE", 1.0)
+    monkeypatch.setattr(centers, "GROUP_POINTS", 20)
 
 
 @pytest.fixture
 def crowding(salting, monkeypatch):
-    """Also treat tiles of more than 30 positions as crowded."""
-    monkeypatch.setattr(neighbors, "CROWDED_TILE", 30)
+    """Also treat tiles of more than 900 pairs as crowded."""
+    monkeypatch.setattr(neighbors, "CROWDED_PAIRS", 900)
+    monkeypatch.setattr(neighbors, "CROWDED_SIDE", 3)
     monkeypatch.setattr(neighbors, "BOX_POSITIONS", 24)

@@ -31,14 +31,15 @@ def test_nearest_center_prefers_the_lowest_rank(spark, points, bag, either_join,
 def test_without_centers_points_are_dropped_or_kept_unassigned(spark):
     point, none = Bag.of([(1, 2)]).frame(spark), Bag.of([]).centers(spark)
     assert centers.nearest_center(point, none).isEmpty()
-    assert rows_of(centers.nearest_center(point, none, keep_unassigned=True)) == [(1, 1, 2, None, None)]
+    kept = centers.nearest_center(point, none, keep_unassigned=True)
+    assert rows_of(kept) == [(1, 1, 2, None, None)]
 
 
 def test_center_sets_are_compared_by_their_worst_point(spark, either_join):
     points = Bag.of([(0, 0), (0, 200), (-200, -80), (-200, -80)]).frame(spark)
     sets = GIVEN.centers(spark).selectExpr("IF(center_rank = 1, 'one', 'One') AS center_set", "*")
-    worst = rows_of(centers.compare_center_sets(points, sets), "center_set", "n_centers", "point_id")
-    assert worst == [("One", 5, 2), ("one", 1, 3)]
+    worst = centers.compare_center_sets(points, sets)
+    assert rows_of(worst, "center_set", "n_centers", "point_id") == [("One", 5, 2), ("one", 1, 3)]
 
 
 def test_distance_quantiles_have_the_right_ranks(spark, points, bag):
@@ -83,7 +84,8 @@ def test_enclosing_circles_are_nearly_the_smallest(spark):
         [(1e9, -1e9)] * 3,
     ]
     given = Bag.of([cluster[0] for cluster in clusters]).centers(spark)
-    circles = rows_of(refinement.enclosing_circles(Bag.of(np.concatenate(clusters)).frame(spark), given))
+    points = Bag.of(np.concatenate(clusters)).frame(spark)
+    circles = rows_of(refinement.enclosing_circles(points, given))
     for cluster, circle in zip(map(Bag.of, clusters), circles, strict=True):
         _, n_points, old_radius, x, y, radius = circle
         assert (n_points, old_radius) == (len(cluster), cluster.distances[0].max())
@@ -106,4 +108,5 @@ def test_a_budget_is_spent_on_strays_instead_of_centers(spark):
 @pytest.mark.parametrize("n_points", [0, 2])
 def test_nothing_is_discarded_if_centers_suffice(spark, n_points):
     points = Bag.of([(0, 0), (5, 5)][:n_points]).frame(spark)
-    assert rows_of(refinement.kcenter_with_budget(points, 3, 10, 2), "role") == [("center",)] * n_points
+    roles = rows_of(refinement.kcenter_with_budget(points, 3, 10, 2), "role")
+    assert roles == [("center",)] * n_points

@@ -56,7 +56,7 @@ def test_peeling_unravels_a_line_across_areas(points, bag, monkeypatch):
 
 def test_hierarchy_finds_clusters_that_no_single_radius_separates(spark):
     random = np.random.default_rng(5)
-    # The two tight clusters are closer to each other than the loose one's points are among themselves.
+    # The two tight clusters are closer together than neighbors in the loose one are.
     groups = [
         random.uniform(0, 1, (200, 2)),
         random.uniform(0, 1, (200, 2)) + (4, 0),

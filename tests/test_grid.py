@@ -91,7 +91,8 @@ def test_approximate_counts_stay_between_the_exact_ones(points, bag, salting):
 
 def test_grid_sizes_are_estimated_closely(spark):
     cloud = Bag.of(np.random.default_rng(0).normal(0, 100, (40_000, 2)))
-    for d, n_points, n_cells in rows_of(density.approx_grid_sizes(cloud.frame(spark), [1, 30, 300])):
+    estimates = density.approx_grid_sizes(cloud.frame(spark), [1, 30, 300])
+    for d, n_points, n_cells in rows_of(estimates):
         exact = len(np.unique(brute_force.cells(cloud, d), axis=0))
         assert n_points == len(cloud) and abs(n_cells - exact) <= 0.03 * exact
     assert rows_of(density.approx_grid_sizes(Bag.of([]).frame(spark), [1])) == [(1, 0, 0)]

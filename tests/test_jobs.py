@@ -48,7 +48,8 @@ def test_auto_radius_report_on_text(spark, tmp_path):
     gaps = bag.distances_to(chosen)
     radius = gaps.min(1).max()
     assert [row[0] for row in rows] == list(range(1, 31)) and not gaps.min(0).any()
-    assert {row[3:] for row in rows} == {(len(bag), 1, radius, *brute_force.grid_counts(bag, radius, 10))}
+    counts = brute_force.grid_counts(bag, radius, 10)
+    assert {row[3:] for row in rows} == {(len(bag), 1, radius, *counts)}
     assert radius <= 3 * np.sort(chosen.distances)[:, 1].min()
     assert list(report.seconds) == ["load", "coreset", "centers", "radius", "grid outliers"]
 
@@ -105,7 +106,8 @@ def test_outlier_batch_isolates_failures_and_skips_finished_runs(spark, lines, s
         (5, "bad_input", None, None, None, None),
         (6, "ok", 1, 1, 1, 0),
     ]
-    assert rows_of(store.read(batches.OUTLIER_LISTINGS), "run_id", "item", "item_rank", "x", "j") == [
+    listings = store.read(batches.OUTLIER_LISTINGS)
+    assert rows_of(listings, "run_id", "item", "item_rank", "x", "j") == [
         (1, "cell", 1, None, 2),
         (1, "cell", 2, None, 11),
         (1, "outlier", 1, 0.5, None),
@@ -116,7 +118,7 @@ def test_outlier_batch_isolates_failures_and_skips_finished_runs(spark, lines, s
 
 
 def test_auto_radius_batch(spark, lines, store):
-    runs = [("good", None, "3", "3", "2"), ("flat", None, "3", "3", "2"), ("good", None, "3", "0", "2")]
+    runs = [(name, None, "3", k, "2") for name, k in [("good", "3"), ("flat", "3"), ("good", "0")]]
     for _ in range(2):
         results = batches.run_auto_radius_batch(_requests(spark, "auto_radius", runs), lines, store)
     assert rows_of(results) == [
@@ -127,11 +129,13 @@ def test_auto_radius_batch(spark, lines, store):
 
 
 def _stored_rows(spark, rows):
-    return frame(spark, SCHEMAS["points"], [(n, 7, *row, f"note {n}") for n, row in enumerate(rows, 1)])
+    full = [(n, 7, x, y, time, f"note {n}") for n, (x, y, time) in enumerate(rows, 1)]
+    return frame(spark, SCHEMAS["points"], full)
 
 
 def test_export_puts_every_row_in_one_table_and_replaces_it_on_a_rerun(spark, store):
-    rows = _stored_rows(spark, [(0.1, 1e-7, None), (0.3, 0.0, None), (9.0, 9.0, None), (math.nan, 0.0, None)])
+    positions = [(0.1, 1e-7), (0.3, 0.0), (9.0, 9.0), (math.nan, 0.0)]
+    rows = _stored_rows(spark, [(x, y, None) for x, y in positions])
     publish.export_clean_points(rows, 1, 0, store)
     verdicts = publish.export_clean_points(rows, 1, 1, store)
     assert rows_of(verdicts) == [(1, "kept"), (2, "kept"), (3, "outlier"), (4, "invalid")]
@@ -157,7 +161,8 @@ def test_daily_table_resumes_and_replaces_single_days(spark, store, monkeypatch)
         patch.setattr(daily, "refresh_days", stop_on_second_day)
         daily.backfill(_stored_rows(spark, rows), 1, 1, store, days_per_commit=1)
     assert rows_of(daily.read_daily_outliers(store)) == [(1, first, 1)]
-    assert rows_of(daily.backfill(_stored_rows(spark, rows), 1, 1, store)) == [(1, first, 1), (2, second, 1)]
+    resumed = daily.backfill(_stored_rows(spark, rows), 1, 1, store)
+    assert rows_of(resumed) == [(1, first, 1), (2, second, 1)]
 
     daily.refresh_days(_stored_rows(spark, rows * 2), [first], 1, 1, store)
     assert rows_of(daily.read_daily_outliers(store)) == [(2, second, 1)]
@@ -181,7 +186,7 @@ CHANGES = [
     ids=["at once", "newest first and replayed", "oldest first"],
 )
 def test_merging_changes_in_any_batches_gives_the_same_table_and_grid(spark, store, deliveries):
-    rows = _stored_rows(spark, [(0.0, 0.0, None), (10.0, 0.0, None), (20.0, 0.0, None), (30.0, 0.0, None)])
+    rows = _stored_rows(spark, [(x, 0.0, None) for x in (0.0, 10.0, 20.0, 30.0)])
     for delivery in deliveries:
         corrections.create_point_table(rows, store, grid_d=10)
         corrections.merge_changes(frame(spark, SCHEMAS["point_changes"], delivery), store)

@@ -79,7 +79,8 @@ def test_groups_of_any_size_get_exact_centers_and_weights(points, bag, small_poo
 def test_given_centers_are_extended_at_the_worst_served_points(spark, points, bag, small_pools):
     given = Bag.of([(0, 0), (1e9, 1e9)])
     chosen, _ = brute_force.traversal(bag, 6, bag.distances_to(given).min(1))
-    assert _chosen(traversal.extend_centers(points, given.centers(spark), 6)) == bag.ids[chosen].tolist()
+    added = traversal.extend_centers(points, given.centers(spark), 6)
+    assert _chosen(added) == bag.ids[chosen].tolist()
     assert traversal.extend_centers(points, given[:0].centers(spark), 6).isEmpty()
 
 
@@ -89,7 +90,8 @@ def test_centers_needed_for_a_target(spark):
     needed = {divisor: np.argmax(radii <= radii[0] / divisor) for divisor in (1, 2, 8)}
     expected = [(divisor, radii[0] / divisor, n + 1, radii[n]) for divisor, n in needed.items()]
     assert rows_of(traversal.centers_needed(bag.frame(spark), list(needed))) == expected
-    assert rows_of(traversal.centers_needed(Bag.of([(1, 1)] * 2).frame(spark), [2])) == [(2, 0, 1, 0)]
+    pile = Bag.of([(1, 1)] * 2).frame(spark)
+    assert rows_of(traversal.centers_needed(pile, [2])) == [(2, 0, 1, 0)]
 
 
 @pytest.mark.parametrize("local_limit", [0, kcenter.MAX_LOCAL_CORESET])

@@ -40,7 +40,8 @@ def test_tree_splits_a_search_that_no_box_can_prune(monkeypatch):
     ring = Bag.of(np.column_stack([np.cos(angle), np.sin(angle)]))
     hub = Bag.of(np.random.default_rng(1).normal(0, 1e-9, (40, 2)))
     _, point, _ = kdtree.KDTree(*ring.xy.T, 4).nearest(*hub.xy.T, 3)
-    assert point.tolist() == np.argsort(hub.distances_to(ring), kind="stable")[:, :3].ravel().tolist()
+    expected = np.argsort(hub.distances_to(ring), kind="stable")[:, :3]
+    assert point.tolist() == expected.ravel().tolist()
 
 
 def test_tree_spreads_points_on_one_line_evenly():

@@ -14,13 +14,15 @@ def planted():
     """Two blobs and, from id 1201 on, scattered anomalies."""
     random = np.random.default_rng(6)
     slanted = random.multivariate_normal([150, 40], [[90, 60], [60, 70]], 500)
-    return Bag.of(np.concatenate([random.normal(0, 12, (700, 2)), slanted, random.uniform(-400, 400, (150, 2))]))
+    plain, scattered = random.normal(0, 12, (700, 2)), random.uniform(-400, 400, (150, 2))
+    return Bag.of(np.concatenate([plain, slanted, scattered]))
 
 
 def test_mahalanobis_scores_need_a_two_dimensional_spread(spark, planted, salting):
     cloud = planted.xy[700:1200] + 1e8
     degenerate = [(n, 2 * n) for n in range(500)] + [(0.1, n) for n in range(500)] + [*cloud[:9]]
-    points = Bag.of([*cloud, *degenerate]).frame(spark).selectExpr("*", "(point_id - 1) DIV 500 AS g")
+    points = Bag.of([*cloud, *degenerate]).frame(spark)
+    points = points.selectExpr("*", "(point_id - 1) DIV 500 AS g")
     scores = list(by_id(gaussian.mahalanobis_scores(points, ["g"]), "score").values())
     offset = cloud - cloud.mean(0)
     expected = np.sqrt((offset @ np.linalg.inv(np.cov(cloud.T, bias=True)) * offset).sum(1))
@@ -33,7 +35,8 @@ def _weighted_densities(bag, mixture):
     for weight, mean_x, mean_y, var_x, var_y, cov_xy in zip(*mixture):
         covariance, offset = np.array([[var_x, cov_xy], [cov_xy, var_y]]), bag.xy - (mean_x, mean_y)
         exponent = -(offset @ np.linalg.inv(covariance) * offset).sum(1) / 2
-        densities.append(weight * np.exp(exponent) / (2 * np.pi * np.sqrt(np.linalg.det(covariance))))
+        volume = 2 * np.pi * np.sqrt(np.linalg.det(covariance))
+        densities.append(weight * np.exp(exponent) / volume)
     return np.array(densities)
 
 
@@ -41,14 +44,16 @@ def _likelihood_of_shares(bag, shares):
     components = []
     for share in shares:
         (var_x, cov_xy), (_, var_y) = np.cov(bag.xy.T, aweights=share, bias=True)
-        components.append((share.mean(), *np.average(bag.xy, 0, share), var_x + 1, var_y + 1, cov_xy))
+        mean = np.average(bag.xy, 0, share)
+        components.append((share.mean(), *mean, var_x + 1, var_y + 1, cov_xy))
     return np.log(_weighted_densities(bag, np.array(components).T).sum(0)).mean()
 
 
 def test_mixture_has_converged_and_beats_its_start(spark, planted, store):
     start = Bag.of([(-50, 0), (90, 90), (0, -300), (1e6, 1e6)])
     saved = gaussian.publish_mixture(planted.frame(spark), start.centers(spark), 4, store)
-    mixture, likelihood = gaussian.load_mixture(store.read(gaussian.MIXTURE)), saved.first().log_likelihood
+    mixture = gaussian.load_mixture(store.read(gaussian.MIXTURE))
+    likelihood = saved.first().log_likelihood
     densities = _weighted_densities(planted, mixture)
     assert mixture.weight.sum() == pytest.approx(1) and len(mixture.weight) == 3
     assert likelihood == pytest.approx(np.log(densities.sum(0)).mean())
@@ -64,15 +69,16 @@ def test_mixture_has_converged_and_beats_its_start(spark, planted, store):
     [([], []), ([(3, 4)] * 5, [(1, 1, 3, 4, 1, 1, 0, pytest.approx(-np.log(2 * np.pi)))])],
 )
 def test_mixture_of_a_pile_or_of_nothing(spark, store, positions, expected):
-    fitted = gaussian.publish_mixture(Bag.of(positions).frame(spark), Bag.of([]).centers(spark), 4, store)
-    assert rows_of(fitted) == expected
+    points, no_centers = Bag.of(positions).frame(spark), Bag.of([]).centers(spark)
+    assert rows_of(gaussian.publish_mixture(points, no_centers, 4, store)) == expected
 
 
 def test_forest_ranks_unseen_anomalies_first_and_is_repeatable(spark, planted):
     seen, unseen = planted[::2].frame(spark), planted[1::2]
     trees = forest.train_forest(seen, n_trees=40)
     assert rows_of(trees) == rows_of(forest.train_forest(seen.repartition(3), n_trees=40))
-    scores = np.array(list(by_id(forest.isolation_scores(unseen.frame(spark), trees), "score").values()))
+    scored = by_id(forest.isolation_scores(unseen.frame(spark), trees), "score")
+    scores = np.array(list(scored.values()))
     assert ((0 < scores) & (scores < 1)).all()
     assert area_under_roc(scores, unseen.ids > 1200) > 0.97
 
@@ -88,7 +94,8 @@ def test_classifier_learns_from_training_labels_alone(spark, planted, store):
     points, truth, is_test = planted.frame(spark), planted.ids > 1200, planted.ids % 5 == 0
 
     def train(verdicts):
-        labels = frame(spark, SCHEMAS["point_labels"], planted.keyed(verdicts, slice(1, None)).items())
+        all_but_first = planted.keyed(verdicts, slice(1, None))
+        labels = frame(spark, SCHEMAS["point_labels"], all_but_first.items())
         return rows_of(classifier.train_classifier(points, labels, 10, store))
 
     misled = [score for _, _, score in train(truth ^ is_test)]
@@ -99,12 +106,14 @@ def test_classifier_learns_from_training_labels_alone(spark, planted, store):
     assert area >= area_under_roc(-planted.neighbors(10)[is_test], truth[is_test]) - 0.02
     assert store.read(classifier.QUALITY).first().area_under_roc == pytest.approx(area, abs=0.01)
 
-    new = by_id(classifier.score_new_points(Bag.of([(0, 0), (9e3, 0)]).frame(spark), points, store), "score")
+    probes = Bag.of([(0, 0), (9e3, 0)]).frame(spark)
+    new = by_id(classifier.score_new_points(probes, points, store), "score")
     assert new[1] < 0.1 and new[2] > 0.8
 
 
 @pytest.mark.parametrize("verdicts", [[], [(1, True), (2, True)]], ids=["no labels", "one class"])
 def test_classifier_always_gives_scores(spark, planted, store, verdicts):
     labels = frame(spark, SCHEMAS["point_labels"], verdicts)
-    scores = by_id(classifier.train_classifier(planted[:20].frame(spark), labels, 10, store), "score")
+    points = planted[:20].frame(spark)
+    scores = by_id(classifier.train_classifier(points, labels, 10, store), "score")
     assert len(scores) == 20 and all(0 <= score <= 1 for score in scores.values())

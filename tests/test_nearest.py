@@ -40,8 +40,8 @@ def test_critical_radius_counts_copies(points, bag, m):
 def test_most_isolated_points_include_copies(points, bag):
     score = np.sort(bag.distances)[:, 20]
     top = np.argsort(-score, kind="stable")[:30]
-    found = rows_of(scores.knn_distance_outliers(points, 20, 30), "outlier_rank", "point_id", "score")
-    assert found == list(zip(range(1, 31), bag.ids[top], score[top]))
+    found = scores.knn_distance_outliers(points, 20, 30).drop("x", "y")
+    assert rows_of(found) == list(zip(range(1, 31), bag.ids[top], score[top]))
 
 
 def test_local_outlier_factor(points, bag):
@@ -67,4 +67,5 @@ def test_each_outlier_finds_its_nearest_inlier(points, bag):
 
 
 def test_nearest_inlier_is_null_without_inliers(spark):
-    assert rows_of(scores.nearest_inliers(Bag.of([(0, 0)]).frame(spark), 10, 5)) == [(1, None, None)]
+    point = Bag.of([(0, 0)]).frame(spark)
+    assert rows_of(scores.nearest_inliers(point, 10, 5)) == [(1, None, None)]

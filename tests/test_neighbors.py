@@ -3,10 +3,12 @@
 import numpy as np
 import pytest
 
-from pointscope.operators import neighbors
+from pointscope.operators import neighbors, pairs
 from pointscope.operators.coverage import radius_net, site_coverage
 from pointscope.operators.density import pair_distance_profile
 from pointscope.operators.outliers import screen_probes
+from pointscope.plans import skew
+from pointscope.sources.tables import SCHEMAS
 from tests.samples import Bag, awkward_bag, by_id, frame, rows_of
 
 
@@ -19,7 +21,7 @@ def every_path(request):
 def test_radius_join_lists_every_pair_once(points, bag, salting):
     a, b = np.nonzero(bag.distances <= 5)
     expected = list(zip(bag.ids[a], bag.ids[b], bag.distances[a, b]))
-    assert rows_of(neighbors.radius_join(points, 5)) == expected
+    assert rows_of(pairs.radius_join(points, 5)) == expected
 
 
 def test_neighbor_counts(points, bag, every_path):
@@ -27,7 +29,7 @@ def test_neighbor_counts(points, bag, every_path):
 
 
 def test_too_many_crowded_tiles_to_list_are_all_cut_into_boxes(points, bag, crowding, monkeypatch):
-    monkeypatch.setattr(neighbors, "MAX_HOT_KEYS", 1)
+    monkeypatch.setattr(skew, "MAX_HOT_KEYS", 1)
     expected = [
         (radius, (bag.neighbors(radius) - 1).sum() // 2, (bag.neighbors(radius) == 1).sum())
         for radius in (0, 5, 40)
@@ -37,7 +39,7 @@ def test_too_many_crowded_tiles_to_list_are_all_cut_into_boxes(points, bag, crow
 
 def test_a_dense_spot_of_distinct_positions_is_counted_without_listing_its_pairs(spark):
     spot = Bag.of(np.random.default_rng(0).normal(0, 0.01, (100_000, 2))).frame(spark)
-    matches = neighbors.match_within(spot, spot, [1.0])
+    matches = neighbors.match_self(spot, [1.0])
     assert matches.pairs.count() < 1_000_000
     counts = neighbors.count_matches(matches, ["point_id"], {"n": 1.0})
     assert rows_of(counts.groupBy("n").count()) == [(100_000, 100_000)]
@@ -57,13 +59,14 @@ def test_site_coverage_with_reaches_of_all_sizes(spark, points, bag, every_path)
     unusable = [(0, 0, None), (0, 0, float("nan")), (0, 0, -1), (0, 0, 2e9)]
     table = [(site_id, *row) for site_id, row in enumerate(rows + unusable, 1)]
     covers = sites.distances_to(bag) <= reach[:, None]
-    found = site_coverage(frame(spark, "site_id BIGINT, x DOUBLE, y DOUBLE, reach DOUBLE", table), points)
-    assert rows_of(found) == list(zip(sites.ids, covers.sum(1), covers[:, covers.sum(0) == 1].sum(1)))
+    exclusive = covers[:, covers.sum(0) == 1]
+    found = site_coverage(frame(spark, SCHEMAS["sites"], table), points)
+    assert rows_of(found) == list(zip(sites.ids, covers.sum(1), exclusive.sum(1)))
 
 
 def test_vicinity_keeps_all_neighbors_and_drops_distant_rows(spark, points, bag, salting):
     probes = Bag.of([(-90, -90), (0, 100)])
-    kept = set(by_id(neighbors.in_vicinity(points, probes.frame(spark), 10), "x"))
+    kept = set(by_id(pairs.in_vicinity(points, probes.frame(spark), 10), "x"))
     gap = bag.distances_to(probes).min(1)
     assert set(bag.ids[gap <= 10]) <= kept <= set(bag.ids[gap <= 60])
 

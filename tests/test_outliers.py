@@ -48,7 +48,8 @@ def test_report_edge_cases(spark, positions, d, m, expected):
 @pytest.mark.parametrize(("d", "m"), [(0, 2), (1e-6, 1), (5, 4), (10, 64), (10, 400), (3e9, 10**9)])
 def test_exact_outliers_equal_all_pairs(points, bag, salting, d, m):
     counts = bag.neighbors(d)
-    assert by_id(outliers.exact_outliers(points, d, m), "neighbors") == bag.keyed(counts, counts <= m)
+    found = by_id(outliers.exact_outliers(points, d, m), "neighbors")
+    assert found == bag.keyed(counts, counts <= m)
 
 
 def test_identical_rows_all_stay_and_keep_their_sign_of_zero(spark):
@@ -58,7 +59,8 @@ def test_identical_rows_all_stay_and_keep_their_sign_of_zero(spark):
 
 
 def test_a_huge_pile_needs_no_quadratic_work(spark):
-    pile = spark.range(1_000_001).selectExpr("id AS point_id", "IF(id = 7, 1.1D, 0D) AS x", "0D AS y")
+    ids = spark.range(1_000_001)
+    pile = ids.selectExpr("id AS point_id", "IF(id = 7, 1.1D, 0D) AS x", "0D AS y")
     assert rows_of(outliers.exact_outliers(pile, 1, 1)) == [(7, 1.1, 0, 1)]
 
 
@@ -86,7 +88,7 @@ def test_uncertain_points_get_their_exact_count(points, bag):
 
 def test_tolerant_outliers_stay_within_their_slack(points, bag):
     found = by_id(outliers.tolerant_outliers(points, 10, 5, slack=1), "x")
-    required, allowed = (bag.keyed(bag.xy[:, 0], bag.neighbors(d) <= 5) for d in (11, 9))
+    required, allowed = (bag.keyed(bag.xy[:, 0], bag.neighbors(d) <= 5) for d in (11, 10))
     assert required.items() <= found.items() <= allowed.items()
 
 
@@ -110,7 +112,7 @@ def test_tuning_lets_one_anomalous_verdict_prevail(spark):
     ]
 
 
-def test_status_changes_include_untouched_points(spark):
+def test_status_changes_include_untouched_points(spark, salting):
     points = Bag.of([(0, 0), (0, 1), (50, 0), (90, 0), (200, 0)]).frame(spark)
     log = [
         (1, 2, False, None, 50.0, 1.0, 20),

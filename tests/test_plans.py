@@ -38,7 +38,8 @@ def test_core_queries_use_equi_joins_and_stay_in_the_jvm(spark, data_dir, query,
 
 
 def test_dense_cells_are_trimmed_before_the_shuffle(spark, data_dir):
-    assert re.search("WindowGroupLimit.*Partial", _final_plan(outliers.exact_outliers(spark, data_dir)))
+    plan = _final_plan(outliers.exact_outliers(spark, data_dir))
+    assert re.search("WindowGroupLimit.*Partial", plan)
 
 
 def test_assigning_to_few_centers_shuffles_nothing(spark, data_dir):
@@ -52,7 +53,8 @@ def test_a_hot_key_of_identical_rows_is_spread(spark, salting):
     salted, _, keys = skew.spread_hot_keys(rows, lookup, ["key"])
     assert max(count for *_, count in salted.groupBy(keys).count().collect()) <= 250
     for how in ("inner", "left", "semi", "anti"):
-        assert rows_of(skew.salted_join(rows, lookup, ["key"], how)) == rows_of(rows.join(lookup, "key", how))
+        joined = skew.salted_join(rows, lookup, ["key"], how)
+        assert rows_of(joined) == rows_of(rows.join(lookup, "key", how))
 
 
 def test_groups_may_have_their_own_limits(spark):
@@ -65,7 +67,8 @@ def test_scratch_data_goes_to_the_shared_folder_and_leaves_with_its_scope(spark)
     with lineage.scratch_scope(spark):
         (file,) = lineage.materialize(spark.range(1, numPartitions=1)).inputFiles()
         path = Path(file.removeprefix("file://"))
-        assert path.exists() and path.is_relative_to(lineage.shared_folder(spark).removeprefix("file:"))
+        assert path.exists()
+        assert path.is_relative_to(lineage.shared_folder(spark).removeprefix("file:"))
     assert not path.parent.parent.exists()
 
 

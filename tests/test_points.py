@@ -9,7 +9,8 @@ from pyspark.errors import PySparkException
 from pointscope.operators import points as ops
 from pointscope.sources import text
 from pointscope.sources.events import event_points, scaled_event_points
-from tests.samples import Bag, frame, rows_of
+from pointscope.sources.tables import SCHEMAS
+from tests.samples import Bag, by_id, frame, rows_of
 
 # Made-up lines, some of them corrupted on purpose.
 GOOD_LINES = {
@@ -22,7 +23,10 @@ GOOD_LINES = {
 }
 BAD_LINES = {
     "too_few_fields": ["", "  ", "1", "1;2"],
-    "not_number": ["x,y", "nan,1", "1,inf", "1.5f,1", "1_0,1", '"1","2"', ",", "−1,1", "1,2 ", "٣,1"],
+    "not_number": [
+        *["x,y", "nan,1", "1,inf", "1.5f,1", "1_0,1", '"1","2"', ","],
+        *["\N{MINUS SIGN}1,1", "1,2\N{LINE SEPARATOR}", "\N{ARABIC-INDIC DIGIT THREE},1"],
+    ],
     "out_of_range": ["1e300,1", "1,1e999", "1000000000.001,0"],
 }
 
@@ -30,8 +34,8 @@ BAD_LINES = {
 def test_lines_are_parsed_or_given_their_first_problem(spark):
     expected = {line: (*xy, None) for line, xy in GOOD_LINES.items()}
     problems = {line: problem for problem, lines in BAD_LINES.items() for line in lines}
-    parsed = text.parse_lines(frame(spark, "line STRING", [(line,) for line in expected | problems]))
-    rows = parsed.collect()
+    lines = frame(spark, "line STRING", [(line,) for line in expected | problems])
+    rows = text.parse_lines(lines).collect()
     assert {r.line: (r.x, r.y, r.problem) for r in rows if not r.problem} == expected
     assert {r.line: r.problem for r in rows if r.problem} == problems
 
@@ -72,7 +76,7 @@ def test_negative_zero_is_the_same_position_as_zero(spark):
 
 
 def test_negative_ids_get_non_negative_parts(points, bag):
-    assert rows_of(ops.partition_points(points, 7), "point_id", "part") == list(zip(bag.ids, bag.ids % 7))
+    assert by_id(ops.partition_points(points, 7), "part") == bag.keyed(bag.ids % 7)
 
 
 def test_profile_separates_rows_points_and_positions(spark):
@@ -83,8 +87,8 @@ def test_profile_separates_rows_points_and_positions(spark):
 
 def test_events_keep_repeats_and_untyped_events_form_a_group(spark):
     early, late = datetime(2023, 12, 31, 23), datetime(2024, 1, 1, 2)
-    rows = [(1, early, None, 5.0)] * 2 + [(2, late, None, 7.0), (3, late, "", 1.0), (4, None, "", 1.0)]
-    events = frame(spark, "event_id BIGINT, ts TIMESTAMP_NTZ, event_type STRING, value DOUBLE", rows)
+    untyped = [(1, early, None, 5.0), (1, early, None, 5.0), (2, late, None, 7.0)]
+    events = frame(spark, SCHEMAS["events"], [*untyped, (3, late, "", 1.0), (4, None, "", 1.0)])
     assert rows_of(event_points(events)) == [(1, -1, 5), (1, -1, 5), (2, 2, 7), (3, 2, 1)]
     scaled = rows_of(scaled_event_points(events), "event_id", "x", "y")
     assert scaled == [(1, 0, 0), (1, 0, 0), (2, 1, 1), (3, 0, 0)]

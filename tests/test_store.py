@@ -34,12 +34,14 @@ def test_a_stopped_commit_changes_no_table(spark, tmp_path):
 
 def test_upserts_win_by_key_through_compaction(spark, store, monkeypatch):
     monkeypatch.setattr(store_module, "COMPACT_AFTER", 3)
+    monkeypatch.setattr(store_module, "COMMITS_PER_PAGE", 2)
     snapshots = []
     for step in range(5):
         with store.commit() as commit:
             commit.upsert(STATE, frame(spark, SCHEMA, [(step, "settled"), (step + 1, "new")]))
         snapshots.append(store.read(STATE))
     for step, snapshot in enumerate(snapshots):
-        assert rows_of(snapshot) == [*((key, "settled") for key in range(step + 1)), (step + 1, "new")]
-    superseded = store.superseded(STATE)
+        settled = [(key, "settled") for key in range(step + 1)]
+        assert rows_of(snapshot) == [*settled, (step + 1, "new")]
+    superseded = Store(spark, store.path).superseded(STATE)
     assert len(superseded) == 3 and all(Path(folder).is_dir() for folder in superseded)

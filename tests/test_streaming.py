@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from pointscope.plans.frames import derive
 from pointscope.sources.store import Store
 from pointscope.streaming import centers, files, grids, outliers
 from pointscope.streaming.runner import read_feed
@@ -62,7 +63,8 @@ def crash_once(monkeypatch):
                 raise OSError("simulated crash")
             mark(self, number, kind, subject)
 
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="simulated"):
+        crash = pytest.raises(StreamingQueryException, match="simulated")
+        with monkeypatch.context() as patch, crash:
             patch.setattr(Store, "_mark", fail_to_publish)
             start().awaitTermination()
 
@@ -93,8 +95,8 @@ def deliver(spark, feed, tmp_path, crash_once):
 
 
 def _in_hours(result):
-    columns = (f"unix_seconds({c}) DIV 3600" if kind == "timestamp" else c for c, kind in result.dtypes)
-    return rows_of(result.selectExpr(*columns))
+    times = [name for name, kind in result.dtypes if kind == "timestamp"]
+    return rows_of(derive(result, **{name: f"unix_seconds({name}) DIV 3600" for name in times}))
 
 
 def test_cell_counts(feed, store, deliver):
@@ -103,7 +105,8 @@ def test_cell_counts(feed, store, deliver):
     expected = []
     for index, cell in enumerate(cells):
         seen = feed.observed[(owner == index) & feed.is_timed]
-        expected.append((*cell, (owner == index).sum(), min(seen, default=None), max(seen, default=None)))
+        span = min(seen, default=None), max(seen, default=None)
+        expected.append((*cell, (owner == index).sum(), *span))
     assert _in_hours(store.read(grids.LIVE_CELLS)) == expected
 
 
@@ -113,11 +116,12 @@ def test_window_counts(feed, store, deliver):
     for start in range(-24, 60, 12):
         inside = feed.is_timed & (start <= feed.observed) & (feed.observed < start + 24)
         on_time = feed.bag[inside & ~late]
-        expected.append((start, len(on_time), (inside & late).sum(), *brute_force.grid_counts(on_time, 25, 5)))
+        counts = brute_force.grid_counts(on_time, 25, 5)
+        expected.append((start, len(on_time), (inside & late).sum(), *counts))
     assert _in_hours(store.read(grids.WINDOW_COUNTS)) == expected
 
 
-def test_novelty_alerts(spark, feed, store, deliver):
+def test_novelty_alerts(spark, feed, store, deliver, salting):
     stored = awkward_bag(seed=1)
     deliver(lambda stream: grids.start_novelty_alerts(stream, stored.frame(spark), 10, 5, store))
     n3, n7 = (total + 1 for total in brute_force.block_totals(feed.bag, 10, stored))
@@ -160,7 +164,8 @@ def test_kcenter_covers_the_feed_from_a_small_sketch(feed, store, deliver):
     rows = rows_of(store.read(centers.LIVE_CENTERS))
     chosen = feed.bag[np.searchsorted(feed.bag.ids, [row[1] for row in rows])]
     assert rows == list(zip(range(1, 5), chosen.ids, *chosen.xy.T, strict=True))
-    assert feed.bag.distances_to(chosen).min(1).max() <= 1.25 * np.sort(chosen.distances)[:, 1].min()
+    spacing = np.sort(chosen.distances)[:, 1].min()
+    assert feed.bag.distances_to(chosen).min(1).max() <= 1.25 * spacing
     assert store.read(centers.SKETCH).count() < len(feed.bag) / 3
 
 
@@ -177,8 +182,10 @@ def test_files_are_loaded_once_and_ids_stay(tmp_path, store, crash_once):
     files.load_files(folder, store)
     loaded = rows_of(files.load_files(folder, store))
     assert loaded[:2] == first and len({row[0] for row in loaded}) == len(loaded) == 3
-    assert rows_of(store.read(files.QUARANTINE), "file_name", "line") == [("loose.txt", ""), ("one %20.txt", "x,y")]
-    assert rows_of(files.read_totals(store)) == [("", 0, 1, None, None, None, None), ("a+b é", 3, 1, -3, 1, 2, 9)]
+    set_aside = rows_of(store.read(files.QUARANTINE), "file_name", "line")
+    assert set_aside == [("loose.txt", ""), ("one %20.txt", "x,y")]
+    totals = rows_of(files.read_totals(store))
+    assert totals == [("", 0, 1, None, None, None, None), ("a+b é", 3, 1, -3, 1, 2, 9)]
 
 
 def test_a_batch_published_just_before_a_crash_is_not_applied_again(tmp_path, store, monkeypatch):
