@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pointscope.arguments import check_radius
 from pointscope.functions.geometry import operand
 from pointscope.operators.calibration import settle_verdicts
-from pointscope.operators.neighbors import count_neighbors, count_within
+from pointscope.operators.grid import assign_cells, block_aggregate, cell_counts, in_block
 from pointscope.plans.frames import aggregate, derive
 from pointscope.plans.lineage import materialize
 from pointscope.plans.skew import salted_join
@@ -21,8 +21,14 @@ from pointscope.sources.store import Store, Table
 
 log = logging.getLogger(__name__)
 
-# The features are the logarithms of the neighbor counts at these multiples of d.
-RADIUS_FACTORS = (0.25, 0.5, 1.0)
+# Each feature counts the points in one shape around a point's grid cell, out to about half of d,
+# d, and twice d. Counting cells rather than points keeps dense spots cheap.
+SHAPES = {
+    "_close": in_block(1),
+    "_disc": "pow(i - other_i, 2) + pow(j - other_j, 2) <= 8",
+    "_wide": "true",
+}
+REACH = 6
 
 # Labels of points whose id is a multiple of this are kept out of training, to measure quality.
 TEST_EVERY = 5
@@ -32,30 +38,31 @@ SCORES = Table("scores", "point_id BIGINT, label_use STRING, score DOUBLE")
 QUALITY = Table("quality", "d DOUBLE, n_anomalous BIGINT, n_normal BIGINT, area_under_roc DOUBLE")
 
 
-def _radii(d: float) -> dict[str, float]:
-    return {f"_within{place}": d * factor for place, factor in enumerate(RADIUS_FACTORS)}
-
-
-def _with_density(counted: DataFrame, d: float, uncounted_self: int) -> DataFrame:
-    """Replace the counts at ``_radii`` by the feature array ``density``."""
-    logs = ", ".join(f"ln(coalesce({name}, 0) + {uncounted_self})" for name in _radii(d))
-    return derive(counted, density=f"array({logs})").drop(*_radii(d))
+def _with_features(probes: DataFrame, cells: DataFrame, d: float, are_new: bool) -> DataFrame:
+    """Add the array ``sparsity``. New probes are not among the cells, and count themselves too."""
+    placed = assign_cells(probes, d)
+    centers = placed.select("i", "j").distinct() if are_new else cells
+    sums = {name: f"sum(IF({shape}, other_size, 0))" for name, shape in SHAPES.items()}
+    counts = block_aggregate(centers, cells, REACH, **sums)
+    values = ", ".join(f"1 / sqrt(coalesce({name}, 0) + {int(are_new)})" for name in SHAPES)
+    counted = salted_join(placed, counts, ["i", "j"], "left")
+    return derive(counted, sparsity=f"array({values})").select(*probes.columns, "sparsity")
 
 
 def _fit(examples: DataFrame) -> GeneralizedLinearRegressionModel:
     # One neutral example of each class is a weak prior that keeps any set of labels fittable.
     prior = examples.sparkSession.range(2, numPartitions=1).selectExpr(
-        f"array_repeat(0D, {len(RADIUS_FACTORS)}) AS density", "double(id) AS label"
+        f"array_repeat(0D, {len(SHAPES)}) AS sparsity", "double(id) AS label"
     )
-    rows = examples.selectExpr("density", "double(is_anomaly) AS label").union(prior)
+    rows = examples.selectExpr("sparsity", "double(is_anomaly) AS label").union(prior)
     # Logistic regression by reweighted least squares, which needs only a handful of passes.
     learner = GeneralizedLinearRegression(family="binomial", regParam=1e-3, tol=1e-3)
-    return learner.fit(rows.withColumn("features", array_to_vector("density")))
+    return learner.fit(rows.withColumn("features", array_to_vector("sparsity")))
 
 
 def _with_scores(rows: DataFrame, model: GeneralizedLinearRegressionModel) -> DataFrame:
     """The model's probability as a plain expression, which needs no vectors and no UDF."""
-    terms = (f"{operand(w)} * density[{place}]" for place, w in enumerate(model.coefficients))
+    terms = (f"{operand(w)} * sparsity[{place}]" for place, w in enumerate(model.coefficients))
     return derive(rows, score=f"1 / (1 + exp(-({operand(model.intercept)} + {' + '.join(terms)})))")
 
 
@@ -79,7 +86,7 @@ def train_classifier(points: DataFrame, labels: DataFrame, d: float, store: Stor
     """
     check_radius("d", d)
     use = f"IF(is_anomaly IS NULL, 'none', IF(point_id % {TEST_EVERY} = 0, 'test', 'train'))"
-    described = _with_density(count_neighbors(points, _radii(d)), d, uncounted_self=0)
+    described = _with_features(points, cell_counts(points, d), d, are_new=False).drop("x", "y")
     described = described.join(settle_verdicts(labels), "point_id", "left")
     described = materialize(derive(described, label_use=use))
     model = _fit(described.where("label_use = 'train'"))
@@ -94,6 +101,5 @@ def score_new_points(probes: DataFrame, points: DataFrame, store: Store) -> Data
     """Add the saved model's ``score`` to probes, each taken as a single addition to the points."""
     model = GeneralizedLinearRegressionModel.load(store.location(MODEL))
     d = store.read(QUALITY).first().d
-    counts = count_within(probes.select("x", "y").distinct(), points, _radii(d))
-    described = _with_density(salted_join(probes, counts, ["x", "y"], "left"), d, uncounted_self=1)
-    return _with_scores(described, model).drop("density")
+    described = _with_features(probes, cell_counts(points, d), d, are_new=True)
+    return _with_scores(described, model).drop("sparsity")

@@ -1,88 +1,67 @@
-"""Isolation forest (Liu et al., 2008): points that few random cuts set apart are anomalous."""
+"""Isolation forests (Liu et al., 2008): points that few random cuts set apart are anomalous.
+
+One forest grown on small samples of a large table sees only its outline, and misses the strays
+between thousands of clusters. So the plane is cut into *patches* of a few thousand positions, and
+every patch grows its own trees on all of its points. The scores then stay as sharp for any size
+of table.
+"""
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from pointscope.arguments import check_count
 from pointscope.kernels.batches import coordinates
-from pointscope.plans.frames import derive
-from pointscope.plans.lineage import materialize
-from pointscope.plans.sizing import use_all_cores
-from pointscope.plans.skew import top_overall
+from pointscope.kernels.kdtree import KDTree
+from pointscope.operators.points import count_positions
+from pointscope.operators.regions import assign_regions, deal_out, plan_regions
+from pointscope.plans.skew import salted_join
 
-# A tree is complete and stored level by level: node n has the children 2n + 1 and 2n + 2. A leaf's
-# length is the cuts needed to isolate a point in it, relative to the average in a random tree.
-TREE_SCHEMA = "tree BIGINT, axis ARRAY<BIGINT>, cut ARRAY<DOUBLE>, length ARRAY<DOUBLE>"
+# Patches hold one to two times this many positions, and their trees stop after so many cuts.
+PATCH_POSITIONS = 2_048
+TREE_DEPTH = 11
 
 
-def _average_path(n_points: int) -> float:
+def _average_path(n_points: np.ndarray) -> np.ndarray:
     """The mean number of random cuts that isolate one of ``n_points``."""
-    return 2 * float(np.sum(1 / np.arange(2, n_points + 1)))
-
+    n = np.maximum(n_points, 1)
+    harmonic = np.log(n) + np.euler_gamma + 1 / (2 * n) - 1 / (12 * n * n)
+    return np.where(n > 1, 2 * (harmonic - 1), 0)
 
-def _grow_tree(sample: pa.Table, depth: int, seed: int) -> pa.Table:
-    tree = sample["tree"][0].as_py()
-    random = np.random.default_rng([seed, tree])
-    axes, cuts = [], []
-    nodes = [(np.column_stack(coordinates(sample.sort_by("_draw"))), 0)]
-    for _ in range(depth):
-        children = []
-        for members, n_cuts in nodes:
-            spread = np.flatnonzero(np.ptp(members, axis=0)) if len(members) else []
-            axis = random.choice(spread) if len(spread) else 0
-            values = members[:, axis]
-            cut = random.uniform(values.min(), values.max()) if len(spread) else np.inf
-            n_cuts += len(spread) > 0
-            children += [(members[values <= cut], n_cuts), (members[values > cut], n_cuts)]
-            axes.append(axis)
-            cuts.append(cut)
-        nodes = children
-    usual = _average_path(sample.num_rows)
-    lengths = [(n + _average_path(len(members))) / usual if usual else 1.0 for members, n in nodes]
-    return pa.table({"tree": [tree], "axis": [axes], "cut": [cuts], "length": [lengths]})
 
+def _path_lengths(
+    x: np.ndarray, y: np.ndarray, copies: np.ndarray, patch: np.ndarray, random: np.random.Generator
+) -> np.ndarray:
+    """Grow one tree in every patch, a level at a time; the cuts needed to isolate each position."""
+    node, n_nodes, n_cuts = patch, patch.max() + 1, np.zeros(patch.max() + 1)
+    for _ in range(TREE_DEPTH):
+        value = np.where((random.random(n_nodes) < 0.5)[node], x, y)
+        low, high = np.full(n_nodes, value.max()), np.full(n_nodes, value.min())
+        np.minimum.at(low, node, value)
+        np.maximum.at(high, node, value)
+        cut = low + (high - low) * random.random(n_nodes)
+        node, n_nodes = 2 * node + (value > cut[node]), 2 * n_nodes
+        n_cuts = np.repeat(n_cuts + (high > low), 2)
+    return (n_cuts + _average_path(np.bincount(node, copies, n_nodes)))[node]
 
-def train_forest(
-    points: DataFrame, n_trees: int = 100, sample_size: int = 256, seed: int = 0
-) -> DataFrame:
-    """One row per tree, each grown on its own sample. The same ids and seed give the same trees."""
-    check_count("n_trees", n_trees, minimum=1)
-    check_count("sample_size", sample_size, minimum=2)
-    wanted = n_trees * sample_size
-    # Tickets run from 0 to the number of points, so the low ones amply hold the draws wanted.
-    ticketed = derive(points, _ticket=f"pmod(xxhash64(point_id, {seed}), {points.count() or 1})")
-    likely = ticketed.where(f"_ticket < {2 * wanted + 100}").select("point_id", "x", "y", "_ticket")
-    drawn = materialize(top_overall(likely, "_ticket, point_id", wanted, "_draw"))
-    n_drawn = drawn.count()
-    per_tree = min(sample_size, n_drawn)
-    # Trees take the draws in turn, starting over if a small table runs out.
-    last_turn = n_trees * per_tree - 1
-    turns = derive(drawn, _turn=f"explode(sequence(_draw - 1, {last_turn}, {n_drawn}))")
-    depth = (sample_size - 1).bit_length()
-    samples = derive(turns, tree=f"_turn DIV {max(per_tree, 1)}").groupBy("tree")
-    return samples.applyInArrow(lambda sample: _grow_tree(sample, depth, seed), TREE_SCHEMA)
 
-
-def isolation_scores(points: DataFrame, forest: DataFrame) -> DataFrame:
+def isolation_scores(points: DataFrame, n_trees: int = 32, seed: int = 0) -> DataFrame:
     """Add ``score``, from 0 to 1: about 0.5 or less is ordinary, and higher is more isolated."""
-    trees = [
-        (np.array(tree["axis"], bool), np.array(tree["cut"]), np.array(tree["length"]))
-        for tree in forest.toArrow().sort_by("tree").to_pylist()
-    ]
+    check_count("n_trees", n_trees, minimum=1)
 
-    @F.arrow_udf("double")
-    def score(x: pa.Array, y: pa.Array) -> pa.Array:
-        x, y = x.to_numpy(), y.to_numpy()
-        total = np.zeros(len(x))
-        for on_y, cut, length in trees:
-            node = np.zeros(len(x), np.intp)
-            for _ in range(len(cut).bit_length()):
-                node = 2 * node + 1 + (np.where(on_y[node], y, x) > cut[node])
-            total += length[node - len(cut)]
-        return pa.array(2.0 ** (-total / len(trees)))
+    def score_region(positions: pa.Table) -> pa.Table:
+        positions = positions.sort_by([("x", "ascending"), ("y", "ascending")])
+        (x, y), copies = coordinates(positions), positions["copies"].to_numpy()
+        patch = KDTree(x, y, PATCH_POSITIONS).locate(x, y)
+        random = np.random.default_rng([seed, positions["_region"][0].as_py()])
+        mean = sum(_path_lengths(x, y, copies, patch, random) for _ in range(n_trees)) / n_trees
+        usual = _average_path(np.bincount(patch))[patch]
+        relative = np.divide(mean, usual, out=np.ones(len(x)), where=usual > 0)
+        return pa.table({"x": x, "y": y, "score": 2.0**-relative})
 
-    return use_all_cores(points).withColumn("score", score("x", "y"))
+    regions = plan_regions(points)
+    placed = deal_out(assign_regions(count_positions(points), regions), "_region", regions.n_leaves)
+    scores = placed.groupBy("_task").applyInArrow(score_region, "x DOUBLE, y DOUBLE, score DOUBLE")
+    return salted_join(points, scores, ["x", "y"])

@@ -1,8 +1,7 @@
 """Exact k-nearest-neighbor joins, with no limit on the distance.
 
-A sample cuts the plane into regions with about equally many targets, as range partitioning does
-in one dimension. Each probe is first answered inside its own region. That answer bounds how far
-its true neighbors can be, and only probes whose bound reaches into other regions visit those too.
+Each probe is first answered inside its own region. That answer bounds how far its true neighbors
+can be, and only the probes whose bound reaches into other regions visit those too.
 """
 
 from __future__ import annotations
@@ -16,37 +15,18 @@ from pointscope.arguments import check_count
 from pointscope.functions.geometry import BOX_AGGREGATES
 from pointscope.kernels.batches import as_lists, coordinates, with_columns
 from pointscope.kernels.kdtree import KDTree, leaf_size_for
+from pointscope.operators.regions import assign_regions, deal_out, plan_regions
 from pointscope.plans.frames import aggregate, cogroup, derive, extend_schema, union_all
 from pointscope.plans.lineage import materialize
 from pointscope.plans.sizing import shuffle_partitions
 from pointscope.plans.skew import spread_hot_keys, top_per_group
 
-# Targets per region, which one task indexes in memory.
-REGION_ROWS = 200_000
-SAMPLES_PER_REGION = 256
-
-# Bounds on the region directory and on the sample, whatever the size of the table.
-MAX_REGIONS = 1 << 19
-MAX_SAMPLES = 16 * MAX_REGIONS
+# A region with many more probes than this is searched by several tasks.
+GROUP_PROBES = 200_000
 
 NEAREST_TYPE = "ARRAY<STRUCT<dist: DOUBLE, point_id: BIGINT>>"
 
 
-def _plan_regions(targets: DataFrame) -> KDTree:
-    """A tree over a sample of the targets, whose leaves are the regions."""
-    n_targets = targets.count()
-    cores = targets.sparkSession.sparkContext.defaultParallelism
-    wanted = max(n_targets // REGION_ROWS + 1, min(cores, n_targets // 2_000))
-    n_regions = min(1 << (wanted - 1).bit_length(), MAX_REGIONS)
-    n_samples = min(n_regions * SAMPLES_PER_REGION, MAX_SAMPLES)
-    drawn = targets.select("x", "y").sample(min(1.0, n_samples / max(n_targets, 1)), seed=0)
-    x, y = coordinates(drawn.toArrow())
-    sample = np.unique(np.append(x + 1j * y, 0))  # distinct positions, and never empty
-    regions = KDTree(sample.real, sample.imag, max(len(sample) // n_regions, 1))
-    regions.drop_points()
-    return regions
-
-
 class NeighborIndex:
     """A point table stored by region, ready to be searched for ``k`` nearest points.
 
@@ -56,17 +36,18 @@ class NeighborIndex:
     def __init__(self, points: DataFrame, k: int, one_per_position: bool = False):
         check_count("k", k, minimum=1)
         self.k = k
-        self._regions = _plan_regions(points)
+        self._regions = plan_regions(points)
         # Only the k lowest ids of a position can be anyone's neighbors, which flattens piles.
         points = points.selectExpr("CAST(point_id AS BIGINT) AS point_id", "x", "y")
         copies = 1 if one_per_position else k
         thinned = top_per_group(points, ["x", "y"], "point_id", copies, "_copy")
-        self._targets = materialize(self._locate(thinned))
+        self._targets = materialize(assign_regions(thinned, self._regions))
         self._measure_regions()
 
     def search(self, probes: DataFrame) -> DataFrame:
         """Add ``nearest`` to distinct rows that have an ``x`` and a ``y``."""
-        return self._finish(self._visit(derive(self._locate(probes), _bound="double('inf')")))
+        placed = derive(assign_regions(probes, self._regions), _bound="double('inf')")
+        return self._finish(self._visit(placed))
 
     def search_own_positions(self, answer: str = "nearest") -> DataFrame:
         """``point_id, x, y, nearest`` for the lowest id of each indexed position.
@@ -76,16 +57,6 @@ class NeighborIndex:
         probes = derive(self._targets.where("_copy = 1").drop("_copy"), _bound="double('inf')")
         return self._finish(self._visit(probes, balanced=True), answer)
 
-    def _locate(self, rows: DataFrame) -> DataFrame:
-        regions = self._regions
-
-        @F.arrow_udf("long")
-        def region_of(x: pa.Array, y: pa.Array) -> pa.Array:
-            return pa.array(regions.locate(x.to_numpy(), y.to_numpy()))
-
-        # Marked so that filters inferred from joins do not evaluate it a second time.
-        return rows.withColumn("_region", region_of.asNondeterministic()("x", "y"))
-
     def _measure_regions(self) -> None:
         """Replace the sample's boxes by those of all targets, which makes routing exact."""
         measured = aggregate(self._targets, ["_region"], **BOX_AGGREGATES, n="count(*)").toArrow()
@@ -97,14 +68,9 @@ class NeighborIndex:
         """Add the ``nearest`` targets in each probe's ``_region`` and within its ``_bound``."""
         k, targets, keys = self.k, self._targets.drop("_copy"), ["_region"]
         if not balanced:
-            probes, targets, keys = spread_hot_keys(probes, targets, keys, group_rows=REGION_ROWS)
-        # Hashing so few, equally large groups would leave some tasks idle and overload others.
+            probes, targets, keys = spread_hot_keys(probes, targets, keys, group_rows=GROUP_PROBES)
         n_tasks = max(self._regions.n_leaves, shuffle_partitions(probes) if keys[1:] else 1)
-        task = " + ".join(["_region", *(f"{salt} * {n_tasks + 1}" for salt in keys[1:])])
-        probes, targets = (
-            derive(side, _task=f"int(pmod({task}, {n_tasks}))").repartitionById(n_tasks, "_task")
-            for side in (probes, targets)
-        )
+        probes, targets = (deal_out(side, " + ".join(keys), n_tasks) for side in (probes, targets))
 
         def search_region(visitors: pa.Table, residents: pa.Table) -> pa.Table:
             probe, dist, ids = _nearest_in_table(visitors, residents, k)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pointscope.models.classifier import train_classifier
-from pointscope.models.forest import isolation_scores, train_forest
+from pointscope.models.forest import isolation_scores
 from pointscope.models.gaussian import mahalanobis_scores, publish_mixture
 from pointscope.queries import sql
 from pointscope.queries.common import D, scratch_store
@@ -38,9 +38,8 @@ def gaussian_mixture_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def isolation_forest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every point's score from an isolation forest, trained without labels."""
-    points = load_points(spark, data_dir)
-    return isolation_scores(points, train_forest(points))
+    """Every point's score from isolation forests, which are trained without labels."""
+    return isolation_scores(load_points(spark, data_dir))
 
 
 def anomaly_classifier(spark: SparkSession, data_dir: str) -> DataFrame:

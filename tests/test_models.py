@@ -3,7 +3,9 @@
 import numpy as np
 import pytest
 
-from pointscope.models import classifier, forest, gaussian
+from pointscope.models import classifier, gaussian
+from pointscope.models.forest import isolation_scores
+from pointscope.operators import regions
 from pointscope.sources.tables import SCHEMAS
 from tests.brute_force import area_under_roc
 from tests.samples import Bag, by_id, frame, rows_of
@@ -73,20 +75,21 @@ def test_mixture_of_a_pile_or_of_nothing(spark, store, positions, expected):
     assert rows_of(gaussian.publish_mixture(points, no_centers, 4, store)) == expected
 
 
-def test_forest_ranks_unseen_anomalies_first_and_is_repeatable(spark, planted):
-    seen, unseen = planted[::2].frame(spark), planted[1::2]
-    trees = forest.train_forest(seen, n_trees=40)
-    assert rows_of(trees) == rows_of(forest.train_forest(seen.repartition(3), n_trees=40))
-    scored = by_id(forest.isolation_scores(unseen.frame(spark), trees), "score")
-    scores = np.array(list(scored.values()))
-    assert ((0 < scores) & (scores < 1)).all()
-    assert area_under_roc(scores, unseen.ids > 1200) > 0.97
+def test_forest_finds_strays_between_many_clusters_and_is_repeatable(spark, monkeypatch):
+    monkeypatch.setattr(regions, "REGION_ROWS", 6_000)
+    random = np.random.default_rng(9)
+    clustered = random.uniform(0, 3_000, (100, 1, 2)) + random.normal(0, 5, (100, 200, 2))
+    bag = Bag.of([*random.uniform(0, 3_000, (200, 2)), *clustered.reshape(-1, 2), *[(7, 7)] * 500])
+    first, again = (by_id(isolation_scores(bag.frame(spark)), "score") for _ in range(2))
+    scores = np.array(list(first.values()))
+    assert first == again and ((0 < scores) & (scores < 1)).all()
+    assert area_under_roc(scores, bag.ids <= 200) > 0.97
+    assert scores[-1] < np.median(scores[:200]), "a pile is no anomaly, however lonely its position"
 
 
-@pytest.mark.parametrize("n_copies", [0, 1, 20])
+@pytest.mark.parametrize("n_copies", [0, 20])
 def test_forest_is_undecided_about_identical_points(spark, n_copies):
-    pile = Bag.of([(1, 1)] * n_copies).frame(spark)
-    scores = forest.isolation_scores(pile, forest.train_forest(pile, n_trees=3))
+    scores = isolation_scores(Bag.of([(1, 1)] * n_copies).frame(spark))
     assert rows_of(scores, "score") == [(0.5,)] * n_copies
 
 

@@ -3,14 +3,15 @@
 import numpy as np
 import pytest
 
-from pointscope.operators import nearest, scores
+from pointscope.operators import nearest, regions, scores
 from tests.samples import Bag, awkward_bag, by_id, rows_of
 
 
 @pytest.fixture(autouse=True)
 def small_regions(monkeypatch):
-    monkeypatch.setattr(nearest, "REGION_ROWS", 120)
-    monkeypatch.setattr(nearest, "SAMPLES_PER_REGION", 4)
+    monkeypatch.setattr(regions, "REGION_ROWS", 120)
+    monkeypatch.setattr(regions, "SAMPLES_PER_REGION", 4)
+    monkeypatch.setattr(nearest, "GROUP_PROBES", 50)
 
 
 def test_neighbors_are_ranked_by_distance_then_id(spark, points, bag, salting):
