@@ -134,5 +134,12 @@ def closest_finder(center_x: np.ndarray, center_y: np.ndarray) -> Callable:
     """A function like ``geometry.closest`` for fixed centers, indexed if there are many."""
     if len(center_x) <= MAX_SCANNED_POINTS:
         return lambda x, y: closest(x, y, center_x, center_y)
-    tree = KDTree(center_x, center_y, leaf_size_for(1))
-    return lambda x, y: tree.nearest(x, y, 1)[1:]
+    # Only the first center of a pile can win, and the others would tie with it for every probe.
+    firsts = np.sort(np.unique(center_x + 1j * center_y, return_index=True)[1])
+    tree = KDTree(center_x[firsts], center_y[firsts], leaf_size_for(1))
+
+    def find(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        _, index, dist = tree.nearest(x, y, 1)
+        return firsts[index], dist
+
+    return find

@@ -38,8 +38,8 @@ from pointscope.plans.lineage import materialize
 from pointscope.plans.sizing import is_small, shuffle_partitions, use_all_cores
 from pointscope.plans.skew import salted_join, top_per_group
 
-# The most points that a task holds at a time.
-SLICE_POINTS = 500_000
+# The most points that a task holds at a time. Larger groups are cut into quarters of that.
+TASK_POINTS = 500_000
 
 # A pool is seeded with a few points from each cell of a coarse grid, and then grows by at most
 # NOMINEES_PER_STEP points per center and pass. Its size does not depend on the table's.
@@ -67,7 +67,7 @@ def _poll(points: DataFrame, nominate: Callable[[pa.Table], pa.Table], per_slot:
     """One pass over the points where they lie, returning the shortlist."""
 
     def nominate_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in regroup(batches, SLICE_POINTS):
+        for piece in regroup(batches, TASK_POINTS):
             yield from nominate(piece).to_batches()
 
     nominees = points.mapInArrow(nominate_all, extend_schema(points, NOMINEE_FIELDS))
@@ -192,9 +192,10 @@ def farthest_first_by(points: DataFrame, k: Setting, by: Sequence[str]) -> DataF
     if not is_column(k):
         check_count("k", k, minimum=1)
     points = points.select(*by, "point_id", "x", "y")
-    large = aggregate(points, by, _slices=f"ceil(count(*) / {SLICE_POINTS})").where("_slices > 1")
+    sizes = aggregate(points, by, _slices=f"ceil(4 * count(*) / {TASK_POINTS})")
+    large = sizes.where("_slices > 4")
     if is_small(points) or large.isEmpty():
         return _traverse_small_groups(points, k, by)
     sized = salted_join(points, materialize(large), by, "left")
     small = _traverse_small_groups(sized.where("_slices IS NULL").drop("_slices"), k, by)
-    return small.unionByName(_traverse_large_groups(sized.where("_slices > 1"), k, by))
+    return small.unionByName(_traverse_large_groups(sized.where("_slices IS NOT NULL"), k, by))

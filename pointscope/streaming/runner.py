@@ -7,8 +7,10 @@ same store, it continues where it was.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -36,12 +38,19 @@ def read_feed(spark: SparkSession, path: str, files_per_batch: int | None = None
     return reader.parquet(str(path))
 
 
+def _drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield batch.take(np.unique(batch["reading_id"].to_numpy(), return_index=True)[1])
+
+
 def first_deliveries(feed: DataFrame, *extra: str) -> DataFrame:
     """Each valid reading once, as ``reading_id, x, y`` and the ``extra`` columns.
 
     A copy may come arbitrarily late, so there is no watermark: the state has an id per reading.
     """
-    return valid_points(feed).select("reading_id", "x", "y", *extra).dropDuplicates(["reading_id"])
+    readings = valid_points(feed).select("reading_id", "x", "y", *extra)
+    # Streaming de-duplication has no map-side step, so a storm of copies would meet in one task.
+    return readings.mapInArrow(_drop_nearby_copies, readings.schema).dropDuplicates(["reading_id"])
 
 
 def start_job(

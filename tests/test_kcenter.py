@@ -11,7 +11,7 @@ from tests.samples import FIFTEEN_POINTS, Bag, awkward_bag, rows_of
 @pytest.fixture
 def small_pools(monkeypatch):
     """Make first proposals poor and groups large, so that challenges have to correct them."""
-    monkeypatch.setattr(traversal, "SLICE_POINTS", 100)
+    monkeypatch.setattr(traversal, "TASK_POINTS", 100)
     monkeypatch.setattr(traversal, "SCOUT_GRID", 2)
     monkeypatch.setattr(traversal, "NOMINEES_PER_STEP", 6)
 
