@@ -36,20 +36,21 @@ def is_valid_position(x: str = "x", y: str = "y") -> str:
     return f"({x} >= -{limit} AND {x} <= {limit} AND {y} >= -{limit} AND {y} <= {limit})"
 
 
-def _length(dx: str, dy: str) -> str:
+def length(dx: str, dy: str) -> str:
+    """The Euclidean length of a vector."""
     return f"sqrt(({dx}) * ({dx}) + ({dy}) * ({dy}))"
 
 
 def distance(x1: str = "x", y1: str = "y", x2: str = "other_x", y2: str = "other_y") -> str:
     """The Euclidean distance between two positions."""
-    return _length(f"{x1} - {x2}", f"{y1} - {y2}")
+    return length(f"{x1} - {x2}", f"{y1} - {y2}")
 
 
 # A bounding box, and the distances from (x, y) to its nearest and its farthest spot. Rounding is
 # monotonic, so these two bound the computed distance to every point in the box exactly.
 BOX_AGGREGATES = {"min_x": "min(x)", "max_x": "max(x)", "min_y": "min(y)", "max_y": "max(y)"}
-BOX_NEAR = _length("greatest(min_x - x, x - max_x, 0D)", "greatest(min_y - y, y - max_y, 0D)")
-BOX_FAR = _length("greatest(x - min_x, max_x - x)", "greatest(y - min_y, max_y - y)")
+BOX_NEAR = length("greatest(min_x - x, x - max_x, 0D)", "greatest(min_y - y, y - max_y, 0D)")
+BOX_FAR = length("greatest(x - min_x, max_x - x)", "greatest(y - min_y, max_y - y)")
 
 
 def cell_index(coordinate: str, d: Setting) -> str:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pointscope.kernels.batches import coordinates, with_columns
 from pointscope.kernels.kdtree import MAX_SCANNED_POINTS, closest_finder
 from pointscope.operators.nearest import NeighborIndex
-from pointscope.operators.points import count_positions
+from pointscope.operators.points import distinct_points
 from pointscope.plans.frames import aggregate, cogroup, derive, extend_schema, union_all
 from pointscope.plans.sizing import collect_if_few, use_all_cores
 from pointscope.plans.skew import salted_join, spread_hot_keys
@@ -40,8 +40,8 @@ def _assign_by_broadcast(points: DataFrame, centers: pa.Table, hit_type: str) ->
 
 
 def _assign_by_region(points: DataFrame, centers: DataFrame, hit_type: str) -> DataFrame:
-    index = NeighborIndex(centers.withColumnRenamed("_key", "point_id"), 1)
-    found = index.search(count_positions(points).drop("copies"))
+    targets = distinct_points(centers.withColumnRenamed("_key", "point_id"))
+    found = NeighborIndex(targets, 1, centers).search(points.select("x", "y").distinct())
     hits = found.selectExpr("x", "y", f"CAST(nearest[0] AS {hit_type}) AS _hit")
     return salted_join(points, hits, ["x", "y"])
 

@@ -5,7 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from pointscope.arguments import check_count, check_radius
-from pointscope.functions.geometry import MIN_RADIUS, clique_index, clique_reach, distance, operand
+from pointscope.functions.geometry import (
+    BOX_AGGREGATES,
+    MIN_RADIUS,
+    clique_index,
+    clique_reach,
+    distance,
+    length,
+    operand,
+)
 from pointscope.operators.components import (
     LINK_COLUMNS,
     label_touching_cells,
@@ -57,22 +65,45 @@ def _confirm_links(doubtful: DataFrame, cores: DataFrame, d: float) -> DataFrame
     return reached.select(LINK_COLUMNS).distinct()
 
 
+def _summarize_cells(cores: DataFrame) -> DataFrame:
+    """Per clique cell: its lowest id as ``node``, the positions it ``carried``, and their box."""
+    lowest = top_per_group(cores, ["i", "j"], "point_id", CARRIED_POSITIONS + 1, "_place")
+    return aggregate(
+        lowest,
+        ["i", "j"],
+        node="min(point_id)",
+        carried="collect_list(struct(x, y))",
+        has_more=f"count(*) > {CARRIED_POSITIONS}",
+        **BOX_AGGREGATES,
+    )
+
+
 def _link_cells(cells: DataFrame, cores: DataFrame, d: float) -> DataFrame:
     """The pairs of clique cells that hold two core positions within ``d`` of each other."""
-    gaps = [
-        f"greatest(min_{c} - other_max_{c}, other_min_{c} - max_{c}, 0D)" for c in ("x", "y")
-    ]
-    in_range = f"{distance(*gaps, '0D', '0D')} <= {operand(d)}"
-    pairs = block_pairs(cells, cells, clique_reach(d)).where(f"node < other_node AND {in_range}")
+    gaps = (f"greatest(min_{c} - other_max_{c}, other_min_{c} - max_{c}, 0D)" for c in "xy")
+    boxes_close = f"{length(*gaps)} <= {operand(d)}"
     close = f"{distance('p.x', 'p.y', 'q.x', 'q.y')} <= {operand(d)}"
-    pairs = derive(pairs, _linked=f"exists(carried, p -> exists(other_carried, q -> {close}))")
-    partial = f"greatest(n_positions, other_n_positions) > {CARRIED_POSITIONS}"
-    pairs = materialize(pairs.selectExpr(*LINK_COLUMNS, "_linked", f"{partial} AS _partial"))
-    links = pairs.where("_linked").select(LINK_COLUMNS)
-    doubtful = pairs.where("_partial AND NOT _linked").select(LINK_COLUMNS)
+    linked = f"{boxes_close} AND exists(carried, p -> exists(other_carried, q -> {close}))"
+    nearby = block_pairs(cells, cells, clique_reach(d)).where("node < other_node")
+    judged = derive(nearby, _linked=linked, _partial="has_more OR other_has_more")
+    judged = materialize(judged.select(*LINK_COLUMNS, "_linked", "_partial"))
+    links = judged.where("_linked").select(LINK_COLUMNS)
+    doubtful = judged.where("_partial AND NOT _linked").select(LINK_COLUMNS)
     return links if doubtful.isEmpty() else links.union(_confirm_links(doubtful, cores, d))
 
 
+def _place_outliers(outliers: DataFrame, cores: DataFrame, d: float) -> DataFrame:
+    """``point_id, role``, and for a border point the cell ``i, j`` of its nearest core point."""
+    nearest_core = aggregate(
+        pairs_around(outliers, cores, d),
+        ["point_id"],
+        _core="min(struct(dist, other_point_id, other_i AS i, other_j AS j))",
+    )
+    return outliers.join(nearest_core, "point_id", "left").selectExpr(
+        "point_id", "IF(_core IS NULL, 'noise', 'border') AS role", "_core.i", "_core.j"
+    )
+
+
 def density_clusters(points: DataFrame, d: float, m: int) -> DataFrame:
     """Exact DBSCAN: ``point_id, role, cluster_id``.
 
@@ -84,32 +115,11 @@ def density_clusters(points: DataFrame, d: float, m: int) -> DataFrame:
     check_radius("d", d, minimum=MIN_RADIUS)
     outliers, inliers = split_outliers(points.select("point_id", "x", "y"), d, m)
     cores = materialize(_in_cliques(distinct_points(inliers).drop("copies"), d))
-    lowest = top_per_group(cores, ["i", "j"], "point_id", CARRIED_POSITIONS + 1, "_place")
-    cells = aggregate(
-        lowest,
-        ["i", "j"],
-        node="min(point_id)",
-        n_positions="count(*)",
-        carried="collect_list(struct(x, y))",
-        # The box of a cell that carries only some of its positions is not known here.
-        **{
-            f"{end}_{c}": f"IF(count(*) > {CARRIED_POSITIONS}, double('{sign}inf'), {end}({c}))"
-            for end, sign in (("min", "-"), ("max", "+"))
-            for c in "xy"
-        },
-    )
-    cells = materialize(cells)
+    cells = materialize(_summarize_cells(cores))
     merges = merge_linked(_link_cells(cells, cores, d))
     labels = to_roots(cells.selectExpr("i", "j", "node AS cluster_id"), "cluster_id", merges)
 
-    nearest_core = aggregate(
-        pairs_around(outliers, cores, d),
-        ["point_id"],
-        _core="min(struct(dist, other_point_id, other_i AS i, other_j AS j))",
-    )
-    fringe = outliers.join(nearest_core, "point_id", "left").selectExpr(
-        "point_id", "IF(_core IS NULL, 'noise', 'border') AS role", "_core.i", "_core.j"
-    )
     placed = _in_cliques(inliers, d).selectExpr("point_id", "'core' AS role", "i", "j")
-    labeled = salted_join(placed.union(fringe), labels, ["i", "j"], "left", _in_cliques(points, d))
+    placed = placed.union(_place_outliers(outliers, cores, d))
+    labeled = salted_join(placed, labels, ["i", "j"], "left", like=_in_cliques(points, d))
     return labeled.drop("i", "j")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from pointscope.arguments import check_count
 from pointscope.functions.geometry import BOX_AGGREGATES
-from pointscope.kernels.batches import as_lists, coordinates, with_columns
+from pointscope.kernels.batches import as_lists, coordinates, rank_in_run, with_columns
 from pointscope.kernels.kdtree import KDTree, leaf_size_for
 from pointscope.operators.regions import assign_regions, deal_out, plan_regions
 from pointscope.plans.frames import aggregate, cogroup, derive, extend_schema, union_all
@@ -24,38 +24,68 @@ from pointscope.plans.skew import spread_hot_keys, top_per_group
 # A region with many more probes than this is searched by several tasks.
 GROUP_PROBES = 200_000
 
-NEAREST_TYPE = "ARRAY<STRUCT<dist: DOUBLE, point_id: BIGINT>>"
+# What a search of one region adds to a probe: its answer there, how far that answer reaches, and
+# the other regions within that reach.
+FINDINGS = "nearest ARRAY<STRUCT<dist: DOUBLE, point_id: LONG>>, _reach DOUBLE, _abroad ARRAY<LONG>"
+
+
+def _search_region(probes: pa.Table, targets: pa.Table, k: int, regions: KDTree) -> pa.Table:
+    """Add the ``FINDINGS``, looking no farther than each probe's ``_bound``."""
+    (x, y), reach = coordinates(probes), probes["_bound"].to_numpy().copy()
+    nobody = np.empty(0, np.int64)
+    probe, ids, dist = nobody, nobody, np.empty(0)
+    if len(x) and targets.num_rows:
+        targets = targets.sort_by("point_id")
+        repeats = np.minimum(targets["copies"].to_numpy(), k)
+        targets = targets.take(np.repeat(np.arange(targets.num_rows), repeats))
+        probe, point, dist = KDTree(*coordinates(targets), leaf_size_for(k)).nearest(x, y, k, reach)
+        ids = targets["point_id"].to_numpy()[point]
+    is_kth = rank_in_run(probe) == k - 1
+    reach[probe[is_kth]] = dist[is_kth]
+
+    in_reach = [(nobody, nobody), *regions.leaves_in_reach(x, y, reach, k)]
+    traveller, region = (np.concatenate(column) for column in zip(*in_reach))
+    is_foreign = region != probes["_region"].to_numpy()[traveller]
+    hits = pa.StructArray.from_arrays([dist, ids], ["dist", "point_id"])
+    return with_columns(
+        probes,
+        nearest=as_lists(probe, hits, len(x)),
+        _reach=reach,
+        _abroad=as_lists(traveller[is_foreign], pa.array(region[is_foreign]), len(x)),
+    )
 
 
 class NeighborIndex:
-    """A point table stored by region, ready to be searched for ``k`` nearest points.
+    """Targets stored by region, ready to be searched for the ``k`` nearest.
 
     Searches add the column ``nearest``: up to ``k`` pairs ``(dist, point_id)`` in ascending order.
     """
 
-    def __init__(self, points: DataFrame, k: int, one_per_position: bool = False):
+    def __init__(self, targets: DataFrame, k: int, source: DataFrame):
+        """Index ``point_id, x, y, copies``, with at most ``k`` rows per position.
+
+        A row counts ``copies`` times. The regions are planned on the ``source`` of the targets,
+        which is cheaper to scan.
+        """
         check_count("k", k, minimum=1)
-        self.k = k
-        self._regions = plan_regions(points)
-        # Only the k lowest ids of a position can be anyone's neighbors, which flattens piles.
-        points = points.selectExpr("CAST(point_id AS BIGINT) AS point_id", "x", "y")
-        copies = 1 if one_per_position else k
-        thinned = top_per_group(points, ["x", "y"], "point_id", copies, "_copy")
-        self._targets = materialize(assign_regions(thinned, self._regions))
+        self._k = k
+        self._regions = plan_regions(source)
+        targets = targets.selectExpr("bigint(point_id) AS point_id", "x", "y", "copies")
+        self._targets = materialize(assign_regions(targets, self._regions))
         self._measure_regions()
 
     def search(self, probes: DataFrame) -> DataFrame:
         """Add ``nearest`` to distinct rows that have an ``x`` and a ``y``."""
         placed = derive(assign_regions(probes, self._regions), _bound="double('inf')")
-        return self._finish(self._visit(placed))
+        return self._finish(self._visit(placed), probes.columns)
 
-    def search_own_positions(self, answer: str = "nearest") -> DataFrame:
-        """``point_id, x, y, nearest`` for the lowest id of each indexed position.
+    def search_targets(self, answer: str = "nearest") -> DataFrame:
+        """``point_id, x, y, nearest`` for the targets themselves, each of which finds itself too.
 
         A SQL expression given as ``answer`` takes the place of the lists as early as possible.
         """
-        probes = derive(self._targets.where("_copy = 1").drop("_copy"), _bound="double('inf')")
-        return self._finish(self._visit(probes, balanced=True), answer)
+        probes = derive(self._targets.drop("copies"), _bound="double('inf')")
+        return self._finish(self._visit(probes, balanced=True), ["point_id", "x", "y"], answer)
 
     def _measure_regions(self) -> None:
         """Replace the sample's boxes by those of all targets, which makes routing exact."""
@@ -65,65 +95,40 @@ class NeighborIndex:
         self._regions.set_leaf_boxes(*boxes)
 
     def _visit(self, probes: DataFrame, balanced: bool = False) -> DataFrame:
-        """Add the ``nearest`` targets in each probe's ``_region`` and within its ``_bound``."""
-        k, targets, keys = self.k, self._targets.drop("_copy"), ["_region"]
+        """Add the ``FINDINGS`` in each probe's ``_region``."""
+        k, regions, targets, keys = self._k, self._regions, self._targets, ["_region"]
         if not balanced:
             probes, targets, keys = spread_hot_keys(probes, targets, keys, group_rows=GROUP_PROBES)
-        n_tasks = max(self._regions.n_leaves, shuffle_partitions(probes) if keys[1:] else 1)
+        n_tasks = max(regions.n_leaves, shuffle_partitions(probes) if keys[1:] else 1)
         probes, targets = (deal_out(side, " + ".join(keys), n_tasks) for side in (probes, targets))
+        found = cogroup(probes, targets, ["_task", *keys]).applyInArrow(
+            lambda visitors, residents: _search_region(visitors, residents, k, regions),
+            extend_schema(probes, FINDINGS),
+        )
+        return found.drop("_task", "_bound", *keys)
 
-        def search_region(visitors: pa.Table, residents: pa.Table) -> pa.Table:
-            probe, dist, ids = _nearest_in_table(visitors, residents, k)
-            nearest = pa.StructArray.from_arrays([dist, ids], ["dist", "point_id"])
-            return with_columns(visitors, nearest=as_lists(probe, nearest, visitors.num_rows))
-
-        schema = extend_schema(probes, f"nearest {NEAREST_TYPE}")
-        found = cogroup(probes, targets, ["_task", *keys]).applyInArrow(search_region, schema)
-        return found.drop("_task", *keys[1:])
-
-    def _finish(self, at_home: DataFrame, answer: str = "nearest") -> DataFrame:
+    def _finish(self, at_home: DataFrame, columns: list[str], answer: str = "nearest") -> DataFrame:
         """Complete the answers from the probes' own regions with those from others in reach."""
-        regions, k = self._regions, self.k
-        columns = [name for name in at_home.columns if name not in ("_region", "_bound", "nearest")]
-
-        @F.arrow_udf("array<long>")
-        def regions_in_reach(x: pa.Array, y: pa.Array, bound: pa.Array) -> pa.Array:
-            reach = regions.leaves_in_reach(x.to_numpy(), y.to_numpy(), bound.to_numpy().copy(), k)
-            probe, region = (np.concatenate(column) for column in zip(*reach))
-            return as_lists(probe, pa.array(region), len(x))
-
-        bounded = derive(at_home, _bound=f"coalesce(get(nearest, {k - 1}).dist, _bound)")
-        abroad = F.array_remove(regions_in_reach("x", "y", "_bound"), F.col("_region"))
-        routed = derive(
-            bounded.withColumn("_abroad", abroad),
-            _travels="size(_abroad) > 0",
-            _answer=f"IF(size(_abroad) = 0, {answer}, NULL)",
-            nearest="IF(size(_abroad) > 0, nearest, NULL)",
+        routed = materialize(
+            derive(
+                derive(at_home, _travels="size(_abroad) > 0"),
+                _answer=f"IF(_travels, NULL, {answer})",
+                nearest="IF(_travels, nearest, NULL)",
+            )
         )
-        routed = materialize(routed)
-
         travellers = routed.where("_travels")
-        trips = travellers.select(*columns, "_bound", F.explode("_abroad").alias("_region"))
-        found = union_all([travellers, self._visit(trips)])
-        best = f"slice(sort_array(flatten(collect_list(nearest))), 1, {k})"
-        merged = aggregate(found, columns, nearest=best)
+        trips = travellers.selectExpr(*columns, "_reach AS _bound", "explode(_abroad) AS _region")
+        best = f"slice(sort_array(flatten(collect_list(nearest))), 1, {self._k})"
+        merged = aggregate(union_all([travellers, self._visit(trips)]), columns, nearest=best)
         settled = routed.where("NOT _travels").select(*columns, "_answer")
         return derive(merged, nearest=answer).union(settled)
 
 
-def _nearest_in_table(probes: pa.Table, targets: pa.Table, k: int) -> tuple[np.ndarray, ...]:
-    """(probe, dist, point_id) arrays for the probes of one region."""
-    if not probes.num_rows or not targets.num_rows:
-        return np.empty(0, np.intp), np.empty(0), np.empty(0, np.int64)
-    targets = targets.sort_by("point_id")
-    tree = KDTree(*coordinates(targets), leaf_size_for(k))
-    probe, point, dist = tree.nearest(*coordinates(probes), k, probes["_bound"].to_numpy())
-    return probe, dist, targets["point_id"].to_numpy()[point]
-
-
 def nearest_neighbors(probes: DataFrame, points: DataFrame, k: int) -> DataFrame:
     """Each distinct probe row with its ``k`` nearest: ``neighbor_rank, neighbor_id, dist``."""
-    found = NeighborIndex(points, k).search(probes)
+    # Only the k lowest ids of a position can be anyone's neighbors, which flattens piles.
+    thinned = top_per_group(points.select("point_id", "x", "y"), ["x", "y"], "point_id", k, "_copy")
+    found = NeighborIndex(derive(thinned, copies="1"), k, points).search(probes)
     ranked = found.select(*probes.columns, F.posexplode("nearest").alias("_place", "_hit"))
     hit = {"neighbor_rank": "_place + 1", "neighbor_id": "_hit.point_id", "dist": "_hit.dist"}
     return derive(ranked, **hit).drop("_place", "_hit")

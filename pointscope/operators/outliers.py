@@ -19,6 +19,7 @@ from pointscope.operators.pairs import pairs_around
 from pointscope.operators.points import count_positions
 from pointscope.plans.frames import add_up_counts, aggregate, derive, quoted
 from pointscope.plans.lineage import materialize
+from pointscope.plans.sizing import use_all_cores
 from pointscope.plans.skew import salted_join, top_per_group
 
 # Up to this m, candidates are sparse enough to be compared with the points directly.
@@ -37,7 +38,8 @@ def assign_cliques(points: DataFrame, d: Setting) -> DataFrame:
 def outlier_candidates(points: DataFrame, d: Setting, m: int, by: Sequence[str] = ()) -> DataFrame:
     """The points in clique cells of at most ``m``; adds ``CLIQUE`` and a ``_seat`` in the cell."""
     cell = [*by, *CLIQUE]
-    seated = top_per_group(assign_cliques(points, d), cell, quoted(points.columns), m + 1, "_seat")
+    in_cliques = use_all_cores(assign_cliques(points, d), *cell)
+    seated = top_per_group(in_cliques, cell, quoted(points.columns), m + 1, "_seat")
     sized = derive(seated, _seats=f"count(*) OVER (PARTITION BY {quoted(cell)})")
     return sized.where(f"_seats <= {m}").drop("_seats")
 

@@ -31,7 +31,7 @@ def plan_regions(points: DataFrame) -> KDTree:
     wanted = max(n_points // REGION_ROWS + 1, min(cores, n_points // MIN_REGION_ROWS))
     n_regions = min(1 << (wanted - 1).bit_length(), MAX_REGIONS)
     n_samples = min(n_regions * SAMPLES_PER_REGION, MAX_SAMPLES)
-    drawn = points.select("x", "y").sample(min(1.0, n_samples / max(n_points, 1)), seed=0)
+    drawn = points.select("x", "y").sample(fraction=min(1.0, n_samples / max(n_points, 1)), seed=0)
     x, y = coordinates(drawn.toArrow())
     sample = np.unique(np.append(x + 1j * y, 0))  # distinct positions, and never empty
     # Leaves hold one to two times the size asked for, so aim at the middle of that range.

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pointscope.arguments import check_count
 from pointscope.operators.nearest import NeighborIndex
 from pointscope.operators.outliers import split_outliers
+from pointscope.operators.points import distinct_points
 from pointscope.plans.frames import aggregate, as_other, derive
 from pointscope.plans.lineage import materialize
 from pointscope.plans.skew import salted_join, top_overall
@@ -18,8 +19,8 @@ MIN_REACH = "1e-9D"
 def _kth_distance(points: DataFrame, k: int, name: str) -> DataFrame:
     """Per position, the distance to the ``k``-th other point; null if there are too few."""
     check_count("k", k)
-    found = NeighborIndex(points, k + 1).search_own_positions(f"get(nearest, {k}).dist")
-    return found.withColumnRenamed("nearest", name)
+    index = NeighborIndex(distinct_points(points), k + 1, points)
+    return index.search_targets(f"get(nearest, {k}).dist").withColumnRenamed("nearest", name)
 
 
 def critical_radius(points: DataFrame, m: int) -> DataFrame:
@@ -47,9 +48,9 @@ def local_outlier_factor(points: DataFrame, k: int) -> DataFrame:
     null if there are not ``k`` other positions.
     """
     check_count("k", k, minimum=1)
-    found = NeighborIndex(points, k + 1, one_per_position=True).search_own_positions()
+    index = NeighborIndex(derive(distinct_points(points), copies="1"), k + 1, points)
     others = f"slice(filter(nearest, hit -> hit.point_id != point_id), 1, {k})"
-    found = found.selectExpr("point_id", f"{others} AS nearest")
+    found = index.search_targets(others).drop("x", "y")
     found = materialize(derive(found, k_dist=f"get(nearest, {k - 1}).dist"))
     each_neighbor = "inline_outer(nearest) AS (dist, other_point_id)"
     edges = found.selectExpr("point_id", "k_dist", each_neighbor)
@@ -68,7 +69,7 @@ def local_outlier_factor(points: DataFrame, k: int) -> DataFrame:
 def nearest_inliers(points: DataFrame, d: float, m: int) -> DataFrame:
     """For each exact outlier, the closest inlier: ``point_id, inlier_id, dist``; nulls if none."""
     outliers, inliers = split_outliers(points.select("point_id", "x", "y"), d, m)
-    found = NeighborIndex(materialize(inliers), 1).search(outliers)
+    found = NeighborIndex(distinct_points(inliers), 1, points).search(outliers)
     return found.selectExpr(
         "point_id", "get(nearest, 0).point_id AS inlier_id", "get(nearest, 0).dist AS dist"
     )

@@ -26,14 +26,7 @@ from pointscope.arguments import Setting, check_count, is_column
 from pointscope.kernels.batches import regroup
 from pointscope.kernels.traversal import challenge, scout, traverse, weigh
 from pointscope.operators.centers import nearest_center
-from pointscope.plans.frames import (
-    aggregate,
-    cogroup,
-    derive,
-    explode_values,
-    extend_schema,
-    quoted,
-)
+from pointscope.plans.frames import aggregate, cogroup, derive, explode_values, extend_schema
 from pointscope.plans.lineage import materialize
 from pointscope.plans.sizing import is_small, shuffle_partitions, use_all_cores
 from pointscope.plans.skew import salted_join, top_per_group
@@ -140,33 +133,31 @@ def _settle_groups(sliced: DataFrame, k: Setting, by: list[str]) -> DataFrame:
     """Propose and challenge for all groups at once. A group drops out as soon as it is exact."""
     keys, columns = [*by, "_slice"], sliced.drop("_slice").columns
 
-    def meet_proposals(
-        pieces: DataFrame, pool: DataFrame, kernel: Callable, fields: str
-    ) -> DataFrame:
-        proposals = _traverse_small_groups(pool, k, by)
-        every_slice = "explode(sequence(0, _slices - 1)) AS _slice"
-        copies = proposals.selectExpr(*columns, every_slice, f"* EXCEPT ({quoted(columns)})")
-        return cogroup(pieces, copies, keys).applyInArrow(kernel, extend_schema(sliced, fields))
+    def proposals(pool: DataFrame) -> DataFrame:
+        """Each group's traversal of its pool, once for every slice of the group."""
+        centers = _traverse_small_groups(pool, k, by)
+        return derive(centers, _slice="explode(sequence(0, _slices - 1))")
 
     def contest(piece: pa.Table, proposal: pa.Table) -> pa.Table:
         return challenge(piece, proposal, _quota(proposal["_slices"][0].as_py()))
 
+    nominee_schema = extend_schema(sliced, NOMINEE_FIELDS)
     scouts = sliced.groupBy(*keys).applyInArrow(
-        lambda piece: scout(piece, SCOUT_GRID // 2, SCOUTS_PER_CELL),
-        extend_schema(sliced, NOMINEE_FIELDS),
+        lambda piece: scout(piece, SCOUT_GRID // 2, SCOUTS_PER_CELL), nominee_schema
     )
     pool = materialize(_shortlist(scouts, by, SCOUTS_PER_CELL).select(columns))
-    contested = sliced, pool
+    open_slices, open_pool = sliced, pool
     while True:
-        nominees = meet_proposals(*contested, contest, NOMINEE_FIELDS)
-        shortlist = _shortlist(nominees, by, NOMINEES_PER_STEP)
+        met = cogroup(open_slices, proposals(open_pool), keys)
+        shortlist = _shortlist(met.applyInArrow(contest, nominee_schema), by, NOMINEES_PER_STEP)
         fresh = materialize(shortlist.join(pool, [*by, "point_id"], "anti"))
         upset = materialize(fresh.where("_wins").select(by).distinct())
         if upset.isEmpty():
             break
         pool = pool.union(fresh.select(columns))
-        contested = [rows.join(upset, by, "semi").select(rows.columns) for rows in (sliced, pool)]
-    shares = meet_proposals(sliced, pool, weigh, CENTER_FIELDS)
+        open_slices, open_pool = sliced.join(upset, by, "semi"), pool.join(upset, by, "semi")
+    final = proposals(pool)
+    shares = cogroup(sliced, final, keys).applyInArrow(weigh, final.schema)
     center = {name: f"first({name})" for name in ("point_id", "x", "y", "dist", "radius")}
     return materialize(aggregate(shares, [*by, "center_rank"], **center, weight="sum(weight)"))
 

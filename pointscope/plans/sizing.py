@@ -43,13 +43,15 @@ def widen(rows: DataFrame, partitions: int) -> DataFrame:
     return rows
 
 
-def use_all_cores(rows: DataFrame, reused: bool = False) -> DataFrame:
+def use_all_cores(rows: DataFrame, *keys: str, reused: bool = False) -> DataFrame:
     """Spread a small input, which Spark would read in one task, ahead of a compute-heavy step.
 
-    If it is ``reused`` in several passes, it is stored that way. Large inputs are left alone.
+    It is partitioned by the step's ``keys``, if any, and stored if it is ``reused`` in several
+    passes. Large inputs are left alone.
     """
     size = _estimated_bytes(rows)
     tasks = min(size // HEAVY_TASK_BYTES, rows.sparkSession.sparkContext.defaultParallelism)
     if size > SMALL_INPUT_BYTES or tasks < 2:
         return rows
-    return materialize(rows.repartition(tasks)) if reused else rows.repartition(tasks)
+    spread = rows.repartition(tasks, *keys)
+    return materialize(spread) if reused else spread

@@ -28,7 +28,7 @@ MAX_HOT_KEYS = 100_000
 
 def load_sample(rows: DataFrame) -> DataFrame:
     """The rows from which the load of each key is estimated."""
-    return rows.sample(LOAD_SAMPLE, seed=0)
+    return rows.sample(fraction=LOAD_SAMPLE, seed=0)
 
 
 def scaled_up(count: str) -> str:

@@ -37,9 +37,9 @@ def test_core_queries_use_equi_joins_and_stay_in_the_jvm(spark, data_dir, query,
     assert _shuffles(plan) == shuffles
 
 
-def test_dense_cells_are_trimmed_before_the_shuffle(spark, data_dir):
+def test_dense_cells_are_trimmed_before_the_shuffle(spark, data_dir, salting):
     plan = _final_plan(outliers.exact_outliers(spark, data_dir))
-    assert re.search("WindowGroupLimit.*Partial", plan)
+    assert re.search(r"Exchange .*\n.*WindowGroupLimit.*Partial", plan)
 
 
 def test_assigning_to_few_centers_shuffles_nothing(spark, data_dir):
