@@ -19,7 +19,7 @@ from functools import partial
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import StorageLevel
+from pyspark import StorageLevel, TaskContext
 from pyspark.sql import DataFrame
 
 from pointscope.arguments import Setting, check_count, is_column
@@ -39,6 +39,8 @@ TASK_POINTS = 500_000
 SCOUT_GRID = 256
 SCOUTS_PER_CELL = 2
 NOMINEES_PER_STEP = 128
+
+# Any number of slices together nominate about as many points as this many would.
 FULL_QUOTA_SLICES = 64
 
 CENTER_FIELDS = "center_rank INT, dist DOUBLE, radius DOUBLE, weight BIGINT"
@@ -56,6 +58,12 @@ def _quota(n_slices: int) -> int:
     return min(NOMINEES_PER_STEP, math.ceil(FULL_QUOTA_SLICES * NOMINEES_PER_STEP / n_slices))
 
 
+def _scout(piece: pa.Table, number: int, n_slices: int, grid: int) -> pa.Table:
+    """Evenly spaced slices seed the pool. The others only say where they would start."""
+    seeds_pool = number % math.ceil(n_slices / FULL_QUOTA_SLICES) == 0
+    return scout(piece, grid if seeds_pool else 1, SCOUTS_PER_CELL)
+
+
 def _poll(points: DataFrame, nominate: Callable[[pa.Table], pa.Table], per_slot: int) -> pa.Table:
     """One pass over the points where they lie, returning the shortlist."""
 
@@ -69,12 +77,15 @@ def _poll(points: DataFrame, nominate: Callable[[pa.Table], pa.Table], per_slot:
 
 def _traverse_table(points: DataFrame, k: float, shrink: float = math.inf) -> DataFrame:
     points = use_all_cores(points, reused=True)
-    quota = _quota(points.rdd.getNumPartitions() or 1)
-    scouts = _poll(points, lambda piece: scout(piece, SCOUT_GRID, SCOUTS_PER_CELL), SCOUTS_PER_CELL)
-    pool = scouts.drop_columns("_wins")
+    n_slices = points.rdd.getNumPartitions() or 1
+
+    def seed(piece: pa.Table) -> pa.Table:
+        return _scout(piece, TaskContext.get().partitionId(), n_slices, SCOUT_GRID)
+
+    pool = _poll(points, seed, SCOUTS_PER_CELL).drop_columns("_wins")
     while True:
         proposal = traverse(pool, k, shrink)
-        contest = partial(challenge, proposal=proposal, per_slot=quota)
+        contest = partial(challenge, proposal=proposal, per_slot=_quota(n_slices))
         nominees = _poll(points, contest, NOMINEES_PER_STEP)
         fresh = nominees.filter(pc.invert(pc.is_in(nominees["point_id"], pool["point_id"])))
         if not pc.any(fresh["_wins"]).as_py():
@@ -138,13 +149,15 @@ def _settle_groups(sliced: DataFrame, k: Setting, by: list[str]) -> DataFrame:
         centers = _traverse_small_groups(pool, k, by)
         return derive(centers, _slice="explode(sequence(0, _slices - 1))")
 
+    def seed(piece: pa.Table) -> pa.Table:
+        number, n_slices = piece["_slice"][0].as_py(), piece["_slices"][0].as_py()
+        return _scout(piece, number, n_slices, SCOUT_GRID // 2)
+
     def contest(piece: pa.Table, proposal: pa.Table) -> pa.Table:
         return challenge(piece, proposal, _quota(proposal["_slices"][0].as_py()))
 
     nominee_schema = extend_schema(sliced, NOMINEE_FIELDS)
-    scouts = sliced.groupBy(*keys).applyInArrow(
-        lambda piece: scout(piece, SCOUT_GRID // 2, SCOUTS_PER_CELL), nominee_schema
-    )
+    scouts = sliced.groupBy(*keys).applyInArrow(seed, nominee_schema)
     pool = materialize(_shortlist(scouts, by, SCOUTS_PER_CELL).select(columns))
     open_slices, open_pool = sliced, pool
     while True:

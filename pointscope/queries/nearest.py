@@ -16,10 +16,14 @@ ISOLATION_NEIGHBOR, MOST_ISOLATED = 20, 100
 
 
 def _with_kth_distance_sql(k: int) -> str:
+    kth = f"min({sql.dist()}, {k + 1})[{k + 1}] AS kth"
     return f"""(
-    SELECT * FROM {sql.POINTS} JOIN (
-        SELECT a.x, a.y, min({sql.dist()}, {k + 1})[{k + 1}] AS kth
-        FROM {sql.POSITIONS} a, {sql.POINTS} b GROUP BY ALL) USING (x, y))"""
+    WITH nearby AS (SELECT a.x, a.y, {kth}
+                    FROM {sql.POSITIONS} a JOIN {sql.POINTS} b ON {sql.near(20)} GROUP BY ALL),
+         anywhere AS (SELECT a.x, a.y, {kth}
+                      FROM nearby a, {sql.POINTS} b WHERE a.kth IS NULL GROUP BY ALL)
+    SELECT * FROM {sql.POINTS}
+    JOIN (FROM nearby WHERE kth IS NOT NULL UNION ALL FROM anywhere) USING (x, y))"""
 
 
 def critical_radius(spark: SparkSession, data_dir: str) -> DataFrame:

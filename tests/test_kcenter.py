@@ -14,6 +14,7 @@ def small_pools(monkeypatch):
     monkeypatch.setattr(traversal, "TASK_POINTS", 100)
     monkeypatch.setattr(traversal, "SCOUT_GRID", 2)
     monkeypatch.setattr(traversal, "NOMINEES_PER_STEP", 6)
+    monkeypatch.setattr(traversal, "FULL_QUOTA_SLICES", 1)
 
 
 def _chosen(centers):
