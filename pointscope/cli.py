@@ -1,66 +1,158 @@
-"""The command line: ``python -m pointscope <job> ...``, also through ``spark-submit``."""
+"""The command line: ``python -m pointscope <command> ...``, also through ``spark-submit``."""
 
 from __future__ import annotations
 
-import argparse
+from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
+from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from pointscope.jobs import reports
-from pointscope.operators.points import as_points
+from pointscope.jobs import batches, corrections, daily, publish, reports
+from pointscope.operators.points import as_points, valid_points
+from pointscope.queries.catalog import all_queries
+from pointscope.sources.store import Store
 from pointscope.sources.text import read_points
+from pointscope.streaming.files import start_file_ingest
 
+ARGUMENTS = {
+    "path": {"help": "a file, folder or glob of headerless x,y text"},
+    "folder": {"help": "a folder in which x,y text files land, one subfolder per input"},
+    "points": {"help": "a Parquet table with point_id, x and y"},
+    "changes": {"help": "a Parquet log of changes to the points"},
+    "requests": {"help": "a Parquet table of requested runs"},
+    "lines": {"help": "a Parquet table with the text lines of their inputs"},
+    "store": {"help": "the folder of the job's tables; use the same one to resume or rerun"},
+    "name": {"help": "one of the names that the queries command lists"},
+    "data_dir": {"help": "a folder of Parquet tables"},
+    "output": {"help": "a new folder for the result, as Parquet"},
+    "d": {"type": float, "help": "the neighborhood radius"},
+    "m": {"type": int, "help": "the most neighbors of an outlier, itself included"},
+    "k": {"type": int, "help": "the number of centers"},
+    "top": {"type": int, "help": "the number of outliers and of cells to list"},
+    "parts": {"type": int, "help": "the number of groups to cluster, or of partitions to read"},
+    "--strict": {"action": "store_true", "help": "fail on a bad line or a zero radius"},
+    "--parquet": {"action": "store_true", "help": "the path is a Parquet table with x and y"},
+    "--day": {"type": date.fromisoformat, "help": "recompute this day instead of missing ones"},
+    "--grid-d": {"type": float, "help": "also keep the density grid for this radius"},
+    "--every": {"help": "keep running and look for files this often, such as '1 minute'"},
+}
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="pointscope", description="Find outliers in 2-D points.")
-    jobs = parser.add_subparsers(dest="job", required=True)
-    exact = jobs.add_parser("outliers", help="exact and grid outlier counts, side by side")
-    grid = jobs.add_parser("grid", help="grid outlier counts only")
-    auto = jobs.add_parser("auto-radius", help="grid outlier counts at the k-center radius")
-    for job in (exact, grid, auto):
-        job.add_argument("path", help="a file, folder or glob of headerless x,y text")
-        if job is not auto:
-            job.add_argument("d", type=float, help="the neighborhood radius")
-        job.add_argument("m", type=int, help="the most neighbors of an outlier, itself included")
-        if job is auto:
-            job.add_argument("k", type=int, help="the number of centers")
-            job.add_argument("parts", type=int, help="the number of groups to cluster separately")
-        else:
-            job.add_argument("top", type=int, help="the number of outliers and cells to list")
-            job.add_argument("parts", type=int, help="the least number of partitions to read into")
-        job.add_argument("--strict", action="store_true", help="fail on a bad line or zero radius")
-    grid.add_argument("--parquet", action="store_true", help="read a Parquet table with x and y")
-    return parser
-
-
-def _run(spark: SparkSession, args: argparse.Namespace) -> reports.Report:
-    if args.job == "auto-radius":
-        return reports.auto_radius_report(spark, args.path, args.m, args.k, args.parts, args.strict)
+
+def _spark() -> SparkSession:
+    return SparkSession.builder.appName("pointscope").getOrCreate()
+
+
+def _table(path: str) -> DataFrame:
+    return _spark().read.parquet(path)
+
+
+def _store(args: Namespace) -> Store:
+    return Store(_spark(), args.store)
+
+
+def _print_report(report: reports.Report) -> None:
+    print(*(f"{name}={value}" for name, value in report.arguments.items()))
+    print(*report.rows.columns, sep="\t")
+    for row in report.rows.orderBy(report.rows.columns[:2]).toLocalIterator():
+        print(*("" if value is None else value for value in row), sep="\t")
+    for step, seconds in report.seconds.items():
+        print(f"{step}: {seconds:.3f} s")
+
+
+def _outliers(args: Namespace) -> None:
+    """Report exact and grid outlier counts side by side."""
+    settings = args.d, args.m, args.top, args.parts
+    _print_report(reports.outlier_report(_spark(), args.path, *settings, args.strict))
+
+
+def _grid(args: Namespace) -> None:
+    """Report grid outlier counts only."""
     settings = args.d, args.m, args.top, args.parts
-    if args.job == "outliers":
-        return reports.outlier_report(spark, args.path, *settings, args.strict)
     reports.check_outlier_arguments(*settings)
     if args.parquet:
-        points = as_points(spark.read.parquet(args.path), "x", "y", strict=args.strict)
+        points = as_points(_table(args.path), "x", "y", strict=args.strict)
     else:
-        points = read_points(spark, args.path, args.strict)
-    return reports.grid_report(points, *settings)
+        points = read_points(_spark(), args.path, args.strict)
+    _print_report(reports.grid_report(points, *settings))
+
+
+def _auto_radius(args: Namespace) -> None:
+    """Report grid outlier counts at the k-center radius."""
+    settings = args.m, args.k, args.parts
+    _print_report(reports.auto_radius_report(_spark(), args.path, *settings, args.strict))
+
+
+def _batch(args: Namespace) -> None:
+    """Do all requested runs that have no result yet."""
+    for run in (batches.run_outlier_batch, batches.run_auto_radius_batch):
+        run(_table(args.requests), _table(args.lines), _store(args))
+
+
+def _ingest(args: Namespace) -> None:
+    """Load new text files into a point table and a quarantine."""
+    start_file_ingest(args.folder, _store(args), every=args.every).awaitTermination()
+
+
+def _export(args: Namespace) -> None:
+    """Publish the points without outliers and invalid rows."""
+    publish.export_clean_points(_table(args.points), args.d, args.m, _store(args))
+
+
+def _daily(args: Namespace) -> None:
+    """Fill in the table of each day's outliers, by observed_at."""
+    points = valid_points(_table(args.points))
+    if args.day:
+        daily.refresh_days(points, [args.day], args.d, args.m, _store(args))
+    else:
+        daily.backfill(points, args.d, args.m, _store(args))
+
+
+def _merge(args: Namespace) -> None:
+    """Merge a change log into a stored copy of the points."""
+    corrections.create_point_table(_table(args.points), _store(args), args.grid_d)
+    corrections.merge_changes(_table(args.changes), _store(args))
+
+
+def _queries(_: Namespace) -> None:
+    """List the ready-made analyses."""
+    for name, query in all_queries().items():
+        print(f"{name}: {query.__doc__}")
+
+
+def _query(args: Namespace) -> None:
+    """Run a ready-made analysis."""
+    queries = all_queries()
+    if args.name not in queries:
+        raise ValueError(f"no query is named {args.name!r}")
+    queries[args.name](_spark(), args.data_dir).write.parquet(args.output)
+
+
+COMMANDS = {
+    "outliers": (_outliers, "path d m top parts --strict"),
+    "grid": (_grid, "path d m top parts --strict --parquet"),
+    "auto-radius": (_auto_radius, "path m k parts --strict"),
+    "batch": (_batch, "requests lines store"),
+    "ingest": (_ingest, "folder store --every"),
+    "export": (_export, "points d m store"),
+    "daily": (_daily, "points d m store --day"),
+    "merge": (_merge, "points changes store --grid-d"),
+    "queries": (_queries, ""),
+    "query": (_query, "name data_dir output"),
+}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one job, and print its arguments, its rows and its running times."""
-    parser = _parser()
+    """Run one command. Unusable arguments end the program with a usage message."""
+    parser = ArgumentParser(prog="pointscope", description="Find outliers in 2-D points.")
+    commands = parser.add_subparsers(required=True, metavar="command")
+    for name, (run, arguments) in COMMANDS.items():
+        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        command.set_defaults(run=run)
+        for argument in arguments.split():
+            command.add_argument(argument, **ARGUMENTS[argument])
     args = parser.parse_args(argv)
-    spark = SparkSession.builder.appName("pointscope").getOrCreate()
     try:
-        report = _run(spark, args)
+        args.run(args)
     except (ValueError, FileNotFoundError) as error:
         parser.error(str(error))
-    print(*(f"{name}={value}" for name, value in report.arguments.items()))
-    order = [name for name in ("item", "item_rank", "center_rank") if name in report.rows.columns]
-    print(*report.rows.columns, sep="\t")
-    for row in report.rows.orderBy(order).toLocalIterator():
-        print(*("" if value is None else value for value in row), sep="\t")
-    for step, seconds in report.seconds.items():
-        print(f"{step}: {seconds:.3f} s")

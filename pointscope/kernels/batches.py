@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +35,20 @@ def regroup(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held).combine_chunks()
 
 
+def split_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.Table]:
+    """One table per group, from a stream that is sorted by non-null ``keys``."""
+
+    def runs(batch: pa.RecordBatch) -> Iterator[tuple[list, pa.RecordBatch]]:
+        columns = [batch[key].to_numpy(zero_copy_only=False) for key in keys]
+        changes = np.flatnonzero(np.any([c[1:] != c[:-1] for c in columns], axis=0)) + 1
+        for start, stop in pairwise([0, *changes, batch.num_rows]):
+            yield [column[start] for column in columns], batch[start:stop]
+
+    pieces = (run for batch in batches if batch.num_rows for run in runs(batch))
+    for _, group in groupby(pieces, key=itemgetter(0)):
+        yield pa.Table.from_batches([piece for _, piece in group])
+
+
 def as_lists(owner: np.ndarray, values: pa.Array, n_owners: int) -> pa.ListArray:
     """One list per owner, from values that are sorted by their owner's index."""
     offsets = np.searchsorted(owner, np.arange(n_owners + 1))

@@ -23,7 +23,7 @@ from pyspark import StorageLevel, TaskContext
 from pyspark.sql import DataFrame
 
 from pointscope.arguments import Setting, check_count, is_column
-from pointscope.kernels.batches import regroup
+from pointscope.kernels.batches import regroup, split_groups
 from pointscope.kernels.traversal import challenge, scout, traverse, weigh
 from pointscope.operators.centers import nearest_center
 from pointscope.plans.frames import aggregate, cogroup, derive, explode_values, extend_schema
@@ -133,11 +133,16 @@ def _k_of(group: pa.Table, k: Setting) -> int:
 
 
 def _traverse_small_groups(points: DataFrame, k: Setting, by: Sequence[str]) -> DataFrame:
+    """Like ``applyInArrow``, whose cost per group would exceed that of traversing a small one."""
+
+    def traverse_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        centers = (traverse(group, _k_of(group, k)) for group in split_groups(batches, by))
+        for many in regroup((batch for table in centers for batch in table.to_batches()), 10_000):
+            yield from many.to_batches()
+
     # A fixed number of partitions keeps Spark from merging them: they are small but costly.
-    groups = points.repartition(shuffle_partitions(points), *by).groupBy(*by)
-    return groups.applyInArrow(
-        lambda group: traverse(group, _k_of(group, k)), extend_schema(points, CENTER_FIELDS)
-    )
+    in_groups = points.repartition(shuffle_partitions(points), *by).sortWithinPartitions(*by)
+    return in_groups.mapInArrow(traverse_each, extend_schema(points, CENTER_FIELDS))
 
 
 def _settle_groups(sliced: DataFrame, k: Setting, by: list[str]) -> DataFrame:

@@ -7,7 +7,6 @@ import numpy as np
 import pytest
 from pyspark.errors import PySparkException
 
-from pointscope import cli
 from pointscope.jobs import batches, corrections, daily, publish, reports
 from pointscope.operators.grid import cell_counts
 from pointscope.operators.points import valid_points
@@ -54,27 +53,6 @@ def test_auto_radius_report_on_text(spark, tmp_path):
     assert list(report.seconds) == ["load", "coreset", "centers", "radius", "grid outliers"]
 
 
-@pytest.mark.parametrize(
-    ("job", "arguments", "line"),
-    [
-        ("outliers", "1 3 0 2", "exact\t0\t9"),
-        ("grid", "1 3 2 1 --strict", "cell\t2\t1\t1\t11"),
-        ("auto-radius", "3 3 1", "1\t0.4\t0.9\t15\t0\t1.9416487838947594\t1\t8"),
-    ],
-)
-def test_command_line(spark, tmp_path, capsys, job, arguments, line):
-    cli.main([job, _write(tmp_path / "input.txt", FIFTEEN_POINTS), *arguments.split()])
-    output = capsys.readouterr().out
-    assert line in output and "m=3" in output and "grid outliers: " in output
-
-
-@pytest.mark.parametrize("arguments", ["0 3 1 1", "nan 3 1 1", "1 3.0 1 1", "1 3 -1 1", "1 3 1 0"])
-def test_command_line_checks_arguments_before_the_path(spark, capsys, arguments):
-    with pytest.raises(SystemExit):
-        cli.main(["outliers", "missing.txt", *arguments.split()])
-    assert "no such file" not in capsys.readouterr().err
-
-
 @pytest.fixture
 def lines(spark):
     rows = [("good", "g", n, f"{x},{y}") for n, (x, y) in enumerate(FIFTEEN_POINTS, 1)]

@@ -8,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from pointscope.kernels import kdtree
+from pointscope.kernels.batches import split_groups
 from pointscope.kernels.covering import centers_with_budget, enclosing_center
 from pointscope.kernels.graphs import lowest_reachable, peel
 from pointscope.kernels.traversal import traverse
@@ -49,6 +50,14 @@ def test_tree_spreads_points_on_one_line_evenly():
     assert np.bincount(kdtree.KDTree(x, y, 100).locate(x, y)).max() < 140
 
 
+@repeatable
+@given(st.lists(st.tuples(st.sampled_from("ab"), st.integers(0, 3))), st.integers(1, 5))
+def test_groups_are_whole_however_the_batches_are_cut(keys, batch_rows):
+    table = pa.Table.from_pylist([{"name": name, "n": n} for name, n in sorted(keys)])
+    groups = split_groups(table.to_batches(batch_rows), ["name", "n"])
+    assert [group.num_rows for group in groups] == [keys.count(key) for key in sorted(set(keys))]
+
+
 def _best_radius(bag, k, budget=0):
     choices = combinations(range(len(bag)), min(k, len(bag)))
     return min(_radius(bag, list(choice), budget) for choice in choices)

@@ -1,21 +1,17 @@
 """Every ready-made query that has SQL beside it gives the same rows as that SQL."""
 
-import importlib
-import pkgutil
+import sys
 
 import pytest
 
-from pointscope import queries
+from pointscope.queries.catalog import all_queries
 from tests.compare import assert_matches_sql
 
 
 def _queries_with_sql():
-    for found in pkgutil.iter_modules(queries.__path__):
-        module = importlib.import_module(f"{queries.__name__}.{found.name}")
-        for name, query in vars(module).items():
-            statement = getattr(module, f"{name.upper()}_SQL", None)
-            if statement and getattr(query, "__module__", None) == module.__name__:
-                yield pytest.param(query, statement, id=name)
+    for name, query in all_queries().items():
+        if statement := getattr(sys.modules[query.__module__], f"{name.upper()}_SQL", None):
+            yield pytest.param(query, statement, id=name)
 
 
 @pytest.mark.parametrize(("query", "statement"), list(_queries_with_sql()))
