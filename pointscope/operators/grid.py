@@ -49,7 +49,7 @@ def block_pairs(
 
     left = derive(centers, _tile=tile_key(f"shiftright(i, {bits})", f"shiftright(j, {bits})"))
     right = explode_tiles(as_other(cells, by), bordered("other_i"), bordered("other_j"))
-    return left.join(right.hint("merge"), [*by, "_tile"]).where(in_block(reach))
+    return left.join(right.hint("merge"), ["_tile", *by]).where(in_block(reach))
 
 
 def block_aggregate(

@@ -17,7 +17,7 @@ from pointscope.arguments import check_count
 from pointscope.functions.geometry import MIN_RADIUS, operand
 from pointscope.operators.components import label_touching_cells
 from pointscope.operators.scores import critical_radius
-from pointscope.plans.frames import aggregate, derive
+from pointscope.plans.frames import aggregate, derive, union_all
 from pointscope.plans.lineage import materialize
 from pointscope.plans.skew import salted_join
 
@@ -25,10 +25,12 @@ from pointscope.plans.skew import salted_join
 FINEST_SHARE = 0.5
 
 CELL = ["level", "i", "j"]
+ENTRY = ["_level", "_i", "_j"]
 
 
 def _ladder(scored: DataFrame) -> tuple[float, int]:
     """The finest radius, a power of two, and the level whose radius spans all the data."""
+    # The percentile is over whole octaves, so it has few distinct values to keep.
     finest, extent = scored.selectExpr(
         f"percentile(floor(log2(critical_radius)), {FINEST_SHARE})",
         "greatest(max(x) - min(x), max(y) - min(y))",
@@ -38,7 +40,7 @@ def _ladder(scored: DataFrame) -> tuple[float, int]:
 
 
 def _climb(entries: DataFrame, top: int) -> DataFrame:
-    """Add the ``CELL`` around each entry cell at its own level and at every level above."""
+    """Add the ``CELL`` around each ``ENTRY`` at its own level and at every level above."""
     levels = derive(entries, level=f"explode(sequence(_level, {top}))")
     return derive(levels, i="shiftright(_i, level - _level)", j="shiftright(_j, level - _level)")
 
@@ -63,30 +65,36 @@ def _stable_regions(tree: DataFrame, base: float, top: int) -> DataFrame:
     Stability adds up, over a cluster's points, the span of ``1 / radius`` that they spend in it. A
     region with a single child continues that child's cluster; with more, the cluster has split.
     """
-    mass = f"size / ({operand(base)} * pow(2, level + 1))"
-    stability = f"{mass} + IF(n_children = 1, inherited, 0)"
-    inside = "IF(n_children = 1, inherited_inside, best_children)"
-    totals = {
-        "n_children": "1D",
-        "inherited": stability,
-        "inherited_inside": inside,
-        "best_children": f"greatest({stability}, {inside})",
-    }
-    own = ["level", "parent", "size", "first_id"]
-    tree = derive(tree, **dict.fromkeys(totals, "0D"))
-    for level in range(top):
-        # Each region of this level sends a second row, with its totals, to its parent.
-        rows = derive(tree, _up=f"explode(IF(level = {level}, array(false, true), array(false)))")
-        rows = rows.selectExpr(
-            "IF(_up, parent, region) AS region",
-            *(f"IF(_up, NULL, {name}) AS {name}" for name in own),
-            *(f"IF(_up, {sent}, {name}) AS {name}" for name, sent in totals.items()),
+    only_child = "IF(count(child_stability) = 1, {}, {})"
+    inherited = only_child.format("max(child_stability)", "0")
+    best_of_each = "coalesce(sum(greatest(child_stability, child_inside)), 0)"
+    rated = []
+    children = tree.selectExpr("region", "0D AS child_stability", "0D AS child_inside").limit(0)
+    for level in range(top + 1):
+        span = operand(1 / (base * 2 ** (level + 1)))
+        regions = aggregate(
+            union_all([tree.where(f"level = {level}"), children]),
+            ["region"],
+            parent="max(parent)",
+            cluster_id="max(first_id)",
+            stability=f"max(size) * {span} + {inherited}",
+            inside=only_child.format("max(child_inside)", best_of_each),
         )
-        tree = aggregate(rows, ["region"], **{name: f"sum({name})" for name in [*own, *totals]})
-        if level % 4 == 3:
-            tree = materialize(tree)
-    stable = derive(tree, stability=stability).where(f"stability >= {inside}")
-    return stable.selectExpr("region", "first_id AS cluster_id", "stability")
+        rated.append(materialize(regions))
+        children = rated[-1].selectExpr(
+            "parent AS region", "stability AS child_stability", "inside AS child_inside"
+        )
+    return union_all(rated).where("stability >= inside").select("region", "cluster_id", "stability")
+
+
+def _enter(scored: DataFrame, base: float, top: int) -> DataFrame:
+    """Replace ``x, y`` by the ``ENTRY``: the first level where a point is dense, and its cell."""
+    level = f"int(least(greatest(ceil(log2(critical_radius / {operand(base)})), 0), {top}))"
+    return derive(
+        derive(scored, _level=level),
+        _i=f"shiftright(floor(x / {operand(base)}), _level)",
+        _j=f"shiftright(floor(y / {operand(base)}), _level)",
+    ).drop("x", "y")
 
 
 def density_cluster_hierarchy(points: DataFrame, m: int, min_cluster_size: int) -> DataFrame:
@@ -98,25 +106,21 @@ def density_cluster_hierarchy(points: DataFrame, m: int, min_cluster_size: int)
     check_count("min_cluster_size", min_cluster_size, minimum=1)
     scored = materialize(critical_radius(points.select("point_id", "x", "y"), m))
     base, top = _ladder(scored)
-    entry_level = f"int(least(greatest(ceil(log2(critical_radius / {operand(base)})), 0), {top}))"
-    entered = derive(
-        derive(scored, _level=entry_level),
-        _i=f"shiftright(floor(x / {operand(base)}), _level)",
-        _j=f"shiftright(floor(y / {operand(base)}), _level)",
-    ).drop("x", "y")
-    entry = ["_level", "_i", "_j"]
+    entered = _enter(scored, base, top)
     dense = entered.where("critical_radius IS NOT NULL")
-    entries = materialize(aggregate(dense, entry, size="count(*)", first_id="min(point_id)"))
+    entries = materialize(aggregate(dense, ENTRY, size="count(*)", first_id="min(point_id)"))
 
     cells = aggregate(_climb(entries, top), CELL, size="sum(size)", first_id="min(first_id)")
     cells = materialize(label_touching_cells(cells, ["level"]))
     stable = _stable_regions(materialize(_cluster_tree(cells, min_cluster_size)), base, top)
-    stable_cells = salted_join(cells.select(*CELL, "region"), materialize(stable), ["region"])
+
+    # Where stable regions nest, the widest one is at least as stable as those inside it.
+    stable_cells = salted_join(cells.select(*CELL, "region"), stable, ["region"])
     widest = aggregate(
-        salted_join(_climb(entries.select(entry), top), stable_cells, CELL),
-        entry,
+        salted_join(_climb(entries.select(ENTRY), top), stable_cells, CELL),
+        ENTRY,
         cluster_id="max_by(cluster_id, level)",
         cluster_radius=f"{operand(base)} * pow(2, max(level))",
         stability="max_by(stability, level)",
     )
-    return salted_join(entered, widest, entry, "left").drop(*entry)
+    return salted_join(entered, widest, ENTRY, "left").drop(*ENTRY)

@@ -148,7 +148,7 @@ def match_discs(discs: DataFrame, points: DataFrame, scales: Sequence[float]) ->
     def as_targets(rows: DataFrame) -> DataFrame:
         return home_tiles(explode_values(count_positions(rows), "_scale", scales), "_scale")
 
-    keys = ["_scale", "_tile"]
+    keys = ["_tile", "_scale"]
     return _match(visits, points, as_targets, keys, ["reach"], probes_at_home=False)
 
 
@@ -187,7 +187,7 @@ def count_within(
         return home_tiles(count_positions(rows, by), ascending[-1])
 
     visits = visited_tiles(probes, ascending[-1])
-    matches = _match(visits, points, as_targets, [*by, "_tile"], ascending, probes_at_home=False)
+    matches = _match(visits, points, as_targets, ["_tile", *by], ascending, probes_at_home=False)
     return count_matches(matches, probes.columns, radii)
 
 

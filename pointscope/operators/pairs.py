@@ -78,10 +78,9 @@ def pairs_around(
     Only a bounded number of the ``sparse`` rows may lie close together. Each target then has a
     bounded number of partners, and the join is linear however dense the targets are.
     """
-    keys = [*by, "_tile"]
     sides = home_tiles(targets, radius), visited_tiles(sparse, radius)
-    targets, probes, keys = spread_hot_keys(*sides, keys)
-    return join_tiles(probes, targets, keys, radius).drop(*keys[len(by) :])
+    targets, probes, keys = spread_hot_keys(*sides, ["_tile", *by])
+    return join_tiles(probes, targets, keys, radius).drop(*set(keys) - set(by))
 
 
 def out_of_reach(points: DataFrame, sparse: DataFrame, radius: float) -> DataFrame:

@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame
 
 from pointscope.arguments import check_count
 from pointscope.functions.geometry import distance
-from pointscope.kernels.batches import coordinates, with_columns
+from pointscope.kernels.batches import coordinates, regroup, with_columns
 from pointscope.kernels.covering import centers_with_budget, enclosing_center, extreme_points
-from pointscope.operators.centers import MAX_BROADCAST_CENTERS, nearest_center
-from pointscope.operators.kcenter import CENTER_COLUMNS, kcenter_centers, with_radius
-from pointscope.plans.frames import aggregate, as_other, derive, union_all
+from pointscope.operators.centers import GROUP_POINTS, MAX_BROADCAST_CENTERS, nearest_center
+from pointscope.operators.kcenter import kcenter_centers, with_radius
+from pointscope.plans.frames import aggregate, as_other, derive, extend_schema, union_all
 from pointscope.plans.lineage import materialize
 from pointscope.plans.sizing import use_all_cores
 from pointscope.plans.skew import salted_join, top_overall
@@ -57,17 +57,15 @@ def refine_by_averaging(points: DataFrame, centers: DataFrame, iterations: int)
     )
 
 
-def _outermost_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        (x, y), cluster = coordinates(batch), batch["center_rank"].to_numpy()
+def _outermost_per_piece(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for piece in regroup(batches, 100_000):
+        (x, y), cluster = coordinates(piece), piece["center_rank"].to_numpy()
         order = np.argsort(cluster)
-        rows, extents = [], []
         for members in np.split(order, np.flatnonzero(np.diff(cluster[order])) + 1):
             outermost, extent = extreme_points(x[members], y[members], DIRECTIONS)
-            rows.append(members[outermost])
-            extents.append(extent)
-        found = batch.take(np.concatenate(rows)).append_column("extent", np.concatenate(extents))
-        yield found.append_column("direction", np.tile(np.arange(DIRECTIONS), len(rows)))
+            outline = piece.take(members[outermost])
+            outline = with_columns(outline, extent=extent, direction=np.arange(DIRECTIONS))
+            yield from outline.to_batches()
 
 
 def _circle_center(outline: pa.Table) -> pa.Table:
@@ -81,8 +79,9 @@ def enclosing_circles(points: DataFrame, centers: DataFrame) -> DataFrame:
     Returns ``center_rank, n_points, old_radius, x, y, radius``. Points are not reassigned.
     """
     assigned = materialize(nearest_center(points.select("x", "y"), centers))
-    candidates = assigned.select("center_rank", "x", "y").mapInArrow(
-        _outermost_per_batch, "center_rank INT, x DOUBLE, y DOUBLE, extent DOUBLE, direction LONG"
+    members = assigned.drop("dist")
+    candidates = members.mapInArrow(
+        _outermost_per_piece, extend_schema(members, "extent DOUBLE, direction BIGINT")
     )
     outlines = aggregate(candidates, ["center_rank", "direction"], p="max(struct(extent, x, y))")
     middles = (
@@ -101,7 +100,15 @@ def enclosing_circles(points: DataFrame, centers: DataFrame) -> DataFrame:
     )
 
 
-def kcenter_with_budget(points: DataFrame, k: int, budget: int, parts: int) -> DataFrame:
+def _weighted_proxies(points: DataFrame, n_proxies: int) -> pa.Table:
+    """Well-spread points of the table, each with the ``weight`` of the points nearest to it."""
+    cores = points.sparkSession.sparkContext.defaultParallelism
+    proxies = kcenter_centers(points, n_proxies, max(4 * cores, points.count() // GROUP_POINTS))
+    loads = aggregate(nearest_center(points, proxies), ["center_rank"], weight="count(*)")
+    return proxies.join(loads, "center_rank").toArrow().sort_by("center_rank")
+
+
+def kcenter_with_budget(points: DataFrame, k: int, budget: int) -> DataFrame:
     """Choose ``k`` centers and at most ``budget`` points to discard, to cover the rest tightly.
 
     Two-round k-center first condenses the table to a bounded set of weighted proxies, in which
@@ -113,13 +120,11 @@ def kcenter_with_budget(points: DataFrame, k: int, budget: int, parts: int) -> D
     check_count("budget", budget)
     if k > MAX_PROXIES:
         raise ValueError(f"k must be at most {MAX_PROXIES}, got {k}")
-    proxies = kcenter_centers(points, min(PROXIES_PER_CHOICE * (k + budget), MAX_PROXIES), parts)
-    loads = aggregate(nearest_center(points, proxies), ["center_rank"], weight="count(*)")
-    summary = proxies.join(loads, "center_rank").toArrow().sort_by("center_rank")
-    chosen = centers_with_budget(*coordinates(summary), summary["weight"].to_numpy(), k, budget)
-    picked = summary.take(np.array(chosen, np.intp)).select(["point_id", "x", "y"])
-    picked = with_columns(picked, center_rank=np.arange(1, len(chosen) + 1, dtype=np.int32))
-    centers = points.sparkSession.createDataFrame(picked.select(CENTER_COLUMNS), proxies.schema)
+    proxies = _weighted_proxies(points, min(PROXIES_PER_CHOICE * (k + budget), MAX_PROXIES))
+    chosen = centers_with_budget(*coordinates(proxies), proxies["weight"].to_numpy(), k, budget)
+    picked = proxies.take(np.array(chosen, np.intp)).select(["point_id", "x", "y"])
+    ranks = np.arange(1, len(chosen) + 1, dtype=np.int32)
+    centers = points.sparkSession.createDataFrame(with_columns(picked, center_rank=ranks))
 
     served = nearest_center(points, centers).select("point_id", "x", "y", "dist")
     farthest = materialize(top_overall(served, "dist DESC, point_id", budget + 1, "item_rank"))

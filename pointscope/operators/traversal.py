@@ -43,6 +43,8 @@ NOMINEES_PER_STEP = 128
 # Any number of slices together nominate about as many points as this many would.
 FULL_QUOTA_SLICES = 64
 
+BATCH_ROWS = 10_000
+
 CENTER_FIELDS = "center_rank INT, dist DOUBLE, radius DOUBLE, weight BIGINT"
 NOMINEE_FIELDS = "_slot INT, _merit DOUBLE"
 
@@ -137,7 +139,8 @@ def _traverse_small_groups(points: DataFrame, k: Setting, by: Sequence[str]) ->
 
     def traverse_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         centers = (traverse(group, _k_of(group, k)) for group in split_groups(batches, by))
-        for many in regroup((batch for table in centers for batch in table.to_batches()), 10_000):
+        tiny_batches = (batch for table in centers for batch in table.to_batches())
+        for many in regroup(tiny_batches, BATCH_ROWS):
             yield from many.to_batches()
 
     # A fixed number of partitions keeps Spark from merging them: they are small but costly.

@@ -126,7 +126,7 @@ FROM chosen c JOIN {sql.assigned("inliers", "chosen")} p USING (center_rank) GRO
 
 def kcenter_with_outlier_budget(spark: SparkSession, data_dir: str) -> DataFrame:
     """Centers and up to 100 points to discard, chosen together for a small radius."""
-    return kcenter_with_budget(load_points(spark, data_dir), K, budget=100, parts=64)
+    return kcenter_with_budget(load_points(spark, data_dir), K, budget=100)
 
 
 def auto_radius_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

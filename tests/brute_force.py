@@ -52,6 +52,31 @@ def components(linked: np.ndarray) -> np.ndarray:
         label = lowest
 
 
+def stable_clusters(bag: Bag, m: int, min_size: int, radii: list[float]) -> list[tuple]:
+    """The most stable clusters as (ids, radius, stability), found top-down over halving radii."""
+    critical = np.sort(bag.distances)[:, m]
+
+    def split(members: np.ndarray, radius: float) -> list[np.ndarray]:
+        members = members[critical[members] <= radius]
+        cell = np.floor(bag.xy[members] / radius)
+        label = components(np.abs(cell[:, None] - cell).max(2) <= 1)
+        parts = (members[label == lowest] for lowest in np.unique(label))
+        return [part for part in parts if len(part) >= min_size]
+
+    def best(members: np.ndarray, first: int) -> list[tuple]:
+        parts, step, stability = [members], first, 0.0
+        while len(parts) == 1:
+            stability += len(parts[0]) / (2 * radii[step])
+            step += 1
+            parts = split(parts[0], radii[step]) if step < len(radii) else []
+        inside = [cluster for part in parts for cluster in best(part, step)]
+        if stability >= sum(cluster[2] for cluster in inside):
+            return [(bag.ids[members], radii[first], stability)]
+        return inside
+
+    return best(np.arange(len(bag)), 0)
+
+
 def peeling(bag: Bag, d: float, m: int) -> list[tuple[int, int, int]]:
     """The removed points' id, round and neighbor count."""
     removed, step = [], 1

@@ -97,7 +97,7 @@ def test_a_budget_is_spent_on_strays_instead_of_centers(spark):
     random = np.random.default_rng(4)
     blobs = [random.uniform(-5, 5, (200, 2)) + (300 * n, 0) for n in range(3)]
     bag = Bag.of(np.concatenate([random.uniform(2e3, 9e4, (10, 2)), *blobs]))
-    rows = refinement.kcenter_with_budget(bag.frame(spark), 3, 10, parts=4).collect()
+    rows = refinement.kcenter_with_budget(bag.frame(spark), 3, 10).collect()
     chosen = bag[np.isin(bag.ids, [row.point_id for row in rows if row.role == "center"])]
     assert sorted(row.point_id for row in rows if row.role == "discarded") == list(range(1, 11))
     assert len(chosen) == 3
@@ -108,5 +108,5 @@ def test_a_budget_is_spent_on_strays_instead_of_centers(spark):
 @pytest.mark.parametrize("n_points", [0, 2])
 def test_nothing_is_discarded_if_centers_suffice(spark, n_points):
     points = Bag.of([(0, 0), (5, 5)][:n_points]).frame(spark)
-    roles = rows_of(refinement.kcenter_with_budget(points, 3, 10, 2), "role")
+    roles = rows_of(refinement.kcenter_with_budget(points, 3, 10), "role")
     assert roles == [("center",)] * n_points

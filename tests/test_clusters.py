@@ -6,7 +6,7 @@ import pytest
 from pointscope.operators import clusters, components, peeling
 from pointscope.operators.hierarchy import density_cluster_hierarchy
 from tests import brute_force
-from tests.samples import Bag, by_id, rows_of
+from tests.samples import Bag, awkward_bag, by_id, rows_of
 
 
 @pytest.fixture
@@ -54,6 +54,16 @@ def test_peeling_unravels_a_line_across_areas(points, bag, monkeypatch):
     assert rows_of(peeling.peel_outliers(points, 10, 5)) == expected
 
 
+def test_hierarchy_keeps_the_most_stable_clusters(spark):
+    bag = awkward_bag(extremes=False)
+    # For this bag, the ladder runs from twice its extent down to its median critical radius.
+    expected = brute_force.stable_clusters(bag, 5, 20, [2.0**power for power in range(10, 1, -1)])
+    assert len(expected) > 3
+    found = density_cluster_hierarchy(bag.frame(spark), 5, 20).drop("critical_radius").dropna()
+    labels = [(point, ids.min(), *rating) for ids, *rating in expected for point in ids]
+    assert rows_of(found) == sorted(labels)
+
+
 def test_hierarchy_finds_clusters_that_no_single_radius_separates(spark):
     random = np.random.default_rng(5)
     # The two tight clusters are closer together than neighbors in the loose one are.
