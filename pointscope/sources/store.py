@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pointscope.plans.skew import top_per_group
 from pointscope.sources.files import Folder, escape_glob
 
-# A keyed table is rewritten as a whole once readers would have to merge this many commits.
+# Once a table consists of this many writes, the most recent ones are merged into one.
 COMPACT_AFTER = 32
 
 # Markers are kept in numbered subfolders, so that an endless job only ever lists the latest.
@@ -43,8 +43,8 @@ class Table:
 class _Marker(NamedTuple):
     """A file ``<number>.<kind>.<subject>``.
 
-    The commit with the subject as its label is 'begun' or 'done', or it writes 'all' or 'more' of
-    the table that the subject names.
+    The kinds 'begun' and 'done' have the commit's label as their subject. A write has a table's
+    name as its subject and its ``since`` as its kind.
     """
 
     number: int
@@ -52,6 +52,13 @@ class _Marker(NamedTuple):
     subject: str
 
 
+class _Write(NamedTuple):
+    """One folder of a table. It stands in for all writes from the commit ``since`` to its own."""
+
+    number: int
+    since: int
+
+
 class Store:
     """The tables under one path."""
 
@@ -66,8 +73,11 @@ class Store:
         """Publish everything written in the block at its end, or nothing if it raises."""
         number = max((marker.number for marker in self._markers()), default=0) + 1
         self._mark(number, "begun", label)
-        yield Commit(self, number)
+        commit = Commit(self, number)
+        yield commit
         self._mark(number, "done", label)
+        for table in commit.extended:
+            self._compact(table)
 
     def has_commit(self, label: str) -> bool:
         """Whether a commit with this label was published."""
@@ -75,21 +85,20 @@ class Store:
 
     def read(self, table: Table) -> DataFrame:
         """The table as of now. Later commits do not change the returned frame."""
-        return self._read(table, self._live_commits(table))
+        return self._read(table, self._live_writes(table))
 
     def location(self, table: Table) -> str:
         """The folder of the table's latest write, for output that is not Parquet."""
-        commits = self._live_commits(table)
-        if not commits:
+        writes = self._live_writes(table)
+        if not writes:
             raise FileNotFoundError(f"no table {table.name!r} in {self.path}")
-        return self._folder(table.name, commits[-1])
+        return self._folder(table, writes[-1].number)
 
     def superseded(self, table: Table) -> list[str]:
         """The table's folders that new readers no longer need."""
-        live = self._live_commits(table)
-        written = {marker.number for marker in self._markers() if _is_write(marker, table)}
-        stale = (number for number in sorted(written - set(live)) if number < max(live, default=0))
-        return [self._folder(table.name, number) for number in stale]
+        live = self._live_writes(table)
+        stale = (w for w in self._writes(table) if live and w < live[-1] and w not in live)
+        return [self._folder(table, write.number) for write in stale]
 
     def _markers(self) -> list[_Marker]:
         """All markers in commit order. A page that has a successor is final, and is read once."""
@@ -103,75 +112,87 @@ class Store:
     def _mark(self, number: int, kind: str, subject: str) -> None:
         self._log.touch(f"{number // COMMITS_PER_PAGE}/{number:010d}.{kind}.{subject}")
 
-    def _folder(self, name: str, number: int) -> str:
-        return f"{self.path}/{name}/store_commit={number}"
-
-    def _live_commits(self, table: Table, pending: int | None = None) -> list[int]:
-        """The commits that make up the table: its last full write and the additions since."""
-        markers = self._markers()
-        visible = {marker.number for marker in markers if marker.kind == "done"} | {pending}
-        writes = [m for m in markers if _is_write(m, table) and m.number in visible]
-        start = max((write.number for write in writes if write.kind == "all"), default=0)
-        return [write.number for write in writes if write.number >= start]
-
-    def _read(self, table: Table, commits: list[int]) -> DataFrame:
-        if not commits and not table.schema:
+    def _folder(self, table: Table, number: int) -> str:
+        return f"{self.path}/{table.name}/store_commit={number}"
+
+    def _writes(self, table: Table) -> list[_Write]:
+        """Every write that was begun, published or not."""
+        markers = (m for m in self._markers() if m.subject == table.name and m.kind.isdigit())
+        return [_Write(marker.number, int(marker.kind)) for marker in markers]
+
+    def _live_writes(self, table: Table, pending: int | None = None) -> list[_Write]:
+        """The writes that make up the table, oldest first."""
+        visible = {marker.number for marker in self._markers() if marker.kind == "done"}
+        live = []
+        for write in self._writes(table):
+            if write.number in visible or write.number == pending:
+                live = [*(older for older in live if older.number < write.since), write]
+        return live
+
+    def _compact(self, table: Table) -> None:
+        live = self._live_writes(table)
+        if len(live) < COMPACT_AFTER:
+            return
+        # Take in older writes only while they span no more commits than those taken so far. A row
+        # is then rewritten a logarithmic number of times, and a full load is left alone.
+        live, recent = live[:-2], live[-2:]
+        while live and live[-1].since:
+            if live[-1].number - live[-1].since > recent[-1].number - recent[0].since:
+                break
+            recent.insert(0, live.pop())
+        with self.commit("compaction") as commit:
+            commit.replace(table, self._read(table, recent), since=recent[0].since)
+
+    def _read(self, table: Table, writes: list[_Write]) -> DataFrame:
+        if not writes and not table.schema:
             raise FileNotFoundError(f"no table {table.name!r} in {self.path}")
-        if not commits:
+        if not writes:
             return self.spark.createDataFrame([], table.schema).limit(0)
-        if not table.keys or len(commits) == 1:
-            return self._scan(table, commits).drop("store_commit")
-        # The first commit is usually by far the largest, and is not shuffled for small updates.
-        base, updates = self._scan(table, commits[:1]), self._scan(table, commits[1:])
+        if not table.keys or len(writes) == 1:
+            return self._scan(table, writes).drop("store_commit")
+        # The first write is usually by far the largest, and is not shuffled for small updates.
+        base, updates = self._scan(table, writes[:1]), self._scan(table, writes[1:])
         newest = top_per_group(updates, table.keys, "store_commit DESC", 1, "_age").drop("_age")
         untouched = base.join(updates, list(table.keys), "anti")
         return newest.unionByName(untouched).drop("store_commit")
 
-    def _scan(self, table: Table, commits: list[int]) -> DataFrame:
+    def _scan(self, table: Table, writes: list[_Write]) -> DataFrame:
         reader = self.spark.read.option("basePath", f"{self.path}/{table.name}")
         if table.schema:
             reader = reader.schema(table.schema)
-        return reader.parquet(*(escape_glob(self._folder(table.name, n)) for n in commits))
-
-
-def _is_write(marker: _Marker, table: Table) -> bool:
-    return marker.kind in ("all", "more") and marker.subject == table.name
+        return reader.parquet(*(escape_glob(self._folder(table, w.number)) for w in writes))
 
 
 class Commit:
     """The writes of one ``Store.commit`` block; at most one per table."""
 
     def __init__(self, store: Store, number: int):
-        self.store = store
         self.number = number
-
-    def replace(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the whole table. Returns them as written."""
-        return self._write(table, rows, "all")
+        self.extended: list[Table] = []
+        self._store = store
 
     def add(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Append ``rows`` to a table without keys. Returns them as written."""
-        return self._write(table, rows, "more")
+        """Append ``rows``. Returns them as written."""
+        self.extended.append(table)
+        return self.replace(table, rows, since=self.number)
 
     def upsert(self, table: Table, rows: DataFrame) -> None:
         """Insert ``rows``, unique in the table's keys, in place of any with the same keys."""
-        if len(self.store._live_commits(table)) < COMPACT_AFTER:
-            self._write(table, rows, "more")
-        else:
-            untouched = self.store.read(table).join(rows, list(table.keys), "anti")
-            self._write(table, rows.unionByName(untouched), "all")
+        if not table.keys:
+            raise ValueError(f"table {table.name!r} has no keys")
+        self.add(table, rows)
+
+    def replace(self, table: Table, rows: DataFrame, since: int = 0) -> DataFrame:
+        """Put ``rows`` in place of all written ``since`` a commit. Returns them as written."""
+        folder = self.new_location(table, since)
+        rows.write.partitionBy(*table.partition_by).parquet(folder)
+        return self._store.spark.read.schema(rows.schema).parquet(escape_glob(folder))
 
-    def new_location(self, table: Table) -> str:
-        """A folder for the caller to write the whole table to, in a format of its choice."""
-        self.store._mark(self.number, "all", table.name)
-        return self.store._folder(table.name, self.number)
+    def new_location(self, table: Table, since: int = 0) -> str:
+        """The folder that ``replace`` would use, for writing in a format other than Parquet."""
+        self._store._mark(self.number, str(since), table.name)
+        return self._store._folder(table, self.number)
 
     def read(self, table: Table) -> DataFrame:
         """The table with this commit's writes so far."""
-        return self.store._read(table, self.store._live_commits(table, self.number))
-
-    def _write(self, table: Table, rows: DataFrame, kind: str) -> DataFrame:
-        self.store._mark(self.number, kind, table.name)
-        folder = self.store._folder(table.name, self.number)
-        rows.write.partitionBy(*table.partition_by).parquet(folder)
-        return self.store.spark.read.schema(rows.schema).parquet(escape_glob(folder))
+        return self._store._read(table, self._store._live_writes(table, self.number))

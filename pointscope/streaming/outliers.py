@@ -1,6 +1,6 @@
 """Exact outliers of a live feed, whatever the order in which readings arrive.
 
-Both jobs append every reading to a history table and keep a table of flags. More readings can
+Both jobs append the readings to a history table and keep a table of flags. More readings can
 only weaken a flag, so a micro-batch judges just two small sets against the history: its own
 readings that their clique cell does not clear at once, and the flagged readings it has a neighbor
 for. The history lives in tables rather than in per-key state, so a hot spot is spread over many
@@ -56,9 +56,11 @@ def start_live_outliers(
     check_radius("d", d)
     check_count("m", m)
 
-    def apply(readings: DataFrame, commit: Commit) -> None:
-        commit.add(ARRIVALS, readings)
+    def apply(batch: DataFrame, commit: Commit) -> None:
+        # After the first m + 1 at a position, a reading can neither raise nor clear an alert.
         order = "arrived_at, reading_id"
+        telling = top_per_group(batch, ["x", "y"], order, m + 1, "_place").drop("_place")
+        readings = commit.add(ARRIVALS, telling)
         newcomers = top_per_group(assign_cliques(readings, d), CLIQUE, order, m, "_place")
         met = pairs_around(store.read(ALERTS).where("flagged"), readings, d)
         disturbed = met.where("cleared_at IS NULL OR other_arrived_at < cleared_at")

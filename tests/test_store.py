@@ -32,16 +32,24 @@ def test_a_stopped_commit_changes_no_table(spark, tmp_path):
     assert rows_of(store.read(LOG)) == [(1, "a"), (1, "b")]
 
 
-def test_upserts_win_by_key_through_compaction(spark, store, monkeypatch):
+def test_compaction_changes_no_rows_and_spares_a_full_load(spark, store, monkeypatch):
     monkeypatch.setattr(store_module, "COMPACT_AFTER", 3)
     monkeypatch.setattr(store_module, "COMMITS_PER_PAGE", 2)
-    snapshots = []
+    with store.commit() as commit:
+        commit.replace(STATE, frame(spark, SCHEMA, [(-1, "settled"), (0, "new")]))
+    full_load, snapshots = store.location(STATE), []
     for step in range(5):
         with store.commit() as commit:
             commit.upsert(STATE, frame(spark, SCHEMA, [(step, "settled"), (step + 1, "new")]))
+            commit.add(LOG, frame(spark, SCHEMA, [(0, "again")]))
         snapshots.append(store.read(STATE))
+
     for step, snapshot in enumerate(snapshots):
-        settled = [(key, "settled") for key in range(step + 1)]
+        settled = [(key, "settled") for key in range(-1, step + 1)]
         assert rows_of(snapshot) == [*settled, (step + 1, "new")]
-    superseded = Store(spark, store.path).superseded(STATE)
-    assert len(superseded) == 3 and all(Path(folder).is_dir() for folder in superseded)
+    reopened = Store(spark, store.path)
+    assert rows_of(reopened.read(LOG)) == [(0, "again")] * 5
+    assert len({Path(file).parent for file in reopened.read(LOG).inputFiles()}) < 3
+    superseded = reopened.superseded(STATE)
+    assert superseded and full_load not in superseded
+    assert all(Path(folder).is_dir() for folder in superseded)
