@@ -18,8 +18,7 @@ SETTINGS = {
     # An offset of 5:45 exposes any result that depends on the session's time zone.
     "spark.sql.session.timeZone": "Asia/Kathmandu",
     # The rest only trims the fixed cost of thousands of tiny jobs.
-    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m "
-    "-XX:+UseParallelGC",
+    "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
