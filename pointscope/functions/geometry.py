@@ -24,7 +24,7 @@ CLIQUE_SHARE = 0.707
 
 
 def operand(setting: Setting) -> str:
-    """A setting as SQL: a column reference, or a literal that keeps every bit of the number."""
+    """A setting as SQL: a quoted column name, or a literal that keeps every bit of the number."""
     if is_column(setting):
         return f"`{setting}`"
     return str(setting) if isinstance(setting, Integral) else f"{float(setting)!r}D"
