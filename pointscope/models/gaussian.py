@@ -136,7 +136,7 @@ def fit_mixture(
         aggregate(
             nearest_center(points, centers).withColumnRenamed("center_rank", "component"),
             ["component"],
-            weight="count(*)",
+            weight="double(count(*))",
             mean_x="avg(x)",
             mean_y="avg(y)",
             var_x=f"var_pop(x) + {VARIANCE_FLOOR}",

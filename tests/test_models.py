@@ -72,7 +72,9 @@ def test_mixture_has_converged_and_beats_its_start(spark, planted, store):
 )
 def test_mixture_of_a_pile_or_of_nothing(spark, store, positions, expected):
     points, no_centers = Bag.of(positions).frame(spark), Bag.of([]).centers(spark)
-    assert rows_of(gaussian.publish_mixture(points, no_centers, 4, store)) == expected
+    gaussian.publish_mixture(points, no_centers, 4, store)
+    saved = spark.read.parquet(store.location(gaussian.MIXTURE))
+    assert rows_of(saved) == expected and saved.dtypes == store.read(gaussian.MIXTURE).dtypes
 
 
 def test_forest_finds_strays_between_many_clusters_and_is_repeatable(spark, monkeypatch):
