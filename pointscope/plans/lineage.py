@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import lru_cache
@@ -36,23 +36,42 @@ def scratch_path(spark: SparkSession) -> str:
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove everything materialized inside the block when it ends; for long-running jobs."""
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove everything materialized inside the block when it ends.
+
+    Yields ``keep``, which materializes a result that is to outlive the block.
+    """
+    outer = _scoped_folder.get() or _session_folder(spark, shared_folder(spark))
     folder = ScratchFolder(spark, shared_folder(spark))
     token = _scoped_folder.set(folder)
     try:
-        yield
+        yield lambda rows: _store(rows, outer.new_path(), rows.sparkSession)
     finally:
         _scoped_folder.reset(token)
         folder.remove()
 
 
+@contextmanager
+def discarding_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have each query in the block free its shuffle files as it ends, not at some later time."""
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
+def _store(rows: DataFrame, path: str, spark: SparkSession) -> DataFrame:
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(escape_glob(path))
+
+
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once and return them without their lineage, optionally in another session.
 
     A Parquet table, unlike a checkpoint, gives later plans column pruning and a true size.
     """
     spark = spark or rows.sparkSession
-    path = scratch_path(spark)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(escape_glob(path))
+    return _store(rows, scratch_path(spark), spark)

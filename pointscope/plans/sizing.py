@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pointscope.plans.lineage import materialize
 
@@ -13,6 +14,9 @@ SMALL_INPUT_BYTES = 8 << 20
 # For compute-heavy steps, this much input is already worth a task of its own.
 HEAVY_TASK_BYTES = 256 << 10
 
+# A table of a few numbers per row is broadcast up to this many rows, and shuffled beyond.
+MAX_BROADCAST_ROWS = 500_000
+
 
 def _estimated_bytes(rows: DataFrame) -> int:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
@@ -31,6 +35,11 @@ def collect_if_few(rows: DataFrame, limit: int) -> pa.Table | None:
     return head if head.num_rows <= limit else None
 
 
+def broadcast_if_few(rows: DataFrame) -> DataFrame:
+    """Count a narrow table, and mark it for broadcast if it has at most ``MAX_BROADCAST_ROWS``."""
+    return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of partitions that the session gives a shuffle."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import re
 import uuid
+from urllib.parse import quote
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
@@ -13,6 +15,15 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def task_file_system(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a qualified path and the path within it, for use inside a Python task."""
+    if path.startswith("file:"):
+        return fs.LocalFileSystem(), "/" + path.removeprefix("file:").lstrip("/")
+    if not re.match(r"[a-z][a-z0-9+.-]*:/", path):
+        raise ValueError(f"{path!r} names no file system; pass Folder.qualified()")
+    return fs.FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", path), safe="/:@"))
+
+
 class Folder:
     """A folder, reached through the session's Hadoop configuration."""
 
@@ -25,6 +36,10 @@ class Folder:
         """Whether the path, read as a glob, matches anything."""
         return bool(self._fs.globStatus(self._hadoop_path(self.path)))
 
+    def qualified(self) -> str:
+        """The absolute path with its scheme, which means the same place on every machine."""
+        return self._fs.makeQualified(self._hadoop_path(self.path)).toString()
+
     def depth(self) -> int:
         """The number of names in the folder's absolute path."""
         return self._fs.makeQualified(self._hadoop_path(self.path)).depth()
@@ -49,6 +64,7 @@ class ScratchFolder(Folder):
 
     def __init__(self, spark: SparkSession, parent: str):
         super().__init__(spark, f"{parent.rstrip('/')}/pointscope-{uuid.uuid4().hex}")
+        self.path = self.qualified()
         self._fs.mkdirs(self._hadoop_path(self.path))
         self._fs.deleteOnExit(self._hadoop_path(self.path))
 
