@@ -18,10 +18,10 @@ def lowest_connected(edges: DataFrame) -> DataFrame:
     """
     while True:
         parents = materialize(aggregate(edges, ["node"], parent="min(lower)"))
-        edges = salted_join(edges, parents, ["node"])
-        edges = salted_join(edges, parents.toDF("lower", "above"), ["lower"], "left")
+        joined = salted_join(edges, parents, ["node"])
+        joined = salted_join(joined, parents.toDF("lower", "above"), ["lower"], "left", like=edges)
         one, other = "if(lower = parent, node, parent)", "coalesce(above, lower)"
-        moved = edges.selectExpr(
+        moved = joined.selectExpr(
             f"greatest({one}, {other}) AS node",
             f"least({one}, {other}) AS lower",
             "lower != parent OR above IS NOT NULL AS moved",
