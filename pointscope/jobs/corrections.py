@@ -19,7 +19,7 @@ from pointscope.sources.store import Commit, Store, Table
 
 POINTS = Table("points", keys=("point_id",))
 GRID_SETTINGS = Table("grid_settings", "d DOUBLE")
-CELLS = Table("cells", "i BIGINT, j BIGINT, size BIGINT", keys=("i", "j"))
+CELLS = Table("cells", "i BIGINT, j BIGINT, size BIGINT", keys=("i", "j"), removed_if="size = 0")
 CELL_CHANGES = Table("cell_changes", "i BIGINT, j BIGINT, old_size BIGINT, new_size BIGINT")
 
 _NEVER_CHANGED = {
@@ -48,7 +48,7 @@ def read_point_table(store: Store) -> DataFrame:
 
 def read_grid(store: Store) -> DataFrame:
     """The current non-empty cells, equal to a recount of ``read_point_table``."""
-    return store.read(CELLS).where("size > 0")
+    return store.read(CELLS)
 
 
 def _update_grid(commit: Commit, before: DataFrame, after: DataFrame, d: float) -> None:

@@ -10,22 +10,23 @@ from pyspark.sql import DataFrame
 from pointscope.arguments import check_count
 from pointscope.functions.time import utc_date
 from pointscope.operators.outliers import exact_outliers
-from pointscope.plans.frames import derive
+from pointscope.plans.frames import union_all
 from pointscope.sources.store import Store, Table
 
-# A day's current rows are those of the edition that DAYS names, and there may be none.
+# Every refreshed day also gets a row without a point, which replaces it even if it has no outliers.
 OUTLIERS = Table(
     "daily_outliers",
-    "point_id BIGINT, neighbors BIGINT, edition INT, observed_day DATE",
+    "point_id BIGINT, neighbors BIGINT, observed_day DATE",
+    keys=("observed_day",),
     partition_by=("observed_day",),
+    removed_if="point_id IS NULL",
 )
-DAYS = Table("days", "observed_day DATE, edition INT", keys=("observed_day",))
+DAYS = Table("days", "observed_day DATE", keys=("observed_day",))
 
 
 def read_daily_outliers(store: Store) -> DataFrame:
     """The current table: ``point_id, observed_day, neighbors``."""
-    current = store.read(OUTLIERS).join(store.read(DAYS), ["observed_day", "edition"], "semi")
-    return current.select("point_id", "observed_day", "neighbors")
+    return store.read(OUTLIERS).select("point_id", "observed_day", "neighbors")
 
 
 def refresh_days(points: DataFrame, days: Sequence[date], d: float, m: int, store: Store) -> None:
@@ -40,8 +41,8 @@ def refresh_days(points: DataFrame, days: Sequence[date], d: float, m: int, stor
     outliers = exact_outliers(dated.where(f"observed_day IN ({listed})"), d, m, ["observed_day"])
     covered = store.spark.sql(f"SELECT explode(array({listed})) AS observed_day")
     with store.commit() as commit:
-        commit.add(OUTLIERS, derive(outliers.drop("x", "y"), edition=str(commit.number)))
-        commit.upsert(DAYS, derive(covered, edition=str(commit.number)))
+        commit.upsert(OUTLIERS, union_all([outliers.drop("x", "y"), covered]))
+        commit.upsert(DAYS, covered)
 
 
 def backfill(

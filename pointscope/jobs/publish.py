@@ -15,9 +15,10 @@ from pointscope.plans.lineage import materialize
 from pointscope.sources.store import Store, Table
 from pointscope.sources.text import write_points
 
-KEPT = Table("kept")
-QUARANTINE = Table("quarantine")
-KEPT_TEXT = Table("kept_text")
+# Other programs read an export's folders directly, so a replaced copy goes at once.
+KEPT = Table("kept", grace=0)
+QUARANTINE = Table("quarantine", grace=0)
+KEPT_TEXT = Table("kept_text", grace=0)
 
 CENTERS = Table("centers", "center_rank INT, point_id BIGINT, x DOUBLE, y DOUBLE")
 MEMBERSHIPS = Table("memberships", "point_id BIGINT, center_rank INT, dist DOUBLE")

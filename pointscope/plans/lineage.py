@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import lru_cache
@@ -45,7 +45,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFra
     folder = ScratchFolder(spark, shared_folder(spark))
     token = _scoped_folder.set(folder)
     try:
-        yield lambda rows: _store(rows, outer.new_path(), rows.sparkSession)
+        yield lambda rows: write_table(rows, outer.new_path(), rows.sparkSession)
     finally:
         _scoped_folder.reset(token)
         folder.remove()
@@ -63,9 +63,15 @@ def discarding_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(setting, before)
 
 
-def _store(rows: DataFrame, path: str, spark: SparkSession) -> DataFrame:
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(escape_glob(path))
+def write_table(
+    rows: DataFrame, path: str, spark: SparkSession, partition_by: Sequence[str] = ()
+) -> DataFrame:
+    """Write ``rows`` to a new Parquet folder, and return them as ``spark`` reads them back."""
+    # Rebalancing gives a partition a few files, rather than one from every task.
+    gathered = rows.hint("rebalance", *partition_by) if partition_by else rows
+    gathered.write.partitionBy(*partition_by).parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(escape_glob(path))
+    return stored.select(rows.columns) if partition_by else stored
 
 
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
@@ -74,4 +80,4 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     A Parquet table, unlike a checkpoint, gives later plans column pruning and a true size.
     """
     spark = spark or rows.sparkSession
-    return _store(rows, scratch_path(spark), spark)
+    return write_table(rows, scratch_path(spark), spark)

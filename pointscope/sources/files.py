@@ -40,6 +40,10 @@ class Folder:
         """The absolute path with its scheme, which means the same place on every machine."""
         return self._fs.makeQualified(self._hadoop_path(self.path)).toString()
 
+    def size(self) -> int:
+        """The bytes in all files below the folder."""
+        return self._fs.getContentSummary(self._hadoop_path(self.path)).getLength()
+
     def depth(self) -> int:
         """The number of names in the folder's absolute path."""
         return self._fs.makeQualified(self._hadoop_path(self.path)).depth()
@@ -56,11 +60,22 @@ class Folder:
         self._fs.create(self._hadoop_path(f"{self.path}/{name}"), False).close()
 
 
-class ScratchFolder(Folder):
-    """A new folder with a random name: the only kind that this library ever removes.
+class OwnFolder(Folder):
+    """A folder that this process is about to make: the only kind that the library ever removes."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        if self._fs.exists(self._hadoop_path(self.path)):
+            raise FileExistsError(f"{path} exists already")
+
+    def remove(self) -> None:
+        """Delete the folder and all that was written to it."""
+        self._fs.cancelDeleteOnExit(self._hadoop_path(self.path))
+        self._fs.delete(self._hadoop_path(self.path), True)
+
 
-    It goes when ``remove`` is called, or else when the application ends.
-    """
+class ScratchFolder(OwnFolder):
+    """A new folder with a random name. It goes on ``remove``, or when the application ends."""
 
     def __init__(self, spark: SparkSession, parent: str):
         super().__init__(spark, f"{parent.rstrip('/')}/pointscope-{uuid.uuid4().hex}")
@@ -71,8 +86,3 @@ class ScratchFolder(Folder):
     def new_path(self) -> str:
         """An unused path inside the folder."""
         return f"{self.path}/{uuid.uuid4().hex}"
-
-    def remove(self) -> None:
-        """Delete the folder and all that was written to it."""
-        self._fs.cancelDeleteOnExit(self._hadoop_path(self.path))
-        self._fs.delete(self._hadoop_path(self.path), True)

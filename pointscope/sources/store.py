@@ -4,12 +4,14 @@ A commit writes new subfolders, ``<table>/store_commit=<n>``, and then an empty
 ``_commits``. Readers skip commits without that marker, so a job that is stopped at any moment
 leaves the old state readable, and tables written together change together.
 
-Nothing is ever overwritten or deleted. Superseded folders are simply no longer read, and
-``Store.superseded`` lists them for whoever manages retention. A store has one writer at a time.
+Nothing is ever overwritten. A superseded folder is removed if this process wrote it. One from an
+earlier run is only no longer read, and ``Store.superseded`` lists it for whoever manages retention.
+A store has one writer at a time.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -17,8 +19,10 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pointscope.plans.skew import top_per_group
-from pointscope.sources.files import Folder, escape_glob
+from pointscope.plans.frames import aggregate
+from pointscope.plans.lineage import write_table
+from pointscope.plans.skew import salted_join, top_per_group
+from pointscope.sources.files import Folder, OwnFolder, escape_glob
 
 # Once a table consists of this many writes, the most recent ones are merged into one.
 COMPACT_AFTER = 32
@@ -26,18 +30,26 @@ COMPACT_AFTER = 32
 # Markers are kept in numbered subfolders, so that an endless job only ever lists the latest.
 COMMITS_PER_PAGE = 20
 
+# The folders that this process has written and not yet removed, by path.
+_written: dict[str, OwnFolder] = {}
+
 
 @dataclass(frozen=True)
 class Table:
     """A table of a store. With ``keys``, later rows replace earlier rows that have the same keys.
 
-    With a ``schema``, the table reads as empty until it is first written.
+    Rows are unique in the keys, unless those are just the columns ``partition_by``: then a write
+    replaces whole partitions. A row that meets the SQL condition ``removed_if`` only removes the
+    earlier ones. With a ``schema``, the table reads as empty until it is first written. What a
+    commit supersedes stays for ``grace`` more commits, so that running readers can finish.
     """
 
     name: str
     schema: str | None = None
     keys: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
+    removed_if: str | None = None
+    grace: int = 32
 
 
 class _Marker(NamedTuple):
@@ -78,13 +90,15 @@ class Store:
         self._mark(number, "done", label)
         for table in commit.extended:
             self._compact(table)
+        for table in commit.written:
+            self._retire(table, number)
 
     def has_commit(self, label: str) -> bool:
         """Whether a commit with this label was published."""
         return any((m.kind, m.subject) == ("done", label) for m in self._markers())
 
     def read(self, table: Table) -> DataFrame:
-        """The table as of now. Later commits do not change the returned frame."""
+        """The table as of now. Later commits do not change the frame, within the table's grace."""
         return self._read(table, self._live_writes(table))
 
     def location(self, table: Table) -> str:
@@ -95,10 +109,19 @@ class Store:
         return self._folder(table, writes[-1].number)
 
     def superseded(self, table: Table) -> list[str]:
-        """The table's folders that new readers no longer need."""
+        """The table's folders that still exist, though new readers no longer need them."""
         live = self._live_writes(table)
         stale = (w for w in self._writes(table) if live and w < live[-1] and w not in live)
-        return [self._folder(table, write.number) for write in stale]
+        folders = (self._folder(table, write.number) for write in stale)
+        return [folder for folder in folders if Folder(self.spark, escape_glob(folder)).exists()]
+
+    def _retire(self, table: Table, now: int) -> None:
+        """Remove this process's own folders that no state within the grace has needed."""
+        needed = self._live_writes(table, until=now - table.grace)
+        for write in self._writes(table):
+            if needed and write < needed[-1] and write not in needed:
+                if folder := _written.pop(self._folder(table, write.number), None):
+                    folder.remove()
 
     def _markers(self) -> list[_Marker]:
         """All markers in commit order. A page that has a successor is final, and is read once."""
@@ -120,9 +143,11 @@ class Store:
         markers = (m for m in self._markers() if m.subject == table.name and m.kind.isdigit())
         return [_Write(marker.number, int(marker.kind)) for marker in markers]
 
-    def _live_writes(self, table: Table, pending: int | None = None) -> list[_Write]:
-        """The writes that make up the table, oldest first."""
-        visible = {marker.number for marker in self._markers() if marker.kind == "done"}
+    def _live_writes(
+        self, table: Table, pending: int | None = None, until: float = math.inf
+    ) -> list[_Write]:
+        """The writes that make up the table after the commit ``until``, oldest first."""
+        visible = {m.number for m in self._markers() if m.kind == "done" and m.number <= until}
         live = []
         for write in self._writes(table):
             if write.number in visible or write.number == pending:
@@ -140,10 +165,16 @@ class Store:
             if live[-1].number - live[-1].since > recent[-1].number - recent[0].since:
                 break
             recent.insert(0, live.pop())
+        # Removals must stay for as long as there are older writes for them to apply to.
+        rows = self._merge(table, recent) if live else self._read(table, recent)
         with self.commit("compaction") as commit:
-            commit.replace(table, self._read(table, recent), since=recent[0].since)
+            commit.replace(table, rows, since=recent[0].since)
 
     def _read(self, table: Table, writes: list[_Write]) -> DataFrame:
+        rows = self._merge(table, writes)
+        return rows.where(f"NOT ({table.removed_if})") if table.removed_if else rows
+
+    def _merge(self, table: Table, writes: list[_Write]) -> DataFrame:
         if not writes and not table.schema:
             raise FileNotFoundError(f"no table {table.name!r} in {self.path}")
         if not writes:
@@ -152,14 +183,19 @@ class Store:
             return self._scan(table, writes).drop("store_commit")
         # The first write is usually by far the largest, and is not shuffled for small updates.
         base, updates = self._scan(table, writes[:1]), self._scan(table, writes[1:])
-        newest = top_per_group(updates, table.keys, "store_commit DESC", 1, "_age").drop("_age")
-        untouched = base.join(updates, list(table.keys), "anti")
+        if table.keys == table.partition_by:
+            latest = aggregate(updates, table.keys, store_commit="max(store_commit)")
+            newest = salted_join(updates, latest, latest.columns, "semi")
+            untouched = salted_join(base, latest.drop("store_commit"), table.keys, "anti")
+        else:
+            newest = top_per_group(updates, table.keys, "store_commit DESC", 1, "_age").drop("_age")
+            untouched = base.join(updates, list(table.keys), "anti")
         return newest.unionByName(untouched).drop("store_commit")
 
     def _scan(self, table: Table, writes: list[_Write]) -> DataFrame:
         reader = self.spark.read.option("basePath", f"{self.path}/{table.name}")
         if table.schema:
-            reader = reader.schema(table.schema)
+            reader = reader.schema(f"{table.schema}, store_commit INT")
         return reader.parquet(*(escape_glob(self._folder(table, w.number)) for w in writes))
 
 
@@ -169,6 +205,7 @@ class Commit:
     def __init__(self, store: Store, number: int):
         self.number = number
         self.extended: list[Table] = []
+        self.written: list[Table] = []
         self._store = store
 
     def add(self, table: Table, rows: DataFrame) -> DataFrame:
@@ -177,7 +214,7 @@ class Commit:
         return self.replace(table, rows, since=self.number)
 
     def upsert(self, table: Table, rows: DataFrame) -> None:
-        """Insert ``rows``, unique in the table's keys, in place of any with the same keys."""
+        """Insert ``rows`` in place of any with the same keys."""
         if not table.keys:
             raise ValueError(f"table {table.name!r} has no keys")
         self.add(table, rows)
@@ -185,13 +222,15 @@ class Commit:
     def replace(self, table: Table, rows: DataFrame, since: int = 0) -> DataFrame:
         """Put ``rows`` in place of all written ``since`` a commit. Returns them as written."""
         folder = self.new_location(table, since)
-        rows.write.partitionBy(*table.partition_by).parquet(folder)
-        return self._store.spark.read.schema(rows.schema).parquet(escape_glob(folder))
+        return write_table(rows, folder, self._store.spark, table.partition_by)
 
     def new_location(self, table: Table, since: int = 0) -> str:
         """The folder that ``replace`` would use, for writing in a format other than Parquet."""
         self._store._mark(self.number, str(since), table.name)
-        return self._store._folder(table, self.number)
+        folder = self._store._folder(table, self.number)
+        _written[folder] = OwnFolder(self._store.spark, folder)
+        self.written.append(table)
+        return folder
 
     def read(self, table: Table) -> DataFrame:
         """The table with this commit's writes so far."""

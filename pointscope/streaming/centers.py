@@ -23,7 +23,7 @@ CENTER_LOAD = Table(
     "hour_start TIMESTAMP, center_rank INT, n_readings BIGINT, radius DOUBLE",
     keys=("hour_start", "center_rank"),
 )
-SKETCH = Table("sketch", "point_id BIGINT, x DOUBLE, y DOUBLE")
+SKETCH = Table("sketch", "point_id BIGINT, x DOUBLE, y DOUBLE", grace=0)
 LIVE_CENTERS = Table("centers", "center_rank INT, reading_id BIGINT, x DOUBLE, y DOUBLE")
 
 # Sketch cells are at most this share of the centers' spacing wide. The spacing can later shrink by

@@ -34,8 +34,20 @@ def spark():
     return session
 
 
+@pytest.fixture(scope="session")
+def other_layout(spark):
+    """A session that splits every table and every shuffle differently."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "3")
+    session.conf.set("spark.sql.leafNodeDefaultParallelism", "5")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    return session
+
+
 @pytest.fixture(scope="session")
 def data_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR is not set")
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 

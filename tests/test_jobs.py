@@ -119,6 +119,8 @@ def test_export_puts_every_row_in_one_table_and_replaces_it_on_a_rerun(spark, st
     assert rows_of(verdicts) == [(1, "kept"), (2, "kept"), (3, "outlier"), (4, "invalid")]
     assert rows_of(store.read(publish.KEPT)) == rows_of(rows)[:2]
     assert rows_of(store.read(publish.QUARANTINE), "note") == [("note 3",), ("note 4",)]
+    assert spark.read.parquet(f"{store.path}/kept").count() == 2
+    assert read_points(spark, f"{store.path}/kept_text").count() == 2
     text = read_points(spark, store.location(publish.KEPT_TEXT))
     assert rows_of(text, "x", "y") == [(0.1, 1e-7), (0.3, 0.0)]
 

@@ -1,4 +1,4 @@
-"""Commits are all or nothing, and nothing is ever removed."""
+"""Commits are all or nothing, and only superseded folders of this process are removed."""
 
 from pathlib import Path
 
@@ -53,3 +53,30 @@ def test_compaction_changes_no_rows_and_spares_a_full_load(spark, store, monkeyp
     superseded = reopened.superseded(STATE)
     assert superseded and full_load not in superseded
     assert all(Path(folder).is_dir() for folder in superseded)
+
+
+def test_removals_and_replaced_partitions_hold_through_compaction(spark, store, monkeypatch):
+    monkeypatch.setattr(store_module, "COMPACT_AFTER", 3)
+    days = Table("days", SCHEMA, keys=("key",), partition_by=("key",), removed_if="value IS NULL")
+    steps = [
+        ([(1, "a"), (1, "b"), (2, "c"), (3, "d")], "abcd"),
+        ([(1, "e"), (1, "f"), (2, None)], "def"),
+        ([], "def"),
+    ]
+    for rows, expected in steps:
+        with store.commit() as commit:
+            commit.upsert(days, frame(spark, SCHEMA, rows))
+        assert rows_of(store.read(days), "value") == list(zip(expected))
+    assert rows_of(spark.read.parquet(store.location(days)), "value") == list(zip("def"))
+
+
+def test_storage_stays_bounded_and_an_earlier_run_is_left_alone(spark, store):
+    sketch = Table("sketch", SCHEMA, grace=2)
+    for step in range(50):
+        with store.commit() as commit:
+            Path(commit.new_location(sketch)).mkdir(parents=True)
+        if step == 0:
+            store_module._written.clear()
+    left = {folder.name for folder in Path(store.path, "sketch").iterdir()}
+    assert left == {f"store_commit={number}" for number in (1, 48, 49, 50)}
+    assert len(store.superseded(sketch)) == 3
