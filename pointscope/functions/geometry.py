@@ -16,6 +16,9 @@ COORDINATE_LIMIT = 1e9
 # Doubles near the coordinate limit are 1.2e-7 apart, so finer grids stop separating points.
 MIN_RADIUS = 1e-6
 
+# The powers of two that span all useful lengths: from about that, to beyond the widest table.
+FINEST_OCTAVE, COARSEST_OCTAVE = -20, 31
+
 # The most by which rounding in ``x / side`` can stretch a cell, at both ends together.
 CELL_ROUNDING = 2.5e-7
 

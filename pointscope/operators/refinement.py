@@ -9,12 +9,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from pointscope.arguments import check_count
-from pointscope.functions.geometry import distance
+from pointscope.functions.geometry import COARSEST_OCTAVE, FINEST_OCTAVE, distance
 from pointscope.kernels.batches import coordinates, regroup, with_columns
 from pointscope.kernels.covering import centers_with_budget, enclosing_center, extreme_points
-from pointscope.operators.centers import GROUP_POINTS, MAX_BROADCAST_CENTERS, nearest_center
-from pointscope.operators.kcenter import kcenter_centers, with_radius
-from pointscope.plans.frames import aggregate, as_other, derive, extend_schema, union_all
+from pointscope.operators.centers import MAX_BROADCAST_CENTERS, nearest_center
+from pointscope.operators.kcenter import with_radius
+from pointscope.operators.regions import deal_out
+from pointscope.plans.frames import (
+    aggregate,
+    as_other,
+    derive,
+    explode_values,
+    extend_schema,
+    union_all,
+)
 from pointscope.plans.lineage import materialize
 from pointscope.plans.sizing import use_all_cores
 from pointscope.plans.skew import salted_join, top_overall
@@ -23,9 +31,9 @@ from pointscope.plans.skew import salted_join, top_overall
 # once its radius is divided by cos(pi / DIRECTIONS), an increase of 0.08%.
 DIRECTIONS = 80
 
-# Stand-ins per center or discarded point when clustering with a budget, and their upper bound.
-PROXIES_PER_CHOICE = 4
-MAX_PROXIES = 2_048
+# Cells per center in the summary for clustering with a budget. They are then at most about an
+# eighth as wide as the best radius.
+CELLS_PER_CENTER = 1_024
 
 
 def refine_by_averaging(points: DataFrame, centers: DataFrame, iterations: int) -> DataFrame:
@@ -100,32 +108,55 @@ def enclosing_circles(points: DataFrame, centers: DataFrame) -> DataFrame:
     )
 
 
-def _weighted_proxies(points: DataFrame, n_proxies: int) -> pa.Table:
-    """Well-spread points of the table, each with the ``weight`` of the points nearest to it."""
-    cores = points.sparkSession.sparkContext.defaultParallelism
-    proxies = kcenter_centers(points, n_proxies, max(4 * cores, points.count() // GROUP_POINTS))
-    loads = aggregate(nearest_center(points, proxies), ["center_rank"], weight="count(*)")
-    return proxies.join(loads, "center_rank").toArrow().sort_by("center_rank")
+_CELL = {"_i": "floor(x / pow(2, _octave))", "_j": "floor(y / pow(2, _octave))"}
+
+
+def _count_cells(points: DataFrame) -> dict[int, int]:
+    """About how many cells of side ``2 ** octave`` are occupied; the same for any partitioning."""
+    octaves = range(FINEST_OCTAVE, COARSEST_OCTAVE + 1)
+    cells = derive(explode_values(use_all_cores(points), "_octave", octaves), **_CELL)
+    counts = aggregate(cells, ["_octave"], n="approx_count_distinct(xxhash64(_i, _j))")
+    return dict(counts.collect())
+
+
+def _centers_with_budget(points: DataFrame, k: int, budget: int) -> DataFrame:
+    """Solve on the finest grid that is small enough, in one task per octave of the radius."""
+    n_cells = _count_cells(points.select("x", "y"))
+    allowed = budget + k * CELLS_PER_CENTER + budget // 4  # the last term absorbs the count's error
+    finest = min((octave for octave, n in n_cells.items() if n <= allowed), default=0)
+    coarsest = max((octave + 2 for octave, n in n_cells.items() if n > min(k, 4)), default=finest)
+    guesses = range(finest, max(finest, coarsest) + 1)
+
+    lowest = {name: f"min_by({name}, point_id)" for name in ("point_id", "x", "y")}
+    cells = derive(derive(points, _octave=str(finest)), **_CELL)
+    summary = aggregate(cells, list(_CELL), weight="count(*)", **lowest).drop(*_CELL)
+
+    def solve(rows: pa.Table) -> pa.Table:
+        rows, guess = rows.sort_by("point_id"), rows["_guess"][0].as_py()
+        weights = rows["weight"].to_numpy()
+        radius, chosen = centers_with_budget(*coordinates(rows), weights, k, budget, 2.0**guess)
+        centers = rows.take(chosen).select(["point_id", "x", "y"]).to_pylist()
+        return pa.table({"radius": [float(radius)], "guess": [guess], "centers": [centers]})
+
+    tasks = deal_out(explode_values(summary, "_guess", guesses), "_guess", len(guesses))
+    listed = "ARRAY<STRUCT<point_id: BIGINT, x: DOUBLE, y: DOUBLE>>"
+    schema = f"radius DOUBLE, guess BIGINT, centers {listed}"
+    solved = tasks.groupBy("_task").applyInArrow(solve, schema)
+    best = solved.orderBy("radius", "guess").limit(1).selectExpr("posexplode(centers)")
+    return materialize(best.selectExpr("col.*", "pos + 1 AS center_rank"))
 
 
 def kcenter_with_budget(points: DataFrame, k: int, budget: int) -> DataFrame:
     """Choose ``k`` centers and at most ``budget`` points to discard, to cover the rest tightly.
 
-    Two-round k-center first condenses the table to a bounded set of weighted proxies, in which
-    strays stand alone (Ceccarello et al., 2019); the centers are chosen among those. Rows have the
-    ``role`` 'center' or 'discarded', ``item_rank, point_id, x, y``, the ``dist`` to the nearest
-    center, and the ``radius`` that covers every point that is not discarded.
+    The table is condensed to weighted grid cells, as fine as leaves one for every discarded point
+    and ``CELLS_PER_CENTER`` for every center. The result depends on nothing but the points, ``k``
+    and ``budget``. Rows have the ``role`` 'center' or 'discarded', ``item_rank, point_id, x, y``,
+    the ``dist`` to the nearest center, and the ``radius`` that covers every point that is kept.
     """
     check_count("k", k, minimum=1)
     check_count("budget", budget)
-    if k > MAX_PROXIES:
-        raise ValueError(f"k must be at most {MAX_PROXIES}, got {k}")
-    proxies = _weighted_proxies(points, min(PROXIES_PER_CHOICE * (k + budget), MAX_PROXIES))
-    chosen = centers_with_budget(*coordinates(proxies), proxies["weight"].to_numpy(), k, budget)
-    picked = proxies.take(np.array(chosen, np.intp)).select(["point_id", "x", "y"])
-    ranks = np.arange(1, len(chosen) + 1, dtype=np.int32)
-    centers = points.sparkSession.createDataFrame(with_columns(picked, center_rank=ranks))
-
+    centers = _centers_with_budget(points, k, budget)
     served = nearest_center(points, centers).select("point_id", "x", "y", "dist")
     farthest = materialize(top_overall(served, "dist DESC, point_id", budget + 1, "item_rank"))
     first_kept = farthest.where(f"item_rank > {budget}").first()
