@@ -4,39 +4,36 @@ This follows HDBSCAN (Campello et al., 2013) on a ladder of doubling radii. At e
 points whose critical radius has been reached occupy cells as wide as the radius, and touching
 cells form a cluster; so points within the radius are always joined, and points over 2.83 radii
 apart never directly. The grids nest, so the clusters of all levels form a tree, and no pair of
-points is ever listed.
+points is ever listed. The ladder covers every radius, and a point only climbs it from the level at
+which it becomes dense.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 
 from pointscope.arguments import check_count
-from pointscope.functions.geometry import MIN_RADIUS, operand
+from pointscope.functions.geometry import FINEST_OCTAVE, operand
 from pointscope.operators.components import label_touching_cells
 from pointscope.operators.scores import critical_radius
 from pointscope.plans.frames import aggregate, derive, union_all
-from pointscope.plans.lineage import materialize
+from pointscope.plans.lineage import materialize, scratch_scope
 from pointscope.plans.skew import salted_join
 
-# The ladder starts at the radius that makes about this share of the unpiled points inliers.
-FINEST_SHARE = 0.5
+# The radius of level 0, whatever the data.
+BASE = 2.0**FINEST_OCTAVE
 
 CELL = ["level", "i", "j"]
 ENTRY = ["_level", "_i", "_j"]
 
 
-def _ladder(scored: DataFrame) -> tuple[float, int]:
-    """The finest radius, a power of two, and the level whose radius spans all the data."""
-    # The percentile is over whole octaves, so it has few distinct values to keep.
-    finest, extent = scored.selectExpr(
-        f"percentile(floor(log2(critical_radius)), {FINEST_SHARE})",
-        "greatest(max(x) - min(x), max(y) - min(y))",
-    ).first()
-    base = max(2.0 ** math.floor(finest or 0), MIN_RADIUS)
-    return base, math.ceil(math.log2(max(2 * (extent or 0) / base, 1)))
+def _top_level(scored: DataFrame) -> int:
+    """The level whose radius spans all the data."""
+    extent = scored.selectExpr("greatest(max(x) - min(x), max(y) - min(y))").first()[0]
+    return math.ceil(math.log2(max(2 * (extent or 0) / BASE, 1)))
 
 
 def _climb(entries: DataFrame, top: int) -> DataFrame:
@@ -46,7 +43,7 @@ def _climb(entries: DataFrame, top: int) -> DataFrame:
 
 
 def _cluster_tree(cells: DataFrame, min_size: int) -> DataFrame:
-    """One row per ``region`` of enough points, with its ``parent`` one level up."""
+    """One row per ``region`` of enough points, with the ``first_id`` of its ``parent``."""
     regions = aggregate(
         cells,
         ["region", "level"],
@@ -55,11 +52,24 @@ def _cluster_tree(cells: DataFrame, min_size: int) -> DataFrame:
         i="shiftright(min_by(i, first_id), 1)",
         j="shiftright(min_by(j, first_id), 1)",
     ).where(f"size >= {min_size}")
-    parents = cells.selectExpr("level - 1 AS level", "i", "j", "region AS parent")
-    return regions.join(parents, CELL, "left").drop("i", "j")
+    above = cells.selectExpr("level - 1 AS level", "i", "j", "region AS above")
+    names = regions.selectExpr("region AS above", "first_id AS parent")
+    return regions.join(above, CELL, "left").join(names, "above", "left").drop("i", "j", "above")
 
 
-def _stable_regions(tree: DataFrame, base: float, top: int) -> DataFrame:
+def _steps(tree: DataFrame) -> Iterator[tuple[int, float]]:
+    """The levels after which any region changes, each with the span of ``1 / radius`` it ends."""
+    totals = aggregate(tree, ["level"], n="count(*)", size="sum(size)", up="count(DISTINCT parent)")
+    levels, span = {row.level: row for row in totals.collect()}, 0.0
+    for level, row in sorted(levels.items()):
+        span += 1 / (BASE * 2 ** (level + 1))
+        above = levels.get(level + 1)
+        if not (above and row.n == row.up == above.n and row["size"] == above["size"]):
+            yield level, span
+            span = 0.0
+
+
+def _stable_regions(tree: DataFrame) -> DataFrame:
     """The regions at least as stable as the best clusters inside them, with their ``stability``.
 
     Stability adds up, over a cluster's points, the span of ``1 / radius`` that they spend in it. A
@@ -68,59 +78,65 @@ def _stable_regions(tree: DataFrame, base: float, top: int) -> DataFrame:
     only_child = "IF(count(child_stability) = 1, {}, {})"
     inherited = only_child.format("max(child_stability)", "0")
     best_of_each = "coalesce(sum(greatest(child_stability, child_inside)), 0)"
-    rated = []
-    children = tree.selectExpr("region", "0D AS child_stability", "0D AS child_inside").limit(0)
-    for level in range(top + 1):
-        span = operand(1 / (base * 2 ** (level + 1)))
+    rated = [derive(tree.drop("level", "size"), stability="0D", inside="0D").limit(0)]
+    for level, span in _steps(tree):
+        children = rated[-1].selectExpr(
+            "parent AS first_id", "stability AS child_stability", "inside AS child_inside"
+        )
         regions = aggregate(
             union_all([tree.where(f"level = {level}"), children]),
-            ["region"],
+            ["first_id"],
+            region="max(region)",
             parent="max(parent)",
-            cluster_id="max(first_id)",
-            stability=f"max(size) * {span} + {inherited}",
+            stability=f"max(size) * {operand(span)} + {inherited}",
             inside=only_child.format("max(child_inside)", best_of_each),
         )
         rated.append(materialize(regions))
-        children = rated[-1].selectExpr(
-            "parent AS region", "stability AS child_stability", "inside AS child_inside"
-        )
-    return union_all(rated).where("stability >= inside").select("region", "cluster_id", "stability")
+    stable = union_all(rated).where("stability >= inside")
+    return stable.selectExpr("region", "first_id AS cluster_id", "stability")
 
 
-def _enter(scored: DataFrame, base: float, top: int) -> DataFrame:
+def _enter(scored: DataFrame, top: int) -> DataFrame:
     """Replace ``x, y`` by the ``ENTRY``: the first level where a point is dense, and its cell."""
-    level = f"int(least(greatest(ceil(log2(critical_radius / {operand(base)})), 0), {top}))"
+    # The number of binary digits is exact at powers of two, which a logarithm is not.
+    units = f"greatest(ceil(critical_radius / {operand(BASE)}) - 1, 0)"
+    level = f"least(length(ltrim('0', bin({units}))), {top})"
     return derive(
         derive(scored, _level=level),
-        _i=f"shiftright(floor(x / {operand(base)}), _level)",
-        _j=f"shiftright(floor(y / {operand(base)}), _level)",
+        _i=f"shiftright(floor(x / {operand(BASE)}), _level)",
+        _j=f"shiftright(floor(y / {operand(BASE)}), _level)",
     ).drop("x", "y")
 
 
-def density_cluster_hierarchy(points: DataFrame, m: int, min_cluster_size: int) -> DataFrame:
-    """Label each point with the most stable cluster that holds it, or nulls for noise.
-
-    Returns ``point_id, critical_radius`` and the cluster's ``cluster_id`` (its lowest point id),
-    ``cluster_radius`` (the widest radius at which it stands alone) and ``stability``.
-    """
-    check_count("min_cluster_size", min_cluster_size, minimum=1)
-    scored = materialize(critical_radius(points.select("point_id", "x", "y"), m))
-    base, top = _ladder(scored)
-    entered = _enter(scored, base, top)
-    dense = entered.where("critical_radius IS NOT NULL")
+def _label_entries(dense: DataFrame, top: int, min_cluster_size: int) -> DataFrame:
+    """The most stable cluster of each ``ENTRY`` that has one."""
     entries = materialize(aggregate(dense, ENTRY, size="count(*)", first_id="min(point_id)"))
-
     cells = aggregate(_climb(entries, top), CELL, size="sum(size)", first_id="min(first_id)")
     cells = materialize(label_touching_cells(cells, ["level"]))
-    stable = _stable_regions(materialize(_cluster_tree(cells, min_cluster_size)), base, top)
+    stable = _stable_regions(materialize(_cluster_tree(cells, min_cluster_size)))
 
     # Where stable regions nest, the widest one is at least as stable as those inside it.
     stable_cells = salted_join(cells.select(*CELL, "region"), stable, ["region"])
-    widest = aggregate(
+    return aggregate(
         salted_join(_climb(entries.select(ENTRY), top), stable_cells, CELL),
         ENTRY,
         cluster_id="max_by(cluster_id, level)",
-        cluster_radius=f"{operand(base)} * pow(2, max(level))",
+        cluster_radius=f"{operand(BASE)} * pow(2, max(level))",
         stability="max_by(stability, level)",
     )
-    return salted_join(entered, widest, ENTRY, "left").drop(*ENTRY)
+
+
+def density_cluster_hierarchy(points: DataFrame, m: int, min_cluster_size: int) -> DataFrame:
+    """Label each point with the most stable cluster that holds it, or nulls for noise.
+
+    Returns ``point_id, critical_radius`` and the cluster's ``cluster_id`` (its lowest point id),
+    ``cluster_radius`` (the widest radius at which it stands alone) and ``stability``.
+    """
+    check_count("min_cluster_size", min_cluster_size, minimum=1)
+    scored = materialize(critical_radius(points.select("point_id", "x", "y"), m))
+    top = _top_level(scored)
+    entered = _enter(scored, top)
+    with scratch_scope(points.sparkSession) as keep:
+        dense = entered.where("critical_radius IS NOT NULL")
+        labels = keep(_label_entries(dense, top, min_cluster_size))
+    return salted_join(entered, labels, ENTRY, "left").drop(*ENTRY)

@@ -56,14 +56,23 @@ def test_peeling_unravels_a_line_across_areas(points, bag, monkeypatch):
 
 def test_hierarchy_keeps_the_most_stable_clusters(spark):
     bag = awkward_bag(extremes=False)
-    # For this bag, the ladder runs from twice its extent down to its median critical radius.
-    expected = brute_force.stable_clusters(bag, 5, 20, [2.0**power for power in range(10, 1, -1)])
+    # Every radius from twice the bag's extent down to the resolution of coordinates.
+    expected = brute_force.stable_clusters(bag, 5, 20, [2.0**power for power in range(10, -21, -1)])
     assert len(expected) > 3
     found = density_cluster_hierarchy(bag.frame(spark), 5, 20).drop("critical_radius").dropna()
     labels = [(point, ids.min(), *rating) for ids, *rating in expected for point in ids]
     assert rows_of(found) == sorted(labels)
 
 
+@pytest.mark.parametrize("n_loose", [600, 6_000])
+def test_tight_clusters_stay_apart_beside_any_number_of_loose_points(spark, n_loose):
+    random = np.random.default_rng(5)
+    tight = [random.uniform(0, 1, (200, 2)) + (4 * n, 0) for n in range(2)]
+    bag = Bag.of(np.concatenate([*tight, random.uniform(0, 400, (n_loose, 2)) + (900, 0)]))
+    label = by_id(density_cluster_hierarchy(bag.frame(spark), 5, 100), "cluster_id")
+    assert [{label[point] for point in range(n, n + 200)} for n in (1, 201)] == [{1}, {201}]
+
+
 def test_hierarchy_finds_clusters_that_no_single_radius_separates(spark):
     random = np.random.default_rng(5)
     # The two tight clusters are closer together than neighbors in the loose one are.
