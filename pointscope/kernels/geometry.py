@@ -40,3 +40,16 @@ def closest(
     for center in zip(range(len(center_x)), center_x, center_y):
         claim(gap, owner, x, y, center)
     return owner, gap
+
+
+def hilbert_places(i: np.ndarray, j: np.ndarray, bits: int) -> np.ndarray:
+    """Where non-negative cells lie along a Hilbert curve: two rows, the more significant first."""
+    places = np.zeros((2, len(i)), np.int64)
+    for bit in reversed(range(bits)):
+        right, up = i >> bit & 1, j >> bit & 1
+        half = int(bit < bits // 2)
+        places[half] = places[half] << 2 | (3 * right) ^ up
+        # The curve runs mirrored about a diagonal in the two lower quadrants.
+        mirror = (i ^ j ^ -right) & (up - 1)
+        i, j = i ^ mirror, j ^ mirror
+    return places

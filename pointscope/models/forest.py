@@ -3,26 +3,34 @@
 One forest grown on small samples of a large table sees only its outline, and misses the strays
 between thousands of clusters. So the plane is cut into *patches* of a few thousand positions, and
 every patch grows its own trees on all of its points. The scores then stay as sharp for any size
-of table.
+of table. A patch is a stretch of a Hilbert curve through the positions, so scores depend on the
+points and the seed alone.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from pointscope.arguments import check_count
+from pointscope.functions.geometry import COARSEST_OCTAVE, COORDINATE_LIMIT, FINEST_OCTAVE
 from pointscope.kernels.batches import coordinates
-from pointscope.kernels.kdtree import KDTree
+from pointscope.kernels.geometry import hilbert_places
 from pointscope.operators.points import count_positions
-from pointscope.operators.regions import assign_regions, deal_out, plan_regions
+from pointscope.plans.frames import derive, extend_schema
+from pointscope.plans.lineage import materialize, scratch_scope
+from pointscope.plans.ranking import number_in_order
 from pointscope.plans.skew import salted_join
 
 # Patches hold one to two times this many positions, and their trees stop after so many cuts.
 PATCH_POSITIONS = 2_048
 TREE_DEPTH = 11
 
+PATCHES_PER_GROUP = 8
+
 
 def _average_path(n_points: np.ndarray) -> np.ndarray:
     """The mean number of random cuts that isolate one of ``n_points``."""
@@ -47,21 +55,40 @@ def _path_lengths(
     return (n_cuts + _average_path(np.bincount(node, copies, n_nodes)))[node]
 
 
+def _place_on_curve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        cells = (np.ldexp(c + COORDINATE_LIMIT, -FINEST_OCTAVE) for c in coordinates(batch))
+        i, j = (index.astype(np.int64) for index in cells)
+        major, minor = map(pa.array, hilbert_places(i, j, COARSEST_OCTAVE - FINEST_OCTAVE))
+        yield batch.append_column("major", major).append_column("minor", minor)
+
+
+def _patches(points: DataFrame) -> DataFrame:
+    """The position table with each row's ``place`` on the curve and its ``patch``."""
+    positions = count_positions(points)
+    schema = extend_schema(positions, "major BIGINT, minor BIGINT")
+    placed = materialize(positions.mapInArrow(_place_on_curve, schema))
+    last_patch = max(placed.count() // PATCH_POSITIONS - 1, 0)
+    numbered = number_in_order(placed, ["major", "minor", "x", "y"], "place")
+    patch = f"least((place - 1) DIV {PATCH_POSITIONS}, {last_patch})"
+    return derive(numbered.drop("major", "minor"), patch=patch)
+
+
 def isolation_scores(points: DataFrame, n_trees: int = 32, seed: int = 0) -> DataFrame:
     """Add ``score``, from 0 to 1: about 0.5 or less is ordinary, and higher is more isolated."""
     check_count("n_trees", n_trees, minimum=1)
 
-    def score_region(positions: pa.Table) -> pa.Table:
-        positions = positions.sort_by([("x", "ascending"), ("y", "ascending")])
+    def score_group(positions: pa.Table) -> pa.Table:
+        positions = positions.sort_by("place")
         (x, y), copies = coordinates(positions), positions["copies"].to_numpy()
-        patch = KDTree(x, y, PATCH_POSITIONS).locate(x, y)
-        random = np.random.default_rng([seed, positions["_region"][0].as_py()])
+        patch = positions["patch"].to_numpy() % PATCHES_PER_GROUP
+        random = np.random.default_rng([seed, positions["group"][0].as_py()])
         mean = sum(_path_lengths(x, y, copies, patch, random) for _ in range(n_trees)) / n_trees
         usual = _average_path(np.bincount(patch))[patch]
         relative = np.divide(mean, usual, out=np.ones(len(x)), where=usual > 0)
         return pa.table({"x": x, "y": y, "score": 2.0**-relative})
 
-    regions = plan_regions(points)
-    placed = deal_out(assign_regions(count_positions(points), regions), "_region", regions.n_leaves)
-    scores = placed.groupBy("_task").applyInArrow(score_region, "x DOUBLE, y DOUBLE, score DOUBLE")
+    with scratch_scope(points.sparkSession) as keep:
+        groups = derive(_patches(points), group=f"patch DIV {PATCHES_PER_GROUP}").groupBy("group")
+        scores = keep(groups.applyInArrow(score_group, "x DOUBLE, y DOUBLE, score DOUBLE"))
     return salted_join(points, scores, ["x", "y"])

@@ -5,8 +5,8 @@ import pytest
 
 from pointscope.models import classifier, gaussian
 from pointscope.models.forest import isolation_scores
-from pointscope.operators import regions
-from pointscope.sources.tables import SCHEMAS
+from pointscope.queries.models import isolation_forest_scores
+from pointscope.sources.tables import SCHEMAS, read_table
 from tests.brute_force import area_under_roc
 from tests.samples import Bag, by_id, frame, rows_of
 
@@ -77,18 +77,24 @@ def test_mixture_of_a_pile_or_of_nothing(spark, store, positions, expected):
     assert rows_of(saved) == expected and saved.dtypes == store.read(gaussian.MIXTURE).dtypes
 
 
-def test_forest_finds_strays_between_many_clusters_and_is_repeatable(spark, monkeypatch):
-    monkeypatch.setattr(regions, "REGION_ROWS", 6_000)
+def test_forest_finds_strays_between_many_clusters_and_is_repeatable(spark, other_layout):
     random = np.random.default_rng(9)
     clustered = random.uniform(0, 3_000, (100, 1, 2)) + random.normal(0, 5, (100, 200, 2))
     bag = Bag.of([*random.uniform(0, 3_000, (200, 2)), *clustered.reshape(-1, 2), *[(7, 7)] * 500])
-    first, again = (by_id(isolation_scores(bag.frame(spark)), "score") for _ in range(2))
+    layouts = bag.frame(spark), bag.frame(other_layout).repartition(7, "y")
+    first, again = (by_id(isolation_scores(points), "score") for points in layouts)
     scores = np.array(list(first.values()))
     assert first == again and ((0 < scores) & (scores < 1)).all()
     assert area_under_roc(scores, bag.ids <= 200) > 0.97
     assert scores[-1] < np.median(scores[:200]), "a pile is no anomaly, however lonely its position"
 
 
+def test_forest_agrees_with_the_labels(spark, data_dir):
+    labels = read_table(spark, data_dir, "point_labels").dropna()
+    rows = isolation_forest_scores(spark, data_dir).join(labels, "point_id").toPandas()
+    assert area_under_roc(rows.score.to_numpy(), rows.is_anomaly.to_numpy()) > 0.8
+
+
 @pytest.mark.parametrize("n_copies", [0, 20])
 def test_forest_is_undecided_about_identical_points(spark, n_copies):
     scores = isolation_scores(Bag.of([(1, 1)] * n_copies).frame(spark))
