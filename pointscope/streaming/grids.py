@@ -13,10 +13,11 @@ from pointscope.functions.time import micros, micros_between
 from pointscope.operators import grid
 from pointscope.operators.pairs import in_vicinity
 from pointscope.plans.frames import add_up_counts, aggregate, derive
-from pointscope.plans.lineage import materialize
+from pointscope.plans.lineage import scratch_path, write_table
 from pointscope.plans.skew import salted_join
 from pointscope.sources.store import Commit, Store, Table
 from pointscope.streaming.runner import accumulate, first_deliveries, start_job
+from pointscope.streaming.zones import assign_zones, touched, zones_near
 
 LIVE_CELLS = Table(
     "cells",
@@ -25,8 +26,9 @@ LIVE_CELLS = Table(
 )
 WINDOW_CELLS = Table(
     "window_cells",
-    "window_start TIMESTAMP, i BIGINT, j BIGINT, size BIGINT, n_late BIGINT",
-    keys=("window_start", "i", "j"),
+    "start_micros BIGINT, i BIGINT, j BIGINT, size BIGINT, n_late BIGINT",
+    keys=("start_micros", "i", "j"),
+    partition_by=("start_micros",),
 )
 WINDOW_COUNTS = Table(
     "window_counts",
@@ -74,18 +76,20 @@ def start_window_counts(
     status = grid.cell_status(m)
     window = F.window("observed_at", *(f"{micros(span)} microseconds" for span in (length, slide)))
     is_late = f"{micros_between('observed_at', 'arrived_at')} > {micros(lateness)}"
-    by = ["window_start"]
+    by = ["start_micros"]
 
     def apply(readings: DataFrame, commit: Commit) -> None:
-        placed = grid.assign_cells(readings.withColumn("window_start", window["start"]), d)
+        windowed = readings.withColumn("start_micros", F.unix_micros(window["start"]))
+        in_batch = touched(windowed, "start_micros", "start_micros")
         sizes = {"size": f"count_if(NOT {is_late})", "n_late": f"count_if({is_late})"}
-        partial = aggregate(placed, WINDOW_CELLS.keys, **sizes)
-        accumulate(commit, WINDOW_CELLS, partial, size="sum", n_late="sum")
-        cells = commit.read(WINDOW_CELLS).join(placed.select(by).distinct(), by, "semi")
+        partial = aggregate(grid.assign_cells(windowed, d), WINDOW_CELLS.keys, **sizes)
+        accumulate(commit, WINDOW_CELLS, partial, in_batch, size="sum", n_late="sum")
+        cells = commit.read(WINDOW_CELLS).where(in_batch)
         classified = derive(grid.cell_neighborhoods(cells.drop("n_late"), by), status=status)
         parts = [grid.tally_cells(classified, by), cells.select(*by, "n_late")]
         counts = add_up_counts(parts, by, "n_points", "n_late", "n_sure", "n_uncertain")
-        commit.upsert(WINDOW_COUNTS, counts)
+        dated = counts.selectExpr("timestamp_micros(start_micros) AS window_start", "*")
+        commit.upsert(WINDOW_COUNTS, dated.drop("start_micros"))
 
     timed = first_deliveries(feed.where("observed_at IS NOT NULL"), "observed_at", "arrived_at")
     return start_job(timed, store, apply, every)
@@ -99,11 +103,13 @@ def start_novelty_alerts(
     A reading counts itself, but no other reading. The points' grid is built once, at the start.
     """
     status = grid.cell_status(m)
-    stored = derive(materialize(grid.cell_counts(points, d)), x="i", y="j")
+    cells = assign_zones(derive(grid.cell_counts(points, d), x="i", y="j"), 3)
+    stored = write_table(cells, scratch_path(store.spark), store.spark, ["zone"])
 
     def apply(readings: DataFrame, commit: Commit) -> None:
         visited = readings.select("i", "j").distinct()
-        nearby = in_vicinity(stored, derive(visited, x="i", y="j"), 3).drop("x", "y")
+        places = derive(visited, x="i", y="j")
+        nearby = in_vicinity(stored.where(zones_near(places, 3)), places, 3).drop("x", "y", "zone")
         blocks = grid.cell_neighborhoods(nearby, centers=visited)
         totals = salted_join(readings, blocks, ["i", "j"], "left").selectExpr(
             "reading_id", "coalesce(n3, 0) + 1 AS n3", "coalesce(n7, 0) + 1 AS n7"

@@ -4,7 +4,8 @@ Both jobs append the readings to a history table and keep a table of flags. More
 only weaken a flag, so a micro-batch judges just two small sets against the history: its own
 readings that their clique cell does not clear at once, and the flagged readings it has a neighbor
 for. The history lives in tables rather than in per-key state, so a hot spot is spread over many
-tasks like in any batch join.
+tasks like in any batch join. They are partitioned, and a micro-batch reads only the zones and the
+periods next to its own readings.
 """
 
 from __future__ import annotations
@@ -23,18 +24,31 @@ from pointscope.plans.lineage import materialize
 from pointscope.plans.skew import top_per_group
 from pointscope.sources.store import Commit, Store, Table
 from pointscope.streaming.runner import first_deliveries, start_job
+from pointscope.streaming.zones import assign_zones, touched, zones_near
 
-ARRIVALS = Table("arrivals", "reading_id BIGINT, x DOUBLE, y DOUBLE, arrived_at TIMESTAMP")
+_READING = "reading_id BIGINT, x DOUBLE, y DOUBLE, zone INT"
+
+ARRIVALS = Table("arrivals", f"{_READING}, arrived_at TIMESTAMP", partition_by=("zone",))
 ALERTS = Table(
-    "alerts", f"{ARRIVALS.schema}, cleared_at TIMESTAMP, flagged BOOLEAN", keys=("reading_id",)
+    "alerts",
+    f"{ARRIVALS.schema}, cleared_at TIMESTAMP, flagged BOOLEAN",
+    keys=("reading_id", "zone"),
+    partition_by=("zone",),
+    removed_if="NOT flagged",
 )
 
 # A period is as long as the look-back, so neighbors lie in a reading's period or the one before.
 OBSERVATIONS = Table(
-    "observations", "reading_id BIGINT, x DOUBLE, y DOUBLE, observed_at TIMESTAMP, period BIGINT"
+    "observations",
+    f"{_READING}, observed_at TIMESTAMP, period BIGINT",
+    partition_by=("period", "zone"),
 )
 FLAGS = Table(
-    "flags", f"{OBSERVATIONS.schema}, neighbors BIGINT, flagged BOOLEAN", keys=("reading_id",)
+    "flags",
+    f"{OBSERVATIONS.schema}, neighbors BIGINT, flagged BOOLEAN",
+    keys=("reading_id", "period", "zone"),
+    partition_by=("period", "zone"),
+    removed_if="NOT flagged",
 )
 
 
@@ -60,14 +74,15 @@ def start_live_outliers(
         # After the first m + 1 at a position, a reading can neither raise nor clear an alert.
         order = "arrived_at, reading_id"
         telling = top_per_group(batch, ["x", "y"], order, m + 1, "_place").drop("_place")
-        readings = commit.add(ARRIVALS, telling)
+        readings = commit.add(ARRIVALS, assign_zones(telling, d))
+        nearby = zones_near(readings, d)
         newcomers = top_per_group(assign_cliques(readings, d), CLIQUE, order, m, "_place")
-        met = pairs_around(store.read(ALERTS).where("flagged"), readings, d)
+        met = pairs_around(store.read(ALERTS).where(nearby), readings, d)
         disturbed = met.where("cleared_at IS NULL OR other_arrived_at < cleared_at")
         suspects = _suspects(newcomers, disturbed, readings.columns)
 
-        history = in_vicinity(store.read(ARRIVALS), suspects, d).unionByName(readings)
-        pairs = pairs_around(suspects, history, d)
+        history = in_vicinity(store.read(ARRIVALS).where(nearby), suspects, d)
+        pairs = pairs_around(suspects, history.unionByName(readings), d)
         earliest = top_per_group(pairs, ["reading_id"], "other_arrived_at", m + 1, "_place")
         clearing = f"max(other_arrived_at) FILTER (WHERE _place = {m + 1})"
         judged = aggregate(earliest, suspects.columns, cleared_at=clearing)
@@ -81,8 +96,7 @@ def read_alerts(store: Store) -> DataFrame:
 
     Alerts that are not cleared are the exact outliers of the whole feed so far.
     """
-    alerts = store.read(ALERTS).where("flagged")
-    return alerts.selectExpr("reading_id", "arrived_at AS raised_at", "cleared_at")
+    return store.read(ALERTS).selectExpr("reading_id", "arrived_at AS raised_at", "cleared_at")
 
 
 def start_sliding_outliers(
@@ -100,14 +114,14 @@ def start_sliding_outliers(
         return pairs.where(f"{age} BETWEEN 0 AND {micros(look_back)}")
 
     def apply(readings: DataFrame, commit: Commit) -> None:
-        first, last = readings.selectExpr("min(period)", "max(period)").first()
-        if first is None:
+        if readings.isEmpty():
             return
         commit.add(OBSERVATIONS, readings)
-        in_range = f"period BETWEEN {first - 1} AND {last + 1}"  # lets scans skip older files
+        periods = touched(readings, "period", "period - 1", "period", "period + 1")
+        in_range = f"{periods} AND {zones_near(readings, d)}"
         cliques, order = assign_cliques(readings, d), "observed_at, reading_id"
         newcomers = top_per_group(cliques, ["period", *CLIQUE], order, m, "_place")
-        disturbed = recent_pairs(store.read(FLAGS).where(f"flagged AND {in_range}"), readings)
+        disturbed = recent_pairs(store.read(FLAGS).where(in_range), readings)
         suspects = _suspects(newcomers, disturbed, readings.columns)
 
         history = in_vicinity(store.read(OBSERVATIONS).where(in_range), suspects, d)
@@ -117,9 +131,9 @@ def start_sliding_outliers(
 
     timed = first_deliveries(feed.where("observed_at IS NOT NULL"), "observed_at")
     in_periods = derive(timed, period=period_number("observed_at", look_back))
-    return start_job(in_periods, store, apply, every)
+    return start_job(assign_zones(in_periods, d), store, apply, every)
 
 
 def read_flags(store: Store) -> DataFrame:
     """The flagged readings: ``reading_id, observed_at, neighbors``."""
-    return store.read(FLAGS).where("flagged").select("reading_id", "observed_at", "neighbors")
+    return store.read(FLAGS).select("reading_id", "observed_at", "neighbors")

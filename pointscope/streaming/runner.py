@@ -84,9 +84,14 @@ def start_job(
             spark.conf.unset(name)
 
 
-def accumulate(commit: Commit, table: Table, partial: DataFrame, /, **merges: str) -> None:
-    """Fold a batch's aggregates into a keyed table; ``merges`` names each column's function."""
+def accumulate(
+    commit: Commit, table: Table, partial: DataFrame, within: str = "true", /, **merges: str
+) -> None:
+    """Fold a batch's aggregates into a keyed table; ``merges`` names each column's function.
+
+    ``within`` is a condition on the table's partitions that all of ``partial`` meets.
+    """
     partial = materialize(partial)
-    earlier = commit.read(table).join(partial, list(table.keys), "semi")
+    earlier = commit.read(table).where(within).join(partial, list(table.keys), "semi")
     columns = {name: f"{function}({name})" for name, function in merges.items()}
     commit.upsert(table, aggregate(partial.unionByName(earlier), table.keys, **columns))

@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from datetime import timedelta
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,7 @@ from pyspark.errors import StreamingQueryException
 
 from pointscope.plans.frames import derive
 from pointscope.sources.store import Store
-from pointscope.streaming import centers, files, grids, outliers
+from pointscope.streaming import centers, files, grids, outliers, zones
 from pointscope.streaming.runner import read_feed
 from tests import brute_force
 from tests.samples import Bag, awkward_bag, rows_of
@@ -51,6 +52,13 @@ def feed():
     return Feed(bag, observed, arrived, random.random(len(bag)) > 0.05)
 
 
+@pytest.fixture(autouse=True)
+def small_zones(monkeypatch):
+    """Zones so narrow that neighbors often lie in different ones."""
+    monkeypatch.setattr(zones, "ZONE_WIDTH", 7)
+    monkeypatch.setattr(zones, "ZONES_PER_AXIS", 3)
+
+
 @pytest.fixture
 def crash_once(monkeypatch):
     """Run a job so that it dies after writing a micro-batch but before publishing it."""
@@ -149,6 +157,28 @@ def test_sliding_outliers(feed, store, deliver):
     assert _in_hours(outliers.read_flags(store)) == expected
 
 
+@pytest.mark.parametrize("job", ["live", "sliding", "windows"])
+def test_a_small_batch_with_a_very_late_reading_reads_only_its_partitions(spark, tmp_path, job):
+    store, folder = Store(spark, tmp_path / "store"), tmp_path / "feed"
+    start, settings, elsewhere = {
+        "live": (outliers.start_live_outliers, [], ["zone=3"]),
+        "sliding": (outliers.start_sliding_outliers, [HOUR], ["zone=3", "period=50"]),
+        "windows": (grids.start_window_counts, [HOUR] * 3, ["start_micros=180000000000"]),
+    }[job]
+    positions, hours = [(0, 0), (0, 1), (70, 0), (1, 0), (1, 1)], np.array([0, 50, 50, 0, 100])
+    readings = Feed(Bag.of(positions), hours, hours, np.ones(5, bool)).table()
+    folder.mkdir()
+    pq.write_table(readings[:3], folder / "history.parquet")
+    start(read_feed(spark, folder), 10, 1, store, *settings).awaitTermination()
+    # These partitions are corrupted on purpose, so that reading them would fail.
+    unrelated = [file for name in elsewhere for file in Path(store.path).rglob(f"{name}/**/part-*")]
+    for file in unrelated:
+        file.write_bytes(bytes(file.stat().st_size))
+    pq.write_table(readings[3:], folder / "batch.parquet")
+    start(read_feed(spark, folder), 10, 1, store, *settings).awaitTermination()
+    assert unrelated and store.has_commit("batch-1")
+
+
 def test_center_load(spark, feed, store, deliver):
     given = Bag.of([(0, 0), (100, 0)])
     deliver(lambda stream: centers.start_center_load(stream, given.centers(spark), store))
