@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pointscope.arguments import check_count, check_radius
 from pointscope.functions.geometry import MIN_RADIUS, cell_index, clique_side, operand
 from pointscope.operators.grid import assign_cells, block_aggregate, cell_counts
-from pointscope.operators.neighbors import count_neighbors
+from pointscope.operators.neighbors import count_around_positions
 from pointscope.plans.frames import aggregate, derive, explode_values
 from pointscope.plans.lineage import materialize
 from pointscope.plans.skew import salted_join, top_per_group
@@ -118,9 +118,9 @@ def pair_distance_profile(points: DataFrame, radii: Sequence[float]) -> DataFram
         check_radius("radius", radius, minimum=0)
     totals = {}
     for name in named:
-        ordered_pairs = f"sum(CAST({name} - 1 AS DECIMAL(18)))"
+        ordered_pairs = f"sum(CAST({name} - 1 AS DECIMAL(18)) * copies)"
         totals[f"{name}_pairs"] = f"coalesce({ordered_pairs} DIV 2, 0)"
         totals[f"{name}_alone"] = f"count_if({name} = 1)"
     rows = ", ".join(f"{operand(r)}, {name}_pairs, {name}_alone" for name, r in named.items())
-    profile = aggregate(count_neighbors(points, named), [], **totals)
+    profile = aggregate(count_around_positions(points, named), [], **totals)
     return profile.selectExpr(f"stack({len(named)}, {rows}) AS (radius, n_pairs, n_alone)")

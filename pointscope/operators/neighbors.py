@@ -191,13 +191,23 @@ def count_within(
     return count_matches(matches, probes.columns, radii)
 
 
-def count_neighbors(points: DataFrame, radii: Mapping[str, float]) -> DataFrame:
-    """Per ``point_id``, one count per radius, itself included; ``radii`` ascend and name them."""
-    matches = match_self(points.select("point_id", "x", "y"), list(radii.values()))
-    return count_matches(matches, ["point_id"], radii)
+def count_around_positions(points: DataFrame, radii: Mapping[str, float]) -> DataFrame:
+    """The position table with one count of points per radius; ``radii`` ascend and name them.
+
+    A pile is measured once, as a probe and as a target.
+    """
+    ascending, positions = list(radii.values()), materialize(count_positions(points))
+
+    def as_targets(rows: DataFrame) -> DataFrame:
+        return visited_tiles(rows, ascending[-1])
+
+    probes = home_tiles(positions, ascending[-1])
+    matches = _match(probes, positions, as_targets, ["_tile"], ascending, probes_at_home=True)
+    return count_matches(matches, positions.columns, radii)
 
 
 def neighbor_counts(points: DataFrame, d: float) -> DataFrame:
     """``point_id`` and ``neighbors``: the number of points within ``d``, itself included."""
     check_radius("d", d)
-    return count_neighbors(points, {"neighbors": d})
+    matches = match_self(points.select("point_id", "x", "y"), [d])
+    return count_matches(matches, ["point_id"], {"neighbors": d})
