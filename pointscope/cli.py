@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pointscope.jobs import batches, corrections, daily, publish, reports
 from pointscope.operators.points import as_points, valid_points
 from pointscope.queries.catalog import all_queries
+from pointscope.queries.common import STORE_SETTING
 from pointscope.sources.store import Store
 from pointscope.sources.text import read_points
 from pointscope.streaming.files import start_file_ingest
@@ -23,6 +24,7 @@ ARGUMENTS = {
     "requests": {"help": "a Parquet table of requested runs"},
     "lines": {"help": "a Parquet table with the text lines of their inputs"},
     "store": {"help": "the folder of the job's tables; use the same one to resume or rerun"},
+    "--store": {"help": "the folder in which to keep tables and models"},
     "name": {"help": "one of the names that the queries command lists"},
     "data_dir": {"help": "a folder of Parquet tables"},
     "output": {"help": "a new folder for the result, as Parquet"},
@@ -121,11 +123,14 @@ def _queries(_: Namespace) -> None:
 
 
 def _query(args: Namespace) -> None:
-    """Run a ready-made analysis."""
+    """Run a ready-made analysis. With --store, the tables and models that it saves are kept."""
     queries = all_queries()
     if args.name not in queries:
         raise ValueError(f"no query is named {args.name!r}")
-    queries[args.name](_spark(), args.data_dir).write.parquet(args.output)
+    spark = _spark().newSession()
+    if args.store:
+        spark.conf.set(STORE_SETTING, args.store)
+    queries[args.name](spark, args.data_dir).write.parquet(args.output)
 
 
 COMMANDS = {
@@ -138,7 +143,7 @@ COMMANDS = {
     "daily": (_daily, "points d m store --day"),
     "merge": (_merge, "points changes store --grid-d"),
     "queries": (_queries, ""),
-    "query": (_query, "name data_dir output"),
+    "query": (_query, "name data_dir output --store"),
 }
 
 

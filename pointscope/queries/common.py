@@ -20,7 +20,10 @@ PARTS = 256
 AUTO_K = 50
 AUTO_M = 10
 
+# The session setting that names the folder in which analyses keep their tables and models.
+STORE_SETTING = "spark.pointscope.store"
 
-def scratch_store(spark: SparkSession) -> Store:
-    """A new store that lasts as long as the application, for a job that is run just once."""
-    return Store(spark, scratch_path(spark))
+
+def job_store(spark: SparkSession) -> Store:
+    """The store that ``STORE_SETTING`` names, or else a new one that ends with the application."""
+    return Store(spark, spark.conf.get(STORE_SETTING, None) or scratch_path(spark))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pointscope.jobs import batches, corrections, daily, publish, reports
 from pointscope.operators import changes
 from pointscope.queries import sql
-from pointscope.queries.common import AUTO_K, PARTS, SLICE_D, TOP, D, M, scratch_store
+from pointscope.queries.common import AUTO_K, PARTS, SLICE_D, TOP, D, M, job_store
 from pointscope.sources.tables import load_points, read_table
 
 PYRAMID_LEVELS = 8
@@ -48,7 +48,7 @@ def _runs_sql(job: str, accepted: str) -> str:
 
 def outlier_run_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The status and the counts of every requested outlier run."""
-    return batches.run_outlier_batch(*_requests_and_lines(spark, data_dir), scratch_store(spark))
+    return batches.run_outlier_batch(*_requests_and_lines(spark, data_dir), job_store(spark))
 
 
 OUTLIER_RUN_BATCH_SQL = f"""
@@ -63,7 +63,7 @@ LEFT JOIN {sql.exact_count("own", "d", "m", ["run_id", "d"])} USING (run_id)"""
 def auto_radius_run_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The status, the radius and the counts of every requested clustering-then-outliers run."""
     requests, lines = _requests_and_lines(spark, data_dir)
-    return batches.run_auto_radius_batch(requests, lines, scratch_store(spark))
+    return batches.run_auto_radius_batch(requests, lines, job_store(spark))
 
 
 AUTO_RADIUS_RUN_BATCH_SQL = f"""
@@ -86,7 +86,7 @@ LEFT JOIN {sql.grid_counts("scaled", "radius", "m", ["run_id", "m"])} USING (run
 def clean_point_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row's verdict, after publishing a cleaned copy of the points."""
     rows = read_table(spark, data_dir, "points")
-    return publish.export_clean_points(rows, D, M, scratch_store(spark))
+    return publish.export_clean_points(rows, D, M, job_store(spark))
 
 
 CLEAN_POINT_EXPORT_SQL = f"""
@@ -98,7 +98,7 @@ FROM points LEFT JOIN {sql.with_neighbors(sql.POINTS, D)} USING (point_id)"""
 def kcenter_cluster_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size and spread of each k-center cluster, after storing every point's membership."""
     points = load_points(spark, data_dir)
-    return publish.publish_clusters(points, AUTO_K, PARTS, scratch_store(spark))
+    return publish.publish_clusters(points, AUTO_K, PARTS, job_store(spark))
 
 
 KCENTER_CLUSTER_SUMMARY_SQL = f"""
@@ -111,7 +111,7 @@ FROM chosen c JOIN {sql.assigned(sql.POINTS, "chosen")} p USING (center_rank) GR
 def grid_pyramid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Point counts at eight zoom levels, as stored for density maps."""
     points = load_points(spark, data_dir)
-    return publish.publish_pyramid(points, D, PYRAMID_LEVELS, scratch_store(spark))
+    return publish.publish_pyramid(points, D, PYRAMID_LEVELS, job_store(spark))
 
 
 GRID_PYRAMID_SQL = f"""
@@ -123,7 +123,7 @@ FROM {sql.cells(sql.POINTS, D)} c, range({PYRAMID_LEVELS}) u(zoom) GROUP BY ALL"
 def daily_outlier_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's outliers, as backfilled into a table divided by day."""
     points = load_points(spark, data_dir, "observed_at")
-    return daily.backfill(points, SLICE_D, M, scratch_store(spark))
+    return daily.backfill(points, SLICE_D, M, job_store(spark))
 
 
 DAILY_OUTLIER_TABLE_SQL = f"""
@@ -136,7 +136,7 @@ FROM {sql.with_neighbors("dated", SLICE_D, ["observed_day"])} WHERE neighbors <=
 
 def point_change_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored point table after merging the change log into it."""
-    store = scratch_store(spark)
+    store = job_store(spark)
     corrections.create_point_table(read_table(spark, data_dir, "points"), store)
     corrections.merge_changes(read_table(spark, data_dir, "point_changes"), store)
     return corrections.read_point_table(store).select("point_id", "dataset_id", "x", "y")
@@ -154,7 +154,7 @@ _MERGED_SQL = f"(FROM ({POINT_CHANGE_MERGE_SQL}) WHERE {sql.VALID})"
 
 def grid_incremental_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells of the stored grid that the change log alters, with their old and new sizes."""
-    store = scratch_store(spark)
+    store = job_store(spark)
     rows = read_table(spark, data_dir, "points").select("point_id", "x", "y")
     corrections.create_point_table(rows, store, grid_d=D)
     corrections.merge_changes(read_table(spark, data_dir, "point_changes"), store)

@@ -8,7 +8,7 @@ from pointscope.models.classifier import train_classifier
 from pointscope.models.forest import isolation_scores
 from pointscope.models.gaussian import mahalanobis_scores, publish_mixture
 from pointscope.queries import sql
-from pointscope.queries.common import D, scratch_store
+from pointscope.queries.common import D, job_store
 from pointscope.sources.tables import load_centers, load_points, read_table
 
 
@@ -34,7 +34,7 @@ SELECT point_id, dataset_id, if(raw < 1e-6, 0, raw) AS score FROM scored"""
 def gaussian_mixture_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """A density model of all points with up to 12 components, started from the coarse centers."""
     points, start = load_points(spark, data_dir), load_centers(spark, data_dir, "coarse")
-    return publish_mixture(points, start, 12, scratch_store(spark))
+    return publish_mixture(points, start, 12, job_store(spark))
 
 
 def isolation_forest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,4 +45,4 @@ def isolation_forest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def anomaly_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every point's chance of being judged anomalous, learned from the verdicts so far."""
     points, labels = load_points(spark, data_dir), read_table(spark, data_dir, "point_labels")
-    return train_classifier(points, labels, D, scratch_store(spark))
+    return train_classifier(points, labels, D, job_store(spark))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pointscope.functions.time import micros
 from pointscope.queries import sql
-from pointscope.queries.common import SLICE_D, D, K, M, scratch_store
+from pointscope.queries.common import SLICE_D, D, K, M, job_store
 from pointscope.sources.files import escape_glob
 from pointscope.sources.tables import load_centers, load_points
 from pointscope.streaming import centers, grids, outliers
@@ -25,7 +25,7 @@ def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_cell_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live density grid of a feed that delivers some readings twice or late."""
-    store = scratch_store(spark)
+    store = job_store(spark)
     grids.start_cell_counts(_feed(spark, data_dir), D, store).awaitTermination()
     return store.read(grids.LIVE_CELLS)
 
@@ -37,7 +37,7 @@ FROM {sql.with_cells(sql.READINGS, D)} GROUP BY ALL"""
 
 def stream_window_outlier_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sure and uncertain outlier counts in 24-hour windows, without readings over 6 hours late."""
-    store = scratch_store(spark)
+    store = job_store(spark)
     feed = _feed(spark, data_dir)
     grids.start_window_counts(feed, SLICE_D, M, store, DAY, SLIDE, LATENESS).awaitTermination()
     return store.read(grids.WINDOW_COUNTS)
@@ -59,7 +59,7 @@ GROUP BY ALL"""
 
 def stream_novelty_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts on live readings that land where the stored points are sparse."""
-    store, points = scratch_store(spark), load_points(spark, data_dir)
+    store, points = job_store(spark), load_points(spark, data_dir)
     grids.start_novelty_alerts(_feed(spark, data_dir), points, D, M, store).awaitTermination()
     return store.read(grids.NOVELTY_ALERTS)
 
@@ -74,7 +74,7 @@ GROUP BY reading_id HAVING n3 <= {M}"""
 
 def stream_live_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for each isolated arrival, cleared once enough neighbors have arrived."""
-    store = scratch_store(spark)
+    store = job_store(spark)
     outliers.start_live_outliers(_feed(spark, data_dir), D, M, store).awaitTermination()
     return outliers.read_alerts(store)
 
@@ -87,7 +87,7 @@ GROUP BY ALL HAVING cleared_at IS NULL OR cleared_at > raised_at"""
 
 def stream_sliding_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings with too few neighbors among those of the preceding 24 hours."""
-    store, feed = scratch_store(spark), _feed(spark, data_dir)
+    store, feed = job_store(spark), _feed(spark, data_dir)
     outliers.start_sliding_outliers(feed, SLICE_D, M, store, DAY).awaitTermination()
     return outliers.read_flags(store)
 
@@ -101,7 +101,7 @@ GROUP BY ALL HAVING neighbors <= {M}"""
 
 def stream_center_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly load and radius of each regional center."""
-    store, regional = scratch_store(spark), load_centers(spark, data_dir, "regional")
+    store, regional = job_store(spark), load_centers(spark, data_dir, "regional")
     centers.start_center_load(_feed(spark, data_dir), regional, store).awaitTermination()
     return store.read(centers.CENTER_LOAD)
 
@@ -115,6 +115,6 @@ FROM timed JOIN {sql.assigned("timed", sql.centers("regional"))} USING (point_id
 
 def stream_kcenter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sixteen centers for the feed, kept in one pass with bounded state."""
-    store = scratch_store(spark)
+    store = job_store(spark)
     centers.start_kcenter(_feed(spark, data_dir), K, store).awaitTermination()
     return store.read(centers.LIVE_CENTERS)

@@ -6,6 +6,7 @@ import pytest
 
 from pointscope import cli
 from pointscope.jobs import batches, corrections, daily, publish
+from pointscope.models.gaussian import MIXTURE
 from pointscope.sources.tables import SCHEMAS
 from pointscope.streaming import files
 from tests.samples import FIFTEEN_POINTS, frame, rows_of
@@ -82,3 +83,9 @@ def test_ready_made_queries_are_listed_and_run(spark, data_dir, tmp_path, capsys
     assert "count_points: The number of valid points." in capsys.readouterr().out
     cli.main(["query", "count_points", data_dir, str(tmp_path / "result")])
     assert spark.read.parquet(str(tmp_path / "result")).first().n_points > 0
+
+
+def test_a_named_store_keeps_a_saved_model(spark, data_dir, tmp_path, store):
+    output = str(tmp_path / "result")
+    cli.main(["query", "gaussian_mixture_fit", data_dir, output, "--store", store.path])
+    assert rows_of(store.read(MIXTURE)) == rows_of(spark.read.parquet(output)) != []
