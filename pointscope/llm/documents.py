@@ -55,7 +55,10 @@ def valid_text() -> Column:
 
 
 def annotate(
-    docs: DataFrame, fields: str, measure: Callable[[pa.Array], Sequence], text: Column | None = None
+    docs: DataFrame,
+    fields: str,
+    measure: Callable[[pa.Array], Sequence],
+    text: Column | None = None,
 ) -> DataFrame:
     """Add the DDL ``fields``. For a slice of texts, ``measure`` returns one array per field."""
     schema = StructType.fromDDL(fields)

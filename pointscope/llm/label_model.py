@@ -81,7 +81,8 @@ def _maximize(fired: np.ndarray, mass: np.ndarray) -> LabelModel:
     independent /= joint.sum(axis=(1, 2), keepdims=True)
     # Voters that agree only among the supposed negatives point to missed positives, which a
     # dependency would explain away. So it must show among the positives.
-    gain = (joint * np.log(joint / independent))[1].sum(axis=(0, 1)) * (joint > independent)[1, 1, 1]
+    fire_together = (joint > independent)[1, 1, 1]
+    gain = (joint * np.log(joint / independent))[1].sum(axis=(0, 1)) * fire_together
     total, fires = mass.sum(axis=1) + 2 * SMOOTHING, mass @ fired + SMOOTHING
     # A dependency has two more parameters, and must earn their cost under the Bayesian criterion.
     parent = _strongest_forest(gain - np.log(total.sum()))

@@ -69,7 +69,7 @@ class Forest(NamedTuple):
         return np.ascontiguousarray(least.reshape(depth, self.n_trees, -1).T)
 
     def subtrees(self, words: Words) -> np.ndarray:
-        """For each text and tree, an id of the trie node below which its whole search takes place."""
+        """For each text and tree, an id of the trie node that its search never leaves."""
         prefixes = self.labels(words, self.shortest_prefix()).astype(np.uint64)
         nodes = np.arange(self.n_trees, dtype=np.uint64)
         for place in range(prefixes.shape[2]):
@@ -129,7 +129,8 @@ def find_links(
     by that estimate, it has reached the forest's recall.
     """
     words = split_words(texts, NON_SPACE)
-    tries, sets = Tries(forest.labels(words, forest.depth)), ShingleSets(words, forest.shingle_words)
+    tries = Tries(forest.labels(words, forest.depth))
+    sets = ShingleSets(words, forest.shingle_words)
     left, right = np.flatnonzero(is_left), np.flatnonzero(is_right)
     untested = (left[:, None] < right) | ~is_right[left, None]
     a, b, similarity = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
@@ -143,7 +144,8 @@ def find_links(
 
         ends, stands_for = np.append(a, b), np.tile(1 / forest.chance(similarity, depth), 2)
         found = np.bincount(ends, minlength=len(texts)) + 1
-        expected = np.bincount(ends, stands_for, len(texts)) + 1 / forest.chance(forest.threshold, depth)
+        borderline = 1 / forest.chance(forest.threshold, depth)
+        expected = np.bincount(ends, stands_for, len(texts)) + borderline
         goes_on = found < forest.recall * expected
         untested &= goes_on[left, None] | goes_on[right]
         if not untested.any():

@@ -84,7 +84,8 @@ def _reduce_nodes(open_docs: DataFrame, seed: int, level: int) -> DataFrame:
     nodes = aggregate(open_docs, ["source", "node"], members=members)
     first = _residual("members[0]", "members[0].mass", "cast(array() AS ARRAY<BIGINT>)")
     lot = f"(shiftrightunsigned(xxhash64({seed}, {level}, other.{KEY}), 11) / pow(2, 53))"
-    outcome = f"aggregate(slice(members, 2, size(members)), {first}, (held, other) -> {_pivot(lot)})"
+    rest = "slice(members, 2, size(members))"
+    outcome = f"aggregate({rest}, {first}, (held, other) -> {_pivot(lot)})"
     return materialize(nodes.selectExpr("source", "node", f"inline(array({outcome}))"))
 
 

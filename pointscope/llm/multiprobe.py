@@ -69,14 +69,14 @@ class Hashing(NamedTuple):
     def buckets(self, vectors: np.ndarray, n_probes: int = 1) -> np.ndarray:
         """Bucket ids by vector, table and probe. The first probe is the vector's own bucket."""
         slots, edges = self._project(vectors)
-        factors = mix(np.arange(1, self.shifts.size + 1, dtype=np.uint64)).reshape(self.shifts.shape)
+        factors = mix(np.arange(self.shifts.size, dtype=np.uint64) + 1).reshape(self.shifts.shape)
         own = (slots.view(np.uint64) * factors).sum(axis=2, keepdims=True)
         moves = np.take_along_axis(np.hstack([-factors, factors])[None], edges, axis=2)
         crossed = self.probes[:n_probes] >> np.arange(edges.shape[2], dtype=np.uint64)[:, None] & 1
         return mix(own + moves @ crossed).view(np.int64)
 
     def probes_needed(self, queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
-        """By pair and table, the number of probes that lead from the query to the vector, or inf."""
+        """By pair and table, how many probes lead from the query to the vector, or inf."""
         (own, edges), (slots, _) = self._project(queries), self._project(vectors)
         crossed = np.take_along_axis(np.concatenate([slots < own, slots > own], 2), edges, axis=2)
         sets = (crossed << np.arange(edges.shape[2])).sum(axis=2).astype(np.uint64)
@@ -87,7 +87,12 @@ class Hashing(NamedTuple):
 
 
 def tune(
-    queries: np.ndarray, neighbors: np.ndarray, n_vectors: int, n_tables: int, recall: float, seed: int
+    queries: np.ndarray,
+    neighbors: np.ndarray,
+    n_vectors: int,
+    n_tables: int,
+    recall: float,
+    seed: int,
 ) -> Hashing:
     """The hashing with the least expected work that leads from enough queries to their neighbors.
 
@@ -98,10 +103,10 @@ def tune(
     random = np.random.default_rng(seed)
     directions = random.standard_normal((queries.shape[1], n_tables, max(N_PROJECTIONS)))
     shifts = random.random(directions.shape[1:])
-    best, least_work = Hashing(0 * directions[:, :1, :1], shifts[:1, :1], perturbations(1, 1)), np.inf
+    best = Hashing(0 * directions[:, :1, :1], shifts[:1, :1], perturbations(1, 1))
     if not len(queries):
         return best
-    strangers = random.permutation(neighbors)
+    strangers, least_work = random.permutation(neighbors), np.inf
     with np.errstate(over="ignore"):
         distances = np.linalg.norm(queries - neighbors, axis=1)
     scale = np.quantile(distances[distances > 0], 0.75, method="lower") if distances.any() else 1.0

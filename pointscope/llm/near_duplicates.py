@@ -59,7 +59,7 @@ def _sign(keyed: DataFrame, forest: Forest) -> tuple[DataFrame, DataFrame]:
 
 
 def _blocks(texts: DataFrame) -> DataFrame:
-    """``subtree, block, keys``: the texts of each block in each subtree that holds several texts."""
+    """``subtree, block, keys``: each block's texts in each subtree that holds several texts."""
     entries = texts.selectExpr("key", "explode(subtrees) AS subtree")
     shared = aggregate(entries, ["subtree"], n="count(*)", leader="min(xxhash64(key))")
     shared = materialize(shared.where("n > 1").drop("n"))
@@ -79,13 +79,17 @@ def _blocks(texts: DataFrame) -> DataFrame:
 
 
 def _tiles(keyed: DataFrame, texts: DataFrame) -> DataFrame:
-    """Each text once for every tile ``low, high`` in which it shares a subtree with the other side."""
+    """Each text once per tile ``low, high`` in which it shares a subtree with the other side."""
     blocks = _blocks(texts)
     meetings = salted_join(blocks, blocks.selectExpr("subtree", "block AS other"), ["subtree"])
     meetings = meetings.where("block != other OR size(keys) > 1")
-    sides = aggregate(meetings, ["block", "other"], keys="array_distinct(flatten(collect_list(keys)))")
+    keys = "array_distinct(flatten(collect_list(keys)))"
+    sides = aggregate(meetings, ["block", "other"], keys=keys)
     visits = sides.selectExpr(
-        "least(block, other) AS low", "greatest(block, other) AS high", "block", "explode(keys) AS key"
+        "least(block, other) AS low",
+        "greatest(block, other) AS high",
+        "block",
+        "explode(keys) AS key",
     )
     visits = materialize(visits.join(texts.select("key", "doc_id", "n_copies"), "key"))
     rows = keyed.selectExpr(f"{KEY} AS key", "string(text) AS text")
@@ -99,13 +103,15 @@ def _search_tiles(tiles: DataFrame, forest: Forest, report: Callable, schema: st
         def reports() -> Iterator[pa.RecordBatch]:
             for tile in split_groups(batches, ["low", "high"]):
                 block, low, high = (tile[name].to_numpy() for name in ("block", "low", "high"))
-                links = find_links(tile["text"].combine_chunks(), block == low, block == high, forest)
+                texts = tile["text"].combine_chunks()
+                links = find_links(texts, block == low, block == high, forest)
                 yield pa.record_batch(report(tile, *links))
 
         for table in regroup(reports(), 10_000):
             yield from table.to_batches()
 
-    return tiles.repartition("low", "high").sortWithinPartitions("low", "high").mapInArrow(search, schema)
+    grouped = tiles.repartition("low", "high").sortWithinPartitions("low", "high")
+    return grouped.mapInArrow(search, schema)
 
 
 def _pairs(tile: pa.Table, a: np.ndarray, b: np.ndarray, similarity: np.ndarray) -> dict:
@@ -168,9 +174,9 @@ def similarity_classes(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
     """``doc_id, class_id, n_links, n_copies, is_first`` for every document.
 
     Two documents are linked if the Jaccard similarity of their sets of shingles reaches the
-    forest's threshold. Words lie between ASCII white space, A-Z count as lower case, and a text with
-    too few words is one shingle. Every link is verified exactly, and the expected share of links
-    that is found is at least the forest's recall.
+    forest's threshold. Words lie between ASCII white space, A-Z count as lower case, and a text
+    with too few words is one shingle. Every link is verified exactly, and the expected share of
+    links that is found is at least the forest's recall.
 
     A class is a connected group of links, named by the id of its first document. ``n_links`` counts
     a document's partners with all their copies, and ``n_copies`` the rows with just its text. Texts

@@ -18,6 +18,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -72,8 +73,7 @@ def _shape(vectors: DataFrame) -> Shape:
 
 
 def _matrix(embeddings: pa.Array | pa.ChunkedArray, dimension: int) -> np.ndarray:
-    values = pa.chunked_array([embeddings]).combine_chunks().flatten()
-    return np.asarray(values, np.float64).reshape(-1, dimension)
+    return np.asarray(pc.list_flatten(embeddings), np.float64).reshape(-1, dimension)
 
 
 class _Cell:
@@ -118,9 +118,11 @@ def _rerank(
                 held, cell = place, _Cell(rows, dimension)
             elif place == held:
                 probes = (np.asarray(each.values) for each in rows["probes"])
-                queries = zip(rows["vec_id"].to_numpy(), _matrix(rows["embedding"], dimension), probes)
+                vectors = _matrix(rows["embedding"], dimension)
+                queries = zip(rows["vec_id"].to_numpy(), vectors, probes)
                 found = zip(*(cell.nearest(*query, k) for query in queries))
-                yield pa.record_batch([*map(np.concatenate, found)], ["query_id", "vec_id", "score"])
+                columns = [np.concatenate(parts) for parts in found]
+                yield pa.record_batch(columns, ["query_id", "vec_id", "score"])
 
     rows = union_all([derive(entries, turn="-1"), derive(visits, turn="spark_partition_id()")])
     rows = rows.repartition(*keys).sortWithinPartitions(*keys, "turn")
@@ -218,7 +220,7 @@ def search(index: VectorIndex, queries: DataFrame, k: int = 10) -> DataFrame:
     check_count("k", k, 1)
     dimension, n_cells = index.shape.dimension, index.shape.n_cells(queries.sparkSession)
     queries = _usable(queries, dimension)
-    entries = index.vectors.selectExpr("* EXCEPT (buckets)", "posexplode(buckets) AS (cell, bucket)")
+    entries = index.vectors.selectExpr("vec_id", "embedding", "posexplode(buckets) (cell, bucket)")
     entries = derive(entries, cell=f"cell * {n_cells}L + pmod(bucket, {n_cells})")
     entries, visits, keys = spread_hot_keys(
         entries,

@@ -33,7 +33,7 @@ SEQUENCES = (
 
 
 class RoomTree:
-    """Open sequences by the room they have left, in a segment tree of the most room below a node."""
+    """Open sequences by their room, in a segment tree that knows the most room below each node."""
 
     def __init__(self, capacity: int):
         self.first_leaf = 1 << capacity.bit_length()
@@ -52,7 +52,7 @@ class RoomTree:
         self._set(room, room)
 
     def take(self, length: int) -> tuple[int, int] | None:
-        """Remove the sequence with the least room that is at least ``length``; give its room too."""
+        """Remove and return the sequence, and its room, that holds ``length`` most tightly."""
         if self.most[1] < length:
             return None
         node = 1

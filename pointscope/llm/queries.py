@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pointscope.llm import neighbors, packing, quality
@@ -50,7 +50,7 @@ def quality_resampling(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document lie in ten-word windows of the benchmark, and of what items."""
+    """How many words of each document lie in ten-word windows of which benchmark items."""
     docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
     return find_contamination(docs, benchmark).selectExpr(
         "doc_id",
@@ -109,19 +109,21 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's personal data, with counts and a digest of the kinds always reported."""
     kinds = [recognizer.kind for recognizer in RECOGNIZERS if recognizer.always]
 
-    def of_kinds(*wanted: str):
-        return F.filter("spans", lambda span: span.kind.isin(*wanted))
+    def of_kinds(*wanted: str) -> Column:
+        return F.filter("found", lambda span: span.kind.isin(*wanted))
 
-    def listed(spans):
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+    def listed(spans: Column) -> Column:
+        each = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(each, ",")
 
-    return find_personal_data(read_table(spark, data_dir, "documents")).select(
+    docs = find_personal_data(read_table(spark, data_dir, "documents"))
+    return docs.selectExpr("doc_id", "spans AS found").select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in kinds),
         F.sha2(listed(of_kinds(*kinds)), 256).alias("base_sha256"),
-        F.col("spans.score").alias("scores"),
-        listed("spans").alias("spans"),
-    ).selectExpr("* EXCEPT (scores)", "scores")
+        listed(F.col("found")).alias("spans"),
+        F.col("found.score").alias("scores"),
+    )
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

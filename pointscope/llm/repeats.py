@@ -153,11 +153,9 @@ def remove_repeats(
     check_count("sweep_size", sweep_size, 1)
     keyed, content = with_keys(docs), "binary(coalesce(string(text), ''))"
     texts = keyed.selectExpr(f"{KEY} AS key", f"{content} AS content")
-    last_start = f"greatest(length(content) - {min_bytes}, 0)"
+    starts = f"sequence(0, greatest(length(content) - {min_bytes}, 0), {PIECE_BYTES})"
     piece = f"substring(content, start + 1, {PIECE_BYTES + min_bytes - 1}) AS bytes"
-    pieces = texts.selectExpr(
-        "key", f"inline(transform(sequence(0, {last_start}, {PIECE_BYTES}), start -> (start, {piece})))"
-    )
+    pieces = texts.selectExpr("key", f"inline(transform({starts}, start -> (start, {piece})))")
     with scratch_scope(docs.sparkSession) as keep, discarding_shuffles(docs.sparkSession):
         spans = _repeated_spans(pieces, min_bytes, bucket_size, sweep_size)
         ends = {f"{end}s": f"sort_array(collect_list({end}))" for end in ("start", "stop")}

@@ -82,7 +82,8 @@ def telling_terms(examples: DataFrame) -> tuple[TermCounts, np.ndarray]:
     totals = aggregate(totals, ["term"], n_texts="sum(n_texts)", positives="sum(positives)")
     precision = F.col("positives") / F.col("n_texts")
     telling = totals.where((F.col("positives") >= 2) & (precision > (1 + base_rate) / 2))
-    best = telling.orderBy((precision * F.col("positives")).desc(), "term").limit(MAX_TERMS).toArrow()
+    strongest_first = telling.orderBy((precision * F.col("positives")).desc(), "term")
+    best = strongest_first.limit(MAX_TERMS).toArrow()
     terms = best["term"].combine_chunks().filter(best["n_texts"].to_numpy().cumsum() <= MAX_COUNTS)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

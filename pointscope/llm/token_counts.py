@@ -73,7 +73,8 @@ def count_tokens(
     blocks = _list_blocks(spark, str(path), dtype.itemsize, block_tokens)
     columns = f"{blocks.schema.toDDL()}, n_ends BIGINT, after BIGINT, ends ARRAY<BIGINT>"
     scanned = materialize(blocks.mapInArrow(scan, columns.replace(" NOT NULL", "")))
-    before = "OVER (PARTITION BY file ORDER BY first ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    earlier_blocks = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    before = f"OVER (PARTITION BY file ORDER BY first {earlier_blocks})"
     carried = scanned.selectExpr(
         "file",
         "first",

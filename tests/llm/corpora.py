@@ -24,7 +24,7 @@ def prose(seed: int, n_words: int) -> str:
 
 
 def documents(spark: SparkSession, rows: Sequence[tuple], partitions: int = 3) -> DataFrame:
-    """A document table from ``(doc_id, text)`` or ``(doc_id, text, source)``, with extra columns."""
+    """Documents from ``(doc_id, text)`` or ``(doc_id, text, source)``, with extra columns."""
     table = pa.table(
         {
             "doc_id": pa.array([row[0] for row in rows], pa.int64()),

@@ -36,7 +36,7 @@ def test_matches_brute_force(spark, shard_bytes):
     rng, long = random.Random(1), prose(5, 25)
 
     def babble(n):
-        return "".join(rng.choice(["a", "A", "é"]) + rng.choice([" ", ", ", "\n"]) for _ in range(n))
+        return "".join(rng.choice("aAé") + rng.choice([" ", ", ", "\n"]) for _ in range(n))
 
     items = [(n, babble(n)) for n in (4, 7, 9, 10, 11, 30)] + [(100, long), (100, long), (20, long)]
     items += [(1, "Solo!"), (2, None), (3, "..."), (None, "no id here"), (4, "second text")]
@@ -55,7 +55,8 @@ def test_matches_brute_force(spark, shard_bytes):
 
 def test_empty_tables(spark):
     no_items, one_item = (spark.createDataFrame(rows, ITEMS) for rows in ([], [(1, "a")]))
-    assert find_contamination(documents(spark, odd_rows()), no_items).where("contaminated").isEmpty()
+    found = find_contamination(documents(spark, odd_rows()), no_items)
+    assert found.where("contaminated").isEmpty()
     assert find_contamination(documents(spark, []), one_item).isEmpty()
     assert find_contamination(documents(spark, [(1, None)]), one_item).first().n_words == 0
 

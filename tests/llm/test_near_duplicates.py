@@ -32,7 +32,7 @@ def _links(texts):
 def _corpus():
     """A crowd of near copies on both sides of the threshold, a chain, copies and short texts."""
     rng, base, road = random.Random(0), prose(1, 120).split(), prose(2, 200).split()
-    texts = [" ".join(f"x{i}" if rng.random() < 0.012 else word for word in base) for i in range(90)]
+    texts = [" ".join(f"x{i}" if rng.random() < 0.012 else w for w in base) for i in range(90)]
     texts += [" ".join(road[i : i + 100]) for i in rng.sample(range(0, 100, 8), 13)]
     texts += [prose(3, 50)] * 30 + [prose(i, 60) for i in range(10, 40)]
     texts += ["a b", "A\n b", "a b c", "1 2 3 4 5 6 7 8", "1 2 3 4 5 6 7 8 9", "1 2 3 4 5 6 7"]
@@ -44,7 +44,8 @@ def _corpus():
 def test_prefixes_shorten_until_the_wanted_recall(recall):
     texts = [prose(i, n_words) for i in range(300) for n_words in (84, 104)]
     everyone = np.ones(len(texts), bool)
-    a, b, similarity = find_links(pa.array(texts), everyone, everyone, Forest(recall=recall, n_trees=6))
+    forest = Forest(recall=recall, n_trees=6)
+    a, b, similarity = find_links(pa.array(texts), everyone, everyone, forest)
     assert set(similarity) == {0.8} and set(b - a) == {1}
     assert recall <= len(a) / 300 < recall + 0.15
 

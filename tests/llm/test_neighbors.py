@@ -47,7 +47,8 @@ def test_recall_on_clusters_with_a_pile_and_a_stray(spark, monkeypatch):
     vectors = spark.createDataFrame(list(enumerate(matrix.tolist())), VECTORS)
     queries = vectors.where("vec_id % 50 = 0")
     expected = list(_brute_force(matrix, range(0, 3000, 50)))
-    assert np.array(sorted(exact_neighbors(vectors, queries).collect())) == pytest.approx(np.array(expected))
+    exact = sorted(exact_neighbors(vectors, queries).collect())
+    assert np.array(exact) == pytest.approx(np.array(expected))
 
     index = build_index(vectors)
     found = sorted(search(index, queries).collect())

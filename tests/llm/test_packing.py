@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from pointscope.llm.packing import best_fit_decreasing, pack_documents, read_shards, write_shards
 from tests.llm.corpora import documents, odd_rows, prose
 
-FRAGMENTS = [" ", " ", "  ", "\n", "a", "the", "'s", "'", "é", "1", "!", "\xa0", " ", "　", "\x85"]
+FRAGMENTS = [" ", "  ", "the", "'s", *" \na'é1!\xa0 　\x85"]
 
 
 @settings(deadline=None, max_examples=300)
@@ -41,7 +41,8 @@ def segments(sequences, tokenizer, length) -> Counter:
         ids, positions = (np.frombuffer(row[name], "<u2") for name in ("input_ids", "position_ids"))
         assert len(ids) == len(positions) == length and row.cu_seqlens[0] == 0
         assert (ids[row.cu_seqlens[-1] :] == tokenizer.end_of_document).all()
-        for *origin, (a, b) in zip(row.doc_ids, row.doc_offsets, pairwise(row.cu_seqlens), strict=True):
+        origins = zip(row.doc_ids, row.doc_offsets, strict=True)
+        for origin, (a, b) in zip(origins, pairwise(row.cu_seqlens), strict=True):
             assert positions[a:b].tolist() == list(range(b - a))
             found[*origin, tuple(ids[a:b].tolist())] += 1
     return found
@@ -52,7 +53,8 @@ def pieces(rows, tokenizer, length) -> Counter:
     wanted = Counter()
     for doc_id, text in rows:
         ids = [*tokenizer.encoding.encode_ordinary(text or ""), tokenizer.end_of_document]
-        wanted.update((doc_id, at, tuple(ids[at : at + length])) for at in range(0, len(ids), length))
+        for at in range(0, len(ids), length):
+            wanted[doc_id, at, tuple(ids[at : at + length])] += 1
     return wanted
 
 

@@ -67,7 +67,7 @@ def test_checksums_confirm_and_context_scores(spark):
 
 def test_odd_rows_and_long_runs_take_linear_time(spark):
     runs = [(0, "a" * 10**6 + " a@b.c"), (1, "7" * 10**6 + " x " + "0" * 9000 + "1.2.3.4")]
-    rows = find_personal_data(documents(spark, runs + odd_rows())).select("doc_id", "spans").collect()
+    rows = find_personal_data(documents(spark, runs + odd_rows())).drop("text").collect()
     assert len(rows) == len(runs + odd_rows())
     assert {row.doc_id: span.kind for row in rows for span in row.spans} == {0: "email", 1: "ip"}
     assert find_personal_data(documents(spark, [])).isEmpty()

@@ -25,7 +25,8 @@ def test_weights_are_likelihood_ratios_and_draws_follow_them(spark):
 
     in_raw, in_target = (Counter(g for t in texts for g in _ngrams(t)) for texts in (raw, target))
     p_raw = {gram: (n + 1) / (in_raw.total() + n_buckets) for gram, n in in_raw.items()}
-    ratio = {g: (in_target[g] / p + n_buckets) / (in_target.total() + n_buckets) for g, p in p_raw.items()}
+    n_target = in_target.total() + n_buckets
+    ratio = {gram: (in_target[gram] / p + n_buckets) / n_target for gram, p in p_raw.items()}
     weight = {text: math.prod(ratio[gram] for gram in _ngrams(text)) for text in raw[:3]}
     assert drawn.log_weight.to_numpy() == pytest.approx(np.log(drawn.text.map(weight)))
     assert sorted(drawn.draw) == list(range(1, len(raw) + 1)) and drawn.selected.sum() == 400

@@ -43,7 +43,8 @@ def _brute_force(rows, width):
 def test_sampled_suffixes_reveal_every_repeated_window(texts, width):
     keys, contents = np.arange(len(texts)), pa.array(texts, pa.binary())
     found = set()
-    for sampled in sample_suffixes(pa.record_batch({"key": keys, "start": 0 * keys, "bytes": contents}), width, 8):
+    pieces = pa.record_batch({"key": keys, "start": 0 * keys, "bytes": contents})
+    for sampled in sample_suffixes(pieces, width, 8):
         suffixes = unpack(*zip(sampled.pack()))
         stretch, offset = np.nonzero(repeated_windows(suffixes, width, 8))
         found |= set(zip(suffixes.info["key"][stretch], suffixes.info["start"][stretch] + offset))
@@ -53,7 +54,8 @@ def test_sampled_suffixes_reveal_every_repeated_window(texts, width):
 @pytest.mark.parametrize("small_buckets", [False, True])
 def test_matches_brute_force(spark, monkeypatch, small_buckets):
     rng, passage, short = random.Random(0), prose(-1, 40), "x" * 50 + "y" * 49
-    rows = [(1000 - i, f"{prose(i, 9)} {passage[rng.randrange(60) :]}{prose(i + 500, 9)}") for i in range(60)]
+    tails = [passage[rng.randrange(60) :] + prose(i + 500, 9) for i in range(60)]
+    rows = [(1000 - i, f"{prose(i, 9)} {tail}") for i, tail in enumerate(tails)]
     rows += [(2000, f"1{short}2"), (2001, f"3{short}4"), (2002, f"5{short}4"), (2003, "né " * 90)]
     rows += [(2004, prose(77, 30)[:60]), (2005, prose(77, 30)[60:120]), (2006, prose(77, 30))]
     if small_buckets:

@@ -66,7 +66,8 @@ def test_mined_stems_reach_words_that_no_label_shows(spark):
     docs, labels = documents(spark, rows), spark.createDataFrame(labels, LABELS)
     model = fit_toxicity(docs, labels, max_labelled=150, max_unlabelled=300)
     fresh = [(0, f"{prose(0, 20_000)} XQZOOF xqziv xqzuz"), (1, prose(1000, 20_000))]
-    scores = dict(score_toxicity(documents(spark, fresh), model).select("doc_id", "score").collect())
+    scored = score_toxicity(documents(spark, fresh), model)
+    scores = dict(scored.select("doc_id", "score").collect())
     assert scores[0] > 0.8 and scores[1] < 0.1
 
 
