@@ -9,6 +9,12 @@ from pointscope.plans.lineage import materialize
 from pointscope.plans.skew import salted_join
 
 
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether no node with an edge to a lower one has any other edge."""
+    ends = edges.selectExpr("stack(2, node, true, lower, false) AS (end, is_upper)")
+    return aggregate(ends, ["end"], bad="any(is_upper) AND count(*) > 1").where("bad").isEmpty()
+
+
 def lowest_connected(edges: DataFrame) -> DataFrame:
     """``node, root`` for every node that is not the lowest of its component.
 
@@ -17,17 +23,11 @@ def lowest_connected(edges: DataFrame) -> DataFrame:
     edge moves to the parents of its ends, so chains halve. It ends when only stars are left.
     """
     while True:
-        parents = materialize(aggregate(edges, ["node"], parent="min(lower)"))
+        parents = aggregate(edges, ["node"], parent="min(lower)")
         joined = salted_join(edges, parents, ["node"])
         joined = salted_join(joined, parents.toDF("lower", "above"), ["lower"], "left", like=edges)
-        one, other = "if(lower = parent, node, parent)", "coalesce(above, lower)"
-        moved = joined.selectExpr(
-            f"greatest({one}, {other}) AS node",
-            f"least({one}, {other}) AS lower",
-            "lower != parent OR above IS NOT NULL AS moved",
-        )
-        moved = aggregate(moved.where("node != lower"), ["node", "lower"], moved="max(moved)")
-        moved = materialize(moved)
-        edges = moved.drop("moved")
-        if moved.where("moved").isEmpty():
+        ends = "if(lower = parent, node, parent), coalesce(above, lower)"
+        moved = joined.selectExpr(f"greatest({ends}) AS node", f"least({ends}) AS lower")
+        edges = materialize(moved.where("node != lower").distinct())
+        if _are_stars(edges):
             return edges.toDF("node", "root")

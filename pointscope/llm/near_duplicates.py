@@ -58,42 +58,52 @@ def _sign(keyed: DataFrame, forest: Forest) -> tuple[DataFrame, DataFrame]:
     return signed.select("key", "doc_id", "digest"), materialize(texts)
 
 
-def _blocks(texts: DataFrame) -> DataFrame:
-    """``subtree, block, keys``: each block's texts in each subtree that holds several texts."""
+def _members(texts: DataFrame) -> DataFrame:
+    """The texts that share any subtree, with just those ``subtrees`` and a ``leader``.
+
+    Near copies nearly always follow the same leader, since they meet it in some tree.
+    """
     entries = texts.selectExpr("key", "explode(subtrees) AS subtree")
     shared = aggregate(entries, ["subtree"], n="count(*)", leader="min(xxhash64(key))")
-    shared = materialize(shared.where("n > 1").drop("n"))
-    entries = materialize(salted_join(entries, shared, ["subtree"]))
+    entries = salted_join(entries, shared.where("n > 1"), ["subtree"])
+    members = aggregate(entries, ["key"], leader="min(leader)", subtrees="collect_list(subtree)")
+    return materialize(members.join(texts.drop("digest", "subtrees"), "key"))
+
 
-    # Near copies nearly always follow the same leader, since they meet it in some tree.
-    members = aggregate(entries, ["key"], leader="min(leader)")
-    members = materialize(members.join(texts.select("key", "n_words"), "key"))
+def _blocks(members: DataFrame) -> DataFrame:
+    """``subtree, block, keys``: the members of each block in each subtree."""
     n_blocks = (
         f"ceil(greatest(count(*) / {BLOCK_TEXTS}, sum(n_words) / {BLOCK_WORDS}, "
         f"least(count(*) / {SMALL_BLOCK_TEXTS}, {SMALL_BLOCKS})))"
     )
-    members = salted_join(members, aggregate(members, ["leader"], n_blocks=n_blocks), ["leader"])
-    block = "xxhash64(leader, pmod(xxhash64(key, leader), n_blocks)) AS block"
-    placed = entries.join(members.selectExpr("key", block), "key")
+    sized = salted_join(members, aggregate(members, ["leader"], n_blocks=n_blocks), ["leader"])
+    placed = sized.selectExpr(
+        "explode(subtrees) AS subtree",
+        "xxhash64(leader, pmod(xxhash64(key, leader), n_blocks)) AS block",
+        "key",
+    )
     return materialize(aggregate(placed, ["subtree", "block"], keys="collect_list(key)"))
 
 
-def _tiles(keyed: DataFrame, texts: DataFrame) -> DataFrame:
+def _tiles(keyed: DataFrame, members: DataFrame) -> DataFrame:
     """Each text once per tile ``low, high`` in which it shares a subtree with the other side."""
-    blocks = _blocks(texts)
+    blocks = _blocks(members)
     meetings = salted_join(blocks, blocks.selectExpr("subtree", "block AS other"), ["subtree"])
-    meetings = meetings.where("block != other OR size(keys) > 1")
-    keys = "array_distinct(flatten(collect_list(keys)))"
-    sides = aggregate(meetings, ["block", "other"], keys=keys)
+    sides = aggregate(
+        meetings.where("block != other OR size(keys) > 1"),
+        ["block", "other"],
+        keys="array_distinct(flatten(collect_list(keys)))",
+    )
     visits = sides.selectExpr(
         "least(block, other) AS low",
         "greatest(block, other) AS high",
         "block",
         "explode(keys) AS key",
     )
-    visits = materialize(visits.join(texts.select("key", "doc_id", "n_copies"), "key"))
     rows = keyed.selectExpr(f"{KEY} AS key", "string(text) AS text")
-    return rows.join(broadcast_if_few(visits), "key")
+    wanted = rows.join(broadcast_if_few(members.select("key", "doc_id", "n_copies")), "key")
+    # Spark's estimates ignore that visits multiply rows, so it must not choose to broadcast.
+    return wanted.join(visits.hint("merge"), "key")
 
 
 def _search_tiles(tiles: DataFrame, forest: Forest, report: Callable, schema: str) -> DataFrame:
@@ -137,7 +147,7 @@ def similar_pairs(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
     """
     forest.shortest_prefix()
     keyed = with_keys(docs)
-    tiles = _tiles(keyed, _sign(keyed, forest)[1])
+    tiles = _tiles(keyed, _members(_sign(keyed, forest)[1]))
     schema = "doc_id BIGINT, other_doc_id BIGINT, similarity DOUBLE"
     return _search_tiles(tiles, forest, _pairs, schema)
 
@@ -146,11 +156,11 @@ def _classes(keyed: DataFrame, forest: Forest) -> DataFrame:
     forest.shortest_prefix()
     with scratch_scope(keyed.sparkSession) as keep:
         rows, texts = _sign(keyed, forest)
-        schema = "key BIGINT, root BIGINT, n_near BIGINT"
-        found = materialize(_search_tiles(_tiles(keyed, texts), forest, _summary, schema))
+        members, schema = _members(texts), "key BIGINT, root BIGINT, n_near BIGINT"
+        found = materialize(_search_tiles(_tiles(keyed, members), forest, _summary, schema))
         edges = found.where("root < key").selectExpr("key AS node", "root AS lower")
         roots = lowest_connected(edges).toDF("key", "root")
-        roots = salted_join(roots, texts.selectExpr("key AS root", "doc_id AS root_id"), ["root"])
+        roots = salted_join(roots, members.selectExpr("key AS root", "doc_id AS root_id"), ["root"])
         n_near = aggregate(found, ["key"], n_near="sum(n_near)")
         per_text = texts.join(roots, "key", "left").join(n_near, "key", "left").selectExpr(
             "digest",
