@@ -146,6 +146,7 @@ def test_daily_table_resumes_and_replaces_single_days(spark, store, monkeypatch)
 
     daily.refresh_days(_stored_rows(spark, rows * 2), [first], 1, 1, store)
     assert rows_of(daily.read_daily_outliers(store)) == [(2, second, 1)]
+    assert store.read(daily.OUTLIERS).count() == 1
 
 
 # change_id, point_id, is_delete, dataset_id, x, y, changed_at
