@@ -11,8 +11,11 @@ import pyarrow.compute as pc
 
 from pointscope.llm.terms import TermCounts, count_terms
 
-# The newly explained texts and the log likelihood ratio that a term needs to enter a lexicon.
-MIN_EXPLAINED, MIN_EVIDENCE = 3, 5.0
+# The log likelihood ratio that a term needs to enter a mined lexicon.
+MIN_EVIDENCE = 8.0
+
+# Several different words with one rare stem seldom meet by chance, so each counts, up to this many.
+MAX_WITNESSES = 3
 
 
 class Voter(NamedTuple):
@@ -60,12 +63,13 @@ def _cover(counts: TermCounts, labels: np.ndarray, allowed: np.ndarray) -> list[
     is_open, picks = np.ones(len(labels), bool), []
     while allowed.any():
         rate = (labels[is_open].sum() + 1) / (is_open.sum() + 2)
-        n_texts = np.bincount(counts.term, is_open[counts.text], len(allowed))
-        toxic = np.bincount(counts.term, (is_open * labels)[counts.text], len(allowed))
-        share = (toxic + rate) / (n_texts + 1)
+        witnesses = is_open[counts.text] * np.minimum(counts.count, MAX_WITNESSES)
+        total = np.bincount(counts.term, witnesses, len(allowed))
+        toxic = np.bincount(counts.term, witnesses * labels[counts.text], len(allowed))
+        share = (toxic + rate) / (total + 1)
         evidence = toxic * np.log(share / rate)
-        evidence += (n_texts - toxic) * np.log((1 - share) / (1 - rate))
-        evidence[~allowed | (share < 0.5) | (toxic < MIN_EXPLAINED)] = 0
+        evidence += (total - toxic) * np.log((1 - share) / (1 - rate))
+        evidence[~allowed | (share < 0.5)] = 0
         if evidence.max() < MIN_EVIDENCE:
             break
         picks.append(int(evidence.argmax()))
