@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pointscope.operators import centers, refinement
+from pointscope.operators import centers, refinement, silhouette
 from pointscope.operators.traversal import extend_centers
 from pointscope.queries import sql
 from pointscope.sources.tables import load_centers, load_points, read_valid
@@ -93,3 +93,8 @@ def approx_center_distance_quantiles(spark: SparkSession, data_dir: str) -> Data
     """The distances within which half, 90% and 99% of each regional cluster lie."""
     assigned = nearest_center(spark, data_dir)
     return centers.distance_quantiles(assigned, {"p50": 0.5, "p90": 0.9, "p99": 0.99})
+
+
+def cluster_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much better each regional cluster fits its points than their next best cluster does."""
+    return silhouette.cluster_silhouette(*_points_and_centers(spark, data_dir))

@@ -89,3 +89,39 @@ def peeling(bag: Bag, d: float, m: int) -> list[tuple[int, int, int]]:
 def area_under_roc(score: np.ndarray, positive: np.ndarray) -> float:
     """The chance that a positive outscores a negative, ties counting half."""
     return float((np.sign(score[positive, None] - score[~positive]).mean() + 1) / 2)
+
+
+def greedy_cover(covers: np.ndarray) -> np.ndarray:
+    """For a matrix of sites by points, what each site adds when the best is always taken next."""
+    added = np.zeros(len(covers), int)
+    while covers.any():
+        best = covers.sum(1).argmax()
+        added[best], covers = covers[best].sum(), covers[:, ~covers[best]]
+    return added
+
+
+def silhouettes(bag: Bag, centers: Bag) -> dict[int, tuple[int, float]]:
+    """The size and the mean silhouette of each of at least two clusters, by its center's id."""
+    used, own, sizes = np.unique(
+        bag.distances_to(centers).argmin(1), return_inverse=True, return_counts=True
+    )
+    is_own = own[:, None] == np.arange(len(used))
+    sums = np.column_stack([bag.distances_to(bag[members]).sum(1) for members in is_own.T])
+    inside = sums[is_own] / np.maximum(sizes[own] - 1, 1)
+    outside = np.where(is_own, np.inf, sums / sizes).min(1)
+    score = (sizes[own] > 1) * (outside - inside) / np.maximum(inside, outside)
+    return dict(zip(centers.ids[used].tolist(), zip(sizes, np.bincount(own, score) / sizes)))
+
+
+def tracks(bag: Bag, day: np.ndarray, d: float, m: int) -> tuple[list[tuple], list[tuple]]:
+    """The clusters as (id, day, size, links before, links after, track), and the linked ids."""
+    is_core = ((bag.distances <= d) & (day[:, None] == day)).sum(1) > m
+    cores, day = bag[is_core], day[is_core]
+    near, later = cores.distances <= d, day - day[:, None]
+    cluster = cores.ids[components(near & (later == 0))]
+    track = cores.ids[components(near & (abs(later) <= 1))]
+    links = sorted(set(map(tuple, cluster[np.argwhere(near & (later == 1))].tolist())))
+    starts, ends = ([link[side] for link in links] for side in (0, 1))
+    clusters = zip(*np.unique(cluster, return_index=True, return_counts=True))
+    rows = [(c, day[i], n, ends.count(c), starts.count(c), track[i]) for c, i, n in clusters]
+    return rows, links
