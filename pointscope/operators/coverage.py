@@ -34,13 +34,33 @@ def _reach_classes(sites: DataFrame) -> list[float]:
     return bounds
 
 
+def active_sites(sites: DataFrame) -> DataFrame:
+    """The sites whose ``reach`` is a number from 0 to 1e9."""
+    return sites.where(f"reach >= 0 AND reach <= {operand(COORDINATE_LIMIT)}")
+
+
+def covered_positions(sites: DataFrame, points: DataFrame) -> DataFrame:
+    """``site_id, x, y, copies`` for each position that an active site covers.
+
+    The lowest id stands for all sites with the same position and reach.
+    """
+    discs = aggregate(sites, ["x", "y", "reach"], site_id="min(site_id)")
+    matches = match_discs(discs, points, _reach_classes(sites))
+    position = ["x", "y", "copies"]
+    singly = matches.pairs.selectExpr("site_id", *(f"other_{name} AS {name}" for name in position))
+    boxed = (
+        salted_join(members, hits.select("_tile", "site_id"), ["_tile"])
+        for hits, members in matches.boxes
+    )
+    return union_all([singly, *boxed]).select("site_id", *position)
+
+
 def site_coverage(sites: DataFrame, points: DataFrame) -> DataFrame:
     """Per site, the points within its ``reach`` (``n_covered``) and in no other's (``n_only``).
 
     Sites whose reach is not a number from 0 to 1e9 are left out.
     """
-    sites = sites.where(f"reach >= 0 AND reach <= {operand(COORDINATE_LIMIT)}")
-    disc = ["x", "y", "reach"]
+    sites, disc = active_sites(sites), ["x", "y", "reach"]
     discs = aggregate(sites, disc, site_id="min(site_id)", n_sites="count(*)")
     matches = match_discs(discs, points, _reach_classes(sites))
 

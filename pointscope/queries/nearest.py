@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pointscope.operators import coverage, scores
 from pointscope.operators.centers import nearest_center
+from pointscope.operators.consolidation import consolidate_sites
 from pointscope.operators.nearest import nearest_neighbors
 from pointscope.queries import sql
 from pointscope.queries.common import D, M
@@ -124,3 +125,8 @@ WITH active AS (SELECT * FROM sites WHERE {sql.VALID} AND reach BETWEEN 0 AND 1e
                 FROM active a JOIN {sql.POINTS} b ON {sql.near("a.reach")})
 SELECT site_id, count(n_sites) AS n_covered, count(*) FILTER (n_sites = 1) AS n_only
 FROM active LEFT JOIN covers USING (site_id) GROUP BY ALL"""
+
+
+def site_consolidation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which sites to keep, busiest first, and which can close without uncovering any point."""
+    return consolidate_sites(read_valid(spark, data_dir, "sites"), load_points(spark, data_dir))
