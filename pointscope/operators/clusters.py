@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 
 from pointscope.arguments import check_count, check_radius
@@ -24,7 +27,6 @@ from pointscope.operators.grid import block_aggregate, block_pairs, cell_counts
 from pointscope.operators.neighbors import count_within
 from pointscope.operators.outliers import split_outliers
 from pointscope.operators.pairs import pairs_around
-from pointscope.operators.points import distinct_points
 from pointscope.plans.frames import aggregate, derive
 from pointscope.plans.lineage import materialize
 from pointscope.plans.skew import salted_join, top_per_group
@@ -56,40 +58,66 @@ def _in_cliques(points: DataFrame, d: float) -> DataFrame:
     return derive(points, i=clique_index("x", d), j=clique_index("y", d))
 
 
-def _confirm_links(doubtful: DataFrame, cores: DataFrame, d: float) -> DataFrame:
-    """The doubtful cell pairs in which some position of one cell has a neighbor in the other."""
-    positions = cores.select("i", "j", "x", "y")
-    probes = materialize(salted_join(positions, doubtful, ["i", "j"]))
-    targets = positions.withColumnsRenamed({"i": "other_i", "j": "other_j"})
-    reached = count_within(probes, targets, {"_found": d}, ["other_i", "other_j"])
-    return reached.select(LINK_COLUMNS).distinct()
-
-
-def _summarize_cells(cores: DataFrame) -> DataFrame:
-    """Per clique cell: its lowest id as ``node``, the positions it ``carried``, and their box."""
-    lowest = top_per_group(cores, ["i", "j"], "point_id", CARRIED_POSITIONS + 1, "_place")
-    return aggregate(
-        lowest,
-        ["i", "j"],
+class CoreCells(NamedTuple):
+    """Core points, gathered in clique cells ``i, j``."""
+
+    # Each position with its lowest ``point_id`` and its ``copies``.
+    positions: DataFrame
+    # Per cell: its lowest id as ``node``, the positions it ``carried``, and their box.
+    cells: DataFrame
+
+
+def core_cells(inliers: DataFrame, d: float, by: Sequence[str] = ()) -> CoreCells:
+    """Store the distinct positions of each group's core points, and a summary of their cells."""
+    positions = aggregate(inliers, [*by, "x", "y"], point_id="min(point_id)", copies="count(*)")
+    positions, cell = materialize(_in_cliques(positions, d)), [*by, "i", "j"]
+    cells = aggregate(
+        top_per_group(positions, cell, "point_id", CARRIED_POSITIONS + 1, "_place"),
+        cell,
         node="min(point_id)",
         carried="collect_list(struct(x, y))",
         has_more=f"count(*) > {CARRIED_POSITIONS}",
         **BOX_AGGREGATES,
     )
+    return CoreCells(positions, materialize(cells))
+
+
+def _confirm_links(
+    doubtful: DataFrame, cores: CoreCells, others: CoreCells, d: float, by: Sequence[str]
+) -> DataFrame:
+    """The doubtful cell pairs in which some position of one cell has a neighbor in the other."""
+    cell = [*by, "i", "j"]
+    own, targets = (side.positions.select(*cell, "x", "y") for side in (cores, others))
+    probes = materialize(salted_join(own, doubtful, cell))
+    targets = targets.withColumnsRenamed({"i": "other_i", "j": "other_j"})
+    reached = count_within(probes, targets, {"_found": d}, [*by, "other_i", "other_j"])
+    return reached.select(doubtful.columns).distinct()
+
+
+def link_cells(
+    cores: CoreCells, d: float, by: Sequence[str] = (), others: CoreCells | None = None
+) -> DataFrame:
+    """The pairs of a group's cells that hold two core positions within ``d`` of each other.
+
+    The second cell is one of ``others``. Without them, each pair of ``cores`` is listed once.
+    """
 
+    def near_other_box(low: str, high: str) -> str:
+        gaps = (f"greatest({low}{c} - other_max_{c}, other_min_{c} - {high}{c}, 0D)" for c in "xy")
+        return f"{length(*gaps)} <= {operand(d)}"
 
-def _link_cells(cells: DataFrame, cores: DataFrame, d: float) -> DataFrame:
-    """The pairs of clique cells that hold two core positions within ``d`` of each other."""
-    gaps = (f"greatest(min_{c} - other_max_{c}, other_min_{c} - max_{c}, 0D)" for c in "xy")
-    boxes_close = f"{length(*gaps)} <= {operand(d)}"
     close = f"{distance('p.x', 'p.y', 'q.x', 'q.y')} <= {operand(d)}"
-    linked = f"{boxes_close} AND exists(carried, p -> exists(other_carried, q -> {close}))"
-    nearby = block_pairs(cells, cells, clique_reach(d)).where("node < other_node")
+    has_partner = f"{near_other_box('p.', 'p.')} AND exists(other_carried, q -> {close})"
+    linked = f"{near_other_box('min_', 'max_')} AND exists(carried, p -> {has_partner})"
+    nearby = block_pairs(cores.cells, (others or cores).cells, clique_reach(d), by)
+    nearby = nearby if others else nearby.where("node < other_node")
     judged = derive(nearby, _linked=linked, _partial="has_more OR other_has_more")
-    judged = materialize(judged.select(*LINK_COLUMNS, "_linked", "_partial"))
-    links = judged.where("_linked").select(LINK_COLUMNS)
-    doubtful = judged.where("_partial AND NOT _linked").select(LINK_COLUMNS)
-    return links if doubtful.isEmpty() else links.union(_confirm_links(doubtful, cores, d))
+    judged = materialize(judged.select(*by, *LINK_COLUMNS, "_linked", "_partial"))
+    links = judged.where("_linked").select(*by, *LINK_COLUMNS)
+    doubtful = judged.where("_partial AND NOT _linked").select(links.columns)
+    if doubtful.isEmpty():
+        return links
+    return links.union(_confirm_links(doubtful, cores, others or cores, d, by))
 
 
 def _place_outliers(outliers: DataFrame, cores: DataFrame, d: float) -> DataFrame:
@@ -114,12 +142,11 @@ def density_clusters(points: DataFrame, d: float, m: int) -> DataFrame:
     """
     check_radius("d", d, minimum=MIN_RADIUS)
     outliers, inliers = split_outliers(points.select("point_id", "x", "y"), d, m)
-    cores = materialize(_in_cliques(distinct_points(inliers).drop("copies"), d))
-    cells = materialize(_summarize_cells(cores))
-    merges = merge_linked(_link_cells(cells, cores, d))
-    labels = to_roots(cells.selectExpr("i", "j", "node AS cluster_id"), "cluster_id", merges)
+    cores = core_cells(inliers, d)
+    merges = merge_linked(link_cells(cores, d))
+    labels = to_roots(cores.cells.selectExpr("i", "j", "node AS cluster_id"), "cluster_id", merges)
 
     placed = _in_cliques(inliers, d).selectExpr("point_id", "'core' AS role", "i", "j")
-    placed = placed.union(_place_outliers(outliers, cores, d))
+    placed = placed.union(_place_outliers(outliers, cores.positions, d))
     labeled = salted_join(placed, labels, ["i", "j"], "left", like=_in_cliques(points, d))
     return labeled.drop("i", "j")

@@ -103,9 +103,11 @@ def top_outliers_by(points: DataFrame, d: float, m: int, top: int, by: Sequence[
     return top_per_group(outliers, by, "neighbors, point_id", top, "outlier_rank")
 
 
-def split_outliers(points: DataFrame, d: float, m: int) -> tuple[DataFrame, DataFrame]:
+def split_outliers(
+    points: DataFrame, d: float, m: int, by: Sequence[str] = ()
+) -> tuple[DataFrame, DataFrame]:
     """The outliers, computed once, and the inliers."""
-    outliers = materialize(exact_outliers(points, d, m).drop("neighbors"))
+    outliers = materialize(exact_outliers(points, d, m, by).drop("neighbors"))
     return outliers, points.join(outliers, "point_id", "anti")
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pointscope.jobs import batches, corrections, daily, publish, reports
+from pointscope.jobs import batches, corrections, daily, publish, reports, tracking
 from pointscope.operators import changes
 from pointscope.queries import sql
 from pointscope.queries.common import AUTO_K, PARTS, SLICE_D, TOP, D, M, job_store
@@ -180,3 +180,9 @@ SELECT point_id,
 FROM {sql.with_neighbors(sql.POINTS, D)} a
 FULL JOIN {sql.with_neighbors(_MERGED_SQL, D)} b USING (point_id)
 WHERE (old_status = 'outlier') != (new_status = 'outlier')"""
+
+
+def cluster_tracking_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's dense clusters, as stored with their tracks and their links to the next day."""
+    points = load_points(spark, data_dir, "observed_at")
+    return tracking.track_clusters(points, SLICE_D, M, job_store(spark))
