@@ -63,7 +63,8 @@ def test_kcenter_without_outliers(spark, bag, folder):
 def test_published_clusters_and_memberships(bag, points, store):
     centers = brute_force.two_round_centers(bag, 9, 4)
     summary = publish.publish_clusters(points, 9, 4, store).orderBy("center_rank").collect()
-    for row, point, dist in zip(summary, centers.ids, _cluster_distances(bag, centers), strict=True):
+    distances = _cluster_distances(bag, centers)
+    for row, point, dist in zip(summary, centers.ids, distances, strict=True):
         assert (row.point_id, row.n_points, row.radius) == (point, len(dist), dist.max())
         assert row.mean_dist == pytest.approx(dist.mean())
     stored = dict(rows_of(store.read(publish.MEMBERSHIPS), "point_id", "center_rank"))
