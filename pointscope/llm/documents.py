@@ -14,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from pointscope.llm.arrays import bounded_slices
+from pointscope.llm.memory import limit_batches, release_memory
 from pointscope.plans.ranking import number_in_order
 
 # Tasks work through their text in slices of this size, which bounds their memory.
@@ -49,6 +50,19 @@ def sliced(
     return (batch[part] for batch in batches for part in _slices(batch[column], limit))
 
 
+def gathered(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
+    """Like ``sliced``, but short batches are joined for as long as they stay within ``limit``."""
+    held, n_bytes = [], 0
+    for batch in sliced(batches, limit=limit):
+        if held and n_bytes + batch["text"].nbytes > limit:
+            joined, held, n_bytes = pa.concat_batches(held), [], 0
+            yield joined
+        held.append(batch)
+        n_bytes += batch["text"].nbytes
+    if held:
+        yield pa.concat_batches(held)
+
+
 def valid_text() -> Column:
     """The text, with U+FFFD for bytes that are not UTF-8; for steps that need characters."""
     return F.make_valid_utf8(F.col("text").cast("string")).alias("text")
@@ -61,6 +75,7 @@ def annotate(
     text: Column | None = None,
 ) -> DataFrame:
     """Add the DDL ``fields``. For a slice of texts, ``measure`` returns one array per field."""
+    limit_batches(docs.sparkSession)
     schema = StructType.fromDDL(fields)
     arrow_fields = list(to_arrow_type(schema))
 
@@ -69,9 +84,11 @@ def annotate(
         return pa.StructArray.from_arrays(typed, fields=arrow_fields)
 
     @F.arrow_udf(schema)
-    def measured(texts: pa.Array) -> pa.Array:
-        parts = [as_struct(measure(texts[part])) for part in _slices(texts, SLICE_BYTES)]
-        return pa.chunked_array(parts, pa.struct(arrow_fields)).combine_chunks()
+    def measured(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            parts = [as_struct(measure(texts[part])) for part in _slices(texts, SLICE_BYTES)]
+            yield pa.chunked_array(parts, pa.struct(arrow_fields)).combine_chunks()
+        release_memory()
 
     # Unlike a projection, a generator is not evaluated a second time for a filter on its columns.
     results = F.inline(F.array(measured(F.col("text").cast("string") if text is None else text)))

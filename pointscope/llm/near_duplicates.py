@@ -24,6 +24,7 @@ from pointscope.kernels.graphs import lowest_reachable
 from pointscope.llm.components import lowest_connected
 from pointscope.llm.documents import KEY, annotate, with_keys
 from pointscope.llm.lsh_forest import Forest, find_links
+from pointscope.llm.memory import map_batches
 from pointscope.llm.words import NON_SPACE, split_words
 from pointscope.plans.frames import aggregate, derive
 from pointscope.plans.lineage import materialize, scratch_scope
@@ -121,7 +122,7 @@ def _search_tiles(tiles: DataFrame, forest: Forest, report: Callable, schema: st
             yield from table.to_batches()
 
     grouped = tiles.repartition("low", "high").sortWithinPartitions("low", "high")
-    return grouped.mapInArrow(search, schema)
+    return map_batches(grouped, search, schema)
 
 
 def _pairs(tile: pa.Table, a: np.ndarray, b: np.ndarray, similarity: np.ndarray) -> dict:

@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 
 from pointscope.arguments import check_count
 from pointscope.llm.arrays import as_binary, as_bytes, offsets_of, owners, ranges, rows_as_binary
-from pointscope.llm.documents import broadcast_object, sliced, valid_text
+from pointscope.llm.documents import broadcast_object, gathered, valid_text
+from pointscope.llm.memory import map_batches
 from pointscope.llm.tokenizer import ENCODE_BYTES, Tokenizer
 from pointscope.sources.files import Folder, escape_glob, task_file_system
 
@@ -153,7 +154,7 @@ def _deal_pieces(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = Counter()
-        for batch in sliced(batches, limit=ENCODE_BYTES):
+        for batch in gathered(batches, ENCODE_BYTES):
             ids, offsets = shared.value.encode(batch["text"])
             ids = np.insert(ids, offsets[1:], shared.value.end_of_document).astype(dtype)
             offsets = offsets + np.arange(len(offsets))
@@ -177,9 +178,8 @@ def _deal_pieces(
     n_bytes = docs.agg(F.expr("sum(coalesce(octet_length(text), 0) + 1L)")).first()[0]
     n_shards = math.ceil((n_bytes or 1) / shard_bytes)
     identity = F.xxhash64("doc_id", "text").alias("identity")
-    pieces = docs.select(F.col("doc_id").cast("bigint"), identity, valid_text()).mapInArrow(
-        cut, "doc_id BIGINT, repeat BIGINT, doc_offset BIGINT, ids BINARY"
-    )
+    texts = docs.select(F.col("doc_id").cast("bigint"), identity, valid_text())
+    pieces = map_batches(texts, cut, "doc_id BIGINT, repeat BIGINT, doc_offset BIGINT, ids BINARY")
     pieces = pieces.withColumn("lot", F.xxhash64(F.lit(seed), *pieces.columns)).drop("repeat")
     return pieces.withColumn("shard", F.pmod("lot", F.lit(n_shards))).groupBy("shard")
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from pointscope.kernels.batches import as_lists
 from pointscope.llm.documents import sliced
+from pointscope.llm.memory import map_batches
 from pointscope.llm.words import ALPHANUMERIC, split_words
 from pointscope.plans.frames import aggregate
 
@@ -78,7 +79,7 @@ def telling_terms(examples: DataFrame) -> tuple[TermCounts, np.ndarray]:
     target = (F.round(F.col("target") * TARGET_STEPS) / TARGET_STEPS).cast("double")
     examples = examples.select("text", target.alias("target"))
     base_rate = examples.agg(F.avg("target")).first()[0] or 0.0
-    totals = examples.mapInArrow(_term_totals, "term STRING, n_texts BIGINT, positives DOUBLE")
+    totals = map_batches(examples, _term_totals, "term STRING, n_texts BIGINT, positives DOUBLE")
     totals = aggregate(totals, ["term"], n_texts="sum(n_texts)", positives="sum(positives)")
     precision = F.col("positives") / F.col("n_texts")
     telling = totals.where((F.col("positives") >= 2) & (precision > (1 + base_rate) / 2))
@@ -92,7 +93,7 @@ def telling_terms(examples: DataFrame) -> tuple[TermCounts, np.ndarray]:
             lists = [as_lists(text, pa.array(values), len(batch)) for values in (term, count)]
             yield pa.record_batch([batch["target"], *lists], ["target", "term", "count"])
 
-    matrix = examples.mapInArrow(rows, "target DOUBLE, term ARRAY<BIGINT>, count ARRAY<BIGINT>")
+    matrix = map_batches(examples, rows, "target DOUBLE, term ARRAY<BIGINT>, count ARRAY<BIGINT>")
     matrix = matrix.withColumn("order", F.xxhash64("*")).toArrow().sort_by("order")
     term, count = (matrix[name].combine_chunks() for name in ("term", "count"))
     cells = term.value_parent_indices(), term.flatten(), count.flatten()

@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import tiktoken
 
-from pointscope.llm.arrays import as_binary, as_bytes, offsets_of, ranges
+from pointscope.llm.arrays import as_binary, as_bytes, offsets_of
 
 # How byte-level BPE vocabularies split text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -22,7 +22,7 @@ DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 MAX_VOCABULARY_BYTES = 64 << 20
 
 # Each distinct word of a slice is encoded once, so larger slices than usual pay off.
-ENCODE_BYTES = 8 << 20
+ENCODE_BYTES = 4 << 20
 
 # The next to last bytes of all white space characters outside ASCII, in UTF-8.
 _BEFORE_END_OF_SPACE = [0x80, 0x81, 0x9A, 0xC2]
@@ -82,7 +82,7 @@ class Tokenizer:
         cuts = np.flatnonzero(is_cut)
         words = as_binary(data, cuts).dictionary_encode()
         ids, id_offsets = self._encode_words(words.dictionary)
-        word = words.indices.to_numpy()
-        n_ids = np.diff(id_offsets)[word]
-        text_offsets = offsets_of(n_ids)[np.searchsorted(cuts, offsets)]
-        return ids[ranges(id_offsets[word], n_ids)], text_offsets
+        width = self.dtype.itemsize
+        encoded = as_binary(ids.view(np.uint8), width * id_offsets).take(words.indices)
+        content, edges = as_bytes(encoded)
+        return content.view(self.dtype), edges[np.searchsorted(cuts, offsets)] // width
