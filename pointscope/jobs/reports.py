@@ -136,7 +136,7 @@ def auto_radius_report(
     with report.timing("load"):
         points, n_bad = _load_text(spark, path, 1, strict)
     with report.timing("coreset"):
-        coreset = materialize(kcenter.kcenter_coreset(points, k, parts))
+        coreset = materialize(kcenter.kcenter_coreset(points, k, parts, weighted=False))
     with report.timing("centers"):
         centers = kcenter.centers_of_coreset(coreset, k, parts)
     with report.timing("radius"):

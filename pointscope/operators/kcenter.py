@@ -34,10 +34,10 @@ MAX_LOCAL_CORESET = 100_000
 CENTER_COLUMNS = ["center_rank", "point_id", "x", "y"]
 
 
-def kcenter_coreset(points: DataFrame, k: int, parts: int) -> DataFrame:
-    """Each group's centers as ``part, center_rank, point_id, x, y``, and each one's ``weight``."""
-    coreset = farthest_first_by(partition_points(points, parts), k, ["part"])
-    return coreset.select("part", *CENTER_COLUMNS, "weight")
+def kcenter_coreset(points: DataFrame, k: int, parts: int, weighted: bool = True) -> DataFrame:
+    """Each group's centers as ``part, center_rank, point_id, x, y``, and optionally ``weight``."""
+    coreset = farthest_first_by(partition_points(points, parts), k, ["part"], weighted)
+    return coreset.select("part", *CENTER_COLUMNS, *(["weight"] if weighted else []))
 
 
 def centers_of_coreset(coreset: DataFrame, k: int, parts: int) -> DataFrame:
@@ -50,7 +50,7 @@ def centers_of_coreset(coreset: DataFrame, k: int, parts: int) -> DataFrame:
 
 def kcenter_centers(points: DataFrame, k: int, parts: int) -> DataFrame:
     """Both traversals: up to ``k`` centers as ``center_rank, point_id, x, y``."""
-    return centers_of_coreset(kcenter_coreset(points, k, parts), k, parts)
+    return centers_of_coreset(kcenter_coreset(points, k, parts, weighted=False), k, parts)
 
 
 def kcenter_radius(points: DataFrame, k: int, parts: int) -> DataFrame:
@@ -65,8 +65,8 @@ def with_radius(rows: DataFrame, radius: float | None) -> DataFrame:
 
 def kcenter_radius_by(points: DataFrame, k: Setting, by: Sequence[str]) -> DataFrame:
     """``kcenter_radius`` for every group of a table that already has a ``part`` column."""
-    coreset = materialize(farthest_first_by(points, k, [*by, "part"]))
-    return clustering_radius_by(points, farthest_first_by(coreset, k, by), by)
+    coreset = materialize(farthest_first_by(points, k, [*by, "part"], weighted=False))
+    return clustering_radius_by(points, farthest_first_by(coreset, k, by, weighted=False), by)
 
 
 def compare_splits(points: DataFrame, k: int, group_counts: Sequence[int]) -> DataFrame:
@@ -77,12 +77,12 @@ def compare_splits(points: DataFrame, k: int, group_counts: Sequence[int]) -> Da
     coresets = [derive(farthest_first(points, k), n_groups="1")] if 1 in group_counts else []
     if others := [parts for parts in group_counts if parts != 1]:
         split = partition_points(explode_values(points, "n_groups", others), "n_groups")
-        coresets.append(farthest_first_by(split, k, ["n_groups", "part"]))
+        coresets.append(farthest_first_by(split, k, ["n_groups", "part"], weighted=False))
     coresets = materialize(
         union_all(coresets).selectExpr("string(n_groups) AS center_set", "point_id", "x", "y")
     )
     sizes = aggregate(coresets, ["center_set"], coreset_size="count(*)")
-    centers = materialize(farthest_first_by(coresets, k, ["center_set"]))
+    centers = materialize(farthest_first_by(coresets, k, ["center_set"], weighted=False))
     measures = union_all([sizes, compare_center_sets(points, centers)])
     every_split = explode_values(points.sparkSession.range(1), "n_groups", group_counts)
     return aggregate(

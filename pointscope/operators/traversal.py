@@ -27,7 +27,7 @@ from pointscope.kernels.batches import regroup, split_groups
 from pointscope.kernels.traversal import challenge, scout, traverse, weigh
 from pointscope.operators.centers import nearest_center
 from pointscope.plans.frames import aggregate, cogroup, derive, explode_values, extend_schema
-from pointscope.plans.lineage import materialize
+from pointscope.plans.lineage import materialize, scratch_scope
 from pointscope.plans.sizing import is_small, shuffle_partitions, use_all_cores
 from pointscope.plans.skew import salted_join, top_per_group
 
@@ -148,7 +148,7 @@ def _traverse_small_groups(points: DataFrame, k: Setting, by: Sequence[str]) ->
     return in_groups.mapInArrow(traverse_each, extend_schema(points, CENTER_FIELDS))
 
 
-def _settle_groups(sliced: DataFrame, k: Setting, by: list[str]) -> DataFrame:
+def _settle_groups(sliced: DataFrame, k: Setting, by: list[str], weighted: bool) -> DataFrame:
     """Propose and challenge for all groups at once. A group drops out as soon as it is exact."""
     keys, columns = [*by, "_slice"], sliced.drop("_slice").columns
 
@@ -177,37 +177,47 @@ def _settle_groups(sliced: DataFrame, k: Setting, by: list[str]) -> DataFrame:
             break
         pool = pool.union(fresh.select(columns))
         open_slices, open_pool = sliced.join(upset, by, "semi"), pool.join(upset, by, "semi")
+    if not weighted:
+        return _traverse_small_groups(pool, k, by).drop("weight")
     final = proposals(pool)
     shares = cogroup(sliced, final, keys).applyInArrow(weigh, final.schema)
     center = {name: f"first({name})" for name in ("point_id", "x", "y", "dist", "radius")}
-    return materialize(aggregate(shares, [*by, "center_rank"], **center, weight="sum(weight)"))
+    return aggregate(shares, [*by, "center_rank"], **center, weight="sum(weight)")
 
 
-def _traverse_large_groups(points: DataFrame, k: Setting, by: Sequence[str]) -> DataFrame:
+def _traverse_large_groups(
+    points: DataFrame, k: Setting, by: Sequence[str], weighted: bool
+) -> DataFrame:
     """Cut each group into as many slices as its column ``_slices`` says, and settle them."""
     by, keys = [*by, "_slices"], [*by, "_slices", "_slice"]
     sliced = derive(points, _slice="pmod(xxhash64(point_id), _slices)")
     # Cached in this layout, the points take part in every pass without being shuffled again.
     sliced = sliced.repartition(shuffle_partitions(points), *keys).sortWithinPartitions(*keys)
+    sliced.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return _settle_groups(sliced.persist(StorageLevel.MEMORY_AND_DISK), k, by).drop("_slices")
+        with scratch_scope(points.sparkSession) as keep:
+            return keep(_settle_groups(sliced, k, by, weighted).drop("_slices"))
     finally:
         sliced.unpersist()
 
 
-def farthest_first_by(points: DataFrame, k: Setting, by: Sequence[str]) -> DataFrame:
-    """An independent traversal per group; also adds ``weight``, the points nearest each center.
+def farthest_first_by(
+    points: DataFrame, k: Setting, by: Sequence[str], weighted: bool = True
+) -> DataFrame:
+    """An independent traversal per group; ``weighted`` adds the ``weight`` nearest each center.
 
-    Groups that fit a task are traversed in one go, and larger ones in slices. ``point_id`` may be
-    of any orderable type, such as a struct.
+    Groups that fit a task are traversed in one go. Larger ones go in slices, and their weights
+    take one more pass. ``point_id`` may be of any orderable type, such as a struct.
     """
     if not is_column(k):
         check_count("k", k, minimum=1)
     points = points.select(*by, "point_id", "x", "y")
     sizes = aggregate(points, by, _slices=f"ceil(4 * count(*) / {TASK_POINTS})")
     large = sizes.where("_slices > 4")
-    if is_small(points) or large.isEmpty():
-        return _traverse_small_groups(points, k, by)
-    sized = salted_join(points, materialize(large), by, "left")
+    unwanted = [] if weighted else ["weight"]
+    if is_small(points) or (large := materialize(large)).isEmpty():
+        return _traverse_small_groups(points, k, by).drop(*unwanted)
+    sized = salted_join(points, large, by, "left")
     small = _traverse_small_groups(sized.where("_slices IS NULL").drop("_slices"), k, by)
-    return small.unionByName(_traverse_large_groups(sized.where("_slices IS NOT NULL"), k, by))
+    sliced = _traverse_large_groups(sized.where("_slices IS NOT NULL"), k, by, weighted)
+    return small.drop(*unwanted).unionByName(sliced)

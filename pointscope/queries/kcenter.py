@@ -98,7 +98,7 @@ def kcenter_by_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every dataset clustered with its own number of centers."""
     settings = read_table(spark, data_dir, "datasets").where("k >= 1").select("dataset_id", "k")
     points = salted_join(load_points(spark, data_dir, "dataset_id"), settings, ["dataset_id"])
-    centers = traversal.farthest_first_by(points, "k", settings.columns)
+    centers = traversal.farthest_first_by(points, "k", settings.columns, weighted=False)
     final = derive(centers, radius="min(radius) OVER (PARTITION BY dataset_id)")
     return final.select("dataset_id", *kcenter.CENTER_COLUMNS, "radius")
 

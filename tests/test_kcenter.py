@@ -75,6 +75,10 @@ def test_groups_of_any_size_get_exact_centers_and_weights(points, bag, small_poo
         expected += [(g, *row) for row in zip(range(1, 9), members.ids[chosen], radii, weights)]
     centers = traversal.farthest_first_by(grouped, "k", ["g", "k"])
     assert rows_of(centers, "g", "center_rank", "point_id.line", "radius", "weight") == expected
+    plain = traversal.farthest_first_by(grouped, "k", ["g", "k"], weighted=False)
+    assert "weight" not in plain.columns
+    found = rows_of(plain, "g", "center_rank", "point_id.line", "radius")
+    assert found == [row[:-1] for row in expected]
 
 
 def test_given_centers_are_extended_at_the_worst_served_points(spark, points, bag, small_pools):
