@@ -11,7 +11,7 @@ from pointscope.operators.outliers import CLIQUE, assign_cliques
 from pointscope.operators.pairs import out_of_reach, pairs_around
 from pointscope.operators.points import distinct_points
 from pointscope.plans.frames import add_up_counts, aggregate, derive, union_all
-from pointscope.plans.lineage import materialize
+from pointscope.plans.lineage import materialize, scratch_scope
 from pointscope.plans.skew import salted_join
 
 # Sites whose reaches differ by less than this factor are searched on the same tiles.
@@ -90,12 +90,13 @@ def choose_representatives(points: DataFrame, d: float) -> DataFrame:
     uncovered = derive(cliques, _color=f"pmod(_ci, {stride}) * {stride} + pmod(_cj, {stride})")
     lowest = {"point_id": "min(point_id)", "x": "min_by(x, point_id)", "y": "min_by(y, point_id)"}
     chosen = []
-    for color in range(stride * stride):
-        promoted = aggregate(uncovered.where(f"_color = {color}"), CLIQUE, **lowest)
-        survivors = materialize(out_of_reach(uncovered, promoted, d))
-        chosen.append(survivors.where(f"_color = {color}"))
-        uncovered = survivors.where(f"_color > {color}")
-    return union_all(chosen).select("point_id", "x", "y")
+    with scratch_scope(points.sparkSession) as keep:
+        for color in range(stride * stride):
+            promoted = aggregate(uncovered.where(f"_color = {color}"), CLIQUE, **lowest)
+            survivors = materialize(out_of_reach(uncovered, promoted, d))
+            chosen.append(survivors.where(f"_color = {color}"))
+            uncovered = survivors.where(f"_color > {color}")
+        return keep(union_all(chosen).select("point_id", "x", "y"))
 
 
 def radius_net(points: DataFrame, d: float) -> DataFrame:

@@ -19,7 +19,7 @@ from pointscope.kernels.graphs import peel
 from pointscope.operators.outliers import count_around_candidates, outlier_candidates
 from pointscope.operators.pairs import pairs_around
 from pointscope.plans.frames import aggregate, cogroup, derive, union_all
-from pointscope.plans.lineage import materialize
+from pointscope.plans.lineage import materialize, scratch_scope
 
 # An area is this many clique cells wide, divided by m + 1, which bounds the links inside it.
 AREA_WIDTH = 1_024
@@ -35,10 +35,8 @@ def _links_at_risk(points: DataFrame, d: float, m: int) -> DataFrame:
     return pairs.select("area", "point_id", "neighbors", "other_area", "other_point_id")
 
 
-def peel_outliers(points: DataFrame, d: float, m: int) -> DataFrame:
-    """The removed points: ``point_id``, ``peel_round`` from 1, and the ``neighbors`` left then."""
-    check_radius("d", d, minimum=MIN_RADIUS)
-    check_count("m", m)
+def _play_areas(links: DataFrame, m: int) -> DataFrame:
+    """Let the areas play and exchange their departures until none has news."""
 
     def play(links: pa.Table, departures: pa.Table) -> pa.Table:
         removed = peel(
@@ -48,7 +46,6 @@ def peel_outliers(points: DataFrame, d: float, m: int) -> DataFrame:
         )
         return pa.table(list(removed), ["point_id", "peel_round", "neighbors"])
 
-    links = materialize(_links_at_risk(points.select("point_id", "x", "y"), d, m))
     watched = links.where("area != other_area").selectExpr("area", "other_point_id AS point_id")
     heard = derive(watched, peel_round="0").limit(0)
     playing, departures, outcomes = links, heard, []
@@ -69,3 +66,12 @@ def peel_outliers(points: DataFrame, d: float, m: int) -> DataFrame:
         peel_round="max_by(peel_round, _turn)",
         neighbors="max_by(neighbors, _turn)",
     )
+
+
+def peel_outliers(points: DataFrame, d: float, m: int) -> DataFrame:
+    """The removed points: ``point_id``, ``peel_round`` from 1, and the ``neighbors`` left then."""
+    check_radius("d", d, minimum=MIN_RADIUS)
+    check_count("m", m)
+    with scratch_scope(points.sparkSession) as keep:
+        links = materialize(_links_at_risk(points.select("point_id", "x", "y"), d, m))
+        return keep(_play_areas(links, m))

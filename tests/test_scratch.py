@@ -4,15 +4,24 @@ from pathlib import Path
 
 import pytest
 
+from pointscope.operators.coverage import choose_representatives
+from pointscope.operators.peeling import peel_outliers
 from pointscope.plans.lineage import materialize, scratch_path, scratch_scope
 from pointscope.plans.ranking import number_in_order
 from pointscope.sources.files import task_file_system
+from tests.samples import FIFTEEN_POINTS, Bag
 
 
-def test_a_folder_without_a_scheme_is_qualified_and_a_scope_frees_its_steps(spark, tmp_path):
+@pytest.fixture
+def session(spark, tmp_path):
+    """A session with a shared folder of its own."""
     session = spark.newSession()
     session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
     session.conf.set("spark.checkpoint.dir", str(tmp_path))
+    return session
+
+
+def test_a_folder_without_a_scheme_is_qualified_and_a_scope_frees_its_steps(session, tmp_path):
     assert scratch_path(session).startswith(f"file:{tmp_path}/")
     assert task_file_system(scratch_path(session))[1].startswith(f"{tmp_path}/")
     with pytest.raises(ValueError, match="no file system"):
@@ -23,6 +32,14 @@ def test_a_folder_without_a_scheme_is_qualified_and_a_scope_frees_its_steps(spar
     assert kept.count() == 2 and len(list(Path(tmp_path).rglob("_SUCCESS"))) == 1
 
 
+@pytest.mark.parametrize(
+    ("loop", "settings"), [(peel_outliers, (1, 3)), (choose_representatives, (1,))]
+)
+def test_a_loop_leaves_only_its_result(session, tmp_path, loop, settings):
+    result = loop(Bag.of(FIFTEEN_POINTS).frame(session), *settings)
+    assert result.count() > 0 and len(list(Path(tmp_path).rglob("_SUCCESS"))) == 1
+
+
 def test_rows_are_numbered_in_order_across_ranges(other_layout):
     rows = other_layout.range(3_000).selectExpr("IF(id % 2 = 0, 7, id * 37 % 101) AS value")
     numbered = number_in_order(rows, ["value"], "place").toPandas().sort_values("place")
