@@ -82,7 +82,10 @@ def test_traversal_is_within_twice_the_best_radius(bag, k):
 @given(bags(lattice, 10), st.integers(1, 3), st.integers(0, 3))
 def test_budgeted_centers_are_within_a_constant_of_the_best_radius(bag, k, budget):
     _, first, weight = np.unique(bag.xy, axis=0, return_index=True, return_counts=True)
-    chosen = first[centers_with_budget(*bag.xy[first].T, weight, k, budget)]
+    (x, y), guesses = bag.xy[first].T, 2.0 ** np.arange(-2, 6)
+    radius, best = min(centers_with_budget(x, y, weight, k, budget, guess) for guess in guesses)
+    chosen = first[best]
+    assert radius == _radius(bag, chosen, budget)
     assert len(set(chosen)) == min(k, len(first))
     assert _radius(bag, chosen, budget) <= 4 * _best_radius(bag, k, budget)
 
