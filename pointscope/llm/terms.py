@@ -6,16 +6,17 @@ number of its distinct words that the term matches, so repeating a word changes
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from pointscope.kernels.batches import as_lists
 from pointscope.llm.documents import sliced
 from pointscope.llm.memory import map_batches
 from pointscope.llm.words import ALPHANUMERIC, split_words
@@ -23,9 +24,9 @@ from pointscope.plans.frames import aggregate
 
 STEM_LENGTHS = range(3, 9)
 
-# Bounds on what ``telling_terms`` brings to the application.
-MAX_TERMS = 4096
-MAX_COUNTS = 4_000_000
+# A matrix of up to this many counts is summed in the application, and a larger one on the
+# executors. The sums are the same.
+LOCAL_COUNTS = 4_000_000
 
 # Targets are multiples of one over this, so that their sums are exact in any order.
 TARGET_STEPS = 1 << 16
@@ -40,6 +41,14 @@ class TermCounts(NamedTuple):
     count: np.ndarray
 
 
+class Examples(NamedTuple):
+    """A sparse matrix of texts by terms with a target for each text, held in blocks of texts."""
+
+    terms: pa.Array
+    # Adds up a function of ``(text, term, count, targets)`` over all the blocks.
+    total: Callable[[Callable[..., np.ndarray]], np.ndarray]
+
+
 def _stems(words: pa.Array, length: int) -> pa.Array:
     stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, length), "*", "")
     return pc.if_else(pc.greater(pc.utf8_length(words), length), stems, None)
@@ -71,8 +80,19 @@ def _term_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"term": terms, "n_texts": np.bincount(term), "positives": positives})
 
 
-def telling_terms(examples: DataFrame) -> tuple[TermCounts, np.ndarray]:
-    """The counts of the terms that mostly occur in positive examples, and the examples' targets.
+def _as_block(rows: Sequence[Row | dict]) -> tuple[np.ndarray, ...]:
+    """``text, term, count, targets`` of the texts of some packed slices."""
+
+    def joined(name: str, dtype: type) -> np.ndarray:
+        return np.frombuffer(b"".join(row[name] for row in rows), dtype)
+
+    sizes, term, count = (joined(name, np.int32) for name in ("sizes", "term", "count"))
+    return np.repeat(np.arange(len(sizes)), sizes), term, count, joined("targets", np.float64)
+
+
+@contextmanager
+def telling_terms(examples: DataFrame) -> Iterator[Examples]:
+    """Every term that mostly occurs in positive examples, strongest first, and its counts.
 
     ``examples`` is a bounded sample with a ``text`` and a ``target`` from 0 to 1.
     """
@@ -83,18 +103,26 @@ def telling_terms(examples: DataFrame) -> tuple[TermCounts, np.ndarray]:
     totals = aggregate(totals, ["term"], n_texts="sum(n_texts)", positives="sum(positives)")
     precision = F.col("positives") / F.col("n_texts")
     telling = totals.where((F.col("positives") >= 2) & (precision > (1 + base_rate) / 2))
-    strongest_first = telling.orderBy((precision * F.col("positives")).desc(), "term")
-    best = strongest_first.limit(MAX_TERMS).toArrow()
-    terms = best["term"].combine_chunks().filter(best["n_texts"].to_numpy().cumsum() <= MAX_COUNTS)
+    telling = telling.select("term", "n_texts", (precision * F.col("positives")).alias("strength"))
+    ranked = telling.toArrow().sort_by([("strength", "descending"), ("term", "ascending")])
+    terms, n_counts = ranked["term"].combine_chunks(), int(ranked["n_texts"].to_numpy().sum())
 
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
             _, text, term, count = count_terms(batch["text"], terms)
-            lists = [as_lists(text, pa.array(values), len(batch)) for values in (term, count)]
-            yield pa.record_batch([batch["target"], *lists], ["target", "term", "count"])
-
-    matrix = map_batches(examples, rows, "target DOUBLE, term ARRAY<BIGINT>, count ARRAY<BIGINT>")
-    matrix = matrix.withColumn("order", F.xxhash64("*")).toArrow().sort_by("order")
-    term, count = (matrix[name].combine_chunks() for name in ("term", "count"))
-    cells = term.value_parent_indices(), term.flatten(), count.flatten()
-    return TermCounts(terms, *map(np.asarray, cells)), matrix["target"].to_numpy()
+            cells = {"sizes": np.bincount(text, minlength=len(batch)), "term": term, "count": count}
+            row = {name: [values.astype(np.int32).tobytes()] for name, values in cells.items()}
+            yield pa.record_batch(row | {"targets": [batch["target"].to_numpy().tobytes()]})
+
+    packed = map_batches(examples, pack, "sizes BINARY, term BINARY, count BINARY, targets BINARY")
+    if n_counts <= LOCAL_COUNTS:
+        whole = _as_block(packed.collect())
+        yield Examples(terms, lambda measure: measure(*whole))
+        return
+    tasks = min(n_counts // LOCAL_COUNTS + 1, examples.sparkSession.sparkContext.defaultParallelism)
+    # A fit makes many short passes, and over an RDD they need no query planning.
+    stored = packed.repartition(tasks).rdd.map(Row.asDict).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield Examples(terms, lambda measure: stored.map(lambda r: measure(*_as_block([r]))).sum())
+    finally:
+        stored.unpersist()

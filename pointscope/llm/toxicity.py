@@ -4,13 +4,14 @@
 2. A generative label model learns from all these votes how accurate and correlated the voters are.
 3. Its posterior labels train a linear classifier on terms, which scores any text in one pass.
 
-Steps 1 and 2 cover the whole corpus and shuffle only counts. Mining and training use bounded
-samples.
+Steps 1 and 2 cover the whole corpus and shuffle only votes and hashes. Mining and training use
+bounded samples. Throughout, a text counts once, however many copies of it there are.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from pointscope.arguments import check_count
 from pointscope.llm.documents import annotate, draw, valid_text
 from pointscope.llm.label_model import LabelModel, fit_label_model, logit, sigmoid
-from pointscope.llm.terms import TermCounts, count_terms, telling_terms
+from pointscope.llm.terms import Examples, count_terms, telling_terms
 from pointscope.llm.voters import VOTERS, Voter, cast_votes, mine_voters
 from pointscope.plans.frames import aggregate, union_all
 from pointscope.plans.lineage import materialize, scratch_scope
@@ -33,6 +34,9 @@ MAX_VOTERS = 20
 L1, L2 = 0.1, 0.02
 STEPS = 1000
 
+# Errors are multiples of one over this, so that their sums are exact in any order.
+ERROR_STEPS = 1 << 26
+
 
 class ToxicityModel(NamedTuple):
     """A linear classifier, with the voters and the label model that taught it."""
@@ -43,26 +47,33 @@ class ToxicityModel(NamedTuple):
     label_model: LabelModel
 
 
-def _fit_classifier(counts: TermCounts, targets: np.ndarray) -> tuple[float, dict[str, float]]:
+def _slopes(values: np.ndarray, *block: np.ndarray) -> np.ndarray:
+    """The gradient of a block's log loss, for ``values`` that are the weights and then the bias."""
+    text, term, count, targets = block
+    sums = np.bincount(text, count * values[term], len(targets))
+    errors = np.round((sigmoid(values[-1] + sums) - targets) * ERROR_STEPS) / ERROR_STEPS
+    return np.append(np.bincount(term, count * errors[text], len(values) - 1), errors.sum())
+
+
+def _fit_classifier(examples: Examples) -> tuple[float, dict[str, float]]:
     """Logistic regression on soft targets, by sign-based steps of adaptive size (Rprop).
 
     No weight is negative, so padding abuse with harmless words cannot lower its score.
     """
-    n_terms = len(counts.terms)
-    values = np.append(np.zeros(n_terms), logit((targets.sum() + 0.1) / (len(targets) + 1)))
+    n_terms = len(examples.terms)
+    positives, n_texts = examples.total(lambda *block: np.array([block[-1].sum(), len(block[-1])]))
+    values = np.append(np.zeros(n_terms), logit((positives + 0.1) / (n_texts + 1)))
     step, last_sign = np.full(n_terms + 1, 0.1), 0
     for _ in range(STEPS):
-        sums = np.bincount(counts.text, counts.count * values[counts.term], len(targets))
-        errors = sigmoid(values[-1] + sums) - targets
-        slopes = np.bincount(counts.term, counts.count * errors[counts.text], n_terms)
-        sign = np.sign(np.append(slopes + L1 + L2 * values[:-1], errors.sum()))
+        slopes = examples.total(partial(_slopes, values))
+        sign = np.sign(np.append(slopes[:-1] + L1 + L2 * values[:-1], slopes[-1]))
         sign[:-1][(values[:-1] == 0) & (sign[:-1] > 0)] = 0
         turn = sign * last_sign
         step = np.clip(step * np.select([turn > 0, turn < 0], [1.2, 0.5], 1.0), 1e-6, 0.5)
         last_sign = np.where(turn < 0, 0, sign)
         values -= step * last_sign
         values[:-1] = np.maximum(values[:-1], 0)
-    weights = zip(counts.terms.tolist(), values.tolist())
+    weights = zip(examples.terms.tolist(), values.tolist())
     return float(values[-1]), {term: weight for term, weight in weights if weight > 0}
 
 
@@ -70,19 +81,31 @@ def _with_votes(docs: DataFrame, voters: Sequence[Voter]) -> DataFrame:
     return annotate(docs, "votes BIGINT", lambda texts: [cast_votes(texts, voters)], valid_text())
 
 
+def _with_digest(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("digest", F.xxhash64("text"))
+
+
 def _sample(docs: DataFrame, labels: DataFrame, max_labelled: int, max_others: int) -> DataFrame:
-    """``text, label`` for at most so many ids of either kind, with one text for each id."""
-    labels = labels.where("label IS NOT NULL").select("doc_id", "label")
-    labelled = draw(labels, max_labelled, "doc_id", "label")
-    others = draw(docs.select("doc_id"), max_others, "doc_id")
-    chosen = aggregate(union_all([labelled, others]), ["doc_id"], label="avg(int(label))")
-    rows = docs.select("doc_id", valid_text()).join(F.broadcast(chosen), "doc_id")
-    return materialize(aggregate(rows, ["doc_id", "label"], text="min(text)").drop("doc_id"))
+    """``text, label`` for at most so many different texts of either kind.
+
+    Copies are merged before the draw, so that they cannot crowd other texts out of it.
+    """
+    texts = _with_digest(docs.select("doc_id", "text").where("doc_id IS NOT NULL"))
+    ids = materialize(texts.drop("text"))
+    labels = ids.join(labels.where("label IS NOT NULL").select("doc_id", "label"), "doc_id")
+    labelled = aggregate(labels, ["digest"], doc_id="min(doc_id)", label="avg(int(label))")
+    others = aggregate(ids, ["digest"], doc_id="min(doc_id)")
+    drawn = union_all([draw(labelled, max_labelled, "digest"), draw(others, max_others, "digest")])
+    chosen = aggregate(drawn, ["digest"], doc_id="min(doc_id)", label="max(label)")
+    rows = texts.join(F.broadcast(chosen), ["doc_id", "digest"])
+    rows = aggregate(rows, ["digest", "label"], text="min(text)")
+    return materialize(rows.select(valid_text(), "label"))
 
 
 def _fit_votes(docs: DataFrame, labelled: DataFrame, voters: Sequence[Voter]) -> LabelModel:
-    rows = docs.select("text").unionByName(labelled, allowMissingColumns=True)
-    tally = _with_votes(rows, voters).groupBy("votes", "label").count().toArrow()
+    rows = _with_digest(docs.select("text").unionByName(labelled, allowMissingColumns=True))
+    votes = _with_votes(rows, voters)
+    tally = aggregate(votes, ["votes", "label"], count="count(DISTINCT digest)").toArrow()
     tally = tally.sort_by([("votes", "ascending"), ("label", "ascending")])
     columns = (tally[name].to_numpy() for name in ("votes", "count", "label"))
     return fit_label_model(*columns, np.array([voter.precision for voter in voters]))
@@ -102,7 +125,7 @@ def fit_toxicity(
     join the given ``voters``. The classifier learns from those documents, and from the posterior
     labels of at most ``max_unlabelled`` others. Only texts are features.
 
-    Null labels and labels of unknown or null ids are ignored, and several labels of one id are
+    Null labels and labels of unknown or null ids are ignored, and several labels of one text are
     averaged. Without any sign of toxicity, the model gives every text the same low score.
     """
     check_count("max_labelled", max_labelled)
@@ -112,14 +135,15 @@ def fit_toxicity(
     with scratch_scope(docs.sparkSession):
         sample = _sample(docs, labels, max_labelled, max_unlabelled)
         labelled = sample.where("label IS NOT NULL")
-        counts, targets = telling_terms(labelled.withColumnRenamed("label", "target"))
-        voters = (*voters, *mine_voters(counts, targets, n_lexicons))
+        with telling_terms(labelled.withColumnRenamed("label", "target")) as counts:
+            voters = (*voters, *mine_voters(counts, n_lexicons))
         label_model = _fit_votes(docs, labelled, voters)
         guessed = annotate(
             sample, "guess DOUBLE", lambda texts: [label_model.posterior(cast_votes(texts, voters))]
         )
         examples = materialize(guessed.selectExpr("text", "coalesce(label, guess) AS target"))
-        return ToxicityModel(*_fit_classifier(*telling_terms(examples)), voters, label_model)
+        with telling_terms(examples) as counts:
+            return ToxicityModel(*_fit_classifier(counts), voters, label_model)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from pointscope.llm.terms import TermCounts, count_terms
+from pointscope.llm.terms import Examples, count_terms
 
 # The log likelihood ratio that a term needs to enter a mined lexicon.
 MIN_EVIDENCE = 8.0
@@ -58,14 +59,24 @@ def cast_votes(texts: pa.Array, voters: Sequence[Voter]) -> np.ndarray:
     return votes
 
 
-def _cover(counts: TermCounts, labels: np.ndarray, allowed: np.ndarray) -> list[int]:
+def _unexplained(picks: list[int], n_terms: int, *block: np.ndarray) -> np.ndarray:
+    """Each term's witnesses in the texts without a pick, then those texts: all, and toxic ones."""
+    text, term, count, labels = block
+    is_open = np.ones(len(labels), bool)
+    is_open[text[np.isin(term, picks)]] = False
+    witnesses = is_open[text] * np.minimum(count, MAX_WITNESSES)
+    total = np.bincount(term, witnesses, n_terms)
+    toxic = np.bincount(term, witnesses * labels[text], n_terms)
+    return np.array([np.append(total, is_open.sum()), np.append(toxic, labels[is_open].sum())])
+
+
+def _cover(examples: Examples, allowed: np.ndarray) -> list[int]:
     """Greedily pick the terms that best explain the toxic texts that no earlier pick is in."""
-    is_open, picks = np.ones(len(labels), bool), []
+    picks = []
     while allowed.any():
-        rate = (labels[is_open].sum() + 1) / (is_open.sum() + 2)
-        witnesses = is_open[counts.text] * np.minimum(counts.count, MAX_WITNESSES)
-        total = np.bincount(counts.term, witnesses, len(allowed))
-        toxic = np.bincount(counts.term, witnesses * labels[counts.text], len(allowed))
+        sums = examples.total(partial(_unexplained, picks, len(allowed)))
+        (total, toxic), (n_open, n_toxic) = sums[:, :-1], sums[:, -1]
+        rate = (n_toxic + 1) / (n_open + 2)
         share = (toxic + rate) / (total + 1)
         evidence = toxic * np.log(share / rate)
         evidence += (total - toxic) * np.log((1 - share) / (1 - rate))
@@ -73,21 +84,20 @@ def _cover(counts: TermCounts, labels: np.ndarray, allowed: np.ndarray) -> list[
         if evidence.max() < MIN_EVIDENCE:
             break
         picks.append(int(evidence.argmax()))
-        is_open[counts.text[counts.term == picks[-1]]] = False
     return picks
 
 
-def mine_voters(counts: TermCounts, labels: np.ndarray, n_lexicons: int) -> list[Voter]:
+def mine_voters(examples: Examples, n_lexicons: int) -> list[Voter]:
     """Two voters, a lenient and a strict one, for each of up to ``n_lexicons`` disjoint lexicons.
 
     Each lexicon covers the toxic examples anew. A word that merely occurs beside abuse, or in many
     copies of one toxic text, explains nothing more and stays out.
     """
-    allowed, voters = np.ones(len(counts.terms), bool), []
+    allowed, voters = np.ones(len(examples.terms), bool), []
     for number in range(n_lexicons):
-        if picks := _cover(counts, labels, allowed):
+        if picks := _cover(examples, allowed):
             allowed[picks] = False
-            terms = " ".join(counts.terms.take(picks).tolist())
+            terms = " ".join(examples.terms.take(picks).tolist())
             voters.append(Voter(f"mined_{number}", 0.7, terms))
             voters.append(Voter(f"mined_{number}_twice", 0.9, terms, min_hits=2))
     return voters

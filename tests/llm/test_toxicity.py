@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from pointscope.llm import terms, toxicity
 from pointscope.llm.label_model import fit_label_model
 from pointscope.llm.queries import toxicity_scores
 from pointscope.llm.tables import read_table
@@ -72,6 +73,63 @@ def test_mined_stems_reach_words_that_no_label_shows(spark):
     assert scores[0] > 0.8 and scores[1] < 0.1
 
 
+# Abuse, and a rant with 5,000 words that no other text has, all made up for the tests.
+ABUSE = "idiot moron pathetic worthless scum vermin shit".split()
+RANT = "idiot moron scum " + " ".join(f"q{number}" for number in range(5_000))
+
+
+def _flagged(docs, model) -> set[int]:
+    scored = score_toxicity(docs, model).where("score >= 0.3")
+    return {row.doc_id for row in scored.select("doc_id").collect()}
+
+
+@pytest.mark.parametrize("ending", ["", " reply{}"], ids=["copies", "near copies"])
+def test_a_long_toxic_text_in_a_third_of_the_rows_hides_no_other_abuse(spark, ending):
+    rows = [(i, _abusive(i, ABUSE) if i % 8 == 0 else prose(i, 40)) for i in range(1, 401)]
+    rants = [(i, RANT + ending.format(i)) for i in range(401, 601)]
+    toxic = {*range(8, 401, 8), *range(401, 601)}
+    labels = spark.createDataFrame([(i, int(i in toxic)) for i in range(1, 601, 3)], LABELS)
+    docs = documents(spark, rows + rants)
+    assert _flagged(docs, fit_toxicity(docs, labels)) == toxic
+
+
+def test_copies_change_neither_the_sample_nor_the_model(spark):
+    rows = [(i, _abusive(i, ABUSE) if i % 8 == 0 else prose(i, 40)) for i in range(1, 400)]
+    copies = [(-i, _abusive(8, ABUSE)) for i in range(2_000)]
+    plain, copied = (
+        fit_toxicity(documents(spark, some), spark.createDataFrame([], LABELS), max_unlabelled=300)
+        for some in (rows, rows + copies)
+    )
+    assert plain.weights and (copied.bias, copied.weights) == (plain.bias, plain.weights)
+    assert copied.label_model.base_rate == plain.label_model.base_rate
+
+
+def test_every_telling_term_is_counted_in_a_large_matrix(spark):
+    rows = [(RANT, 1.0)] * 800 + [(prose(i, 5), 0.0) for i in range(800)]
+    expected = count_terms(pa.array([RANT])).terms.tolist()
+    with terms.telling_terms(spark.createDataFrame(rows, "text STRING, target DOUBLE")) as examples:
+        assert sorted(examples.terms.tolist()) == sorted(expected)
+        n_counts = examples.total(lambda text, *_: len(text))
+    assert n_counts == 800 * len(expected) > terms.LOCAL_COUNTS
+
+
+def test_sums_on_the_executors_give_the_same_model(spark, other_layout, monkeypatch):
+    rows = [(i, _abusive(i, ABUSE) if i % 8 == 0 else prose(i, 40)) for i in range(1, 400)]
+    labels = [(i, int(i % 8 == 0)) for i in range(1, 200)]
+
+    def fit(session):
+        docs = documents(session, rows + odd_rows())
+        return fit_toxicity(docs, session.createDataFrame(labels, LABELS))
+
+    # Each step on the executors is a job, and all steps run the same code.
+    monkeypatch.setattr(toxicity, "STEPS", 25)
+    local = fit(spark)
+    monkeypatch.setattr(terms, "LOCAL_COUNTS", 50)
+    spread = fit(other_layout)
+    assert local.weights and any(voter.name == "mined_0" for voter in local.voters)
+    assert (spread.bias, spread.weights, spread.voters) == (local.bias, local.weights, local.voters)
+
+
 def test_an_empty_corpus_gives_a_model_that_passes_everything(spark):
     model = fit_toxicity(documents(spark, []), spark.createDataFrame([], LABELS))
     assert score_toxicity(documents(spark, []), model).isEmpty()
