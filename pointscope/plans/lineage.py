@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar
 from functools import lru_cache
 
@@ -52,15 +52,25 @@ def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFra
 
 
 @contextmanager
-def discarding_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have each query in the block free its shuffle files as it ends, not at some later time."""
-    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, "true")
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply Spark settings to the queries that run in the block, and then restore the session."""
+    before = {name: spark.conf.get(name, None) for name in settings}
     try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        spark.conf.set(setting, before)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def discarding_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have each query in the block free its shuffle files as it ends, not at some later time."""
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    return session_settings(spark, {setting: "true"})
 
 
 def write_table(
