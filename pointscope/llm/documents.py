@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from pointscope.llm.arrays import bounded_slices
-from pointscope.llm.memory import limit_batches, release_memory
+from pointscope.llm.memory import release_memory
 from pointscope.plans.ranking import number_in_order
 
 # Tasks work through their text in slices of this size, which bounds their memory.
@@ -75,7 +75,6 @@ def annotate(
     text: Column | None = None,
 ) -> DataFrame:
     """Add the DDL ``fields``. For a slice of texts, ``measure`` returns one array per field."""
-    limit_batches(docs.sparkSession)
     schema = StructType.fromDDL(fields)
     arrow_fields = list(to_arrow_type(schema))
 

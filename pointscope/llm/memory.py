@@ -18,8 +18,8 @@ BATCH_BYTES = 1_800_000
 def limit_batches(spark: SparkSession) -> None:
     """Have the session send ``BATCH_BYTES`` to Python at a time, unless it has a limit of its own.
 
-    A task holds each batch several times over, all outside the JVM's heap. The setting stays in
-    force, since Spark only reads it when the caller runs the plan.
+    A task holds each batch several times over, all outside the JVM's heap. Spark reads the setting
+    when a plan runs, so it is for the program that owns the session to call this; no operator does.
     """
     if spark.conf.get(BATCH_SETTING, None) is None:
         spark.conf.set(BATCH_SETTING, BATCH_BYTES)
@@ -34,7 +34,6 @@ def release_memory() -> None:
 
 def map_batches(rows: DataFrame, work: Callable[[Iterator], Iterator], schema: str) -> DataFrame:
     """``mapInArrow`` for wide rows: in small batches, and releasing memory after each task."""
-    limit_batches(rows.sparkSession)
 
     def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from work(batches)

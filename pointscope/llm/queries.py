@@ -1,4 +1,7 @@
-"""The corpus operators with standard settings, each a function of ``(spark, data_dir)``."""
+"""The corpus operators with standard settings, each a function of ``(spark, data_dir)``.
+
+These are whole programs, so they also set the session's batch size; see ``limit_batches``.
+"""
 
 from __future__ import annotations
 
@@ -7,8 +10,10 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pointscope.llm import neighbors, packing, quality
+from pointscope.llm import bpe, neighbors, packing, phrases, quality
 from pointscope.llm.decontamination import find_contamination
+from pointscope.llm.filter_audit import audit_orders, text_signals
+from pointscope.llm.memory import limit_batches
 from pointscope.llm.mixing import cycle_weights, plan_mix
 from pointscope.llm.near_duplicates import similarity_classes
 from pointscope.llm.pii import RECOGNIZERS, find_personal_data
@@ -16,6 +21,7 @@ from pointscope.llm.repeats import remove_repeats
 from pointscope.llm.tables import is_held_out, read_table, training_labels
 from pointscope.llm.tokenizer import Tokenizer
 from pointscope.llm.toxicity import fit_toxicity, score_toxicity
+from pointscope.plans.frames import aggregate
 from pointscope.plans.lineage import scratch_path
 from pointscope.plans.sizing import broadcast_if_few
 
@@ -29,10 +35,27 @@ QUALITY_SHARE = 0.8
 # most copies of a document.
 MIX_WEIGHTS, MIX_SHARE, MIX_COPIES = (5, 2, 1), 1.5, 2
 
+# When each heuristic filter removes a text: short, repetitive, shouting, markup, a copy.
+HEURISTIC_FILTERS = {
+    "A": "n_words < 200",
+    "B": "100 * n_distinct_words < 50 * n_words",
+    "C": "100 * n_capitals > 2 * n_code_points",
+    "D": "n_symbols > 0",
+    "E": "is_copy",
+}
+
+# The number of collocations that is reported for each language.
+TOP_COLLOCATIONS = 2000
+
+
+def _open_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+    limit_batches(spark)
+    return read_table(spark, data_dir, "documents")
+
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity. Those that are ``held_out`` show how well the model does."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = _open_corpus(spark, data_dir)
     model = fit_toxicity(docs, training_labels(spark, data_dir, "toxic"))
     predicted = (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted")
     return score_toxicity(docs, model).select(
@@ -42,7 +65,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_resampling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw the documents that read like those labelled as good; one row for every document."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = _open_corpus(spark, data_dir)
     good = training_labels(spark, data_dir, "quality").where("label = 1").select("doc_id")
     target = docs.join(broadcast_if_few(good), "doc_id", "left_semi")
     k = math.ceil(QUALITY_SHARE * docs.count())
@@ -51,7 +74,7 @@ def quality_resampling(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in ten-word windows of which benchmark items."""
-    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    docs, benchmark = _open_corpus(spark, data_dir), read_table(spark, data_dir, "benchmark")
     return find_contamination(docs, benchmark).selectExpr(
         "doc_id",
         "n_words",
@@ -95,7 +118,7 @@ def packed_sequences(spark: SparkSession, data_dir: str, folder: str | None = No
     Without a ``folder``, the files last as long as the application.
     """
     folder = folder or scratch_path(spark)
-    packing.write_shards(read_table(spark, data_dir, "documents"), folder, Tokenizer())
+    packing.write_shards(_open_corpus(spark, data_dir), folder, Tokenizer())
     return packing.read_shards(spark, folder)
 
 
@@ -116,7 +139,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         each = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
         return F.array_join(each, ",")
 
-    docs = find_personal_data(read_table(spark, data_dir, "documents"))
+    docs = find_personal_data(_open_corpus(spark, data_dir))
     return docs.selectExpr("doc_id", "spans AS found").select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in kinds),
@@ -129,7 +152,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses when every repeat of 100 bytes or more is cut from the corpus."""
     n_bytes = "bigint(coalesce(octet_length(text), 0))"
-    return remove_repeats(read_table(spark, data_dir, "documents")).selectExpr(
+    return remove_repeats(_open_corpus(spark, data_dir)).selectExpr(
         "doc_id",
         f"{n_bytes} AS n_bytes",
         f"{n_bytes} - length(kept) AS n_removed",
@@ -140,10 +163,117 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the mix takes from each document."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = _open_corpus(spark, data_dir)
     return plan_mix(docs, cycle_weights(docs, MIX_WEIGHTS), MIX_SHARE, MIX_COPIES)
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class and links, at a similarity of 0.8 on five-word shingles."""
-    return similarity_classes(read_table(spark, data_dir, "documents"))
+    return similarity_classes(_open_corpus(spark, data_dir))
+
+
+def filter_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each heuristic filter costs each source, in every order; also in good and toxic texts."""
+    signals = text_signals(_open_corpus(spark, data_dir), keep=["source"])
+    labels = read_table(spark, data_dir, "labels")
+    labels = aggregate(labels, ["doc_id"], good="any(quality = 1)", toxic="any(toxic = 1)")
+    return audit_orders(
+        signals.join(labels, "doc_id", "left"),
+        {name: F.expr(condition) for name, condition in HEURISTIC_FILTERS.items()},
+        part=F.expr("coalesce(string(source), '')"),
+        losses={"good_lost": F.col("good"), "toxic_lost": F.col("toxic")},
+        separator="",
+    )
+
+
+FILTER_ORDER_AUDIT_SQL = r"""
+WITH texts AS (
+    SELECT doc_id, coalesce(source, '') AS part, coalesce(text, '') AS body,
+           regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), judged AS MATERIALIZED (
+    SELECT part, concat(
+        if(len(words) < 200, 'A', ''),
+        if(100 * len(list_distinct(words)) < 50 * len(words), 'B', ''),
+        if(100 * len(regexp_extract_all(body, '[A-Z]')) > 2 * length(body), 'C', ''),
+        if(regexp_matches(body, '[#$%&*|]'), 'D', ''),
+        if(doc_id > min(doc_id) OVER (PARTITION BY body), 'E', '')) AS fails,
+        doc_id IN (SELECT doc_id FROM labels WHERE quality = 1) AS good,
+        doc_id IN (SELECT doc_id FROM labels WHERE toxic = 1) AS toxic
+    FROM texts
+), letters AS (
+    SELECT unnest(['A', 'B', 'C', 'D', 'E']) AS x
+), steps AS (
+    SELECT concat(a.x, b.x, c.x, d.x, e.x) AS filter_order, unnest(range(1, 6))::INT AS step
+    FROM letters a, letters b, letters c, letters d, letters e
+    WHERE len(list_distinct([a.x, b.x, c.x, d.x, e.x])) = 5
+), fates AS (
+    SELECT *, filter_order[step] AS letter, contains(fails, letter) AS here,
+           translate(fails, left(filter_order, step - 1), '') != fails AS earlier
+    FROM judged, steps
+), counts AS (
+    SELECT part, filter_order, step, letter,
+           count(*) FILTER (NOT here AND NOT earlier) AS kept,
+           count(*) FILTER (here AND NOT earlier) AS removed,
+           count(*) FILTER (here AND earlier) AS redundant,
+           count(*) FILTER (fails = letter) AS unique_fails,
+           count(*) FILTER (here AND NOT earlier AND good) AS good_lost,
+           count(*) FILTER (here AND NOT earlier AND toxic) AS toxic_lost
+    FROM fates GROUP BY ALL
+)
+SELECT * EXCLUDE (letter), (sum(removed) OVER (PARTITION BY part, letter))::BIGINT AS shapley
+FROM counts
+"""
+
+
+def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of BPE tokens, with digests of their ids and of their decoded text."""
+    docs = _open_corpus(spark, data_dir)
+    return bpe.encode_documents(docs, bpe.Vocabulary(), decoded=True).selectExpr(
+        "doc_id",
+        "bigint(size(token_ids)) AS n_tokens",
+        "sha2(concat_ws(' ', CAST(token_ids AS ARRAY<STRING>)), 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
+    )
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's most cohesive phrases of two to five words that occur 100 times or more."""
+    counts = phrases.count_phrases(_open_corpus(spark, data_dir))
+    return phrases.top_collocations(phrases.score_collocations(counts), TOP_COLLOCATIONS)
+
+
+PHRASE_COLLOCATIONS_SQL = r"""
+WITH pieces AS MATERIALIZED (
+    SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words
+    FROM (SELECT coalesce(lang, 'und') AS lang, unnest(regexp_split_to_array(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[.,;:!?\x0A-\x0D]')) AS piece FROM documents)
+), totals AS (
+    SELECT lang, sum(len(words))::BIGINT AS n FROM pieces GROUP BY lang
+), frequent AS MATERIALIZED (
+    SELECT lang, phrase, count(*) AS f
+    FROM (SELECT lang, unnest([array_to_string(words[i + 1 : i + width], ' ')
+                               FOR i IN range(len(words) - width + 1)]) AS phrase
+          FROM pieces, range(1, 6) AS widths(width))
+    GROUP BY ALL HAVING f >= 100
+), cuts AS (
+    SELECT *, string_split(phrase, ' ') AS words,
+           unnest(range(1, len(string_split(phrase, ' ')))) AS k
+    FROM frequent AS own
+    WHERE NOT EXISTS (
+        FROM frequent AS longer WHERE longer.lang = own.lang AND longer.phrase != own.phrase
+        AND contains(' ' || longer.phrase || ' ', ' ' || own.phrase || ' ') AND longer.f >= own.f)
+), scored AS (
+    SELECT cuts.lang, cuts.phrase, cuts.f AS a, head.f AS l, rest.f AS r, n,
+           (1000::HUGEINT * a * n // (l::HUGEINT * r))::BIGINT AS score
+    FROM cuts JOIN totals USING (lang)
+    JOIN frequent AS head ON head.lang = cuts.lang AND head.phrase = array_to_string(words[:k], ' ')
+    JOIN frequent AS rest
+      ON rest.lang = cuts.lang AND rest.phrase = array_to_string(words[k + 1:], ' ')
+    QUALIFY row_number() OVER (PARTITION BY cuts.lang, cuts.phrase ORDER BY score, k) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+       phrase, a, l, r, n, score
+FROM scored QUALIFY rank <= 2000
+"""

@@ -36,6 +36,18 @@ def _is_word_start(data: np.ndarray, at: np.ndarray) -> np.ndarray:
     return (padded[at + 2] == 0x20) & ~may_be_space
 
 
+def read_vocabulary(path: str | None, default_name: str) -> bytes:
+    """The content of ``path``, or else of ``default_name`` in the folder ``TOKENIZER_DIR``."""
+    if path is None and not os.environ.get("TOKENIZER_DIR"):
+        raise FileNotFoundError(
+            f"no vocabulary: pass its path, or set TOKENIZER_DIR to a folder with {default_name}"
+        )
+    file = Path(path or Path(os.environ["TOKENIZER_DIR"], default_name))
+    if file.stat().st_size > MAX_VOCABULARY_BYTES:
+        raise ValueError(f"{file} is larger than {MAX_VOCABULARY_BYTES} bytes")
+    return file.read_bytes()
+
+
 class Tokenizer:
     """A vocabulary in the tiktoken rank format. The first unused id ends a document.
 
@@ -44,10 +56,7 @@ class Tokenizer:
     """
 
     def __init__(self, path: str | None = None):
-        file = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY))
-        if file.stat().st_size > MAX_VOCABULARY_BYTES:
-            raise ValueError(f"{file} is larger than {MAX_VOCABULARY_BYTES} bytes")
-        fields = file.read_bytes().split()
+        fields = read_vocabulary(path, DEFAULT_VOCABULARY).split()
         self.ranks = dict(zip(map(base64.b64decode, fields[::2]), map(int, fields[1::2])))
         self.end_of_document = max(self.ranks.values()) + 1
         self.dtype = np.dtype("<u2" if self.end_of_document < 1 << 16 else "<u4")

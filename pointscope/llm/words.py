@@ -52,15 +52,15 @@ class Words(NamedTuple):
         return sums + lengths.view(np.uint64) * GOLDEN
 
 
-def split_words(texts: pa.Array, rule: bytes) -> Words:
-    """The words of the texts under one of the rules above, with A-Z in lower case."""
+def split_words(texts: pa.Array, rule: bytes, keep_case: bool = False) -> Words:
+    """The words of the texts under a rule like those above, by default with A-Z in lower case."""
     data, offsets = as_bytes(texts)
-    lowered = data.tobytes().lower()
-    classes = np.frombuffer(lowered.translate(rule), np.uint8)
+    content = data.tobytes() if keep_case else data.tobytes().lower()
+    classes = np.frombuffer(content.translate(rule), np.uint8)
     is_edge = np.empty(len(classes) + 1, bool)
     is_edge[1:-1] = classes[1:] != classes[:-1]
     is_edge[offsets] = True
     edges = np.flatnonzero(is_edge)
     runs = np.flatnonzero(classes[edges[:-1]] != 0)
     starts, stops = edges[runs], edges[runs + 1]
-    return Words(np.frombuffer(lowered, np.uint8), starts, stops, np.searchsorted(starts, offsets))
+    return Words(np.frombuffer(content, np.uint8), starts, stops, np.searchsorted(starts, offsets))

@@ -14,7 +14,12 @@ def corpus_dir(data_dir):
 
 
 @pytest.fixture(scope="session")
-def tokenizer():
+def vocabulary_dir():
     if "TOKENIZER_DIR" not in os.environ:
         pytest.skip("TOKENIZER_DIR is not set")
+    return os.environ["TOKENIZER_DIR"]
+
+
+@pytest.fixture(scope="session")
+def tokenizer(vocabulary_dir):
     return Tokenizer()

@@ -1,10 +1,12 @@
-"""Small corpora, all made up for the tests."""
+"""Small corpora, all made up for the tests, and SQL over stored ones."""
 
 from __future__ import annotations
 
 import random
 from collections.abc import Sequence
+from pathlib import Path
 
+import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +14,8 @@ from pyspark.sql import functions as F
 # Names that the operators use for results or intermediate columns.
 CLASHING = (
     "score Spans label key _key size count copies row start kept removed draw hit_words n_words "
-    "contaminated votes target shard lot content _bytes _starts _range _shift _text weight a.b"
+    "contaminated votes target shard lot content _bytes _starts _range _shift _text weight a.b "
+    "_stops _words _items digest part fails block slot token_ids decoded"
 ).split()
 
 
@@ -55,3 +58,13 @@ def odd_rows(first_id: int = 10**12) -> list[tuple]:
         (None, prose(906, 30)),
         (None, None),
     ]
+
+
+def run_sql(folder: str | Path, statement: str, *tables: str) -> pa.Table:
+    """DuckDB's result for a statement over some tables of a folder."""
+    with duckdb.connect() as connection:
+        for name in tables:
+            path = Path(folder, f"{name}.parquet")
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {name} AS FROM '{files}'")
+        return connection.sql(statement).to_arrow_table()
