@@ -1,4 +1,4 @@
-"""Numbering a whole table without bringing it to one task."""
+"""Numbering or adding up along a whole table without bringing it, or any group, to one task."""
 
 from __future__ import annotations
 
@@ -7,22 +7,51 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pointscope.plans.frames import aggregate, derive, quoted
 from pointscope.plans.lineage import materialize
+from pointscope.plans.skew import salted_join
 
 # monotonically_increasing_id counts a partition's rows in this many low bits.
 ROW_BITS = 33
 
 
+def _in_ranges(rows: DataFrame, order: Sequence[Column | str], place: str) -> DataFrame:
+    """Sort and store the rows, with a rising ``place`` whose high bits number their range."""
+    ranged = rows.withColumn(place, F.spark_partition_id()).orderBy(*order, place)
+    return materialize(ranged.withColumn(place, F.monotonically_increasing_id()))
+
+
 def number_in_order(rows: DataFrame, order: Sequence[Column | str], rank: str) -> DataFrame:
     """Add ``rank``, which numbers all rows from 1 in the given order; ties in any order.
 
     The rows are sorted into ranges and stored. Only one count per range meets in a task, and is
     broadcast back. Even a value that most rows share is split between ranges.
     """
-    ranged = rows.withColumn(rank, F.spark_partition_id()).orderBy(*order, rank)
-    placed = materialize(ranged.withColumn(rank, F.monotonically_increasing_id()))
+    placed = _in_ranges(rows, order, rank)
     sizes = placed.groupBy(F.shiftright(rank, ROW_BITS).alias("_range")).count()
     rows_before = "sum(count) OVER (ORDER BY _range) - count"
     shifts = sizes.selectExpr("_range", f"{rows_before} - (_range << {ROW_BITS}) + 1 AS _shift")
     joined = placed.join(F.broadcast(shifts), F.shiftright(rank, ROW_BITS) == shifts["_range"])
     return joined.withColumn(rank, F.col(rank) + shifts["_shift"]).drop(*shifts)
+
+
+def number_within(
+    rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], rank: str
+) -> DataFrame:
+    """``number_in_order`` for every group on its own, however large. Null is a value like any."""
+    numbered = derive(number_in_order(rows, [*by, *order], rank), _group=f"struct({quoted(by)})")
+    firsts = aggregate(numbered, ["_group"], _first=f"min(`{rank}`)")
+    joined = salted_join(numbered, firsts, ["_group"])
+    return derive(joined, **{rank: f"`{rank}` - _first + 1"}).drop("_group", "_first")
+
+
+def total_before(
+    rows: DataFrame, order: Sequence[Column | str], weight: str, total: str
+) -> DataFrame:
+    """Add ``total``, the sum of the column ``weight`` over all earlier rows in the given order."""
+    placed = derive(_in_ranges(rows, order, "_place"), _range=f"_place >> {ROW_BITS}")
+    sums = aggregate(placed, ["_range"], _sum=f"sum(`{weight}`)")
+    shifts = sums.selectExpr("_range", "sum(_sum) OVER (ORDER BY _range) - _sum AS _shift")
+    within = f"sum(`{weight}`) OVER (PARTITION BY _range ORDER BY _place) - `{weight}`"
+    joined = derive(placed.join(F.broadcast(shifts), "_range"), **{total: f"_shift + {within}"})
+    return joined.drop("_place", "_range", "_shift")
