@@ -97,8 +97,11 @@ def _ingest(args: Namespace) -> None:
 
 
 def _export(args: Namespace) -> None:
-    """Publish the points without outliers and invalid rows."""
-    publish.export_clean_points(_table(args.points), args.d, args.m, _store(args))
+    """Publish the points without outliers and invalid rows, and print where they are."""
+    store = _store(args)
+    publish.export_clean_points(_table(args.points), args.d, args.m, store)
+    for table in (publish.KEPT, publish.QUARANTINE, publish.KEPT_TEXT):
+        print(table.name, store.location(table), sep="\t")
 
 
 def _daily(args: Namespace) -> None:

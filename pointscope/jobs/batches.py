@@ -25,15 +25,18 @@ OUTLIER_RUNS = Table(
     "outlier_runs",
     "run_id BIGINT, status STRING, n_points BIGINT, n_exact BIGINT, n_sure BIGINT, "
     "n_uncertain BIGINT",
+    appended=True,
 )
 OUTLIER_LISTINGS = Table(
     "outlier_listings",
     "run_id BIGINT, item STRING, item_rank INT, n BIGINT, x DOUBLE, y DOUBLE, i BIGINT, j BIGINT",
+    appended=True,
 )
 AUTO_RADIUS_RUNS = Table(
     "auto_radius_runs",
     "run_id BIGINT, status STRING, n_points BIGINT, radius DOUBLE, n_sure BIGINT, "
     "n_uncertain BIGINT",
+    appended=True,
 )
 
 # Per job, what its parsed arguments must satisfy, and which of them decide the costly work.

@@ -1,87 +1,136 @@
 """A stored point table, and optionally its density grid, kept current from a change log.
 
-Every stored row remembers the change that last touched it, and a deleted point stays behind as
-such a row. So replayed changes, and older ones that arrive late, alter nothing. A merge writes
-only the rows and cells that differ, all in one commit.
+The tables are divided into buckets. A merge joins the changes to the buckets that they touch, and
+writes those as one new version. A further table has the latest change of each point, so replayed
+changes, and older ones that arrive late, alter nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
-from pointscope.functions.geometry import operand
+from pointscope.arguments import check_count
 from pointscope.operators.changes import latest_changes
 from pointscope.operators.grid import assign_cells, cell_counts
 from pointscope.operators.points import valid_points
 from pointscope.plans.frames import aggregate, as_other, derive
-from pointscope.plans.lineage import materialize
+from pointscope.plans.lineage import materialize, scratch_scope
+from pointscope.sources.merges import merge_rows, partitions_of
 from pointscope.sources.store import Commit, Store, Table
 
-POINTS = Table("points", keys=("point_id",))
-GRID_SETTINGS = Table("grid_settings", "d DOUBLE")
-CELLS = Table("cells", "i BIGINT, j BIGINT, size BIGINT", keys=("i", "j"), removed_if="size = 0")
-CELL_CHANGES = Table("cell_changes", "i BIGINT, j BIGINT, old_size BIGINT, new_size BIGINT")
+BUCKET = "store_bucket"
+
+# The number of buckets follows from the first load, up to this many.
+MAX_BUCKETS = 1 << 14
+
+# Squares of cells this many bits wide share a bucket, so that local changes touch few.
+CELL_BUCKET_BITS = 8
+
+
+def _bucketed(name: str, columns: str) -> Table:
+    return Table(name, f"{columns}, {BUCKET} INT", partition_by=(BUCKET,))
+
+
+LAYOUT = Table("layout", "point_columns STRING, n_buckets INT, grid_d DOUBLE")
+APPLIED = _bucketed("applied_changes", "point_id BIGINT, changed_at TIMESTAMP, change_id BIGINT")
+CELLS = _bucketed("cells", "i BIGINT, j BIGINT, size BIGINT")
+CELL_CHANGES = Table(
+    "cell_changes", "i BIGINT, j BIGINT, old_size BIGINT, new_size BIGINT", appended=True
+)
 
-_NEVER_CHANGED = {
-    "change_id": "bigint(NULL)",
-    "changed_at": "timestamp(NULL)",
-    "is_delete": "false",
-}
 _INITIAL_LOAD = "initial-load"
+_CELL_SQUARE = f"shiftright(i, {CELL_BUCKET_BITS}), shiftright(j, {CELL_BUCKET_BITS})"
+
+
+def _in_buckets(rows: DataFrame, key: str, n_buckets: int) -> DataFrame:
+    return derive(rows, **{BUCKET: f"int(pmod(xxhash64({key}), {n_buckets}))"})
 
 
-def create_point_table(rows: DataFrame, store: Store, grid_d: float | None = None) -> None:
-    """Store raw point rows, and their grid if ``grid_d`` is given. Does nothing the second time."""
+def _layout(store: Store) -> tuple[Row, Table]:
+    """The settings of the first load, and the point table that it made."""
+    if not (layout := store.read(LAYOUT).first()):
+        raise FileNotFoundError(f"no point table in {store.path}")
+    return layout, _bucketed("points", layout.point_columns)
+
+
+def create_point_table(
+    rows: DataFrame, store: Store, grid_d: float | None = None, bucket_points: int = 1_000_000
+) -> None:
+    """Store raw point rows, and their grid if ``grid_d`` is given. Does nothing the second time.
+
+    Changing a point later rewrites its bucket, which starts with about ``bucket_points`` rows.
+    """
+    check_count("bucket_points", bucket_points, minimum=1)
     if store.has_commit(_INITIAL_LOAD):
         return
+    n_buckets = min(rows.count() // bucket_points + 1, MAX_BUCKETS)
+    columns = rows.schema.toNullable().toDDL()
+    layout = columns, n_buckets, None if grid_d is None else float(grid_d)
     with store.commit(_INITIAL_LOAD) as commit:
-        commit.replace(POINTS, derive(rows, **_NEVER_CHANGED))
+        commit.replace(LAYOUT, store.spark.createDataFrame([layout], LAYOUT.schema).coalesce(1))
+        points = _in_buckets(rows, "bigint(point_id)", n_buckets)
+        commit.replace(_bucketed("points", columns), points)
         if grid_d is not None:
-            commit.replace(CELLS, cell_counts(valid_points(rows), grid_d))
-            commit.replace(GRID_SETTINGS, store.spark.sql(f"SELECT double({operand(grid_d)}) AS d"))
+            cells = cell_counts(valid_points(rows), grid_d)
+            commit.replace(CELLS, _in_buckets(cells, _CELL_SQUARE, n_buckets))
 
 
 def read_point_table(store: Store) -> DataFrame:
     """The current points, with the columns they were stored with."""
-    return store.read(POINTS).where("NOT is_delete").drop(*_NEVER_CHANGED)
+    return store.read(_layout(store)[1]).drop(BUCKET)
 
 
 def read_grid(store: Store) -> DataFrame:
     """The current non-empty cells, equal to a recount of ``read_point_table``."""
-    return store.read(CELLS)
+    return store.read(CELLS).drop(BUCKET)
 
 
-def _update_grid(commit: Commit, before: DataFrame, after: DataFrame, d: float) -> None:
+def _update_grid(commit: Commit, before: DataFrame, after: DataFrame, layout: Row) -> None:
     def counted(rows: DataFrame, sign: int) -> DataFrame:
-        return valid_points(rows.where("NOT is_delete")).selectExpr("x", "y", f"{sign} AS sign")
+        return valid_points(rows).selectExpr("x", "y", f"{sign} AS sign")
 
-    moves = assign_cells(counted(before, -1).union(counted(after, 1)), d)
+    moves = assign_cells(counted(before, -1).union(counted(after, 1)), layout.grid_d)
     growth = aggregate(moves, ["i", "j"], growth="sum(sign)").where("growth != 0")
-    old = commit.read(CELLS).join(growth, ["i", "j"], "semi")
-    changed = growth.join(old, ["i", "j"], "left").selectExpr(
+    growth = materialize(_in_buckets(growth, _CELL_SQUARE, layout.n_buckets))
+    old = commit.store.read(CELLS, partitions_of(growth, CELLS)).join(growth, ["i", "j"], "semi")
+    changed = growth.join(old.drop(BUCKET), ["i", "j"], "left").selectExpr(
         "i", "j", "coalesce(size, 0) AS old_size", "coalesce(size, 0) + growth AS new_size"
     )
-    changed = commit.add(CELL_CHANGES, changed)
-    commit.upsert(CELLS, changed.selectExpr("i", "j", "new_size AS size"))
+    cells = commit.add(CELL_CHANGES, changed).selectExpr("i", "j", "new_size AS size")
+    cells = _in_buckets(cells, _CELL_SQUARE, layout.n_buckets)
+    merge_rows(commit, CELLS, cells, ["i", "j"], keep="size > 0")
+
+
+def _unapplied(changes: DataFrame, store: Store, n_buckets: int) -> DataFrame:
+    """The latest change of each point, unless the store has seen it or a later one."""
+    latest = materialize(_in_buckets(latest_changes(changes), "bigint(point_id)", n_buckets))
+    applied = store.read(APPLIED, partitions_of(latest, APPLIED)).join(latest, "point_id", "semi")
+    paired = latest.join(as_other(applied, ["point_id"]), "point_id", "left").where(
+        "other_change_id IS NULL OR (changed_at, change_id) > (other_changed_at, other_change_id)"
+    )
+    return materialize(paired.select(latest.columns))
 
 
 def merge_changes(changes: DataFrame, store: Store) -> None:
     """Apply a log of ``change_id, point_id, is_delete, changed_at`` and new column values.
 
-    Stored columns that the log lacks keep their values. If the store has a grid, the cells whose
-    size changes are updated, and recorded in ``CELL_CHANGES``.
+    Stored columns that the log lacks keep their values, even through a delete and a later insert.
+    If the store has a grid, the cells whose size changes are updated, and recorded in
+    ``CELL_CHANGES``.
     """
-    stored = store.read(POINTS)
-    latest = materialize(latest_changes(changes))
-    touched = stored.join(latest, "point_id", "semi")
-    is_newer = "changed_at IS NULL OR (other_changed_at, other_change_id) > (changed_at, change_id)"
-    paired = as_other(latest, ["point_id"]).join(touched, "point_id", "left").where(is_newer)
-    before = materialize(paired)
-    if before.isEmpty():
-        return
-    overwritten = [name for name in stored.columns if f"other_{name}" in before.columns]
-    after = derive(before, **{name: f"`other_{name}`" for name in overwritten})
-    with store.commit() as commit:
-        commit.upsert(POINTS, after.select(stored.columns))
-        if grid := store.read(GRID_SETTINGS).first():
-            _update_grid(commit, before, after, grid.d)
+    layout, points = _layout(store)
+    deleted = _bucketed("deleted_points", layout.point_columns)
+    with scratch_scope(store.spark):
+        fresh = _unapplied(changes, store, layout.n_buckets)
+        if not (buckets := partitions_of(fresh, points)):
+            return
+        before = materialize(store.read(points, buckets).join(fresh, "point_id", "semi"))
+        known = before.unionByName(store.read(deleted, buckets).join(fresh, "point_id", "semi"))
+        unlisted = known.drop(*set(fresh.columns) - {"point_id"})
+        after = materialize(fresh.join(unlisted, "point_id", "left"))
+        with store.commit() as commit:
+            merge_rows(commit, points, after, ["point_id"], keep="NOT is_delete")
+            merge_rows(commit, deleted, after, ["point_id"], keep="is_delete")
+            merge_rows(commit, APPLIED, after, ["point_id"])
+            if layout.grid_d is not None:
+                _update_grid(commit, before, after.where("NOT is_delete"), layout)

@@ -10,23 +10,19 @@ from pyspark.sql import DataFrame
 from pointscope.arguments import check_count
 from pointscope.functions.time import utc_date
 from pointscope.operators.outliers import exact_outliers
-from pointscope.plans.frames import union_all
+from pointscope.sources.merges import partitions_of
 from pointscope.sources.store import Store, Table
 
-# Every refreshed day also gets a row without a point, which replaces it even if it has no outliers.
 OUTLIERS = Table(
     "daily_outliers",
-    "point_id BIGINT, neighbors BIGINT, observed_day DATE",
-    keys=("observed_day",),
+    "point_id BIGINT, observed_day DATE, neighbors BIGINT",
     partition_by=("observed_day",),
-    removed_if="point_id IS NULL",
 )
-DAYS = Table("days", "observed_day DATE", keys=("observed_day",))
 
 
 def read_daily_outliers(store: Store) -> DataFrame:
     """The current table: ``point_id, observed_day, neighbors``."""
-    return store.read(OUTLIERS).select("point_id", "observed_day", "neighbors")
+    return store.read(OUTLIERS)
 
 
 def refresh_days(points: DataFrame, days: Sequence[date], d: float, m: int, store: Store) -> None:
@@ -39,10 +35,8 @@ def refresh_days(points: DataFrame, days: Sequence[date], d: float, m: int, stor
     in_range = points.where(f"observed_at >= {start} AND observed_at < {end}")
     dated = in_range.selectExpr("point_id", "x", "y", f"{utc_date('observed_at')} AS observed_day")
     outliers = exact_outliers(dated.where(f"observed_day IN ({listed})"), d, m, ["observed_day"])
-    covered = store.spark.sql(f"SELECT explode(array({listed})) AS observed_day")
     with store.commit() as commit:
-        commit.upsert(OUTLIERS, union_all([outliers.drop("x", "y"), covered]))
-        commit.upsert(DAYS, covered)
+        commit.replace(OUTLIERS, outliers.drop("x", "y"), [(day,) for day in days])
 
 
 def backfill(
@@ -53,10 +47,8 @@ def backfill(
     A stopped backfill loses at most its current ``days_per_commit`` days.
     """
     check_count("days_per_commit", days_per_commit, minimum=1)
-    observed = points.selectExpr(f"{utc_date('observed_at')} AS observed_day").dropna().distinct()
-    undone = observed.join(store.read(DAYS), "observed_day", "anti")
-    # One row per calendar day, however many points there are.
-    missing = sorted(row.observed_day for row in undone.collect())
+    observed = points.selectExpr(f"{utc_date('observed_at')} AS observed_day").dropna()
+    missing = sorted(day for (day,) in store.unwritten(OUTLIERS, partitions_of(observed, OUTLIERS)))
     for first in range(0, len(missing), days_per_commit):
         refresh_days(points, missing[first : first + days_per_commit], d, m, store)
     return read_daily_outliers(store)

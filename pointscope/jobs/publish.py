@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from pointscope.functions.geometry import is_valid_position
+from pointscope.operators.capacity import assign_with_capacity
 from pointscope.operators.centers import nearest_center, summarize_clusters
 from pointscope.operators.density import grid_pyramid
 from pointscope.operators.kcenter import kcenter_centers
@@ -15,13 +16,13 @@ from pointscope.plans.lineage import materialize
 from pointscope.sources.store import Store, Table
 from pointscope.sources.text import write_points
 
-# Other programs read an export's folders directly, so a replaced copy goes at once.
-KEPT = Table("kept", grace=0)
-QUARANTINE = Table("quarantine", grace=0)
-KEPT_TEXT = Table("kept_text", grace=0)
+KEPT = Table("kept")
+QUARANTINE = Table("quarantine")
+KEPT_TEXT = Table("kept_text")
 
 CENTERS = Table("centers", "center_rank INT, point_id BIGINT, x DOUBLE, y DOUBLE")
 MEMBERSHIPS = Table("memberships", "point_id BIGINT, center_rank INT, dist DOUBLE")
+ASSIGNMENTS = Table("assignments", MEMBERSHIPS.schema)
 
 PYRAMID = Table(
     "pyramid",
@@ -33,7 +34,8 @@ PYRAMID = Table(
 def export_clean_points(rows: DataFrame, d: float, m: int, store: Store) -> DataFrame:
     """Split raw rows into ``KEPT`` and ``QUARANTINE``, with all their columns.
 
-    The kept points are also written as text, at ``store.location(KEPT_TEXT)``. Returns every
+    The kept points are also written as text, to ``KEPT_TEXT``. Each run has a version folder of its
+    own, so ``store.location`` of these tables holds every row of the latest run once. Returns every
     written row's ``point_id`` and ``verdict``: 'kept', 'outlier' or 'invalid'.
     """
     outliers = exact_outliers(valid_points(rows).select("point_id", "x", "y"), d, m)
@@ -63,6 +65,14 @@ def publish_clusters(points: DataFrame, k: int, parts: int, store: Store) -> Dat
     return centers.drop("x", "y").join(summarize_clusters(members), "center_rank")
 
 
+def publish_assignment(
+    points: DataFrame, centers: DataFrame, slack: float, store: Store
+) -> DataFrame:
+    """Write ``assign_with_capacity`` to ``ASSIGNMENTS``, and return it."""
+    with store.commit() as commit:
+        return commit.replace(ASSIGNMENTS, assign_with_capacity(points, centers, slack))
+
+
 def publish_pyramid(points: DataFrame, d: float, levels: int, store: Store) -> DataFrame:
     """Write ``grid_pyramid`` to ``PYRAMID``, one partition per level, and return it."""
     with store.commit() as commit:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from pointscope.arguments import Setting, check_count, is_column
 from pointscope.functions.geometry import cell_index, operand, tile_key
-from pointscope.plans.frames import aggregate, as_other, derive, explode_tiles
+from pointscope.plans.frames import add_up_counts, aggregate, as_other, derive, explode_tiles
 from pointscope.plans.skew import salted_join
 
 
@@ -99,6 +99,30 @@ def tally_cells(classified: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def tally_changes(
+    cells: DataFrame, growth: DataFrame, m: Setting, by: Sequence[str] = ()
+) -> DataFrame:
+    """How ``n_points, n_sure, n_uncertain`` change when cells gain the ``size`` of ``growth``.
+
+    Only the ``n_cells`` within three of a growing one can change their class, and only they are
+    classified. So ``cells`` need hold no more than those within six.
+    """
+    parts = [derive(cells, old_size="size"), growth]
+    both = add_up_counts(parts, [*by, "i", "j"], "old_size", "size")
+    affected = block_aggregate(both, growth, 3, by, _n="count(*)").drop("_n")
+
+    def block_totals(size: str) -> str:
+        n3, n7 = f"sum(IF({in_block(1)}, other_{size}, 0))", f"sum(other_{size})"
+        return f"struct({n3} AS n3, {n7} AS n7)"
+
+    states = block_aggregate(
+        affected, both, 3, by, _old=block_totals("old_size"), _new=block_totals("size")
+    )
+    signed = "stack(2, -old_size, _old.n3, _old.n7, size, _new.n3, _new.n7) AS (size, n3, n7)"
+    tally = tally_cells(derive(states.selectExpr(*by, signed), status=cell_status(m)), by)
+    return derive(tally, n_cells="n_cells DIV 2")
+
+
 def approx_outlier_counts(
     points: DataFrame, d: Setting, m: Setting, by: Sequence[str] = ()
 ) -> DataFrame:

@@ -27,7 +27,7 @@ def stream_cell_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live density grid of a feed that delivers some readings twice or late."""
     store = job_store(spark)
     grids.start_cell_counts(_feed(spark, data_dir), D, store).awaitTermination()
-    return store.read(grids.LIVE_CELLS)
+    return grids.read_live_cells(store)
 
 
 STREAM_CELL_COUNTS_SQL = f"""
@@ -103,7 +103,7 @@ def stream_center_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly load and radius of each regional center."""
     store, regional = job_store(spark), load_centers(spark, data_dir, "regional")
     centers.start_center_load(_feed(spark, data_dir), regional, store).awaitTermination()
-    return store.read(centers.CENTER_LOAD)
+    return centers.read_center_load(store)
 
 
 STREAM_CENTER_LOAD_SQL = f"""

@@ -1,74 +1,42 @@
-"""Job output: Parquet tables in one folder that change only by whole commits.
+"""Job output: Parquet tables in numbered version folders, which count once they are marked done.
 
-A commit writes new subfolders, ``<table>/store_commit=<n>``, and then an empty marker file in
-``_commits``. Readers skip commits without that marker, so a job that is stopped at any moment
-leaves the old state readable, and tables written together change together.
+    <store>/store_version=<n>/store_table=<name>/...   written once, by Spark's own writer
+    <store>/_done/<n>.<label>                          an empty file, made last
 
-Nothing is ever overwritten. A superseded folder is removed if this process wrote it. One from an
-earlier run is only no longer read, and ``Store.superseded`` lists it for whoever manages retention.
-A store has one writer at a time.
+A job that is stopped at any moment leaves the old state readable, and tables written together
+change together. Nothing is ever overwritten or removed; ``Store.superseded`` lists the folders that
+are no longer read. A store has one writer at a time.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from pointscope.plans.frames import aggregate
 from pointscope.plans.lineage import write_table
-from pointscope.plans.skew import salted_join, top_per_group
-from pointscope.sources.files import Folder, OwnFolder, escape_glob
-
-# Once a table consists of this many writes, the most recent ones are merged into one.
-COMPACT_AFTER = 32
-
-# Markers are kept in numbered subfolders, so that an endless job only ever lists the latest.
-COMMITS_PER_PAGE = 20
-
-# The folders that this process has written and not yet removed, by path.
-_written: dict[str, OwnFolder] = {}
+from pointscope.sources.files import Folder, escape_glob
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table of a store. With ``keys``, later rows replace earlier rows that have the same keys.
+    """A table of a store. Each of its partitions is read from the latest version that has it.
 
-    Rows are unique in the keys, unless those are just the columns ``partition_by``: then a write
-    replaces whole partitions. A row that meets the SQL condition ``removed_if`` only removes the
-    earlier ones. With a ``schema``, the table reads as empty until it is first written. What a
-    commit supersedes stays for ``grace`` more commits, so that running readers can finish.
+    An ``appended`` table is read from all versions instead. Partition values are whole numbers or
+    dates, and never null. With a ``schema``, the table reads as empty until it is first written.
     """
 
     name: str
     schema: str | None = None
-    keys: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
-    removed_if: str | None = None
-    grace: int = 32
-
-
-class _Marker(NamedTuple):
-    """A file ``<number>.<kind>.<subject>``.
-
-    The kinds 'begun' and 'done' have the commit's label as their subject. A write has a table's
-    name as its subject and its ``since`` as its kind.
-    """
-
-    number: int
-    kind: str
-    subject: str
-
-
-class _Write(NamedTuple):
-    """One folder of a table. It stands in for all writes from the commit ``since`` to its own."""
+    appended: bool = False
 
-    number: int
-    since: int
+    def subfolder(self, values: Sequence) -> str:
+        """Where Spark writes the partition with these values."""
+        return "/".join(f"{name}={value}" for name, value in zip(self.partition_by, values))
 
 
 class Store:
@@ -77,161 +45,116 @@ class Store:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._log = Folder(spark, f"{self.path}/_commits")
-        self._pages: list[list[_Marker]] = []
+        self._markers = Folder(spark, f"{self.path}/_done")
+        self._subfolders: dict[tuple[str, int], list[str]] = {}
 
     @contextmanager
     def commit(self, label: str = "update") -> Iterator[Commit]:
         """Publish everything written in the block at its end, or nothing if it raises."""
-        number = max((marker.number for marker in self._markers()), default=0) + 1
-        self._mark(number, "begun", label)
-        commit = Commit(self, number)
-        yield commit
-        self._mark(number, "done", label)
-        for table in commit.extended:
-            self._compact(table)
-        for table in commit.written:
-            self._retire(table, number)
+        number = max(self._labels(), default=0) + 1
+        while Folder(self.spark, self.path).glob(f"store_version={number}"):
+            number += 1
+        yield Commit(self, number)
+        self._publish(number, label)
 
     def has_commit(self, label: str) -> bool:
         """Whether a commit with this label was published."""
-        return any((m.kind, m.subject) == ("done", label) for m in self._markers())
+        return label in self._labels().values()
+
+    def read(self, table: Table, partitions: Iterable[Sequence] | None = None) -> DataFrame:
+        """The table as of now, or some of its ``partitions``. Later commits do not change it."""
+        live = self._live(table)
+        if partitions is not None:
+            wanted = set(map(table.subfolder, partitions))
+            live = [(subfolder, path) for subfolder, path in live if subfolder in wanted]
+        if not live and not table.schema:
+            raise FileNotFoundError(f"no table {table.name!r} in {self.path}")
+        if not live:
+            return self.spark.createDataFrame([], table.schema).limit(0)
+        paths = [escape_glob(path) for _, path in live]
+        rows = self.spark.read.load(paths, "parquet", table.schema, basePath=self.path)
+        rows = rows.drop("store_version", "store_table")
+        return rows.to(StructType.fromDDL(table.schema)) if table.schema else rows
 
-    def read(self, table: Table) -> DataFrame:
-        """The table as of now. Later commits do not change the frame, within the table's grace."""
-        return self._read(table, self._live_writes(table))
+    def unwritten(self, table: Table, partitions: Iterable[Sequence]) -> list[Sequence]:
+        """Those of the partitions that were never written, not even without rows."""
+        written = dict(self._written(table))
+        return [values for values in partitions if table.subfolder(values) not in written]
 
     def location(self, table: Table) -> str:
-        """The folder of the table's latest write, for output that is not Parquet."""
-        writes = self._live_writes(table)
-        if not writes:
+        """The folder in which other programs find a table that is always replaced whole."""
+        numbers = [number for number in self._labels() if self._list(table, number)]
+        if not numbers:
             raise FileNotFoundError(f"no table {table.name!r} in {self.path}")
-        return self._folder(table, writes[-1].number)
+        return self._folder(table, numbers[-1])
 
     def superseded(self, table: Table) -> list[str]:
-        """The table's folders that still exist, though new readers no longer need them."""
-        live = self._live_writes(table)
-        stale = (w for w in self._writes(table) if live and w < live[-1] and w not in live)
-        folders = (self._folder(table, write.number) for write in stale)
-        return [folder for folder in folders if Folder(self.spark, escape_glob(folder)).exists()]
-
-    def _retire(self, table: Table, now: int) -> None:
-        """Remove this process's own folders that no state within the grace has needed."""
-        needed = self._live_writes(table, until=now - table.grace)
-        for write in self._writes(table):
-            if needed and write < needed[-1] and write not in needed:
-                if folder := _written.pop(self._folder(table, write.number), None):
-                    folder.remove()
-
-    def _markers(self) -> list[_Marker]:
-        """All markers in commit order. A page that has a successor is final, and is read once."""
-        pages = self._pages[:-1]
-        while names := self._log.glob(f"{len(pages)}/[0-9]*"):
-            parts = (name.split("/")[1].split(".", 2) for name in names)
-            pages.append([_Marker(int(number), kind, subject) for number, kind, subject in parts])
-        self._pages = pages
-        return [marker for page in pages for marker in page]
-
-    def _mark(self, number: int, kind: str, subject: str) -> None:
-        self._log.touch(f"{number // COMMITS_PER_PAGE}/{number:010d}.{kind}.{subject}")
+        """The table's folders that new readers no longer need."""
+        return sorted(path for _, path in set(self._written(table)) - set(self._live(table)))
+
+    def _publish(self, number: int, label: str) -> None:
+        self._markers.touch(f"{number:010d}.{label}")
+
+    def _labels(self) -> dict[int, str]:
+        """The published versions, oldest first."""
+        names = (name.split(".", 1) for name in self._markers.glob("[0-9]*"))
+        return {int(number): label for number, label in names}
 
     def _folder(self, table: Table, number: int) -> str:
-        return f"{self.path}/{table.name}/store_commit={number}"
-
-    def _writes(self, table: Table) -> list[_Write]:
-        """Every write that was begun, published or not."""
-        markers = (m for m in self._markers() if m.subject == table.name and m.kind.isdigit())
-        return [_Write(marker.number, int(marker.kind)) for marker in markers]
-
-    def _live_writes(
-        self, table: Table, pending: int | None = None, until: float = math.inf
-    ) -> list[_Write]:
-        """The writes that make up the table after the commit ``until``, oldest first."""
-        visible = {m.number for m in self._markers() if m.kind == "done" and m.number <= until}
-        live = []
-        for write in self._writes(table):
-            if write.number in visible or write.number == pending:
-                live = [*(older for older in live if older.number < write.since), write]
-        return live
-
-    def _compact(self, table: Table) -> None:
-        live = self._live_writes(table)
-        if len(live) < COMPACT_AFTER:
-            return
-        # Take in older writes only while they span no more commits than those taken so far. A row
-        # is then rewritten a logarithmic number of times, and a full load is left alone.
-        live, recent = live[:-2], live[-2:]
-        while live and live[-1].since:
-            if live[-1].number - live[-1].since > recent[-1].number - recent[0].since:
-                break
-            recent.insert(0, live.pop())
-        # Removals must stay for as long as there are older writes for them to apply to.
-        rows = self._merge(table, recent) if live else self._read(table, recent)
-        with self.commit("compaction") as commit:
-            commit.replace(table, rows, since=recent[0].since)
-
-    def _read(self, table: Table, writes: list[_Write]) -> DataFrame:
-        rows = self._merge(table, writes)
-        return rows.where(f"NOT ({table.removed_if})") if table.removed_if else rows
-
-    def _merge(self, table: Table, writes: list[_Write]) -> DataFrame:
-        if not writes and not table.schema:
-            raise FileNotFoundError(f"no table {table.name!r} in {self.path}")
-        if not writes:
-            return self.spark.createDataFrame([], table.schema).limit(0)
-        if not table.keys or len(writes) == 1:
-            return self._scan(table, writes).drop("store_commit")
-        # The first write is usually by far the largest, and is not shuffled for small updates.
-        base, updates = self._scan(table, writes[:1]), self._scan(table, writes[1:])
-        if table.keys == table.partition_by:
-            latest = aggregate(updates, table.keys, store_commit="max(store_commit)")
-            newest = salted_join(updates, latest, latest.columns, "semi")
-            untouched = salted_join(base, latest.drop("store_commit"), table.keys, "anti")
-        else:
-            newest = top_per_group(updates, table.keys, "store_commit DESC", 1, "_age").drop("_age")
-            untouched = base.join(updates, list(table.keys), "anti")
-        return newest.unionByName(untouched).drop("store_commit")
-
-    def _scan(self, table: Table, writes: list[_Write]) -> DataFrame:
-        reader = self.spark.read.option("basePath", f"{self.path}/{table.name}")
-        if table.schema:
-            reader = reader.schema(f"{table.schema}, store_commit INT")
-        return reader.parquet(*(escape_glob(self._folder(table, w.number)) for w in writes))
+        return f"{self.path}/store_version={number}/store_table={table.name}"
+
+    def _list(self, table: Table, number: int) -> list[str]:
+        """The table's partition folders in a published version, which never change."""
+        if (table.name, number) not in self._subfolders:
+            version, name = self._folder(table, number).rsplit("/", 1)
+            found = Folder(self.spark, version).glob(name + "/*=*" * len(table.partition_by))
+            self._subfolders[table.name, number] = [path[len(name) + 1 :] for path in found]
+        return self._subfolders[table.name, number]
+
+    def _written(self, table: Table) -> list[tuple[str, str]]:
+        """The subfolder and the full path of every published partition, oldest first."""
+        return [
+            (subfolder, f"{self._folder(table, number)}/{subfolder}".rstrip("/"))
+            for number in self._labels()
+            for subfolder in self._list(table, number)
+        ]
+
+    def _live(self, table: Table) -> list[tuple[str, str]]:
+        written = self._written(table)
+        return written if table.appended else list(dict(written).items())
 
 
 class Commit:
     """The writes of one ``Store.commit`` block; at most one per table."""
 
     def __init__(self, store: Store, number: int):
-        self.number = number
-        self.extended: list[Table] = []
-        self.written: list[Table] = []
-        self._store = store
+        self.store, self.number = store, number
+
+    def new_location(self, table: Table) -> str:
+        """The table's folder in this version, for writing in a format other than Parquet."""
+        return self.store._folder(table, self.number)
 
     def add(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Append ``rows``. Returns them as written."""
-        self.extended.append(table)
-        return self.replace(table, rows, since=self.number)
-
-    def upsert(self, table: Table, rows: DataFrame) -> None:
-        """Insert ``rows`` in place of any with the same keys."""
-        if not table.keys:
-            raise ValueError(f"table {table.name!r} has no keys")
-        self.add(table, rows)
-
-    def replace(self, table: Table, rows: DataFrame, since: int = 0) -> DataFrame:
-        """Put ``rows`` in place of all written ``since`` a commit. Returns them as written."""
-        folder = self.new_location(table, since)
-        return write_table(rows, folder, self._store.spark, table.partition_by)
-
-    def new_location(self, table: Table, since: int = 0) -> str:
-        """The folder that ``replace`` would use, for writing in a format other than Parquet."""
-        self._store._mark(self.number, str(since), table.name)
-        folder = self._store._folder(table, self.number)
-        _written[folder] = OwnFolder(self._store.spark, folder)
-        self.written.append(table)
-        return folder
-
-    def read(self, table: Table) -> DataFrame:
-        """The table with this commit's writes so far."""
-        return self._store._read(table, self._store._live_writes(table, self.number))
+        """Add ``rows`` to an appended table. Returns them as written."""
+        if not table.appended:
+            raise ValueError(f"table {table.name!r} can only be replaced")
+        return write_table(rows, self.new_location(table), self.store.spark, table.partition_by)
+
+    def replace(
+        self, table: Table, rows: DataFrame, partitions: Iterable[Sequence] | None = None
+    ) -> DataFrame:
+        """Put ``rows`` in place of the table or of some ``partitions``. Returns them as written."""
+        if table.appended:
+            raise ValueError(f"table {table.name!r} can only be added to")
+        folder = Folder(self.store.spark, self.new_location(table))
+        written = write_table(rows, folder.path, self.store.spark, table.partition_by)
+        if table.partition_by:
+            if partitions is None:
+                replaced = set(dict(self.store._written(table)))
+            else:
+                replaced = set(map(table.subfolder, partitions))
+            # Spark makes no folder for a partition without rows.
+            pattern = table.subfolder("*" * len(table.partition_by))
+            for subfolder in replaced.difference(folder.glob(pattern)):
+                folder.touch(f"{subfolder}/_SUCCESS")
+        return written

@@ -10,20 +10,21 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pointscope.arguments import check_count
 from pointscope.functions.geometry import operand
-from pointscope.functions.time import period_start
+from pointscope.functions.time import period_start, utc_date
 from pointscope.operators.centers import nearest_center
 from pointscope.operators.points import valid_points
 from pointscope.operators.traversal import farthest_first
 from pointscope.plans.frames import aggregate, derive
+from pointscope.sources.merges import accumulate
 from pointscope.sources.store import Commit, Store, Table
-from pointscope.streaming.runner import accumulate, first_deliveries, start_job
+from pointscope.streaming.runner import first_deliveries, start_job
 
 CENTER_LOAD = Table(
     "center_load",
-    "hour_start TIMESTAMP, center_rank INT, n_readings BIGINT, radius DOUBLE",
-    keys=("hour_start", "center_rank"),
+    "hour_start TIMESTAMP, center_rank INT, n_readings BIGINT, radius DOUBLE, day DATE",
+    partition_by=("day",),
 )
-SKETCH = Table("sketch", "point_id BIGINT, x DOUBLE, y DOUBLE", grace=0)
+SKETCH = Table("sketch", "point_id BIGINT, x DOUBLE, y DOUBLE")
 LIVE_CENTERS = Table("centers", "center_rank INT, reading_id BIGINT, x DOUBLE, y DOUBLE")
 
 # Sketch cells are at most this share of the centers' spacing wide. The spacing can later shrink by
@@ -34,11 +35,12 @@ SKETCH_CELL_SHARE = 1 / 16
 def start_center_load(
     feed: DataFrame, centers: DataFrame, store: Store, every: str | None = None
 ) -> StreamingQuery:
-    """Keep ``CENTER_LOAD``: per UTC hour and center, the number of readings and their radius."""
+    """Count each center's readings and their radius per UTC hour; see ``read_center_load``."""
 
     def apply(readings: DataFrame, commit: Commit) -> None:
-        assigned = nearest_center(readings, centers)
-        partial = aggregate(assigned, CENTER_LOAD.keys, n_readings="count(*)", radius="max(dist)")
+        assigned = derive(nearest_center(readings, centers), day=utc_date("hour_start"))
+        keys = ["day", "hour_start", "center_rank"]
+        partial = aggregate(assigned, keys, n_readings="count(*)", radius="max(dist)")
         accumulate(commit, CENTER_LOAD, partial, n_readings="sum", radius="max")
 
     timed = first_deliveries(feed.where("observed_at IS NOT NULL"), "observed_at")
@@ -46,6 +48,11 @@ def start_center_load(
     return start_job(timed.selectExpr("x", "y", f"{hour} AS hour_start"), store, apply, every)
 
 
+def read_center_load(store: Store) -> DataFrame:
+    """``hour_start, center_rank, n_readings, radius`` for every center and hour with a reading."""
+    return store.read(CENTER_LOAD).drop("day")
+
+
 def _thin(points: DataFrame, spacing: float | None) -> DataFrame:
     """One point per sketch cell, or per position while there is no spacing to go by.
 

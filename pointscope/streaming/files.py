@@ -7,17 +7,19 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pointscope.plans.frames import aggregate, derive
 from pointscope.sources.files import Folder, escape_glob
+from pointscope.sources.merges import accumulate
 from pointscope.sources.store import Commit, Store, Table
 from pointscope.sources.text import parse_lines
-from pointscope.streaming.runner import accumulate, start_job
+from pointscope.streaming.runner import start_job
 
-POINTS = Table("points", "point_id BIGINT, input_name STRING, file_name STRING, x DOUBLE, y DOUBLE")
-QUARANTINE = Table("quarantine", "input_name STRING, file_name STRING, line STRING, problem STRING")
+_ORIGIN = "input_name STRING, file_name STRING"
+
+POINTS = Table("points", f"point_id BIGINT, {_ORIGIN}, x DOUBLE, y DOUBLE", appended=True)
+QUARANTINE = Table("quarantine", f"{_ORIGIN}, line STRING, problem STRING", appended=True)
 TOTALS = Table(
     "totals",
     "input_name STRING, n_points BIGINT, n_bad BIGINT, min_x DOUBLE, max_x DOUBLE, min_y DOUBLE, "
     "max_y DOUBLE, last_id BIGINT",
-    keys=("input_name",),
 )
 
 # Each total as a function of the rows of a batch and as a function of partial totals.
@@ -33,13 +35,13 @@ _TOTALS = {
 
 
 def _store_lines(lines: DataFrame, commit: Commit) -> None:
-    first_id = commit.read(TOTALS).selectExpr("coalesce(max(last_id) + 1, 0)").first()[0]
+    first_id = commit.store.read(TOTALS).selectExpr("coalesce(max(last_id) + 1, 0)").first()[0]
     good = lines.where("problem IS NULL").drop("line", "problem")
     numbered = derive(good, point_id=f"{first_id} + monotonically_increasing_id()")
     points = commit.add(POINTS, numbered)
     bad = commit.add(QUARANTINE, lines.where("problem IS NOT NULL").drop("x", "y"))
     written = points.unionByName(bad, allowMissingColumns=True)
-    partial = aggregate(written, TOTALS.keys, **{name: sql for name, (sql, _) in _TOTALS.items()})
+    partial = aggregate(written, ["input_name"], **{n: sql for n, (sql, _) in _TOTALS.items()})
     accumulate(commit, TOTALS, partial, **{name: merge for name, (_, merge) in _TOTALS.items()})
 
 

@@ -8,40 +8,56 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pointscope.arguments import check_radius
+from pointscope.arguments import check_count, check_radius
 from pointscope.functions.time import micros, micros_between
 from pointscope.operators import grid
 from pointscope.operators.pairs import in_vicinity
 from pointscope.plans.frames import add_up_counts, aggregate, derive
-from pointscope.plans.lineage import scratch_path, write_table
+from pointscope.plans.lineage import materialize, scratch_path, write_table
 from pointscope.plans.skew import salted_join
+from pointscope.sources.merges import accumulate, merge_rows
 from pointscope.sources.store import Commit, Store, Table
-from pointscope.streaming.runner import accumulate, first_deliveries, start_job
+from pointscope.streaming.runner import first_deliveries, start_job
 from pointscope.streaming.zones import assign_zones, touched, zones_near
 
 LIVE_CELLS = Table(
     "cells",
-    "i BIGINT, j BIGINT, size BIGINT, first_seen TIMESTAMP, last_seen TIMESTAMP",
-    keys=("i", "j"),
+    "i BIGINT, j BIGINT, size BIGINT, first_seen TIMESTAMP, last_seen TIMESTAMP, zone INT",
+    partition_by=("zone",),
 )
 WINDOW_CELLS = Table(
     "window_cells",
-    "start_micros BIGINT, i BIGINT, j BIGINT, size BIGINT, n_late BIGINT",
-    keys=("start_micros", "i", "j"),
-    partition_by=("start_micros",),
+    "start_micros BIGINT, i BIGINT, j BIGINT, size BIGINT, zone INT",
+    partition_by=("start_micros", "zone"),
 )
 WINDOW_COUNTS = Table(
     "window_counts",
     "window_start TIMESTAMP, n_points BIGINT, n_late BIGINT, n_sure BIGINT, n_uncertain BIGINT",
-    keys=("window_start",),
 )
-NOVELTY_ALERTS = Table("alerts", "reading_id BIGINT, n3 BIGINT, n7 BIGINT, status STRING")
+NOVELTY_ALERTS = Table(
+    "alerts", "reading_id BIGINT, n3 BIGINT, n7 BIGINT, status STRING", appended=True
+)
+
+
+def _as_places(cells: DataFrame) -> DataFrame:
+    return derive(cells, x="i", y="j")
+
+
+def _in_zones(cells: DataFrame) -> DataFrame:
+    return assign_zones(_as_places(cells), 3).drop("x", "y")
+
+
+def _cells_near(stored: DataFrame, visited: DataFrame, reach: int) -> DataFrame:
+    """A superset of the stored cells within a ``reach`` of up to six of any visited cell."""
+    places = _as_places(visited)
+    nearby = in_vicinity(_as_places(stored.where(zones_near(places, 3))), places, reach)
+    return nearby.drop("x", "y", "zone")
 
 
 def start_cell_counts(
     feed: DataFrame, d: float, store: Store, every: str | None = None
 ) -> StreamingQuery:
-    """Keep ``LIVE_CELLS``: each cell's readings, however late, and when they were observed."""
+    """Count each cell's readings, however late they come; see ``read_live_cells``."""
     cells = aggregate(
         grid.assign_cells(first_deliveries(feed, "observed_at"), d),
         ["i", "j"],
@@ -51,11 +67,16 @@ def start_cell_counts(
     )
 
     def apply(changed: DataFrame, commit: Commit) -> None:
-        commit.upsert(LIVE_CELLS, changed)
+        merge_rows(commit, LIVE_CELLS, _in_zones(changed), ["i", "j"])
 
     return start_job(cells, store, apply, every, output_mode="update")
 
 
+def read_live_cells(store: Store) -> DataFrame:
+    """``i, j, size`` of the non-empty cells, and when they were ``first_seen, last_seen``."""
+    return store.read(LIVE_CELLS).drop("zone")
+
+
 def start_window_counts(
     feed: DataFrame,
     d: float,
@@ -71,25 +92,27 @@ def start_window_counts(
     A reading that arrived more than ``lateness`` after it was observed only counts in ``n_late``.
     Judging that by the reading's own timestamps, rather than by a watermark, makes the result the
     same for any batching, and lets open windows be published too.
+
+    The totals are updated by differences: a micro-batch classifies only the cells within three of
+    those that it adds to, once as they were and once as they are.
     """
     check_radius("d", d)
-    status = grid.cell_status(m)
+    check_count("m", m)
     window = F.window("observed_at", *(f"{micros(span)} microseconds" for span in (length, slide)))
     is_late = f"{micros_between('observed_at', 'arrived_at')} > {micros(lateness)}"
-    by = ["start_micros"]
+    by, totals = ["start_micros"], ["n_points", "n_late", "n_sure", "n_uncertain"]
 
     def apply(readings: DataFrame, commit: Commit) -> None:
         windowed = readings.withColumn("start_micros", F.unix_micros(window["start"]))
-        in_batch = touched(windowed, "start_micros", "start_micros")
         sizes = {"size": f"count_if(NOT {is_late})", "n_late": f"count_if({is_late})"}
-        partial = aggregate(grid.assign_cells(windowed, d), WINDOW_CELLS.keys, **sizes)
-        accumulate(commit, WINDOW_CELLS, partial, in_batch, size="sum", n_late="sum")
-        cells = commit.read(WINDOW_CELLS).where(in_batch)
-        classified = derive(grid.cell_neighborhoods(cells.drop("n_late"), by), status=status)
-        parts = [grid.tally_cells(classified, by), cells.select(*by, "n_late")]
-        counts = add_up_counts(parts, by, "n_points", "n_late", "n_sure", "n_uncertain")
-        dated = counts.selectExpr("timestamp_micros(start_micros) AS window_start", "*")
-        commit.upsert(WINDOW_COUNTS, dated.drop("start_micros"))
+        arrived = materialize(aggregate(grid.assign_cells(windowed, d), [*by, "i", "j"], **sizes))
+        growth = arrived.where("size > 0").drop("n_late")
+        stored = store.read(WINDOW_CELLS).where(touched(growth, "start_micros", "start_micros"))
+        changes = grid.tally_changes(_cells_near(stored, growth, 6), growth, m, by)
+        changes = add_up_counts([changes, arrived.select(*by, "n_late")], by, *totals)
+        dated = changes.selectExpr("timestamp_micros(start_micros) AS window_start", *totals)
+        accumulate(commit, WINDOW_COUNTS, dated, **dict.fromkeys(totals, "sum"))
+        accumulate(commit, WINDOW_CELLS, _in_zones(growth), size="sum")
 
     timed = first_deliveries(feed.where("observed_at IS NOT NULL"), "observed_at", "arrived_at")
     return start_job(timed, store, apply, every)
@@ -103,14 +126,12 @@ def start_novelty_alerts(
     A reading counts itself, but no other reading. The points' grid is built once, at the start.
     """
     status = grid.cell_status(m)
-    cells = assign_zones(derive(grid.cell_counts(points, d), x="i", y="j"), 3)
+    cells = _in_zones(grid.cell_counts(points, d))
     stored = write_table(cells, scratch_path(store.spark), store.spark, ["zone"])
 
     def apply(readings: DataFrame, commit: Commit) -> None:
         visited = readings.select("i", "j").distinct()
-        places = derive(visited, x="i", y="j")
-        nearby = in_vicinity(stored.where(zones_near(places, 3)), places, 3).drop("x", "y", "zone")
-        blocks = grid.cell_neighborhoods(nearby, centers=visited)
+        blocks = grid.cell_neighborhoods(_cells_near(stored, visited, 3), centers=visited)
         totals = salted_join(readings, blocks, ["i", "j"], "left").selectExpr(
             "reading_id", "coalesce(n3, 0) + 1 AS n3", "coalesce(n7, 0) + 1 AS n7"
         )

@@ -22,34 +22,24 @@ from pointscope.operators.pairs import in_vicinity, pairs_around
 from pointscope.plans.frames import aggregate, derive
 from pointscope.plans.lineage import materialize
 from pointscope.plans.skew import top_per_group
+from pointscope.sources.merges import merge_rows
 from pointscope.sources.store import Commit, Store, Table
 from pointscope.streaming.runner import first_deliveries, start_job
 from pointscope.streaming.zones import assign_zones, touched, zones_near
 
 _READING = "reading_id BIGINT, x DOUBLE, y DOUBLE, zone INT"
 
-ARRIVALS = Table("arrivals", f"{_READING}, arrived_at TIMESTAMP", partition_by=("zone",))
-ALERTS = Table(
-    "alerts",
-    f"{ARRIVALS.schema}, cleared_at TIMESTAMP, flagged BOOLEAN",
-    keys=("reading_id", "zone"),
-    partition_by=("zone",),
-    removed_if="NOT flagged",
-)
+ARRIVALS = Table("arrivals", f"{_READING}, arrived_at TIMESTAMP", ("zone",), appended=True)
+ALERTS = Table("alerts", f"{ARRIVALS.schema}, cleared_at TIMESTAMP", ARRIVALS.partition_by)
 
 # A period is as long as the look-back, so neighbors lie in a reading's period or the one before.
 OBSERVATIONS = Table(
     "observations",
     f"{_READING}, observed_at TIMESTAMP, period BIGINT",
     partition_by=("period", "zone"),
+    appended=True,
 )
-FLAGS = Table(
-    "flags",
-    f"{OBSERVATIONS.schema}, neighbors BIGINT, flagged BOOLEAN",
-    keys=("reading_id", "period", "zone"),
-    partition_by=("period", "zone"),
-    removed_if="NOT flagged",
-)
+FLAGS = Table("flags", f"{OBSERVATIONS.schema}, neighbors BIGINT", OBSERVATIONS.partition_by)
 
 
 def _suspects(newcomers: DataFrame, disturbed: DataFrame, columns: list[str]) -> DataFrame:
@@ -60,7 +50,7 @@ def _suspects(newcomers: DataFrame, disturbed: DataFrame, columns: list[str]) ->
 
 def _record(commit: Commit, table: Table, judged: DataFrame, flagged: str) -> None:
     news = derive(judged, flagged=flagged).where("flagged OR _stored")
-    commit.upsert(table, news.drop("_stored"))
+    merge_rows(commit, table, news, ["reading_id"], keep="flagged")
 
 
 def start_live_outliers(

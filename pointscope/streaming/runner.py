@@ -15,9 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from pointscope.operators.points import valid_points
-from pointscope.plans.frames import aggregate
-from pointscope.plans.lineage import materialize, scratch_scope
-from pointscope.sources.store import Commit, Store, Table
+from pointscope.plans.lineage import materialize, scratch_scope, session_settings
+from pointscope.sources.store import Commit, Store
 from pointscope.sources.tables import SCHEMAS
 
 # Unless the session says otherwise, state is kept on disk, and only its changes are uploaded.
@@ -74,24 +73,6 @@ def start_job(
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(apply_once)
     writer = writer.option("checkpointLocation", f"{store.path}/_stream")
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
-    try:
-        for name in unset:
-            spark.conf.set(name, STATE_SETTINGS[name])
+    unset = {name: v for name, v in STATE_SETTINGS.items() if spark.conf.get(name, None) is None}
+    with session_settings(spark, unset):
         return writer.start()  # the query takes its own copy of the settings
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
-
-
-def accumulate(
-    commit: Commit, table: Table, partial: DataFrame, within: str = "true", /, **merges: str
-) -> None:
-    """Fold a batch's aggregates into a keyed table; ``merges`` names each column's function.
-
-    ``within`` is a condition on the table's partitions that all of ``partial`` meets.
-    """
-    partial = materialize(partial)
-    earlier = commit.read(table).where(within).join(partial, list(table.keys), "semi")
-    columns = {name: f"{function}({name})" for name, function in merges.items()}
-    commit.upsert(table, aggregate(partial.unionByName(earlier), table.keys, **columns))

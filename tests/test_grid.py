@@ -96,3 +96,14 @@ def test_grid_sizes_are_estimated_closely(spark):
         exact = len(np.unique(brute_force.cells(cloud, d), axis=0))
         assert n_points == len(cloud) and abs(n_cells - exact) <= 0.03 * exact
     assert rows_of(density.approx_grid_sizes(Bag.of([]).frame(spark), [1])) == [(1, 0, 0)]
+
+
+def test_growing_cells_reclassifies_only_those_within_three(spark, bag):
+    old, new = bag[3:], bag[:3]
+    sides = (grid.cell_counts(part.frame(spark), 10) for part in (old, new))
+    change = grid.tally_changes(*sides, 5).first()
+    expected = np.subtract(brute_force.grid_counts(bag, 10, 5), brute_force.grid_counts(old, 10, 5))
+    assert (change.n_points, change.n_sure, change.n_uncertain) == (3, *expected)
+    cells = np.unique(brute_force.cells(bag, 10), axis=0)
+    gaps = np.abs(cells[:, None] - brute_force.cells(new, 10)).max(axis=2).min(axis=1)
+    assert change.n_cells == (gaps <= 3).sum() < len(cells) / 4

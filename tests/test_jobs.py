@@ -1,7 +1,10 @@
 """The batch jobs: what they write, and what happens when they run again."""
 
 import math
+import subprocess
+import sys
 from datetime import date, datetime, timezone
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -119,12 +122,27 @@ def test_export_puts_every_row_in_one_table_and_replaces_it_on_a_rerun(spark, st
     assert rows_of(verdicts) == [(1, "kept"), (2, "kept"), (3, "outlier"), (4, "invalid")]
     assert rows_of(store.read(publish.KEPT)) == rows_of(rows)[:2]
     assert rows_of(store.read(publish.QUARANTINE), "note") == [("note 3",), ("note 4",)]
-    assert spark.read.parquet(f"{store.path}/kept").count() == 2
-    assert read_points(spark, f"{store.path}/kept_text").count() == 2
+    assert spark.read.parquet(store.location(publish.KEPT)).count() == 2
     text = read_points(spark, store.location(publish.KEPT_TEXT))
     assert rows_of(text, "x", "y") == [(0.1, 1e-7), (0.3, 0.0)]
 
 
+def test_an_export_from_a_second_process_publishes_each_row_once(spark, store, tmp_path):
+    rows = _stored_rows(spark, [(x, 0.0, None) for x in (0.0, 0.5, 9.0)])
+    rows.write.parquet(f"{tmp_path}/points")
+    publish.export_clean_points(rows, 1, 0, store)
+    command = [sys.executable, "-m", "pointscope", "export", f"{tmp_path}/points", "1", "1"]
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setenv("PYSPARK_SUBMIT_ARGS", "--conf spark.ui.enabled=false pyspark-shell")
+        patch.chdir(Path(__file__).parents[1])
+        printed = subprocess.check_output([*command, store.path], text=True, timeout=300)
+    published = dict(line.split("\t") for line in printed.splitlines() if "\t" in line)
+    assert published["kept"] == store.location(publish.KEPT)
+    assert rows_of(spark.read.parquet(published["kept"])) == rows_of(rows)[:2]
+    assert rows_of(spark.read.parquet(published["quarantine"]), "point_id") == [(3,)]
+    assert read_points(spark, published["kept_text"]).count() == 2
+
+
 def test_daily_table_resumes_and_replaces_single_days(spark, store, monkeypatch):
     first, second = date(2025, 3, 3), date(2025, 3, 4)
     late = datetime(2025, 3, 3, 23, 59, tzinfo=timezone.utc)
@@ -169,7 +187,7 @@ CHANGES = [
 def test_merging_changes_in_any_batches_gives_the_same_table_and_grid(spark, store, deliveries):
     rows = _stored_rows(spark, [(x, 0.0, None) for x in (0.0, 10.0, 20.0, 30.0)])
     for delivery in deliveries:
-        corrections.create_point_table(rows, store, grid_d=10)
+        corrections.create_point_table(rows, store, grid_d=10, bucket_points=2)
         corrections.merge_changes(frame(spark, SCHEMAS["point_changes"], delivery), store)
     table = corrections.read_point_table(store)
     assert rows_of(table) == [
@@ -179,3 +197,23 @@ def test_merging_changes_in_any_batches_gives_the_same_table_and_grid(spark, sto
         (8, 8, 0.1, 0.1, None, None),
     ]
     assert rows_of(corrections.read_grid(store)) == rows_of(cell_counts(valid_points(table), 10))
+
+
+def test_a_merge_rewrites_only_its_buckets_and_a_stopped_one_nothing(spark, store, monkeypatch):
+    rows = _stored_rows(spark, [(float(x), 0.0, None) for x in range(40)])
+    corrections.create_point_table(rows, store, grid_d=10, bucket_points=10)
+    delete = frame(spark, SCHEMAS["point_changes"], CHANGES[:1])
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(corrections, "_update_grid", stop)
+        corrections.merge_changes(delete, store)
+    before = corrections.read_point_table(store)
+    assert rows_of(before) == rows_of(rows)
+
+    corrections.merge_changes(delete, store)
+    after = corrections.read_point_table(store)
+    assert rows_of(after) == rows_of(rows)[1:]
+    assert len(after.inputFiles()) == 5 and len({*after.inputFiles()} - {*before.inputFiles()}) == 1

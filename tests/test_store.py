@@ -1,15 +1,17 @@
-"""Commits are all or nothing, and only superseded folders of this process are removed."""
+"""Commits are all or nothing, and a read is a plain scan of the latest folders."""
 
 from pathlib import Path
 
 import pytest
 
-from pointscope.sources import store as store_module
+from pointscope.sources.merges import accumulate, merge_rows
 from pointscope.sources.store import Store, Table
 from tests.samples import frame, rows_of
 
 SCHEMA = "key INT, value STRING"
-LOG, STATE = Table("log", SCHEMA), Table("state", SCHEMA, keys=("key",))
+LOG = Table("log", SCHEMA, appended=True)
+STATE = Table("state", SCHEMA)
+DAYS = Table("days", SCHEMA, partition_by=("key",))
 
 
 def test_unwritten_tables(store):
@@ -22,61 +24,59 @@ def test_a_stopped_commit_changes_no_table(spark, tmp_path):
     store = Store(spark, tmp_path / "odd name [1]")
     with store.commit("first") as commit:
         commit.add(LOG, frame(spark, SCHEMA, [(1, "a")]))
+        commit.replace(STATE, frame(spark, SCHEMA, [(1, "old")]))
     with pytest.raises(KeyboardInterrupt), store.commit("second") as commit:
-        commit.replace(LOG, frame(spark, SCHEMA, [(2, "lost")]))
-        assert rows_of(commit.read(LOG)) == [(2, "lost")]
+        commit.add(LOG, frame(spark, SCHEMA, [(2, "lost")]))
+        commit.replace(STATE, frame(spark, SCHEMA, [(2, "lost")]))
         raise KeyboardInterrupt
     assert store.has_commit("first") and not store.has_commit("second")
-    with store.commit("second") as commit:
+    with Store(spark, store.path).commit("second") as commit:
         commit.add(LOG, frame(spark, SCHEMA, [(1, "b")]))
     assert rows_of(store.read(LOG)) == [(1, "a"), (1, "b")]
+    assert rows_of(store.read(STATE)) == [(1, "old")]
 
 
-def test_compaction_changes_no_rows_and_spares_a_full_load(spark, store, monkeypatch):
-    monkeypatch.setattr(store_module, "COMPACT_AFTER", 3)
-    monkeypatch.setattr(store_module, "COMMITS_PER_PAGE", 2)
-    with store.commit() as commit:
-        commit.replace(STATE, frame(spark, SCHEMA, [(-1, "settled"), (0, "new")]))
-    full_load, snapshots = store.location(STATE), []
-    for step in range(5):
+def test_partitions_are_replaced_one_by_one_or_all_together(spark, store, capsys):
+    steps = [
+        ([(1, "a"), (1, "b"), (2, "c"), (3, "d")], None, "abcd"),
+        ([(1, "e"), (1, "f")], [(1,), (2,)], "def"),
+        ([], [], "def"),
+        ([(4, "g")], None, "g"),
+        ([], [(4,)], ""),
+    ]
+    snapshots = []
+    for rows, partitions, _ in steps:
         with store.commit() as commit:
-            commit.upsert(STATE, frame(spark, SCHEMA, [(step, "settled"), (step + 1, "new")]))
-            commit.add(LOG, frame(spark, SCHEMA, [(0, "again")]))
-        snapshots.append(store.read(STATE))
+            commit.replace(DAYS, frame(spark, SCHEMA, rows), partitions)
+        snapshots.append(store.read(DAYS))
+    for snapshot, (*_, expected) in zip(snapshots, steps):
+        assert snapshot.columns == ["key", "value"]
+        assert rows_of(snapshot, "value") == list(zip(expected))
+    assert store.unwritten(DAYS, [(2,), (5,)]) == [(5,)]
+    snapshots[1].explain()
+    assert "Join" not in capsys.readouterr().out
 
-    for step, snapshot in enumerate(snapshots):
-        settled = [(key, "settled") for key in range(-1, step + 1)]
-        assert rows_of(snapshot) == [*settled, (step + 1, "new")]
-    reopened = Store(spark, store.path)
-    assert rows_of(reopened.read(LOG)) == [(0, "again")] * 5
-    assert len({Path(file).parent for file in reopened.read(LOG).inputFiles()}) < 3
-    superseded = reopened.superseded(STATE)
-    assert superseded and full_load not in superseded
-    assert all(Path(folder).is_dir() for folder in superseded)
 
+def test_merges_rewrite_only_their_partitions_and_remove_nothing(spark, store):
+    with store.commit() as commit:
+        commit.replace(DAYS, frame(spark, SCHEMA, [(1, "a"), (1, "b"), (2, "c"), (3, "d")]))
+    with store.commit() as commit:
+        changes = frame(spark, SCHEMA, [(1, "a"), (1, "new"), (2, "c")])
+        merge_rows(commit, DAYS, changes, ["value"], keep="value = 'new'")
+    assert rows_of(store.read(DAYS)) == [(1, "b"), (1, "new"), (3, "d")]
+    with store.commit() as commit:
+        accumulate(commit, DAYS, frame(spark, SCHEMA, [(1, "m"), (5, "z")]), value="max")
+    assert rows_of(store.read(DAYS)) == [(1, "new"), (3, "d"), (5, "z")]
+    assert rows_of(store.read(DAYS, [(3,), (9,)])) == [(3, "d")]
 
-def test_removals_and_replaced_partitions_hold_through_compaction(spark, store, monkeypatch):
-    monkeypatch.setattr(store_module, "COMPACT_AFTER", 3)
-    days = Table("days", SCHEMA, keys=("key",), partition_by=("key",), removed_if="value IS NULL")
-    steps = [
-        ([(1, "a"), (1, "b"), (2, "c"), (3, "d")], "abcd"),
-        ([(1, "e"), (1, "f"), (2, None)], "def"),
-        ([], "def"),
-    ]
-    for rows, expected in steps:
-        with store.commit() as commit:
-            commit.upsert(days, frame(spark, SCHEMA, rows))
-        assert rows_of(store.read(days), "value") == list(zip(expected))
-    assert rows_of(spark.read.parquet(store.location(days)), "value") == list(zip("def"))
+    superseded = [Path(folder) for folder in store.superseded(DAYS)]
+    assert [folder.name for folder in superseded] == ["key=1", "key=2", "key=1"]
+    assert all(folder.is_dir() for folder in superseded)
 
 
-def test_storage_stays_bounded_and_an_earlier_run_is_left_alone(spark, store):
-    sketch = Table("sketch", SCHEMA, grace=2)
-    for step in range(50):
-        with store.commit() as commit:
-            Path(commit.new_location(sketch)).mkdir(parents=True)
-        if step == 0:
-            store_module._written.clear()
-    left = {folder.name for folder in Path(store.path, "sketch").iterdir()}
-    assert left == {f"store_commit={number}" for number in (1, 48, 49, 50)}
-    assert len(store.superseded(sketch)) == 3
+def test_a_table_is_either_added_to_or_replaced(spark, store):
+    with store.commit() as commit:
+        with pytest.raises(ValueError, match="only be replaced"):
+            commit.add(STATE, frame(spark, SCHEMA, []))
+        with pytest.raises(ValueError, match="only be added to"):
+            commit.replace(LOG, frame(spark, SCHEMA, []))

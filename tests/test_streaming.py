@@ -64,16 +64,12 @@ def crash_once(monkeypatch):
     """Run a job so that it dies after writing a micro-batch but before publishing it."""
 
     def run(start):
-        mark = Store._mark
-
-        def fail_to_publish(self, number, kind, subject):
-            if kind == "done":
-                raise OSError("simulated crash")
-            mark(self, number, kind, subject)
+        def fail_to_publish(self, number, label):
+            raise OSError("simulated crash")
 
         crash = pytest.raises(StreamingQueryException, match="simulated")
         with monkeypatch.context() as patch, crash:
-            patch.setattr(Store, "_mark", fail_to_publish)
+            patch.setattr(Store, "_publish", fail_to_publish)
             start().awaitTermination()
 
     return run
@@ -115,7 +111,7 @@ def test_cell_counts(feed, store, deliver):
         seen = feed.observed[(owner == index) & feed.is_timed]
         span = min(seen, default=None), max(seen, default=None)
         expected.append((*cell, (owner == index).sum(), *span))
-    assert _in_hours(store.read(grids.LIVE_CELLS)) == expected
+    assert _in_hours(grids.read_live_cells(store)) == expected
 
 
 def test_window_counts(feed, store, deliver):
@@ -163,18 +159,19 @@ def test_a_small_batch_with_a_very_late_reading_reads_only_its_partitions(spark,
     start, settings, elsewhere = {
         "live": (outliers.start_live_outliers, [], ["zone=3"]),
         "sliding": (outliers.start_sliding_outliers, [HOUR], ["zone=3", "period=50"]),
-        "windows": (grids.start_window_counts, [HOUR] * 3, ["start_micros=180000000000"]),
+        "windows": (grids.start_window_counts, [HOUR] * 3, ["start_micros=180000000000", "zone=3"]),
     }[job]
-    positions, hours = [(0, 0), (0, 1), (70, 0), (1, 0), (1, 1)], np.array([0, 50, 50, 0, 100])
-    readings = Feed(Bag.of(positions), hours, hours, np.ones(5, bool)).table()
+    positions = [(0, 0), (0, 1), (70, 0), (70, 0), (1, 0), (1, 1)]
+    hours = np.array([0, 50, 50, 0, 0, 100])
+    readings = Feed(Bag.of(positions), hours, hours, np.ones(6, bool)).table()
     folder.mkdir()
-    pq.write_table(readings[:3], folder / "history.parquet")
+    pq.write_table(readings[:4], folder / "history.parquet")
     start(read_feed(spark, folder), 10, 1, store, *settings).awaitTermination()
     # These partitions are corrupted on purpose, so that reading them would fail.
     unrelated = [file for name in elsewhere for file in Path(store.path).rglob(f"{name}/**/part-*")]
     for file in unrelated:
         file.write_bytes(bytes(file.stat().st_size))
-    pq.write_table(readings[3:], folder / "batch.parquet")
+    pq.write_table(readings[4:], folder / "batch.parquet")
     start(read_feed(spark, folder), 10, 1, store, *settings).awaitTermination()
     assert unrelated and store.has_commit("batch-1")
 
@@ -186,7 +183,7 @@ def test_center_load(spark, feed, store, deliver):
     for hour, row in zip(feed.observed[feed.is_timed], gaps):
         loads.setdefault((hour, row.argmin() + 1), []).append(row.min())
     expected = sorted((*key, len(dists), max(dists)) for key, dists in loads.items())
-    assert _in_hours(store.read(centers.CENTER_LOAD)) == expected
+    assert _in_hours(centers.read_center_load(store)) == expected
 
 
 def test_kcenter_covers_the_feed_from_a_small_sketch(feed, store, deliver):
@@ -221,14 +218,13 @@ def test_files_are_loaded_once_and_ids_stay(tmp_path, store, crash_once):
 def test_a_batch_published_just_before_a_crash_is_not_applied_again(tmp_path, store, monkeypatch):
     (tmp_path / "in").mkdir()
     (tmp_path / "in" / "one.txt").write_text("1,2")
-    mark = Store._mark
+    publish = Store._publish
 
-    def publish_and_fail(self, number, kind, subject):
-        mark(self, number, kind, subject)
-        if kind == "done":
-            raise OSError("simulated crash")
+    def publish_and_fail(self, number, label):
+        publish(self, number, label)
+        raise OSError("simulated crash")
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(Store, "_mark", publish_and_fail)
+        patch.setattr(Store, "_publish", publish_and_fail)
         files.load_files(tmp_path / "in", store)
     assert files.load_files(tmp_path / "in", store).count() == 1
