@@ -4,13 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pointscope.jobs import batches, corrections, daily, publish, reports, tracking
+from pointscope.jobs import batches, corrections, daily, publish, reports, tiles, tracking
 from pointscope.operators import changes
 from pointscope.queries import sql
 from pointscope.queries.common import AUTO_K, PARTS, SLICE_D, TOP, D, M, job_store
-from pointscope.sources.tables import load_points, read_table
+from pointscope.sources.tables import load_centers, load_points, read_table, read_valid
 
 PYRAMID_LEVELS = 8
+TILES_PER_SIDE = 16
+
+# A center may take this many times an even share of the points.
+CAPACITY_SLACK = 1.25
 
 
 def grid_outlier_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -186,3 +190,16 @@ def cluster_tracking_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's dense clusters, as stored with their tracks and their links to the next day."""
     points = load_points(spark, data_dir, "observed_at")
     return tracking.track_clusters(points, SLICE_D, M, job_store(spark))
+
+
+def balanced_tiling_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the points in up to 256 compact, evenly filled tiles, and give each point's tile."""
+    points = read_valid(spark, data_dir, "points")
+    written = tiles.publish_tiles(points, TILES_PER_SIDE, job_store(spark))
+    return written.select("point_id", "x", "y", "tile")
+
+
+def capacity_assignment_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share the points among the 'square' centers at little total distance, overloading none."""
+    points, centers = load_points(spark, data_dir), load_centers(spark, data_dir, "square")
+    return publish.publish_assignment(points, centers, CAPACITY_SLACK, job_store(spark))
