@@ -25,6 +25,7 @@ from pointscope.llm.arrays import as_binary, as_bytes, offsets_of, owners, range
 from pointscope.llm.documents import broadcast_object, gathered, valid_text
 from pointscope.llm.memory import map_batches
 from pointscope.llm.tokenizer import ENCODE_BYTES, Tokenizer
+from pointscope.operators.regions import deal_out
 from pointscope.sources.files import Folder, escape_glob, task_file_system
 
 SEQUENCES = (
@@ -32,6 +33,9 @@ SEQUENCES = (
     "doc_ids ARRAY<BIGINT>, doc_offsets ARRAY<BIGINT>"
 )
 
+# A task packs about this many shards, until there would be too many tasks for one shuffle.
+SHARDS_PER_TASK, MAX_TASKS = 4, 1 << 17
+
 
 class RoomTree:
     """Open sequences by their room, in a segment tree that knows the most room below each node."""
@@ -181,7 +185,9 @@ def _deal_pieces(
     texts = docs.select(F.col("doc_id").cast("bigint"), identity, valid_text())
     pieces = map_batches(texts, cut, "doc_id BIGINT, repeat BIGINT, doc_offset BIGINT, ids BINARY")
     pieces = pieces.withColumn("lot", F.xxhash64(F.lit(seed), *pieces.columns)).drop("repeat")
-    return pieces.withColumn("shard", F.pmod("lot", F.lit(n_shards))).groupBy("shard")
+    pieces = pieces.withColumn("shard", F.pmod("lot", F.lit(n_shards)))
+    n_tasks = max(n_shards // SHARDS_PER_TASK, docs.sparkSession.sparkContext.defaultParallelism)
+    return deal_out(pieces, "shard", min(n_tasks, n_shards, MAX_TASKS)).groupBy("_task", "shard")
 
 
 def pack_documents(

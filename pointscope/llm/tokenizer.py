@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import base64
 import os
+from collections.abc import Iterator
 from functools import cached_property
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import regex
 import tiktoken
 
 from pointscope.llm.arrays import as_binary, as_bytes, offsets_of
@@ -24,6 +26,10 @@ MAX_VOCABULARY_BYTES = 64 << 20
 # Each distinct word of a slice is encoded once, so larger slices than usual pay off.
 ENCODE_BYTES = 4 << 20
 
+# The pattern backtracks through white space, on a stack that a very long run would overflow. What
+# it makes of a run is known, though: one piece, less the last character if more text follows.
+LONG_RUN = 1000
+
 # The next to last bytes of all white space characters outside ASCII, in UTF-8.
 _BEFORE_END_OF_SPACE = [0x80, 0x81, 0x9A, 0xC2]
 
@@ -68,17 +74,34 @@ class Tokenizer:
             "bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=self.ranks, special_tokens={}
         )
 
+    @cached_property
+    def _piece_encoding(self) -> tiktoken.Encoding:
+        return tiktoken.Encoding(
+            "piece", pat_str="(?s).+", mergeable_ranks=self.ranks, special_tokens={}
+        )
+
     @cached_property
     def _token_bytes(self) -> np.ndarray:
         lengths = np.zeros(self.end_of_document, np.int32)
         lengths[list(self.ranks.values())] = [len(token) for token in self.ranks]
         return lengths
 
+    def _encode_text(self, text: str, has_long_words: bool) -> Iterator[np.ndarray]:
+        """The ids of a text in parts, with long runs of white space kept from the pattern."""
+        long_runs, done = rf"(?<!\s)\s{{{LONG_RUN},}}+", 0
+        for run in regex.finditer(long_runs, text) if has_long_words else ():
+            start, stop = run.start(), run.end() - (run.end() < len(text))
+            yield self.encoding.encode_to_numpy(text[done:start], disallowed_special=())
+            yield self._piece_encoding.encode_to_numpy(text[start:stop], disallowed_special=())
+            done = stop
+        yield self.encoding.encode_to_numpy(text[done:], disallowed_special=())
+
     def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Encode each word as if alone, though in one call for as many as can safely be joined."""
         data, offsets = as_bytes(words)
         runs = as_binary(data, offsets[~_is_word_start(data, offsets)]).cast(pa.large_string())
-        ids = [self.encoding.encode_to_numpy(run, disallowed_special=()) for run in runs.tolist()]
+        has_long_words = (np.diff(offsets) >= LONG_RUN).any()
+        ids = [part for run in runs.tolist() for part in self._encode_text(run, has_long_words)]
         ids = np.concatenate([np.empty(0, np.uint32), *ids]).astype(self.dtype)
         return ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)
 

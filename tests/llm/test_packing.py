@@ -9,6 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from pointscope.llm import tokenizer as tokenizer_module
 from pointscope.llm.packing import best_fit_decreasing, pack_documents, read_shards, write_shards
 from tests.llm.corpora import documents, odd_rows, prose
 
@@ -17,8 +18,11 @@ FRAGMENTS = [" ", "  ", "the", "'s", *" \na'é1!\xa0 　\x85"]
 
 @settings(deadline=None, max_examples=300)
 @given(st.lists(st.none() | st.lists(st.sampled_from(FRAGMENTS)).map("".join) | st.text()))
-def test_encoding_words_once_equals_encoding_each_text(tokenizer, texts):
-    ids, offsets = tokenizer.encode(pa.array(texts, pa.string()))
+@pytest.mark.parametrize("long_run", [2, tokenizer_module.LONG_RUN])
+def test_encoding_words_once_equals_encoding_each_text(tokenizer, long_run, texts):
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(tokenizer_module, "LONG_RUN", long_run)
+        ids, offsets = tokenizer.encode(pa.array(texts, pa.string()))
     expected = [tokenizer.encoding.encode_ordinary(text or "") for text in texts]
     assert [ids[a:b].tolist() for a, b in pairwise(offsets)] == expected
 
@@ -77,6 +81,16 @@ def test_round_trip_through_sequences_and_files(spark, tokenizer, tmp_path):
         write_shards(documents(spark, rows), folder, tokenizer)
 
 
+def test_runs_of_two_million_characters_round_trip(spark, tokenizer):
+    runs = [" ", "\n", " \t\r\n\xa0\u3000", "z", "!", "7"]
+    texts = [f"a{run * (2_000_000 // len(run))}{end}" for run in runs for end in ("", "b")]
+    packed = pack_documents(documents(spark, list(enumerate(texts))), tokenizer).collect()
+    ids = [[] for _ in texts]
+    for doc_id, _, piece in sorted(segments(packed, tokenizer, 2048).elements()):
+        ids[doc_id] += piece
+    assert all(tokenizer.encoding.decode(own[:-1]) == text for own, text in zip(ids, texts))
+
+
 def test_an_empty_table(spark, tokenizer, tmp_path):
     assert pack_documents(documents(spark, []), tokenizer).isEmpty()
     assert write_shards(documents(spark, []), tmp_path / "none", tokenizer).isEmpty()
