@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pointscope.arguments import check_count
 from pointscope.kernels.batches import as_lists
 from pointscope.llm.arrays import GOLDEN, offsets_of, ranges, rows_as_binary
-from pointscope.llm.documents import annotate, broadcast_object
+from pointscope.llm.documents import annotate, broadcast_object, unwrap
 from pointscope.llm.words import ALPHANUMERIC, split_words
 from pointscope.plans.frames import aggregate, derive, union_all
 from pointscope.plans.lineage import materialize
@@ -164,26 +164,26 @@ def find_contamination(
     def hits_by_text(shard: int) -> DataFrame:
         tables = share(shard)
         hits = _search(docs.select("text"), tables).where("size(hit_words) > 0")
-        hits = hits.select(F.sha2("text", 256).alias("_text"), "hit_words", "item_ids")
-        hits = materialize(hits.distinct())
+        hits = materialize(hits.selectExpr(digest, "hit_words", "item_ids").distinct())
         tables.destroy()
         return hits
 
-    found = _search(docs.drop("_text", "_words", "_items"), share(0))
+    found, digest = _search(docs, share(0)), "sha2(text, 256) AS digest"
     if n_shards > 1:
         others = aggregate(
             union_all(hits_by_text(shard) for shard in range(1, n_shards)),
-            ["_text"],
-            _words="flatten(collect_list(hit_words))",
-            _items="flatten(collect_list(item_ids))",
+            ["digest"],
+            words="flatten(collect_list(hit_words))",
+            items="flatten(collect_list(item_ids))",
         )
         # Both sides come straight from storage, so Spark splits the partition of a hot text.
-        found = found.join(materialize(others), F.sha2("text", 256) == F.col("_text"), "left")
-        found = derive(
-            found,
-            hit_words="sort_array(array_union(hit_words, coalesce(_words, array())))",
-            item_ids="concat(item_ids, coalesce(_items, array()))",
-        ).drop("_text", "_words", "_items")
+        rows = found.selectExpr(digest, "struct(*) AS row")
+        merged = derive(
+            rows.join(materialize(others), "digest", "left"),
+            hit_words="sort_array(array_union(row.hit_words, coalesce(words, array())))",
+            item_ids="concat(row.item_ids, coalesce(items, array()))",
+        )
+        found = unwrap(merged, "hit_words", "item_ids")
     return derive(
         found,
         item_ids="sort_array(array_distinct(array_compact(item_ids)))",

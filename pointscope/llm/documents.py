@@ -20,9 +20,6 @@ from pointscope.plans.ranking import number_in_order
 # Tasks work through their text in slices of this size, which bounds their memory.
 SLICE_BYTES = 2 << 20
 
-# The column that ``with_keys`` adds.
-KEY = "_key"
-
 
 class _WithCode:
     """Pickles an object together with its class, and unpickles as the object itself."""
@@ -50,15 +47,17 @@ def sliced(
     return (batch[part] for batch in batches for part in _slices(batch[column], limit))
 
 
-def gathered(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
+def gathered(
+    batches: Iterable[pa.RecordBatch], limit: int, column: str = "text"
+) -> Iterator[pa.RecordBatch]:
     """Like ``sliced``, but short batches are joined for as long as they stay within ``limit``."""
     held, n_bytes = [], 0
-    for batch in sliced(batches, limit=limit):
-        if held and n_bytes + batch["text"].nbytes > limit:
+    for batch in sliced(batches, column, limit):
+        if held and n_bytes + batch[column].nbytes > limit:
             joined, held, n_bytes = pa.concat_batches(held), [], 0
             yield joined
         held.append(batch)
-        n_bytes += batch["text"].nbytes
+        n_bytes += batch[column].nbytes
     if held:
         yield pa.concat_batches(held)
 
@@ -95,13 +94,24 @@ def annotate(
 
 
 def with_keys(docs: DataFrame) -> DataFrame:
-    """Add ``KEY``, a number that is unique to the row and follows the order of the ids.
+    """``key, doc_id, text, row``. The caller's columns are in ``row``, where no name can clash.
 
-    That is the id itself, unless some are null or repeated. Then the table is numbered and stored.
+    The key is a number that is unique to the row and follows the order of the ids. That is the id
+    itself, unless some are null or repeated. Then the table is numbered and stored.
     """
+    rows = docs.select(F.struct("*").alias("row"))
     if docs.groupBy("doc_id").count().where("doc_id IS NULL OR count > 1").isEmpty():
-        return docs.withColumn(KEY, F.col("doc_id").cast("bigint"))
-    return number_in_order(docs, [F.asc_nulls_last("doc_id"), F.xxhash64("text")], KEY)
+        keyed = rows.withColumn("key", F.col("row.doc_id").cast("bigint"))
+    else:
+        order = [F.asc_nulls_last("row.doc_id"), F.xxhash64("row.text")]
+        keyed = number_in_order(rows, order, "key")
+    return keyed.selectExpr("key", "row.doc_id AS doc_id", "string(row.text) AS text", "row")
+
+
+def unwrap(rows: DataFrame, *added: str) -> DataFrame:
+    """The columns inside ``row``, and then the ``added`` ones in place of any of the same name."""
+    kept = [name for name in rows.schema["row"].dataType.names if name.lower() not in added]
+    return rows.select(*(F.col("row")[name].alias(name) for name in kept), *added)
 
 
 def uniform(*values: Column | str) -> Column:

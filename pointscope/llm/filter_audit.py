@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pointscope.llm.arrays import as_bytes
-from pointscope.llm.documents import annotate
+from pointscope.llm.documents import annotate, unwrap
 from pointscope.llm.words import NON_SPACE, split_words
 from pointscope.plans.frames import aggregate, derive
 from pointscope.plans.lineage import materialize
@@ -116,9 +116,7 @@ def text_signals(docs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         salted_join(rows, firsts.drop("n"), ["digest"], "left"),
         is_copy="coalesce(doc_id > first_id, first_id IS NOT NULL)",
     )
-    signals = judged.drop("doc_id", "row", "digest", "first_id").columns
-    kept = [name for name in rows.schema["row"].dataType.names if name.lower() not in signals]
-    return judged.select(*(F.col("row")[name].alias(name) for name in kept), *signals)
+    return unwrap(judged, *judged.drop("doc_id", "row", "digest", "first_id").columns)
 
 
 def _count_edges(

@@ -1,9 +1,12 @@
-"""A MinHash LSH forest (Bawa et al., 2005) over the word shingles of a bounded group of texts.
+"""A MinHash LSH forest (Bawa et al., 2005) over the word shingles of texts.
 
 In each tree a text's *label* is a string of MinHash values, and the labels in sorted order form a
 prefix trie. Texts of Jaccard similarity ``s`` share a prefix of length ``d`` with probability
 ``s ** d``. A search starts with whole labels and shortens the prefix until it expects to have found
 the wanted share of its links.
+
+A label is packed into one number: a hash of the shortest prefix that any search needs, and then a
+few bits of each further value. Shortening a prefix is a shift, in SQL as well as in NumPy.
 """
 
 from __future__ import annotations
@@ -20,6 +23,9 @@ from pointscope.llm.words import NON_SPACE, Words, split_words
 # Numbers in one step of hashing or of intersecting, so that it stays in the processor's cache.
 STEP_VALUES = 1 << 18
 
+# The bits of a label for all values beyond the shortest prefix. Chance matches only add recall.
+TAIL_BITS = 16
+
 
 def _shingles(words: Words, values: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """A row of word values for every shingle, with 0 for missing words; and the count per text."""
@@ -54,44 +60,62 @@ class Forest(NamedTuple):
                 return depth
         raise ValueError(f"{self} has too few trees for its threshold and recall")
 
-    def labels(self, words: Words, depth: int) -> np.ndarray:
-        """MinHash values by text, tree and place, up to ``depth``; all 0 for a text of no words."""
+    def digit_bits(self) -> int:
+        """The bits that a label loses with each step to a shorter prefix."""
+        return TAIL_BITS // max(self.depth - self.shortest_prefix(), 1)
+
+    def shingle_hashes(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """A hash of every shingle, repeats included, and their number in each text."""
         rows, n_shingles = _shingles(words, words.hashes(), self.shingle_words)
-        hashes = mix(rows @ np.full(self.shingle_words, GOLDEN).cumprod()).astype(np.uint32) | 1
-        functions = np.arange(depth * self.n_trees, dtype=np.uint64) + np.uint64(self.seed << 32)
-        factors = mix(functions + GOLDEN).astype(np.uint32) | 1
+        return mix(rows @ np.full(self.shingle_words, GOLDEN).cumprod()), n_shingles
+
+    def labels(self, hashes: np.ndarray, n_shingles: np.ndarray) -> np.ndarray:
+        """The labels by text and tree, from ``shingle_hashes``. No two trees share a prefix."""
+        hashes = hashes.astype(np.uint32) | 1
+        functions = np.arange(self.depth * self.n_trees, dtype=np.uint64)
+        factors = mix(functions + np.uint64(self.seed << 32) + GOLDEN).astype(np.uint32) | 1
         starts = offsets_of(n_shingles)[:-1][n_shingles > 0]
         least = np.zeros((len(factors), len(n_shingles)), np.uint32)
         step = STEP_VALUES // (len(hashes) + 1) + 1
         for first in range(0, len(factors) if len(hashes) else 0, step):
             permuted = factors[first : first + step, None] * hashes
             least[first : first + step, n_shingles > 0] = np.minimum.reduceat(permuted, starts, 1)
-        return np.ascontiguousarray(least.reshape(depth, self.n_trees, -1).T)
 
-    def subtrees(self, words: Words) -> np.ndarray:
-        """For each text and tree, an id of the trie node that its search never leaves."""
-        prefixes = self.labels(words, self.shortest_prefix()).astype(np.uint64)
-        nodes = np.arange(self.n_trees, dtype=np.uint64)
-        for place in range(prefixes.shape[2]):
-            nodes = mix(nodes * GOLDEN + prefixes[:, :, place])
-        return nodes.view(np.int64)
+        values, shortest = least.reshape(self.depth, self.n_trees, -1), self.shortest_prefix()
+        labels, bits = np.arange(self.n_trees, dtype=np.uint64)[:, None], self.digit_bits()
+        for value in values[:shortest]:
+            labels = mix(labels * GOLDEN + value)
+        for value in values[shortest:]:
+            labels = labels << bits | mix(value.astype(np.uint64)) & (1 << bits) - 1
+        return np.ascontiguousarray(labels.T).view(np.int64)
+
+
+def count_distinct(hashes: np.ndarray, n_shingles: np.ndarray) -> np.ndarray:
+    """The size of each text's set of shingles, from ``Forest.shingle_hashes``."""
+    text_bits = len(n_shingles).bit_length()
+    tagged = owners(n_shingles).view(np.uint64) << 64 - text_bits | hashes >> text_bits
+    distinct, _ = np.unique(tagged, return_counts=True)
+    return np.bincount((distinct >> 64 - text_bits).view(np.int64), minlength=len(n_shingles))
 
 
 class Tries:
-    """The labels of every tree in sorted order. A trie node is a run with a common prefix."""
+    """The labels of all trees in sorted order. A trie node is a run with a common prefix."""
 
     def __init__(self, labels: np.ndarray):
-        order = np.argsort(labels.view(f"S{labels.strides[1]}")[:, :, 0], axis=0)
-        ordered = np.take_along_axis(labels, order[:, :, None], axis=0)
-        agrees = ordered == np.roll(ordered, 1, axis=0)
-        self.shared = np.logical_and.accumulate(agrees, axis=2).sum(axis=2)
-        self.place = np.argsort(order, axis=0)
+        self.sorted, self.place = np.unique(labels, return_inverse=True)
 
-    def meet(self, left: np.ndarray, right: np.ndarray, depth: int) -> np.ndarray:
-        """Whether each left and right text are under one node of this depth in any tree."""
-        runs = np.cumsum(self.shared < depth, axis=0, dtype=np.min_scalar_type(len(self.place)))
-        nodes = np.take_along_axis(runs, self.place, axis=0).T
-        return (nodes.take(left, 1)[:, :, None] == nodes.take(right, 1)[:, None, :]).any(axis=0)
+    def meet(self, left: np.ndarray, right: np.ndarray, dropped_bits: int) -> np.ndarray:
+        """Whether each left and right text are under one node in any tree, at some depth.
+
+        Each run notes its right texts as bits, and a left text unites the runs that it is in.
+        """
+        prefixes = self.sorted >> dropped_bits
+        run = np.append(0, np.cumsum(prefixes[1:] != prefixes[:-1]))[self.place]
+        below = np.zeros((run.max() + 1, len(right) // 8 + 1), np.uint8)
+        byte, bit = np.divmod(np.arange(len(right))[:, None], 8)
+        np.bitwise_or.at(below, (run[right], byte), (0x80 >> bit).astype(np.uint8))
+        met = np.bitwise_or.reduce(below[run[left]], axis=1)
+        return np.unpackbits(met, axis=1, count=len(right)).view(bool)
 
 
 class ShingleSets:
@@ -119,35 +143,53 @@ class ShingleSets:
         return common / (self.sizes[a] + self.sizes[b] - common)
 
 
+class Links(NamedTuple):
+    """The ends and the similarity of each verified link, and where each text's search ended."""
+
+    a: np.ndarray
+    b: np.ndarray
+    similarity: np.ndarray
+    depth: np.ndarray
+
+
 def find_links(
-    texts: pa.Array, is_left: np.ndarray, is_right: np.ndarray, forest: Forest
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The verified links between two disjoint groups of texts, or inside one: ends and similarity.
+    texts: pa.Array,
+    labels: np.ndarray,
+    groups: np.ndarray,
+    is_left: np.ndarray,
+    is_right: np.ndarray,
+    forest: Forest,
+) -> Links:
+    """The links between two disjoint sides of some texts, or inside one; none within ``groups``.
 
     A link that had the chance ``p`` of being found so far stands for ``1 / p`` links. Every text
     also reckons with one more link right at the threshold. It goes on shortening its prefix until,
     by that estimate, it has reached the forest's recall.
     """
-    words = split_words(texts, NON_SPACE)
-    tries = Tries(forest.labels(words, forest.depth))
-    sets = ShingleSets(words, forest.shingle_words)
+    tries, sets = Tries(labels), ShingleSets(split_words(texts, NON_SPACE), forest.shingle_words)
     left, right = np.flatnonzero(is_left), np.flatnonzero(is_right)
     untested = (left[:, None] < right) | ~is_right[left, None]
+    untested &= groups[left, None] != groups[right]
+    sizes = sets.sizes[left, None], sets.sizes[right]
+    untested &= np.minimum(*sizes) / np.maximum(*sizes) >= forest.threshold
+
     a, b, similarity = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
-    for depth in range(forest.depth, forest.shortest_prefix() - 1, -1):
-        i, j = np.nonzero(untested & tries.meet(left, right, depth))
-        untested[i, j] = False
-        exact = sets.similarity(left[i], right[j])
-        is_link = exact >= forest.threshold
-        a, b = np.append(a, left[i[is_link]]), np.append(b, right[j[is_link]])
-        similarity = np.append(similarity, exact[is_link])
+    shortest, bits = forest.shortest_prefix(), forest.digit_bits()
+    enough = np.full(len(texts), shortest, np.int32)
+    for depth in range(forest.depth, shortest - 1, -1):
+        if untested.any():
+            i, j = np.nonzero(untested & tries.meet(left, right, bits * (forest.depth - depth)))
+            untested[i, j] = False
+            exact = sets.similarity(left[i], right[j])
+            is_link = exact >= forest.threshold
+            a, b = np.append(a, left[i[is_link]]), np.append(b, right[j[is_link]])
+            similarity = np.append(similarity, exact[is_link])
 
         ends, stands_for = np.append(a, b), np.tile(1 / forest.chance(similarity, depth), 2)
         found = np.bincount(ends, minlength=len(texts)) + 1
         borderline = 1 / forest.chance(forest.threshold, depth)
         expected = np.bincount(ends, stands_for, len(texts)) + borderline
         goes_on = found < forest.recall * expected
+        enough[~goes_on & (enough < depth)] = depth
         untested &= goes_on[left, None] | goes_on[right]
-        if not untested.any():
-            break
-    return a, b, similarity
+    return Links(a, b, similarity, enough)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pointscope.arguments import check_count, check_radius
-from pointscope.llm.documents import KEY, with_keys
+from pointscope.llm.documents import with_keys
 from pointscope.plans.frames import aggregate, derive, union_all
 from pointscope.plans.lineage import materialize, scratch_scope
 from pointscope.plans.ranking import number_in_order
@@ -25,6 +25,10 @@ from pointscope.plans.sizing import broadcast_if_few
 # Documents in a leaf of the reduction tree on average, and the most children of a node.
 FAN_IN = 256
 
+# If a leftover is so large that its source misses the target by this share, it is settled and the
+# other documents are rounded again to what remains, up to so many times.
+TOLERANCE, MAX_RETRIES = 0.02, 3
+
 # The table of sources is broadcast up to this size, counting 64 bytes and the name for each.
 MAX_BROADCAST_BYTES = 32 << 20
 
@@ -61,7 +65,7 @@ def _with_targets(sources: DataFrame, share: float, max_copies: int) -> DataFram
 
 def _residual(doc: str, mass: str, won: str) -> str:
     """SQL: a document that is still fractional, with the keys of those rounded up so far."""
-    return f"struct({doc}.{KEY} AS {KEY}, {doc}.size AS size, {mass} AS mass, {won} AS won)"
+    return f"struct({doc}.key AS key, {doc}.size AS size, {mass} AS mass, {won} AS won)"
 
 
 def _pivot(lot: str) -> str:
@@ -69,7 +73,7 @@ def _pivot(lot: str) -> str:
     total = "(held.mass + other.mass)"
 
     def favor(one: str, rest: str) -> str:
-        filled = _residual(rest, f"{total} - {one}.size", f"array_append(held.won, {one}.{KEY})")
+        filled = _residual(rest, f"{total} - {one}.size", f"array_append(held.won, {one}.key)")
         return f"if({total} >= {one}.size, {filled}, {_residual(one, total, 'held.won')})"
 
     gain, loss = (f"(least({doc}.size, {total}) - {doc}.mass)" for doc in ("held", "other"))
@@ -80,23 +84,34 @@ def _pivot(lot: str) -> str:
 def _reduce_nodes(open_docs: DataFrame, seed: int, level: int) -> DataFrame:
     """One row per node of the tree: its residual document, and the keys that were rounded up."""
     # The largest go first, so that they are settled against smaller ones and a small one is left.
-    members = f"sort_array(collect_list(struct(size, {KEY}, mass)), false)"
-    nodes = aggregate(open_docs, ["source", "node"], members=members)
+    members = "sort_array(collect_list(struct(size, key, mass)), false)"
+    node = ["source", "target", "node"]
+    nodes = aggregate(open_docs, node, members=members)
     first = _residual("members[0]", "members[0].mass", "cast(array() AS ARRAY<BIGINT>)")
-    lot = f"(shiftrightunsigned(xxhash64({seed}, {level}, other.{KEY}), 11) / pow(2, 53))"
+    lot = f"(shiftrightunsigned(xxhash64({seed}, {level}, other.key), 11) / pow(2, 53))"
     rest = "slice(members, 2, size(members))"
     outcome = f"aggregate({rest}, {first}, (held, other) -> {_pivot(lot)})"
-    return materialize(nodes.selectExpr("source", "node", f"inline(array({outcome}))"))
+    return materialize(nodes.selectExpr(*node, f"inline(array({outcome}))"))
 
 
-def _rounded_up(open_docs: DataFrame, n_leaves: int, seed: int) -> DataFrame:
-    """The keys that get one more copy, from ``source, node, KEY, size`` and fractional ``mass``."""
-    levels = [_reduce_nodes(open_docs, seed, 0)]
+def _rounded_up(open_docs: DataFrame, n_leaves: int, seed: int, retries: int) -> DataFrame:
+    """The keys that get one more copy, where ``wanted`` of a source's ``open`` words are due."""
+    fractional = derive(open_docs, mass="size * least(greatest(wanted / open, 0), 1)")
+    levels = [_reduce_nodes(fractional, seed, 0)]
     while FAN_IN ** (len(levels) - 1) < n_leaves:
         residuals = derive(levels[-1], node=f"node DIV {FAN_IN}")
         levels.append(_reduce_nodes(residuals, seed, len(levels)))
-    leftovers = levels[-1].where("2 * mass >= size").select(KEY)
-    return union_all([leftovers, *(level.select(F.explode("won").alias(KEY)) for level in levels)])
+    won = union_all(level.selectExpr("source", "explode(won) AS key") for level in levels)
+    leftovers = derive(levels[-1], gets="if(2 * mass >= size, size, 0)")
+
+    large = leftovers.where(f"abs(gets - mass) > {TOLERANCE} * target")
+    if retries and not large.isEmpty():
+        large = large.selectExpr("source", "struct(key, size, gets) AS settled")
+        others = _join_on_source(open_docs, large).where("key != settled.key")
+        others = derive(others, wanted="wanted - settled.gets", open="open - settled.size")
+        again = _rounded_up(materialize(others.drop("settled")), n_leaves, seed, retries - 1)
+        won = union_all([_join_on_source(won, large, "anti"), again])
+    return leftovers.where("gets > 0").select("key").union(won.select("key"))
 
 
 def _plan(
@@ -106,7 +121,7 @@ def _plan(
     check_count("max_copies", max_copies, 1)
     size = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("bigint")
     with scratch_scope(keyed.sparkSession) as keep:
-        sizes = materialize(keyed.select(KEY, "doc_id", "source", size.alias("size")))
+        sizes = materialize(keyed.select("key", "doc_id", "row.source", size.alias("size")))
         sources = aggregate(sizes, ["source"], source_size="sum(size)", n_docs="count(*)")
         weights = weights.where("weight > 0 AND weight < double('inf')")
         weights = aggregate(weights, ["source"], weight="double(max(weight))")
@@ -121,14 +136,15 @@ def _plan(
         rated = derive(rated, rate="if(size > 0, target / source_size, 0)")
         open_docs = derive(
             rated.where("rate > floor(rate)"),
-            mass="size * (rate - floor(rate))",
-            node=f"pmod(xxhash64({KEY}, {seed}), ceil(n_docs / {FAN_IN}))",
+            open="source_size",
+            wanted="source_size * (rate - floor(rate))",
+            node=f"pmod(xxhash64(key, {seed}), ceil(n_docs / {FAN_IN}))",
         )
-        extra = _rounded_up(open_docs, math.ceil((most_docs or 0) / FAN_IN), seed)
-        planned = rated.join(derive(extra, extra="1"), KEY, "left")
+        extra = _rounded_up(open_docs, math.ceil((most_docs or 0) / FAN_IN), seed, MAX_RETRIES)
+        planned = rated.join(derive(extra, extra="1"), "key", "left")
         planned = derive(planned, copies="int(floor(rate)) + coalesce(extra, 0)")
         columns = "doc_id", "size", "source_size", "target", "size * copies AS taken"
-        return keep(planned.selectExpr(KEY, *columns, "copies", "source"))
+        return keep(planned.selectExpr("key", *columns, "copies", "source"))
 
 
 def plan_mix(
@@ -142,13 +158,14 @@ def plan_mix(
 
     A document gets its source's target over its size in copies, rounded up or down at random and
     without bias. Only one leftover per source is rounded to the nearer side instead, so a source
-    misses its target by at most half of one document.
+    misses its target by at most half of one document. Where that is more than ``TOLERANCE``, its
+    other documents make up for it as far as they can.
 
     Null is a source like any other. A source with no positive, finite weight gets nothing, and one
     with several gets the largest. Null and empty texts have size 0 and get no copies. Repeated
     rows are separate documents.
     """
-    return _plan(with_keys(docs), weights, share, max_copies, seed).drop(KEY)
+    return _plan(with_keys(docs), weights, share, max_copies, seed).drop("key")
 
 
 def mix_sources(
@@ -157,6 +174,5 @@ def mix_sources(
     """The rows of ``docs``, each as many times as ``plan_mix`` says. Copies keep their id."""
     keyed = with_keys(docs)
     plan = _plan(keyed, weights, share, max_copies, seed).where("copies > 0")
-    plan = broadcast_if_few(plan.select(KEY, "copies"))
-    rows = keyed.select(KEY, F.struct("*").alias("row")).join(plan, KEY)
-    return rows.select(F.inline(F.array_repeat("row", F.col("copies")))).drop(KEY)
+    rows = keyed.join(broadcast_if_few(plan.select("key", "copies")), "key")
+    return rows.select(F.inline(F.array_repeat("row", F.col("copies"))))

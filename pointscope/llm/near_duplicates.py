@@ -1,57 +1,42 @@
 """A self-join of documents on the Jaccard similarity of their word shingles, and its classes.
 
-Exact copies collapse to one text first. The top of the LSH forest is a table of (subtree, text)
-rows, which tells which texts have any company at all. Those are gathered in bounded *blocks* of
-probable near copies. Every two blocks that share a subtree form a *tile*, where the forest is
-searched and the candidates are verified on their exact shingles.
-
-A pair of texts belongs to one tile, so no link is counted twice. A text usually travels once, and a
-huge group of near copies is spread over many tiles. Tiles report counts and a spanning forest, so
-classes are found without listing the pairs of a group.
+Exact copies collapse to one text first. The distinct texts enter a MinHash LSH forest, whose
+candidates (see ``forest_search``) are verified on their exact shingles. The search reports counts
+and a spanning forest, so classes are found without listing the pairs of a group.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from pointscope.kernels.batches import regroup, split_groups
-from pointscope.kernels.graphs import lowest_reachable
 from pointscope.llm.components import lowest_connected
-from pointscope.llm.documents import KEY, annotate, with_keys
-from pointscope.llm.lsh_forest import Forest, find_links
-from pointscope.llm.memory import map_batches
+from pointscope.llm.documents import annotate, with_keys
+from pointscope.llm.forest_search import ForestSearch
+from pointscope.llm.lsh_forest import Forest, count_distinct
 from pointscope.llm.words import NON_SPACE, split_words
-from pointscope.plans.frames import aggregate, derive
+from pointscope.plans.frames import aggregate, derive, union_all
 from pointscope.plans.lineage import materialize, scratch_scope
 from pointscope.plans.sizing import broadcast_if_few
 from pointscope.plans.skew import salted_join
 
-# A block holds at most about this many texts and words, which bounds a tile's memory.
-BLOCK_TEXTS, BLOCK_WORDS = 1024, 1 << 19
-
-# A group is cut sooner, for the sake of parallel work, until it has this many blocks.
-SMALL_BLOCK_TEXTS, SMALL_BLOCKS = 128, 24
-
 
 def _sign(keyed: DataFrame, forest: Forest) -> tuple[DataFrame, DataFrame]:
-    """``key, doc_id, digest`` for every row, and the subtrees of each distinct text with words."""
+    """``key, doc_id, digest`` for every row, and the labels of each distinct text with words."""
+    forest.shortest_prefix()
 
     def measure(texts: pa.Array) -> list:
         words = split_words(texts, NON_SPACE)
-        subtrees = pa.FixedSizeListArray.from_arrays(forest.subtrees(words).ravel(), forest.n_trees)
-        return [words.per_text(), subtrees]
+        shingles = forest.shingle_hashes(words)
+        labels = pa.FixedSizeListArray.from_arrays(forest.labels(*shingles).ravel(), forest.n_trees)
+        return [words.per_text(), count_distinct(*shingles), labels]
 
-    rows = keyed.selectExpr(f"{KEY} AS key", "doc_id", "string(text) AS text")
-    signed = annotate(rows, "n_words BIGINT, subtrees ARRAY<BIGINT>", measure)
+    fields = "n_words BIGINT, size BIGINT, labels ARRAY<BIGINT>"
+    signed = annotate(keyed.select("key", "doc_id", "text"), fields, measure)
     signed = materialize(derive(signed, digest="unhex(sha2(coalesce(text, ''), 256))").drop("text"))
     texts = aggregate(
         signed.where("n_words > 0"),
-        ["digest", "n_words", "subtrees"],
+        ["digest", "n_words", "size", "labels"],
         key="min(key)",
         doc_id="min_by(doc_id, key)",
         n_copies="count(*)",
@@ -59,85 +44,29 @@ def _sign(keyed: DataFrame, forest: Forest) -> tuple[DataFrame, DataFrame]:
     return signed.select("key", "doc_id", "digest"), materialize(texts)
 
 
-def _members(texts: DataFrame) -> DataFrame:
-    """The texts that share any subtree, with just those ``subtrees`` and a ``leader``.
-
-    Near copies nearly always follow the same leader, since they meet it in some tree.
-    """
-    entries = texts.selectExpr("key", "explode(subtrees) AS subtree")
-    shared = aggregate(entries, ["subtree"], n="count(*)", leader="min(xxhash64(key))")
-    entries = salted_join(entries, shared.where("n > 1"), ["subtree"])
-    members = aggregate(entries, ["key"], leader="min(leader)", subtrees="collect_list(subtree)")
-    return materialize(members.join(texts.drop("digest", "subtrees"), "key"))
-
-
-def _blocks(members: DataFrame) -> DataFrame:
-    """``subtree, block, keys``: the members of each block in each subtree."""
-    n_blocks = (
-        f"ceil(greatest(count(*) / {BLOCK_TEXTS}, sum(n_words) / {BLOCK_WORDS}, "
-        f"least(count(*) / {SMALL_BLOCK_TEXTS}, {SMALL_BLOCKS})))"
-    )
-    sized = salted_join(members, aggregate(members, ["leader"], n_blocks=n_blocks), ["leader"])
-    placed = sized.selectExpr(
-        "explode(subtrees) AS subtree",
-        "xxhash64(leader, pmod(xxhash64(key, leader), n_blocks)) AS block",
-        "key",
-    )
-    return materialize(aggregate(placed, ["subtree", "block"], keys="collect_list(key)"))
-
-
-def _tiles(keyed: DataFrame, members: DataFrame) -> DataFrame:
-    """Each text once per tile ``low, high`` in which it shares a subtree with the other side."""
-    blocks = _blocks(members)
-    meetings = salted_join(blocks, blocks.selectExpr("subtree", "block AS other"), ["subtree"])
-    sides = aggregate(
-        meetings.where("block != other OR size(keys) > 1"),
-        ["block", "other"],
-        keys="array_distinct(flatten(collect_list(keys)))",
-    )
-    visits = sides.selectExpr(
-        "least(block, other) AS low",
-        "greatest(block, other) AS high",
-        "block",
-        "explode(keys) AS key",
-    )
-    rows = keyed.selectExpr(f"{KEY} AS key", "string(text) AS text")
-    wanted = rows.join(broadcast_if_few(members.select("key", "doc_id", "n_copies")), "key")
-    # Spark's estimates ignore that visits multiply rows, so it must not choose to broadcast.
-    return wanted.join(visits.hint("merge"), "key")
-
+def _all_links(search: ForestSearch) -> DataFrame:
+    """The findings of both passes, in which no link is reported twice."""
+    first = search.whole_labels()
+    settled = first.selectExpr("key", "block AS group", "1L AS group_size", "depth")
+    return first.union(search.shorter_prefixes(settled))
 
-def _search_tiles(tiles: DataFrame, forest: Forest, report: Callable, schema: str) -> DataFrame:
-    """Apply ``report(tile, a, b, similarity)`` to the links of every tile."""
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def reports() -> Iterator[pa.RecordBatch]:
-            for tile in split_groups(batches, ["low", "high"]):
-                block, low, high = (tile[name].to_numpy() for name in ("block", "low", "high"))
-                texts = tile["text"].combine_chunks()
-                links = find_links(texts, block == low, block == high, forest)
-                yield pa.record_batch(report(tile, *links))
+def _roots(findings: DataFrame) -> DataFrame:
+    """``key, root`` for every text that is connected to a lower one."""
+    edges = findings.where("root < key").selectExpr("key AS node", "root AS lower")
+    return lowest_connected(edges).toDF("key", "root")
 
-        for table in regroup(reports(), 10_000):
-            yield from table.to_batches()
 
-    grouped = tiles.repartition("low", "high").sortWithinPartitions("low", "high")
-    return map_batches(grouped, search, schema)
-
-
-def _pairs(tile: pa.Table, a: np.ndarray, b: np.ndarray, similarity: np.ndarray) -> dict:
-    key, doc_id = tile["key"].to_numpy(), tile["doc_id"].combine_chunks().cast(pa.int64())
-    a, b = np.where(key[a] < key[b], [a, b], [b, a])
-    return {"doc_id": doc_id.take(a), "other_doc_id": doc_id.take(b), "similarity": similarity}
-
-
-def _summary(tile: pa.Table, a: np.ndarray, b: np.ndarray, _: np.ndarray) -> dict:
-    key, n_copies = tile["key"].to_numpy(), tile["n_copies"].to_numpy()
-    by_key = np.argsort(key)
-    rank = np.argsort(by_key)
-    linked, root = (by_key[ranks] for ranks in lowest_reachable(rank[a], rank[b]))
-    n_near = np.bincount(np.append(a, b), n_copies[np.append(b, a)]).astype(np.int64)
-    return {"key": key[linked], "root": key[root], "n_near": n_near[linked]}
+def _connect(search: ForestSearch) -> DataFrame:
+    """The ``_roots`` of all links, without comparing texts that are already in one class."""
+    first = search.whole_labels(connect=True)
+    roots = _roots(first)
+    facts = union_all([first.select("key", "depth"), roots])
+    classes = aggregate(facts, ["key"], group="coalesce(min(root), key)", depth="min(depth)")
+    classes = materialize(classes)
+    sizes = aggregate(classes, ["group"], group_size="count(*)")
+    further = search.shorter_prefixes(salted_join(classes, sizes, ["group"])).where("root < key")
+    return roots if further.isEmpty() else _roots(roots.union(further.select("key", "root")))
 
 
 def similar_pairs(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
@@ -146,22 +75,36 @@ def similar_pairs(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
     The first of its exact copies stands for each text, and the earlier text is on the left. The
     result is quadratic in the size of a group of near copies; ``similarity_classes`` is not.
     """
-    forest.shortest_prefix()
-    keyed = with_keys(docs)
-    tiles = _tiles(keyed, _members(_sign(keyed, forest)[1]))
-    schema = "doc_id BIGINT, other_doc_id BIGINT, similarity DOUBLE"
-    return _search_tiles(tiles, forest, _pairs, schema)
+    with scratch_scope(docs.sparkSession) as keep:
+        keyed = with_keys(docs)
+        _, texts = _sign(keyed, forest)
+        found = _all_links(ForestSearch(texts, keyed, forest, list_links=True))
+        ids = texts.selectExpr("key", "bigint(doc_id) AS doc_id")
+        links = found.join(ids, "key").selectExpr("doc_id", "inline(links)")
+        pairs = links.join(ids.toDF("other", "other_doc_id"), "other")
+        return keep(pairs.select("doc_id", "other_doc_id", "similarity"))
 
 
-def _classes(keyed: DataFrame, forest: Forest) -> DataFrame:
-    forest.shortest_prefix()
-    with scratch_scope(keyed.sparkSession) as keep:
+def similarity_classes(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
+    """``doc_id, class_id, n_links, n_copies, is_first`` for every document.
+
+    Two documents are linked if the Jaccard similarity of their sets of shingles reaches the
+    forest's threshold. Words lie between ASCII white space, A-Z count as lower case, and a text
+    with too few words is one shingle. Every link is verified exactly, and the expected share of
+    links that is found is at least the forest's recall.
+
+    A class is a connected group of links, named by the id of its first document. ``n_links`` counts
+    a document's partners with all their copies, and ``n_copies`` the rows with just its text. Texts
+    that are null or have no words are linked to nothing, and each is a class with one copy.
+    Repeated rows are copies, of which one is first.
+    """
+    with scratch_scope(docs.sparkSession) as keep:
+        keyed = with_keys(docs)
         rows, texts = _sign(keyed, forest)
-        members, schema = _members(texts), "key BIGINT, root BIGINT, n_near BIGINT"
-        found = materialize(_search_tiles(_tiles(keyed, members), forest, _summary, schema))
-        edges = found.where("root < key").selectExpr("key AS node", "root AS lower")
-        roots = lowest_connected(edges).toDF("key", "root")
-        roots = salted_join(roots, members.selectExpr("key AS root", "doc_id AS root_id"), ["root"])
+        search = ForestSearch(texts, keyed, forest)
+        found = _all_links(search)
+        names = search.members.selectExpr("key AS root", "doc_id AS root_id")
+        roots = salted_join(_roots(found), names, ["root"])
         n_near = aggregate(found, ["key"], n_near="sum(n_near)")
         per_text = texts.join(roots, "key", "left").join(n_near, "key", "left").selectExpr(
             "digest",
@@ -171,7 +114,6 @@ def _classes(keyed: DataFrame, forest: Forest) -> DataFrame:
             "n_copies - 1 + coalesce(n_near, 0) AS n_links",
         )
         classes = salted_join(rows, per_text, ["digest"], "left").selectExpr(
-            f"key AS {KEY}",
             "doc_id",
             "if(first_key IS NULL, doc_id, class_id) AS class_id",
             "coalesce(n_links, 0) AS n_links",
@@ -181,24 +123,16 @@ def _classes(keyed: DataFrame, forest: Forest) -> DataFrame:
         return keep(classes)
 
 
-def similarity_classes(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
-    """``doc_id, class_id, n_links, n_copies, is_first`` for every document.
-
-    Two documents are linked if the Jaccard similarity of their sets of shingles reaches the
-    forest's threshold. Words lie between ASCII white space, A-Z count as lower case, and a text
-    with too few words is one shingle. Every link is verified exactly, and the expected share of
-    links that is found is at least the forest's recall.
+def drop_near_duplicates(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
+    """The rows of ``docs`` that are the first of their class in ``similarity_classes``.
 
-    A class is a connected group of links, named by the id of its first document. ``n_links`` counts
-    a document's partners with all their copies, and ``n_copies`` the rows with just its text. Texts
-    that are null or have no words are linked to nothing, and each is a class with one copy.
-    Repeated rows are copies, of which one is first.
+    No links are counted, so the work for a group of near copies is linear in its size.
     """
-    return _classes(with_keys(docs), forest).drop(KEY)
-
-
-def drop_near_duplicates(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
-    """The rows of ``docs`` that are the first of their class in ``similarity_classes``."""
     keyed = with_keys(docs)
-    others = _classes(keyed, forest).where(~F.col("is_first")).select(KEY)
-    return keyed.join(broadcast_if_few(others), KEY, "left_anti").drop(KEY)
+    with scratch_scope(docs.sparkSession) as keep:
+        rows, texts = _sign(keyed, forest)
+        copied = texts.where("n_copies > 1").selectExpr("digest", "key AS first_key")
+        copies = salted_join(rows, copied, ["digest"]).where("key > first_key")
+        near_copies = _connect(ForestSearch(texts, keyed, forest))
+        others = keep(copies.select("key").union(near_copies.select("key")))
+    return keyed.join(broadcast_if_few(others), "key", "left_anti").select("row.*")

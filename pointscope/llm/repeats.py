@@ -7,27 +7,34 @@ hashes, so the result is exact.
 A splitter may fall among suffixes with the same leading bytes; that is how a passage in a third of
 all documents is shared out. Whatever such suffixes leave unsettled in their own buckets is compared
 across the boundaries in a further, much smaller pass.
+
+Whatever its size, the corpus is searched for suffixes twice: to sample them, and to deal them. If
+the buckets are too many for one shuffle, they are dealt to storage in *sweeps* of adjacent buckets.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pointscope.arguments import check_count
 from pointscope.llm.arrays import as_binary, mix, offsets_of, rows_as_binary
-from pointscope.llm.documents import KEY, sliced, with_keys
+from pointscope.llm.documents import gathered, unwrap, with_keys
+from pointscope.llm.memory import map_batches
 from pointscope.llm.suffixes import STRETCH, Suffixes, repeated_windows, sample_suffixes, unpack
 from pointscope.plans.frames import aggregate, derive, union_all
-from pointscope.plans.lineage import discarding_shuffles, materialize, scratch_scope
+from pointscope.plans.lineage import discarding_shuffles, materialize, scratch_path, scratch_scope
 from pointscope.plans.ranking import number_in_order
 from pointscope.plans.sizing import shuffle_partitions
+from pointscope.sources.files import escape_glob
 
 # Suffixes are dealt by this many leading bytes: few enough that anchors have room to be shared,
 # and enough that unrelated suffixes rarely agree in all of them.
@@ -40,14 +47,23 @@ PACK_BYTES = 8 << 20
 MIN_SAMPLES_PER_BUCKET, MAX_SAMPLES_PER_BUCKET = 16, 1024
 MAX_MIN_BYTES = 1024
 
+# The removed ranges are broadcast up to this size. Beyond it, the documents are shuffled to them.
+MAX_BROADCAST_BYTES = 32 << 20
+
+_PACKS = "bucket INT, texts BINARY, origins BINARY"
 _FINDINGS = "key BIGINT, start INT, stop INT, bytes BINARY"
 
 
 def _suffixes(batches: Iterator[pa.RecordBatch], width: int, lead: int) -> Iterator[Suffixes]:
-    for pieces in sliced(batches, "bytes", PACK_BYTES):
+    for pieces in gathered(batches, PACK_BYTES, "bytes"):
         yield from sample_suffixes(pieces, width, lead)
 
 
+def _stored_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[Suffixes]:
+    for packs in gathered(batches, PACK_BYTES, "texts"):
+        yield unpack(packs["texts"].to_pylist(), packs["origins"].to_pylist())
+
+
 def _splitters(pieces: DataFrame, width: int, lead: int, bucket_size: int) -> tuple[DataFrame, int]:
     """``bucket, splitter``: the lowest sort key of each bucket but the first; and their number."""
     stride = math.ceil(bucket_size / MAX_SAMPLES_PER_BUCKET)
@@ -58,7 +74,7 @@ def _splitters(pieces: DataFrame, width: int, lead: int, bucket_size: int) -> tu
             chosen = suffixes.take(mix(mix(key) + start) % stride == 0)
             yield pa.record_batch({"splitter": rows_as_binary(chosen.sort_keys(lead))})
 
-    samples = materialize(pieces.mapInArrow(sample, "splitter BINARY"))
+    samples = materialize(map_batches(pieces, sample, "splitter BINARY"))
     n_samples = samples.count()
     step = min(n_samples // shuffle_partitions(pieces), bucket_size // stride)
     step = max(step, MIN_SAMPLES_PER_BUCKET)
@@ -85,46 +101,67 @@ def _findings(bucket: Suffixes, bounds: list[bytes], width: int, lead: int) -> p
     return pa.concat_tables([spans, stretches], promote_options="default")
 
 
-def _sweep(pieces: DataFrame, bounds: np.ndarray, width: int, lead: int) -> DataFrame:
-    """The ``_FINDINGS`` of the buckets between consecutive ``bounds``."""
-    shared = pieces.sparkSession.sparkContext.broadcast(bounds)
+def _deal(rows: DataFrame, read: Callable, bounds: Broadcast, lead: int) -> DataFrame:
+    """``_PACKS`` of the suffixes that ``read`` finds in the rows, by their range in ``bounds``."""
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for suffixes in _suffixes(batches, width, lead):
-            keys = suffixes.sort_keys(lead).view(shared.value.dtype).ravel()
-            bucket = np.searchsorted(shared.value, keys, "right") - 1
-            order = np.flatnonzero((bucket >= 0) & (bucket < len(shared.value) - 1))
-            order = order[np.argsort(bucket[order], kind="stable")]
-            buckets, sizes = np.unique(bucket[order], return_counts=True)
+        for suffixes in read(batches):
+            keys = suffixes.sort_keys(lead).view(bounds.value.dtype).ravel()
+            bucket = np.searchsorted(bounds.value, keys, "right") - 1
+            order = np.argsort(bucket, kind="stable")
+            buckets, sizes = np.unique(bucket, return_counts=True)
             packs = [suffixes.take(order[a:b]).pack() for a, b in pairwise(offsets_of(sizes))]
-            if packs:
-                columns = buckets.astype(np.int32), *map(pa.array, zip(*packs))
-                yield pa.record_batch(list(columns), ["bucket", "texts", "origins"])
+            columns = buckets.astype(np.int32), *map(pa.array, zip(*packs))
+            yield pa.record_batch(list(columns), ["bucket", "texts", "origins"])
+
+    return map_batches(rows, deal, _PACKS)
+
+
+def _sweep(rows: DataFrame, read: Callable, bounds: np.ndarray, width: int, lead: int) -> DataFrame:
+    """The ``_FINDINGS`` of the buckets between consecutive ``bounds``."""
+    shared = rows.sparkSession.sparkContext.broadcast(bounds)
 
     def compare(packs: pa.Table) -> pa.Table:
         bucket = packs["bucket"][0].as_py()
         suffixes = unpack(packs["texts"].to_pylist(), packs["origins"].to_pylist())
         return _findings(suffixes, shared.value[bucket : bucket + 2].tolist(), width, lead)
 
-    packs = pieces.mapInArrow(deal, "bucket INT, texts BINARY, origins BINARY")
-    buckets = packs.repartitionById(len(bounds) - 1, "bucket").groupBy("bucket")
-    findings = materialize(buckets.applyInArrow(compare, _FINDINGS))
+    packs = _deal(rows, read, shared, lead).repartitionById(len(bounds) - 1, "bucket")
+    findings = materialize(packs.groupBy("bucket").applyInArrow(compare, _FINDINGS))
     shared.destroy()
     return findings
 
 
+def _sort_buckets(
+    pieces: DataFrame, splitters: DataFrame, n_buckets: int, sweep_size: int, width: int, lead: int
+) -> DataFrame:
+    """The ``_FINDINGS`` of all buckets, from one scan of the pieces."""
+    spark, key_bytes = pieces.sparkSession, lead + STRETCH.itemsize
+    read = partial(_suffixes, width=width, lead=lead)
+
+    def bounds(low: int, high: int, step: int = 1) -> np.ndarray:
+        inner = splitters.where(f"bucket BETWEEN {low} AND {high} AND bucket % {step} = 0")
+        outer = [b""] * (low == 0) + [b"\xff" * key_bytes] * (high >= n_buckets)
+        return np.array(sorted(inner.toArrow()["splitter"].to_pylist() + outer), f"S{key_bytes}")
+
+    if n_buckets <= sweep_size:
+        return _sweep(pieces, read, bounds(0, n_buckets), width, lead)
+    path, coarse = scratch_path(spark), bounds(0, n_buckets, sweep_size)
+    dealt = _deal(pieces, read, spark.sparkContext.broadcast(coarse), lead)
+    dealt.write.partitionBy("bucket").parquet(path)
+    stored, sweeps = spark.read.schema(_PACKS).parquet(escape_glob(path)), []
+    for sweep, low in enumerate(range(0, n_buckets, sweep_size)):
+        packs, own = stored.where(f"bucket = {sweep}"), bounds(low, low + sweep_size)
+        sweeps.append(_sweep(packs, _stored_suffixes, own, width, lead))
+    return union_all(sweeps)
+
+
 def _repeated_spans(pieces: DataFrame, width: int, bucket_size: int, sweep_size: int) -> DataFrame:
     """``key, start, stop``: overlapping spans that cover just the windows with an earlier copy."""
     passes, lead = [], min(LEAD_BYTES, width)
     while True:
         splitters, n_buckets = _splitters(pieces, width, lead, bucket_size)
-        key_bytes, sweeps = lead + STRETCH.itemsize, []
-        for low, high in pairwise([*range(0, n_buckets, sweep_size), n_buckets]):
-            bounds = splitters.where(F.col("bucket").between(low, high)).toArrow()["splitter"]
-            outer = [b""] * (low == 0) + [b"\xff" * key_bytes] * (high == n_buckets)
-            bounds = np.array(sorted(bounds.to_pylist() + outer), f"S{key_bytes}")
-            sweeps.append(_sweep(pieces, bounds, width, lead))
-        passes.append(union_all(sweeps))
+        passes.append(_sort_buckets(pieces, splitters, n_buckets, sweep_size, width, lead))
         if n_buckets == 1:
             return union_all(passes).where("bytes IS NULL").drop("bytes")
         # From now on a boundary only parts equal windows, and each side keeps one of them.
@@ -142,8 +179,8 @@ def remove_repeats(
     order. They may cut a character, so ``kept`` is binary; ``make_valid_utf8`` turns it into text.
 
     A task sorts about ``bucket_size`` suffixes, one for every 35 bytes or so. ``sweep_size``
-    buckets are shuffled at a time, which bounds both the broadcast of splitters and the disk in
-    use, and each sweep reads the corpus again. Neither setting changes the result.
+    buckets are shuffled at a time, which bounds both the broadcast of splitters and the shuffle
+    files on the executors. Neither setting changes the result.
 
     Null and empty texts keep no bytes. Of repeated rows, one is the earliest and keeps its text.
     """
@@ -151,8 +188,8 @@ def remove_repeats(
         raise ValueError(f"min_bytes must be from 8 to {MAX_MIN_BYTES}, got {min_bytes!r}")
     check_count("bucket_size", bucket_size, 1)
     check_count("sweep_size", sweep_size, 1)
-    keyed, content = with_keys(docs), "binary(coalesce(string(text), ''))"
-    texts = keyed.selectExpr(f"{KEY} AS key", f"{content} AS content")
+    keyed, content = with_keys(docs), "binary(coalesce(text, ''))"
+    texts = keyed.selectExpr("key", f"{content} AS content")
     starts = f"sequence(0, greatest(length(content) - {min_bytes}, 0), {PIECE_BYTES})"
     piece = f"substring(content, start + 1, {PIECE_BYTES + min_bytes - 1}) AS bytes"
     pieces = texts.selectExpr("key", f"inline(transform({starts}, start -> (start, {piece})))")
@@ -161,23 +198,26 @@ def remove_repeats(
         ends = {f"{end}s": f"sort_array(collect_list({end}))" for end in ("start", "stop")}
         # With both ends sorted, there is a gap just where the next start is beyond a stop.
         merged = aggregate(spans, ["key"], **ends).selectExpr(
-            f"key AS {KEY}",
-            "filter(starts, (start, i) -> coalesce(start > get(stops, i - 1), true)) AS _starts",
-            "filter(stops, (stop, i) -> coalesce(stop < get(starts, i + 1), true)) AS _stops",
+            "key",
+            "filter(starts, (start, i) -> coalesce(start > get(stops, i - 1), true)) AS starts",
+            "filter(stops, (stop, i) -> coalesce(stop < get(starts, i + 1), true)) AS stops",
         )
         merged = keep(merged)
+    n_bytes = merged.selectExpr("coalesce(sum(80L + 8L * size(starts)), 0)").first()[0]
+    merged = F.broadcast(merged) if n_bytes <= MAX_BROADCAST_BYTES else merged
     joined = derive(
-        keyed.drop("_starts", "_stops").join(merged, KEY, "left"),
-        _bytes=content,
-        _starts="coalesce(_starts, array())",
-        _stops="coalesce(_stops, array())",
+        keyed.join(merged, "key", "left"),
+        content=content,
+        starts="coalesce(starts, array())",
+        stops="coalesce(stops, array())",
     )
     gaps = (
-        "zip_with(array_prepend(_stops, 0), array_append(_starts, length(_bytes)), "
-        "(a, b) -> string(substring(_bytes, a + 1, b - a)))"
+        "zip_with(array_prepend(stops, 0), array_append(starts, length(content)), "
+        "(a, b) -> string(substring(content, a + 1, b - a)))"
     )
-    return derive(
+    cut = derive(
         joined,
-        removed="zip_with(_starts, _stops, (start, stop) -> (start, stop))",
+        removed="zip_with(starts, stops, (start, stop) -> (start, stop))",
         kept=f"binary(concat_ws('', {gaps}))",
-    ).drop(KEY, "_bytes", "_starts", "_stops")
+    )
+    return unwrap(cut, "removed", "kept")

@@ -51,6 +51,7 @@ def test_matches_brute_force(spark, shard_bytes):
     for row in found:
         result = row.n_words, row.hit_words, row.item_ids, row.contaminated
         assert result == _brute_force(row.text, items)
+        assert all(row[name] == "extra" for name in ("_text", "_words", "_items", "row", "digest"))
 
 
 def test_empty_tables(spark):

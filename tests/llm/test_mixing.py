@@ -1,6 +1,6 @@
 """Targets by hand, and the pivotal rounding against its promises."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -37,14 +37,55 @@ def test_excess_is_shared_again_and_a_deep_tree_rounds_without_bias(spark, monke
     assert Counter(mixed.doc_id) == +Counter(dict(zip(plan.doc_id, plan.copies)))
 
 
+def _pivot_in_turn(members, lots, rounded_up):
+    """Pair ``size, key, mass`` one after the other, the largest first, and return what is left."""
+    held, *others = sorted(members, reverse=True)
+    for other in others:
+        total = held[2] + other[2]
+        gain, loss = (min(size, total) - mass for size, _, mass in (held, other))
+        winner, loser = (held, other) if lots[other[1]] * (gain + loss) < loss else (other, held)
+        if total >= winner[0]:
+            rounded_up.add(winner[1])
+        held = (*loser[:2], total - winner[0]) if total >= winner[0] else (*winner[:2], total)
+    return held
+
+
+def test_the_tree_equals_pairing_in_turn_with_the_same_lots(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "FAN_IN", 5)
+    sizes = [1 + key * 7 % 23 for key in range(100)]
+    lots = (f"shiftrightunsigned(xxhash64(4, {level}, id), 11) / pow(2, 53)" for level in range(3))
+    leaves, *lots = zip(*spark.range(100).selectExpr("pmod(xxhash64(id, 4), 20)", *lots).collect())
+    open_docs = [(leaves[key], (size, key, 0.75 * size)) for key, size in enumerate(sizes)]
+    rounded_up = set()
+    for level_lots in lots:
+        nodes = defaultdict(list)
+        for node, doc in open_docs:
+            nodes[node].append(doc)
+        open_docs = [(n // 5, _pivot_in_turn(nodes[n], level_lots, rounded_up)) for n in nodes]
+    [(_, (size, key, mass))] = open_docs
+    rounded_up |= {key} if 2 * mass >= size else set()
+
+    docs = documents(spark, [(key, "w " * size, "only") for key, size in enumerate(sizes)])
+    plan = plan_mix(docs, cycle_weights(docs, [1]), share=0.75, seed=4)
+    assert {row.doc_id for row in plan.where("copies = 1").collect()} == rounded_up
+
+
+@pytest.mark.parametrize("seed", [0, 1])
+def test_small_documents_make_up_for_a_large_leftover(spark, seed):
+    docs = documents(spark, [(0, "w " * 900, "s"), *((i, "w " * 10, "s") for i in range(1, 111))])
+    plan = plan_mix(docs, cycle_weights(docs, [1]), share=0.5, seed=seed).toPandas()
+    assert abs(plan.taken.sum() - 1000) <= mixing.TOLERANCE * 1000
+
+
 def test_odd_rows_and_unweighted_sources(spark):
     docs = documents(spark, odd_rows() + [(1, "no weight", "x"), (2, "bad weight", "y")])
     weights = spark.createDataFrame([(None, 1.0), (None, 3.0), ("y", float("nan"))], WEIGHTS)
     mixed = mix_sources(docs, weights, share=10, max_copies=3)
-    assert mixed.columns == [name for name in docs.columns if name != "_key"]
+    assert mixed.columns == docs.columns
     with_words = [row for row in odd_rows() if (row[1] or "").strip()]
     assert Counter((row.doc_id, row.text) for row in mixed.collect()) == Counter(with_words * 3)
     assert plan_mix(documents(spark, []), weights).isEmpty()
+    assert mix_sources(documents(spark, []), weights).isEmpty()
 
 
 def test_query_meets_its_targets(spark, data_dir):

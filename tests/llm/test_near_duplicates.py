@@ -6,12 +6,15 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
-from pointscope.llm import near_duplicates
+from pointscope.llm import forest_search
 from pointscope.llm.components import lowest_connected
 from pointscope.llm.lsh_forest import Forest, find_links
 from pointscope.llm.near_duplicates import drop_near_duplicates, similar_pairs, similarity_classes
+from pointscope.llm.queries import near_duplicate_classes
+from pointscope.llm.words import NON_SPACE, split_words
 from pointscope.plans import sizing
 from tests.llm.corpora import documents, odd_rows, prose
 
@@ -42,10 +45,11 @@ def _corpus():
 
 @pytest.mark.parametrize("recall", [0.6, 0.95])
 def test_prefixes_shorten_until_the_wanted_recall(recall):
-    texts = [prose(i, n_words) for i in range(300) for n_words in (84, 104)]
+    texts = pa.array([prose(i, n_words) for i in range(300) for n_words in (84, 104)])
     everyone = np.ones(len(texts), bool)
     forest = Forest(recall=recall, n_trees=6)
-    a, b, similarity = find_links(pa.array(texts), everyone, everyone, forest)
+    labels = forest.labels(*forest.shingle_hashes(split_words(texts, NON_SPACE)))
+    a, b, similarity, _ = find_links(texts, labels, np.arange(600), everyone, everyone, forest)
     assert set(similarity) == {0.8} and set(b - a) == {1}
     assert recall <= len(a) / 300 < recall + 0.15
 
@@ -57,19 +61,51 @@ def test_components_of_long_chains(spark):
     assert dict(roots.collect()) == dict.fromkeys(range(2, 25), 1) | {101: 100, 102: 100}
 
 
-def test_classes_match_all_pairs_across_tiles(spark, monkeypatch):
-    monkeypatch.setattr(near_duplicates, "SMALL_BLOCK_TEXTS", 10)
-    monkeypatch.setattr(sizing, "MAX_BROADCAST_ROWS", 0)
-    rows = sorted(list(enumerate(_corpus())) + odd_rows(), key=lambda r: (r[0] is None, r[0] or 0))
+def _classes(rows):
+    rows = sorted(rows, key=lambda row: (row[0] is None, row[0] or 0))
     ids, texts = zip(*rows)
     first, n_links = np.arange(len(rows)), Counter()
     for a, b, _ in _links(texts):
         first[np.isin(first, first[[a, b]])] = first[[a, b]].min()
         n_links.update([a, b])
     n_copies = [texts.count(text) if _shingles(text) else 1 for text in texts]
-    expected = [(ids[i], ids[f], n_links[i], n_copies[i], f == i) for i, f in enumerate(first)]
-    found = similarity_classes(documents(spark, rows), Forest(recall=1 - 1e-9)).collect()
-    assert Counter(map(tuple, found)) == Counter(expected)
+    return Counter((ids[i], ids[f], n_links[i], n_copies[i], f == i) for i, f in enumerate(first))
+
+
+@pytest.mark.parametrize("crowd", [1, 12, 1000])
+def test_classes_match_all_pairs_across_tiles(spark, monkeypatch, crowd):
+    monkeypatch.setattr(forest_search, "SMALL_BLOCK_TEXTS", 10)
+    monkeypatch.setattr(forest_search, "CROWD", crowd)
+    monkeypatch.setattr(sizing, "MAX_BROADCAST_ROWS", 0)
+    rows, forest = list(enumerate(_corpus())) + odd_rows(), Forest(recall=1 - 1e-9)
+    docs, expected = documents(spark, rows), _classes(rows)
+    assert Counter(map(tuple, similarity_classes(docs, forest).collect())) == expected
+    kept = drop_near_duplicates(docs, forest)
+    assert kept.columns == docs.columns
+    firsts = Counter(row[0] for row in expected.elements() if row[-1])
+    assert Counter(row.doc_id for row in kept.collect()) == firsts
+
+
+def test_query_matches_all_pairs(spark, corpus_dir):
+    docs = pq.read_table(f"{corpus_dir}/documents.parquet").to_pydict()
+    found = near_duplicate_classes(spark, corpus_dir).collect()
+    assert Counter(map(tuple, found)) == _classes(zip(docs["doc_id"], docs["text"]))
+
+
+@pytest.mark.parametrize(("own_words", "n_kept"), [(3, 1), (14, 4000), (50, 4000)])
+def test_dropping_compares_a_text_in_few_tiles(spark, monkeypatch, own_words, n_kept):
+    """Near copies, and texts from one template whose similarities are 0.77 and 0.49."""
+    template, search, n_visits = prose(0, 100), forest_search.ForestSearch._search, []
+
+    def counting(*arguments):
+        findings = search(*arguments)
+        n_visits.append(findings.count())
+        return findings
+
+    monkeypatch.setattr(forest_search.ForestSearch, "_search", counting)
+    rows = [(i, f"{template} {i} {prose(i, own_words - 1)}") for i in range(1, 4001)]
+    assert drop_near_duplicates(documents(spark, rows)).count() == n_kept
+    assert sum(n_visits) <= 4 * len(rows)
 
 
 def test_pairs_of_distinct_texts(spark):

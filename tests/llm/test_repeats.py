@@ -1,18 +1,21 @@
 """Suffix sorting against a set of all earlier windows."""
 
+import hashlib
 import random
 from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from pointscope.llm import repeats
+from pointscope.llm.queries import repeated_passages
 from pointscope.llm.repeats import remove_repeats
 from pointscope.llm.suffixes import repeated_windows, sample_suffixes, unpack
-from tests.llm.corpora import documents, odd_rows, prose
+from tests.llm.corpora import CLASHING, documents, odd_rows, prose
 
 
 def _later_windows(texts, width):
@@ -66,6 +69,37 @@ def test_matches_brute_force(spark, monkeypatch, small_buckets):
         result = remove_repeats(documents(spark, rows))
     found = [(row.doc_id, sum(row.removed, ()), bytes(row.kept)) for row in result.collect()]
     assert Counter(found) == Counter(_brute_force(rows, 100))
+    others = result.drop("doc_id", "text", "source", "removed", "kept").first().asDict()
+    assert others == dict.fromkeys({*CLASHING} - {"removed", "kept"}, "extra")
+
+
+def test_many_sweeps_read_the_corpus_no_more_often_than_one(spark):
+    rows = [(i, prose(i % 15, 70)) for i in range(20)]
+
+    def rows_read(sweep_size):
+        counter = spark.sparkContext.accumulator(0)
+
+        def count(batches):
+            for batch in batches:
+                counter.add(len(batch))
+                yield batch
+
+        docs = documents(spark, rows).select("doc_id", "text")
+        result = remove_repeats(docs.mapInArrow(count, docs.schema), sweep_size=sweep_size)
+        kept = sorted((row.doc_id, bytes(row.kept)) for row in result.collect())
+        assert kept == [(doc_id, text) for doc_id, _, text in _brute_force(rows, 100)]
+        return counter.value
+
+    assert rows_read(sweep_size=1) == rows_read(sweep_size=1000) == 4 * len(rows)
+
+
+def test_query_matches_brute_force(spark, data_dir):
+    docs = pq.read_table(f"{data_dir}/documents.parquet").to_pydict()
+    expected = []
+    for doc_id, edges, kept in _brute_force(zip(docs["doc_id"], docs["text"]), 100):
+        n_removed, digest = sum(edges[1::2]) - sum(edges[::2]), hashlib.sha256(kept).hexdigest()
+        expected.append((doc_id, len(kept) + n_removed, n_removed, len(edges) // 2, digest))
+    assert sorted(repeated_passages(spark, data_dir).collect()) == expected
 
 
 def test_an_empty_table(spark):
