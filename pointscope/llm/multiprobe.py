@@ -22,6 +22,10 @@ MAX_PROBES = 2048
 N_PROJECTIONS = (2, 4, 6, 8, 10, 12, 16, 20, 24, 30)
 WIDTHS = (1.0, 1.5, 2.0, 3.0, 4.5, 7.0)
 
+# In units of one distance: the work of a probe, of skipping a candidate that an earlier table has,
+# and of shuffling a vector to one more table.
+PROBE_WORK, REPEAT_WORK, SHUFFLE_WORK = 0.5, 0.2, 10.0
+
 
 def perturbations(n_projections: int, n_probes: int) -> np.ndarray:
     """The likeliest sets of slot edges to cross, the likeliest first, as bits.
@@ -57,6 +61,11 @@ class Hashing(NamedTuple):
     shifts: np.ndarray
     probes: np.ndarray
 
+    def first(self, n_tables: int, n_probes: int | None = None) -> Hashing:
+        """The same hashing with fewer tables, and optionally fewer probes."""
+        directions, shifts, probes = self
+        return Hashing(directions[:, :n_tables], shifts[:n_tables], probes[:n_probes])
+
     def _project(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each vector's slots, and its slot edges from near to far; lower edges come first."""
         with np.errstate(all="ignore"):
@@ -86,39 +95,57 @@ class Hashing(NamedTuple):
         return np.where(is_probed, probe + 1, np.inf)
 
 
+def aim_for(recall: float, n_neighbors: float) -> float:
+    """The expected recall at which the share found of so many neighbors is safely ``recall``.
+
+    The margin is 3.5 standard deviations, at twice the variance of independent trials.
+    """
+    aims = np.linspace(recall, 1, 1000)
+    return float(aims[aims - 3.5 * np.sqrt(2 * aims * (1 - aims) / n_neighbors) >= recall][0])
+
+
 def tune(
     queries: np.ndarray,
     neighbors: np.ndarray,
     n_vectors: int,
-    n_tables: int,
+    n_queries: int,
+    max_tables: int,
     recall: float,
     seed: int,
 ) -> Hashing:
     """The hashing with the least expected work that leads from enough queries to their neighbors.
 
-    The two arrays hold pairs of a sample query and one of its true neighbors. Work is probes plus
-    candidates, and the latter are estimated by pairing the same vectors at random. If nothing
-    reaches the recall, all vectors share one bucket.
+    The two arrays hold pairs of a sample query and one of its true neighbors. Candidates are
+    estimated by pairing the same vectors at random. If no setting reaches the recall, that is an
+    error.
     """
     random = np.random.default_rng(seed)
-    directions = random.standard_normal((queries.shape[1], n_tables, max(N_PROJECTIONS)))
+    directions = random.standard_normal((queries.shape[1], max_tables, max(N_PROJECTIONS)))
     shifts = random.random(directions.shape[1:])
-    best = Hashing(0 * directions[:, :1, :1], shifts[:1, :1], perturbations(1, 1))
     if not len(queries):
-        return best
-    strangers, least_work = random.permutation(neighbors), np.inf
+        return Hashing(directions[:, :1], shifts[:1], perturbations(max(N_PROJECTIONS), 1))
     with np.errstate(over="ignore"):
-        distances = np.linalg.norm(queries - neighbors, axis=1)
-    scale = np.quantile(distances[distances > 0], 0.75, method="lower") if distances.any() else 1.0
+        distances = np.sort(np.linalg.norm(queries - neighbors, axis=1))
+    last = math.ceil(recall * len(queries)) - 1
+    typical = np.quantile(distances[distances > 0], 0.75, method="lower") if distances.any() else 1
+    # The widest slots suit the farthest neighbor that must be found, however untypical it is.
+    widths = {width * typical for width in WIDTHS} | {WIDTHS[-1] * max(typical, distances[last])}
+
+    strangers, best, least_work = random.permutation(neighbors), None, np.inf
     for n in N_PROJECTIONS:
         probes = perturbations(n, MAX_PROBES)
-        for width in WIDTHS:
-            hashing = Hashing(directions[:, :, :n] / (width * scale), shifts[:, :n], probes)
-            needed = np.sort(hashing.probes_needed(queries, neighbors).min(axis=1))
-            n_probes = needed[math.ceil(recall * len(needed)) - 1]
-            if n_probes == np.inf:
-                continue
-            share = np.mean(hashing.probes_needed(queries, strangers) <= n_probes)
-            if (work := n_probes + share * n_vectors) < least_work:
-                best, least_work = hashing._replace(probes=probes[: int(n_probes)]), work
+        for width in sorted(filter(math.isfinite, widths)):
+            hashing = Hashing(directions[:, :, :n] / width, shifts[:, :n], probes)
+            needed = np.minimum.accumulate(hashing.probes_needed(queries, neighbors), axis=1)
+            needless = hashing.probes_needed(queries, strangers)
+            for n_tables, n_probes in enumerate(np.sort(needed, axis=0)[last], 1):
+                if n_probes == np.inf:
+                    continue
+                n_met = (needless[:, :n_tables] <= n_probes).sum(axis=1)
+                per_vector = np.mean(n_met > 0) + REPEAT_WORK * np.maximum(n_met - 1, 0).mean()
+                per_vector += SHUFFLE_WORK * n_tables / n_queries
+                if (work := per_vector * n_vectors + PROBE_WORK * n_tables * n_probes) < least_work:
+                    best, least_work = hashing.first(n_tables, int(n_probes)), work
+    if best is None:
+        raise ValueError(f"no hashing with {max_tables} tables reaches a recall of {recall:.3f}")
     return best

@@ -1,32 +1,33 @@
 """Approximate nearest neighbors by Euclidean distance, for tables of ``vec_id, embedding``.
 
 The buckets of every hash table (see ``multiprobe``) are dealt to *cells* of bounded size, and a
-crowded cell is split. A query travels only to the cells that hold buckets it probes. There its
-candidates are ranked by their exact distance, and the best of all tables are merged. Candidate
-pairs are never shuffled.
-
-Vectors take no part if their id is null, or if they are null, zero, hold a null or non-finite
-component, or differ in length from most others. Rows that share an id count as one neighbor or
-query, at their least distance. A query is never its own neighbor, and ties go to the lower id.
+crowded cell is split. A query travels only to the cells that hold buckets it probes. There the
+candidates that an earlier table has are set aside, so no pair is measured twice. The others are
+ranked by their exact distance, and the best of all tables are merged. Pairs are never shuffled.
+
+Vectors take no part if their id is null, or if they are null, zero, or hold a null or non-finite
+component. Vectors of different lengths have no distance, so each length is indexed and searched on
+its own. Rows that share an id count as one neighbor or query, at their least distance. A query is
+never its own neighbor, and ties go to the lower id.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pointscope.arguments import check_count
 from pointscope.kernels.batches import split_groups
-from pointscope.llm.arrays import offsets_of, ranges
+from pointscope.kernels.geometry import blocks
 from pointscope.llm.documents import draw
-from pointscope.llm.multiprobe import Hashing, tune
+from pointscope.llm.multiprobe import Hashing, aim_for, tune
+from pointscope.llm.reranking import CANDIDATES, Cell, as_matrix
 from pointscope.plans.frames import aggregate, derive, union_all
 from pointscope.plans.lineage import materialize
 from pointscope.plans.skew import spread_hot_keys, top_per_group
@@ -34,12 +35,15 @@ from pointscope.plans.skew import spread_hot_keys, top_per_group
 # A cell holds vectors with about this many components in all.
 CELL_VALUES = 1 << 21
 
-# Bucket ids computed at a time.
-STEP_PROBES = 1 << 18
+# Queries whose probes are computed at a time.
+STEP_QUERIES = 128
+
+# Every length of vector is tuned and stored apart, so a table with more lengths is refused.
+MAX_LENGTHS = 32
 
 
 class Shape(NamedTuple):
-    """The size of a table of vectors."""
+    """The size of a table of equally long vectors."""
 
     dimension: int
     n_vectors: int
@@ -51,7 +55,7 @@ class Shape(NamedTuple):
 
 
 class VectorIndex(NamedTuple):
-    """The usable vectors, stored with their ``buckets`` in each table of a tuned hashing."""
+    """The vectors of one length, stored with their ``buckets`` in each table of a tuned hashing."""
 
     vectors: DataFrame
     shape: Shape
@@ -66,162 +70,141 @@ def _usable(vectors: DataFrame, dimension: int | None = None) -> DataFrame:
     return vectors.where(F.size("embedding") == dimension) if dimension else vectors
 
 
-def _shape(vectors: DataFrame) -> Shape:
-    """The most common length among the usable vectors, and how many have it."""
-    lengths = _usable(vectors).groupBy(F.size("embedding").alias("length")).count()
-    return Shape(*lengths.orderBy(F.desc("count"), "length").first() or (1, 0))
-
-
-def _matrix(embeddings: pa.Array | pa.ChunkedArray, dimension: int) -> np.ndarray:
-    return np.asarray(pc.list_flatten(embeddings), np.float64).reshape(-1, dimension)
-
+def _shapes(vectors: DataFrame) -> list[Shape]:
+    lengths = _usable(vectors).groupBy(F.size("embedding")).count().head(MAX_LENGTHS + 1)
+    if len(lengths) > MAX_LENGTHS:
+        raise ValueError(f"the vectors have more than {MAX_LENGTHS} different lengths")
+    return sorted(Shape(*row) for row in lengths)
 
-class _Cell:
-    """The vectors of one cell, by bucket."""
 
-    def __init__(self, entries: pa.Table, dimension: int):
-        entries = entries.sort_by("bucket")
-        self.buckets, self.ids = entries["bucket"].to_numpy(), entries["vec_id"].to_numpy()
-        self.vectors = _matrix(entries["embedding"], dimension)
-        self.most_repeats = np.unique(self.ids, return_counts=True)[1].max()
-
-    def nearest(self, own: int, query: np.ndarray, probes: np.ndarray, k: int) -> tuple:
-        """The ids and distances of the ``k`` nearest vectors in the probed buckets."""
-        low = np.searchsorted(self.buckets, probes)
-        rows = ranges(low, np.searchsorted(self.buckets, probes, "right") - low)
-        rows = rows[self.ids[rows] != own]
-        gaps = self.vectors[rows]
-        with np.errstate(over="ignore"):
-            gaps -= query
-            distances = np.sqrt(np.square(gaps, out=gaps).sum(axis=1))
-        if len(rows) > (enough := k * self.most_repeats):
-            is_close = distances <= np.partition(distances, enough - 1)[enough - 1]
-            rows, distances = rows[is_close], distances[is_close]
-        order = np.lexsort((self.ids[rows], distances))
-        best = order[np.sort(np.unique(self.ids[rows[order]], return_index=True)[1])[:k]]
-        return np.full(len(best), own), self.ids[rows[best]], distances[best]
-
-
-def _rerank(
-    entries: DataFrame, visits: DataFrame, keys: Sequence[str], dimension: int, k: int
+def _measure(
+    entries: DataFrame, visits: DataFrame, keys: Sequence[str], hashing: Hashing, k: int
 ) -> DataFrame:
-    """Rank the ``entries`` whose ``bucket`` is among a visit's ``probes``, and merge all cells.
-
-    A task holds one cell's vectors, and the visits stream past them.
-    """
+    """The ``CANDIDATES`` of all cells. A task holds one cell's vectors, and visits stream past."""
+    dimension = len(hashing.directions)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, cell = None, None
         for rows in split_groups(batches, [*keys, "turn"]):
             place = [rows[key][0] for key in keys]
             if rows["turn"][0].as_py() < 0:
-                held, cell = place, _Cell(rows, dimension)
+                held, cell = place, Cell(rows, dimension)
             elif place == held:
-                probes = (np.asarray(each.values) for each in rows["probes"])
-                vectors = _matrix(rows["embedding"], dimension)
-                queries = zip(rows["vec_id"].to_numpy(), vectors, probes)
-                found = zip(*(cell.nearest(*query, k) for query in queries))
-                columns = [np.concatenate(parts) for parts in found]
-                yield pa.record_batch(columns, ["query_id", "vec_id", "score"])
+                ids, queries = rows["vec_id"].to_numpy(), as_matrix(rows["embedding"], dimension)
+                for part in blocks(len(ids), STEP_QUERIES):
+                    probes = hashing.buckets(queries[part], len(hashing.probes))
+                    yield from cell.nearest(ids[part], queries[part], probes[:, : cell.n_tables], k)
 
     rows = union_all([derive(entries, turn="-1"), derive(visits, turn="spark_partition_id()")])
     rows = rows.repartition(*keys).sortWithinPartitions(*keys, "turn")
-    found = rows.mapInArrow(search, "query_id BIGINT, vec_id BIGINT, score DOUBLE")
+    return rows.mapInArrow(search, CANDIDATES)
+
+
+def _merge(spark: SparkSession, found: Sequence[DataFrame], k: int) -> DataFrame:
+    found = union_all(found) if found else spark.createDataFrame([], CANDIDATES)
     merged = aggregate(found, ["query_id", "vec_id"], score="min(score)")
     ranked = top_per_group(merged, ["query_id"], "score, vec_id", k, "rank")
     return ranked.select("query_id", "rank", "vec_id", "score")
 
 
 def _scan(vectors: DataFrame, shape: Shape, queries: DataFrame, k: int) -> DataFrame:
-    n_cells = shape.n_cells(vectors.sparkSession)
-    cell = f"pmod(xxhash64(vec_id, spark_partition_id()), {n_cells})"
-    entries = derive(vectors.select("vec_id", "embedding"), cell=cell, bucket="0L")
-    visits = derive(queries, cell=f"explode(sequence(0L, {n_cells - 1}))", probes="array(0L)")
-    return _rerank(entries, visits, ["cell"], shape.dimension, k)
+    """The ``CANDIDATES`` of comparing the queries with all the vectors, block by block."""
+    n_cells, origin = shape.n_cells(vectors.sparkSession), np.zeros((1, shape.dimension))
+    one_bucket = Hashing(origin.reshape(-1, 1, 1), np.zeros((1, 1)), np.zeros(1, np.uint64))
+    entries = derive(
+        _usable(vectors, shape.dimension),
+        cell=f"pmod(xxhash64(vec_id, spark_partition_id()), {n_cells})",
+        buckets=f"array({one_bucket.buckets(origin).item()}L)",
+    )
+    visits = derive(_usable(queries, shape.dimension), cell=f"explode(sequence(0L, {n_cells - 1}))")
+    return _measure(entries, visits, ["cell"], one_bucket, k)
 
 
 def exact_neighbors(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     """``query_id, rank, vec_id, score`` by brute force in blocks; the yardstick for recall."""
     check_count("k", k, 1)
-    shape = _shape(vectors)
-    return _scan(_usable(vectors, shape.dimension), shape, _usable(queries, shape.dimension), k)
+    found = [_scan(vectors, shape, queries, k) for shape in _shapes(vectors)]
+    return _merge(vectors.sparkSession, found, k)
 
 
 def _true_pairs(vectors: DataFrame, shape: Shape, n_queries: int, k: int, seed: int) -> list:
     """Two matrices: sample vectors, and beside each one of its ``k`` true neighbors."""
     sample = draw(vectors, n_queries, F.lit(seed), "vec_id", "embedding")
-    truth = _scan(vectors, shape, sample, k).toPandas().sort_values(["query_id", "rank"])
+    truth = _merge(vectors.sparkSession, [_scan(vectors, shape, sample, k)], k)
+    truth = truth.toPandas().sort_values(["query_id", "rank"])
     listed = ", ".join(map(str, np.union1d(truth.query_id, truth.vec_id)))
     wanted = f"vec_id IN ({listed or 'NULL'})"
     known = aggregate(vectors.where(wanted), ["vec_id"], embedding="min(embedding)").toArrow()
     ids, embeddings = known.sort_by("vec_id").columns
-    matrix = _matrix(embeddings, shape.dimension)
+    matrix = as_matrix(embeddings, shape.dimension)
     return [matrix[np.searchsorted(ids, truth[end])] for end in ("query_id", "vec_id")]
 
 
+def _with_buckets(vectors: DataFrame, hashing: Hashing) -> DataFrame:
+    @F.arrow_udf("ARRAY<BIGINT>")
+    def buckets(embeddings: pa.Array) -> pa.Array:
+        ids = hashing.buckets(as_matrix(embeddings, len(hashing.directions)))
+        return pa.ListArray.from_arrays(np.arange(len(ids) + 1) * ids.shape[1], ids.ravel())
+
+    return vectors.withColumn("buckets", buckets("embedding"))
+
+
 def build_index(
     vectors: DataFrame,
     k: int = 10,
-    recall: float = 0.98,
-    n_tables: int = 3,
+    recall: float = 0.9,
+    n_queries: int = 5,
+    max_tables: int = 8,
     tuning_queries: int = 256,
     seed: int = 0,
-) -> VectorIndex:
-    """Index every usable vector, so that searches find about ``recall`` of the ``k`` nearest.
+) -> dict[int, VectorIndex]:
+    """Index every usable vector, by length, so that searches find ``recall`` of the ``k`` nearest.
 
-    The width, the number of projections and the number of probes are tuned on a sample of at most
+    The recall is to hold for searches with ``n_queries`` queries or more. The more there are, the
+    smaller the margin for chance, and the better further tables repay their shuffle. The width and
+    the numbers of tables, projections and probes are tuned on a sample of at most
     ``tuning_queries`` indexed vectors, whose true neighbors take one scan to find.
     """
-    for name, value in {"k": k, "n_tables": n_tables, "tuning_queries": tuning_queries}.items():
+    counts = {"n_queries": n_queries, "max_tables": max_tables, "tuning_queries": tuning_queries}
+    for name, value in {"k": k, **counts}.items():
         check_count(name, value, 1)
     if not 0 < recall <= 1:
         raise ValueError(f"recall must be above 0 and at most 1, got {recall!r}")
-    dimension, n_vectors = shape = _shape(vectors)
-    vectors = _usable(vectors, dimension)
-    pairs = _true_pairs(vectors, shape, tuning_queries, k, seed)
-    hashing = tune(*pairs, n_vectors, n_tables, recall, seed)
-
-    @F.arrow_udf("ARRAY<BIGINT>")
-    def buckets(embeddings: pa.Array) -> pa.Array:
-        ids = hashing.buckets(_matrix(embeddings, dimension))
-        return pa.ListArray.from_arrays(np.arange(len(ids) + 1) * ids.shape[1], ids.ravel())
-
-    hashed = materialize(vectors.withColumn("buckets", buckets("embedding")))
-    return VectorIndex(hashed, shape, hashing)
+    aim, index = aim_for(recall, k / (1 / n_queries + 1 / tuning_queries)), {}
+    for shape in _shapes(vectors):
+        alike = _usable(vectors, shape.dimension)
+        pairs = _true_pairs(alike, shape, tuning_queries, k, seed)
+        hashing = tune(*pairs, shape.n_vectors, n_queries, max_tables, aim, seed)
+        hashed = materialize(_with_buckets(alike, hashing))
+        index[shape.dimension] = VectorIndex(hashed, shape, hashing)
+    return index
 
 
 def _visits(queries: DataFrame, hashing: Hashing, n_cells: int) -> DataFrame:
-    """Each query once for every ``cell`` in which it has ``probes``, likeliest bucket first."""
+    """Each query once for every ``cell`` in which it probes a bucket."""
     dimension, n_tables, _ = hashing.directions.shape
-    step = STEP_PROBES // (n_tables * max(len(hashing.probes), dimension)) + 1
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (batch[i : i + step] for batch in batches for i in range(0, len(batch), step)):
-            buckets = hashing.buckets(_matrix(part["embedding"], dimension), len(hashing.probes))
+        for part in (batch[some] for batch in batches for some in blocks(len(batch), STEP_QUERIES)):
+            buckets = hashing.buckets(as_matrix(part["embedding"], dimension), len(hashing.probes))
             # One number for the query, the table and the cell within the table.
             visit = np.arange(len(part) * n_tables).reshape(-1, n_tables, 1) * n_cells
-            visit = (visit + buckets % n_cells).ravel()
-            visits, sizes = np.unique(visit, return_counts=True)
-            query, cell = np.divmod(visits, n_tables * n_cells)
-            probes = buckets.ravel()[np.argsort(visit, kind="stable")]
-            probes = pa.ListArray.from_arrays(offsets_of(sizes), probes)
-            rows = part.take(query).append_column("cell", pa.array(cell))
-            yield rows.append_column("probes", probes)
+            query, cell = np.divmod(np.unique(visit + buckets % n_cells), n_tables * n_cells)
+            yield part.take(query).append_column("cell", pa.array(cell))
 
-    return queries.mapInArrow(probe, f"{queries.schema.toDDL()}, cell BIGINT, probes ARRAY<BIGINT>")
+    return queries.mapInArrow(probe, f"{queries.schema.toDDL()}, cell BIGINT")
 
 
-def search(index: VectorIndex, queries: DataFrame, k: int = 10) -> DataFrame:
-    """``query_id, rank, vec_id, score``: each query's ``k`` nearest found, with their distance.
-
-    A query whose probes find fewer than ``k`` is compared with every vector instead, so it gets
-    fewer only if there are no more.
-    """
-    check_count("k", k, 1)
+def _probe(index: VectorIndex, queries: DataFrame, k: int) -> DataFrame:
+    """The ``CANDIDATES`` of the queries that are as long as the index's vectors."""
     dimension, n_cells = index.shape.dimension, index.shape.n_cells(queries.sparkSession)
     queries = _usable(queries, dimension)
-    entries = index.vectors.selectExpr("vec_id", "embedding", "posexplode(buckets) (cell, bucket)")
-    entries = derive(entries, cell=f"cell * {n_cells}L + pmod(bucket, {n_cells})")
+    entries = index.vectors.selectExpr("*", "posexplode(buckets) (place, bucket)").selectExpr(
+        "vec_id",
+        "embedding",
+        "slice(buckets, 1, place + 1) AS buckets",
+        f"place * {n_cells}L + pmod(bucket, {n_cells}) AS cell",
+    )
     entries, visits, keys = spread_hot_keys(
         entries,
         _visits(queries, index.hashing, n_cells),
@@ -229,10 +212,25 @@ def search(index: VectorIndex, queries: DataFrame, k: int = 10) -> DataFrame:
         group_rows=math.ceil(CELL_VALUES / dimension),
         load=aggregate(entries, ["cell"], _rows="count(*)"),
     )
-    found = materialize(_rerank(entries, visits, keys, dimension, k))
-    complete = found.where(F.col("rank") == k).select("query_id")
-    starved = materialize(queries.join(complete.toDF("vec_id"), "vec_id", "left_anti"))
+    found = materialize(_measure(entries, visits, keys, index.hashing, k))
+    complete = aggregate(found, ["query_id"], n="count(DISTINCT vec_id)").where(f"n >= {k}")
+    starved = materialize(queries.join(complete.toDF("vec_id", "n"), "vec_id", "left_anti"))
     if starved.isEmpty():
         return found
-    rescued = _scan(index.vectors, index.shape, starved, k)
-    return found.join(complete, "query_id", "left_semi").unionByName(rescued)
+    return found.union(_scan(index.vectors, index.shape, starved, k))
+
+
+def search(index: Mapping[int, VectorIndex], queries: DataFrame, k: int = 10) -> DataFrame:
+    """``query_id, rank, vec_id, score``: each query's ``k`` nearest found, with their distance.
+
+    A query whose probes find fewer than ``k`` is compared with every vector of its length, so it
+    gets fewer only if there are no more.
+    """
+    check_count("k", k, 1)
+    return _merge(queries.sparkSession, [_probe(part, queries, k) for part in index.values()], k)
+
+
+def count_distances(index: Mapping[int, VectorIndex], queries: DataFrame, k: int = 10) -> int:
+    """How many distances ``search`` computes, to see what the index saves over a scan."""
+    totals = (_probe(part, queries, k).agg(F.sum("n_distances")) for part in index.values())
+    return sum(total.first()[0] or 0 for total in totals)

@@ -5,6 +5,9 @@ document's importance is the ratio of its probabilities under the two. Adding Gu
 logarithms and taking the top ``k`` draws ``k`` documents without replacement, in proportion to
 their importance.
 
+A ratio per n-gram is multiplied by a text's length, so a language that is slightly rarer in the
+target would lose nearly all its documents. The draw can therefore be made within strata.
+
 Both models count all of their text. Only counts per bucket and a few numbers per document are
 shuffled.
 """
@@ -20,10 +23,12 @@ from pyspark.sql import functions as F
 
 from pointscope.arguments import check_count
 from pointscope.llm.arrays import GOLDEN, mix
-from pointscope.llm.documents import annotate, sliced, uniform
+from pointscope.llm.documents import annotate, sliced, uniform, unwrap
 from pointscope.llm.words import WORDS_AND_MARKS, split_words
+from pointscope.plans.frames import aggregate
 from pointscope.plans.lineage import materialize
-from pointscope.plans.ranking import number_in_order
+from pointscope.plans.ranking import number_in_order, number_within
+from pointscope.plans.skew import salted_join
 
 # A model has one number per bucket and is broadcast; this keeps it within 32 MB.
 MAX_BUCKET_BITS = 22
@@ -87,6 +92,7 @@ def resample(
     k: int,
     seed: int = 0,
     keep: Sequence[str] = ("doc_id",),
+    strata: Sequence[str] = (),
 ) -> DataFrame:
     """Every document's ``keep`` columns with ``n_ngrams, log_weight, draw, selected``.
 
@@ -94,10 +100,24 @@ def resample(
     filter on it, and ``selected`` marks the first ``k``, or all if there are fewer. The noise
     depends on the id, the text and the seed. Rows that agree in both tie, and are drawn one after
     the other.
+
+    With ``strata``, documents only compete with those that agree in these columns, null included.
+    The strata take turns so that each has its own share of the corpus in a sample of any size.
     """
     check_count("k", k)
     gumbel = -F.log(-F.log(uniform(F.lit(seed), "doc_id", "text")))
-    noisy = (F.col("log_weight") + gumbel).alias("_noisy")
-    weighed = materialize(weigh(docs, log_ratios).select(*keep, "n_ngrams", "log_weight", noisy))
-    drawn = number_in_order(weighed, [F.desc("_noisy")], "draw").drop("_noisy")
-    return drawn.withColumn("selected", F.col("draw") <= k)
+    rows = docs.select(
+        F.struct(*keep).alias("row"),
+        F.struct(*strata or [F.lit(0)]).alias("stratum"),
+        gumbel.alias("noise"),
+        "text",
+    )
+    weighed = materialize(weigh(rows, log_ratios).drop("text"))
+    order = [F.desc(F.col("log_weight") + F.col("noise"))]
+    if strata:
+        sizes = aggregate(weighed, ["stratum"], size="count(*)")
+        placed = number_within(weighed, ["stratum"], order, "place")
+        weighed = materialize(salted_join(placed, sizes, ["stratum"], like=weighed))
+        order = [F.expr("(place - 0.5D) / size"), *order]
+    drawn = number_in_order(weighed, order, "draw").withColumn("selected", F.col("draw") <= k)
+    return unwrap(drawn, "n_ngrams", "log_weight", "draw", "selected")

@@ -64,12 +64,12 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_resampling(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Draw the documents that read like those labelled as good; one row for every document."""
+    """In each language, draw the documents that read like those labelled as good; all rows."""
     docs = _open_corpus(spark, data_dir)
     good = training_labels(spark, data_dir, "quality").where("label = 1").select("doc_id")
     target = docs.join(broadcast_if_few(good), "doc_id", "left_semi")
     k = math.ceil(QUALITY_SHARE * docs.count())
-    return quality.resample(docs, quality.fit_log_ratios(docs, target), k)
+    return quality.resample(docs, quality.fit_log_ratios(docs, target), k, strata=["lang"])
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,7 +125,9 @@ def packed_sequences(spark: SparkSession, data_dir: str, folder: str | None = No
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest neighbors of every embedding whose id is divisible by 100."""
     vectors = read_table(spark, data_dir, "embeddings")
-    return neighbors.search(neighbors.build_index(vectors), vectors.where("vec_id % 100 = 0"))
+    queries = vectors.where("vec_id % 100 = 0")
+    index = neighbors.build_index(vectors, n_queries=max(queries.count(), 1))
+    return neighbors.search(index, queries)
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,7 +175,7 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filter_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each heuristic filter costs each source, in every order; also in good and toxic texts."""
+    """What each heuristic filter costs each source, in every order; good and toxic texts too."""
     signals = text_signals(_open_corpus(spark, data_dir), keep=["source"])
     labels = read_table(spark, data_dir, "labels")
     labels = aggregate(labels, ["doc_id"], good="any(quality = 1)", toxic="any(toxic = 1)")

@@ -5,9 +5,9 @@ from itertools import product
 import numpy as np
 import pytest
 
-from pointscope.llm import neighbors
-from pointscope.llm.multiprobe import Hashing, perturbations
-from pointscope.llm.neighbors import build_index, exact_neighbors, search
+from pointscope.llm import multiprobe, neighbors
+from pointscope.llm.multiprobe import Hashing, perturbations, tune
+from pointscope.llm.neighbors import build_index, count_distances, exact_neighbors, search
 from pointscope.llm.queries import nearest_embeddings
 from pointscope.llm.tables import read_table
 
@@ -57,10 +57,40 @@ def test_recall_on_clusters_with_a_pile_and_a_stray(spark, monkeypatch):
     assert [row[:3] for row in found[:20]] == [row[:3] for row in expected[:20]]
     for row in found:
         assert row.score == pytest.approx(np.linalg.norm(matrix[row.query_id] - matrix[row.vec_id]))
-    is_candidate = index.hashing.probes_needed(matrix[1::3], matrix[2::3]) < np.inf
+    is_candidate = index[16].hashing.probes_needed(matrix[1::3], matrix[2::3]) < np.inf
     assert is_candidate.any(axis=1).mean() < 0.2
 
 
+def test_a_pair_is_measured_once_however_many_tables_hold_it(spark, monkeypatch):
+    monkeypatch.setattr(multiprobe, "SHUFFLE_WORK", 0)
+    matrix = np.random.default_rng(0).normal(size=(3000, 16))
+    vectors = spark.createDataFrame(list(enumerate(matrix.tolist())), VECTORS)
+    index, queries = build_index(vectors, n_queries=300), vectors.where("vec_id % 10 = 0")
+    hashing = index[16].hashing
+    buckets, probes = hashing.buckets(matrix)[..., 0], hashing.buckets(matrix, len(hashing.probes))
+    meetings = np.array([sum(map(np.isin, buckets.T, own)) for own in probes[::10]])
+    assert meetings.sum() > 1.1 * (meetings > 0).sum()
+    assert count_distances(index, queries) == (meetings > 0).sum() - 300 < 0.5 * meetings.size
+    expected = list(_brute_force(matrix, range(0, 3000, 10)))
+    assert _recall(search(index, queries).collect(), expected) >= 0.9
+
+
+def test_a_recall_out_of_reach_is_an_error():
+    queries = np.random.default_rng(0).normal(size=(50, 4))
+    with pytest.raises(ValueError, match="no hashing"):
+        tune(queries, 1e200 * queries, 1000, 10, max_tables=2, recall=0.9, seed=0)
+
+
+def test_each_length_is_searched_on_its_own(spark, monkeypatch):
+    rows = [(i, [1.0 + i] * (2 if i < 9 else 4)) for i in range(11)] + [(11, [1.0])]
+    vectors = spark.createDataFrame(rows, VECTORS)
+    found = search(build_index(vectors), vectors.where("vec_id >= 8"), k=1).collect()
+    assert sorted(found) == [(8, 1, 7, 2**0.5), (9, 1, 10, 2.0), (10, 1, 9, 2.0)]
+    monkeypatch.setattr(neighbors, "MAX_LENGTHS", 2)
+    with pytest.raises(ValueError, match="different lengths"):
+        build_index(vectors)
+
+
 def test_odd_rows_few_candidates_and_an_empty_table(spark):
     nan, inf = float("nan"), float("inf")
     unusable = [None, [], [0.0, -0.0], [1.0, None], [nan, 1.0], [1.0, -inf], [1.0, 1.0, 1.0]]

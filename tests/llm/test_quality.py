@@ -3,14 +3,17 @@
 import math
 from collections import Counter
 from itertools import pairwise
+from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from pointscope.llm.documents import uniform
 from pointscope.llm.quality import fit_log_ratios, resample
 from pointscope.llm.queries import quality_resampling
 from pointscope.llm.tables import is_held_out, read_table
-from tests.llm.corpora import documents, odd_rows
+from tests.llm.corpora import documents, odd_rows, prose
 
 
 def _ngrams(text: str) -> list:
@@ -37,15 +40,32 @@ def test_weights_are_likelihood_ratios_and_draws_follow_them(spark):
     assert set(again.doc_id) == set(drawn[drawn.selected].doc_id)
 
 
+@pytest.mark.parametrize("strata", [[], ["source"]])
+def test_the_draw_equals_a_plain_sort(spark, salting, strata):
+    rows = [(i, prose(i, 1 + i % 9), ["a", "a", "a", "b", None][i % 5]) for i in range(300)]
+    docs = documents(spark, rows).withColumn("lot", uniform(F.lit(3), "doc_id", "text"))
+    log_ratios = np.random.default_rng(0).normal(size=64)
+    drawn = resample(docs, log_ratios, 100, 3, ["lot", "source"], strata).collect()
+
+    expected = sorted(drawn, key=lambda row: math.log(-math.log(row.lot)) - row.log_weight)
+    if strata:
+        peers = {name: [row for row in expected if row.source == name] for name in ("a", "b", None)}
+        turn = {row: (i + 0.5) / len(own) for own in peers.values() for i, row in enumerate(own)}
+        expected.sort(key=turn.get)
+        assert Counter(row.source for row in drawn if row.selected) == {"a": 60, "b": 20, None: 20}
+    assert [(row.draw, row.selected) for row in expected] == [(n, n <= 100) for n in range(1, 301)]
+
+
 def test_odd_rows_an_empty_target_and_an_empty_corpus(spark):
     docs, nothing = documents(spark, odd_rows()), documents(spark, [])
     log_ratios = fit_log_ratios(docs, nothing)
     assert log_ratios == pytest.approx(0, abs=1e-9)
-    drawn = resample(docs, log_ratios + 1, 100, keep=["text"]).collect()
+    drawn = resample(docs, log_ratios + 1, 100, keep=["text", "draw"], strata=["source"]).collect()
     assert len(drawn) == len(odd_rows()) and all(row.selected for row in drawn)
     assert {(row.n_ngrams, row.log_weight) for row in drawn if not row.text} == {(0, 0.0)}
     assert max(row.n_ngrams for row in drawn) == 2 * 30_000 - 1
     assert resample(nothing, log_ratios, 5).isEmpty()
+    assert resample(nothing, log_ratios, 5, strata=["source"]).isEmpty()
 
 
 def test_held_out_documents_of_low_quality_are_left_out(spark, corpus_dir):
@@ -53,3 +73,11 @@ def test_held_out_documents_of_low_quality_are_left_out(spark, corpus_dir):
     rows = quality_resampling(spark, corpus_dir).join(labels, "doc_id").toPandas()
     assert rows[rows.quality == 1].selected.mean() > 0.8
     assert rows[rows.quality == 0].selected.mean() < 0.3
+
+
+def test_every_language_keeps_its_good_held_out_documents(spark, data_dir):
+    folder = str(Path(data_dir).with_name("sf0.1"))
+    good = read_table(spark, folder, "labels").where(is_held_out() & (F.col("quality") == 1))
+    good = good.join(read_table(spark, folder, "documents").select("doc_id", "lang"), "doc_id")
+    rows = quality_resampling(spark, folder).join(good, "doc_id").toPandas()
+    assert rows.groupby("lang").selected.mean().min() >= 0.8
