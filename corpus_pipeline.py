@@ -5,7 +5,8 @@
 Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is a folder with the tables
 of ``pointscope.llm.tables``. Its result is written as Parquet and read back as the next stage's
 ``docs``, so a lost executor never costs more than part of one stage. All stages but the last return
-the columns that they are given, and an empty table stays empty.
+the columns that they are given, and an empty table stays empty. The stages that run Python tasks
+limit the session's batch size; see ``limit_batches``.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pointscope.llm.decontamination import find_contamination
+from pointscope.llm.memory import limit_batches
 from pointscope.llm.mixing import cycle_weights, mix_sources
 from pointscope.llm.near_duplicates import drop_near_duplicates
 from pointscope.llm.packing import pack_documents
@@ -24,8 +26,8 @@ from pointscope.llm.queries import MIX_COPIES, MIX_SHARE, MIX_WEIGHTS, TOXIC_SCO
 from pointscope.llm.tables import read_table, training_labels
 from pointscope.llm.tokenizer import Tokenizer
 from pointscope.llm.toxicity import fit_toxicity, score_toxicity
-from pointscope.plans.lineage import scratch_path
-from pointscope.sources.files import Folder, escape_glob
+from pointscope.plans.lineage import scratch_path, scratch_scope
+from pointscope.sources.store import Store, Table
 
 
 def _keep(docs: DataFrame, judge: Callable[[DataFrame], DataFrame], passes: Column) -> DataFrame:
@@ -38,6 +40,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Rows are judged by their text alone, and null or empty texts get the lowest score.
     """
+    limit_batches(spark)
     corpus = read_table(spark, sf_dir, "documents")
     model = fit_toxicity(corpus, training_labels(spark, sf_dir, "toxic"))
     return _keep(docs, lambda rows: score_toxicity(rows, model), F.col("score") < TOXIC_SCORE)
@@ -48,6 +51,7 @@ def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Texts that are null or have no words belong to no group, and stay.
     """
+    limit_batches(spark)
     return drop_near_duplicates(docs)
 
 
@@ -56,6 +60,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     Rows are judged by their text alone, and null or empty texts stay.
     """
+    limit_batches(spark)
     benchmark = read_table(spark, sf_dir, "benchmark")
     return _keep(docs, lambda rows: find_contamination(rows, benchmark), ~F.col("contaminated"))
 
@@ -73,6 +78,7 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null or empty text becomes a lone end-of-document id.
     """
+    limit_batches(spark)
     return pack_documents(docs, Tokenizer())
 
 
@@ -88,15 +94,18 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply the stages to the folder's documents, and return the packed sequences.
 
-    Each stage writes ``<output>/<name>``. Running again with the same ``output`` skips the stages
-    that are complete. Without one, the results last as long as the application.
+    ``output`` is a ``Store`` with a table for each stage. Every attempt at a stage goes to a new
+    folder and only counts once it is complete, so a run that failed anywhere is resumed by running
+    it again. Without an ``output``, the results last as long as the application.
     """
-    output, docs = output or scratch_path(spark), read_table(spark, sf_dir, "documents")
+    Tokenizer()  # a missing vocabulary should stop the run now, not in its last stage
+    store = Store(spark, output or scratch_path(spark))
+    docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        path = f"{output}/{name}"
-        if not Folder(spark, path).glob("_SUCCESS"):
-            stage(spark, docs, sf_dir).write.parquet(path)
-        docs = spark.read.parquet(escape_glob(path))
+        if not store.has_commit(name):
+            with scratch_scope(spark), store.commit(name) as commit:
+                commit.replace(Table(name), stage(spark, docs, sf_dir))
+        docs = store.read(Table(name))
     return docs
 
 
@@ -105,4 +114,6 @@ if __name__ == "__main__":
     parser.add_argument("data_dir", help="a folder with documents, labels and benchmark tables")
     parser.add_argument("output", help="a folder for the result of every stage")
     arguments = parser.parse_args()
-    run(SparkSession.builder.getOrCreate(), arguments.data_dir, arguments.output)
+    session = SparkSession.builder.getOrCreate()
+    run(session, arguments.data_dir, arguments.output)
+    print(Store(session, arguments.output).location(Table(STAGES[-1][0])))
