@@ -1,18 +1,9 @@
-"""Covering problems on summaries of a table."""
+"""The outline of a cluster, and the smallest circle around it."""
 
 from __future__ import annotations
 
 import numpy as np
 
-from pointscope.kernels.geometry import closest, length
-
-# The radii that one task tries, in cells of its grid: a quarter of an octave apart.
-REACHES = (8.0, 6.73, 5.66, 4.76)
-
-# A stretch of 3 is the constant-factor method of Charikar et al. (2001). Smaller ones have no
-# guarantee but usually do better.
-STRETCHES = (1, 2, 3)
-
 
 def extreme_points(x: np.ndarray, y: np.ndarray, directions: int) -> tuple[np.ndarray, np.ndarray]:
     """For evenly spread directions, the index of the outermost point and how far out it is."""
@@ -42,79 +33,3 @@ def enclosing_center(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
 
     center = origin + smallest(len(points), [])[0]
     return center.real, center.imag
-
-
-def _trimmed_radius(gap: np.ndarray, weight: np.ndarray, budget: int) -> float:
-    """The largest gap left after giving up the farthest points, up to a total weight."""
-    farthest_first = np.argsort(-gap)
-    n_dropped = np.searchsorted(weight[farthest_first].cumsum(), budget, side="right")
-    return gap[farthest_first[n_dropped]] if n_dropped < len(gap) else 0.0
-
-
-def _disc_weights(
-    cells: np.ndarray, weight: np.ndarray, at: np.ndarray, reach: float
-) -> np.ndarray:
-    """The weight within ``reach`` of some cells. Cells are sorted complex numbers, row first."""
-    running, total = np.append(0, weight.cumsum()), 0
-    for row in range(-int(reach), int(reach) + 1):
-        half_width = 1j * np.sqrt(reach**2 - row**2)
-        total += running[np.searchsorted(cells, at + row + half_width, "right")]
-        total -= running[np.searchsorted(cells, at + row - half_width)]
-    return total
-
-
-def _greedy_cover(
-    cells: np.ndarray, weight: np.ndarray, gain: np.ndarray, k: int, reach: float, stretch: float
-) -> list[int]:
-    """Take the disc with the most uncovered weight ``k`` times, clearing a stretched disc each."""
-    uncovered, gain, chosen = weight.copy(), gain.copy(), []
-    while len(chosen) < k and gain.any():
-        chosen.append(int(gain.argmax()))
-        away = np.abs(cells - cells[chosen[-1]])
-        uncovered[away <= stretch * reach] = 0
-        affected = away <= (stretch + 1) * reach + 1
-        gain[affected] = _disc_weights(cells, uncovered, cells[affected], reach)
-        gain[chosen] = 0
-    return chosen
-
-
-def _middle(x: np.ndarray, y: np.ndarray) -> int:
-    """The point that is nearest to the middle of the circle around all of them."""
-    outline, _ = extreme_points(x, y, 16)
-    center_x, center_y = enclosing_center(x[outline], y[outline])
-    return int(length(x - center_x, y - center_y).argmin())
-
-
-def centers_with_budget(
-    x: np.ndarray, y: np.ndarray, weight: np.ndarray, k: int, budget: int, guess: float
-) -> tuple[float, list[int]]:
-    """A radius, and up to ``k`` distinct points that cover all but ``budget`` weight within it.
-
-    Discs of radii from ``guess / 2`` to ``guess`` are weighed on a grid, so time and memory are
-    about linear in the number of points. The best cover is then improved by moving its centers.
-    """
-
-    def radius_of(chosen: list[int]) -> float:
-        return _trimmed_radius(closest(x, y, x[chosen], y[chosen])[1], weight, budget)
-
-    side = guess / REACHES[0]
-    places = np.floor(x / side) + 1j * np.floor(y / side)
-    cells, example, cell = np.unique(places, return_index=True, return_inverse=True)
-    loads, covers = np.bincount(cell, weight), []
-    for reach in REACHES:
-        gain = _disc_weights(cells, loads, cells, reach)
-        covers += [_greedy_cover(cells, loads, gain, k, reach, stretch) for stretch in STRETCHES]
-    chosen = min((example[cover].tolist() for cover in covers), key=radius_of)
-
-    best = np.inf, chosen
-    while True:
-        owner, gap = closest(x, y, x[chosen], y[chosen])
-        radius = _trimmed_radius(gap, weight, budget)
-        if len(chosen) < k and gap.any():
-            chosen.append(int(np.argmax(gap == radius) if radius else gap.argmax()))
-        elif radius < best[0]:
-            best = radius, chosen
-            clusters = (np.flatnonzero((owner == c) & (gap <= radius)) for c in range(len(chosen)))
-            chosen = [int(members[_middle(x[members], y[members])]) for members in clusters]
-        else:
-            return best

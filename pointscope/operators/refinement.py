@@ -1,4 +1,4 @@
-"""Improving a set of centers: by averaging, by enclosing circles, or by giving up on strays."""
+"""Improving a set of centers: by averaging, or by enclosing circles."""
 
 from __future__ import annotations
 
@@ -9,32 +9,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from pointscope.arguments import check_count
-from pointscope.functions.geometry import COARSEST_OCTAVE, FINEST_OCTAVE, distance
+from pointscope.functions.geometry import distance
 from pointscope.kernels.batches import coordinates, regroup, with_columns
-from pointscope.kernels.covering import centers_with_budget, enclosing_center, extreme_points
+from pointscope.kernels.covering import enclosing_center, extreme_points
 from pointscope.operators.centers import MAX_BROADCAST_CENTERS, nearest_center
-from pointscope.operators.kcenter import with_radius
-from pointscope.operators.regions import deal_out
-from pointscope.plans.frames import (
-    aggregate,
-    as_other,
-    derive,
-    explode_values,
-    extend_schema,
-    union_all,
-)
+from pointscope.plans.frames import aggregate, as_other, extend_schema, union_all
 from pointscope.plans.lineage import materialize
 from pointscope.plans.sizing import use_all_cores
-from pointscope.plans.skew import salted_join, top_overall
+from pointscope.plans.skew import salted_join
 
 # A circle around a cluster's outermost points in this many directions holds the whole cluster
 # once its radius is divided by cos(pi / DIRECTIONS), an increase of 0.08%.
 DIRECTIONS = 80
 
-# Cells per center in the summary for clustering with a budget. They are then at most about an
-# eighth as wide as the best radius.
-CELLS_PER_CENTER = 1_024
-
 
 def refine_by_averaging(points: DataFrame, centers: DataFrame, iterations: int) -> DataFrame:
     """Lloyd's k-means from given centers: ``center_rank, x, y, n_points, sum_squares``.
@@ -81,24 +68,28 @@ def _circle_center(outline: pa.Table) -> pa.Table:
     return pa.table({"center_rank": outline["center_rank"][:1], "other_x": [x], "other_y": [y]})
 
 
-def enclosing_circles(points: DataFrame, centers: DataFrame) -> DataFrame:
-    """Move each center to the middle of its cluster's smallest circle, to within 0.1%.
-
-    Returns ``center_rank, n_points, old_radius, x, y, radius``. Points are not reassigned.
-    """
-    assigned = materialize(nearest_center(points.select("x", "y"), centers))
-    members = assigned.drop("dist")
+def circle_middles(assigned: DataFrame) -> DataFrame:
+    """Per ``center_rank``, the middle ``other_x, other_y`` of the smallest circle around it."""
+    members = assigned.select("x", "y", "center_rank")
     candidates = members.mapInArrow(
         _outermost_per_piece, extend_schema(members, "extent DOUBLE, direction BIGINT")
     )
     outlines = aggregate(candidates, ["center_rank", "direction"], p="max(struct(extent, x, y))")
-    middles = (
+    return (
         outlines.select("center_rank", "direction", "p.x", "p.y")
         .groupBy("center_rank")
         .applyInArrow(_circle_center, "center_rank INT, other_x DOUBLE, other_y DOUBLE")
     )
+
+
+def enclosing_circles(points: DataFrame, centers: DataFrame) -> DataFrame:
+    """Move each center to the middle of its cluster's smallest circle, to within 0.1%.
+
+    Returns ``center_rank, n_points, old_radius, x, y, radius``. Points are not reassigned.
+    """
+    assigned = materialize(nearest_center(points.select("x", "y"), centers))
     return aggregate(
-        salted_join(assigned, materialize(middles), ["center_rank"]),
+        salted_join(assigned, materialize(circle_middles(assigned)), ["center_rank"]),
         ["center_rank"],
         n_points="count(*)",
         old_radius="max(dist)",
@@ -106,66 +97,3 @@ def enclosing_circles(points: DataFrame, centers: DataFrame) -> DataFrame:
         y="first(other_y)",
         radius=f"max({distance()})",
     )
-
-
-_CELL = {"_i": "floor(x / pow(2, _octave))", "_j": "floor(y / pow(2, _octave))"}
-
-
-def _count_cells(points: DataFrame) -> dict[int, int]:
-    """About how many cells of side ``2 ** octave`` are occupied; the same for any partitioning."""
-    octaves = range(FINEST_OCTAVE, COARSEST_OCTAVE + 1)
-    cells = derive(explode_values(use_all_cores(points), "_octave", octaves), **_CELL)
-    counts = aggregate(cells, ["_octave"], n="approx_count_distinct(xxhash64(_i, _j))")
-    return dict(counts.collect())
-
-
-def _centers_with_budget(points: DataFrame, k: int, budget: int) -> DataFrame:
-    """Solve on the finest grid that is small enough, in one task per octave of the radius."""
-    n_cells = _count_cells(points.select("x", "y"))
-    allowed = budget + k * CELLS_PER_CENTER + budget // 4  # the last term absorbs the count's error
-    finest = min((octave for octave, n in n_cells.items() if n <= allowed), default=0)
-    coarsest = max((octave + 2 for octave, n in n_cells.items() if n > min(k, 4)), default=finest)
-    guesses = range(finest, max(finest, coarsest) + 1)
-
-    lowest = {name: f"min_by({name}, point_id)" for name in ("point_id", "x", "y")}
-    cells = derive(derive(points, _octave=str(finest)), **_CELL)
-    summary = aggregate(cells, list(_CELL), weight="count(*)", **lowest).drop(*_CELL)
-
-    def solve(rows: pa.Table) -> pa.Table:
-        rows, guess = rows.sort_by("point_id"), rows["_guess"][0].as_py()
-        weights = rows["weight"].to_numpy()
-        radius, chosen = centers_with_budget(*coordinates(rows), weights, k, budget, 2.0**guess)
-        centers = rows.take(chosen).select(["point_id", "x", "y"]).to_pylist()
-        return pa.table({"radius": [float(radius)], "guess": [guess], "centers": [centers]})
-
-    tasks = deal_out(explode_values(summary, "_guess", guesses), "_guess", len(guesses))
-    listed = "ARRAY<STRUCT<point_id: BIGINT, x: DOUBLE, y: DOUBLE>>"
-    schema = f"radius DOUBLE, guess BIGINT, centers {listed}"
-    solved = tasks.groupBy("_task").applyInArrow(solve, schema)
-    best = solved.orderBy("radius", "guess").limit(1).selectExpr("posexplode(centers)")
-    return materialize(best.selectExpr("col.*", "pos + 1 AS center_rank"))
-
-
-def kcenter_with_budget(points: DataFrame, k: int, budget: int) -> DataFrame:
-    """Choose ``k`` centers and at most ``budget`` points to discard, to cover the rest tightly.
-
-    The table is condensed to weighted grid cells, as fine as leaves one for every discarded point
-    and ``CELLS_PER_CENTER`` for every center. The result depends on nothing but the points, ``k``
-    and ``budget``. Rows have the ``role`` 'center' or 'discarded', ``item_rank, point_id, x, y``,
-    the ``dist`` to the nearest center, and the ``radius`` that covers every point that is kept.
-    """
-    check_count("k", k, minimum=1)
-    check_count("budget", budget)
-    centers = _centers_with_budget(points, k, budget)
-    served = nearest_center(points, centers).select("point_id", "x", "y", "dist")
-    farthest = materialize(top_overall(served, "dist DESC, point_id", budget + 1, "item_rank"))
-    first_kept = farthest.where(f"item_rank > {budget}").first()
-    items = union_all(
-        [
-            derive(centers, role="'center'", item_rank="center_rank", dist="0D"),
-            derive(farthest, role="'discarded'"),
-        ]
-    )
-    items = with_radius(items, first_kept.dist if first_kept else 0.0)
-    needed = items.where("role = 'center' OR dist > radius")
-    return needed.select("role", "item_rank", "point_id", "x", "y", "dist", "radius")

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pointscope.operators import kcenter, traversal
+from pointscope.operators.budget import kcenter_with_budget
 from pointscope.operators.centers import clustering_radius, nearest_center, summarize_clusters
 from pointscope.operators.outliers import split_outliers
-from pointscope.operators.refinement import kcenter_with_budget
 from pointscope.plans.frames import derive
 from pointscope.plans.lineage import materialize
 from pointscope.plans.skew import salted_join

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import combinations
+
 import numpy as np
 
 from tests.samples import Bag
@@ -125,3 +127,14 @@ def tracks(bag: Bag, day: np.ndarray, d: float, m: int) -> tuple[list[tuple], li
     clusters = zip(*np.unique(cluster, return_index=True, return_counts=True))
     rows = [(c, day[i], n, ends.count(c), starts.count(c), track[i]) for c, i, n in clusters]
     return rows, links
+
+
+def trimmed_radius(bag: Bag, chosen: list[int], budget: int) -> float:
+    """The radius of the chosen centers once the ``budget`` farthest points are given up."""
+    return np.sort(bag.distances[chosen].min(0))[::-1][budget:].max(initial=0)
+
+
+def best_radius(bag: Bag, k: int, budget: int = 0) -> float:
+    """The least such radius of any ``k`` of the points."""
+    choices = combinations(range(len(bag)), min(k, len(bag)))
+    return min(trimmed_radius(bag, list(choice), budget) for choice in choices)

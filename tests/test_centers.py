@@ -91,27 +91,3 @@ def test_enclosing_circles_are_nearly_the_smallest(spark):
         assert (n_points, old_radius) == (len(cluster), cluster.distances[0].max())
         assert radius == cluster.distances_to(Bag.of([(x, y)])).max()
         assert radius <= _smallest_circle_radius(cluster) * 1.001 + 1e-6
-
-
-@pytest.mark.parametrize("n_strays", [10, 2_500, 20_000])
-def test_a_budget_is_spent_on_strays_instead_of_centers(spark, other_layout, n_strays):
-    random = np.random.default_rng(4)
-    blobs = [random.uniform(-5, 5, (200, 2)) + (300 * n, 0) for n in range(3)]
-    bag = Bag.of(np.concatenate([random.uniform(2e3, 9e4, (n_strays, 2)), *blobs]))
-    rows = sorted(refinement.kcenter_with_budget(bag.frame(spark), 3, n_strays).collect())
-    chosen = bag[np.isin(bag.ids, [row.point_id for row in rows if row.role == "center"])]
-    discarded = sorted(row.point_id for row in rows if row.role == "discarded")
-    assert discarded == list(range(1, n_strays + 1))
-    assert len(chosen) == 3
-    assert {row.radius for row in rows} == {bag[n_strays:].distances_to(chosen).min(1).max()}
-    assert rows[0].radius < 10
-    if n_strays == 2_500:
-        elsewhere = refinement.kcenter_with_budget(bag.frame(other_layout), 3, n_strays)
-        assert sorted(elsewhere.collect()) == rows
-
-
-@pytest.mark.parametrize("n_points", [0, 2])
-def test_nothing_is_discarded_if_centers_suffice(spark, n_points):
-    points = Bag.of([(0, 0), (5, 5)][:n_points]).frame(spark)
-    roles = rows_of(refinement.kcenter_with_budget(points, 3, 10), "role")
-    assert roles == [("center",)] * n_points

@@ -1,7 +1,5 @@
 """Properties of the in-task routines, on generated inputs that are rich in ties."""
 
-from itertools import combinations
-
 import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
@@ -9,7 +7,7 @@ from hypothesis import strategies as st
 
 from pointscope.kernels import kdtree
 from pointscope.kernels.batches import split_groups
-from pointscope.kernels.covering import centers_with_budget, enclosing_center
+from pointscope.kernels.covering import enclosing_center
 from pointscope.kernels.graphs import lowest_reachable, peel
 from pointscope.kernels.traversal import traverse
 from tests import brute_force
@@ -58,15 +56,6 @@ def test_groups_are_whole_however_the_batches_are_cut(keys, batch_rows):
     assert [group.num_rows for group in groups] == [keys.count(key) for key in sorted(set(keys))]
 
 
-def _best_radius(bag, k, budget=0):
-    choices = combinations(range(len(bag)), min(k, len(bag)))
-    return min(_radius(bag, list(choice), budget) for choice in choices)
-
-
-def _radius(bag, chosen, budget):
-    return np.sort(bag.distances[chosen].min(0))[::-1][budget:].max(initial=0)
-
-
 @repeatable
 @given(bags(max_size=9), st.integers(1, 3))
 def test_traversal_is_within_twice_the_best_radius(bag, k):
@@ -75,19 +64,7 @@ def test_traversal_is_within_twice_the_best_radius(bag, k):
     chosen, radii = brute_force.traversal(bag, k)
     assert (centers["point_id"], centers["radius"]) == (bag.ids[chosen].tolist(), radii)
     assert sum(centers["weight"]) == len(bag)
-    assert radii[-1] <= 2.000001 * _best_radius(bag, k)
-
-
-@repeatable
-@given(bags(lattice, 10), st.integers(1, 3), st.integers(0, 3))
-def test_budgeted_centers_are_within_a_constant_of_the_best_radius(bag, k, budget):
-    _, first, weight = np.unique(bag.xy, axis=0, return_index=True, return_counts=True)
-    (x, y), guesses = bag.xy[first].T, 2.0 ** np.arange(-2, 6)
-    radius, best = min(centers_with_budget(x, y, weight, k, budget, guess) for guess in guesses)
-    chosen = first[best]
-    assert radius == _radius(bag, chosen, budget)
-    assert len(set(chosen)) == min(k, len(first))
-    assert _radius(bag, chosen, budget) <= 4 * _best_radius(bag, k, budget)
+    assert radii[-1] <= 2.000001 * brute_force.best_radius(bag, k)
 
 
 @repeatable
