@@ -11,6 +11,9 @@ def test_wide_rows_all_arrive_in_small_batches(spark):
         return (pa.record_batch({"n": [len(batch)]}) for batch in batches)
 
     rows = spark.newSession().range(0, 900, 1, 1).selectExpr("rpad(id, 10000, 'a') AS text")
+    map_batches(rows, sizes, "n BIGINT")
+    assert rows.sparkSession.conf.get(BATCH_SETTING, None) is None
+    limit_batches(rows.sparkSession)
     counts = [row.n for row in map_batches(rows, sizes, "n BIGINT").collect()]
     assert sum(counts) == 900 and max(counts) <= BATCH_BYTES // 10_000 + 1
 

@@ -1,41 +1,100 @@
-"""The stages in a row, on a corpus with planted cases and odd rows."""
+"""The stages in a row, on a corpus with planted cases and odd rows, with and without failures."""
 
 from collections import Counter
 
+import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
+
 import corpus_pipeline
+from pointscope.sources.store import Store, Table
 from tests.llm.corpora import documents, odd_rows, prose
 from tests.llm.test_packing import pieces, segments
 
+CLEAN = [(i, prose(i, 120), f"source {i % 4}") for i in range(200)]
+# Abuse made up for the test.
+TOXIC = [(1000 + i, f"{prose(1000 + i, 50)} worthless idiot", "source 0") for i in range(30)]
+COPIES = [(2000 + i, text + " more" * (i % 2), "source 1") for i, text, _ in CLEAN[:20]]
+LEAKS = [(3000 + i, f"{prose(3000 + i, 90)} {prose(-7000, 15)}", None) for i in range(5)]
+
 
-def test_each_stage_removes_just_its_cases(spark, tokenizer, tmp_path):
-    clean = [(i, prose(i, 120), f"source {i % 4}") for i in range(200)]
-    # Abuse made up for the test.
-    toxic = [(1000 + i, f"{prose(1000 + i, 50)} worthless idiot", "source 0") for i in range(30)]
-    copies = [(2000 + i, text + " more" * (i % 2), "source 1") for i, text, _ in clean[:20]]
-    leaks = [(3000 + i, f"{prose(3000 + i, 90)} {prose(-7000, 15)}", None) for i in range(5)]
-    docs = documents(spark, clean + toxic + copies + leaks + odd_rows()).drop("_key")
-    labels = [(row[0], int(row in toxic)) for row in clean + toxic]
+def _write_tables(spark, folder, rows):
+    labels = [(row[0], int(row in TOXIC)) for row in CLEAN + TOXIC]
     tables = {
-        "documents": docs,
+        "documents": documents(spark, rows),
         "labels": spark.createDataFrame(labels, "doc_id BIGINT, toxic INT"),
         "benchmark": spark.createDataFrame([(1, prose(-7000, 40))], "item_id BIGINT, text STRING"),
     }
     for name, table in tables.items():
-        table.write.parquet(f"{tmp_path}/{name}.parquet")
-    packed = corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out").collect()
+        table.write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
+@pytest.fixture(scope="module")
+def folder(spark, tmp_path_factory):
+    rows = CLEAN + TOXIC + COPIES + LEAKS + odd_rows()
+    return _write_tables(spark, tmp_path_factory.mktemp("corpus"), rows)
 
+
+@pytest.fixture(scope="module")
+def packed(spark, vocabulary_dir, folder):
+    return sorted(corpus_pipeline.run(spark, folder, f"{folder}/out").collect())
+
+
+def test_each_stage_removes_just_its_cases(spark, tokenizer, folder, packed):
     def kept(stage):
-        rows = spark.read.parquet(f"{tmp_path}/out/{stage}")
-        assert rows.columns == docs.columns
-        return Counter(map(tuple, rows.select("doc_id", "text").collect()))
+        rows = spark.read.parquet(Store(spark, f"{folder}/out").location(Table(stage)))
+        assert rows.columns == documents(spark, []).columns
+        rows = rows.collect()
+        assert {value for row in rows for value in row[3:]} == {"extra"}
+        return bag(rows)
 
     def bag(rows):
         return Counter(row[:2] for row in rows)
 
-    assert kept("toxicity") == bag(clean + copies + leaks + odd_rows())
-    assert kept("near_duplicates") == bag({*clean, *leaks, *odd_rows()})
-    assert kept("decontamination") == bag({*clean, *odd_rows()})
+    assert kept("toxicity") == bag(CLEAN + COPIES + LEAKS + odd_rows())
+    assert kept("near_duplicates") == bag({*CLEAN, *LEAKS, *odd_rows()})
+    assert kept("decontamination") == bag({*CLEAN, *odd_rows()})
     mixed = kept("mixing")
     assert set(mixed.values()) == {1, 2} and set(mixed) <= set(kept("decontamination"))
     assert segments(packed, tokenizer, 2048) == pieces(mixed.elements(), tokenizer, 2048)
-    assert corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out").count() == len(packed)
+
+
+def test_a_run_that_fails_in_each_stage_resumes(spark, folder, packed, tmp_path, monkeypatch):
+    attempts = Counter()
+
+    def failing_once(name, stage):
+        def attempt(*arguments):
+            attempts[name] += 1
+            rows = stage(*arguments)
+            is_early = F.monotonically_increasing_id() % (1 << 33) < 3
+            return rows.where(F.assert_true(is_early).isNull()) if attempts[name] == 1 else rows
+
+        return name, attempt
+
+    stages = [failing_once(*stage) for stage in corpus_pipeline.STAGES]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    for name, _ in stages:
+        with pytest.raises(PySparkException, match="USER_RAISED_EXCEPTION"):
+            corpus_pipeline.run(spark, folder, tmp_path)
+        assert not Store(spark, tmp_path).has_commit(name)
+    for _ in range(2):
+        assert sorted(corpus_pipeline.run(spark, folder, tmp_path).collect()) == packed
+    assert attempts == {name: 2 for name, _ in stages}
+
+
+@pytest.mark.parametrize("runs", [[], [" ", "\n", " \t\r\n"]], ids=["no rows", "long white space"])
+def test_texts_come_back_whole(spark, tokenizer, tmp_path, runs):
+    texts = {i: f"w{i}{run * (2_000_000 // len(run))}end" for i, run in enumerate(runs)}
+    folder = _write_tables(spark, tmp_path, list(texts.items()))
+    sequences, ids = corpus_pipeline.run(spark, folder).collect(), {}
+    for doc_id, _, piece in sorted(segments(sequences, tokenizer, 2048)):
+        ids.setdefault(doc_id, []).extend(piece)
+    assert {doc_id: tokenizer.encoding.decode(own[:-1]) for doc_id, own in ids.items()} == texts
+
+
+def test_a_missing_vocabulary_stops_the_run_before_any_stage(spark, tmp_path, monkeypatch):
+    monkeypatch.delenv("TOKENIZER_DIR", raising=False)
+    with pytest.raises(FileNotFoundError, match="TOKENIZER_DIR"):
+        corpus_pipeline.run(spark, str(tmp_path), tmp_path)
+    assert not list(tmp_path.iterdir())
