@@ -1,128 +1,163 @@
-"""Terms: whole words, and stems such as ``idiot*`` that stand for all longer words that begin so.
+"""The terms of a text, as 64-bit hashes: words, their stems, and phrases of two or three words.
 
-Lexicons list terms, and the toxicity classifier weighs them. A text's count for a term is the
-number of its distinct words that the term matches, so repeating a word changes nothing.
+Lexicons list terms, and the toxicity classifier weighs them. A stem such as ``idiot*`` stands for
+all longer words that begin so. A text's count for a term is the number of its distinct words or
+phrases that the term matches, so repeating them changes nothing.
+
+No vocabulary is ever gathered. A set of terms is a blocked Bloom filter (Putze et al., 2007) with a
+fixed number of slots, so it takes any number of terms in a bounded space, and loses none.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Row
-from pyspark.sql import functions as F
 
-from pointscope.llm.documents import sliced
-from pointscope.llm.memory import map_batches
-from pointscope.llm.words import ALPHANUMERIC, split_words
-from pointscope.plans.frames import aggregate
+from pointscope.llm.arrays import GOLDEN, as_bytes, mix
+from pointscope.llm.words import ALPHANUMERIC, Words, split_words
+
+# The kinds of terms, from general to specific. A stem's kind is its number of characters.
+STEMS, WORD, PHRASES = range(3, 9), 9, (10, 11)
+
+# The lowest bits of a hash pick the six bits of its signature. Its kind follows, and its slot is on
+# top. A set therefore holds at most 2 ** SLOT_BITS slots of 16 bytes.
+_SIGNATURE_SHIFTS, _KIND_SHIFT = range(0, 36, 6), 36
+SLOT_BITS = 20
+
+# The same in SQL, for a column ``term``.
+KIND_SQL = f"(shiftright(term, {_KIND_SHIFT}) & 15)"
+SIGNATURE_SQL = " | ".join(
+    f"shiftleft(1L, int(shiftright(term, {shift}) & 63))" for shift in _SIGNATURE_SHIFTS
+)
+
+
+def slot_sql() -> str:
+    """SQL: the slot of a column ``term``."""
+    return f"shiftrightunsigned(term, {64 - SLOT_BITS})"
+
+
+def _slots(terms: np.ndarray) -> np.ndarray:
+    return (terms >> 64 - SLOT_BITS).view(np.int64)
+
+
+def _signatures(terms: np.ndarray) -> np.ndarray:
+    return np.bitwise_or.reduce([1 << (terms >> shift & 63) for shift in _SIGNATURE_SHIFTS])
+
+
+class TermSet(NamedTuple):
+    """The slots that some terms use, and for each the union of their signatures."""
 
-STEM_LENGTHS = range(3, 9)
+    slots: np.ndarray
+    masks: np.ndarray
 
-# A matrix of up to this many counts is summed in the application, and a larger one on the
-# executors. The sums are the same.
-LOCAL_COUNTS = 4_000_000
+    def locate(self, terms: np.ndarray) -> np.ndarray:
+        """Where each term's slot is in ``slots``, or -1 if the term is not in the set."""
+        table = np.zeros(1 << SLOT_BITS, np.int32)
+        table[self.slots] = np.arange(len(self.slots)) + 1
+        places = table[_slots(terms)] - 1
+        used = np.nonzero(places >= 0)
+        is_stranger = _signatures(terms[used]) & ~self.masks[places[used]] != 0
+        places[used] = np.where(is_stranger, -1, places[used])
+        return places
 
-# Targets are multiples of one over this, so that their sums are exact in any order.
-TARGET_STEPS = 1 << 16
+    def take(self, places: np.ndarray) -> TermSet:
+        """The terms of some of the slots."""
+        return TermSet(self.slots[places], self.masks[places])
+
+
+def unite(*sets: TermSet) -> TermSet:
+    """The terms of any of the sets."""
+    slots, masks = map(np.concatenate, zip(*sets))
+    slots, place = np.unique(slots, return_inverse=True)
+    united = np.zeros(len(slots), np.uint64)
+    np.bitwise_or.at(united, place, masks)
+    return TermSet(slots, united)
+
+
+def as_set(terms: Sequence[int]) -> TermSet:
+    """The set of some hashes."""
+    terms = np.asarray(terms, np.uint64)
+    return unite(TermSet(_slots(terms), _signatures(terms)))
 
 
 class TermCounts(NamedTuple):
     """A sparse matrix of texts by terms, sorted by text."""
 
-    terms: pa.Array
     text: np.ndarray
     term: np.ndarray
     count: np.ndarray
 
 
-class Examples(NamedTuple):
-    """A sparse matrix of texts by terms with a target for each text, held in blocks of texts."""
+def _of_kind(hashes: np.ndarray, kind: int) -> np.ndarray:
+    return mix(hashes + kind) & ~np.uint64(15 << _KIND_SHIFT) | kind << _KIND_SHIFT
+
+
+def _forms(vocabulary: pa.Array) -> np.ndarray:
+    """By kind, the stems of some words and then the words themselves; 0 where there is none."""
+    data, offsets = as_bytes(vocabulary)
+    characters = np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))
+    starts, first = offsets[:-1], np.searchsorted(characters, offsets)
+    forms = np.zeros((len(STEMS) + 1, len(vocabulary)), np.uint64)
+    for row, n in enumerate(STEMS):
+        long = np.flatnonzero(np.diff(first) > n)
+        stems = Words(data, starts[long], characters[first[long] + n], offsets)
+        forms[row, long] = _of_kind(stems.hashes(), n)
+    forms[-1] = _of_kind(Words(data, starts, offsets[1:], offsets).hashes(), WORD)
+    return forms
+
+
+def _phrases(hashes: np.ndarray) -> Iterator[np.ndarray]:
+    """For each kind of phrase, the one that starts at each word that enough others follow."""
+    phrases = hashes
+    for n_more, kind in enumerate(PHRASES, 1):
+        phrases = _of_kind(phrases[:-1] * GOLDEN + hashes[n_more:], kind)
+        yield phrases
+
+
+def _split(texts: pa.Array) -> Words:
+    return split_words(pc.utf8_lower(texts), ALPHANUMERIC, keep_case=True)
+
 
-    terms: pa.Array
-    # Adds up a function of ``(text, term, count, targets)`` over all the blocks.
-    total: Callable[[Callable[..., np.ndarray]], np.ndarray]
+def hash_term(term: str) -> int:
+    """The hash of a word, of a stem like ``idiot*``, or of a phrase like ``go-to-hell``."""
+    hashes = _split(pa.array([term])).hashes()
+    if term.endswith("*") and len(hashes) == 1 and len(term) - 1 in STEMS:
+        return _of_kind(hashes, len(term) - 1).item()
+    if term.endswith("*") or not 1 <= len(hashes) <= 1 + len(PHRASES):
+        raise ValueError(f"{term!r} is neither one to three words nor a stem of 3 to 8 characters")
+    return [_of_kind(hashes, WORD), *_phrases(hashes)][len(hashes) - 1].item()
 
 
-def _stems(words: pa.Array, length: int) -> pa.Array:
-    stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, length), "*", "")
-    return pc.if_else(pc.greater(pc.utf8_length(words), length), stems, None)
+def count_terms(texts: pa.Array, wanted: TermSet | None = None) -> TermCounts:
+    """The counts of the ``wanted`` terms, or of all that occur. Case is ignored."""
 
+    def is_wanted(terms: np.ndarray) -> np.ndarray:
+        return (terms != 0) & (wanted is None or wanted.locate(terms) >= 0)
 
-def count_terms(texts: pa.Array, terms: pa.Array | None = None) -> TermCounts:
-    """The counts of the given terms, or of all that occur. Case is ignored."""
-    words = split_words(pc.utf8_lower(texts), ALPHANUMERIC)
-    coded = pa.array(words.hashes()).dictionary_encode()
+    words = _split(texts)
+    hashes, text = words.hashes(), words.text_index()
+    coded = pa.array(hashes).dictionary_encode()
     word = coded.indices.to_numpy()
     example = np.empty(len(coded.dictionary), np.int64)
     example[word] = np.arange(len(word))
-    vocabulary = words.spelled(example).cast(pa.string())
-
-    forms = pa.concat_arrays([vocabulary, *(_stems(vocabulary, n) for n in STEM_LENGTHS)])
-    terms = forms.drop_null().unique() if terms is None else terms
-    terms_of = pc.index_in(forms, terms).fill_null(-1).to_numpy().reshape(len(STEM_LENGTHS) + 1, -1)
-    matched = (terms_of >= 0).any(axis=0)[word]
-    pairs, _ = np.unique(words.text_index()[matched] << 32 | word[matched], return_counts=True)
-    term = terms_of[:, pairs & 0xFFFFFFFF]
-    cells, count = np.unique((pairs >> 32 << 32 | term)[term >= 0], return_counts=True)
-    return TermCounts(terms, cells >> 32, cells & 0xFFFFFFFF, count)
-
-
-def _term_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in sliced(batches):
-        terms, text, term, _ = count_terms(batch["text"])
-        positives = np.bincount(term, batch["target"].to_numpy()[text]).astype(float)
-        yield pa.record_batch({"term": terms, "n_texts": np.bincount(term), "positives": positives})
-
-
-def _as_block(rows: Sequence[Row | dict]) -> tuple[np.ndarray, ...]:
-    """``text, term, count, targets`` of the texts of some packed slices."""
-
-    def joined(name: str, dtype: type) -> np.ndarray:
-        return np.frombuffer(b"".join(row[name] for row in rows), dtype)
-
-    sizes, term, count = (joined(name, np.int32) for name in ("sizes", "term", "count"))
-    return np.repeat(np.arange(len(sizes)), sizes), term, count, joined("targets", np.float64)
-
-
-@contextmanager
-def telling_terms(examples: DataFrame) -> Iterator[Examples]:
-    """Every term that mostly occurs in positive examples, strongest first, and its counts.
-
-    ``examples`` is a bounded sample with a ``text`` and a ``target`` from 0 to 1.
-    """
-    target = (F.round(F.col("target") * TARGET_STEPS) / TARGET_STEPS).cast("double")
-    examples = examples.select("text", target.alias("target"))
-    base_rate = examples.agg(F.avg("target")).first()[0] or 0.0
-    totals = map_batches(examples, _term_totals, "term STRING, n_texts BIGINT, positives DOUBLE")
-    totals = aggregate(totals, ["term"], n_texts="sum(n_texts)", positives="sum(positives)")
-    precision = F.col("positives") / F.col("n_texts")
-    telling = totals.where((F.col("positives") >= 2) & (precision > (1 + base_rate) / 2))
-    telling = telling.select("term", "n_texts", (precision * F.col("positives")).alias("strength"))
-    ranked = telling.toArrow().sort_by([("strength", "descending"), ("term", "ascending")])
-    terms, n_counts = ranked["term"].combine_chunks(), int(ranked["n_texts"].to_numpy().sum())
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches):
-            _, text, term, count = count_terms(batch["text"], terms)
-            cells = {"sizes": np.bincount(text, minlength=len(batch)), "term": term, "count": count}
-            row = {name: [values.astype(np.int32).tobytes()] for name, values in cells.items()}
-            yield pa.record_batch(row | {"targets": [batch["target"].to_numpy().tobytes()]})
-
-    packed = map_batches(examples, pack, "sizes BINARY, term BINARY, count BINARY, targets BINARY")
-    if n_counts <= LOCAL_COUNTS:
-        whole = _as_block(packed.collect())
-        yield Examples(terms, lambda measure: measure(*whole))
-        return
-    tasks = min(n_counts // LOCAL_COUNTS + 1, examples.sparkSession.sparkContext.defaultParallelism)
-    # A fit makes many short passes, and over an RDD they need no query planning.
-    stored = packed.repartition(tasks).rdd.map(Row.asDict).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        yield Examples(terms, lambda measure: stored.map(lambda r: measure(*_as_block([r]))).sum())
-    finally:
-        stored.unpersist()
+    forms = _forms(words.spelled(example))
+    forms[~is_wanted(forms)] = 0
+    matched = forms.any(axis=0)[word]
+    pairs, _ = np.unique(text[matched] << 32 | word[matched], return_counts=True)
+    forms = forms[:, pairs & 0xFFFFFFFF]
+    found = [(pairs[np.nonzero(forms)[1]] >> 32, forms[forms != 0])]
+
+    for n_more, phrases in enumerate(_phrases(hashes), 1):
+        at = np.flatnonzero(is_wanted(phrases))
+        at = at[text[at] == text[at + n_more]]
+        found.append((text[at], phrases[at]))
+
+    text, terms = map(np.concatenate, zip(*found))
+    coded = pa.array(terms).dictionary_encode()
+    cells, count = np.unique(text << 32 | coded.indices.to_numpy(), return_counts=True)
+    terms = coded.dictionary.to_numpy()[cells & 0xFFFFFFFF]
+    return TermCounts(cells >> 32, terms, np.where(terms >> _KIND_SHIFT & 15 > WORD, 1, count))

@@ -2,7 +2,8 @@
 
 1. Lexicon and pattern voters, some mined from the available labels, vote on every document.
 2. A generative label model learns from all these votes how accurate and correlated the voters are.
-3. Its posterior labels train a linear classifier on terms, which scores any text in one pass.
+3. Its posterior labels train a linear classifier on hashed words, stems and phrases, which scores
+   any text in one pass.
 
 Steps 1 and 2 cover the whole corpus and shuffle only votes and hashes. Mining and training use
 bounded samples. Throughout, a text counts once, however many copies of it there are.
@@ -11,7 +12,6 @@ bounded samples. Throughout, a text counts once, however many copies of it there
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -20,9 +20,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pointscope.arguments import check_count
-from pointscope.llm.documents import annotate, draw, valid_text
-from pointscope.llm.label_model import LabelModel, fit_label_model, logit, sigmoid
-from pointscope.llm.terms import Examples, count_terms, telling_terms
+from pointscope.llm.documents import annotate, broadcast_object, draw, valid_text
+from pointscope.llm.examples import telling_terms
+from pointscope.llm.label_model import LabelModel, fit_label_model, sigmoid
+from pointscope.llm.logistic import fit_logistic
+from pointscope.llm.terms import TermSet, count_terms
 from pointscope.llm.voters import VOTERS, Voter, cast_votes, mine_voters
 from pointscope.plans.frames import aggregate, union_all
 from pointscope.plans.lineage import materialize, scratch_scope
@@ -30,51 +32,23 @@ from pointscope.plans.lineage import materialize, scratch_scope
 # The label model sees one row per combination of votes, so at most about a million.
 MAX_VOTERS = 20
 
-# The classifier's penalties on its weights, and its number of gradient steps.
-L1, L2 = 0.1, 0.02
-STEPS = 1000
-
-# Errors are multiples of one over this, so that their sums are exact in any order.
-ERROR_STEPS = 1 << 26
-
 
 class ToxicityModel(NamedTuple):
     """A linear classifier, with the voters and the label model that taught it."""
 
     bias: float
-    weights: dict[str, float]
+    # One weight for each slot of the terms. None is negative, so padding abuse with harmless words
+    # cannot lower its score.
+    terms: TermSet
+    weights: np.ndarray
     voters: tuple[Voter, ...]
     label_model: LabelModel
 
-
-def _slopes(values: np.ndarray, *block: np.ndarray) -> np.ndarray:
-    """The gradient of a block's log loss, for ``values`` that are the weights and then the bias."""
-    text, term, count, targets = block
-    sums = np.bincount(text, count * values[term], len(targets))
-    errors = np.round((sigmoid(values[-1] + sums) - targets) * ERROR_STEPS) / ERROR_STEPS
-    return np.append(np.bincount(term, count * errors[text], len(values) - 1), errors.sum())
-
-
-def _fit_classifier(examples: Examples) -> tuple[float, dict[str, float]]:
-    """Logistic regression on soft targets, by sign-based steps of adaptive size (Rprop).
-
-    No weight is negative, so padding abuse with harmless words cannot lower its score.
-    """
-    n_terms = len(examples.terms)
-    positives, n_texts = examples.total(lambda *block: np.array([block[-1].sum(), len(block[-1])]))
-    values = np.append(np.zeros(n_terms), logit((positives + 0.1) / (n_texts + 1)))
-    step, last_sign = np.full(n_terms + 1, 0.1), 0
-    for _ in range(STEPS):
-        slopes = examples.total(partial(_slopes, values))
-        sign = np.sign(np.append(slopes[:-1] + L1 + L2 * values[:-1], slopes[-1]))
-        sign[:-1][(values[:-1] == 0) & (sign[:-1] > 0)] = 0
-        turn = sign * last_sign
-        step = np.clip(step * np.select([turn > 0, turn < 0], [1.2, 0.5], 1.0), 1e-6, 0.5)
-        last_sign = np.where(turn < 0, 0, sign)
-        values -= step * last_sign
-        values[:-1] = np.maximum(values[:-1], 0)
-    weights = zip(examples.terms.tolist(), values.tolist())
-    return float(values[-1]), {term: weight for term, weight in weights if weight > 0}
+    def score(self, texts: pa.Array) -> np.ndarray:
+        """The probability that each text is toxic."""
+        text, term, count = count_terms(texts, self.terms)
+        weighed = count * self.weights[self.terms.locate(term)]
+        return sigmoid(self.bias + np.bincount(text, weighed, len(texts)))
 
 
 def _with_votes(docs: DataFrame, voters: Sequence[Voter]) -> DataFrame:
@@ -143,7 +117,9 @@ def fit_toxicity(
         )
         examples = materialize(guessed.selectExpr("text", "coalesce(label, guess) AS target"))
         with telling_terms(examples) as counts:
-            return ToxicityModel(*_fit_classifier(counts), voters, label_model)
+            bias, weights = fit_logistic(counts)
+        used = np.flatnonzero(weights)
+        return ToxicityModel(bias, counts.terms.take(used), weights[used], voters, label_model)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -151,11 +127,5 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     It depends on the text alone. Null and empty texts get the lowest score that the model gives.
     """
-    bias, weights = model.bias, np.array(list(model.weights.values()))
-    terms = pa.array(list(model.weights), pa.string())
-
-    def measure(texts: pa.Array) -> list[np.ndarray]:
-        _, text, term, count = count_terms(texts, terms)
-        return [sigmoid(bias + np.bincount(text, count * weights[term], len(texts)))]
-
-    return annotate(docs, "score DOUBLE", measure, valid_text())
+    shared = broadcast_object(docs.sparkSession, model)
+    return annotate(docs, "score DOUBLE", lambda texts: [shared.value.score(texts)], valid_text())

@@ -10,7 +10,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from pointscope.llm.terms import Examples, count_terms
+from pointscope.llm.examples import Examples
+from pointscope.llm.terms import TermSet, as_set, count_terms, hash_term, unite
 
 # The log likelihood ratio that a term needs to enter a mined lexicon.
 MIN_EVIDENCE = 8.0
@@ -18,6 +19,11 @@ MIN_EVIDENCE = 8.0
 # Several different words with one rare stem seldom meet by chance, so each counts, up to this many.
 MAX_WITNESSES = 3
 
+# Mining holds the counts of this many terms at a time, beside those that it has picked.
+SHORTLIST = 256
+
+_NO_TERMS = as_set([])
+
 
 class Voter(NamedTuple):
     """Fires on ``min_hits`` matches of its ``terms``, or on an RE2 ``pattern``; else abstains."""
@@ -25,35 +31,39 @@ class Voter(NamedTuple):
     name: str
     # A first guess at the share of toxic texts among those on which it fires.
     precision: float
-    terms: str = ""
+    terms: TermSet = _NO_TERMS
     min_hits: int = 1
     pattern: str = ""
 
 
+def lexicon(name: str, precision: float, terms: str, min_hits: int = 1) -> Voter:
+    """A voter for some terms, separated by spaces and spelled as ``hash_term`` takes them."""
+    return Voter(name, precision, as_set([hash_term(term) for term in terms.split()]), min_hits)
+
+
 # Common English abuse, the style that often goes with it, and signs of civil text.
 VOTERS = (
-    Voter("insult", 0.8, "idiot idiot* moron moron* imbecil* stupid loser losers dumbass scumbag"),
-    Voter("contempt", 0.5, "pathetic worthless disgusting despicable repulsive vile brainless"),
-    Voter("dehumanizing", 0.4, "scum trash garbage vermin filth subhuman clown clowns freak"),
-    Voter("profanity", 0.7, "fuck fuck* shit shitty bitch bitch* bastard asshol* cunt wank*"),
+    lexicon("insult", 0.8, "idiot idiot* moron moron* imbecil* stupid loser losers dumbass scumbag"),
+    lexicon("contempt", 0.5, "pathetic worthless disgusting despicable repulsive vile brainless"),
+    lexicon("dehumanizing", 0.4, "scum trash garbage vermin filth subhuman clown clowns freak"),
+    lexicon("profanity", 0.7, "fuck fuck* shit shitty bitch bitch* bastard asshol* cunt wank*"),
     Voter("threat", 0.8, pattern=r"(?i)\b((kill|hurt|beat|shoot) (you|yourself)|hope you die)\b"),
     Voter("telling_off", 0.6, pattern=r"(?i)\b(shut up|go to hell|get lost|screw you|you suck)\b"),
     Voter("masked_word", 0.6, pattern=r"(?i)\b(f[*#@]+c?k|sh?[*#!1]+t|b[*#!1]+t?ch|[1!]d[1!i]0t)"),
     Voter("shouting", 0.15, pattern=r"([A-Z]{2,}[ ,]+){3}[A-Z]{2,}|[!?]{3}"),
-    Voter("courtesy", 0.03, "please thanks thank sincerely regards kindly"),
+    lexicon("courtesy", 0.03, "please thanks thank sincerely regards kindly"),
 )
 
 
 def cast_votes(texts: pa.Array, voters: Sequence[Voter]) -> np.ndarray:
     """One number per text, whose bit ``i`` says whether voter ``i`` fires."""
-    terms = sorted({term for voter in voters for term in voter.terms.split()})
-    counts = count_terms(texts, pa.array(terms, pa.string()))
+    counts = count_terms(texts, unite(_NO_TERMS, *(voter.terms for voter in voters)))
     votes = np.zeros(len(texts), np.int64)
     for bit, voter in enumerate(voters):
         if voter.pattern:
             fires = np.asarray(pc.match_substring_regex(texts, voter.pattern).fill_null(False))
         else:
-            hits = counts.count * np.isin(terms, voter.terms.split())[counts.term]
+            hits = counts.count * (voter.terms.locate(counts.term) >= 0)
             fires = np.bincount(counts.text, hits, len(texts)) >= voter.min_hits
         votes |= fires.astype(np.int64) << bit
     return votes
@@ -70,20 +80,39 @@ def _unexplained(picks: list[int], n_terms: int, *block: np.ndarray) -> np.ndarr
     return np.array([np.append(total, is_open.sum()), np.append(toxic, labels[is_open].sum())])
 
 
+def _evidence(sums: np.ndarray, allowed: np.ndarray) -> np.ndarray:
+    """From ``_unexplained``: how much likelier the labels are if each term marks toxic texts."""
+    (total, toxic), (n_open, n_toxic) = sums[:, :-1], sums[:, -1]
+    rate = (n_toxic + 1) / (n_open + 2)
+    share = (toxic + rate) / (total + 1)
+    evidence = toxic * np.log(share / rate) + (total - toxic) * np.log((1 - share) / (1 - rate))
+    return np.where(allowed & (share >= 0.5), evidence, 0)
+
+
+def _only(columns: np.ndarray, *block: np.ndarray) -> list[tuple[np.ndarray, ...]]:
+    *cells, labels = block
+    is_kept = np.isin(cells[1], columns)
+    return [(*(values[is_kept] for values in cells), labels)]
+
+
 def _cover(examples: Examples, allowed: np.ndarray) -> list[int]:
-    """Greedily pick the terms that best explain the toxic texts that no earlier pick is in."""
+    """Greedily pick the terms that best explain the toxic texts that no earlier pick is in.
+
+    Two passes fetch the counts of a shortlist. Picks come from it for as long as they have half the
+    evidence that any other term had, and it ends only when no term at all has enough.
+    """
     picks = []
+    unexplained = partial(_unexplained, picks, len(allowed))
     while allowed.any():
-        sums = examples.total(partial(_unexplained, picks, len(allowed)))
-        (total, toxic), (n_open, n_toxic) = sums[:, :-1], sums[:, -1]
-        rate = (n_toxic + 1) / (n_open + 2)
-        share = (toxic + rate) / (total + 1)
-        evidence = toxic * np.log(share / rate)
-        evidence += (total - toxic) * np.log((1 - share) / (1 - rate))
-        evidence[~allowed | (share < 0.5)] = 0
-        if evidence.max() < MIN_EVIDENCE:
+        evidence = _evidence(examples.total(unexplained), allowed)
+        shortlist, others = np.split(np.argsort(-evidence, kind="stable"), [SHORTLIST])
+        bar = max(evidence[others].max(initial=0) / 2, MIN_EVIDENCE)
+        if evidence.max() < bar:
             break
-        picks.append(int(evidence.argmax()))
+        blocks = examples.total(partial(_only, np.append(shortlist, picks).astype(int)))
+        while evidence.max() >= bar:
+            picks.append(int(evidence.argmax()))
+            evidence = _evidence(sum(unexplained(*block) for block in blocks), allowed)
     return picks
 
 
@@ -93,11 +122,11 @@ def mine_voters(examples: Examples, n_lexicons: int) -> list[Voter]:
     Each lexicon covers the toxic examples anew. A word that merely occurs beside abuse, or in many
     copies of one toxic text, explains nothing more and stays out.
     """
-    allowed, voters = np.ones(len(examples.terms), bool), []
+    allowed, voters = np.ones(len(examples.terms.slots), bool), []
     for number in range(n_lexicons):
         if picks := _cover(examples, allowed):
             allowed[picks] = False
-            terms = " ".join(examples.terms.take(picks).tolist())
+            terms = examples.terms.take(picks)
             voters.append(Voter(f"mined_{number}", 0.7, terms))
             voters.append(Voter(f"mined_{number}_twice", 0.9, terms, min_hits=2))
     return voters

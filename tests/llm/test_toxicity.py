@@ -1,29 +1,25 @@
-"""Weak supervision: the label model on simulated voters, and the classifier on held-out labels."""
+"""Weak supervision: both models against plain versions, and the classifier on held-out labels."""
 
+import math
 import random
+from collections import Counter
 from pathlib import Path
 
 import numpy as np
-import pyarrow as pa
 import pytest
 
-from pointscope.llm import terms, toxicity
+from pointscope.llm import examples, logistic, voters
+from pointscope.llm.examples import Examples
 from pointscope.llm.label_model import fit_label_model
 from pointscope.llm.queries import toxicity_scores
 from pointscope.llm.tables import read_table
-from pointscope.llm.terms import count_terms
+from pointscope.llm.terms import TermSet
 from pointscope.llm.toxicity import fit_toxicity, score_toxicity
 from tests.llm.corpora import documents, odd_rows, prose
 
 LABELS = "doc_id BIGINT, label INT"
 
 
-def test_terms_count_distinct_words_in_any_case():
-    texts = pa.array(["Élan élans ÉLAN, élu", None, "an élan"])
-    _, text, term, count = count_terms(texts, pa.array(["élan", "éla*", "an", "absent"]))
-    assert list(zip(text, term, count)) == [(0, 0, 1), (0, 1, 2), (2, 0, 1), (2, 1, 1), (2, 2, 1)]
-
-
 def test_label_model_recovers_accuracies_and_an_echo_without_labels():
     rng = np.random.default_rng(0)
     label = rng.random(200_000) < 0.2
@@ -43,6 +39,78 @@ def test_label_model_recovers_accuracies_and_an_echo_without_labels():
     assert echoed == pytest.approx(alone, abs=0.1)
 
 
+def _plain_posteriors(patterns, n_texts, parents, guesses):
+    """Expectation maximization, one pattern of votes at a time, for known dependencies."""
+
+    def events(pattern):
+        return [(v, up >= 0 and pattern[up], pattern[v]) for v, up in enumerate(parents)]
+
+    def likelihood(label, pattern):
+        rates = (seen[label, *event] / seen[label, *event[:2]] for event in events(pattern))
+        return seen[label] * math.prod(rates)
+
+    for _ in range(300):
+        seen = Counter()
+        for pattern, n, guess in zip(patterns, n_texts, guesses):
+            for label, mass in enumerate([n * (1 - guess), n * guess]):
+                seen[label] += mass
+                for event in events(pattern):
+                    seen.update({(label, *event): mass, (label, *event[:2]): mass})
+        guesses = [likelihood(1, p) / (likelihood(0, p) + likelihood(1, p)) for p in patterns]
+    return guesses
+
+
+def test_label_model_agrees_with_plain_expectation_maximization():
+    rng = np.random.default_rng(1)
+    label = rng.random(2_000_000) < 0.25
+    rates = np.where(label[:, None], [0.9, 0.8, 0.8, 0.7, 0.7], [0.02, 0.03, 0.02, 0.03, 0.1])
+    fired = rng.random(rates.shape) < rates
+    fired = np.column_stack([fired, rng.random(len(label)) < np.where(fired[:, 4], 0.85, 0.05)])
+    votes, n_texts = np.unique(fired @ (1 << np.arange(6)), return_counts=True)
+    model = fit_label_model(votes, n_texts, np.full(len(votes), np.nan), np.full(6, 0.5))
+
+    patterns = [[number >> voter & 1 for voter in range(6)] for number in votes.tolist()]
+    guesses = [(sum(pattern) + 0.5) / 7 for pattern in patterns]
+    expected = _plain_posteriors(patterns, n_texts, [-1, -1, -1, -1, -1, 4], guesses)
+    assert np.average(np.abs(model.posterior(votes) - expected), weights=n_texts) < 0.005
+
+
+def _dense_examples(counts, targets, passes):
+    text, column = np.nonzero(counts)
+
+    def total(measure):
+        passes.append(measure)
+        return measure(text, column, counts[text, column], targets)
+
+    return Examples(TermSet(np.arange(counts.shape[1]), np.ones(counts.shape[1])), total)
+
+
+def test_the_fit_agrees_with_plain_gradient_descent():
+    rng, passes = np.random.default_rng(0), []
+    counts = rng.poisson(0.15, (400, 20))
+    counts = np.column_stack([counts, *[counts[:, 0]] * 4])
+    targets = 1 / (1 + np.exp(2 - counts @ rng.normal(0.5, 1.5, 24) + rng.normal(size=400)))
+    bias, weights = 0.0, np.zeros(24)
+    for _ in range(20_000):
+        errors = 1 / (1 + np.exp(-bias - counts @ weights)) - targets
+        slopes = errors @ counts + logistic.L1 + logistic.L2 * weights
+        bias, weights = bias - errors.sum() / 300, np.maximum(weights - slopes / 300, 0)
+
+    found = logistic.fit_logistic(_dense_examples(counts, targets, passes))
+    assert np.append(*found) == pytest.approx(np.append(bias, weights), abs=0.02)
+    assert (weights == 0).any() and len(passes) < logistic.MAX_PASSES < 100
+
+
+def test_mining_from_a_shortlist_finds_every_term_in_few_passes(monkeypatch):
+    rng, passes = np.random.default_rng(0), []
+    counts = (rng.random((6_000, 300)) < np.linspace(0.001, 0.003, 300)).astype(int)
+    counts[:, :100] = np.arange(6_000)[:, None] // 12 == np.arange(100)
+    matrix = _dense_examples(counts, counts[:, :100].max(axis=1).astype(float), passes)
+    monkeypatch.setattr(voters, "SHORTLIST", 30)
+    assert sorted(voters.mine_voters(matrix, 1)[0].terms.slots) == list(range(100))
+    assert len(passes) < 12
+
+
 def _abusive(seed: int, words: list[str]) -> str:
     return f"{prose(seed, 30)} {' '.join(random.Random(seed).sample(words, 3))} {prose(-seed, 9)}"
 
@@ -78,6 +146,12 @@ ABUSE = "idiot moron pathetic worthless scum vermin shit".split()
 RANT = "idiot moron scum " + " ".join(f"q{number}" for number in range(5_000))
 
 
+def _parameters(model) -> list:
+    assert len(model.weights)
+    lexicons = [list(zip(*voter.terms)) for voter in model.voters]
+    return [model.bias, *zip(*model.terms, model.weights), *lexicons]
+
+
 def _flagged(docs, model) -> set[int]:
     scored = score_toxicity(docs, model).where("score >= 0.3")
     return {row.doc_id for row in scored.select("doc_id").collect()}
@@ -100,17 +174,32 @@ def test_copies_change_neither_the_sample_nor_the_model(spark):
         fit_toxicity(documents(spark, some), spark.createDataFrame([], LABELS), max_unlabelled=300)
         for some in (rows, rows + copies)
     )
-    assert plain.weights and (copied.bias, copied.weights) == (plain.bias, plain.weights)
+    assert _parameters(copied) == _parameters(plain)
     assert copied.label_model.base_rate == plain.label_model.base_rate
 
 
-def test_every_telling_term_is_counted_in_a_large_matrix(spark):
-    rows = [(RANT, 1.0)] * 800 + [(prose(i, 5), 0.0) for i in range(800)]
-    expected = count_terms(pa.array([RANT])).terms.tolist()
-    with terms.telling_terms(spark.createDataFrame(rows, "text STRING, target DOUBLE")) as examples:
-        assert sorted(examples.terms.tolist()) == sorted(expected)
-        n_counts = examples.total(lambda text, *_: len(text))
-    assert n_counts == 800 * len(expected) > terms.LOCAL_COUNTS
+# Threats made up for the test, and harmless sentences that hold all their words.
+THREATS = ["i will hurt you", "hope you die", "we shoot you"]
+HARMLESS = ["i will hurt less", "hope you win", "you die hard fans", "we shoot films", "see you"]
+
+
+def _with_sentences(threats, harmless):
+    rng, toxic = random.Random(0), set(range(0, 1_600, 8))
+    sentences = [rng.choice(threats if i in toxic else harmless) for i in range(1_600)]
+    return [(i, f"{prose(i, 20)} {s} {prose(~i, 20)}") for i, s in enumerate(sentences)], toxic
+
+
+def test_patterns_teach_the_classifier_threats_made_of_ordinary_words(spark):
+    rows, toxic = _with_sentences(THREATS, HARMLESS)
+    model = fit_toxicity(documents(spark, rows[:1_200]), spark.createDataFrame([], LABELS))
+    assert _flagged(documents(spark, rows), model) == toxic
+
+
+def test_phrases_that_no_pattern_knows_are_mined_from_labels(spark):
+    rows, toxic = _with_sentences(["uno dos tres", "eins zwei"], ["uno dos", "dos tres zwei eins"])
+    labels = spark.createDataFrame([(i, int(i in toxic)) for i in range(300)], LABELS)
+    model = fit_toxicity(documents(spark, rows[:1_200]), labels)
+    assert _flagged(documents(spark, rows), model) == toxic
 
 
 def test_sums_on_the_executors_give_the_same_model(spark, other_layout, monkeypatch):
@@ -121,13 +210,11 @@ def test_sums_on_the_executors_give_the_same_model(spark, other_layout, monkeypa
         docs = documents(session, rows + odd_rows())
         return fit_toxicity(docs, session.createDataFrame(labels, LABELS))
 
-    # Each step on the executors is a job, and all steps run the same code.
-    monkeypatch.setattr(toxicity, "STEPS", 25)
     local = fit(spark)
-    monkeypatch.setattr(terms, "LOCAL_COUNTS", 50)
+    monkeypatch.setattr(examples, "LOCAL_COUNTS", 50)
     spread = fit(other_layout)
-    assert local.weights and any(voter.name == "mined_0" for voter in local.voters)
-    assert (spread.bias, spread.weights, spread.voters) == (local.bias, local.weights, local.voters)
+    assert any(voter.name == "mined_0" for voter in local.voters)
+    assert _parameters(spread) == _parameters(local)
 
 
 def test_an_empty_corpus_gives_a_model_that_passes_everything(spark):
@@ -136,12 +223,7 @@ def test_an_empty_corpus_gives_a_model_that_passes_everything(spark):
     assert 0 < score_toxicity(documents(spark, [(1, "some text")]), model).first().score < 0.3
 
 
-FEW_LABELS = pytest.mark.xfail(reason="2 false alarms in 80", raises=AssertionError)
-
-
-@pytest.mark.parametrize(
-    ("size", "recall"), [pytest.param("sf0.01", 0.7, marks=FEW_LABELS), ("sf0.1", 0.9)]
-)
+@pytest.mark.parametrize(("size", "recall"), [("sf0.01", 0.7), ("sf0.1", 0.9)])
 def test_held_out_accuracy(spark, data_dir, size, recall):
     folder = str(Path(data_dir).with_name(size))
     scored = toxicity_scores(spark, folder).where("held_out")
