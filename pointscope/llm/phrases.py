@@ -5,8 +5,8 @@ text and position. A merge join of it with itself, one position further on, give
 of all phrases with one more word that can be frequent. They are grouped and counted, and a
 semi-join with the frequent groups leaves the next, much smaller relation.
 
-The relations are bucketed alike, so the merge joins shuffle nothing. A phrase is identified by the
-ids of the two shorter phrases in it, never by a hash, and all counts are exact.
+The relations are bucketed alike, so the merge joins neither shuffle nor sort. A phrase is identified
+by the ids of the two shorter phrases in it, never by a hash, and all counts are exact.
 """
 
 from __future__ import annotations
@@ -36,6 +36,7 @@ from pointscope.plans.lineage import (
     scratch_scope,
     session_settings,
 )
+from pointscope.plans.ranking import number_in_order
 from pointscope.plans.skew import salted_join, top_per_group
 
 # No phrase reaches across these bytes. Within a piece, spaces and tabs separate the words.
@@ -55,6 +56,12 @@ MAX_BROADCAST_BYTES = 48 << 20
 # A slot is the number of a piece, followed by a position within it in this many bits.
 POSITION_BITS = 31
 
+# A task holds about this many counts of words before it hands them on, in batches of some rows.
+HELD_COUNTS, _BATCH_ROWS = 1 << 20, 1 << 16
+
+# Parquet options that store rising numbers as small differences.
+_DELTA_ENCODING = {"parquet.writer.version": "v2", "parquet.enable.dictionary": "false"}
+
 # These let a join use buckets on a part of its keys, and the order in which they were written.
 _JOIN_SETTINGS = {
     "spark.sql.requireAllClusterKeysForCoPartition": "false",
@@ -91,9 +98,31 @@ def _word_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``lang, word, n``, added up within the task for as long as there are few enough words."""
+
+    def added_up(tables: list[pa.Table]) -> pa.Table:
+        groups = pa.concat_tables(tables).group_by(["lang", "word"], use_threads=False)
+        return groups.aggregate([("n", "sum")]).rename_columns({"n_sum": "n"})
+
+    held = []
     for rows in _word_rows(batches):
-        groups = pa.table(rows).group_by(["lang", "word"], use_threads=False)
-        yield from groups.aggregate([([], "count_all")]).to_batches()
+        held.append(added_up([pa.table(rows).append_column("n", pa.repeat(1, len(rows)))]))
+        if sum(map(len, held)) > HELD_COUNTS:
+            yield from added_up(held).to_batches(_BATCH_ROWS)
+            held = []
+    if held:
+        yield from added_up(held).to_batches(_BATCH_ROWS)
+
+
+class _Relation(NamedTuple):
+    """Stored occurrences, as the first and as the last words of phrases that are one word longer."""
+
+    heads: DataFrame
+    tails: DataFrame
+
+    def extend(self) -> DataFrame:
+        """``block, slot, head, tail``: two occurrences at adjacent positions of a piece."""
+        return self.heads.join(self.tails.hint("merge"), ["block", "slot"])
 
 
 @contextmanager
@@ -101,13 +130,22 @@ def _sorted_relations(spark: SparkSession, n_buckets: int) -> Iterator[Callable]
     """Yields a function that stores ``block, slot, id`` in sorted buckets, until the block ends."""
     names = []
 
-    def persist(rows: DataFrame) -> DataFrame:
-        names.append(f"phrase_occurrences_{uuid.uuid4().hex}")
+    def persist(rows: DataFrame) -> _Relation:
+        by_slot, by_before = (f"phrase_occurrences_{uuid.uuid4().hex}" for _ in range(2))
+        names.extend([by_slot, by_before])
+        path, rows = scratch_path(spark), derive(rows, before="slot - 1")
         writer = rows.write.bucketBy(n_buckets, "block").sortBy("block", "slot")
-        # The second version of the format stores rising numbers as small differences.
-        writer = writer.option("parquet.writer.version", "v2")
-        writer.saveAsTable(names[-1], "parquet", path=scratch_path(spark))
-        return spark.table(names[-1])
+        writer.options(**_DELTA_ENCODING).saveAsTable(by_slot, "parquet", path=path)
+        # Spark cannot tell that the files are also in the order of ``before``, and would sort them.
+        spark.sql(
+            f"CREATE TABLE {by_before} ({spark.table(by_slot).schema.toDDL()}) USING parquet "
+            f"CLUSTERED BY (block) SORTED BY (block, before) INTO {n_buckets} BUCKETS LOCATION ?",
+            [path],
+        )
+        return _Relation(
+            spark.table(by_slot).selectExpr("block", "slot", "id AS head"),
+            spark.table(by_before).selectExpr("block", "before AS slot", "id AS tail"),
+        )
 
     try:
         with session_settings(spark, _JOIN_SETTINGS):
@@ -117,11 +155,14 @@ def _sorted_relations(spark: SparkSession, n_buckets: int) -> Iterator[Callable]
             spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
-def _extend(relation: DataFrame) -> DataFrame:
-    """``block, slot, head, tail``: two occurrences that start at adjacent positions of a piece."""
-    heads = relation.selectExpr("block", "slot", "id AS head")
-    tails = relation.selectExpr("block", "slot - 1 AS slot", "id AS tail")
-    return heads.join(tails.hint("merge"), ["block", "slot"])
+def _frequent(groups: DataFrame, min_count: int) -> DataFrame:
+    """The groups with a high enough ``count``, each with an ``id``; the commonest come first.
+
+    Ids have 32 bits where that is enough, since Spark then looks two of them up as one number.
+    """
+    groups = materialize(groups.where(f"count >= {min_count}"))
+    id_type = "int" if groups.count() < 1 << 31 else "bigint"
+    return materialize(derive(number_in_order(groups, [F.desc("count")], "id"), id=f"{id_type}(id)"))
 
 
 def _only_frequent(occurrences: DataFrame, frequent: DataFrame, n_buckets: int) -> DataFrame:
@@ -159,11 +200,10 @@ def count_phrases(docs: DataFrame, min_count: int = 100, max_words: int = 5) ->
     # A block only says which bucket a text goes to. The partition id parts the copies of a text.
     block = F.hash("text", F.spark_partition_id())
     texts = docs.select(block.alias("block"), lang.alias("lang"), valid_text())
-    numbered = {"id": "monotonically_increasing_id()"}
 
     with scratch_scope(spark) as keep, discarding_shuffles(spark):
-        partial = map_batches(texts, _word_counts, "lang STRING, word STRING, count_all BIGINT")
-        words = materialize(aggregate(partial, ["lang", "word"], count="sum(count_all)"))
+        partial = map_batches(texts, _word_counts, "lang STRING, word STRING, n BIGINT")
+        words = materialize(aggregate(partial, ["lang", "word"], count="sum(n)"))
         n_bytes = words.agg(F.expr("sum(count * (octet_length(word) + 1))")).first()[0] or 0
         n_buckets = max(math.ceil(n_bytes / BUCKET_BYTES), sizing.shuffle_partitions(docs))
         n_buckets = min(n_buckets, MAX_BUCKETS)
@@ -171,13 +211,13 @@ def count_phrases(docs: DataFrame, min_count: int = 100, max_words: int = 5) ->
         dealt = texts.repartition(n_buckets, "block").sortWithinPartitions("block")
         schema = "block INT, slot BIGINT, lang STRING, word STRING"
         occurrences = map_batches(dealt, _word_rows, schema)
-        frequent = materialize(derive(words.where(f"count >= {min_count}"), **numbered))
+        frequent = _frequent(words, min_count)
         levels = [frequent.selectExpr("id", "lang", "array(word) AS words", "count")]
         with _sorted_relations(spark, n_buckets) as persist:
             while len(levels) < max_words and not frequent.isEmpty():
-                occurrences = _extend(persist(_only_frequent(occurrences, frequent, n_buckets)))
+                occurrences = persist(_only_frequent(occurrences, frequent, n_buckets)).extend()
                 groups = aggregate(occurrences, ["head", "tail"], count="count(*)")
-                frequent = materialize(derive(groups.where(f"count >= {min_count}"), **numbered))
+                frequent = _frequent(groups, min_count)
                 levels.append(materialize(_spell(frequent, levels[-1])))
         totals = aggregate(words, ["lang"], n="sum(count)")
         return PhraseCounts(keep(union_all(levels).drop("id")), keep(totals))

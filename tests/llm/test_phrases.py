@@ -79,12 +79,12 @@ def test_scores_are_exact_beyond_64_bits_and_ties_take_the_first_cut(spark):
     ]
 
 
-def test_the_merge_join_shuffles_nothing(spark, capsys):
+def test_the_merge_join_neither_shuffles_nor_sorts(spark, capsys):
     with phrases._sorted_relations(spark, 4) as persist:
         rows = spark.range(99).selectExpr("int(id DIV 10) AS block", "id AS slot", "id")
-        phrases._extend(persist(rows.repartition(4, "block"))).explain()
+        persist(rows.repartition(4, "block")).extend().explain()
     plan = capsys.readouterr().out
-    assert "SortMergeJoin" in plan and "Exchange" not in plan
+    assert "SortMergeJoin" in plan and "Exchange" not in plan and "Sort [" not in plan
 
 
 def test_an_empty_table(spark):
