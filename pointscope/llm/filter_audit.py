@@ -111,12 +111,11 @@ def text_signals(docs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     rows = docs.select("doc_id", F.struct("doc_id", *keep).alias("row"), text)
     rows = annotate(derive(rows, digest="unhex(sha2(text, 256))"), _SIGNALS, _measure)
     rows = materialize(rows.drop("text"))
-    firsts = aggregate(rows, ["digest"], first_id="min(doc_id)", n="count(*)").where("n > 1")
-    judged = derive(
-        salted_join(rows, firsts.drop("n"), ["digest"], "left"),
-        is_copy="coalesce(doc_id > first_id, first_id IS NOT NULL)",
-    )
-    return unwrap(judged, *judged.drop("doc_id", "row", "digest", "first_id").columns)
+    # The join looks for the first holders of a text by their id, so its copies are spread out.
+    firsts = aggregate(rows, ["digest"], holder="array(min(doc_id))", is_copy="false")
+    judged = salted_join(derive(rows, holder="array(doc_id)"), firsts, ["digest", "holder"], "left")
+    judged = derive(judged, is_copy="is_copy IS NULL")
+    return unwrap(judged, *judged.drop("doc_id", "row", "digest", "holder").columns)
 
 
 def _count_edges(
