@@ -33,6 +33,9 @@ LOCAL_COUNTS = 4_000_000
 # Targets are multiples of one over this, so that their sums are exact in any order.
 TARGET_STEPS = 1 << 16
 
+# A tally may keep every term of a text, so it works through smaller slices than usual.
+TALLY_BYTES = 512 << 10
+
 
 class Examples(NamedTuple):
     """A sparse matrix of texts by slots with a target for each text, held in blocks of texts."""
@@ -47,7 +50,7 @@ def _tally(examples: DataFrame, wanted: TermSet | None) -> DataFrame:
     shared = broadcast_object(examples.sparkSession, wanted)
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches):
+        for batch in sliced(batches, limit=TALLY_BYTES):
             text, term, _ = count_terms(batch["text"], shared.value)
             cells = pa.table({"term": term.view(np.int64), "target": batch["target"].take(text)})
             groups = cells.group_by("term", use_threads=False)
