@@ -3,7 +3,7 @@
 The greedy cover of Charikar et al. (2001) takes, ``k`` times, the disc with the most uncovered
 weight, and then counts a stretched disc as covered. It needs a guess of the radius. Here all
 guesses run side by side, each on a grid of its own in one table: discs are weighed by a join of
-neighboring cells, and a pick is an aggregate. The best cover is then improved by moving its
+neighboring cells, and a pick is an aggregate. The best covers are then improved by moving their
 centers. Only centers and small histograms ever leave Spark, so the budget may be of any size.
 """
 
@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,14 +22,14 @@ from pyspark.sql.types import StructType
 
 from pointscope.arguments import check_count
 from pointscope.functions.geometry import COARSEST_OCTAVE, FINEST_OCTAVE, distance
-from pointscope.kernels.batches import coordinates, regroup
+from pointscope.kernels.batches import coordinates, regroup, with_columns
 from pointscope.kernels.geometry import closest
 from pointscope.operators.centers import nearest_center
 from pointscope.operators.grid import block_aggregate
 from pointscope.operators.kcenter import with_radius
 from pointscope.operators.refinement import circle_middles
 from pointscope.operators.traversal import extend_centers
-from pointscope.plans.frames import aggregate, derive, explode_values, union_all
+from pointscope.plans.frames import aggregate, derive, explode_values, extend_schema, union_all
 from pointscope.plans.lineage import materialize, scratch_scope
 from pointscope.plans.ranking import number_in_order
 from pointscope.plans.sizing import use_all_cores
@@ -45,14 +46,28 @@ STRETCHES = (1, 2, 3)
 # Radii are compared in steps of one such part of an octave, or 0.14%.
 STEPS_PER_OCTAVE = 512
 
-# Moving the centers stops once it no longer helps, or after this many times.
-MAX_MOVES = 12
+# So many covers have their centers moved, until it no longer helps or at most so many times.
+FINALISTS, MAX_MOVES = 12, 12
+
+# Keeps rounding from putting a point that is right at a radius outside it.
+_MARGIN = 1.000001
 
 _SUMMARY_CELL = {"_i": "floor(x / pow(2, _octave))", "_j": "floor(y / pow(2, _octave))"}
 _LOWEST_POINT = {name: f"min_by({name}, point_id)" for name in ("point_id", "x", "y")}
 _CENTERS = "center_rank INT, point_id BIGINT, x DOUBLE, y DOUBLE"
 
 
+class _Cover(NamedTuple):
+    """Some centers, and the radius within which they hold all the weight but the budget."""
+
+    radius: float
+    picks: list[Row]
+
+
+def _positions(picks: Sequence[Row]) -> np.ndarray:
+    return np.array([(row.x, row.y) for row in picks]).T
+
+
 def _local_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
     columns = [list(column) for column in zip(*rows)]
     return spark.createDataFrame(pa.table(columns, StructType.fromDDL(schema).names), schema)
@@ -147,9 +162,9 @@ def _trimmed_steps(steps: DataFrame, budget: int) -> dict[int, float]:
     return defaultdict(lambda: -math.inf, highest.collect())
 
 
-def _radii(summary: DataFrame, covers: Sequence[Sequence[Row]], budget: int) -> list[float]:
-    """The radius, rounded up to a step, within which each cover holds all but ``budget`` weight."""
-    positions = [np.array([(row.x, row.y) for row in cover]).T for cover in covers]
+def _measured(summary: DataFrame, covers: Sequence[list[Row]], budget: int) -> list[_Cover]:
+    """Each list of picks with its radius, rounded up to a step."""
+    positions = [_positions(picks) for picks in covers]
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in regroup(batches, 100_000):
@@ -161,34 +176,54 @@ def _radii(summary: DataFrame, covers: Sequence[Sequence[Row]], budget: int) ->
                 columns = np.full(len(step), cover), step, weight
                 yield pa.record_batch(list(columns), ["cover", "step", "weight"])
 
-    steps = use_all_cores(summary).mapInArrow(measure, "cover BIGINT, step DOUBLE, weight BIGINT")
+    steps = summary.mapInArrow(measure, "cover BIGINT, step DOUBLE, weight BIGINT")
     trimmed = _trimmed_steps(steps, budget)
-    return [2 ** (trimmed[cover] / STEPS_PER_OCTAVE) for cover in range(len(covers))]
+    return [_Cover(2 ** (trimmed[n] / STEPS_PER_OCTAVE), picks) for n, picks in enumerate(covers)]
 
 
-def _recenter(summary: DataFrame, chosen: list[Row], radius: float, k: int) -> list[Row]:
-    """Spend any unused centers on the points within ``radius``, and move all to their middles."""
-    centers = _as_centers(summary.sparkSession, chosen)
-    kept = materialize(nearest_center(summary, centers).where(F.col("dist") <= radius * 1.000001))
-    if len(chosen) < k:
-        more = extend_centers(kept, centers, k - len(chosen)).orderBy("center_rank").collect()
-        kept = materialize(nearest_center(kept, _as_centers(kept.sparkSession, chosen + more)))
-    members = kept.join(F.broadcast(circle_middles(kept)), "center_rank")
+def _top_up(summary: DataFrame, cover: _Cover, k: int) -> list[Row]:
+    """Spend a cover's unused centers on the points within its radius."""
+    centers = _as_centers(summary.sparkSession, cover.picks)
+    kept = nearest_center(summary, centers).where(F.col("dist") <= cover.radius * _MARGIN)
+    more = extend_centers(materialize(kept), centers, k - len(cover.picks))
+    return cover.picks + more.orderBy("center_rank").collect()
+
+
+def _recenter(summary: DataFrame, covers: Sequence[_Cover], k: int) -> list[list[Row]]:
+    """In all the covers at once, move each center to the middle of the points that it keeps."""
+    discs = [(_positions(cover.picks), cover.radius * _MARGIN) for cover in covers]
+
+    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in regroup(batches, 100_000):
+            for number, (centers, radius) in enumerate(discs):
+                owner, gap = closest(*coordinates(rows), *centers)
+                owned = with_columns(rows, center_rank=(number * k + owner).astype(np.int32))
+                yield from owned.filter(gap <= radius).to_batches()
+
+    members = summary.mapInArrow(assign, extend_schema(summary, "center_rank INT"))
+    members = members.join(F.broadcast(materialize(circle_middles(members))), "center_rank")
     innermost = f"min_by(struct(point_id, x, y), struct({distance()}, point_id))"
-    return [row.p for row in sorted(aggregate(members, ["center_rank"], p=innermost).collect())]
+    moved = [[] for _ in covers]
+    for rank, pick in sorted(aggregate(members, ["center_rank"], pick=innermost).collect()):
+        moved[rank // k].append(pick)
+    return moved
 
 
 def _choose_centers(points: DataFrame, k: int, budget: int) -> list[Row]:
     summary, guesses = _summarize(points, k, budget)
-    if not (covers := _greedy_covers(*_weigh_discs(summary, guesses, k, budget), k)):
+    if not (picks := _greedy_covers(*_weigh_discs(summary, guesses, k, budget), k)):
         return []
-    radii = _radii(summary, covers, budget)
-    radius, chosen = min(radii), covers[np.argmin(radii)]
+    summary = use_all_cores(summary, reused=True)
+    best, *others = sorted(_measured(summary, picks, budget))
+    if len(best.picks) < k:
+        (best,) = _measured(summary, [_top_up(summary, best, k)], budget)
+    going = [best, *(cover for cover in others if len(cover.picks) == k)][:FINALISTS]
     for _ in range(MAX_MOVES):
-        moved = _recenter(summary, chosen, radius, k)
-        if (reached := _radii(summary, [moved], budget)[0]) >= radius:
+        moved = _measured(summary, _recenter(summary, going, k), budget)
+        if not (going := [new for new, old in zip(moved, going) if new.radius < old.radius]):
             break
-        radius, chosen = reached, moved
+        best = min(best, *going)
+    chosen = best.picks
     if len(chosen) < k:
         spare = extend_centers(summary, _as_centers(points.sparkSession, chosen), k - len(chosen))
         chosen += spare.orderBy("center_rank").collect()
