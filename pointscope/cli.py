@@ -8,7 +8,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pointscope.jobs import batches, corrections, daily, publish, reports
+from pointscope.jobs import batches, corrections, daily, publish, reports, tiles
 from pointscope.operators.points import as_points, valid_points
 from pointscope.queries.catalog import all_queries
 from pointscope.queries.common import STORE_SETTING
@@ -20,6 +20,7 @@ ARGUMENTS = {
     "path": {"help": "a file, folder or glob of headerless x,y text"},
     "folder": {"help": "a folder in which x,y text files land, one subfolder per input"},
     "points": {"help": "a Parquet table with point_id, x and y"},
+    "centers": {"help": "a Parquet table with center_rank, x and y"},
     "changes": {"help": "a Parquet log of changes to the points"},
     "requests": {"help": "a Parquet table of requested runs"},
     "lines": {"help": "a Parquet table with the text lines of their inputs"},
@@ -33,6 +34,8 @@ ARGUMENTS = {
     "k": {"type": int, "help": "the number of centers"},
     "top": {"type": int, "help": "the number of outliers and of cells to list"},
     "parts": {"type": int, "help": "the number of groups to cluster, or of partitions to read"},
+    "side": {"type": int, "help": "the number of tiles along each axis"},
+    "slack": {"type": float, "help": "a center's capacity over an even share of the points"},
     "--strict": {"action": "store_true", "help": "fail on a bad line or a zero radius"},
     "--parquet": {"action": "store_true", "help": "the path is a Parquet table with x and y"},
     "--day": {"type": date.fromisoformat, "help": "recompute this day instead of missing ones"},
@@ -119,6 +122,18 @@ def _merge(args: Namespace) -> None:
     corrections.merge_changes(_table(args.changes), _store(args))
 
 
+def _tile(args: Namespace) -> None:
+    """Store the points in compact, evenly filled tiles."""
+    tiles.publish_tiles(valid_points(_table(args.points)), args.side, _store(args))
+
+
+def _assign(args: Namespace) -> None:
+    """Share the points among centers of limited capacity, and print where the result is."""
+    points, centers = (valid_points(_table(path)) for path in (args.points, args.centers))
+    publish.publish_assignment(points, centers, args.slack, _store(args))
+    print(_store(args).location(publish.ASSIGNMENTS))
+
+
 def _queries(_: Namespace) -> None:
     """List the ready-made analyses."""
     for name, query in all_queries().items():
@@ -145,6 +160,8 @@ COMMANDS = {
     "export": (_export, "points d m store"),
     "daily": (_daily, "points d m store --day"),
     "merge": (_merge, "points changes store --grid-d"),
+    "tile": (_tile, "points side store"),
+    "assign": (_assign, "points centers slack store"),
     "queries": (_queries, ""),
     "query": (_query, "name data_dir output --store"),
 }

@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 
 from pointscope import cli
-from pointscope.jobs import batches, corrections, daily, publish
+from pointscope.jobs import batches, corrections, daily, publish, tiles
 from pointscope.models.gaussian import MIXTURE
 from pointscope.sources.tables import SCHEMAS
 from pointscope.streaming import files
@@ -70,6 +70,17 @@ def test_jobs_on_a_point_table(table, store):
     assert rows_of(corrections.read_grid(store)) == [(2, 0, 1)]
 
 
+def test_tiles_and_assignments(spark, table, store, capsys):
+    rows = [(i, 7, float(i), 0.0, 0, None) for i in range(4)] + [(9, 7, None, 0.0, 0, None)]
+    points = table("points", *rows)
+    cli.main(["tile", points, "2", store.path])
+    assert rows_of(tiles.read_area(store, 1, 2, 0, 0), "point_id") == [(1,), (2,)]
+    centers = table("centers", ("pair", 1, 0.0, 0.0), ("pair", 2, 9.0, 0.0))
+    cli.main(["assign", points, centers, "1", store.path])
+    assigned = spark.read.parquet(capsys.readouterr().out.strip())
+    assert rows_of(assigned, "point_id", "center_rank") == [(0, 1), (1, 1), (2, 2), (3, 2)]
+
+
 def test_jobs_on_text(table, text_folder, store):
     cli.main(["ingest", text_folder, store.path])
     assert store.read(files.POINTS).count() == 15
