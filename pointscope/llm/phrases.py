@@ -5,8 +5,8 @@ text and position. A merge join of it with itself, one position further on, give
 of all phrases with one more word that can be frequent. They are grouped and counted, and a
 semi-join with the frequent groups leaves the next, much smaller relation.
 
-The relations are bucketed alike, so the merge joins neither shuffle nor sort. A phrase is identified
-by the ids of the two shorter phrases in it, never by a hash, and all counts are exact.
+The relations are bucketed alike, so the merge joins neither shuffle nor sort. A phrase is
+identified by the ids of the two shorter phrases in it, never by a hash, and all counts are exact.
 """
 
 from __future__ import annotations
@@ -115,7 +115,7 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 class _Relation(NamedTuple):
-    """Stored occurrences, as the first and as the last words of phrases that are one word longer."""
+    """Stored occurrences, as the heads and as the tails of phrases that are one word longer."""
 
     heads: DataFrame
     tails: DataFrame
@@ -162,7 +162,8 @@ def _frequent(groups: DataFrame, min_count: int) -> DataFrame:
     """
     groups = materialize(groups.where(f"count >= {min_count}"))
     id_type = "int" if groups.count() < 1 << 31 else "bigint"
-    return materialize(derive(number_in_order(groups, [F.desc("count")], "id"), id=f"{id_type}(id)"))
+    numbered = number_in_order(groups, [F.desc("count")], "id")
+    return materialize(derive(numbered, id=f"{id_type}(id)"))
 
 
 def _only_frequent(occurrences: DataFrame, frequent: DataFrame, n_buckets: int) -> DataFrame:

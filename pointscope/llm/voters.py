@@ -43,7 +43,9 @@ def lexicon(name: str, precision: float, terms: str, min_hits: int = 1) -> Voter
 
 # Common English abuse, the style that often goes with it, and signs of civil text.
 VOTERS = (
-    lexicon("insult", 0.8, "idiot idiot* moron moron* imbecil* stupid loser losers dumbass scumbag"),
+    lexicon(
+        "insult", 0.8, "idiot idiot* moron moron* imbecil* stupid loser losers dumbass scumbag"
+    ),
     lexicon("contempt", 0.5, "pathetic worthless disgusting despicable repulsive vile brainless"),
     lexicon("dehumanizing", 0.4, "scum trash garbage vermin filth subhuman clown clowns freak"),
     lexicon("profanity", 0.7, "fuck fuck* shit shitty bitch bitch* bastard asshol* cunt wank*"),
