@@ -3,6 +3,10 @@
 Links inside a square tile are resolved by one task. What remains are the links between tiles,
 now between whole components, and they are resolved in the same way with tiles of tiles. The
 number of steps grows with the logarithm of the area, not with the length of any chain.
+
+A tile with more links than a task should hold is first contracted by joins: every node takes the
+name of its neighbor with the lowest lot, which in expectation merges a fixed share of them (Lacki,
+Mirrokni and Wlodarczyk, 2018).
 """
 
 from __future__ import annotations
@@ -11,16 +15,21 @@ from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pointscope.kernels.graphs import lowest_reachable
 from pointscope.operators.grid import block_pairs
-from pointscope.plans.frames import derive
+from pointscope.plans.frames import aggregate, derive
 from pointscope.plans.lineage import materialize
+from pointscope.plans.sizing import is_small
 from pointscope.plans.skew import salted_join
 
 # A tile is 2**TILE_BITS cells (or tiles of the step before) on a side.
 TILE_BITS = 7
 
+# No task is given a tile with more links than this.
+TILE_LINKS = 2_000_000
+
 LINK_COLUMNS = ["i", "j", "node", "other_i", "other_j", "other_node"]
 
 
@@ -35,6 +44,30 @@ def to_roots(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
     return derive(joined, **{column: f"coalesce(_root, `{column}`)"}).drop("_root")
 
 
+def _rename_ends(links: DataFrame, merges: DataFrame) -> DataFrame:
+    return to_roots(to_roots(links, "node", merges), "other_node", merges)
+
+
+def _merge_tiles(links: DataFrame, tile: Sequence[str], step: int = 0) -> DataFrame:
+    """The merges for links that each lie within one ``tile``, however many they are."""
+    if is_small(links) or links.groupBy(*tile).count().where(f"count > {TILE_LINKS}").isEmpty():
+        tiles = links.groupBy(*tile)
+        return materialize(tiles.applyInArrow(_merge_tile, "_member BIGINT, _root BIGINT"))
+
+    ends = ["node", "other_node"]
+    lots = ", ".join(f"struct(xxhash64({end}, {step}) AS lot, {end} AS id)" for end in ends)
+    offers = links.select(F.explode(F.array(ends)).alias("_member"), *ends)
+    offers = derive(offers, offer=f"least({lots})")
+    names = materialize(aggregate(offers, ["_member"], _root="min(offer).id"))
+    apart = _rename_ends(links, names).where("node != other_node")
+    apart = derive(apart, node="least(node, other_node)", other_node="greatest(node, other_node)")
+    merged_names = _merge_tiles(materialize(apart.distinct()), tile, step + 1)
+
+    named = materialize(to_roots(names.withColumnRenamed("_root", "_name"), "_name", merged_names))
+    rooted = salted_join(named, aggregate(named, ["_name"], _root="min(_member)"), ["_name"])
+    return materialize(rooted.where("_member != _root").drop("_name"))
+
+
 def merge_linked(links: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The merges for ``to_roots``. A component's id is the lowest of its unique node ids.
 
@@ -47,12 +80,11 @@ def merge_linked(links: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     }
     crosses = "(i != other_i OR j != other_j)"
     links = materialize(derive(links.select(*by, *LINK_COLUMNS), **tiles))
-    inner = links.where(f"NOT {crosses}").drop("other_i", "other_j").groupBy(*by, "i", "j")
-    merges = materialize(inner.applyInArrow(_merge_tile, "_member BIGINT, _root BIGINT"))
+    inner = links.where(f"NOT {crosses}").drop("other_i", "other_j")
+    merges = _merge_tiles(inner, [*by, "i", "j"])
     if links.where(crosses).isEmpty():
         return merges
-    bridges = to_roots(to_roots(links.where(crosses), "node", merges), "other_node", merges)
-    wider = merge_linked(bridges.distinct(), by)
+    wider = merge_linked(_rename_ends(links.where(crosses), merges).distinct(), by)
     lifted = to_roots(merges.withColumnRenamed("_root", "_local"), "_local", wider)
     return lifted.withColumnRenamed("_local", "_root").unionByName(wider)
 
