@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import heapq
+from collections.abc import Iterable
+from functools import reduce
 
 import numpy as np
 
@@ -52,12 +54,13 @@ def _distance_sums(own: np.ndarray, other: np.ndarray) -> np.ndarray:
     return np.concatenate([part.sum(1) for part in parts])
 
 
-def mean_silhouette(own: np.ndarray, rivals: list[np.ndarray]) -> float:
+def mean_silhouette(own: np.ndarray, rivals: Iterable[np.ndarray]) -> float:
     """The silhouette of a cluster's proxies against at least one rival, averaged by weight."""
     n_points = own[:, 2].sum()
     if n_points == 1:
         return 0.0
     inside = _distance_sums(own, own) / (n_points - 1)
-    outside = np.min([_distance_sums(own, rival) / rival[:, 2].sum() for rival in rivals], axis=0)
+    to_rivals = (_distance_sums(own, rival) / rival[:, 2].sum() for rival in rivals)
+    outside = reduce(np.minimum, to_rivals)
     larger = np.maximum(inside, outside)
     return float(own[:, 2] @ ((outside - inside) / np.where(larger > 0, larger, 1)) / n_points)

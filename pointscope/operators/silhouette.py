@@ -4,24 +4,36 @@ Every point enters a fine grid around its cluster's mean, whose cells widen with
 each cluster's cells are condensed into a fixed number of weighted centroids. The errors of moving
 points to their centroid cancel to first order. Unlike a sample, this cannot miss the few far
 points that may dominate a mean distance.
+
+A cluster is only measured against its rivals. The mean distance to a cluster is at least that to
+its mean, and at most its spread more, which rules out all but a few neighbors.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import chain
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from pointscope.arguments import check_count
 from pointscope.functions.geometry import distance
 from pointscope.kernels.silhouette import condense, may_be_next_best, mean_silhouette
 from pointscope.operators.centers import nearest_center
-from pointscope.plans.frames import aggregate, derive
+from pointscope.operators.nearest import nearest_neighbors
+from pointscope.plans.frames import aggregate, derive, union_all
 from pointscope.plans.lineage import materialize, scratch_scope
+from pointscope.plans.sizing import shuffle_partitions
+from pointscope.plans.skew import salted_join
+
+# Up to this many clusters, a few numbers about each are sent to every task. More are joined.
+MAX_BROADCAST_CLUSTERS = 2_000
 
-# A few numbers per cluster are sent to every task.
-MAX_CLUSTERS = 10_000
+# A search for rivals begins with this many of the nearest means, and widens by this factor.
+SEARCH_WIDTH = 8
 
 # A cell's side is at most its distance from the cluster's mean over this. No point lies farther
 # than n times the spread, so a cluster has at most about 150,000 cells per doubling of n.
@@ -34,44 +46,91 @@ def _matrix(table: pa.Table, *names: str) -> np.ndarray:
     return np.column_stack([table[name].to_numpy() for name in names])
 
 
-def _fine_cells(members: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _fine_cells(members: DataFrame, are_few: bool) -> tuple[DataFrame, DataFrame]:
     """Each cluster's ``n_points``, mean and mean distance from it (``spread``); and its cells."""
+
+    def beside(clusters: DataFrame) -> DataFrame:
+        if are_few:
+            return members.join(F.broadcast(clusters), CLUSTER)
+        return salted_join(members, clusters, CLUSTER)
+
     means = aggregate(members, CLUSTER, mean_x="avg(x)", mean_y="avg(y)")
     offset = distance("x", "y", "mean_x", "mean_y")
-    centered = members.join(F.broadcast(means), CLUSTER)
-    shapes = aggregate(centered, means.columns, n_points="count(*)", spread=f"avg({offset})")
+    shapes = aggregate(beside(means), means.columns, n_points="count(*)", spread=f"avg({offset})")
     shapes = materialize(shapes)
     side = f"pow(2, floor(log2(greatest({offset}, spread / 2, 1e-150D) / {FINENESS})))"
-    placed = derive(members.join(F.broadcast(shapes), CLUSTER), side=side)
+    placed = derive(beside(shapes), side=side)
     placed = derive(placed, i="floor((x - mean_x) / side)", j="floor((y - mean_y) / side)")
     cell = [*CLUSTER, "side", "i", "j"]
     cells = aggregate(placed, cell, x="avg(x)", y="avg(y)", weight="count(*)")
     return shapes, cells.drop("side", "i", "j")
 
 
-def _summarize(shapes: DataFrame, cells: DataFrame, n_proxies: int) -> DataFrame:
-    """Per cluster, its flattened ``proxies`` and the ``rivals`` that can be next best for one."""
-    listed = shapes.toArrow()
-    ranks = listed["center_rank"].to_numpy()
-    outlines = _matrix(listed, "mean_x", "mean_y", "spread")
+def _by_cluster(rows: DataFrame) -> GroupedData:
+    """Groups on all partitions: their work is too heavy for Spark to size the tasks by bytes."""
+    return rows.repartition(shuffle_partitions(rows), *CLUSTER).groupBy(CLUSTER)
+
+
+def _summarize(cells: DataFrame, n_proxies: int) -> DataFrame:
+    """Per cluster, its ``proxies``: rows of ``x, y, weight``, end to end."""
 
     def summarize(cluster: pa.Table) -> pa.Table:
-        rank = cluster["center_rank"][:1]
         ordered = cluster.sort_by([("x", "ascending"), ("y", "ascending")])
         proxies = condense(_matrix(ordered, "x", "y", "weight"), n_proxies)
-        others = ranks != rank[0].as_py()
-        rivals = ranks[others][may_be_next_best(proxies, outlines[others])]
-        return pa.table({"center_rank": rank, "proxies": [proxies.ravel()], "rivals": [rivals]})
+        return pa.table({"center_rank": cluster["center_rank"][:1], "proxies": [proxies.ravel()]})
+
+    schema = "center_rank INT, proxies ARRAY<DOUBLE>"
+    return materialize(_by_cluster(cells).applyInArrow(summarize, schema))
 
-    schema = "center_rank INT, proxies ARRAY<DOUBLE>, rivals ARRAY<INT>"
-    return materialize(cells.groupBy(CLUSTER).applyInArrow(summarize, schema))
 
+def _unflatten(proxies: pa.ListScalar) -> np.ndarray:
+    return proxies.values.to_numpy().reshape(-1, 3)
 
-def _score(meetings: pa.Table) -> pa.Table:
-    summaries = meetings["proxies"][0], *meetings["rival_proxies"]
-    own, *rivals = (summary.values.to_numpy().reshape(-1, 3) for summary in summaries)
-    score = mean_silhouette(own, rivals)
-    return pa.table({"center_rank": meetings["center_rank"][:1], "silhouette": [score]})
+
+def _rivals_by_broadcast(shapes: DataFrame, summaries: DataFrame) -> DataFrame:
+    """``center_rank, rival``, from comparing every proxy with all clusters."""
+    listed = shapes.toArrow()
+    ranks = listed["center_rank"].to_numpy()
+    outlines = _matrix(listed, "mean_x", "mean_y", "spread")
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rank, proxies in chain.from_iterable(zip(*batch.columns) for batch in batches):
+            others = ranks != rank.as_py()
+            rivals = ranks[others][may_be_next_best(_unflatten(proxies), outlines[others])]
+            yield pa.record_batch({"center_rank": pa.repeat(rank, len(rivals)), "rival": rivals})
+
+    return summaries.mapInArrow(find, "center_rank INT, rival INT")
+
+
+def _rivals_by_search(shapes: DataFrame, summaries: DataFrame) -> DataFrame:
+    """``center_rank, rival``, from nearest-neighbor joins of the proxies with the means.
+
+    A proxy searches again, more widely, for as long as the last mean that it found is a rival's.
+    """
+    means = shapes.selectExpr("center_rank AS point_id", "mean_x AS x", "mean_y AS y")
+    spreads = shapes.selectExpr("bigint(center_rank) AS neighbor_id", "spread")
+    position = "i -> struct(proxies[i] AS x, proxies[i + 1] AS y)"
+    positions = f"array_distinct(transform(sequence(0, size(proxies) - 3, 3), {position}))"
+    probes = summaries.selectExpr("center_rank", f"inline({positions})")
+    reach = "min(IF(neighbor_id = center_rank, NULL, dist + spread))"
+    reach += " OVER (PARTITION BY center_rank, x, y)"
+    found, k = [], 1
+    while not found or not probes.isEmpty():
+        k *= SEARCH_WIDTH
+        nearest = materialize(nearest_neighbors(probes, means, k))
+        bounded = derive(salted_join(nearest, spreads, ["neighbor_id"]), reach=reach)
+        found.append(materialize(bounded.where("dist <= reach")))
+        probes = found[-1].where(f"neighbor_rank = {k}").select(probes.columns)
+    pairs = union_all(found).selectExpr("center_rank", "int(neighbor_id) AS rival")
+    return pairs.where("rival != center_rank").distinct()
+
+
+def _score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One cluster's silhouette. Its rivals pass through in batches, however many they are."""
+    first = next(batches)
+    rivals = (_unflatten(r) for batch in chain([first], batches) for r in batch["rival_proxies"])
+    score = mean_silhouette(_unflatten(first["proxies"][0]), rivals)
+    yield pa.record_batch({"center_rank": first["center_rank"][:1], "silhouette": [score]})
 
 
 def cluster_silhouette(points: DataFrame, centers: DataFrame, n_proxies: int = 1024) -> DataFrame:
@@ -80,17 +139,16 @@ def cluster_silhouette(points: DataFrame, centers: DataFrame, n_proxies: int = 1
     A point's silhouette is ``(b - a) / max(a, b)``, where ``a`` is its mean distance to the rest
     of its cluster and ``b`` the least mean distance to another cluster; a lone point has 0. The
     count is exact. The cluster's mean silhouette is an estimate that improves with ``n_proxies``,
-    and is null if there is no other cluster. More than ``MAX_CLUSTERS`` centers are refused.
+    and is null if there is no other cluster. There may be any number of centers.
     """
     check_count("n_proxies", n_proxies, minimum=1)
-    if centers.count() > MAX_CLUSTERS:
-        raise ValueError(f"a silhouette takes at most {MAX_CLUSTERS} centers")
+    are_few = centers.count() <= MAX_BROADCAST_CLUSTERS
+    find_rivals = _rivals_by_broadcast if are_few else _rivals_by_search
     with scratch_scope(points.sparkSession) as keep:
         members = materialize(nearest_center(points.select("x", "y"), centers).drop("dist"))
-        shapes, cells = _fine_cells(members)
-        summaries = _summarize(shapes, cells, n_proxies)
-        asking = summaries.selectExpr("center_rank", "proxies", "explode(rivals) AS rival")
+        shapes, cells = _fine_cells(members, are_few)
+        summaries = _summarize(cells, n_proxies)
         asked = summaries.selectExpr("center_rank AS rival", "proxies AS rival_proxies")
-        meetings = asking.join(asked, "rival").groupBy(CLUSTER)
-        scores = meetings.applyInArrow(_score, "center_rank INT, silhouette DOUBLE")
+        meetings = find_rivals(shapes, summaries).join(asked, "rival").join(summaries, CLUSTER)
+        scores = _by_cluster(meetings).applyInArrow(_score, "center_rank INT, silhouette DOUBLE")
         return keep(shapes.select("center_rank", "n_points").join(scores, CLUSTER, "left"))

@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from pointscope.operators import silhouette
 from pointscope.operators.silhouette import cluster_silhouette
 from tests import brute_force
 from tests.samples import Bag, rows_of
@@ -26,7 +27,23 @@ def test_clusters_with_more_positions_than_proxies(spark, stray):
     _assert_close(spark, Bag.of([*cloud, (stray, 0)]), Bag.of([(-5, 0), (5, 0), (0, 20)]), 0.002)
 
 
-def test_one_cluster_has_no_silhouette_and_no_points_give_no_rows(spark):
+def test_many_clusters_are_joined_to_the_same_result(spark, salting, monkeypatch):
+    # Every cluster on the ring is a rival of the one in its middle, so that search has to widen.
+    angles = np.linspace(0, 2 * np.pi, 40, endpoint=False)
+    sites = np.array([(0, 0), *zip(100 * np.cos(angles), 100 * np.sin(angles))])
+    cloud = np.repeat(sites, 12, axis=0) + np.random.default_rng(0).normal(0, 2, (41 * 12, 2))
+    bag, centers = Bag.of([*cloud, *[(0, 0)] * 250, (1e6, 0)]), Bag.of([*sites, (1e6, 5)])
+    broadcast = rows_of(cluster_silhouette(bag.frame(spark), centers.centers(spark)))
+    monkeypatch.setattr(silhouette, "MAX_BROADCAST_CLUSTERS", 0)
+    joined = rows_of(cluster_silhouette(bag.frame(spark), centers.centers(spark)))
+    assert joined == broadcast
+    found = {rank: (n, pytest.approx(score, abs=0.001)) for rank, n, score in joined}
+    assert found == brute_force.silhouettes(bag, centers)
+
+
+@pytest.mark.parametrize("limit", [0, silhouette.MAX_BROADCAST_CLUSTERS])
+def test_one_cluster_has_no_silhouette_and_no_points_give_no_rows(spark, monkeypatch, limit):
+    monkeypatch.setattr(silhouette, "MAX_BROADCAST_CLUSTERS", limit)
     points, centers = Bag.of([(0, 0), (1, 1)]).frame(spark), Bag.of([(0, 0), (9, 9)]).centers(spark)
     alone = cluster_silhouette(points, centers)
     assert rows_of(alone, "center_rank", "n_points", "silhouette") == [(1, 2, None)]
