@@ -17,7 +17,8 @@ from pointscope.operators.kcenter import kcenter_radius_by
 from pointscope.operators.outliers import exact_outliers
 from pointscope.plans.frames import add_up_counts, aggregate, derive, union_all
 from pointscope.plans.lineage import materialize
-from pointscope.plans.skew import salted_join, top_per_group
+from pointscope.plans.ranking import first_within
+from pointscope.plans.skew import salted_join
 from pointscope.sources.store import Store, Table
 from pointscope.sources.text import parse_lines
 
@@ -86,9 +87,11 @@ def _listings(runs: DataFrame, outliers: DataFrame, cells: DataFrame) -> DataFra
         ]
     )
     longest = runs.where("status = 'ok'").selectExpr("coalesce(max(k), 0)").first()[0]
-    ranked = top_per_group(items, ["task", "item"], "n, x, y, i, j", longest, "item_rank")
-    listed = ranked.join(runs, "task").where("item_rank <= k")
-    return listed.select("run_id", "item", "item_rank", "n", "x", "y", "i", "j")
+    order = ["n", "x", "y", "i", "j"]
+    ranked = first_within(items, ["task", "item"], order, longest, "item_rank")
+    asked = runs.select("task", "run_id", "k")
+    listed = salted_join(ranked, asked, ["task"], like=items).where("item_rank <= k")
+    return listed.selectExpr("run_id", "item", "int(item_rank) AS item_rank", *order)
 
 
 def run_outlier_batch(requests: DataFrame, lines: DataFrame, store: Store) -> DataFrame:

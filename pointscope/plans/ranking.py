@@ -9,11 +9,15 @@ from pyspark.sql import functions as F
 
 from pointscope.plans.frames import aggregate, derive, quoted
 from pointscope.plans.lineage import materialize
-from pointscope.plans.skew import salted_join
+from pointscope.plans.sizing import is_small, shuffle_partitions
+from pointscope.plans.skew import salted_join, top_per_group
 
 # monotonically_increasing_id counts a partition's rows in this many low bits.
 ROW_BITS = 33
 
+# At most this many of a group's rows meet in a task to be ranked.
+MAX_RANKED_ROWS = 1_000_000
+
 
 def _in_ranges(rows: DataFrame, order: Sequence[Column | str], place: str) -> DataFrame:
     """Sort and store the rows, with a rising ``place`` whose high bits number their range."""
@@ -45,6 +49,21 @@ def number_within(
     return derive(joined, **{rank: f"`{rank}` - _first + 1"}).drop("_group", "_first")
 
 
+def first_within(
+    rows: DataFrame, by: Sequence[str], order: Sequence[str], limit: int, rank: str
+) -> DataFrame:
+    """The first ``limit`` rows of each group by ascending SQL expressions, numbered in ``rank``.
+
+    Short lists are merged from those of the partitions. If that could overfill a task, the groups
+    are numbered across many tasks instead, so ``limit`` may be as large as the table.
+    """
+    if is_small(rows) or limit * shuffle_partitions(rows) <= MAX_RANKED_ROWS:
+        ranked = top_per_group(rows, by, ", ".join(order), limit, rank)
+        return derive(ranked, **{rank: f"bigint(`{rank}`)"})
+    numbered = number_within(materialize(rows), by, [F.expr(term) for term in order], rank)
+    return numbered.where(f"`{rank}` <= {limit}")
+
+
 def total_before(
     rows: DataFrame, order: Sequence[Column | str], weight: str, total: str
 ) -> DataFrame:

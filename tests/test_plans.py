@@ -6,7 +6,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from pointscope.plans import lineage, skew
+from pointscope.plans import lineage, ranking, skew
 from pointscope.queries import centers, grid, outliers
 from tests.samples import rows_of
 
@@ -76,3 +76,13 @@ def test_a_cluster_needs_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=r"spark\.checkpoint\.dir"):
         lineage.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+@pytest.mark.parametrize("limit", [3, 150, 10**9])
+def test_long_lists_are_ranked_without_a_task_per_group(spark, salting, monkeypatch, limit):
+    monkeypatch.setattr(ranking, "MAX_RANKED_ROWS", 100)
+    rows = spark.range(600).selectExpr("IF(id % 3 = 0, id % 2, NULL) AS g", "id % 7 AS n", "id")
+    first = ranking.first_within(rows, ["g"], ["-n", "id"], limit, "rank")
+    ranked = rows.selectExpr("*", "row_number() OVER (PARTITION BY g ORDER BY n DESC, id) AS rank")
+    assert rows_of(first) == rows_of(ranked.where(f"rank <= {limit}"))
+    assert ("row_number" in _final_plan(first)) == (limit == 3)
