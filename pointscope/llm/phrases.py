@@ -36,8 +36,8 @@ from pointscope.plans.lineage import (
     scratch_scope,
     session_settings,
 )
-from pointscope.plans.ranking import number_in_order
-from pointscope.plans.skew import salted_join, top_per_group
+from pointscope.plans.ranking import first_within, number_in_order, total_before
+from pointscope.plans.skew import salted_join
 
 # No phrase reaches across these bytes. Within a piece, spaces and tabs separate the words.
 PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
@@ -50,7 +50,7 @@ NO_LANGUAGE = "und"
 # A bucket holds the occurrences of about this much text, until Spark's limit on buckets.
 BUCKET_BYTES, MAX_BUCKETS = 16 << 20, 100_000
 
-# Frequent groups are broadcast up to this size, counting 48 bytes and the words for each.
+# The commonest groups are broadcast up to this size, counting 48 bytes and the words for each.
 MAX_BROADCAST_BYTES = 48 << 20
 
 # A slot is the number of a piece, followed by a position within it in this many bits.
@@ -167,13 +167,23 @@ def _frequent(groups: DataFrame, min_count: int) -> DataFrame:
 
 
 def _only_frequent(occurrences: DataFrame, frequent: DataFrame, n_buckets: int) -> DataFrame:
-    """The semi-join of occurrences with the ``frequent`` groups, which also gives them their id."""
+    """The semi-join of occurrences with the ``frequent`` groups, which also gives them their id.
+
+    As many of the commonest groups as fit are broadcast, and their occurrences stay where they are.
+    The other groups are each rarer than all of those, so their shuffle has no hot key.
+    """
     keys = [name for name in occurrences.columns if name in frequent.columns]
-    n_bytes = frequent.agg(F.sum(48 + F.octet_length(F.concat_ws("", *keys)))).first()[0]
     groups = frequent.select(*keys, "id")
-    if (n_bytes or 0) <= MAX_BROADCAST_BYTES:
+    sized = groups.withColumn("size", 48 + F.octet_length(F.concat_ws("", *keys)))
+    if (sized.agg(F.sum("size")).first()[0] or 0) <= MAX_BROADCAST_BYTES:
         return occurrences.join(F.broadcast(groups), keys).drop(*keys)
-    return salted_join(occurrences, groups, keys).drop(*keys).repartition(n_buckets, "block")
+
+    fits = f"before + size <= {MAX_BROADCAST_BYTES}"
+    common = total_before(sized, ["id"], "size", "before").where(fits).select(groups.columns)
+    common = F.broadcast(materialize(common))
+    rare = occurrences.join(common, keys, "anti").join(groups.hint("merge"), keys)
+    rare = rare.drop(*keys).repartition(n_buckets, "block")
+    return occurrences.join(common, keys).drop(*keys).unionByName(rare)
 
 
 def _spell(frequent: DataFrame, shorter: DataFrame) -> DataFrame:
@@ -191,8 +201,8 @@ def count_phrases(docs: DataFrame, min_count: int = 100, max_words: int = 5) ->
     ``PIECE_ENDS``), and occurrences may overlap. Null and empty texts have no words, a null
     language is ``NO_LANGUAGE``, and repeated rows count each time. Ids play no part.
 
-    The texts are shuffled once. The occurrences are only shuffled, with hot groups salted, for a
-    length whose frequent phrases are too many to broadcast.
+    The texts are shuffled once. Occurrences are only shuffled for a length whose frequent phrases
+    are too many to broadcast, and even then not those of its commonest phrases.
     """
     check_count("min_count", min_count, 1)
     check_count("max_words", max_words, 1)
@@ -264,5 +274,5 @@ def score_collocations(counts: PhraseCounts, absorb_percent: int = 100) -> DataF
 def top_collocations(scored: DataFrame, top: int) -> DataFrame:
     """The best ``top`` of each language, with their ``rank``: by score, count, and then bytes."""
     check_count("top", top)
-    ranked = top_per_group(scored, ["lang"], "score DESC, a DESC, phrase", top, "rank")
-    return ranked.selectExpr("lang", "bigint(rank) AS rank", "* EXCEPT (lang, rank)")
+    ranked = first_within(scored, ["lang"], ["-score", "-a", "phrase"], top, "rank")
+    return ranked.selectExpr("lang", "rank", "* EXCEPT (lang, rank)")

@@ -9,6 +9,7 @@ import pytest
 from pointscope.llm import phrases
 from pointscope.llm.phrases import PhraseCounts, count_phrases, score_collocations, top_collocations
 from pointscope.llm.queries import PHRASE_COLLOCATIONS_SQL, phrase_collocations
+from pointscope.plans import ranking
 from tests.compare import assert_same_rows
 from tests.llm.corpora import documents, odd_rows, run_sql
 
@@ -45,11 +46,12 @@ def _score(frequent, totals, percent):
             yield lang, phrase, a, left, right, n, 1000 * a * n // (left * right)
 
 
-@pytest.mark.parametrize(("is_large", "percent"), [(False, 100), (True, 60)])
-def test_matches_counting_every_run(spark, monkeypatch, request, is_large, percent):
-    if is_large:
+@pytest.mark.parametrize(("broadcast_bytes", "percent"), [(None, 100), (-1, 60), (400, 100)])
+def test_matches_counting_every_run(spark, monkeypatch, request, broadcast_bytes, percent):
+    if broadcast_bytes:
         request.getfixturevalue("salting")
-        monkeypatch.setattr(phrases, "MAX_BROADCAST_BYTES", -1)
+        monkeypatch.setattr(phrases, "MAX_BROADCAST_BYTES", broadcast_bytes)
+        monkeypatch.setattr(ranking, "MAX_RANKED_ROWS", 100)
     frequent, totals = _count_runs(_rows(), 6)
     settings = spark.conf.getAll
     counts = count_phrases(documents(spark, _rows()).withColumnRenamed("source", "lang"), 6)
