@@ -5,48 +5,48 @@ at the block of words that would end a window. A shift table says how far ahead
 can end, which for most blocks is nearly a window's length. Where the shift is 0, the block's
 bucket gives the patterns to test, and their words are compared with the text byte for byte.
 
-Documents are searched where they are read, without a shuffle. The tables are broadcast, one
-bounded shard of the benchmark at a time.
+Documents are searched where they are read. A small benchmark is broadcast whole, and nothing is
+shuffled. Of a larger one only a ``Screen`` is broadcast. Its buckets are then the partitions of a
+join, in which the windows that pass the screen are compared with those of the benchmark.
 """
 
 from __future__ import annotations
 
-import math
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pointscope.arguments import check_count
 from pointscope.kernels.batches import as_lists
-from pointscope.llm.arrays import GOLDEN, offsets_of, ranges, rows_as_binary
-from pointscope.llm.documents import annotate, broadcast_object, unwrap
-from pointscope.llm.words import ALPHANUMERIC, split_words
-from pointscope.plans.frames import aggregate, derive, union_all
-from pointscope.plans.lineage import materialize
+from pointscope.llm.arrays import bounded_slices, offsets_of, ranges, rows_as_binary
+from pointscope.llm.documents import SLICE_BYTES, annotate, broadcast_object, sliced, unwrap
+from pointscope.llm.memory import map_batches
+from pointscope.llm.screen import MAX_TABLE_BITS, Screen, block_words, find_halts, hash_run
+from pointscope.llm.words import ALPHANUMERIC, Words, split_words
+from pointscope.plans.frames import aggregate, derive
+from pointscope.plans.lineage import materialize, scratch_scope
+from pointscope.plans.skew import salted_join
 
-# The text is searched in lanes of this many words, which all take their next step together.
-LANE_WORDS = 128
+# At most this many tasks each fill a screen. These are merged in pieces of so many bytes.
+SCREEN_TASKS, PIECE_BYTES = 64, 1 << 18
 
-BLOCK_WORDS = 3
-MAX_TABLE_BITS = 25
 
-
-def _hash_run(hashes: np.ndarray, first: np.ndarray, n_words: int) -> np.ndarray:
-    combined = np.zeros(len(first), np.uint64)
-    for step in range(n_words):
-        combined = (combined + hashes[first + step]) * GOLDEN
-    return combined
+def _item_windows(words: Words, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first word and the length of every window of some items."""
+    lengths = np.minimum(words.per_text(), window)
+    n_windows = np.where(lengths > 0, words.per_text() - lengths + 1, 0)
+    return ranges(words.offsets[:-1], n_windows), np.repeat(lengths, n_windows)
 
 
 class ShiftTable:
     """The search tables for patterns of one ``length``, which begin at the words ``first``."""
 
     def __init__(self, hashes: np.ndarray, first: np.ndarray, length: int):
-        self.length, self.block = length, min(BLOCK_WORDS, (length + 1) // 2)
+        self.length, self.block = length, block_words(length)
         self.bits = min((128 * len(first)).bit_length(), MAX_TABLE_BITS)
         longest = length - self.block + 1
         self.shifts = np.full(1 << self.bits, longest, np.min_scalar_type(longest))
@@ -57,25 +57,18 @@ class ShiftTable:
         self.keys = keys[self.patterns]
 
     def _last_block(self, hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
-        block = _hash_run(hashes, first + self.length - self.block, self.block)
+        block = hash_run(hashes, first + self.length - self.block, self.block)
         return block >> np.uint64(64 - self.bits)
 
     def _bucket_keys(self, hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
         """The bucket of a window's last block, and within it a hash of the words before that."""
-        prefix = _hash_run(hashes, first, self.length - self.block) >> np.uint64(self.bits)
+        prefix = hash_run(hashes, first, self.length - self.block) >> np.uint64(self.bits)
         return self._last_block(hashes, first) << np.uint64(64 - self.bits) | prefix
 
     def candidates(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Pairs of a word of the text and a pattern that may begin there. None is missed."""
         n_windows = len(hashes) - self.length + 1
-        at = np.arange(0, n_windows, LANE_WORDS)
-        stop, halts = np.minimum(at + LANE_WORDS, n_windows), [at[:0]]
-        while len(at):
-            shift = self.shifts[self._last_block(hashes, at)]
-            halts.append(at[shift == 0])
-            at = at + np.maximum(shift, 1)
-            at, stop = at[at < stop], stop[at < stop]
-        at = np.concatenate(halts)
+        at = find_halts(n_windows, lambda first: self.shifts[self._last_block(hashes, first)])
         keys = self._bucket_keys(hashes, at)
         low, high = np.searchsorted(self.keys, keys), np.searchsorted(self.keys, keys, "right")
         return np.repeat(at, high - low), self.patterns[ranges(low, high - low)]
@@ -88,18 +81,16 @@ class Benchmark:
         self.item_ids = items["item_id"].combine_chunks()
         words = split_words(items["text"].combine_chunks(), ALPHANUMERIC)
         self.spelled, hashes = words.spelled(), words.hashes()
-        lengths = np.minimum(words.per_text(), window)
-        n_windows = np.where(lengths > 0, words.per_text() - lengths + 1, 0)
-        first = ranges(words.offsets[:-1], n_windows)
+        first, lengths = _item_windows(words, window)
         item = words.text_index()[first]
 
         codes = np.append(self.spelled.dictionary_encode().indices, np.zeros(window, np.int32))
         rows = np.lib.stride_tricks.sliding_window_view(codes, window)[first]
-        rows[np.arange(window) >= lengths[item, None]] = -1
+        rows[np.arange(window) >= lengths[:, None]] = -1
         pattern = rows_as_binary(rows).dictionary_encode().indices.to_numpy()
         _, example, self.n_items = np.unique(pattern, return_index=True, return_counts=True)
         self.items, self.item_offsets = item[np.argsort(pattern)], offsets_of(self.n_items)
-        self.first, lengths = first[example], lengths[item[example]]
+        self.first, lengths = first[example], lengths[example]
         self.tables = []
         for length in np.unique(lengths).tolist():
             members = np.flatnonzero(lengths == length)
@@ -131,13 +122,112 @@ class Benchmark:
         )
 
 
-def _search(docs: DataFrame, shard: Broadcast) -> DataFrame:
+def _spell_windows(
+    words: Words, first: np.ndarray, lengths: np.ndarray, owners: pa.Array
+) -> Iterator[pa.RecordBatch]:
+    """``owner, place, length, spelled`` for windows; ``owners`` has a name for each text."""
+    spelled, text = words.spelled(), words.text_index()[first]
+    n_bytes = words.stops[first + lengths - 1] - words.starts[first]
+    for part in bounded_slices(n_bytes, SLICE_BYTES):
+        members = spelled.take(ranges(first[part], lengths[part]))
+        runs = pa.LargeListArray.from_arrays(offsets_of(lengths[part]), members)
+        yield pa.record_batch(
+            {
+                "owner": owners.take(text[part]),
+                "place": (first[part] - words.offsets[text[part]]).astype(np.int32),
+                "length": lengths[part].astype(np.int32),
+                "spelled": pc.binary_join(runs, pa.scalar(b" ", spelled.type)).cast(pa.binary()),
+            }
+        )
+
+
+def _map_windows(texts: DataFrame, choose: Callable[[Words], tuple]) -> DataFrame:
+    """Spell the windows of ``owner, text`` whose first words and lengths ``choose`` gives."""
+
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sliced(batches):
+            words = split_words(batch["text"], ALPHANUMERIC)
+            yield from _spell_windows(words, *choose(words), batch["owner"])
+
+    return map_batches(texts, spell, "owner STRING, place INT, length INT, spelled BINARY")
+
+
+def _build_screen(items: DataFrame, window: int, n_bytes: int) -> Screen:
+    """The screen of all items. The executors fill and merge it; no item reaches the driver."""
+
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        screen = Screen(n_bytes)
+        for batch in sliced(batches):
+            words = split_words(batch["text"], ALPHANUMERIC)
+            hashes, (first, lengths) = words.hashes(), _item_windows(words, window)
+            for length in np.unique(lengths).tolist():
+                screen.add(hashes, first[lengths == length], length)
+        for start in range(0, len(screen.marks), PIECE_BYTES):
+            marks = screen.marks[start : start + PIECE_BYTES].tobytes()
+            yield pa.record_batch({"start": [start], "marks": [marks]})
+
+    def merge(pieces: pa.Table) -> pa.Table:
+        each = [np.frombuffer(marks, np.uint8) for marks in pieces["marks"].to_pylist()]
+        marks = np.bitwise_or.reduce(each)
+        return pa.table({"start": pieces["start"][:1], "marks": [marks.tobytes()]})
+
+    schema, merged = "start BIGINT, marks BINARY", Screen(n_bytes)
+    pieces = map_batches(items.coalesce(SCREEN_TASKS), fill, schema)
+    for start, marks in pieces.groupBy("start").applyInArrow(merge, schema).collect():
+        merged.marks[start : start + len(marks)] = np.frombuffer(marks, np.uint8)
+    return merged
+
+
+def _search_by_broadcast(docs: DataFrame, items: DataFrame, window: int) -> DataFrame:
+    shared = broadcast_object(docs.sparkSession, Benchmark(items.toArrow(), window))
     fields = "n_words BIGINT, hit_words ARRAY<INT>, item_ids ARRAY<STRING>"
-    return annotate(docs, fields, lambda texts: shard.value.search(texts))
+    return annotate(docs, fields, lambda texts: shared.value.search(texts))
+
+
+def _passing_windows(texts: DataFrame, screen: Screen, lengths: list[int]) -> DataFrame:
+    """The windows of these lengths that pass the screen, stored; copies of a text count once."""
+    shared = broadcast_object(texts.sparkSession, screen)
+
+    def choose(words: Words) -> tuple[np.ndarray, np.ndarray]:
+        hashes, text_of = words.hashes(), words.text_index()
+        found = [shared.value.passing(hashes, length) for length in lengths]
+        first = np.concatenate([np.empty(0, np.int64), *found])
+        sizes = np.repeat(np.array(lengths, np.int64), [len(at) for at in found])
+        is_whole = text_of[first] == text_of[first + sizes - 1]
+        return first[is_whole], sizes[is_whole]
+
+    passing = materialize(_map_windows(texts, choose).distinct())
+    shared.destroy()
+    return passing
+
+
+def _search_by_join(docs: DataFrame, items: DataFrame, window: int, n_bytes: int) -> DataFrame:
+    digest = "sha2(string(text), 256) AS owner"
+    with scratch_scope(docs.sparkSession) as keep:
+        items = materialize(items.withColumnRenamed("item_id", "owner"))
+        wanted = _map_windows(items, lambda words: _item_windows(words, window))
+        # At most one row for each length up to ``window``.
+        lengths = [length for (length,) in wanted.select("length").distinct().collect()]
+        texts = docs.selectExpr(digest, "string(text) AS text")
+        passing = _passing_windows(texts, _build_screen(items, window, n_bytes), lengths)
+        sources = aggregate(wanted, ["spelled"], items="collect_set(owner)")
+        hits = aggregate(
+            salted_join(passing, sources, ["spelled"]),
+            ["owner"],
+            words="array_distinct(flatten(collect_list(sequence(place, place + length - 1))))",
+            items="array_distinct(flatten(collect_set(items)))",
+        )
+        hits = keep(hits)
+
+    counted = annotate(docs, "n_words BIGINT", lambda t: [split_words(t, ALPHANUMERIC).per_text()])
+    # Both sides come straight from storage, so Spark splits the partition of a hot text.
+    joined = counted.selectExpr(digest, "struct(*) AS row").join(hits, "owner", "left")
+    found = {"hit_words": "sort_array(nvl(words, array()))", "item_ids": "nvl(items, array())"}
+    return unwrap(derive(joined, **found), *found)
 
 
 def find_contamination(
-    docs: DataFrame, benchmark: DataFrame, window: int = 10, shard_bytes: int = 8 << 20
+    docs: DataFrame, benchmark: DataFrame, window: int = 10, broadcast_bytes: int = 8 << 20
 ) -> DataFrame:
     """Add ``n_words``, ``hit_words``, ``item_ids`` and ``contaminated`` to the documents.
 
@@ -148,42 +238,17 @@ def find_contamination(
 
     Each row is judged by its text alone. Null and empty texts have no words, as documents or as
     items. An item id is listed once however many rows have it; an item without one causes hits
-    but is not listed. A benchmark of more than ``shard_bytes`` takes one scan of the documents for
-    each shard and one join, and gives the same result.
+    but is not listed. A benchmark of more than ``broadcast_bytes`` gives the same result, from two
+    scans of the documents however large it is.
     """
     check_count("window", window, 1)
-    check_count("shard_bytes", shard_bytes, 1)
+    check_count("broadcast_bytes", broadcast_bytes)
     items = benchmark.selectExpr("string(item_id) AS item_id", "string(text) AS text").distinct()
-    n_bytes = items.agg(F.sum(F.octet_length("text"))).first()[0]
-    n_shards = math.ceil((n_bytes or 1) / shard_bytes)
-
-    def share(shard: int) -> Broadcast:
-        rows = items.where(f"pmod(xxhash64(item_id, text), {n_shards}) = {shard}").toArrow()
-        return broadcast_object(docs.sparkSession, Benchmark(rows, window))
-
-    def hits_by_text(shard: int) -> DataFrame:
-        tables = share(shard)
-        hits = _search(docs.select("text"), tables).where("size(hit_words) > 0")
-        hits = materialize(hits.selectExpr(digest, "hit_words", "item_ids").distinct())
-        tables.destroy()
-        return hits
-
-    found, digest = _search(docs, share(0)), "sha2(text, 256) AS digest"
-    if n_shards > 1:
-        others = aggregate(
-            union_all(hits_by_text(shard) for shard in range(1, n_shards)),
-            ["digest"],
-            words="flatten(collect_list(hit_words))",
-            items="flatten(collect_list(item_ids))",
-        )
-        # Both sides come straight from storage, so Spark splits the partition of a hot text.
-        rows = found.selectExpr(digest, "struct(*) AS row")
-        merged = derive(
-            rows.join(materialize(others), "digest", "left"),
-            hit_words="sort_array(array_union(row.hit_words, coalesce(words, array())))",
-            item_ids="concat(row.item_ids, coalesce(items, array()))",
-        )
-        found = unwrap(merged, "hit_words", "item_ids")
+    n_bytes = items.agg(F.sum(F.octet_length(F.concat_ws("", "item_id", "text")))).first()[0] or 0
+    if n_bytes <= broadcast_bytes:
+        found = _search_by_broadcast(docs, items, window)
+    else:
+        found = _search_by_join(docs, items, window, n_bytes)
     return derive(
         found,
         item_ids="sort_array(array_distinct(array_compact(item_ids)))",

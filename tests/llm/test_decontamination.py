@@ -4,10 +4,12 @@ import random
 import re
 
 import duckdb
+import numpy as np
 import pytest
 
 from pointscope.llm.decontamination import find_contamination
 from pointscope.llm.queries import BENCHMARK_CONTAMINATION_SQL, benchmark_contamination
+from pointscope.llm.screen import Screen
 from tests.compare import assert_same_rows
 from tests.llm.corpora import documents, odd_rows, prose
 
@@ -31,8 +33,8 @@ def _brute_force(text, items):
     return len(words), sorted(hits), sorted(map(str, found - {None})), bool(hits)
 
 
-@pytest.mark.parametrize("shard_bytes", [1 << 20, 300])
-def test_matches_brute_force(spark, shard_bytes):
+@pytest.mark.parametrize("broadcast_bytes", [1 << 20, 300])
+def test_matches_brute_force(spark, broadcast_bytes):
     rng, long = random.Random(1), prose(5, 25)
 
     def babble(n):
@@ -46,7 +48,7 @@ def test_matches_brute_force(spark, shard_bytes):
     texts += [*halves, f"x {long.upper()}", f"x {long}", "solos SOLO", "No id here", "second-text"]
     rows = list(enumerate(texts)) + odd_rows()
     benchmark = spark.createDataFrame(items, ITEMS)
-    found = find_contamination(documents(spark, rows, 1), benchmark, 10, shard_bytes).collect()
+    found = find_contamination(documents(spark, rows, 1), benchmark, 10, broadcast_bytes).collect()
     assert len(found) == len(rows)
     for row in found:
         result = row.n_words, row.hit_words, row.item_ids, row.contaminated
@@ -54,12 +56,45 @@ def test_matches_brute_force(spark, shard_bytes):
         assert all(row[name] == "extra" for name in ("_text", "_words", "_items", "row", "digest"))
 
 
-def test_empty_tables(spark):
-    no_items, one_item = (spark.createDataFrame(rows, ITEMS) for rows in ([], [(1, "a")]))
-    found = find_contamination(documents(spark, odd_rows()), no_items)
-    assert found.where("contaminated").isEmpty()
-    assert find_contamination(documents(spark, []), one_item).isEmpty()
-    assert find_contamination(documents(spark, [(1, None)]), one_item).first().n_words == 0
+@pytest.mark.parametrize("length", [1, 2, 5, 10, 25])
+@pytest.mark.parametrize("n_bytes", [1, 100_000])
+def test_a_screen_misses_nothing_even_when_it_is_full(length, n_bytes):
+    hashes = np.random.default_rng(0).integers(0, 1 << 64, 50_000, np.uint64)
+    noted, screen = np.r_[0:300, 300:49_000:97, 50_000 - length], Screen(n_bytes)
+    screen.add(hashes, noted, length)
+    passing = screen.passing(hashes, length)
+    assert set(noted) <= set(passing)
+    assert n_bytes == 1 or len(passing) <= len(noted) + 5
+
+
+def test_a_large_benchmark_takes_two_scans(spark, salting):
+    items = [(n, f"{prose(5000, 12)} {prose(n, 40)}") for n in range(200)]
+    rows = [(n, f"{prose(1000 + n, 30)} {items[n % 7][1]}") for n in range(60)] + [(60, "clean")]
+    docs, n_read = documents(spark, rows).select("text"), spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    benchmark = spark.createDataFrame(items, ITEMS)
+    found = find_contamination(docs.mapInArrow(counting, docs.schema), benchmark, 10, 100).collect()
+    assert len(found) == len(rows) and n_read.value == 2 * len(rows)
+    for row in found:
+        result = row.n_words, row.hit_words, row.item_ids, row.contaminated
+        assert result == _brute_force(row.text, items)
+
+
+@pytest.mark.parametrize("broadcast_bytes", [1 << 20, 0])
+def test_empty_tables(spark, broadcast_bytes):
+    def find(rows, items):
+        benchmark = spark.createDataFrame(items, ITEMS)
+        return find_contamination(documents(spark, rows), benchmark, 10, broadcast_bytes)
+
+    for wordless in ([], [(1, "...")]):
+        assert find(odd_rows(), wordless).where("contaminated").isEmpty()
+    assert find([], [(1, "a")]).isEmpty()
+    assert find([(1, None)], [(1, "a")]).first().n_words == 0
 
 
 def test_query_matches_its_sql(spark, data_dir):
