@@ -181,7 +181,9 @@ def _only_frequent(occurrences: DataFrame, frequent: DataFrame, n_buckets: int)
     fits = f"before + size <= {MAX_BROADCAST_BYTES}"
     common = total_before(sized, ["id"], "size", "before").where(fits).select(groups.columns)
     common = F.broadcast(materialize(common))
-    rare = occurrences.join(common, keys, "anti").join(groups.hint("merge"), keys)
+    # Groups are fewer than their occurrences, so a task's share of them is smaller than a bucket.
+    shares = groups.repartition(n_buckets, *keys).hint("shuffle_hash")
+    rare = occurrences.join(common, keys, "anti").repartition(n_buckets, *keys).join(shares, keys)
     rare = rare.drop(*keys).repartition(n_buckets, "block")
     return occurrences.join(common, keys).drop(*keys).unionByName(rare)
 
