@@ -17,6 +17,8 @@ def condense(cells: np.ndarray, n_proxies: int) -> np.ndarray:
     The group whose points would move the most in total is cut in two until there are enough, so
     piles and far strays end up on their own.
     """
+    if len(cells) <= n_proxies:
+        return cells
     xy, weight = cells[:, :2], cells[:, 2]
 
     def group(rows: np.ndarray) -> tuple:
