@@ -36,7 +36,7 @@ from pointscope.plans.lineage import (
     scratch_scope,
     session_settings,
 )
-from pointscope.plans.ranking import first_within, number_in_order, total_before
+from pointscope.plans.ranking import ROW_BITS, first_within, total_before
 from pointscope.plans.skew import salted_join
 
 # No phrase reaches across these bytes. Within a piece, spaces and tabs separate the words.
@@ -50,8 +50,9 @@ NO_LANGUAGE = "und"
 # A bucket holds the occurrences of about this much text, until Spark's limit on buckets.
 BUCKET_BYTES, MAX_BUCKETS = 16 << 20, 100_000
 
-# The commonest groups are broadcast up to this size, counting 48 bytes and the words for each.
+# The commonest phrases of a length are broadcast up to this size, by this estimate for each.
 MAX_BROADCAST_BYTES = 48 << 20
+_PHRASE_BYTES = "48 + octet_length(concat_ws(' ', lang, words))"
 
 # A slot is the number of a piece, followed by a position within it in this many bits.
 POSITION_BITS = 31
@@ -155,31 +156,42 @@ def _sorted_relations(spark: SparkSession, n_buckets: int) -> Iterator[Callable]
             spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
-def _frequent(groups: DataFrame, min_count: int) -> DataFrame:
-    """The groups with a high enough ``count``, each with an ``id``; the commonest come first.
+class _Level(NamedTuple):
+    """The frequent phrases of one length."""
+
+    # ``id, lang, words, count``, and the keys by which their occurrences were grouped.
+    phrases: DataFrame
+    # What all of them would take in a broadcast.
+    n_bytes: int
+
+
+def _store_level(phrases: DataFrame) -> _Level:
+    """Store and measure frequent phrases, and give each an ``id`` without a sort or a shuffle.
 
     Ids have 32 bits where that is enough, since Spark then looks two of them up as one number.
     """
-    groups = materialize(groups.where(f"count >= {min_count}"))
-    id_type = "int" if groups.count() < 1 << 31 else "bigint"
-    numbered = number_in_order(groups, [F.desc("count")], "id")
-    return materialize(derive(numbered, id=f"{id_type}(id)"))
+    stored = materialize(derive(phrases, id="monotonically_increasing_id()"))
+    task, row = f"(id >> {ROW_BITS})", f"(id & {(1 << ROW_BITS) - 1})"
+    measured = stored.selectExpr(f"max({task}) + 1", f"max({row}) + 1", f"sum({_PHRASE_BYTES})")
+    n_tasks, n_rows, n_bytes = (value or 0 for value in measured.first())
+    id_type = "int" if n_tasks * n_rows < 1 << 31 else "bigint"
+    return _Level(derive(stored, id=f"{id_type}({row} * {n_tasks} + {task})"), n_bytes)
 
 
-def _only_frequent(occurrences: DataFrame, frequent: DataFrame, n_buckets: int) -> DataFrame:
-    """The semi-join of occurrences with the ``frequent`` groups, which also gives them their id.
+def _only_frequent(occurrences: DataFrame, level: _Level, n_buckets: int) -> DataFrame:
+    """The semi-join of occurrences with the frequent groups, which also gives them their id.
 
     As many of the commonest groups as fit are broadcast, and their occurrences stay where they are.
-    The other groups are each rarer than all of those, so their shuffle has no hot key.
+    No other group is commoner than any of those, so their shuffle has no hot key.
     """
-    keys = [name for name in occurrences.columns if name in frequent.columns]
-    groups = frequent.select(*keys, "id")
-    sized = groups.withColumn("size", 48 + F.octet_length(F.concat_ws("", *keys)))
-    if (sized.agg(F.sum("size")).first()[0] or 0) <= MAX_BROADCAST_BYTES:
+    keys = [name for name in occurrences.columns if name in level.phrases.columns]
+    groups = level.phrases.select(*keys, "id")
+    if level.n_bytes <= MAX_BROADCAST_BYTES:
         return occurrences.join(F.broadcast(groups), keys).drop(*keys)
 
-    fits = f"before + size <= {MAX_BROADCAST_BYTES}"
-    common = total_before(sized, ["id"], "size", "before").where(fits).select(groups.columns)
+    sized = level.phrases.selectExpr(*groups.columns, "count", f"{_PHRASE_BYTES} AS size")
+    common = total_before(sized, [F.desc("count")], "size", "before")
+    common = common.where(f"before + size <= {MAX_BROADCAST_BYTES}").select(groups.columns)
     common = F.broadcast(materialize(common))
     # Groups are fewer than their occurrences, so a task's share of them is smaller than a bucket.
     shares = groups.repartition(n_buckets, *keys).hint("shuffle_hash")
@@ -188,12 +200,16 @@ def _only_frequent(occurrences: DataFrame, frequent: DataFrame, n_buckets: int)
     return occurrences.join(common, keys).drop(*keys).unionByName(rare)
 
 
-def _spell(frequent: DataFrame, shorter: DataFrame) -> DataFrame:
-    """``id, lang, words, count`` for the groups of ``head, tail``, from the same for those."""
-    heads = shorter.selectExpr("id AS head", "lang", "words")
-    tails = shorter.selectExpr("id AS tail", "element_at(words, -1) AS word")
-    joined = salted_join(salted_join(frequent, heads, ["head"]), tails, ["tail"], like=frequent)
-    return joined.selectExpr("id", "lang", "array_append(words, word) AS words", "count")
+def _spell(groups: DataFrame, shorter: _Level) -> DataFrame:
+    """Add ``lang, words`` to the groups of ``head, tail``, from the ``shorter`` phrases."""
+    heads = shorter.phrases.selectExpr("id AS head", "lang", "words")
+    tails = shorter.phrases.selectExpr("id AS tail", "element_at(words, -1) AS word")
+    if shorter.n_bytes <= MAX_BROADCAST_BYTES:
+        joined = groups.join(F.broadcast(heads), "head").join(F.broadcast(tails), "tail")
+    else:
+        groups = materialize(groups)
+        joined = salted_join(salted_join(groups, heads, ["head"]), tails, ["tail"], like=groups)
+    return derive(joined, words="array_append(words, word)").drop("word")
 
 
 def count_phrases(docs: DataFrame, min_count: int = 100, max_words: int = 5) -> PhraseCounts:
@@ -224,16 +240,15 @@ def count_phrases(docs: DataFrame, min_count: int = 100, max_words: int = 5) ->
         dealt = texts.repartition(n_buckets, "block").sortWithinPartitions("block")
         schema = "block INT, slot BIGINT, lang STRING, word STRING"
         occurrences = map_batches(dealt, _word_rows, schema)
-        frequent = _frequent(words, min_count)
-        levels = [frequent.selectExpr("id", "lang", "array(word) AS words", "count")]
+        is_frequent = f"count >= {min_count}"
+        levels = [_store_level(derive(words.where(is_frequent), words="array(word)"))]
         with _sorted_relations(spark, n_buckets) as persist:
-            while len(levels) < max_words and not frequent.isEmpty():
-                occurrences = persist(_only_frequent(occurrences, frequent, n_buckets)).extend()
+            while len(levels) < max_words and levels[-1].n_bytes:
+                occurrences = persist(_only_frequent(occurrences, levels[-1], n_buckets)).extend()
                 groups = aggregate(occurrences, ["head", "tail"], count="count(*)")
-                frequent = _frequent(groups, min_count)
-                levels.append(materialize(_spell(frequent, levels[-1])))
-        totals = aggregate(words, ["lang"], n="sum(count)")
-        return PhraseCounts(keep(union_all(levels).drop("id")), keep(totals))
+                levels.append(_store_level(_spell(groups.where(is_frequent), levels[-1])))
+        found = union_all(level.phrases.select("lang", "words", "count") for level in levels)
+        return PhraseCounts(keep(found), keep(aggregate(words, ["lang"], n="sum(count)")))
 
 
 def score_collocations(counts: PhraseCounts, absorb_percent: int = 100) -> DataFrame:
