@@ -46,6 +46,7 @@ class Store:
         self.spark = spark
         self.path = str(path).rstrip("/")
         self._markers = Folder(spark, f"{self.path}/_done")
+        self._published: dict[int, str] = {}
         self._subfolders: dict[tuple[str, int], list[str]] = {}
 
     @contextmanager
@@ -63,15 +64,13 @@ class Store:
 
     def read(self, table: Table, partitions: Iterable[Sequence] | None = None) -> DataFrame:
         """The table as of now, or some of its ``partitions``. Later commits do not change it."""
-        live = self._live(table)
-        if partitions is not None:
-            wanted = set(map(table.subfolder, partitions))
-            live = [(subfolder, path) for subfolder, path in live if subfolder in wanted]
+        wanted = None if partitions is None else set(map(table.subfolder, partitions))
+        live = self._live(table, wanted)
         if not live and not table.schema:
             raise FileNotFoundError(f"no table {table.name!r} in {self.path}")
         if not live:
             return self.spark.createDataFrame([], table.schema).limit(0)
-        paths = [escape_glob(path) for _, path in live]
+        paths = [escape_glob(path) for path in live]
         rows = self.spark.read.load(paths, "parquet", table.schema, basePath=self.path)
         rows = rows.drop("store_version", "store_table")
         return rows.to(StructType.fromDDL(table.schema)) if table.schema else rows
@@ -83,22 +82,26 @@ class Store:
 
     def location(self, table: Table) -> str:
         """The folder in which other programs find a table that is always replaced whole."""
-        numbers = [number for number in self._labels() if self._list(table, number)]
-        if not numbers:
-            raise FileNotFoundError(f"no table {table.name!r} in {self.path}")
-        return self._folder(table, numbers[-1])
+        for number in reversed(self._labels()):
+            if self._list(table, number):
+                return self._folder(table, number)
+        raise FileNotFoundError(f"no table {table.name!r} in {self.path}")
 
     def superseded(self, table: Table) -> list[str]:
         """The table's folders that new readers no longer need."""
-        return sorted(path for _, path in set(self._written(table)) - set(self._live(table)))
+        return sorted({path for _, path in self._written(table)}.difference(self._live(table)))
 
     def _publish(self, number: int, label: str) -> None:
         self._markers.touch(f"{number:010d}.{label}")
 
     def _labels(self) -> dict[int, str]:
-        """The published versions, oldest first."""
-        names = (name.split(".", 1) for name in self._markers.glob("[0-9]*"))
-        return {int(number): label for number, label in names}
+        """The published versions, oldest first. Only markers not seen before are fetched."""
+        known = self._published
+        digits = f"{max(known, default=0):010d}"
+        higher = (f"{digits[:i]}[{int(d) + 1}-9]" for i, d in enumerate(digits) if d != "9")
+        names = (name.split(".", 1) for name in self._markers.glob(f"{{{','.join(higher)}}}*"))
+        self._published = known = known | {int(number): label for number, label in names}
+        return known
 
     def _folder(self, table: Table, number: int) -> str:
         return f"{self.path}/store_version={number}/store_table={table.name}"
@@ -111,17 +114,27 @@ class Store:
             self._subfolders[table.name, number] = [path[len(name) + 1 :] for path in found]
         return self._subfolders[table.name, number]
 
-    def _written(self, table: Table) -> list[tuple[str, str]]:
-        """The subfolder and the full path of every published partition, oldest first."""
-        return [
-            (subfolder, f"{self._folder(table, number)}/{subfolder}".rstrip("/"))
-            for number in self._labels()
-            for subfolder in self._list(table, number)
-        ]
-
-    def _live(self, table: Table) -> list[tuple[str, str]]:
-        written = self._written(table)
-        return written if table.appended else list(dict(written).items())
+    def _written(self, table: Table) -> Iterator[tuple[str, str]]:
+        """The subfolder and the full path of every published partition, newest first."""
+        for number in reversed(self._labels()):
+            for subfolder in self._list(table, number):
+                yield subfolder, f"{self._folder(table, number)}/{subfolder}".rstrip("/")
+
+    def _live(self, table: Table, wanted: set[str] | None = None) -> list[str]:
+        """The paths to read. Versions are only listed until all ``wanted`` subfolders are found."""
+        if wanted is None and not table.partition_by:
+            wanted = {""}
+        if wanted == set():
+            return []
+        paths, found = [], set()
+        for subfolder, path in self._written(table):
+            if (wanted is None or subfolder in wanted) and subfolder not in found:
+                paths.append(path)
+                if not table.appended:
+                    found.add(subfolder)
+                if found == wanted:
+                    break
+        return paths[::-1]
 
 
 class Commit:

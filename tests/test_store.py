@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pytest
 
+from pointscope.sources.files import Folder
 from pointscope.sources.merges import accumulate, merge_rows
 from pointscope.sources.store import Store, Table
 from tests.samples import frame, rows_of
@@ -74,6 +75,29 @@ def test_merges_rewrite_only_their_partitions_and_remove_nothing(spark, store):
     assert all(folder.is_dir() for folder in superseded)
 
 
+def test_a_long_history_is_not_listed_again(spark, store, monkeypatch):
+    def publish(value):
+        with store.commit() as commit:
+            commit.replace(STATE, frame(spark, SCHEMA, [(1, value)]))
+            commit.replace(DAYS, frame(spark, SCHEMA, [(1, value)]), [(1,)])
+
+    def recorded_glob(folder, pattern, glob=Folder.glob):
+        listings.append(glob(folder, pattern))
+        return listings[-1]
+
+    publish("old")
+    reader, listings = Store(spark, store.path), []
+    for number in range(110):
+        with store.commit(f"idle-{number}"):
+            assert not reader.has_commit(f"idle-{number}")
+        assert reader.has_commit(f"idle-{number}")
+    publish("new")
+    monkeypatch.setattr(Folder, "glob", recorded_glob)
+    assert rows_of(reader.read(STATE)) == rows_of(reader.read(DAYS, [(1,)])) == [(1, "new")]
+    assert reader.location(STATE).endswith("store_version=112/store_table=state")
+    assert len(listings) <= 5 and sum(map(len, listings)) <= 3
+
+
 def test_a_table_is_either_added_to_or_replaced(spark, store):
     with store.commit() as commit:
         with pytest.raises(ValueError, match="only be replaced"):
