@@ -1,21 +1,35 @@
-"""Sharing a few thousand groups among a few centers of equal capacity, at the least cost."""
+"""Sharing a few thousand groups among some hundred centers of equal capacity, at the least cost."""
 
 from __future__ import annotations
 
-from itertools import pairwise
-
 import numpy as np
 
 # Costs are rounded to this many steps, so that sums along a path are exact in doubles.
 COST_STEPS = 2.0**44
 
 
-def _paths_to(is_target: np.ndarray, hop: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each node's least cost to reach a target, and its next node on the way; -1 for none."""
-    cost, following = np.where(is_target, 0, np.inf), np.full(len(hop), -1)
-    while (better := (through := hop + cost).min(axis=1) < cost).any():
-        following[better], cost[better] = through[better].argmin(1), through[better].min(1)
-    return cost, following
+class _Paths:
+    """Each node's least ``cost`` to reach a target, and the node ``following`` it on the way."""
+
+    def __init__(self, is_target: np.ndarray, hop: np.ndarray):
+        self.cost, self.following = np.zeros(len(hop)), np.arange(len(hop))
+        self.mend(is_target, hop)
+
+    def mend(self, is_target: np.ndarray, hop: np.ndarray) -> None:
+        """Find the paths again that lost a hop or their target. None may have become cheaper."""
+        cost, following, nodes = self.cost, self.following, np.arange(len(hop))
+        leads_on = (following != nodes) & (hop[nodes, following] + cost[following] == cost)
+        is_broken, ahead = ~(is_target | leads_on), following
+        for _ in range(len(hop).bit_length()):
+            is_broken, ahead = is_broken | is_broken[ahead], ahead[ahead]
+        broken, improved = nodes[is_broken], nodes[~is_broken]
+        cost[broken], hop = np.inf, hop[broken]
+        while len(improved):
+            through = hop[:, improved] + cost[improved]
+            least = through.min(axis=1)
+            is_better = least < cost[broken]
+            via, improved = improved[through[is_better].argmin(axis=1)], broken[is_better]
+            following[improved], cost[improved] = via, least[is_better]
 
 
 def cheapest_flows(
@@ -25,32 +39,58 @@ def cheapest_flows(
 
     ``costs`` are per member, by group and center, and the centers must have room for all. Everyone
     starts at the cheapest center. Any excess then moves along the cheapest chain of centers that
-    ends at one with room (successive shortest paths).
+    ends at one with room (successive shortest paths). A move makes no chain cheaper, so only those
+    that it broke are searched again.
     """
     costs = costs - costs.min(axis=1, keepdims=True)
     unit = costs.max() / COST_STEPS or 1.0
     costs, (n_groups, k) = np.round(costs / unit), costs.shape
     flows = np.zeros((k, n_groups), np.int64)
     flows[costs.argmin(axis=1), np.arange(n_groups)] = sizes
-    loads, changed = flows.sum(axis=1), range(k)
+    loads = flows.sum(axis=1)
     # The least cost of moving a member from one center to another, and the group that has it.
     hop, mover = np.full((k, k), np.inf), np.zeros((k, k), np.int64)
-    while True:
-        for center in changed:
-            if len(present := np.flatnonzero(flows[center])):
-                extra = costs[present] - costs[present, center, None]
-                hop[center], mover[center] = extra.min(axis=0), present[extra.argmin(axis=0)]
-        has_room = loads < capacity if loads.min() < capacity else np.arange(k) == 0
-        prices, following = _paths_to(has_room, hop)
-        if loads.max() <= capacity:
-            return flows.T, unit * (prices - prices.min())
-
-        changed = [loads.argmax()]
-        while not has_room[changed[-1]]:
-            changed.append(following[changed[-1]])
-        moves = [(source, target, mover[source, target]) for source, target in pairwise(changed)]
-        ends = loads[changed[0]] - capacity, capacity - loads[changed[-1]]
-        amount = min(*ends, *(flows[source, group] for source, _, group in moves))
-        for source, target, group in moves:
-            flows[[source, target], group] += -amount, amount
-        loads[[changed[0], changed[-1]]] += -amount, amount
+
+    def find_hops(center: int) -> None:
+        if len(present := np.flatnonzero(flows[center])):
+            extra = costs[present] - costs[present, center, None]
+            hop[center], mover[center] = extra.min(axis=0), present[extra.argmin(axis=0)]
+
+    if loads.max() <= capacity:
+        return flows.T, np.zeros(k)
+    for center in range(k):
+        find_hops(center)
+    paths = _Paths(loads < capacity, hop)
+    while loads.max() > capacity:
+        chain = [np.where(loads > capacity, paths.cost, np.inf).argmin()]
+        while loads[chain[-1]] >= capacity:
+            chain.append(paths.following[chain[-1]])
+        sources, targets = np.array(chain[:-1]), np.array(chain[1:])
+        groups = mover[sources, targets]
+        ends = loads[chain[0]] - capacity, capacity - loads[chain[-1]]
+        amount = min(*ends, flows[sources, groups].min())
+        entered = targets[flows[targets, groups] == 0]
+        flows[sources, groups] -= amount
+        flows[targets, groups] += amount
+        loads[[chain[0], chain[-1]]] += -amount, amount
+        for center in {*entered, *sources[flows[sources, groups] == 0]}:
+            find_hops(center)
+        if loads.min() < capacity:
+            paths.mend(loads < capacity, hop)
+    return flows.T, unit * (paths.cost - paths.cost.min())
+
+
+def flows_from_prices(
+    costs: np.ndarray, sizes: np.ndarray, capacity: int, prices: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """``cheapest_flows``, in fewer moves the better the given ``prices`` are.
+
+    The spare room is shared out as one more group, which costs nothing anywhere. Every center then
+    ends up full, so adding the prices to the costs favors no assignment over another.
+    """
+    if not prices.any():
+        return cheapest_flows(costs, sizes, capacity)
+    priced, spare = np.vstack([costs + prices, prices]), capacity * len(prices) - sizes.sum()
+    flows, changes = cheapest_flows(priced, np.append(sizes, spare), capacity)
+    prices = prices + changes
+    return flows[:-1], prices - prices.min()

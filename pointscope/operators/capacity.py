@@ -6,13 +6,15 @@ points groups them by their choices under all prices so far, and adds up each gr
 Sharing out those groups gives an assignment and new prices, which divide the groups further (Park
 and Klabjan, 2016). It ends when the cost is provably close to the bound.
 
-The number of groups depends on the centers and the passes, not on the number of points. Only the
-members of the fewer than ``k`` groups that are shared between centers are ever shuffled.
+The number of groups depends on the centers and the passes, not on the number of points, and a task
+hands on the sums of each group once. Only the members of the fewer than ``k`` groups that are
+shared between centers are ever shuffled.
 """
 
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -24,8 +26,8 @@ from pyspark.sql import functions as F
 from pointscope.arguments import check_radius
 from pointscope.functions.geometry import distance
 from pointscope.kernels.batches import coordinates
-from pointscope.kernels.geometry import length
-from pointscope.kernels.transport import cheapest_flows
+from pointscope.kernels.geometry import blocks, length
+from pointscope.kernels.transport import flows_from_prices
 from pointscope.plans.frames import aggregate
 from pointscope.plans.lineage import materialize, scratch_scope
 from pointscope.plans.ranking import number_in_order
@@ -34,6 +36,12 @@ from pointscope.plans.sizing import collect_if_few, use_all_cores
 # Every point is measured against every center, and every group has a sum for each.
 MAX_CENTERS = 512
 
+# Bound on the sums of all groups, which meet on the driver: 16,000 groups for the most centers.
+MAX_SUMS = 1 << 23
+
+# Distances that a task holds at a time; few enough to stay in the processor's cache.
+BLOCK_DISTANCES = 1 << 16
+
 # Folds a point's choices into the 64-bit name of its group.
 _FOLD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -44,15 +52,15 @@ class _Market(NamedTuple):
     centers: pa.Table
     prices: list[np.ndarray]
 
-    def distances(self, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    def choices(self, x: np.ndarray, y: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For one block of points after another, their groups and distances to all centers."""
         center_x, center_y = coordinates(self.centers)
-        return length(x[:, None] - center_x, y[:, None] - center_y)
-
-    def groups(self, distances: np.ndarray) -> np.ndarray:
-        names = np.zeros(len(distances), np.uint64)
-        for prices in self.prices:
-            names = (names + (distances + prices).argmin(axis=1).view(np.uint64)) * _FOLD
-        return names.view(np.int64)
+        for part in blocks(len(x), math.ceil(BLOCK_DISTANCES / len(self.centers))):
+            distances = length(x[part, None] - center_x, y[part, None] - center_y)
+            names = np.zeros(len(distances), np.uint64)
+            for prices in self.prices:
+                names = (names + (distances + prices).argmin(axis=1).view(np.uint64)) * _FOLD
+            yield names.view(np.int64), distances
 
 
 class _Survey(NamedTuple):
@@ -66,18 +74,24 @@ class _Survey(NamedTuple):
 
 def _survey(points: DataFrame, market: _Market) -> _Survey:
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = defaultdict(float)
         for batch in batches:
-            distances = market.distances(*coordinates(batch))
-            groups, member = np.unique(market.groups(distances), return_inverse=True)
-            paid = (distances + market.prices[-1]).min(axis=1)
-            sums = [np.bincount(member, column) for column in (None, paid, *distances.T)]
-            group, column = np.meshgrid(groups, np.arange(len(sums)))
-            values = group.ravel(), column.ravel(), np.concatenate(sums)
-            yield pa.record_batch(list(values), ["group", "column", "total"])
+            for names, distances in market.choices(*coordinates(batch)):
+                order, paid = names.argsort(), (distances + market.prices[-1]).min(axis=1)
+                groups, starts = np.unique(names[order], return_index=True)
+                values = np.column_stack([np.ones(len(names)), paid, distances])[order]
+                for group, sums in zip(groups.tolist(), np.add.reduceat(values, starts)):
+                    totals[group] += sums
+        for group, sums in totals.items():
+            columns = {"group": np.full(len(sums), group), "column": np.arange(len(sums))}
+            yield pa.record_batch(columns | {"total": sums})
 
     schema = "group BIGINT, column BIGINT, total DOUBLE"
     partial = points.select("x", "y").mapInArrow(add_up, schema)
-    totals = aggregate(partial, ["group", "column"], total="sum(total)").toArrow()
+    totals = aggregate(partial, ["group", "column"], total="sum(total)")
+    totals = totals.limit(MAX_SUMS + 1).toArrow()
+    if len(totals) > MAX_SUMS:
+        raise ValueError(f"the groups need more than {MAX_SUMS} sums; allow a larger tolerance")
     totals = totals.sort_by([("group", "ascending"), ("column", "ascending")])
     sums = totals["total"].to_numpy().reshape(-1, len(market.centers) + 2)
     sizes, costs = sums[:, 0].astype(np.int64), sums[:, 2:] / sums[:, :1]
@@ -92,7 +106,8 @@ def _allot(points: DataFrame, market: _Market, groups: np.ndarray, flows: np.nda
 
     @F.arrow_udf("group BIGINT, center BIGINT")
     def look_up(x: pa.Array, y: pa.Array) -> pa.Array:
-        group = np.searchsorted(groups, market.groups(market.distances(x.to_numpy(), y.to_numpy())))
+        names = [names for names, _ in market.choices(x.to_numpy(), y.to_numpy())]
+        group = np.searchsorted(groups, np.concatenate([groups[:0], *names]))
         return pa.StructArray.from_arrays([group, sole_center[group]], ["group", "center"])
 
     @F.arrow_udf("BIGINT")
@@ -138,7 +153,7 @@ def assign_with_capacity(
             groups, sizes, costs, paid = _survey(points, market)
             capacity = math.ceil(slack * sizes.sum() / len(listed))
             bound = max(bound, paid - capacity * market.prices[-1].sum())
-            flows, prices = cheapest_flows(costs, sizes, capacity)
+            flows, prices = flows_from_prices(costs, sizes, capacity, market.prices[-1])
             # Prices that divide no group are the best ones, whatever rounding does to the bound.
             allowed = math.inf if len(groups) == n_groups else (1 + tolerance) * bound
             if (flows * costs).sum() <= allowed:

@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from pointscope.kernels.transport import cheapest_flows
+from pointscope.kernels.transport import cheapest_flows, flows_from_prices
 from pointscope.operators.capacity import assign_with_capacity
 from pointscope.queries.jobs import capacity_assignment_job
 from pointscope.sources.tables import load_centers, load_points
@@ -18,12 +18,13 @@ CENTERS = Bag.of([(40, -15), (40, -15), (0, 0), (-100, -100), (120, 90), (500, 5
 
 
 @settings(deadline=None, derandomize=True, database=None)
-@given(st.integers(0, 10**6), st.integers(1, 4), st.integers(0, 1))
-def test_flows_are_the_cheapest_of_all_assignments(seed, k, spare):
+@given(st.integers(0, 10**6), st.integers(1, 4), st.integers(0, 1), st.sampled_from([1, 9]))
+def test_flows_are_the_cheapest_of_all_assignments(seed, k, spare, price_steps):
     random = np.random.default_rng(seed)
     sizes = random.integers(1, 3, random.integers(1, 4))
     costs, capacity = random.integers(0, 6, (len(sizes), k)) / 3, -(-sizes.sum() // k) + spare
-    flows, prices = cheapest_flows(costs, sizes, capacity)
+    start = random.integers(0, price_steps, k) / 3
+    flows, prices = flows_from_prices(costs, sizes, capacity, start)
     assert flows.min() >= 0 and (flows.sum(1) == sizes).all() and flows.sum(0).max() <= capacity
 
     members = np.repeat(np.arange(len(sizes)), sizes)
@@ -33,6 +34,20 @@ def test_flows_are_the_cheapest_of_all_assignments(seed, k, spare):
     assert sizes @ (costs + prices).min(1) - capacity * prices.sum() == pytest.approx(best)
 
 
+@pytest.mark.parametrize(("k", "slack", "steps"), [(60, 1, 4), (60, 1.3, 4), (200, 1.1, 10**6)])
+def test_the_prices_prove_the_flows_among_many_centers_cheapest(k, slack, steps):
+    random = np.random.default_rng(k)
+    offsets = random.integers(0, steps, (3 * k, 1, 2)) - random.integers(0, 3 * steps, (k, 2))
+    costs, sizes = np.linalg.norm(offsets, axis=2), k * random.integers(1, 50, 3 * k)
+    sizes[0] = sizes.sum() // (2 * k) * k
+    capacity = math.ceil(slack * sizes.sum() / k)
+    for start in (np.zeros(k), steps * random.random(k)):
+        flows, prices = flows_from_prices(costs, sizes, capacity, start)
+        assert flows.min() >= 0 and (flows.sum(1) == sizes).all() and flows.sum(0).max() <= capacity
+        lower_bound = sizes @ (costs + prices).min(1) - capacity * prices.sum()
+        assert prices.min() >= 0 and (flows * costs).sum() == pytest.approx(lower_bound, rel=1e-9)
+
+
 def _assert_nearly_best(assigned, bag, centers, slack, tolerance):
     ids, ranks, dists = zip(*rows_of(assigned))
     distances, center = bag.distances_to(centers), np.searchsorted(centers.ids, ranks)
@@ -50,6 +65,20 @@ def test_a_pile_is_shared_at_nearly_the_least_cost(spark, slack, tolerance):
     _assert_nearly_best(assigned, bag, CENTERS, slack, tolerance)
 
 
+def test_many_centers_take_several_blocks_of_distances(spark, monkeypatch):
+    monkeypatch.setattr("pointscope.operators.capacity.BLOCK_DISTANCES", 1000)
+    bag = awkward_bag(extremes=False)
+    centers = Bag.of(list(product(range(-200, 200, 50), repeat=2)))
+    assigned = assign_with_capacity(bag.frame(spark), centers.centers(spark))
+    _assert_nearly_best(assigned, bag, centers, 1.25, 0.005)
+
+
+def test_the_sums_that_reach_the_driver_are_bounded(spark, points, monkeypatch):
+    monkeypatch.setattr("pointscope.operators.capacity.MAX_SUMS", 10)
+    with pytest.raises(ValueError, match="larger tolerance"):
+        assign_with_capacity(points, CENTERS.centers(spark))
+
+
 def test_no_points_or_no_centers_give_no_rows(spark, points):
     centers = CENTERS.centers(spark)
     for sides in [(points.limit(0), centers), (points, centers.limit(0))]:
