@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-VALID = "abs(x) <= 1e9 AND abs(y) <= 1e9"
+# Parquet statistics leave out NaN, and DuckDB skips a range test that they seem to settle.
+VALID = "abs(x) <= 1e9 AND abs(y) <= 1e9 AND isfinite(x + y)"
 
 POINTS = f"(SELECT * EXCLUDE (note) FROM points WHERE {VALID})"
 PROBES = f"(SELECT * FROM probe_points WHERE {VALID})"
