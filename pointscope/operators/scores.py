@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from pointscope.arguments import check_count
+from pointscope.functions.geometry import operand
+from pointscope.kernels.batches import with_columns
 from pointscope.operators.nearest import NeighborIndex
 from pointscope.operators.outliers import split_outliers
 from pointscope.operators.points import distinct_points
-from pointscope.plans.frames import aggregate, as_other, derive
+from pointscope.plans.frames import aggregate, as_other, derive, union_all
 from pointscope.plans.lineage import materialize
 from pointscope.plans.skew import salted_join, top_overall
 
 # Keeps local densities finite where distances round to zero.
-MIN_REACH = "1e-9D"
+MIN_REACH = 1e-9
+
+LOCAL_SCORES = ("k_dist", "density", "lof")
 
 
 def _kth_distance(points: DataFrame, k: int, name: str) -> DataFrame:
@@ -41,28 +47,68 @@ def knn_distance_outliers(points: DataFrame, k: int, top: int) -> DataFrame:
     )
 
 
+def _score_region(found: pa.Table, k: int) -> pa.Table:
+    """Add the ``LOCAL_SCORES``, which are null wherever they depend on another region."""
+    found = found.sort_by("point_id")
+    own = found["point_id"].to_numpy()
+    k_dist = density = lof = np.full(len(own), np.nan)
+    if len(own) > k:
+        hits = found["nearest"].combine_chunks().flatten()
+        dist, ids = (field.to_numpy().reshape(-1, k + 1) for field in hits.flatten())
+        others = np.argsort(ids == own[:, None], axis=1, kind="stable")[:, :k]
+        dist, ids = (np.take_along_axis(values, others, 1) for values in (dist, ids))
+        near = np.searchsorted(own, ids)
+
+        # NaN spreads from the unfinished searches to every value that is derived from them.
+        travels = found["_abroad"].combine_chunks().value_lengths().to_numpy() > 0
+        dist[travels] = np.nan
+        k_dist = dist[:, -1]
+        mean_reach = np.maximum(dist, k_dist[near]).clip(MIN_REACH).mean(1)
+        density = 1 / mean_reach
+        lof = density[near].mean(1) * mean_reach
+    scores = (pa.array(values, from_pandas=True) for values in (k_dist, density, lof))
+    return with_columns(found, **dict(zip(LOCAL_SCORES, scores)))
+
+
+def _score_across_regions(found: DataFrame, settled: DataFrame, k: int) -> DataFrame:
+    """Score positions by their ``nearest``, which are among themselves or already ``settled``."""
+    found = materialize(derive(found, k_dist=f"get(nearest, {k - 1}).dist"))
+    each_neighbor = "inline_outer(nearest) AS (dist, other_point_id)"
+    edges = found.selectExpr("point_id", "k_dist", each_neighbor)
+
+    def over_neighbors(values: DataFrame, name: str, **columns: str) -> DataFrame:
+        known = union_all(rows.select("point_id", name) for rows in (values, settled))
+        joined = edges.join(as_other(known), "other_point_id", "left")
+        return aggregate(joined, ["point_id", "k_dist"], **columns)
+
+    mean_reach = f"avg(greatest(dist, other_k_dist, {operand(MIN_REACH)}))"
+    reaches = materialize(over_neighbors(found, "k_dist", reach=mean_reach))
+    densities = derive(reaches, density="1 / reach")
+    around = over_neighbors(densities, "density", around="avg(other_density)").drop("k_dist")
+    return reaches.join(around, "point_id").selectExpr(
+        "point_id", "k_dist", "IF(k_dist IS NULL, NULL, around * reach) AS lof"
+    )
+
+
 def local_outlier_factor(points: DataFrame, k: int) -> DataFrame:
     """Per distinct position ``point_id, k_dist, lof`` (Breunig et al., 2000).
 
     A factor well above 1 marks a position that is sparser than its ``k`` nearest. Both values are
-    null if there are not ``k`` other positions.
+    null if there are not ``k`` other positions. The task that searches a region also scores it;
+    lists of neighbors are stored and joined only for the positions near another region.
     """
     check_count("k", k, minimum=1)
     index = NeighborIndex(derive(distinct_points(points), copies="1"), k + 1, points)
-    others = f"slice(filter(nearest, hit -> hit.point_id != point_id), 1, {k})"
-    found = index.search_targets(others).drop("x", "y")
-    found = materialize(derive(found, k_dist=f"get(nearest, {k - 1}).dist"))
-    each_neighbor = "inline_outer(nearest) AS (dist, other_point_id)"
-    edges = found.selectExpr("point_id", "k_dist", each_neighbor)
-
-    def over_neighbors(values: DataFrame, **columns: str) -> DataFrame:
-        joined = edges.join(as_other(values), "other_point_id", "left")
-        return aggregate(joined, ["point_id", "k_dist"], **columns)
+    fields = (f"{name} DOUBLE" for name in LOCAL_SCORES)
+    scored = index.search_at_home(lambda found: _score_region(found, k), *fields)
+    if_unsettled = {c: f"IF(lof IS NULL, {c}, NULL)" for c in ("x", "y", "nearest", "_reach")}
+    scored = materialize(derive(scored, **if_unsettled))
 
-    mean_reach = f"avg(greatest(dist, other_k_dist, {MIN_REACH}))"
-    densities = over_neighbors(found.drop("nearest"), density=f"1 / {mean_reach}")
-    return over_neighbors(
-        densities, lof=f"IF(k_dist IS NULL, NULL, avg(other_density) * {mean_reach})"
+    settled, unsettled = scored.where("lof IS NOT NULL"), scored.where("lof IS NULL")
+    others = f"slice(filter(nearest, hit -> hit.point_id != point_id), 1, {k})"
+    found = index.finish(unsettled.drop(*LOCAL_SCORES), ["point_id", "x", "y"], others)
+    return _score_across_regions(found.drop("x", "y"), settled, k).union(
+        settled.select("point_id", "k_dist", "lof")
     )
 
 

@@ -5,6 +5,7 @@ import pytest
 
 from pointscope.operators import nearest, regions, scores
 from tests.samples import Bag, awkward_bag, by_id, rows_of
+from tests.traffic import bytes_per_point
 
 
 @pytest.fixture(autouse=True)
@@ -55,6 +56,12 @@ def test_local_outlier_factor(points, bag):
     assert by_id(scores.local_outlier_factor(points, 5), "lof") == pytest.approx(expected)
 
 
+def test_local_outlier_factor_moves_no_lists_of_inner_positions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(regions, "REGION_ROWS", 50_000)
+    monkeypatch.setattr(regions, "MIN_REGION_ROWS", 50_000)
+    assert bytes_per_point(spark, tmp_path, lambda rows: scores.local_outlier_factor(rows, 5)) < 300
+
+
 def test_local_outlier_factor_is_null_with_too_few_positions(spark):
     few = Bag.of([(0, 0), (0, 0), (1, 0)]).frame(spark)
     assert rows_of(scores.local_outlier_factor(few, 2)) == [(1, None, None), (3, None, None)]
