@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame
 from pointscope.arguments import check_radius
 from pointscope.functions.geometry import MIN_RADIUS
 from pointscope.functions.time import utc_date
-from pointscope.operators.clusters import CoreCells, core_cells, link_cells
+from pointscope.operators.clusters import cluster_parts
 from pointscope.operators.components import merge_linked, to_roots
-from pointscope.operators.outliers import split_outliers
 from pointscope.plans.frames import add_up_counts, aggregate, as_other, derive
 from pointscope.plans.lineage import materialize, scratch_scope
 from pointscope.plans.skew import salted_join
@@ -25,20 +24,19 @@ LINKS = Table("cluster_links", "observed_day DATE, cluster_id BIGINT, next_clust
 DAY = ["observed_day"]
 
 
-def _clusters(cores: CoreCells, merges: DataFrame) -> DataFrame:
+def _clusters(parts: DataFrame, merges: DataFrame) -> DataFrame:
     """Each day's clusters as ``node``, with ``n_points`` and the cell of their lowest point."""
-    cell = [*DAY, "i", "j"]
-    cells = aggregate(cores.positions, cell, node="min(point_id)", size="sum(copies)")
-    labeled = to_roots(derive(cells, lowest="node"), "node", merges)
+    cells, keys = parts.where("kind = 'cell'"), ["node", *DAY]
     home = {axis: f"min_by({axis}, lowest)" for axis in "ij"}
-    return materialize(aggregate(labeled, ["node", *DAY], n_points="sum(size)", **home))
+    nodes = materialize(aggregate(cells, keys, size="sum(size)", lowest="min(lowest)", **home))
+    labeled = to_roots(nodes, "node", merges)
+    return materialize(aggregate(labeled, keys, n_points="sum(size)", **home))
 
 
-def _overnight_links(cores: CoreCells, merges: DataFrame, d: float) -> DataFrame:
-    """The clusters ``node`` of each day and ``other_node`` of the next that come within ``d``."""
-    tomorrow = CoreCells(*(derive(rows, observed_day="observed_day - 1") for rows in cores))
-    cells = link_cells(cores, d, DAY, tomorrow).select(*DAY, "node", "other_node")
-    return materialize(to_roots(to_roots(cells, "node", merges), "other_node", merges).distinct())
+def _overnight_links(parts: DataFrame, merges: DataFrame) -> DataFrame:
+    """The clusters ``node`` of each day and ``other_node`` of the next that are linked."""
+    steps = parts.where("kind = 'overnight'").select(*DAY, "node", "other_node")
+    return materialize(to_roots(to_roots(steps, "node", merges), "other_node", merges).distinct())
 
 
 def _with_tracks(clusters: DataFrame, links: DataFrame) -> DataFrame:
@@ -68,9 +66,8 @@ def track_clusters(points: DataFrame, d: float, m: int, store: Store) -> DataFra
     timed = points.where("observed_at IS NOT NULL")
     dated = timed.selectExpr("point_id", "x", "y", f"{utc_date('observed_at')} AS observed_day")
     with scratch_scope(store.spark), store.commit() as commit:
-        cores = core_cells(split_outliers(dated, d, m, DAY)[1], d, DAY)
-        merges = materialize(merge_linked(link_cells(cores, d, DAY), DAY))
-        links = _overnight_links(cores, merges, d)
-        commit.replace(CLUSTERS, _with_tracks(_clusters(cores, merges), links))
+        parts, merges = cluster_parts(dated, d, m, *DAY)
+        links = _overnight_links(parts, merges)
+        commit.replace(CLUSTERS, _with_tracks(_clusters(parts, merges), links))
         commit.replace(LINKS, links.toDF(*DAY, "cluster_id", "next_cluster_id"))
     return store.read(CLUSTERS)

@@ -49,6 +49,20 @@ def split_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iter
         yield pa.Table.from_batches([piece for _, piece in group])
 
 
+def sort_groups(table: pa.Table, keys: Sequence[str], *order: str) -> tuple[pa.Table, np.ndarray]:
+    """A non-empty table sorted by non-null ``keys`` and ``order``, and each row's group from 0."""
+    table = table.sort_by([(name, "ascending") for name in (*keys, *order)])
+    columns = [table[key].to_numpy() for key in keys]
+    return table, np.append(0, np.any([c[1:] != c[:-1] for c in columns], axis=0).cumsum())
+
+
+def stack_kinds(schema: pa.Schema, **tables: pa.Table) -> pa.Table:
+    """Several results of one task in one table, named in ``kind``; missing columns are null."""
+    named = (with_columns(rows, kind=pa.repeat(kind, len(rows))) for kind, rows in tables.items())
+    stacked = pa.concat_tables([schema.empty_table(), *named], promote_options="permissive")
+    return stacked.select(schema.names).combine_chunks()
+
+
 def as_lists(owner: np.ndarray, values: pa.Array, n_owners: int) -> pa.ListArray:
     """One list per owner, from values that are sorted by their owner's index."""
     offsets = np.searchsorted(owner, np.arange(n_owners + 1))

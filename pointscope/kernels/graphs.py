@@ -19,6 +19,15 @@ def lowest_reachable(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return nodes, nodes[root]
 
 
+def lowest_named(names: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For every index of ``names``, the index of the lowest name that edges ``(a, b)`` lead to."""
+    order = np.argsort(names)
+    rank, lowest = np.argsort(order), np.arange(len(names))
+    node, root = lowest_reachable(rank[a], rank[b])
+    lowest[order[node]] = order[root]
+    return lowest
+
+
 def peel(
     node: np.ndarray,
     degree: np.ndarray,

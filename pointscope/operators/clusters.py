@@ -5,7 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from pointscope.arguments import check_count, check_radius
 from pointscope.functions.geometry import (
@@ -17,6 +21,9 @@ from pointscope.functions.geometry import (
     length,
     operand,
 )
+from pointscope.kernels.batches import coordinates, sort_groups, stack_kinds, with_columns
+from pointscope.kernels.cells import CellGrid
+from pointscope.kernels.graphs import lowest_named
 from pointscope.operators.components import (
     LINK_COLUMNS,
     label_touching_cells,
@@ -25,9 +32,10 @@ from pointscope.operators.components import (
 )
 from pointscope.operators.grid import block_aggregate, block_pairs, cell_counts
 from pointscope.operators.neighbors import count_within
-from pointscope.operators.outliers import split_outliers
+from pointscope.operators.outliers import exact_outliers, split_outliers
 from pointscope.operators.pairs import pairs_around
-from pointscope.plans.frames import aggregate, derive
+from pointscope.operators.patches import PATCH, cells_outside, visit_patches
+from pointscope.plans.frames import aggregate, derive, union_all
 from pointscope.plans.lineage import materialize
 from pointscope.plans.skew import salted_join, top_per_group
 
@@ -35,6 +43,9 @@ from pointscope.plans.skew import salted_join, top_per_group
 # cells that these do not link are settled by an exact search over all their positions.
 CARRIED_POSITIONS = 256
 
+# The fields of the rows that describe a patch's clusters; see ``cluster_parts``.
+PART_FIELDS = ["kind STRING", *(f"{name} BIGINT" for name in (*LINK_COLUMNS, "lowest", "size"))]
+
 
 def dense_cell_regions(points: DataFrame, d: float, m: int) -> DataFrame:
     """Regions of touching inlier cells: the lowest cell ``i, j``, their sizes and their extent."""
@@ -120,6 +131,85 @@ def link_cells(
     return links.union(_confirm_links(doubtful, cores, others or cores, d, by))
 
 
+def _parts_in_task(
+    rows: pa.Table, d: float, m: int, day: str | None, schema: pa.Schema
+) -> pa.Table:
+    """The ``cluster_parts`` of whole patches. Cells that a patch connects share their ``node``."""
+    by, reach = [day] if day else [], clique_reach(d)
+    rows, plane = sort_groups(rows, [*PATCH, *by], "point_id")
+    i, j, copies, outside = (rows[name].to_numpy() for name in ("i", "j", "copies", "_outside"))
+    everyone = CellGrid(plane, i, j, reach)
+    # Farther out, a position may have neighbors beyond the margin.
+    is_core = (everyone.count_neighbors(*coordinates(rows), copies, d, m) > m) & (outside <= reach)
+
+    core = np.flatnonzero(is_core)
+    grid, (x, y) = CellGrid(plane[core], i[core], j[core], reach), coordinates(rows.take(core))
+    first = core[grid.first]
+    cells, lowest = rows.select([*by, "i", "j"]).take(first), rows["point_id"].to_numpy()[first]
+    root = lowest_named(lowest, *grid.linked(x, y, *grid.pairs(), d))
+    node, is_own = lowest[root], outside[first] <= 0
+
+    sized = with_columns(cells, node=node, lowest=lowest, size=grid.totals(copies[core]))
+    to_root = {"other_i": i[first[root]], "other_j": j[first[root]], "other_node": node}
+    is_shared = (outside[first] > -reach) & (lowest != node)
+    parts = {
+        "cell": sized.filter(is_own),
+        "link": with_columns(cells, node=lowest, **to_root).filter(is_shared),
+    }
+    if day:
+        a, b = grid.pairs(next_plane=True)
+        follows = is_own[a]
+        for name, step in {**dict.fromkeys(PATCH, 0), day: 1}.items():
+            values = rows[name].to_numpy().astype(np.int64)[first]
+            follows &= values[a] + step == values[b]
+        a, b = grid.linked(x, y, a[follows], b[follows], d)
+        steps = with_columns(cells.select(by).take(a), node=node[a], other_node=node[b])
+        parts["overnight"] = steps.group_by(steps.column_names, use_threads=False).aggregate([])
+    return stack_kinds(schema, **parts)
+
+
+def _parts_by_joins(points: DataFrame, d: float, m: int, day: str | None) -> DataFrame:
+    """The ``cluster_parts`` of patches of any size. Every cell is a ``node`` of its own."""
+    by, outside = [*PATCH, day] if day else PATCH, cells_outside(d)
+    outliers = materialize(exact_outliers(points, d, m, by).drop("neighbors"))
+    inliers = points.join(outliers, [*PATCH, "point_id"], "anti")
+    cores = core_cells(inliers.where(f"{outside} <= {clique_reach(d)}"), d, by)
+    own = cores.positions.where(f"{outside} <= 0")
+    cells = aggregate(own, [*by, "i", "j"], lowest="min(point_id)", size="sum(copies)")
+    parts = {"cell": derive(cells, node="lowest"), "link": link_cells(cores, d, by)}
+    if day:
+        tomorrow = CoreCells(*(derive(rows, **{day: f"`{day}` - 1"}) for rows in cores))
+        parts["overnight"] = link_cells(cores, d, by, tomorrow)
+    return union_all(derive(rows, kind=f"'{kind}'") for kind, rows in parts.items()).drop(*PATCH)
+
+
+def cluster_parts(
+    points: DataFrame, d: float, m: int, day: str | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The clusters within each patch, and the merges that turn their nodes into cluster ids.
+
+    A row of ``kind`` 'cell' has a clique cell ``i, j``, the ``size`` and the ``lowest`` id of its
+    core points, and their ``node``. A 'link' joins two nodes of one cluster. If ``day`` names a
+    date column without nulls, each day is clustered apart, and an 'overnight' row has a ``node``
+    of that day and an ``other_node`` of the next that come within ``d``.
+    """
+    check_count("m", m)
+    by = [day] if day else []
+    fields = ", ".join([*PART_FIELDS, *(f"`{name}` DATE" for name in by)])
+    schema = to_arrow_schema(StructType.fromDDL(fields))
+
+    def as_positions(rows: DataFrame) -> DataFrame:
+        return aggregate(rows, [*by, "x", "y"], point_id="min(point_id)", copies="count(*)")
+
+    parts, crowded = visit_patches(
+        points, as_positions, d, m, lambda rows: _parts_in_task(rows, d, m, day, schema), fields
+    )
+    if crowded is not None:
+        parts = union_all([parts, _parts_by_joins(crowded, d, m, day)])
+    parts = materialize(parts)
+    return parts, materialize(merge_linked(parts.where("kind = 'link'"), by))
+
+
 def _place_outliers(outliers: DataFrame, cores: DataFrame, d: float) -> DataFrame:
     """``point_id, role``, and for a border point the cell ``i, j`` of its nearest core point."""
     nearest_core = aggregate(

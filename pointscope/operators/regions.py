@@ -24,12 +24,16 @@ MAX_REGIONS = 1 << 19
 MAX_SAMPLES = 16 * MAX_REGIONS
 
 
+def tasks_for(points: DataFrame, n_rows: int) -> int:
+    """Among how many tasks to share ``n_rows`` of the points, if each holds its share in memory."""
+    cores = points.sparkSession.sparkContext.defaultParallelism
+    return max(n_rows // REGION_ROWS + 1, min(cores, n_rows // MIN_REGION_ROWS))
+
+
 def plan_regions(points: DataFrame) -> KDTree:
     """A tree over a sample of the points, whose leaves are the regions."""
     n_points = points.count()
-    cores = points.sparkSession.sparkContext.defaultParallelism
-    wanted = max(n_points // REGION_ROWS + 1, min(cores, n_points // MIN_REGION_ROWS))
-    n_regions = min(1 << (wanted - 1).bit_length(), MAX_REGIONS)
+    n_regions = min(1 << (tasks_for(points, n_points) - 1).bit_length(), MAX_REGIONS)
     n_samples = min(n_regions * SAMPLES_PER_REGION, MAX_SAMPLES)
     drawn = points.select("x", "y").sample(fraction=min(1.0, n_samples / max(n_points, 1)), seed=0)
     x, y = coordinates(drawn.toArrow())

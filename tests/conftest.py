@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
-from pointscope.operators import centers, neighbors
+from pointscope.operators import centers, neighbors, patches, regions
 from pointscope.plans import sizing, skew
 from pointscope.sources.store import Store
 from tests.samples import Bag, awkward_bag
@@ -81,3 +81,13 @@ def crowding(salting, monkeypatch):
     monkeypatch.setattr(neighbors, "CROWDED_PAIRS", 900)
     monkeypatch.setattr(neighbors, "CROWDED_SIDE", 3)
     monkeypatch.setattr(neighbors, "BOX_POSITIONS", 24)
+
+
+@pytest.fixture(params=["roomy", "partly crowded"])
+def small_patches(request, monkeypatch):
+    """Cut the plane into many patches for several tasks, and leave the fuller ones to joins."""
+    monkeypatch.setattr(skew, "LOAD_SAMPLE", 1.0)
+    monkeypatch.setattr(regions, "REGION_ROWS", 500)
+    monkeypatch.setattr(patches, "PATCH_BITS", 3)
+    if request.param == "partly crowded":
+        monkeypatch.setattr(patches, "PATCH_POSITIONS", 60)

@@ -8,6 +8,7 @@ from pointscope.jobs import tracking
 from pointscope.operators import clusters
 from tests import brute_force
 from tests.samples import Bag, rows_of
+from tests.traffic import bytes_per_point
 
 
 def _track(spark, store, bag, days, d, m):
@@ -32,3 +33,17 @@ def test_cells_that_carry_too_few_positions(spark, store, bag, monkeypatch):
     monkeypatch.setattr(clusters, "CARRIED_POSITIONS", 1)
     day = np.random.default_rng(0).choice([0, 1, 2, 4], len(bag))
     assert _track(spark, store, bag, day.tolist(), 10.0, 2) == brute_force.tracks(bag, day, 10.0, 2)
+
+
+def test_clusters_and_links_cross_patches(spark, store, bag, small_patches, monkeypatch):
+    monkeypatch.setattr(clusters, "CARRIED_POSITIONS", 1)
+    day = np.random.default_rng(1).choice([0, 1, 2, 4], len(bag))
+    assert _track(spark, store, bag, day.tolist(), 12.0, 2) == brute_force.tracks(bag, day, 12.0, 2)
+
+
+def test_tracking_does_not_move_the_points_for_every_step(spark, store, tmp_path):
+    def track(points):
+        timed = points.selectExpr("*", "timestamp_seconds(point_id % 3 * 86400) AS observed_at")
+        return tracking.track_clusters(timed, 10.0, 5, store)
+
+    assert bytes_per_point(spark, tmp_path, track) < 110
