@@ -6,6 +6,10 @@ cells form a cluster; so points within the radius are always joined, and points
 apart never directly. The grids nest, so the clusters of all levels form a tree, and no pair of
 points is ever listed. The ladder covers every radius, and a point only climbs it from the level at
 which it becomes dense.
+
+One task climbs the ladder for a whole *area* of the plane, which holds a bounded number of
+positions. The cells that it joins form a *piece*, and only the pieces and the cells at the area's
+rim are exchanged, to put the pieces of each level together as *regions*.
 """
 
 from __future__ import annotations
@@ -13,12 +17,22 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from pointscope.arguments import check_count
 from pointscope.functions.geometry import FINEST_OCTAVE, operand
-from pointscope.operators.components import label_touching_cells
-from pointscope.operators.scores import critical_radius
+from pointscope.kernels.batches import coordinates, stack_kinds, with_columns
+from pointscope.kernels.cells import CellGrid
+from pointscope.kernels.graphs import lowest_named
+from pointscope.kernels.kdtree import KDTree
+from pointscope.operators.components import merge_linked, to_roots
+from pointscope.operators.grid import block_pairs
+from pointscope.operators.regions import assign_regions, deal_out, plan_regions
+from pointscope.operators.scores import kth_distance
 from pointscope.plans.frames import aggregate, derive, union_all
 from pointscope.plans.lineage import materialize, scratch_scope
 from pointscope.plans.skew import salted_join
@@ -27,34 +41,89 @@ from pointscope.plans.skew import salted_join
 BASE = 2.0**FINEST_OCTAVE
 
 CELL = ["level", "i", "j"]
-ENTRY = ["_level", "_i", "_j"]
+
+# A piece's id holds its area above these bits, and its level and its first row below them.
+AREA_SHIFT, LEVEL_SHIFT = 40, 32
+
+GROWTH = (
+    "kind STRING, piece BIGINT, level BIGINT, above BIGINT, size BIGINT, first_id BIGINT, "
+    "i BIGINT, j BIGINT, point_id BIGINT, critical_radius DOUBLE, x DOUBLE, y DOUBLE"
+)
+LABEL = {"cluster_id": "BIGINT", "cluster_radius": "DOUBLE", "stability": "DOUBLE"}
 
 
-def _top_level(scored: DataFrame) -> int:
+def _top_level(points: DataFrame) -> int:
     """The level whose radius spans all the data."""
-    extent = scored.selectExpr("greatest(max(x) - min(x), max(y) - min(y))").first()[0]
+    extent = points.selectExpr("greatest(max(x) - min(x), max(y) - min(y))").first()[0]
     return math.ceil(math.log2(max(2 * (extent or 0) / BASE, 1)))
 
 
-def _climb(entries: DataFrame, top: int) -> DataFrame:
-    """Add the ``CELL`` around each ``ENTRY`` at its own level and at every level above."""
-    levels = derive(entries, level=f"explode(sequence(_level, {top}))")
-    return derive(levels, i="shiftright(_i, level - _level)", j="shiftright(_j, level - _level)")
+def _climb(rows: pa.Table, top: int, areas: KDTree, schema: pa.Schema) -> pa.Table:
+    """The ``GROWTH`` of one area, in rows of three kinds.
+
+    A 'piece' names the piece ``above`` it, or itself at the top. A 'rim' is a cell that may touch
+    another area's. A 'position' names the piece that it enters, and has ``x, y`` if it has copies.
+    """
+    rows = rows.sort_by("point_id")
+    ids, entry, copies = (rows[name].to_numpy() for name in ("point_id", "_level", "copies"))
+    area, (x, y) = rows["_region"][0].as_py(), coordinates(rows)
+    finest = [np.floor(axis / BASE).astype(np.int64) for axis in (x, y)]
+
+    # A cell climbs on as its first row, which carries the weight of all its points.
+    heads = roots = np.empty(0, np.int64)
+    weight, piece, entered = copies.copy(), np.full(len(ids), -1), np.full(len(ids), -1)
+    pieces, above, rims = [(roots,) * 4], [], [(roots,) * 4]
+    for level in range(entry.min(), top + 1):
+        entering = np.flatnonzero(entry == level)
+        members = np.sort(np.append(heads, entering))
+        i, j = (index[members] >> level for index in finest)
+        grid = CellGrid(np.zeros_like(members), i, j, 1)
+        heads, i, j = members[grid.first], i[grid.first], j[grid.first]
+        weight[heads] = grid.totals(weight[members])
+        root = heads[lowest_named(heads, *grid.pairs())]
+        piece[members] = (area << AREA_SHIFT | level << LEVEL_SHIFT) + root[grid.cell]
+        entered[entering] = piece[entering]
+        above.append(piece[roots])
+
+        roots, place = np.unique(root, return_inverse=True)
+        size = np.bincount(place, weight[heads]).astype(np.int64)
+        pieces.append((piece[roots], np.full(len(roots), level), size, ids[roots]))
+        side = BASE * 2**level
+        low, high = (areas.locate((i + step) * side, (j + step) * side) for step in (-1, 2))
+        rim = np.flatnonzero(low != high)
+        rims.append((piece[heads[rim]], np.full(len(rim), level), i[rim], j[rim]))
+
+    def as_table(levels: list[tuple], *names: str) -> pa.Table:
+        return pa.table(list(map(np.concatenate, zip(*levels))), ["piece", "level", *names])
+
+    piles = {name: pa.array(axis, mask=copies == 1) for name, axis in zip("xy", (x, y))}
+    parents = np.concatenate([*above, piece[roots]])
+    return stack_kinds(
+        schema,
+        piece=with_columns(as_table(pieces, "size", "first_id"), above=parents),
+        rim=as_table(rims, "i", "j"),
+        position=with_columns(rows.select(["point_id", "critical_radius"]), piece=entered, **piles),
+    )
+
+
+def _merge_pieces(rims: DataFrame) -> DataFrame:
+    """The merges that join pieces which share a cell or have touching ones."""
+    rims = rims.selectExpr(*CELL, "piece AS node")
+    touching = block_pairs(rims, aggregate(rims, CELL, node="min(node)"), 1, ["level"])
+    links = touching.where("node != other_node").select("level", "node", "other_node").distinct()
+    # Areas with close numbers lie close together, so the number serves as a piece's place.
+    places = {f"{end}i": f"shiftright({end}node, {AREA_SHIFT})" for end in ("", "other_")}
+    return materialize(merge_linked(derive(links, **places, j="0", other_j="0"), ["level"]))
 
 
-def _cluster_tree(cells: DataFrame, min_size: int) -> DataFrame:
+def _cluster_tree(pieces: DataFrame, merges: DataFrame, min_size: int) -> DataFrame:
     """One row per ``region`` of enough points, with the ``first_id`` of its ``parent``."""
     regions = aggregate(
-        cells,
-        ["region", "level"],
-        size="sum(size)",
-        first_id="min(first_id)",
-        i="shiftright(min_by(i, first_id), 1)",
-        j="shiftright(min_by(j, first_id), 1)",
-    ).where(f"size >= {min_size}")
-    above = cells.selectExpr("level - 1 AS level", "i", "j", "region AS above")
+        pieces, ["region", "level"], size="sum(size)", first_id="min(first_id)", above="min(above)"
+    )
+    regions = materialize(regions.where(f"size >= {min_size}"))
     names = regions.selectExpr("region AS above", "first_id AS parent")
-    return regions.join(above, CELL, "left").join(names, "above", "left").drop("i", "j", "above")
+    return salted_join(to_roots(regions, "above", merges), names, ["above"]).drop("above")
 
 
 def _steps(tree: DataFrame) -> Iterator[tuple[int, float]]:
@@ -96,34 +165,45 @@ def _stable_regions(tree: DataFrame) -> DataFrame:
     return stable.selectExpr("region", "first_id AS cluster_id", "stability")
 
 
-def _enter(scored: DataFrame, top: int) -> DataFrame:
-    """Replace ``x, y`` by the ``ENTRY``: the first level where a point is dense, and its cell."""
+def _grow(points: DataFrame, m: int, areas: KDTree) -> DataFrame:
+    """The ``GROWTH`` of all areas. A position enters at the first level where it is dense."""
+    top, schema = _top_level(points), to_arrow_schema(StructType.fromDDL(GROWTH))
     # The number of binary digits is exact at powers of two, which a logarithm is not.
     units = f"greatest(ceil(critical_radius / {operand(BASE)}) - 1, 0)"
     level = f"least(length(ltrim('0', bin({units}))), {top})"
-    return derive(
-        derive(scored, _level=level),
-        _i=f"shiftright(floor(x / {operand(BASE)}), _level)",
-        _j=f"shiftright(floor(y / {operand(BASE)}), _level)",
-    ).drop("x", "y")
-
-
-def _label_entries(dense: DataFrame, top: int, min_cluster_size: int) -> DataFrame:
-    """The most stable cluster of each ``ENTRY`` that has one."""
-    entries = materialize(aggregate(dense, ENTRY, size="count(*)", first_id="min(point_id)"))
-    cells = aggregate(_climb(entries, top), CELL, size="sum(size)", first_id="min(first_id)")
-    cells = materialize(label_touching_cells(cells, ["level"]))
-    stable = _stable_regions(materialize(_cluster_tree(cells, min_cluster_size)))
+    placed = assign_regions(kth_distance(points, m, "critical_radius"), areas)
+    dealt = deal_out(placed, "_region", areas.n_leaves)
+    entering = derive(dealt, _level=f"IF(critical_radius IS NULL, {top + 1}, {level})")
+    groups = entering.groupBy("_task", "_region")
+    return groups.applyInArrow(lambda rows: _climb(rows, top, areas, schema), GROWTH)
+
+
+def _inherit(pieces: pa.Table) -> pa.Table:
+    """Give the pieces of one area the ``LABEL`` of the highest labeled piece that holds them."""
+    pieces = pieces.sort_by("piece")
+    ids = pieces["piece"].to_numpy()
+    above = np.searchsorted(ids, pieces["above"].to_numpy())
+    highest = np.where(pieces["stability"].is_valid().to_numpy(), np.arange(len(ids)), -1)
+    for _ in range(AREA_SHIFT - LEVEL_SHIFT):  # each pass looks twice as many levels up
+        highest, above = np.maximum(highest, highest[above]), above[above]
+    labels = pieces.select(list(LABEL)).take(highest[highest >= 0])
+    return with_columns(labels, piece=ids[highest >= 0])
+
+
+def _label_pieces(growth: DataFrame, n_areas: int, min_cluster_size: int) -> DataFrame:
+    """The most stable cluster of each ``piece`` that has one."""
+    merges = _merge_pieces(growth.where("kind = 'rim'"))
+    pieces = growth.where("kind = 'piece'").select("piece", "level", "above", "size", "first_id")
+    pieces = materialize(to_roots(derive(pieces, region="piece"), "region", merges))
+    stable = _stable_regions(materialize(_cluster_tree(pieces, merges, min_cluster_size)))
 
     # Where stable regions nest, the widest one is at least as stable as those inside it.
-    stable_cells = salted_join(cells.select(*CELL, "region"), stable, ["region"])
-    return aggregate(
-        salted_join(_climb(entries.select(ENTRY), top), stable_cells, CELL),
-        ENTRY,
-        cluster_id="max_by(cluster_id, level)",
-        cluster_radius=f"{operand(BASE)} * pow(2, max(level))",
-        stability="max_by(stability, level)",
-    )
+    rated = salted_join(pieces, stable, ["region"], "left")
+    rated = derive(rated, cluster_radius=f"{operand(BASE)} * pow(2, level)")
+    area = f"shiftright(piece, {AREA_SHIFT})"
+    groups = deal_out(rated.select("piece", "above", *LABEL), area, n_areas).groupBy("_task")
+    fields = ", ".join(f"{name} {kind}" for name, kind in LABEL.items())
+    return groups.applyInArrow(_inherit, f"{fields}, piece BIGINT")
 
 
 def density_cluster_hierarchy(points: DataFrame, m: int, min_cluster_size: int) -> DataFrame:
@@ -133,10 +213,14 @@ def density_cluster_hierarchy(points: DataFrame, m: int, min_cluster_size: int)
     ``cluster_radius`` (the widest radius at which it stands alone) and ``stability``.
     """
     check_count("min_cluster_size", min_cluster_size, minimum=1)
-    scored = materialize(critical_radius(points.select("point_id", "x", "y"), m))
-    top = _top_level(scored)
-    entered = _enter(scored, top)
+    points = points.select("point_id", "x", "y")
+    areas = plan_regions(points)
     with scratch_scope(points.sparkSession) as keep:
-        dense = entered.where("critical_radius IS NOT NULL")
-        labels = keep(_label_entries(dense, top, min_cluster_size))
-    return salted_join(entered, labels, ENTRY, "left").drop(*ENTRY)
+        growth = keep(_grow(points, m, areas))
+        labels = keep(_label_pieces(growth, areas.n_leaves, min_cluster_size))
+
+    positions, found = growth.where("kind = 'position'"), ["critical_radius", "piece"]
+    single = positions.where("x IS NULL").select("point_id", *found).join(labels, "piece", "left")
+    piles = positions.where("x IS NOT NULL").select("x", "y", *found).join(labels, "piece", "left")
+    labeled = union_all([single, salted_join(points, piles, ["x", "y"])])
+    return labeled.select("point_id", "critical_radius", *LABEL)

@@ -89,11 +89,11 @@ class NeighborIndex:
         return self.finish(self._visit(placed), probes.columns)
 
     def search_targets(self, answer: str = "nearest") -> DataFrame:
-        """``point_id, x, y, nearest`` for the targets themselves, each of which finds itself too.
+        """Add ``nearest`` to the targets themselves, each of which finds itself too.
 
         A SQL expression given as ``answer`` takes the place of the lists as early as possible.
         """
-        return self.finish(self.search_at_home(), ["point_id", "x", "y"], answer)
+        return self.finish(self.search_at_home(), ["point_id", "x", "y", "copies"], answer)
 
     def search_at_home(
         self, extend: Callable[[pa.Table], pa.Table] = lambda found: found, *fields: str

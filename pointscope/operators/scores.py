@@ -22,8 +22,8 @@ MIN_REACH = 1e-9
 LOCAL_SCORES = ("k_dist", "density", "lof")
 
 
-def _kth_distance(points: DataFrame, k: int, name: str) -> DataFrame:
-    """Per position, the distance to the ``k``-th other point; null if there are too few."""
+def kth_distance(points: DataFrame, k: int, name: str) -> DataFrame:
+    """``distinct_points`` with the distance to the ``k``-th other point; null if too few exist."""
     check_count("k", k)
     index = NeighborIndex(distinct_points(points), k + 1, points)
     return index.search_targets(f"get(nearest, {k}).dist").withColumnRenamed("nearest", name)
@@ -31,7 +31,7 @@ def _kth_distance(points: DataFrame, k: int, name: str) -> DataFrame:
 
 def critical_radius(points: DataFrame, m: int) -> DataFrame:
     """Add ``critical_radius``: the point is an outlier for any smaller ``d``, or always if null."""
-    radii = _kth_distance(points, m, "critical_radius").drop("point_id")
+    radii = kth_distance(points, m, "critical_radius").drop("point_id", "copies")
     return salted_join(points, radii, ["x", "y"])
 
 
@@ -39,7 +39,7 @@ def knn_distance_outliers(points: DataFrame, k: int, top: int) -> DataFrame:
     """The ``top`` points farthest from their ``k``-th neighbor, with ``outlier_rank, score``."""
     check_count("top", top)
     order = "score DESC, point_id"
-    scored = _kth_distance(points, k, "score").where("score IS NOT NULL")
+    scored = kth_distance(points, k, "score").where("score IS NOT NULL")
     # A position ranks no lower than any point at it, so the top positions hold the top points.
     leaders = top_overall(scored, order, top, "_place").select("x", "y", "score")
     return top_overall(points.join(leaders, ["x", "y"]), order, top, "outlier_rank").select(
