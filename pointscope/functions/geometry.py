@@ -56,6 +56,11 @@ BOX_NEAR = length("greatest(min_x - x, x - max_x, 0D)", "greatest(min_y - y, y -
 BOX_FAR = length("greatest(x - min_x, max_x - x)", "greatest(y - min_y, max_y - y)")
 
 
+def cell_side(d: float) -> float:
+    """The side of the cells that ``cell_index`` numbers."""
+    return d / (2 * math.sqrt(2))
+
+
 def cell_index(coordinate: str, d: Setting) -> str:
     """The grid index of a coordinate, for cells of side ``d / (2 * sqrt(2))``.
 

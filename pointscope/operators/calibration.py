@@ -4,13 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from pointscope.arguments import check_count, check_radius
-from pointscope.functions.geometry import MIN_RADIUS, operand
-from pointscope.operators.grid import cell_counts, cell_neighborhoods, cell_status, tally_cells
+from pointscope.functions.geometry import MIN_RADIUS, cell_side, clique_reach, clique_side, operand
+from pointscope.kernels.batches import coordinates, sort_groups
+from pointscope.kernels.cells import CellGrid
+from pointscope.operators.grid import assign_cells, cell_neighborhoods, cell_status, tally_cells
 from pointscope.operators.neighbors import count_within
 from pointscope.operators.outliers import exact_outliers
+from pointscope.operators.patches import PATCH, cells_outside, visit_patches
+from pointscope.operators.points import count_positions
 from pointscope.operators.scores import critical_radius
 from pointscope.plans.frames import add_up_counts, aggregate, derive, explode_values
 from pointscope.plans.lineage import materialize
@@ -18,6 +24,8 @@ from pointscope.plans.lineage import materialize
 # Quantiles of the critical radius are off by at most 1 / QUANTILE_ACCURACY of the points.
 QUANTILE_ACCURACY = 10_000
 
+TALLIES = ("n_cells", "n_exact", "n_sure", "n_uncertain")
+
 
 def _settings(points: DataFrame, radii: Sequence[float], limits: Sequence[int]) -> DataFrame:
     """Every checked combination ``d, m``, so that each has a row even if its counts are zero."""
@@ -28,21 +36,67 @@ def _settings(points: DataFrame, radii: Sequence[float], limits: Sequence[int])
     return explode_values(explode_values(points.sparkSession.range(1), "d", radii), "m", limits)
 
 
+def _sweep_in_task(rows: pa.Table, radii: Sequence[float], limits: Sequence[int]) -> pa.Table:
+    """The ``TALLIES`` of whole patches. A cell counts in the patch of its lowest position."""
+    rows, plane = sort_groups(rows, PATCH, "x", "y")
+    (x, y), copies = coordinates(rows), rows["copies"].to_numpy()
+    is_own = rows["_outside"].to_numpy() <= 0
+
+    def grid(side: float, reach: int) -> CellGrid:
+        return CellGrid(plane, *(np.floor(c / side).astype(np.int64) for c in (x, y)), reach)
+
+    tallies = []
+    for d in radii:
+        cliques, cells = grid(clique_side(d), clique_reach(d)), grid(cell_side(d), 3)
+        neighbors = cliques.count_neighbors(x, y, copies, d, max(limits))
+        size, n3, n7 = (cells.totals(copies, reach)[is_own[cells.first]] for reach in (0, 1, 3))
+        for m in limits:
+            n_exact, n_sure = copies[is_own & (neighbors <= m)].sum(), size[n7 <= m].sum()
+            counts = len(size), n_exact, n_sure, size[n3 <= m].sum() - n_sure
+            tallies.append({"d": float(d), "m": int(m), **dict(zip(TALLIES, counts))})
+    return pa.Table.from_pylist(tallies)
+
+
+def _sweep_by_joins(
+    points: DataFrame, radii: Sequence[float], limits: Sequence[int]
+) -> list[DataFrame]:
+    """The same as ``_sweep_in_task`` for patches of any size, with the exact counts apart."""
+    by = [*PATCH, "d"]
+    stacked = explode_values(derive(points, _own=f"{cells_outside(max(radii))} <= 0"), "d", radii)
+    cells = aggregate(
+        assign_cells(stacked, "d"),
+        [*by, "i", "j"],
+        size="count(*)",
+        _own="min_by(_own, struct(x, y))",
+    )
+    blocks = cell_neighborhoods(cells, by, cells.where("_own"))
+    classified = derive(explode_values(blocks, "m", limits), status=cell_status("m"))
+    outliers = explode_values(exact_outliers(stacked, "d", max(limits), by), "m", limits)
+    exact = aggregate(outliers, ["d", "m"], n_exact="count_if(_own AND neighbors <= m)")
+    return [tally_cells(classified, ["d", "m"]), exact]
+
+
 def sweep_settings(points: DataFrame, radii: Sequence[float], limits: Sequence[int]) -> DataFrame:
     """For every ``d`` and ``m``: ``n_cells, n_exact, n_sure, n_uncertain``.
 
+    The positions are sent to the patches of the widest radius, which serve all the others too.
     Neighbors and block totals do not depend on ``m``, so they are computed once per radius.
     """
     settings = _settings(points, radii, limits)
-    stacked = explode_values(points.select("x", "y"), "d", radii)
-    blocks = cell_neighborhoods(cell_counts(stacked, "d", ["d"]), ["d"])
-    classified = derive(explode_values(blocks, "m", limits), status=cell_status("m"))
-    estimated = tally_cells(classified, ["d", "m"])
-    outliers = explode_values(exact_outliers(stacked, "d", max(limits), ["d"]), "m", limits)
-    exact = aggregate(outliers, ["d", "m"], n_exact="count_if(neighbors <= m)")
-    return add_up_counts(
-        [settings, estimated, exact], ["d", "m"], "n_cells", "n_exact", "n_sure", "n_uncertain"
+    radii, limits = sorted(set(radii)), sorted(set(limits))
+    tallied, crowded = visit_patches(
+        points.selectExpr("double(x) AS x", "double(y) AS y"),
+        count_positions,
+        max(radii),
+        max(limits),
+        lambda rows: _sweep_in_task(rows, radii, limits),
+        ", ".join(["d DOUBLE", *(f"{name} BIGINT" for name in ("m", *TALLIES))]),
     )
+    as_given = {name: tallied[name].cast(settings.schema[name].dataType) for name in "dm"}
+    tallies = [settings, tallied.withColumns(as_given)]
+    if crowded is not None:
+        tallies += _sweep_by_joins(crowded, radii, limits)
+    return add_up_counts(tallies, ["d", "m"], *TALLIES)
 
 
 def radius_for_outlier_share(points: DataFrame, m: int, percents: Sequence[int]) -> DataFrame:

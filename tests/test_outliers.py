@@ -10,6 +10,7 @@ from pointscope.operators.changes import outlier_status_changes
 from pointscope.sources.tables import SCHEMAS
 from tests import brute_force
 from tests.samples import FIFTEEN_POINTS, Bag, by_id, frame, rows_of
+from tests.traffic import bytes_per_point
 
 # (d, m): n_cells, n_exact, n_sure and n_uncertain of the worked example.
 WORKED_COUNTS = {
@@ -128,3 +129,27 @@ def test_status_changes_include_untouched_points(spark, salting):
         (4, "outlier", "absent"),
         (6, "absent", "outlier"),
     ]
+
+
+def test_sweep_counts_every_cell_and_point_once_across_patches(points, bag, small_patches):
+    radii, limits = [2.5, 5.0, 12.0], [0, 3, 10]
+    n_cells = {d: len(np.unique(brute_force.cells(bag, d), axis=0)) for d in radii}
+    expected = [
+        (d, m, n_cells[d], (bag.neighbors(d) <= m).sum(), *brute_force.grid_counts(bag, d, m))
+        for d in radii
+        for m in limits
+    ]
+    swept = calibration.sweep_settings(points, radii, limits)
+    assert swept.dtypes[:2] == [("d", "double"), ("m", "int")] and rows_of(swept) == expected
+
+
+def test_sweep_without_points_counts_zero(spark, bag):
+    swept = calibration.sweep_settings(bag[:0].frame(spark), [1.0], [2])
+    assert rows_of(swept) == [(1.0, 2, 0, 0, 0, 0)]
+
+
+def test_sweep_does_not_move_the_points_for_every_radius(spark, tmp_path):
+    def sweep(points):
+        return calibration.sweep_settings(points, [2.5, 5.0, 10.0, 20.0], [3, 10])
+
+    assert bytes_per_point(spark, tmp_path, sweep) < 100
