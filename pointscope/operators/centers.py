@@ -15,7 +15,7 @@ from pointscope.operators.nearest import NeighborIndex
 from pointscope.operators.points import distinct_points
 from pointscope.plans.frames import aggregate, cogroup, derive, extend_schema, union_all
 from pointscope.plans.sizing import collect_if_few, use_all_cores
-from pointscope.plans.skew import salted_join, spread_hot_keys
+from pointscope.plans.skew import spread_hot_keys
 
 # Up to this many centers are sent to every task. More are joined by region instead.
 MAX_BROADCAST_CENTERS = 100_000
@@ -41,9 +41,11 @@ def _assign_by_broadcast(points: DataFrame, centers: pa.Table, hit_type: str) ->
 
 def _assign_by_region(points: DataFrame, centers: DataFrame, hit_type: str) -> DataFrame:
     targets = distinct_points(centers.withColumnRenamed("_key", "point_id"))
-    found = NeighborIndex(targets, 1, centers).search(points.select("x", "y").distinct())
-    hits = found.selectExpr("x", "y", f"CAST(nearest[0] AS {hit_type}) AS _hit")
-    return salted_join(points, hits, ["x", "y"])
+    # The other columns ride along, under names that cannot clash with those of the search.
+    names = (c if c in ("x", "y") else f"_carried{n}" for n, c in enumerate(points.columns))
+    hit = f"CAST(nearest[0] AS {hit_type})"
+    found = NeighborIndex(targets, 1, centers).search(points.toDF(*names), hit)
+    return found.toDF(*points.columns, "_hit")
 
 
 def nearest_center(

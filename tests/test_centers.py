@@ -5,8 +5,9 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from pointscope.operators import centers, refinement
+from pointscope.operators import centers, nearest, refinement, regions
 from tests.samples import Bag, awkward_bag, rows_of
+from tests.traffic import bytes_per_point
 
 # The third center repeats the second, and the last two are equally far from some lattice points.
 GIVEN = Bag.of([(0, 100), (40, -20), (40, -20), (5e8, 5e8), (-97, -80), (-91, -80)])
@@ -28,6 +29,27 @@ def test_nearest_center_prefers_the_lowest_rank(spark, points, bag, either_join,
     assert rows_of(assigned, "point_id", "center_rank", "dist") == expected
 
 
+def test_identical_rows_and_other_columns_survive_many_regions(
+    spark, points, bag, salting, monkeypatch
+):
+    monkeypatch.setattr(centers, "MAX_BROADCAST_CENTERS", 3)
+    monkeypatch.setattr(regions, "REGION_ROWS", 4)
+    monkeypatch.setattr(nearest, "GROUP_PROBES", 50)
+    given = Bag.of(np.random.default_rng(3).integers(-150, 150, (30, 2)))
+    gaps = bag.distances_to(given)
+    rows = points.selectExpr("'kept' AS nearest", "x", "y", "timestamp_seconds(7) AS seen")
+    assigned = centers.nearest_center(rows, given.centers(spark))
+    assert assigned.columns == [*rows.columns, "center_rank", "dist"]
+    intact = assigned.where("nearest = 'kept' AND unix_seconds(seen) = 7").drop("nearest", "seen")
+    assert rows_of(intact) == sorted(zip(*bag.xy.T, given.ids[gaps.argmin(1)], gaps.min(1)))
+
+
+def test_points_are_moved_to_many_centers_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(centers, "MAX_BROADCAST_CENTERS", 3)
+    given = Bag.of(np.random.default_rng(3).uniform(0, 700, (400, 2))).centers(spark)
+    assert bytes_per_point(spark, tmp_path, lambda rows: centers.nearest_center(rows, given)) < 80
+
+
 def test_without_centers_points_are_dropped_or_kept_unassigned(spark):
     point, none = Bag.of([(1, 2)]).frame(spark), Bag.of([]).centers(spark)
     assert centers.nearest_center(point, none).isEmpty()
