@@ -32,7 +32,7 @@ from pointscope.operators.components import (
 )
 from pointscope.operators.grid import block_aggregate, block_pairs, cell_counts
 from pointscope.operators.neighbors import count_within
-from pointscope.operators.outliers import exact_outliers, split_outliers
+from pointscope.operators.outliers import exact_outliers
 from pointscope.operators.pairs import pairs_around
 from pointscope.operators.patches import PATCH, cells_outside, visit_patches
 from pointscope.plans.frames import aggregate, derive, union_all
@@ -131,6 +131,21 @@ def link_cells(
     return links.union(_confirm_links(doubtful, cores, others or cores, d, by))
 
 
+def _nearest_cores(
+    rows: pa.Table, grid: CellGrid, outliers: np.ndarray, is_core: np.ndarray, d: float
+) -> np.ndarray:
+    """For each of the rows ``outliers``, the first nearest core row within ``d``, or else -1."""
+    nearest, gap = np.full(len(rows), -1), np.full(len(rows), np.inf)
+    for probe, row, dist in grid.within(*coordinates(rows), outliers, d):
+        hits = np.flatnonzero(is_core[row])
+        hits = hits[np.lexsort((row[hits], dist[hits]))]
+        probe, best = np.unique(probe[hits], return_index=True)
+        row, dist = row[hits[best]], dist[hits[best]]
+        wins = (dist < gap[probe]) | (dist == gap[probe]) & (row < nearest[probe])
+        nearest[probe[wins]], gap[probe[wins]] = row[wins], dist[wins]
+    return nearest[outliers]
+
+
 def _parts_in_task(
     rows: pa.Table, d: float, m: int, day: str | None, schema: pa.Schema
 ) -> pa.Table:
@@ -165,9 +180,27 @@ def _parts_in_task(
         a, b = grid.linked(x, y, a[follows], b[follows], d)
         steps = with_columns(cells.select(by).take(a), node=node[a], other_node=node[b])
         parts["overnight"] = steps.group_by(steps.column_names, use_threads=False).aggregate([])
+    else:
+        outliers = np.flatnonzero(~is_core & (outside <= 0))
+        nearest, nodes = _nearest_cores(rows, everyone, outliers, is_core, d), np.zeros_like(i)
+        nodes[core] = node[grid.cell]
+        spots = rows.select(["i", "j", "x", "y"]).take(outliers)
+        parts["outlier"] = with_columns(spots, node=pa.array(nodes[nearest], mask=nearest < 0))
     return stack_kinds(schema, **parts)
 
 
+def _place_outliers(outliers: DataFrame, cores: CoreCells, d: float) -> DataFrame:
+    """Each outlier's ``i, j, x, y``, and the ``node`` of its nearest core point within ``d``."""
+    nearest_core = aggregate(
+        pairs_around(outliers, cores.positions, d, PATCH),
+        [*PATCH, "point_id"],
+        _core="min(struct(dist, other_point_id, other_i AS i, other_j AS j))",
+    )
+    borders = nearest_core.select(*PATCH, "point_id", "_core.i", "_core.j")
+    nodes = borders.join(cores.cells, [*PATCH, "i", "j"]).select("point_id", "node")
+    return _in_cliques(outliers.join(nodes, "point_id", "left"), d).drop("point_id")
+
+
 def _parts_by_joins(points: DataFrame, d: float, m: int, day: str | None) -> DataFrame:
     """The ``cluster_parts`` of patches of any size. Every cell is a ``node`` of its own."""
     by, outside = [*PATCH, day] if day else PATCH, cells_outside(d)
@@ -180,6 +213,8 @@ def _parts_by_joins(points: DataFrame, d: float, m: int, day: str | None) -> Dat
     if day:
         tomorrow = CoreCells(*(derive(rows, **{day: f"`{day}` - 1"}) for rows in cores))
         parts["overnight"] = link_cells(cores, d, by, tomorrow)
+    else:
+        parts["outlier"] = _place_outliers(outliers.where(f"{outside} <= 0"), cores, d)
     return union_all(derive(rows, kind=f"'{kind}'") for kind, rows in parts.items()).drop(*PATCH)
 
 
@@ -191,11 +226,12 @@ def cluster_parts(
     A row of ``kind`` 'cell' has a clique cell ``i, j``, the ``size`` and the ``lowest`` id of its
     core points, and their ``node``. A 'link' joins two nodes of one cluster. If ``day`` names a
     date column without nulls, each day is clustered apart, and an 'overnight' row has a ``node``
-    of that day and an ``other_node`` of the next that come within ``d``.
+    of that day and an ``other_node`` of the next that come within ``d``. Otherwise an 'outlier'
+    row has ``i, j, x, y`` and the ``node`` of the nearest core point within ``d``, if any.
     """
     check_count("m", m)
-    by = [day] if day else []
-    fields = ", ".join([*PART_FIELDS, *(f"`{name}` DATE" for name in by)])
+    points, by = derive(points, x="double(x)", y="double(y)"), [day] if day else []
+    fields = ", ".join([*PART_FIELDS, f"`{day}` DATE" if day else "x DOUBLE, y DOUBLE"])
     schema = to_arrow_schema(StructType.fromDDL(fields))
 
     def as_positions(rows: DataFrame) -> DataFrame:
@@ -210,18 +246,6 @@ def cluster_parts(
     return parts, materialize(merge_linked(parts.where("kind = 'link'"), by))
 
 
-def _place_outliers(outliers: DataFrame, cores: DataFrame, d: float) -> DataFrame:
-    """``point_id, role``, and for a border point the cell ``i, j`` of its nearest core point."""
-    nearest_core = aggregate(
-        pairs_around(outliers, cores, d),
-        ["point_id"],
-        _core="min(struct(dist, other_point_id, other_i AS i, other_j AS j))",
-    )
-    return outliers.join(nearest_core, "point_id", "left").selectExpr(
-        "point_id", "IF(_core IS NULL, 'noise', 'border') AS role", "_core.i", "_core.j"
-    )
-
-
 def density_clusters(points: DataFrame, d: float, m: int) -> DataFrame:
     """Exact DBSCAN: ``point_id, role, cluster_id``.
 
@@ -231,12 +255,19 @@ def density_clusters(points: DataFrame, d: float, m: int) -> DataFrame:
     so a dense area adds a few links per cell rather than one per pair.
     """
     check_radius("d", d, minimum=MIN_RADIUS)
-    outliers, inliers = split_outliers(points.select("point_id", "x", "y"), d, m)
-    cores = core_cells(inliers, d)
-    merges = merge_linked(link_cells(cores, d))
-    labels = to_roots(cores.cells.selectExpr("i", "j", "node AS cluster_id"), "cluster_id", merges)
-
-    placed = _in_cliques(inliers, d).selectExpr("point_id", "'core' AS role", "i", "j")
-    placed = placed.union(_place_outliers(outliers, cores.positions, d))
-    labeled = salted_join(placed, labels, ["i", "j"], "left", like=_in_cliques(points, d))
-    return labeled.drop("i", "j")
+    points = points.select("point_id", "x", "y")
+    parts, merges = cluster_parts(points, d, m)
+    placed = parts.where("kind != 'link'").select("i", "j", "x", "y", "node")
+    clustered = to_roots(placed.where("node IS NOT NULL"), "node", merges)
+    labels = aggregate(
+        union_all([clustered, placed.where("node IS NULL")]),
+        ["i", "j"],
+        _cluster="max(node) FILTER (WHERE x IS NULL)",
+        _outliers="collect_list(struct(x, y, node)) FILTER (WHERE x IS NOT NULL)",  # at most m
+    )
+    labeled = salted_join(_in_cliques(points, d), labels, ["i", "j"])
+    return derive(labeled, _own="get(filter(_outliers, o -> o.x = x AND o.y = y), 0)").selectExpr(
+        "point_id",
+        "IF(_own IS NULL, 'core', IF(_own.node IS NULL, 'noise', 'border')) AS role",
+        "IF(_own IS NULL, _cluster, _own.node) AS cluster_id",
+    )

@@ -7,6 +7,7 @@ from pointscope.operators import clusters, components, peeling
 from pointscope.operators.hierarchy import density_cluster_hierarchy
 from tests import brute_force
 from tests.samples import Bag, awkward_bag, by_id, rows_of
+from tests.traffic import bytes_per_point
 
 
 @pytest.fixture
@@ -30,6 +31,21 @@ def test_density_clusters_follow_the_definition(points, bag, small_tiles, monkey
     assert rows_of(clusters.density_clusters(points, 10, 4)) == expected
 
 
+def test_clusters_and_borders_cross_patches(points, bag, small_tiles, small_patches, monkeypatch):
+    test_density_clusters_follow_the_definition(points, bag, small_tiles, monkeypatch, carried=1)
+
+
+def test_a_border_point_between_two_clusters_follows_the_lowest_id(spark):
+    bag = Bag.of([(x, 0) for x in (-15, 10, -10, 0, 15, 16, -16)])
+    whole_numbers = bag.frame(spark).selectExpr("point_id", "int(x) AS x", "int(y) AS y")
+    assert (4, "border", 2) in rows_of(clusters.density_clusters(whole_numbers, 10, 3))
+
+
+def test_clustering_does_not_move_the_points_for_every_step(spark, tmp_path):
+    moved = bytes_per_point(spark, tmp_path, lambda rows: clusters.density_clusters(rows, 10, 5))
+    assert moved < 150
+
+
 def test_everything_may_be_noise(spark):
     point = Bag.of([(0, 0)]).frame(spark)
     assert rows_of(clusters.density_clusters(point, 10, 5)) == [(1, "noise", None)]
