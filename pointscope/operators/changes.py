@@ -4,13 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from pointscope.operators.outliers import exact_outliers
-from pointscope.operators.pairs import in_vicinity
+from pointscope.operators.outliers import CLIQUE, SPARSE_M, exact_outliers, outlier_candidates
+from pointscope.operators.pairs import in_vicinity, pairs_around
 from pointscope.operators.points import valid_points
 from pointscope.plans.frames import aggregate, derive, union_all
 from pointscope.plans.lineage import materialize
 from pointscope.plans.skew import top_per_group
 
+# The ``move`` of a row is -1 if the changes take it away, 1 if they add it, and otherwise 0.
+MOVES_IN_STATE = {"old": "<= 0", "new": ">= 0"}
+
 
 def latest_changes(changes: DataFrame) -> DataFrame:
     """The change that counts for each point: the latest, then the highest ``change_id``."""
@@ -18,6 +21,31 @@ def latest_changes(changes: DataFrame) -> DataFrame:
     return top_per_group(changes, ["point_id"], order, 1, "_place").drop("_place")
 
 
+def _flag_outliers(unchanged: DataFrame, moved: DataFrame, d: float, m: int) -> DataFrame:
+    """The ``point_id`` of each row that is an outlier in some state, with ``out_old, out_new``."""
+    rows = derive(unchanged, move="0").unionByName(moved)
+    if m > SPARSE_M:  # candidates can crowd together, so they cannot be paired with the rows
+        return union_all(
+            exact_outliers(rows.where(f"move {moves}").drop("move"), d, m).selectExpr(
+                "point_id", f"true AS out_{state}"
+            )
+            for state, moves in MOVES_IN_STATE.items()
+        )
+    # More rows only add neighbors, so an outlier is also one among the rows with its own move.
+    suspects = union_all(
+        [
+            derive(outlier_candidates(unchanged, d, m).drop(*CLIQUE), move="0"),
+            exact_outliers(moved, d, m, ["move"]).drop("neighbors").distinct(),
+        ]
+    )
+    flags = {
+        f"out_{state}": f"move {moves} AND count_if(other_move {moves}) <= {m}"
+        for state, moves in MOVES_IN_STATE.items()
+    }
+    flagged = aggregate(pairs_around(suspects, rows.drop("point_id"), d), suspects.columns, **flags)
+    return flagged.where("out_old OR out_new").select("point_id", *flags)
+
+
 def outlier_status_changes(points: DataFrame, changes: DataFrame, d: float, m: int) -> DataFrame:
     """The points that are outliers either before or after the changes, but not both.
 
@@ -27,27 +55,21 @@ def outlier_status_changes(points: DataFrame, changes: DataFrame, d: float, m: i
     latest = materialize(latest_changes(changes))
     old = points.select("point_id", "x", "y")
     placed = valid_points(latest.where("NOT is_delete")).select(old.columns)
-    vacated = old.join(latest, "point_id", "semi")
+    replaced = latest.where("change_id IS NOT NULL")
+    vacated = old.join(replaced, "point_id", "semi")
+    moved = materialize(derive(vacated, move="-1").union(derive(placed, move="1")))
     # Only points within d of a change can switch, and all their neighbors lie within twice that.
-    nearby = in_vicinity(old, vacated.union(placed), 2 * d)
-    before = nearby.join(latest.select("point_id", "change_id"), "point_id", "left")
-    before = derive(before, in_old="true", in_new="change_id IS NULL").drop("change_id")
-    states = materialize(before.union(derive(placed, in_old="false", in_new="true")))
-    outliers = [
-        exact_outliers(states.where(f"in_{state}").select(old.columns), d, m).selectExpr(
-            "point_id", f"true AS out_{state}"
-        )
-        for state in ("old", "new")
-    ]
+    unchanged = materialize(in_vicinity(old, moved, 2 * d).join(replaced, "point_id", "anti"))
     # A point without a change is in both states, so only changed ones need their presence noted.
-    facts = union_all([*outliers, states.where("in_old != in_new").drop("x", "y")])
+    presence = moved.selectExpr("point_id", "move < 0 AS in_old", "move > 0 AS in_new")
+    facts = union_all([_flag_outliers(unchanged, moved, d, m), presence])
     statuses = aggregate(
         facts,
         ["point_id"],
         **{
             f"{state}_status": f"CASE WHEN bool_or(out_{state}) THEN 'outlier' "
             f"WHEN NOT bool_or(in_{state}) THEN 'absent' ELSE 'inlier' END"
-            for state in ("old", "new")
+            for state in MOVES_IN_STATE
         },
     )
     return statuses.where("(old_status = 'outlier') != (new_status = 'outlier')")

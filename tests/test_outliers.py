@@ -7,10 +7,11 @@ import pytest
 
 from pointscope.operators import calibration, outliers
 from pointscope.operators.changes import outlier_status_changes
+from pointscope.plans import sizing
 from pointscope.sources.tables import SCHEMAS
 from tests import brute_force
 from tests.samples import FIFTEEN_POINTS, Bag, by_id, frame, rows_of
-from tests.traffic import bytes_per_point
+from tests.traffic import bytes_per_point, reads_per_point
 
 # (d, m): n_cells, n_exact, n_sure and n_uncertain of the worked example.
 WORKED_COUNTS = {
@@ -131,6 +132,59 @@ def test_status_changes_include_untouched_points(spark, salting):
     ]
 
 
+@pytest.mark.parametrize("m", [5, outliers.SPARSE_M + 1])
+def test_status_changes_compare_the_outliers_of_both_states(spark, points, bag, m):
+    # A tenth of the points go, and a fifth move: half of those to one spot, the others a little.
+    after = Bag(bag.ids, bag.xy.copy())
+    after.xy[1::10] = (-120, 90)
+    after.xy[2::10] *= 0.9
+    place = np.arange(len(bag)) % 10
+    log = [
+        (n, int(bag.ids[n]), bool(place[n] == 0), None, *after.xy[n].tolist(), 10)
+        for n in np.flatnonzero(place < 3).tolist()
+    ]
+    old, new = (
+        state.keyed(np.where(state.neighbors(10) <= m, "outlier", "inlier"))
+        for state in (bag, after[place > 0])
+    )
+    statuses = [(point, old[point], new.get(point, "absent")) for point in old]
+    changed = outlier_status_changes(points, frame(spark, SCHEMAS["point_changes"], log), 10, m)
+    assert rows_of(changed) == [row for row in statuses if row.count("outlier") == 1]
+
+
+def test_status_changes_with_repeated_and_missing_ids(spark):
+    rows = [(1, 0, 0), (1, 0, 0), (2, 50, 0), (2, 50, 0), (None, 90, 0), (3, 90, 1), (4, 200, 0)]
+    points = frame(spark, "point_id LONG, x DOUBLE, y DOUBLE", rows)
+    log = [
+        (1, 1, True, None, None, None, 10),
+        (2, 5, False, None, 50.0, 1.0, 10),
+        (3, 6, False, None, 91.0, 0.0, 10),
+        (None, 4, True, None, None, None, 10),
+    ]
+    changed = outlier_status_changes(points, frame(spark, SCHEMAS["point_changes"], log), 2, 2)
+    assert rows_of(changed) == [
+        (1, "outlier", "absent"),
+        (2, "outlier", "inlier"),
+        (3, "outlier", "inlier"),
+        (None, "outlier", "inlier"),
+    ]
+
+
+def test_status_changes_of_an_empty_log_or_table(spark, points):
+    log = frame(spark, SCHEMAS["point_changes"], [(1, 7, False, None, 0.0, 0.0, 10)])
+    assert outlier_status_changes(points, log.limit(0), 10, 5).isEmpty()
+    inserted = outlier_status_changes(points.limit(0), log, 10, 5)
+    assert rows_of(inserted) == [(7, "absent", "outlier")]
+
+
+def test_status_changes_read_unchanged_points_once_for_both_states(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sizing, "SMALL_INPUT_BYTES", -1)
+    deletes = [(n, n, True, None, None, None, 10) for n in range(1, 1_000)]
+    log = frame(spark, SCHEMAS["point_changes"], deletes)
+    reads = reads_per_point(spark, tmp_path, lambda rows: outlier_status_changes(rows, log, 10, 5))
+    assert reads < 6
+
+
 def test_sweep_counts_every_cell_and_point_once_across_patches(points, bag, small_patches):
     radii, limits = [2.5, 5.0, 12.0], [0, 3, 10]
     n_cells = {d: len(np.unique(brute_force.cells(bag, d), axis=0)) for d in radii}

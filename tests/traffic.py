@@ -15,18 +15,15 @@ from tests.samples import Bag
 N_POINTS = 60_000
 
 
-def _bytes_moved(event: dict) -> int:
-    metrics = event.get("Task Metrics")
-    if not metrics:
-        return 0
+def _bytes_moved(metrics: dict) -> int:
     shuffled = metrics["Shuffle Write Metrics"]["Shuffle Bytes Written"]
     return shuffled + metrics["Disk Bytes Spilled"] + metrics["Output Metrics"]["Bytes Written"]
 
 
-def bytes_per_point(
+def _task_metrics(
     spark: SparkSession, folder: Path, operator: Callable[[DataFrame], DataFrame]
-) -> float:
-    """What ``operator`` shuffles, spills and stores for points scattered over a square of 700."""
+) -> list[dict]:
+    """The metrics of each task of ``operator``, for points scattered over a square of 700."""
     scattered = Bag.of(np.random.default_rng(0).uniform(0, 700, (N_POINTS, 2)))
     points = materialize(scattered.frame(spark))
 
@@ -48,4 +45,19 @@ def bytes_per_point(
         context.removeSparkListener(log)
         log.stop()
     with open(folder / "events") as lines:
-        return sum(_bytes_moved(json.loads(line)) for line in lines) / N_POINTS
+        return [metrics for line in lines if (metrics := json.loads(line).get("Task Metrics"))]
+
+
+def bytes_per_point(
+    spark: SparkSession, folder: Path, operator: Callable[[DataFrame], DataFrame]
+) -> float:
+    """What ``operator`` shuffles, spills and stores."""
+    return sum(map(_bytes_moved, _task_metrics(spark, folder, operator))) / N_POINTS
+
+
+def reads_per_point(
+    spark: SparkSession, folder: Path, operator: Callable[[DataFrame], DataFrame]
+) -> float:
+    """The rows that ``operator`` reads, from its input and from the tables that it stores."""
+    tasks = _task_metrics(spark, folder, operator)
+    return sum(task["Input Metrics"]["Records Read"] for task in tasks) / N_POINTS
