@@ -75,15 +75,15 @@ class NeighborIndex:
     Searches add the column ``nearest``: up to ``k`` pairs ``(dist, point_id)`` in ascending order.
     """
 
-    def __init__(self, targets: DataFrame, k: int, source: DataFrame):
+    def __init__(self, targets: DataFrame, k: int, source: DataFrame, share: float = 1.0):
         """Index ``point_id, x, y, copies``, with at most ``k`` rows per position.
 
         A row counts ``copies`` times. The regions are planned on the ``source`` of the targets,
-        which is cheaper to scan.
+        which is cheaper to scan, or on a random ``share`` of it.
         """
         check_count("k", k, minimum=1)
         self._k = k
-        self._regions = plan_regions(source)
+        self._regions = plan_regions(source, share)
         targets = targets.selectExpr(
             "bigint(point_id) AS point_id",
             "double(x) AS x",

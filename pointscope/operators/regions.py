@@ -30,10 +30,14 @@ def tasks_for(points: DataFrame, n_rows: int) -> int:
     return max(n_rows // REGION_ROWS + 1, min(cores, n_rows // MIN_REGION_ROWS))
 
 
-def plan_regions(points: DataFrame) -> KDTree:
-    """A tree over a sample of the points, whose leaves are the regions."""
+def plan_regions(points: DataFrame, share: float = 1.0) -> KDTree:
+    """A tree over a sample of the points, whose leaves are the regions.
+
+    If the points are a random ``share`` of a table, the regions are sized for the whole table.
+    """
     n_points = points.count()
-    n_regions = min(1 << (tasks_for(points, n_points) - 1).bit_length(), MAX_REGIONS)
+    n_tasks = tasks_for(points, round(n_points / share))
+    n_regions = min(1 << (n_tasks - 1).bit_length(), MAX_REGIONS)
     n_samples = min(n_regions * SAMPLES_PER_REGION, MAX_SAMPLES)
     drawn = points.select("x", "y").sample(fraction=min(1.0, n_samples / max(n_points, 1)), seed=0)
     x, y = coordinates(drawn.toArrow())

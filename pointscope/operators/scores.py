@@ -12,6 +12,7 @@ from pointscope.kernels.batches import with_columns
 from pointscope.operators.nearest import NeighborIndex
 from pointscope.operators.outliers import split_outliers
 from pointscope.operators.points import distinct_points
+from pointscope.plans import skew
 from pointscope.plans.frames import aggregate, as_other, derive, union_all
 from pointscope.plans.lineage import materialize
 from pointscope.plans.skew import salted_join, top_overall
@@ -115,7 +116,9 @@ def local_outlier_factor(points: DataFrame, k: int) -> DataFrame:
 def nearest_inliers(points: DataFrame, d: float, m: int) -> DataFrame:
     """For each exact outlier, the closest inlier: ``point_id, inlier_id, dist``; nulls if none."""
     outliers, inliers = split_outliers(points.select("point_id", "x", "y"), d, m)
-    found = NeighborIndex(distinct_points(inliers), 1, points).search(outliers)
+    # Planning regions takes two passes, so it gets a stored sample instead of all the points.
+    sample = materialize(skew.load_sample(points.select("x", "y")))
+    found = NeighborIndex(distinct_points(inliers), 1, sample, skew.LOAD_SAMPLE).search(outliers)
     return found.selectExpr(
         "point_id", "get(nearest, 0).point_id AS inlier_id", "get(nearest, 0).dist AS dist"
     )

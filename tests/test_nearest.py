@@ -4,8 +4,9 @@ import numpy as np
 import pytest
 
 from pointscope.operators import nearest, regions, scores
-from tests.samples import Bag, awkward_bag, by_id, rows_of
-from tests.traffic import bytes_per_point
+from pointscope.plans import skew
+from tests.samples import Bag, awkward_bag, by_id, frame, rows_of
+from tests.traffic import bytes_per_point, reads_per_point
 
 
 @pytest.fixture(autouse=True)
@@ -67,13 +68,33 @@ def test_local_outlier_factor_is_null_with_too_few_positions(spark):
     assert rows_of(scores.local_outlier_factor(few, 2)) == [(1, None, None), (3, None, None)]
 
 
-def test_each_outlier_finds_its_nearest_inlier(points, bag):
+@pytest.mark.parametrize("share", [0.01, 0.5])
+def test_each_outlier_finds_its_nearest_inlier(points, bag, share, monkeypatch):
+    monkeypatch.setattr(skew, "LOAD_SAMPLE", share)
     lonely, normal = bag[bag.neighbors(10) <= 5], bag[bag.neighbors(10) > 5]
     gaps = lonely.distances_to(normal)
     expected = list(zip(lonely.ids, normal.ids[gaps.argmin(1)], gaps.min(1)))
     assert rows_of(scores.nearest_inliers(points, 10, 5)) == expected
 
 
+def test_nearest_inliers_plan_regions_in_one_pass(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(regions, "REGION_ROWS", 20_000)
+    assert reads_per_point(spark, tmp_path, lambda rows: scores.nearest_inliers(rows, 10, 5)) < 7.5
+
+
+def test_regions_planned_on_a_share_are_sized_for_the_whole_table(spark, monkeypatch):
+    monkeypatch.setattr(regions, "SAMPLES_PER_REGION", 256)
+    sample = Bag.of(np.random.default_rng(0).uniform(0, 700, (100, 2))).frame(spark)
+    assert regions.plan_regions(sample, 0.25).n_leaves == 4
+
+
+def test_nearest_inliers_with_repeated_and_missing_ids(spark):
+    rows = [(1, 0, 0), (1, 0, 0), (2, 1, 0), (3, 50, 0), (3, 50, 0), (4, -20, 0), (None, 0, 1)]
+    points = frame(spark, "point_id LONG, x DOUBLE, y DOUBLE", rows)
+    assert rows_of(scores.nearest_inliers(points, 2, 2)) == [(3, 2, 49), (3, 2, 49), (4, 1, 20)]
+    assert scores.nearest_inliers(points.limit(0), 2, 2).isEmpty()
+
+
 def test_nearest_inlier_is_null_without_inliers(spark):
     point = Bag.of([(0, 0)]).frame(spark)
     assert rows_of(scores.nearest_inliers(point, 10, 5)) == [(1, None, None)]
